@@ -1,0 +1,18 @@
+"""Regrouping of a task's Arrow batches into pieces of bounded size."""
+
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+
+
+def chunks(batches: Iterable[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """Join consecutive batches until they hold ``rows`` rows, so NumPy works on long arrays."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pd.concat(held, ignore_index=True)
+            held, size = [], 0
+    if size:
+        yield pd.concat(held, ignore_index=True)

@@ -1,0 +1,51 @@
+"""Playing archived tables back in the form in which they first arrived, for backfills and reruns."""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+
+from pointstream.filesystem import Files
+from pointstream.plans.checkpoints import scratch_folder
+
+DELIVERIES = 3
+
+# Orders captured text lines by their receiver batch, so that a delivery holds whole batches.
+BY_BATCH_TIME = "bigint(batch_time - TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+
+
+def cut_deliveries(table: DataFrame, order: str, n_deliveries: int = DELIVERIES) -> DataFrame:
+    """Add ``delivery``, from 0: consecutive ranges of the number ``order``, of about equal size."""
+    shares = [index / n_deliveries for index in range(1, n_deliveries)]
+    cuts = table.selectExpr(f"double({order}) AS position").approxQuantile("position", shares, 0.01)
+    passed = " + ".join(["0", *(f"int(double({order}) > {cut!r}D)" for cut in cuts)])
+    return table.selectExpr("*", f"{passed} AS delivery")
+
+
+def replay_table(table: DataFrame, order: str, n_deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
+    """Deliver a table to a file stream piece by piece, yielding the stream after each delivery.
+
+    The table is copied once and without a shuffle, and a delivery may be any number of files.
+    """
+    spark = table.sparkSession
+    with scratch_folder(spark, "replay") as folder:
+        files = Files(spark, folder)
+        deliveries = cut_deliveries(table, order, n_deliveries)
+        deliveries.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+        files.make_folder("inbox")
+        stream = spark.readStream.schema(table.schema).parquet(f"{folder}/inbox/*")
+        for index in range(n_deliveries):
+            if files.exists(f"waiting/delivery={index}"):
+                files.move(f"waiting/delivery={index}", f"inbox/{index}")
+                yield stream
+
+
+@contextmanager
+def restored_text_files(lines: DataFrame, by: Sequence[str] = ()) -> Iterator[str]:
+    """A scratch folder with each ``raw_line`` as a line of text, in one subfolder per ``by`` value."""
+    # A line break or byte order mark inside a line would not survive as part of that line.
+    one_line = r"translate(raw_line, '\r\n﻿', '���')"
+    with scratch_folder(lines.sparkSession, "text-files") as folder:
+        gathered = lines.hint("rebalance", *by) if by else lines
+        gathered.selectExpr(*by, one_line).write.partitionBy(*by).text(folder)
+        yield folder

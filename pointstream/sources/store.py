@@ -1,0 +1,165 @@
+"""The stored tables of one job, which change together or not at all.
+
+Spark writes every change into a new folder, ``<table>/<version>``. A small commit file then names
+the folders that make up each table, and readers follow the newest one. Nothing is overwritten, so
+a job that stops halfway leaves the previous tables intact, and a retry cannot double any rows.
+A store has one writer at a time.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pointstream.filesystem import Files
+from pointstream.plans.small_frames import small_frame
+
+# A keyed table is rewritten as one folder once this many changes have piled up.
+MAX_PENDING_CHANGES = 16
+
+_COMMITS = "_commits"
+
+
+@dataclass(frozen=True)
+class Table:
+    """A stored table, and what happens when rows with equal ``keys`` are appended.
+
+    With ``totals``, such rows are combined by the named SQL aggregates. Without, the newest row
+    wins, and one with ``deleted`` set removes its key. Either way a change costs only its own rows.
+    """
+
+    name: str
+    schema: str
+    keys: tuple[str, ...] = ()
+    totals: Mapping[str, str] = field(default_factory=dict)
+    format: str = "parquet"
+
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    @property
+    def newest_wins(self) -> bool:
+        return bool(self.keys) and not self.totals
+
+    @property
+    def file_schema(self) -> str:
+        return f"{self.schema}, version bigint, deleted boolean" if self.newest_wins else self.schema
+
+
+class TableStore:
+    """The tables in ``folder``, and ``facts``: a few JSON values committed along with them."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._files = Files(spark, folder)
+        self.folder = self._files.root
+        self._made_here: set[str] = set()
+        self._load()
+
+    def folders(self, name: str) -> list[str]:
+        """The paths that currently make up a table."""
+        return [f"{self.folder}/{part}" for part in self._parts.get(name, [])]
+
+    def changes(self, table: Table) -> DataFrame:
+        """All stored rows, without combining those of equal keys."""
+        return self._scan(table, self.folders(table.name))
+
+    def read(self, table: Table, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. ``narrow`` may discard whole keys before their rows are combined."""
+        rows = narrow(self.changes(table)) if narrow else self.changes(table)
+        if table.keys and len(self.folders(table.name)) > 1:
+            rows = _combine(table, rows)
+        return (rows.where("NOT deleted") if table.newest_wins else rows).selectExpr(*table.columns)
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows in the current transaction, and return them as stored."""
+        self._version += 1
+        if table.newest_wins:
+            flag = [] if "deleted" in rows.columns else ["false AS deleted"]
+            rows = rows.selectExpr("*", f"{self._version} AS version", *flag)
+        part = f"{table.name}/{self._version:08d}-{uuid.uuid4().hex[:12]}"
+        self._made_here.add(part)
+        typed = rows.to(StructType.fromDDL(table.file_schema))
+        typed.write.format(table.format).save(f"{self.folder}/{part}")
+        self._parts.setdefault(table.name, []).append(part)
+        return self._scan(table, [f"{self.folder}/{part}"])
+
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table in the current transaction, and return them as stored."""
+        self.append(table, rows)
+        del self._parts[table.name][:-1]
+        return self.read(table)
+
+    def merge(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Change a keyed table by ``rows``, one per key, and return them as stored."""
+        if len(self.folders(table.name)) >= MAX_PENDING_CHANGES:
+            self.replace(table, self.read(table))
+        return self.append(table, rows)
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Publish the block's changes at once. If it fails, none of them ever becomes visible."""
+        previous = self._in_use()
+        try:
+            yield
+            self._commit()
+        except BaseException:
+            self._load()
+            raise
+        # The previous version stays for its readers. Older files go only if this object wrote them.
+        for name in self._made_here - previous - self._in_use():
+            self._files.remove(name)
+            self._made_here.remove(name)
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], table.file_schema)
+        return self.spark.read.schema(table.file_schema).format(table.format).load(folders)
+
+    def _load(self) -> None:
+        newest = self._files.last_match(f"{_COMMITS}/*.json")
+        state = json.loads(self._files.read_text(f"{_COMMITS}/{newest}")) if newest else {}
+        self._commit_no: int = state.get("commit", 0)
+        self._version: int = state.get("version", 0)
+        self._parts: dict[str, list[str]] = state.get("tables", {})
+        self.facts: dict[str, Any] = state.get("facts", {})
+
+    def _commit(self) -> None:
+        self._commit_no += 1
+        state = {
+            "commit": self._commit_no,
+            "version": self._version,
+            "tables": self._parts,
+            "facts": self.facts,
+        }
+        draft = f"{_COMMITS}/{uuid.uuid4().hex}.draft"
+        self._files.write_text(draft, json.dumps(state, indent=1))
+        self._files.move(draft, self._commit_file())
+        self._made_here.add(self._commit_file())
+
+    def _commit_file(self) -> str:
+        return f"{_COMMITS}/{self._commit_no:012d}.json"
+
+    def _in_use(self) -> set[str]:
+        return {self._commit_file()}.union(*self._parts.values())
+
+
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The current version of ``<store>/<table>``; any other path stands for itself."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return (TableStore(spark, parent).folders(name) if parent else []) or [path]
+
+
+def _combine(table: Table, rows: DataFrame) -> DataFrame:
+    by_key = rows.groupBy(*table.keys)
+    if table.totals:
+        return by_key.agg(*[F.expr(f"{how}({name}) AS {name}") for name, how in table.totals.items()])
+    values = [name for name in rows.columns if name not in table.keys]
+    return by_key.agg(*[F.expr(f"max_by({name}, version) AS {name}") for name in values])

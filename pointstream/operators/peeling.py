@@ -6,7 +6,6 @@ pass does the work of dozens. Only points outside crowds take part, as the other
 removed. Their density is bounded, and so is the size of a tile.
 """
 
-from functools import partial
 from itertools import count
 
 import numpy as np
@@ -65,16 +64,15 @@ def _play_steps(points: DataFrame, d: float, m: int, steps: range, n_tasks: int)
 
     corners = ", ".join(task(dx, dy) for dx in (-margin, margin) for dy in (-margin, margin))
     copies = points.selectExpr("*", f"explode(array_distinct(array({corners}))) AS task")
-    play = partial(_peel_tiles, m, steps)
     return (
         copies.selectExpr("*", f"task = {task(0, 0)} AS at_home")
         .groupBy("task")
-        .applyInArrow(lambda tiles: play(tiles), f"{_STATE}, round_no bigint")
+        .applyInArrow(lambda tiles: _peel_tiles(tiles, m, steps), f"{_STATE}, round_no bigint")
     )
 
 
-def _peel_tiles(m: int, steps: range, tiles: pa.Table) -> pa.Table:
-    links = tiles["links"].combine_chunks()
+def _peel_tiles(tiles: pa.Table, m: int, steps: range) -> pa.Table:
+    links = tiles["links"].combine_chunks().cast(pa.list_(pa.int64()))
     source = pc.list_parent_indices(links).to_numpy()
     target = pd.Index(tiles["point_id"].to_numpy()).get_indexer(links.flatten().to_numpy())
     source, target = source[target >= 0], target[target >= 0]

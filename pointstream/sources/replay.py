@@ -44,7 +44,7 @@ def replay_table(table: DataFrame, order: str, n_deliveries: int = DELIVERIES) -
 def restored_text_files(lines: DataFrame, by: Sequence[str] = ()) -> Iterator[str]:
     """A scratch folder with each ``raw_line`` as a line of text, in one subfolder per ``by`` value."""
     # A line break or byte order mark inside a line would not survive as part of that line.
-    one_line = r"translate(raw_line, '\r\n﻿', '���')"
+    one_line = r"translate(raw_line, '\r\n\uFEFF', '???')"
     with scratch_folder(lines.sparkSession, "text-files") as folder:
         gathered = lines.hint("rebalance", *by) if by else lines
         gathered.selectExpr(*by, one_line).write.partitionBy(*by).text(folder)

@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,12 @@ from pointstream.operators.proximity import (
     with_bucket,
     with_touched_buckets,
 )
+from pointstream.operators.tiled import TiledLocations, apply_to_tiles, point_tiling
 from pointstream.plans.checkpoints import materialize, materialize_counted, materialize_measured
 from pointstream.plans.joins import can_broadcast, lookup_join, salted_join, union_all
+from pointstream.plans.tiles import Lattice
 
+MAX_TILE_POINTS = 16_000
 MAX_BOX_LOCATIONS = 1_024
 
 # A box is a bucket and the path of splits that leads to it, one hexadecimal digit per split.
@@ -26,20 +31,19 @@ _BOX = (*BUCKET, "path")
 
 
 class BoxedPoints:
-    """A point set cut into boxes of bounded size, for counting its points near other points.
+    """Weighted locations cut into boxes of bounded size, for counting the points near a probe.
 
     A bucket with too many distinct locations is split sixteen ways, again and again. A probe
     adds up the boxes that lie wholly inside its ball, skips those outside, and opens only the
     ones that its rim crosses. A crowd is thus never compared pair by pair, nor held by one task.
     """
 
-    def __init__(self, points: DataFrame, d: float):
+    def __init__(self, places: DataFrame, d: float):
         self._ball = Ball.of(d)
-        self.locations, self.n_locations = materialize_counted(locations(points))
         self._splits: list[tuple[DataFrame, int]] = []
 
         leaves = []
-        members = with_bucket(self.locations, self._ball).selectExpr("*", "'' AS path")
+        members = with_bucket(materialize(places), self._ball).selectExpr("*", "'' AS path")
         crowded, n_crowded = materialize_counted(_boxes(members).where("crowded"))
         while n_crowded:
             marked = lookup_join(members, crowded, _BOX, "left", rows=n_crowded)
@@ -81,10 +85,27 @@ class BoxedPoints:
 
 
 def neighbor_counts(points: DataFrame, d: float) -> DataFrame:
-    """Add ``n_neighbors``: the exact number of points within ``d``, the point itself included."""
-    boxed = BoxedPoints(points, d)
-    counts = boxed.count_near(boxed.locations, boxed.n_locations)
-    return salted_join(points, counts, ["x", "y"]).select(*points.columns, "n_neighbors")
+    """Add ``n_neighbors``: the exact number of points within ``d``, the point itself included.
+
+    Ordinary tiles are settled in one shuffle, and the points of crowded ones by ``BoxedPoints``.
+    """
+    ball = Ball.of(d)
+    tiling = point_tiling(ball)
+    light, heavy = tiling.split_by_size(points, MAX_TILE_POINTS)
+    counted = apply_to_tiles(tiling, light, ball, _count_in_tiles, ["n_neighbors"])
+    if heavy is None:
+        return counted
+    residents = heavy.where(tiling.at_home)
+    probes, n_probes = materialize_counted(residents.select("x", "y").distinct())
+    # A location in the margin of several crowded tiles has the same weight in each of them.
+    boxed = BoxedPoints(locations(heavy, tiling.keys).select("x", "y", "weight").distinct(), d)
+    joined = lookup_join(residents, boxed.count_near(probes, n_probes), ["x", "y"], rows=n_probes)
+    return counted.union(joined.select(*counted.columns))
+
+
+def _count_in_tiles(tiles: pa.Table, lattice: Lattice) -> tuple[bool, dict[str, np.ndarray]]:
+    places = TiledLocations(tiles, lattice)
+    return True, {"n_neighbors": places.neighbor_counts(places.column("at_home"))[places.of_row]}
 
 
 def approx_neighbor_counts(points: DataFrame, d: float, tolerance: float = 0.1) -> DataFrame:

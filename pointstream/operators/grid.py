@@ -10,7 +10,9 @@ and ``d`` or ``m`` may name one of the ``by`` columns to give each group its own
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointstream.arguments import require_at_least, require_distance
@@ -19,13 +21,11 @@ from pointstream.functions.literals import Parameter, double
 from pointstream.operators.frequent import frequent_candidates
 from pointstream.plans.joins import salted_join
 from pointstream.plans.ranking import top_rows
+from pointstream.plans.tiles import Lattice, Tiling
 
 CELL = ("cell_i", "cell_j")
 CELL_CLASSES = ("sure", "uncertain", "inlier")
 
-# Grid columns are cut into strips of 2**10 cells, which bounds the size of a window partition.
-_STRIP_BITS = 10
-
 
 def assign_cells(points: DataFrame, d: Parameter) -> DataFrame:
     """Add ``cell_i`` and ``cell_j``, on a grid anchored at the origin."""
@@ -44,23 +44,16 @@ def cell_counts(points: DataFrame, d: Parameter, by: Sequence[str] = ()) -> Data
 def cell_neighborhoods(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``n3`` and ``n7``, the points in the 3x3 and 7x7 blocks centered on each cell.
 
-    A block sum is a sum across columns followed by a sum along them. Each cell is therefore sent
-    to seven columns instead of 49 cells, and a sliding window runs down each column.
+    The cells are shuffled once, by tile. A tile has room for a fixed number of cells, so its size
+    does not depend on how the points crowd.
     """
-    strips = f"sequence(shiftright(cell_j - 3, {_STRIP_BITS}), shiftright(cell_j + 3, {_STRIP_BITS}))"
-    copies = cells.selectExpr("*", f"explode({strips}) AS _strip").selectExpr(
-        "*", "explode(sequence(cell_i - 3, cell_i + 3)) AS _column"
-    )
-    column = Window.partitionBy(*by, "_column", "_strip").orderBy("cell_j")
-    adjacent_size = F.expr("if(abs(_column - cell_i) <= 1, size, 0)")
-    summed = copies.withColumns(
-        {
-            "n3": F.sum(adjacent_size).over(column.rangeBetween(-1, 1)),
-            "n7": F.sum("size").over(column.rangeBetween(-3, 3)),
-        }
-    )
-    at_home = f"_column = cell_i AND _strip = shiftright(cell_j, {_STRIP_BITS})"
-    return summed.where(at_home).drop("_column", "_strip")
+    tiling = Tiling(CELL, bits=8, margin=3, by=by)
+    return tiling.apply(tiling.copies(cells), _sum_blocks, ["n3", "n7"])
+
+
+def _sum_blocks(tiles: pa.Table, lattice: Lattice) -> tuple[bool, dict[str, np.ndarray]]:
+    sizes = tiles["size"].to_numpy()
+    return True, {"n3": lattice.block_sums(sizes, 1), "n7": lattice.block_sums(sizes, 3)}
 
 
 def classify_cells(neighborhoods: DataFrame, m: int | str) -> DataFrame:

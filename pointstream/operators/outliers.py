@@ -4,8 +4,11 @@ A point is its own neighbor, a point at exactly D is a neighbor, and points with
 coordinates count separately. Points are rows with a unique ``point_id`` and finite ``x, y``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +17,14 @@ from pointstream.functions.geometry import Ball
 from pointstream.functions.literals import Parameter
 from pointstream.operators import grid
 from pointstream.operators.proximity import locations, near_pairs, uncrowded
-from pointstream.plans.joins import union_all
+from pointstream.operators.tiled import TiledLocations, apply_to_tiles, point_tiling
+from pointstream.plans.joins import lookup_join, union_all
 from pointstream.plans.ranking import top_rows
+from pointstream.plans.tiles import Lattice
+
+MAX_TILE_POINTS = 50_000
+
+Crowd = Callable[[TiledLocations], np.ndarray]
 
 
 def count_points(points: DataFrame) -> DataFrame:
@@ -23,15 +32,6 @@ def count_points(points: DataFrame) -> DataFrame:
     return points.agg(F.expr("count(*) AS n_points"))
 
 
-def outlier_candidates(
-    points: DataFrame, d: Parameter | Ball, m: int, by: Sequence[str] = ()
-) -> DataFrame:
-    """The points that are not plainly in a crowd, with their exact ``n_neighbors``."""
-    require_at_least(0, m=m)
-    pairs = near_pairs(uncrowded(points, d, m, by), locations(points, by), d, by)
-    return pairs.groupBy(*points.columns).agg(F.expr("sum(near_weight) AS n_neighbors"))
-
-
 def exact_outliers(
     points: DataFrame, d: Parameter | Ball, m: int, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -39,7 +39,36 @@ def exact_outliers(
 
     With ``by``, each group is a data set of its own and ``d`` may name one of its columns.
     """
-    return outlier_candidates(points, d, m, by).where(f"n_neighbors <= {m}")
+    counted = count_unless_crowded(points, Ball.of(d), m, TiledLocations.fewest_neighbors, by)
+    return counted.where(f"n_neighbors <= {m}")
+
+
+def count_unless_crowded(
+    points: DataFrame, ball: Ball, m: int, crowd: Crowd, by: Sequence[str] = ()
+) -> DataFrame:
+    """Exact ``n_neighbors`` for all points but some of those in a ``crowd`` of more than ``m``.
+
+    Ordinary tiles are settled in one shuffle. A tile too large for one task goes through a salted
+    distance join instead, and is thereby spread over the cluster.
+    """
+    require_at_least(0, m=m)
+    tiling = point_tiling(ball, by)
+    light, heavy = tiling.split_by_size(points, MAX_TILE_POINTS)
+    kernel = partial(_count_in_tiles, m=m, crowd=crowd)
+    counted = apply_to_tiles(tiling, light, ball, kernel, ["n_neighbors"])
+    if heavy is None:
+        return counted
+    probes = uncrowded(heavy, ball, m, tiling.keys).where(tiling.at_home)
+    pairs = near_pairs(probes, locations(heavy, tiling.keys), ball, tiling.keys)
+    return counted.union(pairs.groupBy(*points.columns).agg(F.sum("near_weight")))
+
+
+def _count_in_tiles(
+    tiles: pa.Table, lattice: Lattice, m: int, crowd: Crowd
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    places = TiledLocations(tiles, lattice)
+    counts = places.neighbor_counts(places.column("at_home") & (crowd(places) <= m))[places.of_row]
+    return counts > 0, {"n_neighbors": counts}
 
 
 def exact_outlier_count(points: DataFrame, d: float, m: int) -> DataFrame:
@@ -57,7 +86,7 @@ def top_outliers(points: DataFrame, d: float, m: int, k: int) -> DataFrame:
 def flag_outliers(points: DataFrame, d: float, m: int) -> DataFrame:
     """Every point, with ``is_outlier``."""
     outliers = exact_outliers(points.select("point_id", "x", "y"), d, m)
-    joined = points.join(outliers.select("point_id", "n_neighbors").hint("merge"), "point_id", "left")
+    joined = lookup_join(points, outliers.select("point_id", "n_neighbors"), ["point_id"], "left")
     return joined.selectExpr("* EXCEPT (n_neighbors)", "n_neighbors IS NOT NULL AS is_outlier")
 
 

@@ -1,51 +1,41 @@
 """Repeated removal of outliers, until the remaining points have none.
 
 A removal can only affect points within D in the next step. A tile of the plane with a margin of
-``STEPS_PER_PASS`` * D around it can therefore play that many steps on its own, and one Spark
-pass does the work of dozens. Only points outside crowds take part, as the others can never be
-removed. Their density is bounded, and so is the size of a tile.
+``STEPS_PER_PASS`` * D around it can therefore play that many steps on its own, and one shuffle
+does the work of dozens. Points among more than M mutual neighbors can never be removed and take
+no part. The density of the others is bounded, and so is the size of a tile.
 """
 
+from functools import partial
 from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pointstream.functions.literals import double
-from pointstream.operators.outliers import outlier_candidates
-from pointstream.operators.proximity import near_pairs
-from pointstream.plans.checkpoints import materialize_counted, materialize_measured
-from pointstream.plans.joins import shuffle_partitions, union_all
+from pointstream.functions.geometry import Ball
+from pointstream.operators.outliers import count_unless_crowded
+from pointstream.operators.tiled import TiledLocations, apply_to_tiles, point_tiling
+from pointstream.plans.checkpoints import materialize_measured
+from pointstream.plans.joins import union_all
+from pointstream.plans.tiles import Lattice
 
 STEPS_PER_PASS = 32
-_TILE_IN_MARGINS = 6
-_POINTS_PER_TASK = 200_000
-
-_STATE = "point_id bigint, x double, y double, n_neighbors bigint, links array<bigint>"
+_TILE_BITS = 10
 
 
 def peel_outliers(points: DataFrame, d: float, m: int) -> DataFrame:
     """The removed points: ``point_id``, the step ``round_no`` and their ``n_neighbors`` then."""
-    candidates, n_candidates = materialize_counted(
-        outlier_candidates(points.select("point_id", "x", "y"), d, m)
-    )
-    remaining = (
-        near_pairs(candidates, candidates.select("point_id", "x", "y"), d)
-        .groupBy("point_id", "x", "y", "n_neighbors")
-        .agg(F.expr("collect_list(near_point_id) AS links"))
-        # A point with m neighbors in crowds keeps them for good.
-        .where(f"n_neighbors - size(links) < {m}")
-    )
-    n_tasks = max(shuffle_partitions(points), n_candidates // _POINTS_PER_TASK)
-    removed = []
+    ball = Ball.of(d)
+    tiling = point_tiling(ball, bits=_TILE_BITS, hops=STEPS_PER_PASS)
+    points = points.select("point_id", "x", "y")
+    remaining, removed = count_unless_crowded(points, ball, m, TiledLocations.clique_sizes), []
     for first_step in count(1, STEPS_PER_PASS):
         steps = range(first_step, first_step + STEPS_PER_PASS)
+        play = partial(_peel_tiles, m=m, steps=steps)
         played, seen = materialize_measured(
-            _play_steps(remaining, d, m, steps, n_tasks), last_step="max(round_no)"
+            apply_to_tiles(tiling, tiling.copies(remaining), ball, play, ["round_no"]),
+            last_step="max(round_no)",
         )
         removed.append(played.where("round_no > 0").select("point_id", "round_no", "n_neighbors"))
         if seen["last_step"] != steps[-1]:
@@ -53,40 +43,17 @@ def peel_outliers(points: DataFrame, d: float, m: int) -> DataFrame:
         remaining = played.where("round_no = 0").drop("round_no")
 
 
-def _play_steps(points: DataFrame, d: float, m: int, steps: range, n_tasks: int) -> DataFrame:
-    """Advance all points by ``steps``. Each task plays a random selection of whole tiles."""
-    margin = (len(steps) + 1) * d
-    side = double(_TILE_IN_MARGINS * margin)
-
-    def task(dx: float, dy: float) -> str:
-        tile = f"floor((x + {double(dx)}) / {side}), floor((y + {double(dy)}) / {side})"
-        return f"pmod(xxhash64({tile}), {n_tasks})"
-
-    corners = ", ".join(task(dx, dy) for dx in (-margin, margin) for dy in (-margin, margin))
-    copies = points.selectExpr("*", f"explode(array_distinct(array({corners}))) AS task")
-    return (
-        copies.selectExpr("*", f"task = {task(0, 0)} AS at_home")
-        .groupBy("task")
-        .applyInArrow(lambda tiles: _peel_tiles(tiles, m, steps), f"{_STATE}, round_no bigint")
-    )
-
-
-def _peel_tiles(tiles: pa.Table, m: int, steps: range) -> pa.Table:
-    links = tiles["links"].combine_chunks().cast(pa.list_(pa.int64()))
-    source = pc.list_parent_indices(links).to_numpy()
-    target = pd.Index(tiles["point_id"].to_numpy()).get_indexer(links.flatten().to_numpy())
-    source, target = source[target >= 0], target[target >= 0]
-
-    n_neighbors = tiles["n_neighbors"].to_numpy().copy()
-    removed_in = np.zeros(len(tiles), dtype=np.int64)
+def _peel_tiles(
+    tiles: pa.Table, lattice: Lattice, m: int, steps: range
+) -> tuple[bool, dict[str, np.ndarray]]:
+    places = TiledLocations(tiles, lattice)
+    n_neighbors = places.column("n_neighbors")
+    removed_in = np.zeros_like(n_neighbors)
     for step in steps:
         leaving = (removed_in == 0) & (n_neighbors <= m)
         if not leaving.any():
             break
         removed_in[leaving] = step
-        losses = np.bincount(target[leaving[source]], minlength=len(tiles))
-        n_neighbors -= np.where(removed_in == 0, losses, 0)
-
-    played = {name: tiles[name] for name in ("point_id", "x", "y")}
-    played.update(n_neighbors=n_neighbors, links=links, round_no=removed_in)
-    return pa.table(played).filter(tiles["at_home"])
+        for gone, near in places.neighbors(leaving):
+            np.subtract.at(n_neighbors, near, places.weight[gone] * (removed_in[near] == 0))
+    return True, {"n_neighbors": n_neighbors[places.of_row], "round_no": removed_in[places.of_row]}

@@ -32,7 +32,7 @@ MAX_GROUP_ROWS = 20_000_000
 SIZABLE_GROUP_ROWS = 250_000
 _LARGE_SHARE = 1 / 16
 
-_CONTENDERS_PER_STEP = 256
+CONTENDERS_PER_STEP = 256
 _CONTENDERS_PER_SCAN = 40_000
 _POINTS_PER_CHUNK = 100_000
 _POINT = ["point_id", "x", "y", "dist_sq"]
@@ -155,7 +155,7 @@ def _scan(
 ) -> pd.DataFrame:
     """The points farthest from each prefix of each guess; their number depends on K alone."""
     n_steps = sum(walk.k + 1 for walk in walks.values())
-    keep = min(_CONTENDERS_PER_STEP, max(1, _CONTENDERS_PER_SCAN // n_steps))
+    keep = min(CONTENDERS_PER_STEP, max(1, _CONTENDERS_PER_SCAN // n_steps))
     checks = [(key, walk, guesses[key][["x", "y"]].to_numpy()) for key, walk in walks.items()]
     nominate = partial(_nominate, checks=checks, keep=max(1, keep // 4))
     nominees = points.mapInPandas(nominate, _CONTENDERS)

@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,9 +12,9 @@ MAX_BROADCAST_ROWS = 250_000
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SALT = 20_000
 
-# Key sizes are estimated from one row in this many. The estimate only steers the salting:
-# every row is joined whatever it says.
-_SIZE_ESTIMATE_STRIDE = 128
+# Group sizes are estimated from one row in this many. An estimate only decides how a group is
+# spread over tasks: every row is processed whatever it says.
+WITNESS_STRIDE = 128
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -31,6 +31,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def estimated_sizes(
+    df: DataFrame, keys: Sequence[str], expand: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The rough ``_size`` of all sizable groups of ``df``, or of ``expand(df)``."""
+    witnesses = df.where(F.pmod(F.xxhash64(*df.columns), F.lit(WITNESS_STRIDE)) == 0)
+    grouped = (expand(witnesses) if expand else witnesses).groupBy(*keys)
+    return grouped.agg(F.expr(f"count(*) * {WITNESS_STRIDE} AS _size"))
+
+
 def salted_join(
     large: DataFrame,
     other: DataFrame,
@@ -46,10 +55,9 @@ def salted_join(
     ``condition`` is SQL that a match must satisfy besides having equal keys.
     """
     keys = list(keys)
-    content = ", ".join(f"`{name}`" for name in large.columns)
-    hot = F.broadcast(_hot_keys(large, keys, content))
+    hot = F.broadcast(_hot_keys(large, keys))
     spread = large.join(hot, keys, "left").selectExpr(
-        "* EXCEPT (_salts)", f"if(_salts IS NULL, 0, pmod(hash({content}), _salts)) AS _salt"
+        "* EXCEPT (_salts)", "if(_salts IS NULL, 0, pmod(hash(*), _salts)) AS _salt"
     )
     copied = other.join(hot, keys, "left").selectExpr(
         "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
@@ -87,13 +95,12 @@ def _join(
     return left.join(right.withColumnsRenamed(renames), on, how).drop(*renames.values())
 
 
-def _hot_keys(df: DataFrame, keys: list[str], content: str) -> DataFrame:
+def _hot_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """The largest keys of ``df`` with the number of tasks, ``_salts``, that each deserves."""
-    tasks = f"ceil(count(*) * {_SIZE_ESTIMATE_STRIDE} / {ROWS_PER_SALT})"
+    tasks = f"least(ceil(_size / {ROWS_PER_SALT}), {4 * shuffle_partitions(df)})"
     return (
-        df.where(f"pmod(xxhash64({content}), {_SIZE_ESTIMATE_STRIDE}) = 0")
-        .groupBy(*keys)
-        .agg(F.expr(f"int(least({tasks}, {4 * shuffle_partitions(df)})) AS _salts"))
+        estimated_sizes(df, keys)
+        .selectExpr(*keys, f"int({tasks}) AS _salts")
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), *keys)
         .limit(MAX_HOT_KEYS)

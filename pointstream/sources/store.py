@@ -124,14 +124,16 @@ class TableStore:
         return self.spark.read.schema(table.file_schema).format(table.format).load(folders)
 
     def _load(self) -> None:
-        newest = self._files.last_match(f"{_COMMITS}/*.json")
-        state = json.loads(self._files.read_text(f"{_COMMITS}/{newest}")) if newest else {}
+        newest = self._newest_commit_file()
+        state = json.loads(self._files.read_text(newest)) if newest else {}
         self._commit_no: int = state.get("commit", 0)
         self._version: int = state.get("version", 0)
         self._parts: dict[str, list[str]] = state.get("tables", {})
         self.facts: dict[str, Any] = state.get("facts", {})
 
     def _commit(self) -> None:
+        if self._newest_commit_file() not in (None, self._commit_file()):
+            raise FileExistsError(f"another writer has changed {self.folder} in the meantime")
         self._commit_no += 1
         state = {
             "commit": self._commit_no,
@@ -147,6 +149,10 @@ class TableStore:
     def _commit_file(self) -> str:
         return f"{_COMMITS}/{self._commit_no:012d}.json"
 
+    def _newest_commit_file(self) -> str | None:
+        name = self._files.last_match(f"{_COMMITS}/*.json")
+        return name and f"{_COMMITS}/{name}"
+
     def _in_use(self) -> set[str]:
         return {self._commit_file()}.union(*self._parts.values())
 

@@ -114,7 +114,7 @@ class ArrivalVerdicts(OutlierJob):
 
     def __init__(self, base: DataFrame, folder: str, d: float, m: int):
         super().__init__(base.sparkSession, folder, d, m)
-        self._base = BoxedPoints(base, d)
+        self._base = BoxedPoints(locations(base), d)
 
     def apply(self, batch: DataFrame) -> None:
         arrivals, n_arrivals = materialize_counted(batch.select("arrival_id", "x", "y"))

@@ -44,9 +44,18 @@ def as_if_huge(monkeypatch):
     """Make every join take the path meant for large inputs: no broadcast, and salt."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 16)
+    monkeypatch.setattr(joins, "WITNESS_STRIDE", 2)
 
 
 @pytest.fixture(params=["small", "huge"])
 def either_size(request):
     if request.param == "huge":
         request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture
+def small_batches(spark):
+    """Hand Python tasks their rows in many small Arrow batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

@@ -1,0 +1,63 @@
+import pytest
+
+from pointstream.plans.small_frames import small_frame
+from pointstream.sources import store as stores
+from pointstream.sources.store import Table, TableStore
+from tests.support import rows
+
+LOG = Table("log", "key bigint, n bigint")
+LATEST = Table("latest", LOG.schema, keys=("key",))
+SUMS = Table("sums", LOG.schema, keys=("key",), totals={"n": "sum"})
+
+
+def frame(spark, *records):
+    return small_frame(spark, records, f"{LOG.schema}, deleted boolean").fillna(False).coalesce(1)
+
+
+def test_keyed_tables_combine_their_changes_also_when_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_PENDING_CHANGES", 2)
+    store = TableStore(spark, str(tmp_path))
+    for changes in ([(1, 1), (2, 2), (None, 3)], [(1, 10, True), (None, 4)], [(2, 20, True)], [(1, 5)]):
+        with store.transaction():
+            store.merge(LATEST, frame(spark, *changes))
+            store.merge(SUMS, frame(spark, *changes))
+    reader = TableStore(spark, str(tmp_path))
+    assert rows(reader.read(LATEST)) == [(None, 4), (1, 5)]
+    assert rows(reader.read(SUMS)) == [(None, 7), (1, 16), (2, 22)]
+    assert len(reader.folders("sums")) == 2
+
+
+def test_a_failed_transaction_leaves_the_earlier_tables(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    with store.transaction():
+        store.append(LOG, frame(spark, (1, 1)))
+    with pytest.raises(KeyboardInterrupt), store.transaction():
+        store.replace(LOG, frame(spark, (2, 2)))
+        store.facts["seen"] = 2
+        raise KeyboardInterrupt
+    for view in (store, TableStore(spark, str(tmp_path))):
+        assert (rows(view.read(LOG)), view.facts) == ([(1, 1)], {})
+
+
+def test_a_second_writer_is_turned_away(spark, tmp_path):
+    first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
+    for turn in range(4):
+        with first.transaction():
+            first.facts["turn"] = turn
+    with pytest.raises(FileExistsError), second.transaction():
+        second.facts["turn"] = -1
+    assert TableStore(spark, str(tmp_path)).facts == {"turn": 3}
+
+
+def test_only_its_own_outdated_files_are_removed(spark, tmp_path):
+    earlier = TableStore(spark, str(tmp_path))
+    with earlier.transaction():
+        earlier.replace(LOG, frame(spark, (0, 0)))
+    (tmp_path / "log" / "notes.txt").write_text("keep")
+    before = set(tmp_path.rglob("*"))
+    store = TableStore(spark, str(tmp_path))
+    for n in range(4):
+        with store.transaction():
+            store.replace(LOG, frame(spark, (n, n)))
+    assert before <= set(tmp_path.rglob("*"))
+    assert len(set((tmp_path / "log").iterdir()) - before) == 2

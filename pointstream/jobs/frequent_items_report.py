@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pointstream.arguments import require_at_least
 from pointstream.operators import evaluation, frequent, reservoir, sticky
 from pointstream.operators.sticky import StickyGoal
+from pointstream.plans.concurrency import side_by_side
 from pointstream.sources.store import Table
 from pointstream.sources.text_streams import read_item_stream
 from pointstream.streaming.intake import ItemIntake
@@ -40,13 +41,21 @@ class FrequentItemsReport(ItemIntake):
         self.goal, self.seed = goal, seed
 
     def take(self, items: DataFrame) -> None:
-        store, goal = self.store, self.goal
+        store, goal, seed = self.store, self.goal, self.seed
         taken = items.where("taken").selectExpr("pos AS seq", "item")
-        store.merge(HISTOGRAM, frequent.item_counts(taken))
-        contenders = store.read(SAMPLE).union(taken)
-        sample = store.replace(SAMPLE, reservoir.reservoir_sample(contenders, goal.phi, self.seed))
-        p = goal.probability(self.n)
-        table = store.replace(STICKY, sticky.extend_sticky_table(store.read(STICKY), taken, p, self.seed))
+
+        def count() -> None:
+            store.merge(HISTOGRAM, frequent.item_counts(taken))
+
+        def sample_uniformly() -> DataFrame:
+            contenders = store.read(SAMPLE).union(taken)
+            return store.replace(SAMPLE, reservoir.reservoir_sample(contenders, goal.phi, seed))
+
+        def track() -> DataFrame:
+            p = goal.probability(self.n)
+            return store.replace(STICKY, sticky.extend_sticky_table(store.read(STICKY), taken, p, seed))
+
+        _, sample, table = side_by_side(store.spark, count, sample_uniformly, track)
         if self.finished:
             report = evaluation.compare_methods(store.read(HISTOGRAM), sample, table, self.n, goal)
             store.replace(REPORT, report)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pointstream.arguments import require_at_least, require_distance
-from pointstream.operators.outliers import exact_outliers
-from pointstream.plans.checkpoints import materialize_counted
-from pointstream.plans.joins import lookup_join
+from pointstream.operators.outliers import flag_outliers
+from pointstream.plans.checkpoints import materialize
 from pointstream.sources import point_files
 from pointstream.sources.point_files import REJECTED_LINES
 from pointstream.sources.store import Table, TableStore
@@ -63,11 +62,10 @@ def split_outlier_files(
     require_distance(d)
     require_at_least(0, m=m)
     content = point_files.read_point_files(spark, path, strict)
-    points = content.points.drop("file_name")
-    outliers, n_outliers = materialize_counted(exact_outliers(points, d, m).select("point_id"))
+    flagged = materialize(flag_outliers(content.points, d, m))
     store = TableStore(spark, out)
     with store.transaction():
-        for table, how in ((OUTLIER_FILES, "left_semi"), (INLIER_FILES, "left_anti")):
-            store.replace(table, lookup_join(points, outliers, ["point_id"], how, rows=n_outliers))
+        store.replace(OUTLIER_FILES, flagged.where("is_outlier"))
+        store.replace(INLIER_FILES, flagged.where("NOT is_outlier"))
         store.replace(REJECTED_LINES, content.rejected)
     return {table.name: store.folders(table.name)[0] for table in (OUTLIER_FILES, INLIER_FILES)}

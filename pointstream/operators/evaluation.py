@@ -11,7 +11,7 @@ from pointstream.functions.draws import uniform
 from pointstream.functions.literals import double
 from pointstream.operators import frequent, reservoir, sticky
 from pointstream.operators.sticky import StickyGoal
-from pointstream.plans.checkpoints import materialize, materialize_counted
+from pointstream.plans.checkpoints import materialize_counted
 from pointstream.plans.joins import lookup_join, union_all
 from pointstream.plans.ranking import top_rows
 
@@ -24,26 +24,29 @@ def compare_methods(
     Columns: ``method, item, is_true_frequent, structure_size, n_reported``. A method that reports
     nothing has one row with a null item.
     """
-    histogram, n_distinct = materialize_counted(histogram)
-    truth = histogram.where(f"try_divide(cnt, {n}) > {double(goal.phi)}")
-    estimates = {
-        "exact": truth,
-        "reservoir": sample.select("item").distinct(),
-        "sticky": sticky.sticky_frequent_items(table, n, goal),
+    # No method reports more than about 1 / (phi - epsilon) items, which bounds these lists.
+    structures = {
+        "exact": (histogram, "count(*)", f"try_divide(cnt, {n}) > {double(goal.phi)}"),
+        "reservoir": (sample, f"{reservoir.reservoir_size(goal.phi)}L", "true"),
+        "sticky": (table, "count(*)", f"est_cnt >= {double(goal.threshold(n))}"),
     }
-    reported = union_all(df.selectExpr(f"'{name}' AS method", "item") for name, df in estimates.items())
-    sizes = table.selectExpr("count(*) AS n_tracked").selectExpr(
-        f"""stack(3, 'exact', {n_distinct}L, 'reservoir', {reservoir.reservoir_size(goal.phi)}L,
-                  'sticky', n_tracked) AS (method, structure_size)"""
+    answers = union_all(
+        rows.selectExpr(
+            f"'{method}' AS method",
+            f"{size} AS structure_size",
+            f"collect_set(item) FILTER (WHERE {reported}) AS listed",
+        )
+        for method, (rows, size, reported) in structures.items()
     )
-    # A method reports at most 1 / (phi - epsilon) items, which bounds the collected list.
-    listed = "collect_list(struct(item, is_true_frequent)) FILTER (WHERE item IS NOT NULL) AS listed"
     return (
-        union_all([frequent.label_estimates(reported, truth, goal.phi), sizes])
-        .groupBy("method")
-        .agg(F.expr(listed), F.expr("max(structure_size) AS structure_size"))
+        answers.selectExpr("*", "max(if(method = 'exact', listed, NULL)) OVER () AS truth")
+        .selectExpr("*", "explode_outer(listed) AS item")
         .selectExpr(
-            "method", "inline_outer(listed)", "structure_size", "bigint(size(listed)) AS n_reported"
+            "method",
+            "item",
+            "array_contains(truth, item) AS is_true_frequent",
+            "structure_size",
+            "bigint(size(listed)) AS n_reported",
         )
     )
 

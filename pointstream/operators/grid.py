@@ -19,7 +19,7 @@ from pointstream.arguments import require_at_least, require_distance
 from pointstream.functions.geometry import cell_index
 from pointstream.functions.literals import Parameter, double
 from pointstream.operators.frequent import frequent_candidates
-from pointstream.plans.joins import salted_join
+from pointstream.plans.joins import lookup_join
 from pointstream.plans.ranking import top_rows
 from pointstream.plans.tiles import Lattice, Tiling
 
@@ -91,7 +91,7 @@ def approx_outliers(
 def approx_outlier_points(points: DataFrame, d: float, m: int) -> DataFrame:
     """The points of sure and uncertain cells, with their ``cell_class``."""
     suspect = classified_grid(points, d, m).where("cell_class != 'inlier'")
-    marked = salted_join(assign_cells(points, d), suspect.select(*CELL, "cell_class"), CELL)
+    marked = lookup_join(assign_cells(points, d), suspect.select(*CELL, "cell_class"), CELL)
     return marked.select(*points.columns, "cell_class")
 
 

@@ -110,7 +110,8 @@ def kcenter_variants(points: DataFrame, ks: Sequence[int], group_counts: Sequenc
 
 def squared_radius(points: DataFrame, centers: DataFrame, key: str = "center_rank") -> float | None:
     """The largest squared distance from a point to its nearest center; None without points."""
-    return nearest_center(points.select("x", "y"), centers, key).agg(F.max("dist_sq")).first()[0]
+    assigned = nearest_center(points.select("x", "y"), centers, key, farthest_only=True)
+    return assigned.agg(F.max("dist_sq")).first()[0]
 
 
 def profile_clusters(points: DataFrame, centers: DataFrame, key: str = "center_rank") -> DataFrame:

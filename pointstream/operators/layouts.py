@@ -24,7 +24,8 @@ _QUANTILE_ACCURACY = 10_000
 
 def clustering_radius(points: DataFrame, sites: DataFrame) -> DataFrame:
     """``layout, n_centers, radius, farthest_point_id``, for all layouts from one scan."""
-    assigned = _distances(points.select("point_id", "x", "y"), sites)
+    points, usable = points.select("point_id", "x", "y"), sites.where(in_plane())
+    assigned = nearest_center(points, usable, by=["layout"], farthest_only=True)
     farthest = top_rows(
         assigned.drop("x", "y", "center_id"), [F.desc("dist_sq"), "point_id"], 1, ["layout"]
     )
@@ -46,7 +47,7 @@ def center_distance_quantiles(
     shares = [float(share) for share in shares]
     quantiles = F.percentile_approx("dist_sq", shares, _QUANTILE_ACCURACY)
     return (
-        _distances(points.select("x", "y"), sites)
+        nearest_center(points.select("x", "y"), sites.where(in_plane()), by=["layout"])
         .groupBy("layout")
         .agg(F.expr("count(*) AS n_points"), F.lit(shares).alias("q"), quantiles.alias("dist_sq"))
         .selectExpr("layout", "n_points", "inline(arrays_zip(q, dist_sq))")
@@ -76,7 +77,3 @@ def extend_center_layout(points: DataFrame, centers: DataFrame, k: int) -> DataF
     assigned = nearest_center(points.select("point_id", "x", "y"), centers)
     gaps = assigned.selectExpr("point_id", "x", "y", "coalesce(dist_sq, double('inf')) AS dist_sq")
     return traverse(materialize(gaps), {0: Walk(k)}).drop("group_id")
-
-
-def _distances(points: DataFrame, sites: DataFrame) -> DataFrame:
-    return nearest_center(points, sites.where(in_plane()), by=["layout"])

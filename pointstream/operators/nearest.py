@@ -23,7 +23,7 @@ from pointstream.plans.joins import salted_join, union_all
 
 MAX_SHIPPED_CENTERS = 50_000
 
-_CENTERS_PER_PATCH = 8
+_CENTERS_PER_PATCH = 2
 _POINTS_PER_PATCH = 100
 
 
@@ -37,12 +37,17 @@ class _Layout(NamedTuple):
 
 
 def nearest_center(
-    points: DataFrame, centers: DataFrame, key: str = "center_id", by: Sequence[str] = ()
+    points: DataFrame,
+    centers: DataFrame,
+    key: str = "center_id",
+    by: Sequence[str] = (),
+    farthest_only: bool = False,
 ) -> DataFrame:
     """Add the ``key`` of each point's nearest center and ``dist_sq``; ties go to the smaller key.
 
     Without any center both are null. The ``by`` columns divide ``centers`` into alternative
-    layouts: every point then appears once per layout, with those columns added.
+    layouts: every point then appears once per layout, with those columns added. With
+    ``farthest_only``, points that plainly do not set a layout's radius may be left out.
     """
     centers = centers.select(*by, key, "x", "y")
     shipped = centers.limit(MAX_SHIPPED_CENTERS + 1).collect()
@@ -57,17 +62,19 @@ def nearest_center(
     layouts = [_Layout(name, *map(np.array, zip(*sorted(rows)))) for name, rows in sites.items()]
     added = [StructField(key, LongType()), StructField("dist_sq", DoubleType())]
     schema = StructType([*points.schema, *centers.schema.fields[: len(by)], *added])
-    return points.mapInArrow(partial(_assign, layouts=layouts, schema=to_arrow_schema(schema)), schema)
+    return points.mapInArrow(partial(_assign, layouts, to_arrow_schema(schema), farthest_only), schema)
 
 
 def _assign(
-    batches: Iterator[pa.RecordBatch], layouts: list[_Layout], schema: pa.Schema
+    layouts: list[_Layout], schema: pa.Schema, farthest_only: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in filter(len, batches):
         x, y = batch["x"].to_numpy(), batch["y"].to_numpy()
         for layout in layouts:
             names = [pa.repeat(value, len(batch)) for value in layout.name]
-            yield pa.record_batch([*batch.columns, *names, *_nearest(x, y, layout)], schema=schema)
+            ids, dist_sq = _nearest(x, y, layout)
+            assigned = pa.record_batch([*batch.columns, *names, ids, dist_sq], schema=schema)
+            yield assigned.filter(dist_sq == dist_sq.max()) if farthest_only else assigned
 
 
 def _nearest(x: np.ndarray, y: np.ndarray, layout: _Layout) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +94,7 @@ def _nearest(x: np.ndarray, y: np.ndarray, layout: _Layout) -> tuple[np.ndarray,
 def _patches(x: np.ndarray, y: np.ndarray, n_centers: int) -> Iterator[np.ndarray]:
     """Cut the points into equally full vertical strips, and each strip into compact patches."""
     cuts = max(1, math.isqrt(min(n_centers // _CENTERS_PER_PATCH, len(x) // _POINTS_PER_PATCH)))
-    for strip in np.array_split(np.argsort(x), cuts) if len(x) else ():
+    for strip in np.array_split(np.argsort(x), cuts):
         yield from np.array_split(strip[np.argsort(y[strip])], cuts)
 
 

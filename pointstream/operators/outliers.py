@@ -18,6 +18,7 @@ from pointstream.functions.literals import Parameter
 from pointstream.operators import grid
 from pointstream.operators.proximity import locations, near_pairs, uncrowded
 from pointstream.operators.tiled import TiledLocations, apply_to_tiles, point_tiling
+from pointstream.plans.checkpoints import materialize_counted
 from pointstream.plans.joins import lookup_join, union_all
 from pointstream.plans.ranking import top_rows
 from pointstream.plans.tiles import Lattice
@@ -44,31 +45,42 @@ def exact_outliers(
 
 
 def count_unless_crowded(
-    points: DataFrame, ball: Ball, m: int, crowd: Crowd, by: Sequence[str] = ()
+    points: DataFrame,
+    ball: Ball,
+    m: int,
+    crowd: Crowd,
+    by: Sequence[str] = (),
+    keep_crowded: bool = False,
 ) -> DataFrame:
-    """Exact ``n_neighbors`` for all points but some of those in a ``crowd`` of more than ``m``.
+    """Add the exact ``n_neighbors``, sparing points that are in a ``crowd`` of more than ``m``.
 
-    Ordinary tiles are settled in one shuffle. A tile too large for one task goes through a salted
-    distance join instead, and is thereby spread over the cluster.
+    Spared points are left out, or get a count of 0 with ``keep_crowded``. Ordinary tiles are
+    settled in one shuffle. A tile too large for one task goes through a salted distance join
+    instead, and is thereby spread over the cluster.
     """
     require_at_least(0, m=m)
     tiling = point_tiling(ball, by)
     light, heavy = tiling.split_by_size(points, MAX_TILE_POINTS)
-    kernel = partial(_count_in_tiles, m=m, crowd=crowd)
+    kernel = partial(_count_in_tiles, m=m, crowd=crowd, keep_crowded=keep_crowded)
     counted = apply_to_tiles(tiling, light, ball, kernel, ["n_neighbors"])
     if heavy is None:
         return counted
-    probes = uncrowded(heavy, ball, m, tiling.keys).where(tiling.at_home)
-    pairs = near_pairs(probes, locations(heavy, tiling.keys), ball, tiling.keys)
-    return counted.union(pairs.groupBy(*points.columns).agg(F.sum("near_weight")))
+
+    probes, n_probes = materialize_counted(uncrowded(heavy, ball, m, tiling.keys).where(tiling.at_home))
+    pairs = near_pairs(probes, locations(heavy, tiling.keys), ball, tiling.keys, n_probes=n_probes)
+    joined = pairs.groupBy(*points.columns).agg(F.expr("sum(near_weight) AS n_neighbors"))
+    if keep_crowded:
+        residents = heavy.where(tiling.at_home)
+        joined = lookup_join(residents, joined, points.columns, "left", rows=n_probes)
+    return counted.union(joined.select(*points.columns, F.expr("coalesce(n_neighbors, 0)")))
 
 
 def _count_in_tiles(
-    tiles: pa.Table, lattice: Lattice, m: int, crowd: Crowd
-) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    tiles: pa.Table, lattice: Lattice, m: int, crowd: Crowd, keep_crowded: bool
+) -> tuple[np.ndarray | bool, dict[str, np.ndarray]]:
     places = TiledLocations(tiles, lattice)
     counts = places.neighbor_counts(places.column("at_home") & (crowd(places) <= m))[places.of_row]
-    return counts > 0, {"n_neighbors": counts}
+    return keep_crowded or counts > 0, {"n_neighbors": counts}
 
 
 def exact_outlier_count(points: DataFrame, d: float, m: int) -> DataFrame:
@@ -84,10 +96,10 @@ def top_outliers(points: DataFrame, d: float, m: int, k: int) -> DataFrame:
 
 
 def flag_outliers(points: DataFrame, d: float, m: int) -> DataFrame:
-    """Every point, with ``is_outlier``."""
-    outliers = exact_outliers(points.select("point_id", "x", "y"), d, m)
-    joined = lookup_join(points, outliers.select("point_id", "n_neighbors"), ["point_id"], "left")
-    return joined.selectExpr("* EXCEPT (n_neighbors)", "n_neighbors IS NOT NULL AS is_outlier")
+    """``point_id, x, y, is_outlier`` for every point."""
+    points, crowd = points.select("point_id", "x", "y"), TiledLocations.fewest_neighbors
+    counted = count_unless_crowded(points, Ball.of(d), m, crowd, keep_crowded=True)
+    return counted.selectExpr(*points.columns, f"n_neighbors BETWEEN 1 AND {m} AS is_outlier")
 
 
 def exact_outlier_sweep(points: DataFrame, ds: Sequence[float], ms: Sequence[int]) -> DataFrame:
@@ -106,8 +118,12 @@ def exact_outlier_sweep(points: DataFrame, ds: Sequence[float], ms: Sequence[int
 
 def grid_class_accuracy(points: DataFrame, d: float, m: int) -> DataFrame:
     """For each cell class: ``n_cells, n_points, n_outliers, outlier_share``."""
-    found = grid.cell_counts(exact_outliers(points, d, m), d).withColumnRenamed("size", "found")
-    cells = grid.classified_grid(points, d, m).join(found.hint("merge"), list(grid.CELL), "left")
+    sizes = (
+        grid.assign_cells(flag_outliers(points, d, m), d)
+        .groupBy(*grid.CELL)
+        .agg(F.expr("count(*) AS size"), F.expr("count_if(is_outlier) AS found"))
+    )
+    cells = grid.classify_cells(grid.cell_neighborhoods(sizes), m)
     classes = points.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(grid.CELL_CLASSES))).alias("cell_class")
     )

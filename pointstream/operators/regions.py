@@ -1,35 +1,48 @@
 """Connected structures of a point set: groups of outliers and dense regions."""
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pointstream.arguments import require_at_least
 from pointstream.functions.geometry import BOUNDING_BOX
 from pointstream.functions.literals import double
-from pointstream.operators.grid import CELL, assign_cells, cell_neighborhoods, classify_cells
+from pointstream.operators.grid import CELL, assign_cells
 from pointstream.operators.outliers import exact_outliers
 from pointstream.operators.proximity import near_pairs
 from pointstream.plans.checkpoints import materialize, materialize_counted
-from pointstream.plans.components import connected_components
+from pointstream.plans.components import connected_components, smallest_reachable
 from pointstream.plans.joins import lookup_join
+from pointstream.plans.tiles import Lattice, Tiling
 
-# Links are first collapsed inside square zones that are this many links wide.
-_ZONE_WIDTH = 256
+_TILING = Tiling(CELL, bits=8, margin=2)
 
 # Half of the eight adjacent cells, so that each link is found once.
 _FORWARD = "array(struct(0, 1), struct(1, -1), struct(1, 0), struct(1, 1))"
+_REGION_TOTALS = (
+    "sum(n_cells) AS n_cells",
+    "sum(n_points) AS n_points",
+    "min(min_x) AS min_x",
+    "max(max_x) AS max_x",
+    "min(min_y) AS min_y",
+    "max(max_y) AS max_y",
+)
 
 
 def outlier_groups(points: DataFrame, d: float, m: int) -> DataFrame:
     """Bundle outliers connected by steps of at most ``d``: ``point_id, group_id, group_size``.
 
-    A group is named by its smallest ``point_id``.
+    A group is named by its smallest ``point_id``. An outlier has at most ``m`` links.
     """
     found = exact_outliers(points.select("point_id", "x", "y"), d, m)
     outliers, n_outliers = materialize_counted(found.selectExpr("point_id AS node", "x", "y"))
     links = (
         near_pairs(outliers, outliers, d, n_targets=n_outliers)
         .where("node <= near_node")
-        .selectExpr("node AS a", "near_node AS b", _zone("x", "y", d))
+        .selectExpr("node AS a", "near_node AS b", _zone("x", "y", 256 * d))
     )
     members = materialize(connected_components(links))
     groups = members.groupBy("component").agg(
@@ -42,39 +55,63 @@ def outlier_groups(points: DataFrame, d: float, m: int) -> DataFrame:
 def dense_regions(points: DataFrame, d: float, m: int) -> DataFrame:
     """Regions of inlier cells that touch at an edge or a corner.
 
+    Each tile of the grid first joins its own cells into pieces. Only the pieces, and the cells by
+    which they touch other tiles, go on to be connected across the plane.
+
     Columns: the region's first ``cell_i, cell_j``, its ``n_cells`` and ``n_points``, and the
     extent ``min_x, max_x, min_y, max_y`` of those points.
     """
-    cells = (
-        assign_cells(points, d)
-        .groupBy(*CELL)
-        .agg(F.expr("count(*) AS size"), *map(F.expr, BOUNDING_BOX))
-    )
-    inliers = classify_cells(cell_neighborhoods(cells), m).where("cell_class = 'inlier'")
-    dense = materialize(inliers.selectExpr(*cells.columns, "monotonically_increasing_id() AS node"))
-
-    steps = dense.selectExpr("node AS a", *CELL, f"inline({_FORWARD}) AS (di, dj)")
+    require_at_least(0, m=m)
+    pieces = materialize(_pieces(points, d, m).withColumn("node", F.monotonically_increasing_id()))
+    seams = pieces.selectExpr("node", "inline(seam)")
     links = (
-        steps.selectExpr("a", "cell_i + di AS cell_i", "cell_j + dj AS cell_j")
-        .join(dense.selectExpr("node AS b", *CELL).hint("merge"), list(CELL))
-        .selectExpr("a", "b", _zone(*CELL, 1))
+        seams.selectExpr("*", f"inline({_FORWARD}) AS (di, dj)")
+        .selectExpr("node AS a", "cell_i + di AS cell_i", "cell_j + dj AS cell_j")
+        .join(seams.hint("merge"), list(CELL))
+        .selectExpr("a", "node AS b", _zone(*CELL, 4096))
     )
     return (
-        dense.join(connected_components(links).hint("merge"), "node", "left")
+        pieces.join(connected_components(links).hint("merge"), "node", "left")
         .groupBy(F.expr("coalesce(component, node) AS region"))
         .agg(
-            F.expr("min(struct(cell_i, cell_j)) AS first_cell"),
-            F.expr("count(*) AS n_cells"),
-            F.expr("sum(size) AS n_points"),
-            F.expr("min(min_x) AS min_x"),
-            F.expr("max(max_x) AS max_x"),
-            F.expr("min(min_y) AS min_y"),
-            F.expr("max(max_y) AS max_y"),
+            F.expr("min(struct(piece_i AS cell_i, piece_j AS cell_j)) AS first_cell"),
+            *map(F.expr, _REGION_TOTALS),
         )
         .selectExpr("first_cell.*", "* EXCEPT (region, first_cell)")
     )
 
 
-def _zone(x: str, y: str, link_length: float) -> str:
-    side = double(_ZONE_WIDTH * link_length)
-    return f"xxhash64(floor({x} / {side}), floor({y} / {side})) AS zone"
+def _pieces(points: DataFrame, d: float, m: int) -> DataFrame:
+    cells = (
+        assign_cells(points, d)
+        .groupBy(*CELL)
+        .agg(F.expr("count(*) AS n_points"), *map(F.expr, BOUNDING_BOX))
+    )
+    added = ["piece_i", "piece_j", "n_outside"]
+    seam = "collect_list(struct(cell_i, cell_j)) FILTER (WHERE n_outside > 0) AS seam"
+    return (
+        _TILING.apply(_TILING.copies(cells), partial(_join_in_tiles, m=m), added)
+        .selectExpr("*", "1L AS n_cells")
+        .groupBy("piece_i", "piece_j")
+        .agg(F.expr(seam), *map(F.expr, _REGION_TOTALS))
+    )
+
+
+def _join_in_tiles(
+    tiles: pa.Table, lattice: Lattice, m: int
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Name each inlier cell's piece by its first cell, and count its links that leave the tile."""
+    at_home = tiles["at_home"].to_numpy()
+    dense = lattice.block_sums(tiles["n_points"].to_numpy(), 1) > m
+    a, b = map(np.concatenate, zip(*lattice.block_pairs(np.flatnonzero(dense & at_home), 1)))
+    inside, outside = dense[b] & at_home[b], dense[b] & ~at_home[b]
+    first = smallest_reachable(a[inside], b[inside], len(tiles))
+    return dense, {
+        "piece_i": tiles["cell_i"].to_numpy()[first],
+        "piece_j": tiles["cell_j"].to_numpy()[first],
+        "n_outside": np.bincount(a[outside], minlength=len(tiles)),
+    }
+
+
+def _zone(x: str, y: str, side: float) -> str:
+    return f"xxhash64(floor({x} / {double(side)}), floor({y} / {double(side)})) AS zone"

@@ -7,6 +7,7 @@ on their own and merge exactly.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from pointstream.plans.joins import lookup_join
 
 _LOWEST_FIRST = ("priority", "seq")
 
+# Up to this size it is cheaper to merge every task's own sample than to scan twice.
+_SMALL_SAMPLE = 100
+
 
 def reservoir_size(phi: float) -> int:
     """The sample size at which an item of share ``phi`` is expected to appear once."""
@@ -27,8 +31,10 @@ def reservoir_size(phi: float) -> int:
 
 def reservoir_sample(items: DataFrame, phi: float, seed: int) -> DataFrame:
     """``seq, item`` of ceil(1/phi) occurrences, or of all if there are fewer."""
-    prioritized = _with_priority(items.select("seq", "item"), seed)
-    return prioritized.orderBy(*_LOWEST_FIRST).limit(reservoir_size(phi)).drop("priority")
+    m, drawn = reservoir_size(phi), _with_priority(items.select("seq", "item"), seed)
+    if m > _SMALL_SAMPLE:
+        drawn = drawn.where(F.col("octave") <= _octaves_needed(drawn, m).agg(F.max("octave")).scalar())
+    return drawn.orderBy(*_LOWEST_FIRST).limit(m).select("seq", "item")
 
 
 def reservoir_frequent_items(items: DataFrame, phi: float, seed: int) -> DataFrame:
@@ -45,29 +51,17 @@ def reservoir_frequent_items(items: DataFrame, phi: float, seed: int) -> DataFra
 def channel_reservoirs(items: DataFrame, m: int, seed: int) -> DataFrame:
     """``m`` occurrences of each channel: ``seq, channel_id, item, channel_length, priority``.
 
-    A null ``channel_id`` is a channel of its own. The scan that measures the channels also counts
-    their priorities by octave. Only the lowest octaves that together hold ``m`` rows, about
-    ``2 * m`` at most, are then shuffled, however long the channel is.
+    A null ``channel_id`` is a channel of its own.
     """
     require_at_least(1, m=m)
-    banded = _with_priority(items.select("seq", "channel_id", "item"), seed).selectExpr(
-        "*",
-        "struct(channel_id) AS channel",
-        "floor(log2(greatest(priority, 1e-30D))) AS octave",
-    )
-    channel = Window.partitionBy("channel")
-    needed = (
-        banded.groupBy("channel", "octave")
-        .agg(F.expr("count(*) AS size"))
-        .withColumn("channel_length", F.sum("size").over(channel))
-        .withColumn("reached", F.sum("size").over(channel.orderBy("octave")))
-        .where(f"reached - size < {m}")
-    )
+    named = items.selectExpr("seq", "channel_id", "item", "struct(channel_id) AS channel")
+    drawn = _with_priority(named, seed)
+    lowest_first = Window.partitionBy("channel").orderBy(*_LOWEST_FIRST)
     return (
-        lookup_join(banded, needed, ["channel", "octave"])
-        .withColumn("rank", F.row_number().over(channel.orderBy(*_LOWEST_FIRST)))
+        lookup_join(drawn, _octaves_needed(drawn, m, ["channel"]), ["channel", "octave"])
+        .withColumn("rank", F.row_number().over(lowest_first))
         .where(f"rank <= {m}")
-        .select("seq", "channel_id", "item", "channel_length", "priority")
+        .selectExpr("seq", "channel_id", "item", "n_items AS channel_length", "priority")
     )
 
 
@@ -82,4 +76,21 @@ def merge_reservoirs(samples: DataFrame, m: int) -> DataFrame:
 
 
 def _with_priority(items: DataFrame, seed: int) -> DataFrame:
-    return items.withColumn("priority", uniform(seed, "reservoir", "seq"))
+    drawn = items.withColumn("priority", uniform(seed, "reservoir", "seq"))
+    return drawn.selectExpr("*", "floor(log2(greatest(priority, 1e-30D))) AS octave")
+
+
+def _octaves_needed(drawn: DataFrame, m: int, by: Sequence[str] = ()) -> DataFrame:
+    """The lowest octaves of priority that together hold ``m`` of a group's ``n_items`` rows.
+
+    There are only some fifty octaves, and those needed hold about ``2 * m`` rows at most. So just
+    that many rows have to be sorted, however long the group is.
+    """
+    group = Window.partitionBy(*by)
+    return (
+        drawn.groupBy(*by, "octave")
+        .agg(F.expr("count(*) AS size"))
+        .withColumn("n_items", F.sum("size").over(group))
+        .withColumn("reached", F.sum("size").over(group.orderBy("octave")))
+        .where(f"reached - size < {m}")
+    )

@@ -3,10 +3,10 @@
 A point is an outlier exactly at the distances below its score, so scores rank outliers without
 fixing D. They are exact however far away the neighbors are, and take two steps:
 
-1. Sorted along a Z-order curve, the locations next to each other give every location an upper
-   bound on its score, which is usually tight.
-2. One distance join looks inside those bounds. Each location uses buckets of a size that suits
-   its bound, so a lonely point and a point in a crowd both meet few candidates.
+1. One sort along a Z-order curve lets each task score its points among themselves. That is final
+   for all points that are farther from the task's border than their score.
+2. For the few others the score is an upper bound, and a distance join looks inside it. Each uses
+   buckets of a size that suits its bound, and only points near a border are looked at.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,57 +20,45 @@ from pyspark.sql import functions as F
 
 from pointstream.arguments import require_at_least
 from pointstream.functions.geometry import MAX_COORDINATE, Ball
-from pointstream.operators.proximity import locations, near_pairs
-from pointstream.plans.checkpoints import materialize, materialize_measured
-from pointstream.plans.joins import can_broadcast, salted_join, union_all
+from pointstream.operators.proximity import near_pairs
+from pointstream.plans import curve
+from pointstream.plans.checkpoints import materialize_measured
+from pointstream.plans.chunks import chunks
 from pointstream.plans.ranking import top_rows
 
+POINTS_PER_CHUNK = 200_000
+_PROBES_PER_SLICE = 4_000
+_FANOUT = 8
 _PLANE_DIAMETER_SQ = 8 * MAX_COORDINATE**2
+_SCORED = "point_id bigint, x double, y double, weight bigint, bound_sq double, clearance double"
 
-# Buckets of level L have side 4**L. The finest level still divides every coordinate safely.
-_LEVEL = "int(ceil(log2(greatest(2 * sqrt(bound_sq), 1e-150D)) / 2))"
+# Buckets of level L have side 4**L, at least twice the radius of the balls that use them.
+_LEVEL = "int(ceil(log2(2.001D * sqrt(bound_sq)) / 2))"
 _BOUND = Ball(radius="sqrt(bound_sq)", squared="bound_sq", bucket_side="power(4D, level)")
 
-# Shifts and masks that move the bits of a 31-bit number to every second position.
-_SPREAD_BITS = (
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-)
-
 
 def distance_scores(points: DataFrame, m: int) -> DataFrame:
-    """Add ``score``; it is null if there are at most ``m`` points in all."""
+    """``point_id, score``; the score is null if there are at most ``m`` points in all."""
     require_at_least(1, m=m)
-    places, totals = materialize_measured(locations(points), n_points="coalesce(sum(weight), 0)")
-    if totals["n_points"] <= m:
-        return points.selectExpr("*", "double(NULL) AS score")
-
-    bounded = _in_curve_order(places).mapInPandas(
-        partial(_bound_scores, m=m), "x double, y double, bound_sq double"
-    )
-    probes = materialize(bounded.selectExpr("*", f"{_LEVEL} AS level"))
-    levels = probes.groupBy("level").count().collect()
-    if not levels:
-        return points.selectExpr("*", "0D AS score")
-
-    nearest = top_rows(_within_bounds(probes, places, dict(levels)), ["dist_sq"], m + 1, ["x", "y"])
-    outward = Window.partitionBy("x", "y").orderBy("dist_sq")
-    scores = (
-        nearest.withColumn("n_neighbors", F.sum("near_weight").over(outward))
-        .where(f"n_neighbors > {m}")
-        .groupBy("x", "y")
-        .agg(F.expr("sqrt(min(dist_sq)) AS score"))
+    score_locally = partial(_score_locally, m=m, chunk_size=POINTS_PER_CHUNK)
+    local = curve.in_curve_order(points.select("point_id", "x", "y")).mapInPandas(score_locally, _SCORED)
+    scored, seen = materialize_measured(
+        local.selectExpr("*", f"if(bound_sq > clearance * clearance, {_LEVEL}, NULL) AS level"),
+        n_points="count(*)",
+        n_open="count(level)",
+        levels="collect_set(level)",
     )
-    scored = salted_join(points, scores, ["x", "y"], "left")
-    return scored.select(*points.columns, F.expr("coalesce(score, 0D) AS score"))
+    if seen["n_points"] <= m:
+        return scored.selectExpr("point_id", "double(NULL) AS score")
+    settled = scored.where("level IS NULL").selectExpr("point_id", "sqrt(bound_sq) AS score")
+    if not seen["n_open"]:
+        return settled
+    return settled.union(_score_across_borders(scored, seen["levels"], seen["n_open"], m))
 
 
 def choose_outlier_distance(points: DataFrame, m: int, shares: Sequence[float]) -> DataFrame:
     """``target_share, n_points, d``: the distance at which about that share are outliers."""
-    quantiles = F.percentile_approx("score", [1 - share for share in shares], 10_000)
+    quantiles = F.percentile_approx("score", [1.0 - share for share in shares], 10_000)
     wanted = F.lit([float(share) for share in shares])
     return (
         distance_scores(points, m)
@@ -80,57 +68,72 @@ def choose_outlier_distance(points: DataFrame, m: int, shares: Sequence[float])
     )
 
 
-def _in_curve_order(places: DataFrame) -> DataFrame:
-    """Sort locations by three Z-order words: the whole part, then two fractions of 31 bits."""
-    digits = {}
-    for axis in "xy":
-        digits[f"{axis}0"] = f"floor({axis}) + {2**30}"
-        for word, scaled in ((1, axis), (2, f"({axis} * {2**31})")):
-            digits[f"{axis}{word}"] = f"floor(({scaled} - floor({scaled})) * {2**31})"
-    keyed = places.selectExpr("*", *[f"{sql} AS {name}" for name, sql in digits.items()])
-    for shift, mask in _SPREAD_BITS:
-        spread = [f"({name} | shiftleft({name}, {shift})) & {mask} AS {name}" for name in digits]
-        keyed = keyed.selectExpr(*places.columns, *spread)
-    words = [f"shiftleft(x{word}, 1) | y{word} AS z{word}" for word in range(3)]
-    order = ["z0", "z1", "z2", "x", "y"]
-    ranges = keyed.selectExpr(*places.columns, *words).repartitionByRange(*order)
-    return ranges.sortWithinPartitions(*order).select(*places.columns)
-
-
-def _bound_scores(batches: Iterator[pd.DataFrame], m: int) -> Iterator[pd.DataFrame]:
-    """Bound the squared score of each location with at most ``m`` points by its curve neighbors."""
-    span = 2 * m + 8
-    before = nowhere = np.full((span, 2), np.inf)
-    for batch in batches:
-        xy = batch[["x", "y"]].to_numpy()
-        missing = m + 1 - batch["weight"].to_numpy()
-        rows = np.flatnonzero(missing > 0)
-        padded = np.concatenate([before, xy, nowhere])
-        offsets = sliding_window_view(padded, 2 * span + 1, axis=0)[rows] - xy[rows, :, None]
-        ascending = np.sort((offsets * offsets).sum(axis=1), axis=1)
-        bound_sq = np.minimum(ascending[np.arange(len(rows)), missing[rows]], _PLANE_DIAMETER_SQ)
-        yield pd.DataFrame({"x": xy[rows, 0], "y": xy[rows, 1], "bound_sq": bound_sq})
-        before = padded[-2 * span : -span]
-
-
-def _within_bounds(probes: DataFrame, places: DataFrame, level_sizes: dict[int, int]) -> DataFrame:
-    """The locations inside each probe's bound.
-
-    Every location has to appear on every level in use. The probes of the rarest levels are
-    broadcast for as long as they fit, so the locations are shuffled for the busy levels only.
-    """
-    rare, n_rare = [], 0
-    for level in sorted(level_sizes, key=level_sizes.get):
-        if can_broadcast((n_rare + level_sizes[level]) * Ball.MAX_BUCKETS):
-            rare.append(level)
-            n_rare += level_sizes[level]
-    busy = [level for level in level_sizes if level not in rare]
-
-    def search(levels: list[int], n_probes: int | None) -> DataFrame:
-        listed = ", ".join(map(str, levels))
-        targets = places.selectExpr("*", f"explode(array({listed})) AS level")
-        chosen = probes.where(f"level IN ({listed})")
-        pairs = near_pairs(chosen, targets, _BOUND, ["level"], n_probes=n_probes)
-        return pairs.select("x", "y", "dist_sq", "near_weight")
-
-    return union_all(search(*part) for part in ((rare, n_rare), (busy, None)) if part[0])
+def _score_across_borders(scored: DataFrame, levels: list[int], n_open: int, m: int) -> DataFrame:
+    probes = scored.where("level IS NOT NULL").select("point_id", "x", "y", "bound_sq", "level")
+    each_level = f"explode(array({', '.join(map(str, levels))})) AS level"
+    targets = (
+        scored.where("weight > 0")
+        .selectExpr("x", "y", "weight", "clearance", each_level)
+        .where(f"clearance <= {_BOUND.bucket_side}")
+        .drop("clearance")
+    )
+    pairs = near_pairs(probes, targets, _BOUND, ["level"], n_probes=n_open)
+    nearest = top_rows(pairs.select("point_id", "dist_sq", "near_weight"), ["dist_sq"], m + 1, ["point_id"])
+    outward = Window.partitionBy("point_id").orderBy("dist_sq")
+    return (
+        nearest.withColumn("n_neighbors", F.sum("near_weight").over(outward))
+        .where(f"n_neighbors > {m}")
+        .groupBy("point_id")
+        .agg(F.expr("sqrt(min(dist_sq)) AS score"))
+    )
+
+
+def _score_locally(batches: Iterator[pd.DataFrame], m: int, chunk_size: int) -> Iterator[pd.DataFrame]:
+    """Score each stretch of the curve on its own. The first copy of a location carries its weight."""
+    for chunk in chunks(batches, chunk_size):
+        x, y = chunk["x"].to_numpy(), chunk["y"].to_numpy()
+        is_first = np.concatenate([[True], (x[1:] != x[:-1]) | (y[1:] != y[:-1])])
+        of_row = np.cumsum(is_first) - 1
+        x, y, weight = x[is_first], y[is_first], np.bincount(of_row)
+        yield chunk.assign(
+            weight=weight[of_row] * is_first,
+            bound_sq=_squared_scores(x, y, weight, m)[of_row],
+            clearance=curve.clearance(x, y)[of_row],
+        )
+
+
+def _squared_scores(x: np.ndarray, y: np.ndarray, weight: np.ndarray, m: int) -> np.ndarray:
+    """Bound each score by the neighbors on the curve, then descend nested boxes inside the bound."""
+    if weight.sum() <= m:
+        return np.full(len(x), _PLANE_DIAMETER_SQ)
+    span, boxes, scores = m + 4, _nested_boxes(x, y), np.zeros(len(x))
+    beside_x, beside_y = (
+        sliding_window_view(np.pad(values, span, constant_values=np.inf), 2 * span + 1)
+        for values in (x, y)
+    )
+    needy = np.flatnonzero(weight <= m)
+    for rows in np.split(needy, range(_PROBES_PER_SLICE, len(needy), _PROBES_PER_SLICE)):
+        dx, dy = beside_x[rows] - x[rows, None], beside_y[rows] - y[rows, None]
+        scores[rows] = np.sort(dx * dx + dy * dy, axis=1)[:, m]
+        probe, node = rows, np.zeros_like(rows)
+        for min_x, max_x, min_y, max_y in boxes:
+            dx = np.clip(x[probe, None], min_x[node], max_x[node]) - x[probe, None]
+            dy = np.clip(y[probe, None], min_y[node], max_y[node]) - y[probe, None]
+            gap_sq = dx * dx + dy * dy
+            pair, child = np.nonzero(gap_sq <= scores[probe, None])
+            probe, node, gap_sq = probe[pair], node[pair] * _FANOUT + child, gap_sq[pair, child]
+        outward = np.lexsort((gap_sq, probe))
+        reached = np.concatenate([[0], np.cumsum(weight[node[outward]])])
+        last = reached.searchsorted(reached[probe.searchsorted(rows)] + m + 1) - 1
+        scores[rows] = gap_sq[outward[last]]
+    return scores
+
+
+def _nested_boxes(x: np.ndarray, y: np.ndarray) -> list[list[np.ndarray]]:
+    """Bounding boxes of ever shorter runs of the points, down to the points themselves."""
+    levels, edges = [], [x, x, y, y]
+    while not levels or len(edges[0]) > 1:
+        padded = (np.pad(edge, (0, -len(edge) % _FANOUT), constant_values=np.nan) for edge in edges)
+        levels.insert(0, [edge.reshape(-1, _FANOUT) for edge in padded])
+        edges = [pick.reduce(edge, axis=1) for pick, edge in zip((np.fmin, np.fmax) * 2, levels[0])]
+    return levels

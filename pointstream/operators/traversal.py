@@ -50,6 +50,10 @@ class Walk:
     first: tuple[int, float, float] | None = None
 
 
+# For each walk: its key, the walk, and the coordinates of the centers guessed so far.
+_Checks = list[tuple[int, Walk, np.ndarray]]
+
+
 def traverse(points: DataFrame, walks: Mapping[int, Walk]) -> DataFrame:
     """Run several traversals in the same scans; each walk's key becomes its ``group_id``.
 
@@ -163,21 +167,28 @@ def _scan(
     return farthest.select("walk", *_POINT).toArrow().to_pandas()
 
 
-def _nominate(
-    batches: Iterator[pd.DataFrame], checks: list[tuple[int, Walk, np.ndarray]], keep: int
-) -> Iterator[pd.DataFrame]:
+def _nominate(batches: Iterator[pd.DataFrame], checks: _Checks, keep: int) -> Iterator[pd.DataFrame]:
+    """A task's ``keep`` farthest points for each step of each walk."""
+    best = []
     for chunk in chunks(batches, _POINTS_PER_CHUNK):
-        groups = chunk.groupby("group_id") if "group_id" in chunk else [(None, chunk)]
-        columns = {group_id: _in_id_order(members) for group_id, members in groups}
-        for key, walk, guess in checks:
-            if walk.group_id not in columns:
-                continue
-            _, x, y, dist_sq = columns[walk.group_id]
-            picks, gaps, cut = [], [], max(0, len(x) - keep)
-            for farthest, gap_sq in _steps(x, y, dist_sq, walk.k, guess):
-                picks.append(np.union1d(np.argpartition(gap_sq, cut)[cut:], farthest))
-                gaps.append(gap_sq[picks[-1]])
-            rows = np.concatenate(picks)
-            nominees = {name: values[rows] for name, values in zip(_POINT, columns[walk.group_id])}
-            step = np.repeat(np.arange(len(picks)), [len(picked) for picked in picks])
-            yield pd.DataFrame(dict(nominees, walk=key, step=step, gap_sq=np.concatenate(gaps)))
+        if nominees := [*best, *_farthest_in(chunk, checks, keep)]:
+            ranked = pd.concat(nominees).sort_values(["gap_sq", "point_id"], ascending=[False, True])
+            best = [ranked.groupby(["walk", "step"]).head(keep)]
+    yield from best
+
+
+def _farthest_in(chunk: pd.DataFrame, checks: _Checks, keep: int) -> Iterator[pd.DataFrame]:
+    groups = chunk.groupby("group_id") if "group_id" in chunk else [(None, chunk)]
+    columns = {group_id: _in_id_order(members) for group_id, members in groups}
+    for key, walk, guess in checks:
+        if walk.group_id not in columns:
+            continue
+        _, x, y, dist_sq = columns[walk.group_id]
+        picks, gaps, cut = [], [], max(0, len(x) - keep)
+        for farthest, gap_sq in _steps(x, y, dist_sq, walk.k, guess):
+            picks.append(np.union1d(np.argpartition(gap_sq, cut)[cut:], farthest))
+            gaps.append(gap_sq[picks[-1]])
+        rows = np.concatenate(picks)
+        nominees = {name: values[rows] for name, values in zip(_POINT, columns[walk.group_id])}
+        step = np.repeat(np.arange(len(picks)), [len(picked) for picked in picks])
+        yield pd.DataFrame(dict(nominees, walk=key, step=step, gap_sq=np.concatenate(gaps)))

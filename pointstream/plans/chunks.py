@@ -6,13 +6,14 @@ import pandas as pd
 
 
 def chunks(batches: Iterable[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
-    """Join consecutive batches until they hold ``rows`` rows, so NumPy works on long arrays."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
+    """Join consecutive batches into chunks of about ``rows`` rows; a short rest joins the last."""
+    full, filling, size = [], [], 0
+    for batch in filter(len, batches):
+        filling.append(batch)
         size += len(batch)
         if size >= rows:
-            yield pd.concat(held, ignore_index=True)
-            held, size = [], 0
-    if size:
-        yield pd.concat(held, ignore_index=True)
+            if full:
+                yield pd.concat(full, ignore_index=True)
+            full, filling, size = filling, [], 0
+    if full or filling:
+        yield pd.concat(full + filling, ignore_index=True)

@@ -58,11 +58,12 @@ def _contract(batches: Iterator[pd.DataFrame], seed: int, chunk_size: int) -> It
         priority = pd.util.hash_array(ends.view(np.uint64) + np.uint64(seed))
         _, first, index = np.unique(priority, return_index=True, return_inverse=True)
         nodes = ends[first]
-        root = _smallest_reachable(*np.split(index, 2), len(nodes))
+        root = smallest_reachable(*np.split(index, 2), len(nodes))
         yield pd.DataFrame({"node": nodes, "root": nodes[root]})
 
 
-def _smallest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+def smallest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Within one task: the lowest-numbered node that each node is connected to."""
     root = np.arange(n_nodes)
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))

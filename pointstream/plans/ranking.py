@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointstream.plans.checkpoints import materialize
+from pointstream.plans.checkpoints import materialize_measured
 from pointstream.plans.joins import shuffle_partitions
 
 Order = Sequence[Column | str]
@@ -37,20 +38,25 @@ def top_rows(df: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> Dat
     return ranked(df, *by).withColumn("rank", F.expr("bigint(rank)"))
 
 
-def with_positions(df: DataFrame, order: Order, after: int = 0) -> tuple[DataFrame, int]:
-    """Number the rows ``pos`` = ``after`` + 1, + 2, ... in ``order``; also return their count.
+def with_positions(
+    df: DataFrame, order: Order, after: int = 0, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Number the rows ``pos`` = ``after`` + 1, + 2, ... in ``order``.
 
     The rows are sorted into ranges and numbered inside each. Only the size of each range is
-    collected, to work out where its numbers start.
+    collected, to work out where its numbers start. Also returned are ``n_rows`` and any SQL
+    ``aggregates``, which take no pass of their own.
     """
     ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    slotted = materialize(ranges.withColumn("_slot", F.monotonically_increasing_id()))
+    slotted, measured = materialize_measured(
+        ranges.withColumn("_slot", F.monotonically_increasing_id()), n_rows="count(*)", **aggregates
+    )
     part = f"int(shiftright(_slot, {_ROW_BITS}))"
     sizes = dict(slotted.groupBy(F.expr(part)).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     starts = ", ".join(f"{start}L" for start in accumulate(in_order, initial=after + 1))
     position = f"array({starts})[{part}] + (_slot & {2**_ROW_BITS - 1})"
-    return slotted.selectExpr(f"{position} AS pos", "* EXCEPT (_slot)"), sum(sizes.values())
+    return slotted.selectExpr(f"{position} AS pos", "* EXCEPT (_slot)"), measured
 
 
 def values_at_ranks(df: DataFrame, column: str, ranks: Sequence[int], n_rows: int) -> dict[int, int]:

@@ -111,7 +111,7 @@ def neighbor_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def outlier_distance_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The smallest distance at which each point stops being an outlier."""
-    return scores.distance_scores(read_points(spark, sf_dir), M).drop("x", "y")
+    return scores.distance_scores(read_points(spark, sf_dir), M)
 
 
 def choose_outlier_distance(spark: SparkSession, sf_dir: str) -> DataFrame:

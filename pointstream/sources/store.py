@@ -3,10 +3,11 @@
 Spark writes every change into a new folder, ``<table>/<version>``. A small commit file then names
 the folders that make up each table, and readers follow the newest one. Nothing is overwritten, so
 a job that stops halfway leaves the previous tables intact, and a retry cannot double any rows.
-A store has one writer at a time.
+A store has one writer at a time, which may change different tables from different threads.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -61,6 +62,7 @@ class TableStore:
         self._files = Files(spark, folder)
         self.folder = self._files.root
         self._made_here: set[str] = set()
+        self._numbering = threading.Lock()
         self._load()
 
     def folders(self, name: str) -> list[str]:
@@ -80,11 +82,12 @@ class TableStore:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows in the current transaction, and return them as stored."""
-        self._version += 1
+        with self._numbering:
+            version = self._version = self._version + 1
         if table.newest_wins:
             flag = [] if "deleted" in rows.columns else ["false AS deleted"]
-            rows = rows.selectExpr("*", f"{self._version} AS version", *flag)
-        part = f"{table.name}/{self._version:08d}-{uuid.uuid4().hex[:12]}"
+            rows = rows.selectExpr("*", f"{version} AS version", *flag)
+        part = f"{table.name}/{version:08d}-{uuid.uuid4().hex[:12]}"
         self._made_here.add(part)
         typed = rows.to(StructType.fromDDL(table.file_schema))
         typed.write.format(table.format).save(f"{self.folder}/{part}")

@@ -6,6 +6,7 @@ time and id, or from ``read_item_stream``, in which case they are numbered as th
 
 from abc import abstractmethod
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pointstream.arguments import require_at_least
 from pointstream.functions import parsing
-from pointstream.plans.checkpoints import materialize, materialize_measured
+from pointstream.plans.concurrency import side_by_side
 from pointstream.plans.ranking import with_positions
 from pointstream.sources.store import Table
 from pointstream.streaming.job import StreamJob
@@ -28,6 +29,9 @@ BATCHES = Table(
     totals={"n_items": "sum", "n_taken": "sum", "last_taken": "max"},
 )
 
+_ARRIVAL = ("batch_time", "line_id")
+_STALE = "replayed_or_late"
+
 
 class ItemIntake(StreamJob):
     """Numbers the well-formed lines from 1 and, given ``n``, finishes at that position.
@@ -70,28 +74,20 @@ class ItemIntake(StreamJob):
             raise EOFError(f"the stream ended after {self.length} of {self.n} items")
 
     def apply(self, batch: DataFrame) -> None:
-        lines, n_bad = self._captured(batch) if "line_id" in batch.columns else self._live(batch)
-        order = ["batch_time", "line_id"]
-        items, n_items = with_positions(parsing.well_formed(lines), order, after=self.length)
-        length = self.length + n_items if self.n is None else min(self.length + n_items, self.n)
-        self.store.facts["length"] = length
-        if n_bad:
-            bad = lines.where("problem IS NOT NULL")
-            if self.finished:
-                end = items.where(f"pos = {length}").select(F.struct(*order)).scalar()
-                bad = bad.where(F.struct(*order) < end)
-            self._set_aside(bad)
-        if n_items:
-            self.take(items.selectExpr("*", f"pos <= {length} AS taken"))
-
-    def _captured(self, batch: DataFrame) -> tuple[DataFrame, int]:
-        lines = parsing.inspect_item_lines(batch.select("line_id", "batch_time", "raw_line").distinct())
-        is_new = "true"
-        if newest := self.store.facts.get("newest_line"):
-            time, line_id = f"TIMESTAMP_NTZ '{newest['time']}'", newest["line_id"]
-            is_new = f"(batch_time > {time} OR batch_time = {time} AND line_id > {line_id})"
-        lines, seen = materialize_measured(
-            lines.withColumn("problem", F.expr(f"if({is_new}, problem, 'replayed_or_late')")),
+        if "line_id" in batch.columns:
+            lines, is_new = batch.select(*_ARRIVAL, "raw_line").distinct(), self._after_newest_line()
+        else:
+            lines, is_new = self._stamped(batch), "true"
+        inspected = (
+            parsing.inspect_item_lines(lines)
+            .withColumn("problem", F.expr(f"if({is_new}, problem, '{_STALE}')"))
+            .withColumn("raw_line", F.expr("if(problem IS NULL, NULL, raw_line)"))
+        )
+        # Bad lines sort last, so the positions of the good ones have no gaps.
+        numbered, seen = with_positions(
+            inspected,
+            [F.expr("problem IS NOT NULL"), *_ARRIVAL],
+            after=self.length,
             n_bad="count(problem)",
             any_new=f"bool_or({is_new})",
             time="string(max(batch_time))",
@@ -99,21 +95,36 @@ class ItemIntake(StreamJob):
         )
         if seen["any_new"]:
             self.store.facts["newest_line"] = {"time": seen["time"], "line_id": seen["line_id"]}
-        return lines, seen["n_bad"]
-
-    def _live(self, batch: DataFrame) -> tuple[DataFrame, int]:
+        length = self.length + seen["n_rows"] - seen["n_bad"]
+        self.store.facts["length"] = length if self.n is None else min(length, self.n)
+
+        items = parsing.well_formed(numbered).selectExpr("*", f"pos <= {self.length} AS taken")
+        rejecting = [partial(self._set_aside, numbered)] if seen["n_bad"] else []
+        side_by_side(self.store.spark, partial(self.take, items), *rejecting)
+
+    def _after_newest_line(self) -> str:
+        newest = self.store.facts.get("newest_line")
+        if not newest:
+            return "true"
+        time, line_id = f"TIMESTAMP_NTZ '{newest['time']}'", newest["line_id"]
+        return f"(batch_time > {time} OR batch_time = {time} AND line_id > {line_id})"
+
+    def _stamped(self, batch: DataFrame) -> DataFrame:
+        """Give live lines the ``line_id`` and ``batch_time`` that a receiver would."""
         n_before = self.store.facts.get("n_lines", 0)
-        rows = materialize(batch.selectExpr("*", "monotonically_increasing_id() AS row_no"))
-        numbered, n_lines = with_positions(rows, ["origin", "row_no"], after=n_before)
-        self.store.facts["n_lines"] = n_before + n_lines
+        rows = batch.selectExpr("*", "monotonically_increasing_id() AS row_no")
+        numbered, seen = with_positions(rows, ["origin", "row_no"], after=n_before)
+        self.store.facts["n_lines"] = n_before + seen["n_rows"]
         now = f"TIMESTAMP_NTZ '{datetime.now(UTC).replace(tzinfo=None)}'"
-        stamped = numbered.selectExpr("pos AS line_id", f"{now} AS batch_time", "raw_line")
-        lines, seen = materialize_measured(parsing.inspect_item_lines(stamped), n_bad="count(problem)")
-        return lines, seen["n_bad"]
+        return numbered.selectExpr("pos AS line_id", f"{now} AS batch_time", "raw_line")
 
-    def _set_aside(self, bad: DataFrame) -> None:
+    def _set_aside(self, lines: DataFrame) -> None:
+        bad = lines.where("problem IS NOT NULL")
+        if self.finished:
+            end = lines.where(f"pos = {self.n}").select(F.struct(*_ARRIVAL)).scalar()
+            bad = bad.where(F.struct(*_ARRIVAL) < end)
         if self.strict:
-            bad = parsing.fail_on_problems(bad, "replayed_or_late")
+            bad = parsing.fail_on_problems(bad, tolerated=_STALE)
         self.store.append(REJECTED_LINES, bad.withColumnRenamed("problem", "reason"))
 
 

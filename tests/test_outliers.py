@@ -105,8 +105,9 @@ def test_links_stand_for_every_close_pair_of_points(spark, either_size):
     assert len({link[:2] for link in links}) == len(links)
 
 
-@pytest.mark.parametrize("m", [1, 5, 45])
-def test_scores_match_brute_force(spark, either_size, m):
+@pytest.mark.parametrize("m", [1, 5, 60])
+def test_scores_match_brute_force(spark, either_size, small_batches, monkeypatch, m):
+    monkeypatch.setattr(scores, "POINTS_PER_CHUNK", 1)
     expected = np.sqrt(np.sort(brute_force.squared_distances(POINTS), axis=1)[:, m])
     scored = scores.distance_scores(points_frame(spark, POINTS), m)
     assert rows(scored, "point_id", "score") == sorted(zip((p[0] for p in POINTS), expected))

@@ -46,9 +46,9 @@ def test_top_rows_of_each_group(spark, k):
 
 def test_positions_run_on_across_ranges(spark):
     df = spark.range(600_000).selectExpr("(id * 7919) % 600000 AS value", "xxhash64(id) AS payload")
-    numbered, n_rows = ranking.with_positions(df, ["value"], after=10)
+    numbered, measured = ranking.with_positions(df, ["value"], after=10)
     assert numbered.select(F.spark_partition_id()).distinct().count() > 1
-    assert n_rows == numbered.where("pos = value + 11").count() == 600_000
+    assert measured["n_rows"] == numbered.where("pos = value + 11").count() == 600_000
 
 
 @pytest.mark.parametrize("start", [-5000, 2**63 - 50_000])

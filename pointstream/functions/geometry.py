@@ -23,7 +23,8 @@ _SMALLEST_SQUARABLE = 1e-150
 
 def in_plane(x: str = "x", y: str = "y") -> str:
     """True for usable coordinates; never for null, NaN, infinite or huge sentinel values."""
-    return f"(abs({x}) <= {double(MAX_COORDINATE)} AND abs({y}) <= {double(MAX_COORDINATE)})"
+    limit = double(MAX_COORDINATE)
+    return f"({x} >= -{limit} AND {x} <= {limit} AND {y} >= -{limit} AND {y} <= {limit})"
 
 
 def squared_length(dx: str, dy: str) -> str:

@@ -45,7 +45,7 @@ class FrequentItemsReport(ItemIntake):
         taken = items.where("taken").selectExpr("pos AS seq", "item")
 
         def count() -> None:
-            store.merge(HISTOGRAM, frequent.item_counts(taken))
+            store.append(HISTOGRAM, frequent.item_counts(taken))
 
         def sample_uniformly() -> DataFrame:
             contenders = store.read(SAMPLE).union(taken)

@@ -50,8 +50,8 @@ class StoredHistogram:
             )
         )
         with self.store.transaction():
-            self.store.merge(HISTOGRAM, counts)
-            batches = self.store.merge(MERGED_BATCHES, inspected.select("batch_time").distinct())
+            self.store.append(HISTOGRAM, counts)
+            batches = self.store.append(MERGED_BATCHES, inspected.select("batch_time").distinct())
             self.store.facts["n_batches"] = n_merged + batches.count()
             if seen["n_bad"]:
                 bad = inspected.where("problem IS NOT NULL")

@@ -5,15 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pointstream.arguments import require_at_least, require_distance
 from pointstream.operators import grid
 from pointstream.operators.outliers import exact_outliers
-from pointstream.plans.checkpoints import materialize, materialize_counted
+from pointstream.plans.checkpoints import materialize
+from pointstream.plans.concurrency import side_by_side
 from pointstream.plans.joins import union_all
 from pointstream.plans.ranking import top_rows
 from pointstream.plans.small_frames import small_frame
 from pointstream.sources.point_files import REJECTED_LINES, read_point_files
 from pointstream.sources.store import Table, TableStore
 
-_COUNT = "section string, rank bigint, n bigint"
-REPORT = Table("report", f"{_COUNT}, x double, y double, cell_i bigint, cell_j bigint")
+REPORT = Table(
+    "report",
+    "section string, rank bigint, n bigint, x double, y double, cell_i bigint, cell_j bigint",
+)
 
 # The customary size above which a quick report leaves out the exact sections.
 QUICK_EXACT_LIMIT = 200_000
@@ -43,34 +46,35 @@ def outlier_report(
     if partitions is not None:
         require_at_least(1, partitions=partitions)
     content = read_point_files(spark, path, strict)
-    points = content.points.drop("file_name")
+    points, exact = content.points, exact_limit is None or content.n_points <= exact_limit
     if partitions is not None:
         points = materialize(points.repartition(partitions, "point_id"))
-
-    sections = _grid_sections(points, d, m, k)
-    if exact_limit is None or content.n_points <= exact_limit:
-        sections += _exact_sections(points, d, m, k)
     store = TableStore(spark, out)
     with store.transaction():
-        store.replace(REJECTED_LINES, content.rejected)
-        return store.replace(REPORT, union_all([small_frame(spark, [], REPORT.schema), *sections]))
+        side_by_side(
+            spark,
+            lambda: store.replace(REPORT, report_sections(points, d, m, k, exact)),
+            lambda: store.replace(REJECTED_LINES, content.rejected),
+        )
+    return store.read(REPORT)
 
 
-def _grid_sections(points: DataFrame, d: float, m: int, k: int) -> list[DataFrame]:
+def report_sections(points: DataFrame, d: float, m: int, k: int, exact: bool = True) -> DataFrame:
+    """The rows of the report, for points from any source."""
     cells = grid.cell_counts(points, d)
     totals = grid.class_totals(grid.classify_cells(grid.cell_neighborhoods(cells), m))
     counts = "stack(3, 'points', n_points, 'sure', n_sure, 'uncertain', n_uncertain)"
     smallest = grid.smallest_cells(cells, k)
-    return [
+    sections = [
+        small_frame(points.sparkSession, [], REPORT.schema),
         totals.selectExpr(f"{counts} AS (section, n)", "1L AS rank"),
         smallest.selectExpr("'smallest_cell' AS section", "rank", "size AS n", *grid.CELL),
     ]
-
-
-def _exact_sections(points: DataFrame, d: float, m: int, k: int) -> list[DataFrame]:
-    outliers, n_outliers = materialize_counted(exact_outliers(points, d, m))
-    loneliest = top_rows(outliers, ["n_neighbors", "x", "y"], k)
-    return [
-        small_frame(points.sparkSession, [("outliers", 1, n_outliers)], _COUNT),
-        loneliest.selectExpr("'outlier_point' AS section", "rank", "n_neighbors AS n", "x", "y"),
-    ]
+    if exact:
+        outliers = materialize(exact_outliers(points, d, m))
+        loneliest = top_rows(outliers, ["n_neighbors", "x", "y"], k)
+        sections += [
+            outliers.selectExpr("'outliers' AS section", "1L AS rank", "count(*) AS n"),
+            loneliest.selectExpr("'outlier_point' AS section", "rank", "n_neighbors n", "x", "y"),
+        ]
+    return union_all(sections)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pointstream.arguments import require_at_least, require_distance
 from pointstream.operators.outliers import flag_outliers
 from pointstream.plans.checkpoints import materialize
+from pointstream.plans.concurrency import side_by_side
 from pointstream.sources import point_files
 from pointstream.sources.point_files import REJECTED_LINES
 from pointstream.sources.store import Table, TableStore
@@ -23,7 +24,8 @@ class PointLoader(StreamJob):
         self.strict = strict
 
     def apply(self, batch: DataFrame) -> None:
-        content = point_files.sort_out_lines(batch, self.strict, self.store.facts.get("next_id", 0))
+        first_id = self.store.facts.get("next_id", 0)
+        content = point_files.sort_out_lines(batch, self.strict, first_id, name_points=True)
         self.store.facts["next_id"] = content.next_id
         self.store.append(POINTS, content.points)
         if content.n_rejected:
@@ -65,7 +67,10 @@ def split_outlier_files(
     flagged = materialize(flag_outliers(content.points, d, m))
     store = TableStore(spark, out)
     with store.transaction():
-        store.replace(OUTLIER_FILES, flagged.where("is_outlier"))
-        store.replace(INLIER_FILES, flagged.where("NOT is_outlier"))
-        store.replace(REJECTED_LINES, content.rejected)
+        side_by_side(
+            spark,
+            lambda: store.replace(OUTLIER_FILES, flagged.where("is_outlier")),
+            lambda: store.replace(INLIER_FILES, flagged.where("NOT is_outlier")),
+            lambda: store.replace(REJECTED_LINES, content.rejected),
+        )
     return {table.name: store.folders(table.name)[0] for table in (OUTLIER_FILES, INLIER_FILES)}

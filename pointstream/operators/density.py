@@ -1,6 +1,9 @@
 """Neighbor counts for every point, also in the middle of a crowd."""
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from pointstream.operators.proximity import (
 from pointstream.operators.tiled import TiledLocations, apply_to_tiles, point_tiling
 from pointstream.plans.checkpoints import materialize, materialize_counted, materialize_measured
 from pointstream.plans.joins import can_broadcast, lookup_join, salted_join, union_all
+from pointstream.plans.small_frames import small_frame
 from pointstream.plans.tiles import Lattice
 
 MAX_TILE_POINTS = 16_000
@@ -28,60 +32,81 @@ MAX_BOX_LOCATIONS = 1_024
 
 # A box is a bucket and the path of splits that leads to it, one hexadecimal digit per split.
 _BOX = (*BUCKET, "path")
+_BOX_SCHEMA = "bucket_i bigint, bucket_j bigint, path string"
+MEMBERS = f"{_BOX_SCHEMA}, x double, y double, weight bigint"
+BOXES = f"{_BOX_SCHEMA}, total bigint, min_x double, max_x double, min_y double, max_y double"
 
 
+@dataclass(frozen=True)
 class BoxedPoints:
-    """Weighted locations cut into boxes of bounded size, for counting the points near a probe.
+    """Weighted locations cut into boxes of bounded size, to count those within ``d`` of a probe.
 
     A bucket with too many distinct locations is split sixteen ways, again and again. A probe
     adds up the boxes that lie wholly inside its ball, skips those outside, and opens only the
     ones that its rim crosses. A crowd is thus never compared pair by pair, nor held by one task.
+
+    ``members`` are the locations, each in its smallest box, and ``boxes`` all that splits made.
     """
 
-    def __init__(self, places: DataFrame, d: float):
-        self._ball = Ball.of(d)
-        self._splits: list[tuple[DataFrame, int]] = []
+    d: float
+    members: DataFrame
+    boxes: DataFrame
+    boxes_per_split: Sequence[int]
 
-        leaves = []
-        members = with_bucket(materialize(places), self._ball).selectExpr("*", "'' AS path")
+    @classmethod
+    def build(cls, places: DataFrame, d: float) -> Self:
+        members = with_bucket(materialize(places), Ball.of(d)).selectExpr("*", "'' AS path")
+        placed, made, sizes = [], [small_frame(places.sparkSession, [], BOXES)], []
         crowded, n_crowded = materialize_counted(_boxes(members).where("crowded"))
         while n_crowded:
             marked = lookup_join(members, crowded, _BOX, "left", rows=n_crowded)
-            leaves.append(marked.where("crowded IS NULL").select(*members.columns))
+            placed.append(marked.where("crowded IS NULL").select(*members.columns))
             members = materialize(_one_split_down(marked.where("crowded")))
-            boxes, sizes = materialize_measured(
+            boxes, seen = materialize_measured(
                 _boxes(members), n_boxes="count(*)", n_crowded="count_if(crowded)"
             )
-            self._splits.append((_under_parent(boxes), sizes["n_boxes"]))
-            crowded, n_crowded = boxes.where("crowded"), sizes["n_crowded"]
-        self._leaves = union_all([*leaves, members]).selectExpr(
-            *_BOX, "x AS near_x", "y AS near_y", "weight"
-        )
-
-    def count_near(self, probes: DataFrame, n_probes: int) -> DataFrame:
-        """``x, y, n_neighbors`` for those of ``n_probes`` distinct locations that have any."""
-        limit = self._ball.squared
-        visits = [with_touched_buckets(probes.selectExpr("x", "y", "'' AS path"), self._ball)]
-        n_visits = n_probes * Ball.MAX_BUCKETS
-        credits = []
-        for boxes, n_boxes in self._splits:
-            met = lookup_join(visits[-1], boxes, _BOX, rows=n_boxes)
-            touched, n_touched = materialize_counted(
-                met.where(f"{BOX_NEAREST_SQ} <= {limit}").selectExpr(
-                    *("x", "y", *BUCKET, "child AS path", "total AS weight"),
-                    f"{BOX_FARTHEST_SQ} <= {limit} AS enclosed",
-                )
-            )
-            credits.append(touched.where("enclosed").select("x", "y", "weight"))
-            visits.append(touched.where("NOT enclosed").select("x", "y", *_BOX))
+            made.append(boxes.drop("crowded"))
+            sizes.append(seen["n_boxes"])
+            crowded, n_crowded = boxes.where("crowded"), seen["n_crowded"]
+        return cls(d, union_all([*placed, members]), union_all(made), sizes)
+
+    def count_near(self, probes: DataFrame, n_probes: int, enough: int | None = None) -> DataFrame:
+        """``x, y, n_neighbors`` for those of ``n_probes`` distinct locations that have any.
+
+        A count that reaches ``enough`` may be cut short there.
+        """
+        ball = Ball.of(self.d)
+        visits = [with_touched_buckets(probes.selectExpr("x", "y", "'' AS path"), ball)]
+        n_visits, found = n_probes * Ball.MAX_BUCKETS, []
+        for depth, n_boxes in enumerate(self.boxes_per_split):
+            touched, n_touched = materialize_counted(self._open(visits[-1], depth, n_boxes))
+            enclosed, crossed = touched.where("enclosed"), touched.where("NOT enclosed")
+            if enough is not None:
+                done = enclosed.where(f"weight >= {enough}").select("x", "y")
+                crossed = lookup_join(crossed, done, ["x", "y"], "left_anti", rows=n_touched)
+            found.append(enclosed.select("x", "y", "weight"))
+            visits.append(crossed.select("x", "y", *_BOX))
             n_visits += n_touched
 
+        members = self.members.selectExpr(*_BOX, "x AS near_x", "y AS near_y", "weight")
         if can_broadcast(n_visits):
-            opened = self._leaves.join(F.broadcast(union_all(visits)), list(_BOX))
+            met = members.join(F.broadcast(union_all(visits)), list(_BOX))
         else:
-            opened = salted_join(union_all(visits), self._leaves, _BOX)
-        credits.append(opened.where(f"{DISTANCE_SQ} <= {limit}").select("x", "y", "weight"))
-        return union_all(credits).groupBy("x", "y").agg(F.expr("sum(weight) AS n_neighbors"))
+            met = salted_join(union_all(visits), members, _BOX)
+        found.append(met.where(f"{DISTANCE_SQ} <= {ball.squared}").select("x", "y", "weight"))
+        return union_all(found).groupBy("x", "y").agg(F.expr("sum(weight) AS n_neighbors"))
+
+    def _open(self, visits: DataFrame, depth: int, n_boxes: int) -> DataFrame:
+        """The boxes inside the visited ones that each probe touches, and whether it encloses them."""
+        limit = Ball.of(self.d).squared
+        inner = self.boxes.where(f"length(path) = {depth + 1}").withColumnRenamed("path", "child")
+        inner = inner.selectExpr("*", f"left(child, {depth}) AS path")
+        return (
+            lookup_join(visits, inner, _BOX, rows=n_boxes)
+            .where(f"{BOX_NEAREST_SQ} <= {limit}")
+            .selectExpr("*", f"{BOX_FARTHEST_SQ} <= {limit} AS enclosed")
+            .selectExpr("x", "y", *BUCKET, "child AS path", "total AS weight", "enclosed")
+        )
 
 
 def neighbor_counts(points: DataFrame, d: float) -> DataFrame:
@@ -98,8 +123,9 @@ def neighbor_counts(points: DataFrame, d: float) -> DataFrame:
     residents = heavy.where(tiling.at_home)
     probes, n_probes = materialize_counted(residents.select("x", "y").distinct())
     # A location in the margin of several crowded tiles has the same weight in each of them.
-    boxed = BoxedPoints(locations(heavy, tiling.keys).select("x", "y", "weight").distinct(), d)
-    joined = lookup_join(residents, boxed.count_near(probes, n_probes), ["x", "y"], rows=n_probes)
+    places = locations(heavy, tiling.keys).select("x", "y", "weight").distinct()
+    counts = BoxedPoints.build(places, d).count_near(probes, n_probes)
+    joined = lookup_join(residents, counts, ["x", "y"], rows=n_probes)
     return counted.union(joined.select(*counted.columns))
 
 
@@ -146,9 +172,3 @@ def _one_split_down(members: DataFrame) -> DataFrame:
     )
     path = f"concat(path, hex(4 * {across} + {along})) AS path"
     return members.selectExpr("x", "y", "weight", *BUCKET, path)
-
-
-def _under_parent(boxes: DataFrame) -> DataFrame:
-    return boxes.withColumnRenamed("path", "child").selectExpr(
-        "*", "left(child, length(child) - 1) AS path"
-    )

@@ -19,7 +19,7 @@ from pointstream.operators import grid
 from pointstream.operators.proximity import locations, near_pairs, uncrowded
 from pointstream.operators.tiled import TiledLocations, apply_to_tiles, point_tiling
 from pointstream.plans.checkpoints import materialize_counted
-from pointstream.plans.joins import lookup_join, union_all
+from pointstream.plans.joins import can_broadcast, lookup_join, union_all
 from pointstream.plans.ranking import top_rows
 from pointstream.plans.tiles import Lattice
 
@@ -66,8 +66,14 @@ def count_unless_crowded(
     if heavy is None:
         return counted
 
-    probes, n_probes = materialize_counted(uncrowded(heavy, ball, m, tiling.keys).where(tiling.at_home))
-    pairs = near_pairs(probes, locations(heavy, tiling.keys), ball, tiling.keys, n_probes=n_probes)
+    sparse = uncrowded(heavy, ball, m, tiling.keys).where(tiling.at_home)
+    probes, n_probes = materialize_counted(sparse)
+    # Copies of a point are worth collapsing only if the points have to be shuffled for the join.
+    if can_broadcast(n_probes * Ball.MAX_BUCKETS):
+        targets = heavy.selectExpr(*tiling.keys, "x", "y", "1L AS weight")
+    else:
+        targets = locations(heavy, tiling.keys)
+    pairs = near_pairs(probes, targets, ball, tiling.keys, n_probes=n_probes)
     joined = pairs.groupBy(*points.columns).agg(F.expr("sum(near_weight) AS n_neighbors"))
     if keep_crowded:
         residents = heavy.where(tiling.at_home)

@@ -81,8 +81,11 @@ def extend_sticky_table(table: DataFrame, items: DataFrame, p: float, seed: int)
     known = table.selectExpr("item", "admitted_seq AS seq")
     admitted = admissions(known.union(lucky_occurrences(items, p, seed).select("item", "seq")))
     increments = count_admitted(items, admitted).drop("cnt")
-    combined = table.unionByName(increments).groupBy("item", "admitted_seq")
-    return combined.agg(F.expr("sum(est_cnt) AS est_cnt"))
+    return (
+        table.unionByName(increments)
+        .groupBy("item")
+        .agg(F.expr("min(admitted_seq) AS admitted_seq"), F.expr("sum(est_cnt) AS est_cnt"))
+    )
 
 
 def sticky_frequent_items_per_channel(items: DataFrame, channels: DataFrame, seed: int) -> DataFrame:

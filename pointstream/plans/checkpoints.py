@@ -49,11 +49,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_measured(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``df`` and evaluate SQL aggregates over it in the same pass."""
+def materialize_measured(
+    df: DataFrame, keep: str | None = None, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``df``, or the rows to ``keep``, and aggregate all its rows in the same pass."""
     observation = Observation()
     metrics = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-    return materialize(df.observe(observation, *metrics)), observation.get
+    observed = df.observe(observation, *metrics)
+    return materialize(observed.where(keep) if keep else observed), observation.get
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:

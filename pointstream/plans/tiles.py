@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from pointstream.plans.checkpoints import materialize, materialize_counted
+from pointstream.plans.checkpoints import materialize, materialize_measured
 from pointstream.plans.joins import estimated_sizes, lookup_join
 
 TILE = ("_tile_i", "_tile_j")
@@ -25,6 +25,10 @@ TILE = ("_tile_i", "_tile_j")
 ROWS_PER_CHUNK = 10_000
 PAIRS_PER_SLICE = 16_000
 
+# More rows than this touch so many zones that listing them would skip little.
+MAX_ZONE_LOOKUPS = 10_000
+_MOST = 0.75
+
 # A row's place packs its tile's number within the chunk, its column and its line in the tile.
 _COLUMN, _TILE_NUMBER = 2**16, 2**32
 
@@ -84,6 +88,11 @@ class Tiling:
         """SQL that is true for exactly one copy of each row."""
         return " AND ".join(f"{self._tile_of(c, 0)} = {tile}" for c, tile in zip(self.cell, TILE))
 
+    def with_tile(self, df: DataFrame) -> DataFrame:
+        """Add each row's own tile."""
+        own = [f"{self._tile_of(cell, 0)} AS {tile}" for cell, tile in zip(self.cell, TILE)]
+        return df.selectExpr("*", *own)
+
     def copies(self, df: DataFrame) -> DataFrame:
         """Each row once for its own tile, and once for every tile in whose margin it lies."""
         for cell, tile in zip(self.cell, TILE):
@@ -91,15 +100,36 @@ class Tiling:
             df = df.selectExpr("*", f"explode(sequence({low}, {high})) AS {tile}")
         return df
 
+    def with_zone(self, df: DataFrame) -> DataFrame:
+        """Add ``zone``, each row's own tile as one number by which a table can be clustered."""
+        return self.with_tile(df).selectExpr(*df.columns, f"{self._digest} AS zone")
+
+    def zones_around(self, df: DataFrame, n_rows: int) -> str:
+        """A filter on ``zone`` that keeps everything within the margin of the rows of ``df``."""
+        if n_rows > MAX_ZONE_LOOKUPS:
+            return "true"
+        zones = self.copies(df).selectExpr(self._digest).distinct().collect()
+        return f"zone IN ({', '.join(f'{zone}L' for (zone,) in zones)})" if zones else "false"
+
     def split_by_size(self, df: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
-        """The copies in tiles of up to about ``max_rows`` rows, and those in larger tiles, if any."""
-        sizes = estimated_sizes(df, self.keys, self.copies)
-        large, n_large = materialize_counted(sizes.where(f"_size > {max_rows}"))
+        """The copies in tiles of up to about ``max_rows`` rows, and the others, if any.
+
+        Setting the others apart means writing them once. If they are most of the rows, that is
+        not worth it, and all tiles are treated as large.
+        """
+        large, seen = materialize_measured(
+            estimated_sizes(df, self.keys, self.copies),
+            keep=f"_size > {max_rows}",
+            n_large=f"count_if(_size > {max_rows})",
+            share=f"sum(if(_size > {max_rows}, _size, 0)) / sum(_size)",
+        )
         copies = self.copies(df)
-        if not n_large:
+        if not seen["n_large"]:
             return copies, None
+        if seen["share"] > _MOST:
+            return copies.limit(0), copies
         light, heavy = (
-            lookup_join(copies, large, self.keys, how, rows=n_large).select(*copies.columns)
+            lookup_join(copies, large, self.keys, how, rows=seen["n_large"]).select(*copies.columns)
             for how in ("left_anti", "left_semi")
         )
         return light, materialize(heavy)
@@ -114,18 +144,17 @@ class Tiling:
         """
         fields = [field for field in copies.schema if field.name not in TILE]
         schema = StructType([*fields, *(StructField(name, LongType()) for name in added)])
-        digest = f"xxhash64({', '.join(self.keys)})"
         column, line = (
             f"({cell} + {self._half + self.margin + _COLUMN // 4} - shiftleft({tile}, {self.bits}))"
             for cell, tile in zip(self.cell, TILE)
         )
         run = partial(_run, kernel=kernel, keys=self.keys, schema=to_arrow_schema(schema))
         return (
-            copies.repartition(F.expr(digest))
-            .sortWithinPartitions(F.expr(digest))
+            copies.repartition(F.expr(self._digest))
+            .sortWithinPartitions(F.expr(self._digest))
             .selectExpr(
                 "*",
-                f"{digest} AS _digest",
+                f"{self._digest} AS _digest",
                 f"{column} * {_COLUMN} + {line} AS _place",
                 f"{self.at_home} AS at_home",
                 *inputs,
@@ -133,6 +162,10 @@ class Tiling:
             .mapInArrow(run, schema)
         )
 
+    @property
+    def _digest(self) -> str:
+        return f"xxhash64({', '.join(self.keys)})"
+
     @property
     def _half(self) -> int:
         return 2 ** (self.bits - 1)

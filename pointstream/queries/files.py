@@ -43,8 +43,9 @@ def read_points_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_point_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The point files loaded into a typed table, with bad lines set aside."""
-    with _point_files(spark, sf_dir) as path:
-        return file_jobs.load_point_files(spark, path, work_folder(spark, "points")).drop("point_id")
+    lines, out = read_table(spark, sf_dir, "point_lines"), work_folder(spark, "points")
+    with replay.restored_text_files(lines, by=["file_name"]) as path:
+        return file_jobs.load_point_files(spark, path, out).drop("point_id")
 
 
 def split_outlier_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,4 +91,5 @@ def merge_item_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _point_files(spark: SparkSession, sf_dir: str) -> AbstractContextManager[str]:
-    return replay.restored_text_files(read_table(spark, sf_dir, "point_lines"), by=["file_name"])
+    """All archived lines as CSV files, for jobs to which it is the same which file holds which."""
+    return replay.restored_text_files(read_table(spark, sf_dir, "point_lines"))

@@ -18,7 +18,7 @@ REJECTED_LINES = Table("rejected", "file_name string, raw_line string, reason st
 
 
 class PointFiles(NamedTuple):
-    """The content of point files: ``point_id, file_name, x, y`` and the lines set aside."""
+    """The content of point files: ``point_id, x, y`` and the lines set aside."""
 
     points: DataFrame
     rejected: DataFrame
@@ -39,23 +39,35 @@ def read_point_lines(spark: SparkSession, path: str, streaming: bool = False) ->
     return lines.selectExpr(f"{name} AS file_name", "value AS raw_line")
 
 
-def sort_out_lines(lines: DataFrame, strict: bool, first_id: int = 0) -> PointFiles:
-    """Parse lines once, give the points lasting ids, and set bad lines aside or fail on them."""
+def sort_out_lines(
+    lines: DataFrame, strict: bool, first_id: int = 0, name_points: bool = False
+) -> PointFiles:
+    """Parse lines once, give the points lasting ids, and set bad lines aside or fail on them.
+
+    With ``name_points``, the points keep their ``file_name``, as bad lines always do.
+    """
     inspected = parsing.inspect_point_lines(lines)
     if strict:
-        inspected = parsing.fail_on_problems(inspected, "blank")
+        inspected = parsing.fail_on_problems(inspected, tolerated="blank")
     parsed, seen = materialize_measured(
         inspected.selectExpr(
             f"monotonically_increasing_id() + {first_id} AS point_id",
-            *("file_name", "x", "y", "problem"),
-            "if(problem IS NULL, NULL, raw_line) AS raw_line",
+            "x",
+            "y",
+            "problem",
+            f"if(problem IS NOT NULL OR {name_points}, file_name, NULL) AS file_name",
+            "if(problem IS NOT NULL, raw_line, NULL) AS raw_line",
         ),
         n_points="count_if(problem IS NULL)",
         n_rejected="count_if(problem != 'blank')",
         next_id=f"coalesce(max(point_id) + 1, {first_id})",
     )
-    bad = parsed.where("problem != 'blank'").selectExpr("file_name", "raw_line", "problem AS reason")
-    return PointFiles(parsing.well_formed(parsed), bad, **seen)
+    points, bad = parsing.well_formed(parsed), parsed.where("problem != 'blank'")
+    return PointFiles(
+        points if name_points else points.drop("file_name"),
+        bad.selectExpr("file_name", "raw_line", "problem AS reason"),
+        **seen,
+    )
 
 
 def read_point_files(spark: SparkSession, path: str, strict: bool = False) -> PointFiles:
@@ -64,7 +76,7 @@ def read_point_files(spark: SparkSession, path: str, strict: bool = False) -> Po
 
 def read_points_csv(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """``point_id, x, y``. A bad line fails the read, or is skipped if not ``strict``."""
-    return read_point_files(spark, path, strict).points.drop("file_name")
+    return read_point_files(spark, path, strict).points
 
 
 def validate_point_lines(lines: DataFrame) -> DataFrame:

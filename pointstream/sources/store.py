@@ -9,7 +9,7 @@ A store has one writer at a time, which may change different tables from differe
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -21,8 +21,9 @@ from pyspark.sql.types import StructType
 from pointstream.filesystem import Files
 from pointstream.plans.small_frames import small_frame
 
-# A keyed table is rewritten as one folder once this many changes have piled up.
-MAX_PENDING_CHANGES = 16
+# This many appended folders are rewritten as one, as are this many of those, and so on. A table
+# thus stays a few folders, and a change never rewrites the rows that the table started with.
+FOLDERS_PER_MERGE = 16
 
 _COMMITS = "_commits"
 
@@ -32,13 +33,15 @@ class Table:
     """A stored table, and what happens when rows with equal ``keys`` are appended.
 
     With ``totals``, such rows are combined by the named SQL aggregates. Without, the newest row
-    wins, and one with ``deleted`` set removes its key. Either way a change costs only its own rows.
+    wins, and one with ``deleted`` set removes its key. Rows that agree in ``clustered_by`` are
+    stored together, so that a filter on that column skips most of the files.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
     totals: Mapping[str, str] = field(default_factory=dict)
+    clustered_by: str | None = None
     format: str = "parquet"
 
     @property
@@ -51,7 +54,22 @@ class Table:
 
     @property
     def file_schema(self) -> str:
-        return f"{self.schema}, version bigint, deleted boolean" if self.newest_wins else self.schema
+        return self.schema + (", version bigint, deleted boolean" if self.newest_wins else "")
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Reduce stored rows to one per key."""
+        if not self.keys:
+            return rows
+        if self.totals:
+            values = [f"{how}({name}) AS {name}" for name, how in self.totals.items()]
+        else:
+            values = [f"max_by({c}, version) AS {c}" for c in rows.columns if c not in self.keys]
+        return rows.groupBy(*self.keys).agg(*map(F.expr, values))
+
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        if self.clustered_by is None:
+            return rows
+        return rows.hint("rebalance", self.clustered_by).sortWithinPartitions(self.clustered_by)
 
 
 class TableStore:
@@ -67,45 +85,34 @@ class TableStore:
 
     def folders(self, name: str) -> list[str]:
         """The paths that currently make up a table."""
-        return [f"{self.folder}/{part}" for part in self._parts.get(name, [])]
+        return [f"{self.folder}/{part}" for part in self._parts.get(name, ())]
 
     def changes(self, table: Table) -> DataFrame:
         """All stored rows, without combining those of equal keys."""
-        return self._scan(table, self.folders(table.name))
+        return self._scan(table, self._parts.get(table.name, ()))
 
-    def read(self, table: Table, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(
+        self, table: Table, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """The current rows. ``narrow`` may discard whole keys before their rows are combined."""
         rows = narrow(self.changes(table)) if narrow else self.changes(table)
-        if table.keys and len(self.folders(table.name)) > 1:
-            rows = _combine(table, rows)
+        if len(self.folders(table.name)) > 1:
+            rows = table.combine(rows)
         return (rows.where("NOT deleted") if table.newest_wins else rows).selectExpr(*table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows in the current transaction, and return them as stored."""
-        with self._numbering:
-            version = self._version = self._version + 1
-        if table.newest_wins:
-            flag = [] if "deleted" in rows.columns else ["false AS deleted"]
-            rows = rows.selectExpr("*", f"{version} AS version", *flag)
-        part = f"{table.name}/{version:08d}-{uuid.uuid4().hex[:12]}"
-        self._made_here.add(part)
-        typed = rows.to(StructType.fromDDL(table.file_schema))
-        typed.write.format(table.format).save(f"{self.folder}/{part}")
-        self._parts.setdefault(table.name, []).append(part)
-        return self._scan(table, [f"{self.folder}/{part}"])
+        """Add rows, at most one per key, in the current transaction; return them as stored."""
+        parts = self._parts.setdefault(table.name, {})
+        self._merge_small_folders(table, parts)
+        part = self._write(table, rows)
+        parts[part] = 1
+        return self._scan(table, [part])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table in the current transaction, and return them as stored."""
-        self.append(table, rows)
-        del self._parts[table.name][:-1]
+        """Make ``rows`` the whole table in the current transaction; return them as stored."""
+        self._parts[table.name] = {self._write(table, table.cluster(rows)): 0}
         return self.read(table)
 
-    def merge(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Change a keyed table by ``rows``, one per key, and return them as stored."""
-        if len(self.folders(table.name)) >= MAX_PENDING_CHANGES:
-            self.replace(table, self.read(table))
-        return self.append(table, rows)
-
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish the block's changes at once. If it fails, none of them ever becomes visible."""
@@ -116,12 +123,37 @@ class TableStore:
         except BaseException:
             self._load()
             raise
-        # The previous version stays for its readers. Older files go only if this object wrote them.
+        # The previous version stays for its readers. Older files go if this very object wrote them.
         for name in self._made_here - previous - self._in_use():
             self._files.remove(name)
             self._made_here.remove(name)
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _merge_small_folders(self, table: Table, parts: dict[str, int]) -> None:
+        """``parts`` maps each folder to the number of appends that it holds."""
+        size = 1
+        while len(alike := [part for part in parts if parts[part] == size]) >= FOLDERS_PER_MERGE:
+            rows = table.combine(self._scan(table, alike))
+            if table.newest_wins and len(alike) == len(parts):
+                rows = rows.where("NOT deleted")
+            size *= FOLDERS_PER_MERGE
+            parts[self._write(table, table.cluster(rows))] = size
+            for part in alike:
+                del parts[part]
+
+    def _write(self, table: Table, rows: DataFrame) -> str:
+        with self._numbering:
+            version = self._version = self._version + 1
+        if table.newest_wins:
+            defaults = {"version": F.lit(version), "deleted": F.lit(False)}
+            rows = rows.withColumns({c: v for c, v in defaults.items() if c not in rows.columns})
+        part = f"{table.name}/{version:08d}-{uuid.uuid4().hex[:12]}"
+        self._made_here.add(part)
+        typed = rows.to(StructType.fromDDL(table.file_schema))
+        typed.write.format(table.format).save(f"{self.folder}/{part}")
+        return part
+
+    def _scan(self, table: Table, parts: Iterable[str]) -> DataFrame:
+        folders = [f"{self.folder}/{part}" for part in parts]
         if not folders:
             return small_frame(self.spark, [], table.file_schema)
         return self.spark.read.schema(table.file_schema).format(table.format).load(folders)
@@ -131,7 +163,7 @@ class TableStore:
         state = json.loads(self._files.read_text(newest)) if newest else {}
         self._commit_no: int = state.get("commit", 0)
         self._version: int = state.get("version", 0)
-        self._parts: dict[str, list[str]] = state.get("tables", {})
+        self._parts: dict[str, dict[str, int]] = state.get("tables", {})
         self.facts: dict[str, Any] = state.get("facts", {})
 
     def _commit(self) -> None:
@@ -163,12 +195,4 @@ class TableStore:
 def current_folders(spark: SparkSession, path: str) -> list[str]:
     """The current version of ``<store>/<table>``; any other path stands for itself."""
     parent, _, name = path.rstrip("/").rpartition("/")
-    return (TableStore(spark, parent).folders(name) if parent else []) or [path]
-
-
-def _combine(table: Table, rows: DataFrame) -> DataFrame:
-    by_key = rows.groupBy(*table.keys)
-    if table.totals:
-        return by_key.agg(*[F.expr(f"{how}({name}) AS {name}") for name, how in table.totals.items()])
-    values = [name for name in rows.columns if name not in table.keys]
-    return by_key.agg(*[F.expr(f"max_by({name}, version) AS {name}") for name in values])
+    return TableStore(spark, parent or ".").folders(name) or [path]

@@ -60,7 +60,7 @@ class DailyCenterLoad(ArrivalJob):
         added = assigned.groupBy(*LOAD.keys).agg(
             F.expr("count(*) AS n_points"), F.expr("sqrt(max(dist_sq)) AS radius")
         )
-        self.store.merge(LOAD, added)
+        self.store.append(LOAD, added)
 
     def result(self) -> DataFrame:
         return self.store.read(LOAD)

@@ -154,7 +154,7 @@ class FirstItems(ItemLanding):
             F.expr("count_if(taken) AS n_taken"),
             F.expr("max(struct(pos, line_id, item)) FILTER (WHERE taken) AS last_taken"),
         )
-        self.store.merge(BATCHES, shares)
+        self.store.append(BATCHES, shares)
 
     def result(self) -> DataFrame:
         """``batch_time, n_items, n_taken, stream_length, last_line_id, last_item``."""

@@ -46,7 +46,7 @@ class RunningCounts(ItemJob):
         return by_item.agg(F.expr("count(*) AS cnt"), F.expr("max(seq) AS last_seq"))
 
     def apply(self, batch: DataFrame) -> None:
-        self.store.merge(COUNTS, batch)
+        self.store.append(COUNTS, batch)
 
     def result(self) -> DataFrame:
         return self.store.read(COUNTS)
@@ -132,7 +132,7 @@ class WindowedFrequentItems(ItemJob):
         return super().prepare(stream).where("sent_at IS NOT NULL").select(pane, "item")
 
     def apply(self, batch: DataFrame) -> None:
-        self.store.merge(PANES, batch.groupBy(*PANES.keys).agg(F.expr("count(*) AS cnt")))
+        self.store.append(PANES, batch.groupBy(*PANES.keys).agg(F.expr("count(*) AS cnt")))
         step = f"INTERVAL {self.slide}"
         span = f"{self.n_panes - 1} * {step}"
         stale, n_stale = materialize_counted(

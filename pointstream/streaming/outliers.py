@@ -1,41 +1,55 @@
 """Outliers among arriving points.
 
-Neighbor counts only ever grow, so a batch can change the stored verdicts only near its own
-points. A batch of ordinary size is broadcast, and the stored points are scanned but not shuffled.
+Neighbor counts only ever grow, so a batch can change the stored verdicts only near its own points,
+and only those changes are written. Stored rows are clustered by ``zone``, a tile of the plane, so
+a small batch reads just the files around it. Unless a batch is too large to broadcast, the stored
+points are never shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointstream.arguments import require_at_least, require_distance
-from pointstream.operators import grid
-from pointstream.operators.density import BoxedPoints
+from pointstream.arguments import require_at_least
+from pointstream.functions.geometry import Ball
+from pointstream.operators import density, grid
 from pointstream.operators.outliers import exact_outliers
 from pointstream.operators.proximity import locations, near_pairs, uncrowded
+from pointstream.operators.tiled import point_tiling
 from pointstream.plans.checkpoints import materialize_counted
+from pointstream.plans.concurrency import side_by_side
 from pointstream.plans.joins import lookup_join, union_all
+from pointstream.plans.tiles import TILE, Tiling
 from pointstream.sources.store import Table
 from pointstream.streaming.job import ArrivalJob
 
 GRID = Table(
     "grid",
-    "cell_i bigint, cell_j bigint, size bigint, n_arrived bigint, cell_class string",
+    "cell_i bigint, cell_j bigint, size bigint, n_arrived bigint, cell_class string, zone bigint",
     keys=grid.CELL,
+    clustered_by="zone",
+)
+LOCATIONS = Table(
+    "locations",
+    "x double, y double, weight bigint, zone bigint",
+    keys=("x", "y", "zone"),
+    totals={"weight": "sum"},
+    clustered_by="zone",
 )
-VERDICTS = Table("verdicts", "arrival_id bigint, is_outlier boolean, n_neighbors bigint")
-LOCATIONS = Table("locations", "x double, y double, weight bigint", ("x", "y"), {"weight": "sum"})
 OUTLIERS = Table(
     "outliers",
-    "origin string, id bigint, x double, y double, n_neighbors bigint",
+    "origin string, id bigint, x double, y double, n_neighbors bigint, zone bigint",
     keys=("origin", "id"),
+    clustered_by="zone",
 )
+BOXED = Table("boxed", f"{density.MEMBERS}, zone bigint", clustered_by="zone")
+BOXES = Table("boxes", density.BOXES)
+VERDICTS = Table("verdicts", "arrival_id bigint, is_outlier boolean, n_neighbors bigint")
 SIGHTINGS = Table("sightings", "arrival_id bigint, observed_at timestamp_ntz, x double, y double")
 ISOLATED = Table("isolated", f"{SIGHTINGS.schema}, n_neighbors bigint", keys=("arrival_id",))
 
-# Stored cells are fetched in tiles of 2**4 by 2**4 cells.
-_TILE_BITS = 4
-_TILE = ("tile_i", "tile_j")
-
+# An arrival can change the class of cells three away, which depends on cells three farther still.
+_GRID_ZONES = Tiling(grid.CELL, bits=8, margin=6)
+_GRID_PATCHES = Tiling(grid.CELL, bits=4, margin=6)
 _DENSITY = "CASE cell_class WHEN 'sure' THEN 0 WHEN 'uncertain' THEN 1 WHEN 'inlier' THEN 2 END"
 
 
@@ -43,10 +57,9 @@ class OutlierJob(ArrivalJob):
     """A job for which an outlier has at most ``m`` points within distance ``d``."""
 
     def __init__(self, spark: SparkSession, folder: str, d: float, m: int, **settings: int):
-        require_distance(d)
         require_at_least(0, m=m)
+        self.d, self.m, self._zones = d, m, point_tiling(Ball.of(d))
         super().__init__(spark, folder, d=d, m=m, **settings)
-        self.d, self.m = d, m
 
     def _publish(self, table: Table, new_pairs: DataFrame, known_pairs: DataFrame) -> None:
         """Insert the new outliers, raise the counts of known ones, and delete those past ``m``.
@@ -61,18 +74,18 @@ class OutlierJob(ArrivalJob):
             .selectExpr("*", "n_before + n_gained AS n_neighbors")
             .selectExpr("*", f"n_neighbors > {self.m} AS deleted")
         )
-        self.store.merge(table, changes.where("n_before > 0 OR NOT deleted"))
+        self.store.append(table, changes.where("n_before > 0 OR NOT deleted"))
 
 
 class RunningGrid(OutlierJob):
-    """The classified grid of the ``base`` points and all arrivals. Only changed cells are written."""
+    """The classified grid of the ``base`` points and all arrivals."""
 
     def __init__(self, base: DataFrame, folder: str, d: float, m: int):
         super().__init__(base.sparkSession, folder, d, m)
         if not self.store.folders(GRID.name):
+            cells = grid.classified_grid(base, d, m).selectExpr("*", "0L AS n_arrived")
             with self.transaction():
-                cells = grid.classified_grid(base, d, m)
-                self.store.replace(GRID, cells.selectExpr("*", "0L AS n_arrived"))
+                self.store.replace(GRID, _GRID_ZONES.with_zone(cells))
 
     def apply(self, batch: DataFrame) -> None:
         arrived, n_arrived = materialize_counted(grid.cell_counts(batch, self.d))
@@ -89,22 +102,19 @@ class RunningGrid(OutlierJob):
         # Cells on the rim of the fetched area may look emptier than they are, but a class can
         # only really move toward 'inlier', so they are never taken for changed.
         classified = grid.classify_cells(grid.cell_neighborhoods(merged), self.m)
-        self.store.merge(GRID, classified.where(f"grown OR {_DENSITY} > old_density"))
+        changed = classified.where(f"grown OR {_DENSITY} > old_density")
+        self.store.append(GRID, _GRID_ZONES.with_zone(changed))
 
     def result(self) -> DataFrame:
-        return self.store.read(GRID)
+        return self.store.read(GRID).drop("zone")
 
     def _around(self, arrived: DataFrame, n_arrived: int) -> DataFrame:
-        """The stored cells whose class the arrivals can change, and their own 7x7 blocks."""
-        tiles = arrived
-        for cell, tile in zip(grid.CELL, _TILE):
-            low, high = (f"shiftright({cell} + {offset}, {_TILE_BITS})" for offset in (-6, 6))
-            tiles = tiles.selectExpr("*", f"explode(sequence({low}, {high})) AS {tile}")
-        own_tile = [f"shiftright({c}, {_TILE_BITS}) AS {t}" for c, t in zip(grid.CELL, _TILE)]
+        in_reach = _GRID_ZONES.zones_around(arrived, n_arrived)
+        patches = _GRID_PATCHES.copies(arrived).select(*TILE)
 
         def nearby(cells: DataFrame) -> DataFrame:
-            tiled = cells.selectExpr("*", *own_tile)
-            return lookup_join(tiled, tiles.select(*_TILE), _TILE, "left_semi", rows=4 * n_arrived)
+            placed = _GRID_PATCHES.with_tile(cells.where(in_reach))
+            return lookup_join(placed, patches, TILE, "left_semi", rows=4 * n_arrived)
 
         return self.store.read(GRID, nearby)
 
@@ -114,18 +124,26 @@ class ArrivalVerdicts(OutlierJob):
 
     def __init__(self, base: DataFrame, folder: str, d: float, m: int):
         super().__init__(base.sparkSession, folder, d, m)
-        self._base = BoxedPoints(locations(base), d)
+        if not self.store.folders(BOXED.name):
+            boxed = density.BoxedPoints.build(locations(base), d)
+            with self.transaction():
+                self.store.facts["boxes_per_split"] = boxed.boxes_per_split
+                self.store.replace(BOXED, self._zones.with_zone(boxed.members))
+                self.store.replace(BOXES, boxed.boxes)
 
     def apply(self, batch: DataFrame) -> None:
+        store = self.store
         arrivals, n_arrivals = materialize_counted(batch.select("arrival_id", "x", "y"))
-        counts = self._base.count_near(arrivals.select("x", "y").distinct(), n_arrivals)
+        nearby = store.read(BOXED).where(self._zones.zones_around(arrivals, n_arrivals))
+        base = density.BoxedPoints(self.d, nearby, store.read(BOXES), store.facts["boxes_per_split"])
+        counts = base.count_near(arrivals.select("x", "y").distinct(), n_arrivals, enough=self.m)
         verdicts = (
             lookup_join(arrivals, counts, ["x", "y"], "left", rows=n_arrivals)
             .selectExpr("arrival_id", "1 + coalesce(n_neighbors, 0) AS n")
             .selectExpr("*", f"n <= {self.m} AS is_outlier")
             .selectExpr("*", "if(is_outlier, n, NULL) AS n_neighbors")
         )
-        self.store.append(VERDICTS, verdicts)
+        store.append(VERDICTS, verdicts)
 
     def result(self) -> DataFrame:
         return self.store.read(VERDICTS)
@@ -138,23 +156,29 @@ class RunningOutliers(OutlierJob):
         super().__init__(base.sparkSession, folder, d, m)
         if not self.store.folders(OUTLIERS.name):
             named = base.selectExpr("'base' AS origin", "point_id AS id", "x", "y")
+            replace, with_zone = self.store.replace, self._zones.with_zone
             with self.transaction():
-                self.store.replace(LOCATIONS, locations(base))
-                self.store.replace(OUTLIERS, exact_outliers(named, d, m))
+                side_by_side(
+                    base.sparkSession,
+                    lambda: replace(LOCATIONS, with_zone(locations(base))),
+                    lambda: replace(OUTLIERS, with_zone(exact_outliers(named, d, m))),
+                )
 
     def apply(self, batch: DataFrame) -> None:
         named = batch.selectExpr("'arrival' AS origin", "arrival_id AS id", "x", "y")
-        arrivals, n_arrivals = materialize_counted(named)
-        added = self.store.merge(LOCATIONS, locations(arrivals))
-        lonely = uncrowded(arrivals, self.d, self.m)
+        arrivals, n_arrivals = materialize_counted(self._zones.with_zone(named))
+        in_reach = self._zones.zones_around(arrivals, n_arrivals)
+        added = self.store.append(LOCATIONS, locations(arrivals, ["zone"]))
+        everyone = self.store.changes(LOCATIONS).where(in_reach).drop("zone")
+        known = self.store.read(OUTLIERS, lambda rows: rows.where(in_reach))
         self._publish(
             OUTLIERS,
-            near_pairs(lonely, self.store.changes(LOCATIONS), self.d, n_probes=n_arrivals),
-            near_pairs(self.result(), added, self.d, n_targets=n_arrivals),
+            near_pairs(uncrowded(arrivals, self.d, self.m), everyone, self.d, n_probes=n_arrivals),
+            near_pairs(known, added, self.d, n_targets=n_arrivals),
         )
 
     def result(self) -> DataFrame:
-        return self.store.read(OUTLIERS)
+        return self.store.read(OUTLIERS).drop("zone")
 
 
 class WindowedOutliers(OutlierJob):
@@ -201,5 +225,6 @@ class WindowedOutliers(OutlierJob):
 
     def _pairs(self, probes: DataFrame, targets: DataFrame, **size: int) -> DataFrame:
         around = probes.withColumn("slot", F.expr("explode(sequence(slot - 1, slot + 1))"))
-        pairs = near_pairs(around, targets.selectExpr("*", "1L AS weight"), self.d, ["slot"], **size)
+        weighted = targets.selectExpr("*", "1L AS weight")
+        pairs = near_pairs(around, weighted, self.d, ["slot"], **size)
         return pairs.where(f"abs(observed_at - near_observed_at) <= {self._span}")

@@ -27,13 +27,13 @@ HAND_CHECKED = [
 ]
 
 
-@pytest.fixture(params=["ordinary", "crowded"])
+@pytest.fixture(params=[None, 200, 1], ids=["ordinary", "mixed", "crowded"])
 def any_density(request, monkeypatch):
-    """Also run with limits so low that the fuller tiles count as too large for one task."""
-    if request.param == "crowded":
+    """Also run with limits so low that the fullest tile, or every tile, is too large for a task."""
+    if request.param:
         request.getfixturevalue("as_if_huge")
-        monkeypatch.setattr(outliers, "MAX_TILE_POINTS", 30)
-        monkeypatch.setattr(density, "MAX_TILE_POINTS", 30)
+        monkeypatch.setattr(outliers, "MAX_TILE_POINTS", request.param)
+        monkeypatch.setattr(density, "MAX_TILE_POINTS", request.param)
         monkeypatch.setattr(density, "MAX_BOX_LOCATIONS", 12)
 
 

@@ -15,16 +15,29 @@ def frame(spark, *records):
 
 
 def test_keyed_tables_combine_their_changes_also_when_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_PENDING_CHANGES", 2)
+    monkeypatch.setattr(stores, "FOLDERS_PER_MERGE", 2)
     store = TableStore(spark, str(tmp_path))
     for changes in ([(1, 1), (2, 2), (None, 3)], [(1, 10, True), (None, 4)], [(2, 20, True)], [(1, 5)]):
         with store.transaction():
-            store.merge(LATEST, frame(spark, *changes))
-            store.merge(SUMS, frame(spark, *changes))
+            store.append(LATEST, frame(spark, *changes))
+            store.append(SUMS, frame(spark, *changes))
     reader = TableStore(spark, str(tmp_path))
     assert rows(reader.read(LATEST)) == [(None, 4), (1, 5)]
     assert rows(reader.read(SUMS)) == [(None, 7), (1, 16), (2, 22)]
-    assert len(reader.folders("sums")) == 2
+
+
+def test_appends_merge_into_few_folders_and_leave_the_first_rows_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "FOLDERS_PER_MERGE", 2)
+    store = TableStore(spark, str(tmp_path))
+    with store.transaction():
+        store.replace(LATEST, frame(spark, (0, 0), (1, 0), (2, 0)))
+        (start,) = store.folders("latest")
+        store.append(LATEST, frame(spark, (0, 0, True)))
+        for n in range(1, 9):
+            store.append(LATEST, frame(spark, (1, n)))
+    assert rows(store.read(LATEST)) == [(1, 8), (2, 0)]
+    assert len(store.folders("latest")) == 3
+    assert start in store.folders("latest")
 
 
 def test_a_failed_transaction_leaves_the_earlier_tables(spark, tmp_path):

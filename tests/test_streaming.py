@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException, StreamingQueryException
 
 from pointstream.jobs.frequent_items_report import FrequentItemsReport, frequent_items_report
 from pointstream.jobs.histogram import StoredHistogram
-from pointstream.operators import reservoir, sketch, sticky
+from pointstream.operators import density, reservoir, sketch, sticky
 from pointstream.operators.sticky import StickyGoal
 from pointstream.plans.small_frames import small_frame
 from pointstream.queries import definitions_sql
@@ -183,9 +183,11 @@ def test_the_stored_grid_follows_the_arrivals(spark, rehearsal, either_size):
     assert rows(job.result()) == [(i, j, size, arrived[i, j], name) for i, j, size, *_, name in cells]
 
 
-def test_arrivals_are_judged_against_the_fixed_points_only(spark, rehearsal, either_size):
-    job = outliers.ArrivalVerdicts(points_frame(spark, BASE), rehearsal.folder, 1.0, 5)
-    rehearsal.finish(lambda _: job, "point_arrivals", ARRIVAL_PIECES)
+def test_arrivals_are_judged_against_the_fixed_points_only(spark, rehearsal, either_size, monkeypatch):
+    monkeypatch.setattr(density, "MAX_BOX_LOCATIONS", 30)
+    job = rehearsal.finish(
+        lambda out: outliers.ArrivalVerdicts(points_frame(spark, BASE), out, 1.0, 5), "point_arrivals", ARRIVAL_PIECES
+    )
     counts = 1 + (brute_force.squared_distances(ARRIVALS, BASE) <= 1).sum(axis=1)
     expected = [(row[0], n <= 5, n if n <= 5 else None) for row, n in zip(ARRIVALS, counts)]
     assert rows(job.result()) == sorted(expected)

@@ -103,7 +103,7 @@ _COMMANDS = (
     ),
     ("validate", _validate, "tell which point files a strict read would fail on", "path"),
     ("load", _load, "load new point files into a typed table", "path --out --strict"),
-    ("split", _split, "write outliers and inliers as separate CSV files", "path d m --out --strict"),
+    ("split", _split, "write outliers and inliers to two CSV folders", "path d m --out --strict"),
 )
 
 

@@ -18,8 +18,9 @@ POINT_PROBLEMS = ("blank", "short", "not_number", "out_of_range")
 
 
 def inspect_point_lines(lines: DataFrame) -> DataFrame:
-    """Add ``x, y`` from the first two fields of ``raw_line``, and the ``problem`` if there is one."""
-    x, y = (f"try_cast(regexp_extract(get(_fields, {i}), r'{_NUMBER}', 2) AS double)" for i in (0, 1))
+    """Add ``x, y`` from the first two fields of ``raw_line``, and the line's ``problem``."""
+    numbers = [f"regexp_extract(get(_fields, {index}), r'{_NUMBER}', 2)" for index in (0, 1)]
+    x, y = (f"try_cast({number} AS double)" for number in numbers)
     problem = f"""CASE
         WHEN {in_plane()} THEN NULL
         WHEN {_IS_BLANK} THEN 'blank'
@@ -43,7 +44,8 @@ def inspect_item_lines(lines: DataFrame) -> DataFrame:
         WHEN raw_line RLIKE r'{_INTEGER}' THEN 'out_of_range'
         ELSE 'not_integer'
     END"""
-    return lines.selectExpr("*", f"{_once(item)} AS (item)").selectExpr("*", f"{problem} AS problem")
+    parsed = lines.selectExpr("*", f"{_once(item)} AS (item)")
+    return parsed.selectExpr("*", f"{problem} AS problem")
 
 
 def fail_on_problems(inspected: DataFrame, tolerated: str = "") -> DataFrame:
@@ -54,13 +56,13 @@ def fail_on_problems(inspected: DataFrame, tolerated: str = "") -> DataFrame:
 
 
 def parse_points(lines: DataFrame, strict: bool = True) -> DataFrame:
-    """Replace ``raw_line`` by ``x, y``. Blank lines are skipped, bad ones only if not ``strict``."""
+    """Replace ``raw_line`` by ``x, y``. Skip blank lines, and bad ones unless ``strict``."""
     inspected = inspect_point_lines(lines)
     return well_formed(fail_on_problems(inspected, "blank") if strict else inspected)
 
 
 def parse_items(lines: DataFrame, strict: bool = True) -> DataFrame:
-    """Replace ``raw_line`` by ``item``. Bad lines fail the job, or are skipped if not ``strict``."""
+    """Replace ``raw_line`` by ``item``. Fail on bad lines if ``strict``, else skip them."""
     inspected = inspect_item_lines(lines)
     return well_formed(fail_on_problems(inspected) if strict else inspected)
 

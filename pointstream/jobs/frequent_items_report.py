@@ -17,7 +17,8 @@ from pointstream.streaming.items import SAMPLE, STICKY
 HISTOGRAM = Table("histogram", "item bigint, cnt bigint", keys=("item",), totals={"cnt": "sum"})
 REPORT = Table(
     "report",
-    "method string, item bigint, is_true_frequent boolean, structure_size bigint, n_reported bigint",
+    "method string, item bigint, is_true_frequent boolean, "
+    "structure_size bigint, n_reported bigint",
 )
 
 
@@ -52,8 +53,8 @@ class FrequentItemsReport(ItemIntake):
             return store.replace(SAMPLE, reservoir.reservoir_sample(contenders, goal.phi, seed))
 
         def track() -> DataFrame:
-            p = goal.probability(self.n)
-            return store.replace(STICKY, sticky.extend_sticky_table(store.read(STICKY), taken, p, seed))
+            tracked, p = store.read(STICKY), goal.probability(self.n)
+            return store.replace(STICKY, sticky.extend_sticky_table(tracked, taken, p, seed))
 
         _, sample, table = side_by_side(store.spark, count, sample_uniformly, track)
         if self.finished:
@@ -75,11 +76,12 @@ def frequent_items_report(
     seed: int = 0,
     strict: bool = False,
 ) -> DataFrame:
-    """Report on the first ``n`` items that have arrived on the stream ``lines``; write it to ``out``.
+    """Write to ``out`` the report on the first ``n`` items that have arrived on a stream.
 
     Fails if there are fewer. A later run with the same ``out`` continues from there.
     """
-    job = FrequentItemsReport(lines.sparkSession, out, n, StickyGoal(phi, epsilon, delta), seed, strict)
+    goal = StickyGoal(phi, epsilon, delta)
+    job = FrequentItemsReport(lines.sparkSession, out, n, goal, seed, strict)
     job.catch_up(lines)
     return job.result()
 

@@ -22,7 +22,7 @@ def save_coreset(points: DataFrame, folder: str, k: int, n_groups: int | None =
 
 
 def fit_model(points: DataFrame, folder: str, k: int, n_groups: int | None = None) -> DataFrame:
-    """Store two-round centers, each with ``reach_sq``, the squared distance of its farthest point."""
+    """Store two-round centers with ``reach_sq``, the squared distance of their farthest points."""
     clusters = kcenter.profile_clusters(points, kcenter.kcenter_centers(points, k, n_groups))
     store = TableStore(points.sparkSession, folder)
     with store.transaction():
@@ -43,4 +43,6 @@ def score_arrivals(arrivals: DataFrame, folder: str) -> DataFrame:
     assigned = nearest_center(distinct, model, "center_rank")
     reaches = model.select("center_rank", "reach_sq")
     scored = lookup_join(assigned, reaches, ["center_rank"], rows=store.facts["k"])
-    return scored.selectExpr("arrival_id", "center_rank", "dist_sq", "dist_sq > reach_sq AS is_novel")
+    return scored.selectExpr(
+        "arrival_id", "center_rank", "dist_sq", "dist_sq > reach_sq AS is_novel"
+    )

@@ -1,4 +1,4 @@
-"""The k-center job: from point files to centers, their radius, and the outliers at that distance."""
+"""The k-center job: from point files to centers, their radius, and the outliers at it."""
 
 from pyspark.sql import DataFrame, SparkSession
 

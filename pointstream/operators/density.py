@@ -97,7 +97,7 @@ class BoxedPoints:
         return union_all(found).groupBy("x", "y").agg(F.expr("sum(weight) AS n_neighbors"))
 
     def _open(self, visits: DataFrame, depth: int, n_boxes: int) -> DataFrame:
-        """The boxes inside the visited ones that each probe touches, and whether it encloses them."""
+        """The inner boxes that each visiting probe touches, and whether it encloses them."""
         limit = Ball.of(self.d).squared
         inner = self.boxes.where(f"length(path) = {depth + 1}").withColumnRenamed("path", "child")
         inner = inner.selectExpr("*", f"left(child, {depth}) AS path")

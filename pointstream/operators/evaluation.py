@@ -132,7 +132,7 @@ def sampler_detection_rates(
 
 
 def _reservoir_runs(items: DataFrame, n: int, m: int, runs: int, seed: int) -> DataFrame:
-    """The ``m`` lowest draws of each run, looked for below a cutoff that rises until all are found."""
+    """The ``m`` lowest draws of each run, sought below a cutoff that rises until it suffices."""
     cutoff = (m + 6 * math.sqrt(m) + 20) / max(n, 1)
     while True:
         low = _draws_below(items, cutoff, runs, seed, "reservoir runs")

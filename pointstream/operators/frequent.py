@@ -71,6 +71,7 @@ def frequent_candidates(
         max_heavy = None if by else math.ceil(1 / phi)
     n_buckets = f"ceil(least({_BUCKETS_PER_FREQUENT_KEY} / {double(phi)}, {_MAX_BUCKETS}))"
     bucketed = rows.selectExpr("*", f"pmod(xxhash64({', '.join(keys)}), {n_buckets}) AS _bucket")
+    # The window sees one row per bucket, however many rows a group has.
     heavy = (
         bucketed.groupBy(*by, "_bucket")
         .agg(F.expr(f"sum({weight}) AS size"))
@@ -105,7 +106,7 @@ def frequent_items_per_channel(items: DataFrame, channels: DataFrame) -> DataFra
 
 
 def frequent_items_by_length(items: DataFrame, phi: float, parts: int = 10) -> DataFrame:
-    """The frequent items of the first 1, 2, ... of ``parts`` equal parts: ``part, item, n, cnt``."""
+    """The frequent items after each of ``parts`` equal parts of the log: ``part, item, n, cnt``."""
     require_phi(phi)
     require_at_least(1, parts=parts)
     n_items = items.count()
@@ -127,7 +128,8 @@ def frequent_item_changes(items: DataFrame, phi: float) -> DataFrame:
 
     Columns: ``sent_date, item, movement, cnt, previous_cnt``.
     """
-    dated = items.where("sent_at IS NOT NULL").selectExpr("seq", "item", "date(sent_at) AS sent_date")
+    timed = items.where("sent_at IS NOT NULL")
+    dated = timed.selectExpr("seq", "item", "date(sent_at) AS sent_date")
     ever_frequent = true_frequent_items(dated, phi, ["sent_date"]).select("item")
     counts = (
         lookup_join(dated, ever_frequent, ["item"], "left_semi")

@@ -46,8 +46,8 @@ def kcenter_random_restarts(points: DataFrame, k: int, trials: int, seed: int) -
             F.expr("collect_list(struct(center_rank, point_id)) AS centers"),
         )
     )
-    best = runs.selectExpr("min_by(trial, struct(radius, trial))").scalar()
-    return runs.select("trial", F.inline("centers"), "radius", (F.col("trial") == best).alias("is_best"))
+    is_best = F.col("trial") == runs.selectExpr("min_by(trial, struct(radius, trial))").scalar()
+    return runs.select("trial", F.inline("centers"), "radius", is_best.alias("is_best"))
 
 
 def balanced_group_count(n_points: int, k: int) -> int:
@@ -87,7 +87,9 @@ def kcenter_centers(
     return centers_of_coreset(kcenter_coreset(points, k, n_groups, seed), k)
 
 
-def kcenter_variants(points: DataFrame, ks: Sequence[int], group_counts: Sequence[int]) -> DataFrame:
+def kcenter_variants(
+    points: DataFrame, ks: Sequence[int], group_counts: Sequence[int]
+) -> DataFrame:
     """Two-round centers for every ``k`` and ``n_groups``.
 
     A traversal for fewer centers is a prefix of one for more, so each grouping of the points is

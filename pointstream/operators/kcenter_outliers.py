@@ -55,7 +55,7 @@ def kcenter_exact_outliers(
 
 def kcenter_without_outliers(points: DataFrame, d: float, m: int, k: int) -> DataFrame:
     """Farthest-first clusters of the inliers: ``center_rank, point_id, x, y, n_points, radius``."""
-    inliers = materialize(flag_outliers(points, d, m).where("NOT is_outlier").select(*kcenter.POINT))
+    inliers = materialize(flag_outliers(points, d, m).where("NOT is_outlier").drop("is_outlier"))
     centers = kcenter.farthest_first_centers(inliers, k).drop("radius")
     return kcenter.profile_clusters(inliers, centers).select(*centers.columns, "n_points", "radius")
 

@@ -27,4 +27,5 @@ def kmeans_from_centers(points: DataFrame, starts: DataFrame, iterations: int =
             break
         centers = moved
     fitted = small_frame(spark, centers, _FITTED)
-    return profile_clusters(coordinates, fitted).select(*fitted.columns, "n_points", "sse", "radius")
+    clusters = profile_clusters(coordinates, fitted)
+    return clusters.select(*fitted.columns, "n_points", "sse", "radius")

@@ -43,7 +43,7 @@ def clustering_radius(points: DataFrame, sites: DataFrame) -> DataFrame:
 def center_distance_quantiles(
     points: DataFrame, sites: DataFrame, shares: Sequence[float]
 ) -> DataFrame:
-    """``layout, q, n_points, distance``: the radius that covers about a share ``q`` of the points."""
+    """``layout, q, n_points, distance``: the radius that covers a share of about ``q``."""
     shares = [float(share) for share in shares]
     quantiles = F.percentile_approx("dist_sq", shares, _QUANTILE_ACCURACY)
     return (

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from pointstream.operators.proximity import near_pairs
+from pointstream.plans.batches import batched_by_rows
 from pointstream.plans.checkpoints import materialize, materialize_counted, materialize_measured
 from pointstream.plans.joins import salted_join, union_all
 
@@ -52,7 +53,7 @@ def nearest_center(
     centers = centers.select(*by, key, "x", "y")
     shipped = centers.limit(MAX_SHIPPED_CENTERS + 1).collect()
     if len(shipped) > MAX_SHIPPED_CENTERS:
-        return _assign_each_layout(points, centers, key, by) if by else _search(points, centers, key)
+        return _layout_by_layout(points, centers, key, by) if by else _search(points, centers, key)
     if not shipped and not by:
         return points.selectExpr("*", f"bigint(NULL) AS {key}", "double(NULL) AS dist_sq")
 
@@ -62,11 +63,15 @@ def nearest_center(
     layouts = [_Layout(name, *map(np.array, zip(*sorted(rows)))) for name, rows in sites.items()]
     added = [StructField(key, LongType()), StructField("dist_sq", DoubleType())]
     schema = StructType([*points.schema, *centers.schema.fields[: len(by)], *added])
-    return points.mapInArrow(partial(_assign, layouts, to_arrow_schema(schema), farthest_only), schema)
+    assign = partial(_assign, layouts, to_arrow_schema(schema), farthest_only)
+    return batched_by_rows(points).mapInArrow(assign, schema)
 
 
 def _assign(
-    layouts: list[_Layout], schema: pa.Schema, farthest_only: bool, batches: Iterator[pa.RecordBatch]
+    layouts: list[_Layout],
+    schema: pa.Schema,
+    farthest_only: bool,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         x, y = batch["x"].to_numpy(), batch["y"].to_numpy()
@@ -87,7 +92,8 @@ def _nearest(x: np.ndarray, y: np.ndarray, layout: _Layout) -> tuple[np.ndarray,
         dx, dy = x[rows, None] - layout.x[rivals], y[rows, None] - layout.y[rivals]
         distances = dx * dx + dy * dy
         winner = distances.argmin(axis=1)
-        ids[rows], dist_sq[rows] = layout.ids[rivals[winner]], distances[np.arange(len(rows)), winner]
+        ids[rows] = layout.ids[rivals[winner]]
+        dist_sq[rows] = distances[np.arange(len(rows)), winner]
     return ids, dist_sq
 
 
@@ -104,7 +110,7 @@ def _squared_gaps(patch: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, n
     return np.maximum(np.maximum(below, above), 0) ** 2, np.minimum(below, above) ** 2
 
 
-def _assign_each_layout(
+def _layout_by_layout(
     points: DataFrame, centers: DataFrame, key: str, by: Sequence[str]
 ) -> DataFrame:
     def assign(name: Sequence) -> DataFrame:

@@ -18,7 +18,10 @@ _USABLE = {"d": "d BETWEEN 0.001D AND 1e9D", "m": "m >= 0", "k": "k >= 1"}
 
 
 def outlier_counts_per_set(points: DataFrame, sets: DataFrame) -> DataFrame:
-    """``set_id, n_points, n_outliers, n_sure, n_uncertain``; the last three need ``d`` and ``m``."""
+    """``set_id, n_points, n_outliers, n_sure, n_uncertain`` for every set.
+
+    The last three are null unless ``d`` and ``m`` are usable.
+    """
     members, by, largest = _with_arguments(points, sets, "d", "m")
     outliers = exact_outliers(members, "d", largest["m"], by).where("n_neighbors <= m")
     tallies = [

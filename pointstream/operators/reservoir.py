@@ -33,13 +33,15 @@ def reservoir_sample(items: DataFrame, phi: float, seed: int) -> DataFrame:
     """``seq, item`` of ceil(1/phi) occurrences, or of all if there are fewer."""
     m, drawn = reservoir_size(phi), _with_priority(items.select("seq", "item"), seed)
     if m > _SMALL_SAMPLE:
-        drawn = drawn.where(F.col("octave") <= _octaves_needed(drawn, m).agg(F.max("octave")).scalar())
+        highest = _octaves_needed(drawn, m).agg(F.max("octave")).scalar()
+        drawn = drawn.where(F.col("octave") <= highest)
     return drawn.orderBy(*_LOWEST_FIRST).limit(m).select("seq", "item")
 
 
 def reservoir_frequent_items(items: DataFrame, phi: float, seed: int) -> DataFrame:
     """The distinct sampled items, checked: ``item, n_sampled, cnt, is_true_frequent``."""
-    sampled = reservoir_sample(items, phi, seed).groupBy("item").agg(F.expr("count(*) AS n_sampled"))
+    sample = reservoir_sample(items, phi, seed)
+    sampled = sample.groupBy("item").agg(F.expr("count(*) AS n_sampled"))
     return (
         lookup_join(items, sampled, ["item"], rows=reservoir_size(phi))
         .groupBy("item", "n_sampled")

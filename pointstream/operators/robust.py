@@ -47,14 +47,13 @@ def robust_kcenter(points: DataFrame, k: int, z: int) -> DataFrame:
     assigned = nearest_center(points, centers, "center_rank").where("dist_sq > 0")
     ignored = materialize(assigned.orderBy(F.desc("dist_sq"), "point_id").limit(z))
     kept = lookup_join(points, ignored.select("point_id"), ["point_id"], "left_anti", rows=z)
-    return union_all(
-        [
-            profile_clusters(kept, centers).selectExpr(
-                "'center' AS role", "center_rank", *POINT, "n_points", "radius AS distance"
-            ),
-            ignored.selectExpr("'ignored' AS role", "center_rank", *POINT, "sqrt(dist_sq) AS distance"),
-        ]
+    clusters = profile_clusters(kept, centers).selectExpr(
+        "'center' AS role", "center_rank", *POINT, "n_points", "radius AS distance"
     )
+    strays = ignored.selectExpr(
+        "'ignored' AS role", "center_rank", *POINT, "sqrt(dist_sq) AS distance"
+    )
+    return union_all([clusters, strays])
 
 
 def _choose(distance: np.ndarray, weight: np.ndarray, k: int, z: int) -> np.ndarray:

@@ -22,8 +22,8 @@ from pointstream.arguments import require_at_least
 from pointstream.functions.geometry import MAX_COORDINATE, Ball
 from pointstream.operators.proximity import near_pairs
 from pointstream.plans import curve
+from pointstream.plans.batches import batched_by_rows, chunks
 from pointstream.plans.checkpoints import materialize_measured
-from pointstream.plans.chunks import chunks
 from pointstream.plans.ranking import top_rows
 
 POINTS_PER_CHUNK = 200_000
@@ -41,7 +41,8 @@ def distance_scores(points: DataFrame, m: int) -> DataFrame:
     """``point_id, score``; the score is null if there are at most ``m`` points in all."""
     require_at_least(1, m=m)
     score_locally = partial(_score_locally, m=m, chunk_size=POINTS_PER_CHUNK)
-    local = curve.in_curve_order(points.select("point_id", "x", "y")).mapInPandas(score_locally, _SCORED)
+    ordered = curve.in_curve_order(points.select("point_id", "x", "y"))
+    local = batched_by_rows(ordered).mapInPandas(score_locally, _SCORED)
     scored, seen = materialize_measured(
         local.selectExpr("*", f"if(bound_sq > clearance * clearance, {_LEVEL}, NULL) AS level"),
         n_points="count(*)",
@@ -78,7 +79,8 @@ def _score_across_borders(scored: DataFrame, levels: list[int], n_open: int, m:
         .drop("clearance")
     )
     pairs = near_pairs(probes, targets, _BOUND, ["level"], n_probes=n_open)
-    nearest = top_rows(pairs.select("point_id", "dist_sq", "near_weight"), ["dist_sq"], m + 1, ["point_id"])
+    pairs = pairs.select("point_id", "dist_sq", "near_weight")
+    nearest = top_rows(pairs, ["dist_sq"], m + 1, ["point_id"])
     outward = Window.partitionBy("point_id").orderBy("dist_sq")
     return (
         nearest.withColumn("n_neighbors", F.sum("near_weight").over(outward))
@@ -88,8 +90,10 @@ def _score_across_borders(scored: DataFrame, levels: list[int], n_open: int, m:
     )
 
 
-def _score_locally(batches: Iterator[pd.DataFrame], m: int, chunk_size: int) -> Iterator[pd.DataFrame]:
-    """Score each stretch of the curve on its own. The first copy of a location carries its weight."""
+def _score_locally(
+    batches: Iterator[pd.DataFrame], m: int, chunk_size: int
+) -> Iterator[pd.DataFrame]:
+    """Score each stretch of the curve on its own. A location's first copy carries its weight."""
     for chunk in chunks(batches, chunk_size):
         x, y = chunk["x"].to_numpy(), chunk["y"].to_numpy()
         is_first = np.concatenate([[True], (x[1:] != x[:-1]) | (y[1:] != y[:-1])])
@@ -103,7 +107,7 @@ def _score_locally(batches: Iterator[pd.DataFrame], m: int, chunk_size: int) ->
 
 
 def _squared_scores(x: np.ndarray, y: np.ndarray, weight: np.ndarray, m: int) -> np.ndarray:
-    """Bound each score by the neighbors on the curve, then descend nested boxes inside the bound."""
+    """Bound each score by the neighbors on the curve, then search nested boxes within that."""
     if weight.sum() <= m:
         return np.full(len(x), _PLANE_DIAMETER_SQ)
     span, boxes, scores = m + 4, _nested_boxes(x, y), np.zeros(len(x))

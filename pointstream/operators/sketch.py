@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from pointstream.operators.traversal import Walk, pick_centers
+from pointstream.plans.batches import batched_by_rows
 from pointstream.plans.checkpoints import materialize_counted
 from pointstream.plans.small_frames import small_frame
 
@@ -28,6 +29,7 @@ SQUARES_PER_CENTER = 128
 # Squares have side 2**level. At the finest level every coordinate still has a finite index.
 _LEVELS = range(-990, 32)
 _SKETCHES_PER_MERGE = 16
+_PER_SQUARE = dict(x="first", y="first", min_x="min", max_x="max", min_y="min", max_y="max")
 
 
 def extend_sketch(sketch: DataFrame, points: DataFrame, k: int) -> DataFrame:
@@ -36,7 +38,7 @@ def extend_sketch(sketch: DataFrame, points: DataFrame, k: int) -> DataFrame:
     condense = partial(_condense, capacity=capacity)
     rows = sketch.union(points.selectExpr("x", "y", "x", "x", "y", "y", f"{_LEVELS.start}L"))
     while True:
-        rows, n_rows = materialize_counted(rows.mapInPandas(condense, SKETCH))
+        rows, n_rows = materialize_counted(batched_by_rows(rows).mapInPandas(condense, SKETCH))
         n_merges = n_rows // (_SKETCHES_PER_MERGE * capacity)
         if n_merges <= 1:
             return rows.coalesce(1).mapInPandas(condense, SKETCH)
@@ -72,10 +74,7 @@ def _condense(batches: Iterable[pd.DataFrame], capacity: int) -> Iterator[pd.Dat
     for batch in filter(len, batches):
         rows = pd.concat([*held, batch]).sort_values(["x", "y"])
         level = _finest_level(rows, capacity)
-        merged = rows.groupby(_square_numbers(rows, level)).agg(
-            {"x": "first", "y": "first", "min_x": "min", "max_x": "max", "min_y": "min", "max_y": "max"}
-        )
-        held = [merged.assign(level=level)]
+        held = [rows.groupby(_square_numbers(rows, level)).agg(_PER_SQUARE).assign(level=level)]
     yield from held
 
 

@@ -21,7 +21,7 @@ from pointstream.plans.joins import lookup_join
 
 @dataclass(frozen=True)
 class StickyGoal:
-    """Find all items above ``phi`` and none below ``phi - epsilon``, failing with chance ``delta``."""
+    """Find no item below ``phi - epsilon``, and all above ``phi`` but for a chance of ``delta``."""
 
     phi: float
     epsilon: float
@@ -88,22 +88,25 @@ def extend_sticky_table(table: DataFrame, items: DataFrame, p: float, seed: int)
     )
 
 
-def sticky_frequent_items_per_channel(items: DataFrame, channels: DataFrame, seed: int) -> DataFrame:
+def sticky_frequent_items_per_channel(
+    items: DataFrame, channels: DataFrame, seed: int
+) -> DataFrame:
     """``channel_id, item, admitted_seq, est_cnt, is_true_frequent``, by each channel's own goal.
 
     Channels whose ``phi``, ``epsilon`` or ``delta`` is unusable are passed over.
     """
     usable = "0 < epsilon AND epsilon < phi AND phi <= 1 AND 0 < delta AND delta < 1"
+    by = ["channel_id", "n", "phi", "epsilon"]
     goals = (
         items.groupBy("channel_id")
         .agg(F.expr("count(*) AS n"))
         .join(channels.where(usable).hint("merge"), "channel_id")
-        .selectExpr("channel_id", "n", "phi", "epsilon", "-(ln(delta) + ln(phi)) / (epsilon * n) AS p")
+        .selectExpr(*by, "-(ln(delta) + ln(phi)) / (epsilon * n) AS p")
     )
     lucky = lucky_occurrences(lookup_join(items, goals, ["channel_id"]), "p", seed)
-    admitted = admissions(lucky, ["channel_id", "n", "phi", "epsilon"])
     return (
-        count_admitted(items, admitted, ["channel_id", "item"])
+        count_admitted(items, admissions(lucky, by), ["channel_id", "item"])
         .where("est_cnt >= (phi - epsilon) * n")
-        .selectExpr("channel_id", "item", "admitted_seq", "est_cnt", "cnt / n > phi AS is_true_frequent")
+        .withColumn("is_true_frequent", F.expr("cnt / n > phi"))
+        .select("channel_id", "item", "admitted_seq", "est_cnt", "is_true_frequent")
     )

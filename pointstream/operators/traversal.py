@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pointstream.plans.batches import batched_by_rows, chunks
 from pointstream.plans.checkpoints import materialize
-from pointstream.plans.chunks import chunks
 from pointstream.plans.ranking import top_rows
 from pointstream.plans.small_frames import small_frame
 
@@ -83,14 +83,14 @@ def traverse_groups(points: DataFrame, max_rows: int | None = None) -> DataFrame
     Ordinary groups take one task each. Oversized ones are found by counting, unless ``max_rows``
     shows that there can be none, and stay spread over the cluster.
     """
-    points = points.select("group_id", "k", "point_id", "x", "y")
+    points = batched_by_rows(points.select("group_id", "k", "point_id", "x", "y"))
     oversized = {}
     if max_rows is None or max_rows > SIZABLE_GROUP_ROWS:
         oversized = {key: Walk(k, group_id=key) for key, k in _oversized_groups(points).collect()}
     if not oversized:
-        return points.groupBy("group_id").applyInPandas(_traverse_group, CENTERS)
+        return _traverse_in_tasks(points)
     is_oversized = F.expr(f"group_id IN ({', '.join(map(str, oversized))})")
-    ordinary = points.where(~is_oversized).groupBy("group_id").applyInPandas(_traverse_group, CENTERS)
+    ordinary = _traverse_in_tasks(points.where(~is_oversized))
     return ordinary.union(traverse(materialize(points.where(is_oversized)), oversized))
 
 
@@ -100,6 +100,10 @@ def _oversized_groups(points: DataFrame) -> DataFrame:
     return sizes.where(F.col("size") > sizes.selectExpr(limit).scalar()).select("group_id", "k")
 
 
+def _traverse_in_tasks(points: DataFrame) -> DataFrame:
+    return points.groupBy("group_id").applyInPandas(_traverse_group, CENTERS)
+
+
 def _traverse_group(points: pd.DataFrame) -> pd.DataFrame:
     centers = pick_centers(points, Walk(int(points["k"].iat[0])))
     return centers.assign(group_id=points["group_id"].iat[0])
@@ -162,18 +166,20 @@ def _scan(
     keep = min(CONTENDERS_PER_STEP, max(1, _CONTENDERS_PER_SCAN // n_steps))
     checks = [(key, walk, guesses[key][["x", "y"]].to_numpy()) for key, walk in walks.items()]
     nominate = partial(_nominate, checks=checks, keep=max(1, keep // 4))
-    nominees = points.mapInPandas(nominate, _CONTENDERS)
+    nominees = batched_by_rows(points).mapInPandas(nominate, _CONTENDERS)
     farthest = top_rows(nominees, [F.desc("gap_sq"), "point_id"], keep, ["walk", "step"])
     return farthest.select("walk", *_POINT).toArrow().to_pandas()
 
 
-def _nominate(batches: Iterator[pd.DataFrame], checks: _Checks, keep: int) -> Iterator[pd.DataFrame]:
+def _nominate(
+    batches: Iterator[pd.DataFrame], checks: _Checks, keep: int
+) -> Iterator[pd.DataFrame]:
     """A task's ``keep`` farthest points for each step of each walk."""
     best = []
     for chunk in chunks(batches, _POINTS_PER_CHUNK):
         if nominees := [*best, *_farthest_in(chunk, checks, keep)]:
-            ranked = pd.concat(nominees).sort_values(["gap_sq", "point_id"], ascending=[False, True])
-            best = [ranked.groupby(["walk", "step"]).head(keep)]
+            rows = pd.concat(nominees).sort_values(["gap_sq", "point_id"], ascending=[False, True])
+            best = [rows.groupby(["walk", "step"]).head(keep)]
     yield from best
 
 

@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction.
+"""Connected components by collapsing the graph again and again.
 
 Each task collapses the links it holds into local components. A node seen by several tasks links
 their components, and those links form a far smaller graph, which is collapsed in turn. A long
@@ -14,11 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pointstream.plans.batches import batched_by_rows, chunks
 from pointstream.plans.checkpoints import materialize, materialize_counted
-from pointstream.plans.chunks import chunks
 from pointstream.plans.joins import lookup_join
 
 LINKS_PER_CHUNK = 1_000_000
+_ROOTS = "node bigint, root bigint"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,8 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     levels, max_nodes = [], None
     for level in count():
         zoned = links.repartition("zone").sortWithinPartitions("zone").select("a", "b")
-        contract = partial(_contract, seed=level, chunk_size=LINKS_PER_CHUNK)
-        roots = materialize(zoned.mapInPandas(contract, "node bigint, root bigint"))
+        collapse = partial(_collapse, seed=level, chunk_size=LINKS_PER_CHUNK)
+        roots = materialize(batched_by_rows(zoned).mapInPandas(collapse, _ROOTS))
         labels = roots.groupBy("node").agg(F.expr("min(root) AS component"))
         levels.append((labels, max_nodes))
         bridges = roots.join(labels.hint("merge"), "node").where("root != component")
@@ -51,7 +52,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     return merged
 
 
-def _contract(batches: Iterator[pd.DataFrame], seed: int, chunk_size: int) -> Iterator[pd.DataFrame]:
+def _collapse(
+    batches: Iterator[pd.DataFrame], seed: int, chunk_size: int
+) -> Iterator[pd.DataFrame]:
     for chunk in chunks(batches, chunk_size):
         ends = np.concatenate([chunk["a"].to_numpy(), chunk["b"].to_numpy()])
         # A fresh one-to-one scrambling per level picks the roots, so no id order is a worst case.

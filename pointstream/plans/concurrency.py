@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """The actions' results, in order. All of them have ended by the time one's failure is raised."""
+    """The actions' results, in order. A failure is raised only once all of them have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

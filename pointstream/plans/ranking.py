@@ -23,7 +23,8 @@ def top_rows(df: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> Dat
     """The first ``k`` rows of each ``by`` group, with their ``rank`` from 1.
 
     Spark trims every group to ``k`` rows before the shuffle when ``k`` is small. For a larger
-    ``k`` the groups are first trimmed in salted lanes, to the same effect.
+    ``k`` the groups are first trimmed in salted lanes, to the same effect. Without groups, only
+    the ``k`` rows that remain after a limit are ranked.
     """
 
     def ranked(rows: DataFrame, *group: Column | str) -> DataFrame:
@@ -59,7 +60,9 @@ def with_positions(
     return slotted.selectExpr(f"{position} AS pos", "* EXCEPT (_slot)"), measured
 
 
-def values_at_ranks(df: DataFrame, column: str, ranks: Sequence[int], n_rows: int) -> dict[int, int]:
+def values_at_ranks(
+    df: DataFrame, column: str, ranks: Sequence[int], n_rows: int
+) -> dict[int, int]:
     """The exact values at a few 1-based ranks of an integer column, without sorting the table.
 
     A quantile sketch brackets each rank. The rows below each bracket are then counted, and only

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
+from pointstream.plans.batches import batched_by_rows
 from pointstream.plans.checkpoints import materialize, materialize_measured
 from pointstream.plans.joins import estimated_sizes, lookup_join
 
@@ -59,8 +60,8 @@ class Lattice:
 
     def _ranges(self, places: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for offset in range(-reach, reach + 1):
-            middle = places + offset * _COLUMN
-            yield self.places.searchsorted(middle - reach), self.places.searchsorted(middle + reach + 1)
+            first = places + offset * _COLUMN - reach
+            yield self.places.searchsorted(first), self.places.searchsorted(first + 2 * reach + 1)
 
 
 # From whole tiles in place order to which rows to keep, and bigint columns to set on them.
@@ -150,7 +151,8 @@ class Tiling:
         )
         run = partial(_run, kernel=kernel, keys=self.keys, schema=to_arrow_schema(schema))
         return (
-            copies.repartition(F.expr(self._digest))
+            batched_by_rows(copies)
+            .repartition(F.expr(self._digest))
             .sortWithinPartitions(F.expr(self._digest))
             .selectExpr(
                 "*",

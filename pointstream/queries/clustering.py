@@ -115,7 +115,7 @@ def center_distance_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def outliers_by_center(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each current site, how many of its points are outliers and how they stretch its radius."""
+    """The outliers among each current site's points, and how far they stretch its radius."""
     centers = read_centers(spark, sf_dir, "current")
     return layouts.outliers_by_center(read_points(spark, sf_dir), centers, D, M)
 

@@ -39,7 +39,8 @@ KCENTER_MODEL_SCORING = f"""{_TWO_ROUNDS},
     arrivals AS (SELECT arrival_id AS point_id, x, y FROM {ARRIVALS})
     SELECT point_id AS arrival_id, center_rank, dist_sq, dist_sq > reach AS is_novel
     FROM {sql.nearest("arrivals", "centers", "center_rank")}
-    JOIN (SELECT center_rank, max(dist_sq) AS reach FROM assigned GROUP BY ALL) USING (center_rank)"""
+    JOIN (SELECT center_rank, max(dist_sq) AS reach FROM assigned GROUP BY ALL)
+    USING (center_rank)"""
 
 KCENTER_SWEEP = f"""
     WITH factors AS (
@@ -59,7 +60,8 @@ KCENTER_SWEEP = f"""
     measured AS (SELECT radii.g, d, x, y FROM radii, {POINTS} WHERE d > 0)
     SELECT g[3] AS k, g[1] AS l_factor, g[2] AS n_groups, d AS radius, n_sure, n_uncertain
     FROM radii LEFT JOIN (
-        SELECT g, {sql.class_counts("50")} FROM {sql.blocks("measured", "d")} GROUP BY g) USING (g)"""
+        SELECT g, {sql.class_counts("50")} FROM {sql.blocks("measured", "d")} GROUP BY g)
+    USING (g)"""
 
 KCENTER_PER_SET = f"""
     WITH members AS (
@@ -74,7 +76,10 @@ KCENTER_WITHOUT_OUTLIERS = f"""
     FROM centers JOIN {sql.nearest("inliers", "centers", "center_rank")} USING (center_rank)
     GROUP BY ALL"""
 
-NEAREST_CENTER = f"SELECT * EXCLUDE (g) FROM {sql.nearest(POINTS, sql.sites('current'), 'center_id')}"
+NEAREST_CENTER = f"""
+    SELECT point_id, center_id, dist_sq
+    FROM {POINTS} LEFT JOIN {sql.nearest(POINTS, sql.sites("current"), "center_id")}
+    USING (point_id)"""
 
 CLUSTERING_RADIUS = f"""
     WITH centers AS (SELECT layout AS g, * FROM center_sites WHERE {USABLE}),

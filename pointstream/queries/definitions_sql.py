@@ -28,17 +28,18 @@ POINT_LINES = f"""(
 
 FILE_POINTS = f"(SELECT 0 AS g, line_id AS point_id, x, y FROM {POINT_LINES} WHERE {USABLE})"
 
+RECEIVED_ITEMS = f"""(
+    SELECT line_id, batch_time, try_cast(trim(raw_line, {_PADDING}) AS BIGINT) AS item
+    FROM item_lines
+    WHERE regexp_full_match(trim(raw_line, {_PADDING}), '[+-]?[0-9]+') AND item IS NOT NULL)"""
+
 STREAM_ITEMS = f"""(
     SELECT row_number() OVER (ORDER BY batch_time, line_id) AS pos, *
-    FROM (SELECT DISTINCT line_id, batch_time,
-                 try_cast(trim(raw_line, {_PADDING}) AS BIGINT) AS item
-          FROM item_lines
-          WHERE regexp_full_match(trim(raw_line, {_PADDING}), '[+-]?[0-9]+'))
-    WHERE item IS NOT NULL)"""
+    FROM (SELECT DISTINCT * FROM {RECEIVED_ITEMS}))"""
 
 
 def sites(layout: str) -> str:
-    return f"(SELECT 0 AS g, center_id, x, y FROM center_sites WHERE layout = '{layout}' AND {USABLE})"
+    return f"(SELECT 0 AS g, * FROM center_sites WHERE layout = '{layout}' AND {USABLE})"
 
 
 def in_cells(points: str, d: str) -> str:

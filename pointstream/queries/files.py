@@ -61,8 +61,9 @@ def split_outlier_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def outlier_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact and approximate outlier counts, the loneliest points and the emptiest cells."""
+    out = work_folder(spark, "outlier-report")
     with _point_files(spark, sf_dir) as path:
-        return outlier_job.outlier_report(spark, path, work_folder(spark, "outlier-report"), D, M, K)
+        return outlier_job.outlier_report(spark, path, out, D, M, K)
 
 
 def kcenter_outlier_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,8 +74,8 @@ def kcenter_outlier_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def read_item_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How often each item arrives when the lines come as a plain text stream, without ids."""
-    lines = read_table(spark, sf_dir, "item_lines").distinct()
+    """How often each item arrives on a plain text stream, where a replay is just another line."""
+    lines = read_table(spark, sf_dir, "item_lines")
     landing = ItemLanding(spark, work_folder(spark, "text-items"))
     with replay.restored_text_files(lines) as path:
         landing.catch_up(text_streams.read_item_stream(spark, "text", path=path))
@@ -91,5 +92,5 @@ def merge_item_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _point_files(spark: SparkSession, sf_dir: str) -> AbstractContextManager[str]:
-    """All archived lines as CSV files, for jobs to which it is the same which file holds which."""
+    """All archived lines as CSV files, for the jobs that take all files together."""
     return replay.restored_text_files(read_table(spark, sf_dir, "point_lines"))

@@ -43,7 +43,7 @@ OUTLIER_REPORT = f"""
            size AS n, cell_i, cell_j
     FROM grid QUALIFY rank <= 8"""
 
-READ_ITEM_STREAM = f"SELECT item, count(*) AS cnt FROM {STREAM_ITEMS} GROUP BY item"
+READ_ITEM_STREAM = f"SELECT item, count(*) AS cnt FROM {sql.RECEIVED_ITEMS} GROUP BY item"
 
 MERGE_ITEM_HISTOGRAM = f"""
     SELECT item, count(*) AS cnt, min(batch_time) AS first_batch, max(batch_time) AS last_batch

@@ -1,4 +1,4 @@
-"""Playing archived tables back in the form in which they first arrived, for backfills and reruns."""
+"""Playing archived tables back the way they first arrived, for backfills and reruns."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -22,7 +22,9 @@ def cut_deliveries(table: DataFrame, order: str, n_deliveries: int = DELIVERIES)
     return table.selectExpr("*", f"{passed} AS delivery")
 
 
-def replay_table(table: DataFrame, order: str, n_deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
+def replay_table(
+    table: DataFrame, order: str, n_deliveries: int = DELIVERIES
+) -> Iterator[DataFrame]:
     """Deliver a table to a file stream piece by piece, yielding the stream after each delivery.
 
     The table is copied once and without a shuffle, and a delivery may be any number of files.
@@ -42,7 +44,7 @@ def replay_table(table: DataFrame, order: str, n_deliveries: int = DELIVERIES) -
 
 @contextmanager
 def restored_text_files(lines: DataFrame, by: Sequence[str] = ()) -> Iterator[str]:
-    """A scratch folder with each ``raw_line`` as a line of text, in one subfolder per ``by`` value."""
+    """A scratch folder of text files of ``raw_line``, with one subfolder per ``by`` value."""
     # A line break or byte order mark inside a line would not survive as part of that line.
     one_line = r"translate(raw_line, '\r\n\uFEFF', '???')"
     with scratch_folder(lines.sparkSession, "text-files") as folder:

@@ -13,7 +13,9 @@ SCHEMAS = {
     "center_sites": "center_id bigint, layout string, x double, y double",
     "item_lines": "line_id bigint, batch_time timestamp_ntz, raw_line string",
     "item_feed": "seq bigint, channel_id bigint, sent_at timestamp_ntz, item bigint",
-    "item_channels": "channel_id bigint, channel_name string, phi double, epsilon double, delta double",
+    "item_channels": (
+        "channel_id bigint, channel_name string, phi double, epsilon double, delta double"
+    ),
 }
 
 

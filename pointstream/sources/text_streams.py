@@ -7,7 +7,7 @@ def read_item_stream(spark: SparkSession, format: str, **options: str | int) ->
     """A stream of ``raw_line`` from a 'socket' (``host``, ``port``) or 'text' files (``path``).
 
     Lines arrived in the order of their ``origin``, and within one origin in row order. Files are
-    taken oldest first. A socket is read as one partition, as Spark would deal its lines out in turn.
+    taken oldest first. A socket is read as one partition, which keeps its lines in order.
     """
     reader = spark.readStream.format(format).options(**options)
     if format == "socket":

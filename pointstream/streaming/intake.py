@@ -55,7 +55,7 @@ class ItemIntake(StreamJob):
 
     @abstractmethod
     def take(self, items: DataFrame) -> None:
-        """Store a batch of ``pos, line_id, batch_time, item, taken``; past ``n``, ``taken`` is false."""
+        """Store a batch of ``pos, line_id, batch_time, item``, which are ``taken`` up to ``n``."""
 
     @property
     def length(self) -> int:
@@ -75,7 +75,8 @@ class ItemIntake(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         if "line_id" in batch.columns:
-            lines, is_new = batch.select(*_ARRIVAL, "raw_line").distinct(), self._after_newest_line()
+            lines = batch.select(*_ARRIVAL, "raw_line").distinct()
+            is_new = self._after_newest_line()
         else:
             lines, is_new = self._stamped(batch), "true"
         inspected = (

@@ -37,7 +37,7 @@ class ItemJob(StreamJob):
 
 
 class RunningCounts(ItemJob):
-    """The exact histogram of every channel. Each batch publishes only the counts that it changed."""
+    """The exact histogram of every channel. A batch publishes only the counts it changed."""
 
     output_mode = "update"
 
@@ -71,13 +71,16 @@ class RunningSample(ItemJob):
 class RunningStickyTable(ItemJob):
     """The sticky table of a stream of ``n`` items whose batches come in ``seq`` order."""
 
-    def __init__(self, spark: SparkSession, folder: str, n: int, goal: sticky.StickyGoal, seed: int):
+    def __init__(
+        self, spark: SparkSession, folder: str, n: int, goal: sticky.StickyGoal, seed: int
+    ):
         require_at_least(0, n=n)
         self.p, self.seed = goal.probability(n), seed
         super().__init__(spark, folder, p=self.p, seed=seed)
 
     def apply(self, batch: DataFrame) -> None:
-        self.store.replace(STICKY, sticky.extend_sticky_table(self.result(), batch, self.p, self.seed))
+        table = sticky.extend_sticky_table(self.result(), batch, self.p, self.seed)
+        self.store.replace(STICKY, table)
 
     def result(self) -> DataFrame:
         return self.store.read(STICKY)
@@ -132,13 +135,13 @@ class WindowedFrequentItems(ItemJob):
         return super().prepare(stream).where("sent_at IS NOT NULL").select(pane, "item")
 
     def apply(self, batch: DataFrame) -> None:
-        self.store.append(PANES, batch.groupBy(*PANES.keys).agg(F.expr("count(*) AS cnt")))
+        added = self.store.append(PANES, batch.groupBy(*PANES.keys).agg(F.expr("count(*) AS cnt")))
         step = f"INTERVAL {self.slide}"
         span = f"{self.n_panes - 1} * {step}"
+        its_windows = f"explode(sequence(pane - {span}, pane, {step})) AS window_start"
+        its_panes = f"explode(sequence(window_start, window_start + {span}, {step})) AS pane"
         stale, n_stale = materialize_counted(
-            batch.selectExpr(f"explode(sequence(pane - {span}, pane, {step})) AS window_start")
-            .distinct()
-            .selectExpr("*", f"explode(sequence(window_start, window_start + {span}, {step})) AS pane")
+            added.selectExpr(its_windows).distinct().selectExpr("*", its_panes)
         )
         counts = lookup_join(self.store.changes(PANES), stale, ["pane"], rows=n_stale)
         fresh = frequent.true_frequent_items(counts, self.phi, ["window_start"], weight="cnt")

@@ -28,7 +28,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str, **settings: Any):
         self.store = TableStore(spark, folder)
-        self._finish_committed = False
+        self._final_batch: int | None = None
         self._settings = {"job": type(self).__name__, **settings}
         stored = self.store.facts.get("settings", self._settings)
         if stored != self._settings:
@@ -81,12 +81,18 @@ class StreamJob(ABC):
     def _wait_for(self, query: StreamingQuery, timeout: float | None) -> None:
         started = time.monotonic()
         try:
-            while not (query.awaitTermination(_POLL_SECONDS) or self._finish_committed):
+            while not (query.awaitTermination(_POLL_SECONDS) or self._may_stop(query)):
                 if timeout is not None and time.monotonic() - started > timeout:
-                    raise TimeoutError(f"the stream did not deliver enough within {timeout} seconds")
+                    raise TimeoutError(f"the stream delivered too little in {timeout} seconds")
         finally:
             query.stop()
 
+    def _may_stop(self, query: StreamingQuery) -> bool:
+        """Whether Spark has also completed the batch that finished the job."""
+        if self._final_batch is None or query.lastProgress is None:
+            return False
+        return query.lastProgress.batchId >= self._final_batch
+
     def _take_batch(self, source: str, batch: DataFrame, batch_id: int) -> None:
         if self.finished or batch_id <= self.store.facts.get("batches", {}).get(source, -1):
             # Spark's own state still has to advance past a batch that the tables already hold.
@@ -95,7 +101,8 @@ class StreamJob(ABC):
         with self.transaction():
             self.apply(batch)
             self.store.facts.setdefault("batches", {})[source] = batch_id
-        self._finish_committed = self.finished
+        if self.finished:
+            self._final_batch = batch_id
 
 
 class ArrivalJob(StreamJob):

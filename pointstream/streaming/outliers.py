@@ -127,7 +127,7 @@ class ArrivalVerdicts(OutlierJob):
         if not self.store.folders(BOXED.name):
             boxed = density.BoxedPoints.build(locations(base), d)
             with self.transaction():
-                self.store.facts["boxes_per_split"] = boxed.boxes_per_split
+                self.store.facts["splits"] = boxed.boxes_per_split
                 self.store.replace(BOXED, self._zones.with_zone(boxed.members))
                 self.store.replace(BOXES, boxed.boxes)
 
@@ -135,7 +135,7 @@ class ArrivalVerdicts(OutlierJob):
         store = self.store
         arrivals, n_arrivals = materialize_counted(batch.select("arrival_id", "x", "y"))
         nearby = store.read(BOXED).where(self._zones.zones_around(arrivals, n_arrivals))
-        base = density.BoxedPoints(self.d, nearby, store.read(BOXES), store.facts["boxes_per_split"])
+        base = density.BoxedPoints(self.d, nearby, store.read(BOXES), store.facts["splits"])
         counts = base.count_near(arrivals.select("x", "y").distinct(), n_arrivals, enough=self.m)
         verdicts = (
             lookup_join(arrivals, counts, ["x", "y"], "left", rows=n_arrivals)

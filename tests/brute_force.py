@@ -54,7 +54,9 @@ def grid(points, d, m):
             sum(sizes[i + di, j + dj] for di in range(-r, r + 1) for dj in range(-r, r + 1))
             for r in (1, 3)
         )
-        rows.append((i, j, size, n3, n7, "sure" if n7 <= m else "uncertain" if n3 <= m else "inlier"))
+        rows.append(
+            (i, j, size, n3, n7, "sure" if n7 <= m else "uncertain" if n3 <= m else "inlier")
+        )
     return sorted(rows)
 
 

@@ -15,7 +15,9 @@ def points_frame(spark, points):
 
 def items_frame(spark, values):
     """A log of the values in order, whose ``seq`` has gaps and starts below zero."""
-    return small_frame(spark, [(7 * i - 20, v) for i, v in enumerate(values)], "seq bigint, item bigint")
+    return small_frame(
+        spark, [(7 * i - 20, v) for i, v in enumerate(values)], "seq bigint, item bigint"
+    )
 
 
 def table_frame(spark, name, records):
@@ -47,7 +49,9 @@ def assert_matches_sql(df: DataFrame, folder, sql):
     )
     assert len(left) == len(right)
     for name in left:
-        tolerance = {"rtol": 1e-12, "atol": 0} if left[name].dtype == float else {"check_exact": True}
+        tolerance = {"rtol": 1e-12, "atol": 0} if left[name].dtype == float else {
+            "check_exact": True
+        }
         pd.testing.assert_series_equal(left[name], right[name], **tolerance)
 
 

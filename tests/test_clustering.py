@@ -42,7 +42,9 @@ def test_traversal_matches_brute_force_with_few_contenders(spark, monkeypatch, p
 @pytest.mark.parametrize("n_groups", [1, 4, 9])
 def test_two_rounds_match_brute_force_however_the_input_is_split(spark, n_groups):
     shuffled = points_frame(spark, POINTS).repartition(n_groups + 2)
-    assert rows(kcenter.kcenter_centers(shuffled, 8, n_groups)) == brute_force.two_rounds(POINTS, 8, n_groups)
+    assert rows(kcenter.kcenter_centers(shuffled, 8, n_groups)) == brute_force.two_rounds(
+        POINTS, 8, n_groups
+    )
 
 
 def test_oversized_groups_stay_distributed_and_give_the_same_centers(spark, monkeypatch):
@@ -85,13 +87,17 @@ def test_each_set_gets_its_own_number_of_centers(spark, monkeypatch):
     assert rows(point_sets.kcenter_per_set(table_frame(spark, "plane_points", records), sets)) == [
         (set_id, *center)
         for set_id, k in wanted.items()
-        for center in brute_force.farthest_first([(r[0], *r[2:]) for r in records if r[1] == set_id], k)
+        for center in brute_force.farthest_first(
+            [(r[0], *r[2:]) for r in records if r[1] == set_id], k
+        )
     ]
 
 
 @pytest.mark.parametrize("existing", [[], LATTICE[:5]])
 def test_extending_a_layout(spark, existing):
-    added = layouts.extend_center_layout(points_frame(spark, POINTS), centers_frame(spark, existing), 6)
+    added = layouts.extend_center_layout(
+        points_frame(spark, POINTS), centers_frame(spark, existing), 6
+    )
     assert rows(added) == brute_force.farthest_first(POINTS, 6, existing)
 
 
@@ -103,8 +109,12 @@ def test_a_layout_that_covers_every_location_is_not_extended(spark):
 def test_nearest_center_prunes_without_losing_ties(spark):
     points = [(i, (i % 60) / 2 - 5, (i // 60) / 2 - 5) for i in range(3600)]
     centers = [*LATTICE, (-7, 3.0, 3.0), (900, 3.0, 4.0)]
-    assigned = nearest.nearest_center(points_frame(spark, points).coalesce(1), centers_frame(spark, centers))
-    assert rows(assigned, "point_id", "center_id", "dist_sq") == brute_force.nearest(points, centers)
+    assigned = nearest.nearest_center(
+        points_frame(spark, points).coalesce(1), centers_frame(spark, centers)
+    )
+    assert rows(assigned, "point_id", "center_id", "dist_sq") == brute_force.nearest(
+        points, centers
+    )
 
 
 def test_too_many_centers_to_ship_are_joined_instead(spark, monkeypatch):
@@ -117,7 +127,9 @@ def test_too_many_centers_to_ship_are_joined_instead(spark, monkeypatch):
         points_frame(spark, points), table_frame(spark, "center_sites", sites), by=["layout"]
     )
     assert rows(assigned, "layout", "point_id", "center_id", "dist_sq") == [
-        (name, *row) for name, centers in plans.items() for row in brute_force.nearest(points, centers)
+        (name, *row) for name, centers in plans.items() for row in brute_force.nearest(
+            points, centers
+        )
     ]
 
 
@@ -129,7 +141,9 @@ def test_without_centers_points_stay_unassigned(spark):
 
 def test_radius_of_layouts_with_ties_and_unusable_sites(spark):
     sites = [(1, "a", 1.0, 0.0), (2, "a", 1.0, 0.0), (3, "a", None, 0.0), (4, "A", math.nan, 0.0)]
-    radii = layouts.clustering_radius(points_frame(spark, THREE_SPOTS[1:]), table_frame(spark, "center_sites", sites))
+    radii = layouts.clustering_radius(
+        points_frame(spark, THREE_SPOTS[1:]), table_frame(spark, "center_sites", sites)
+    )
     assert rows(radii) == [("A", 0, None, None), ("a", 2, 1.0, 2)]
 
 
@@ -148,7 +162,9 @@ def test_a_radius_of_zero_has_no_grid_but_has_exact_outliers(spark):
     assert rows(kcenter_outliers.kcenter_outliers(points, 2, 5)) == [(7, 0.0, None, None)]
     assert rows(kcenter_outliers.kcenter_sweep(points, [4], [1], 2)) == [(4, 1, 2, 0.0, None, None)]
     lonely = kcenter_outliers.kcenter_exact_outliers(points, 2, 5)
-    assert rows(lonely, "point_id", "n_neighbors", "radius") == [(key, 2, 0.0) for key in (1, 2, 4, 5)]
+    assert rows(lonely, "point_id", "n_neighbors", "radius") == [
+        (key, 2, 0.0) for key in (1, 2, 4, 5)
+    ]
 
 
 def test_target_radius_centers_cover_and_keep_apart(spark, either_size):
@@ -178,7 +194,9 @@ def test_kmeans_follows_lloyd_and_keeps_an_unused_center(spark):
 
 def test_robust_centers_ignore_exactly_the_planted_strays(spark):
     rng = np.random.default_rng(3)
-    clusters = np.concatenate([rng.uniform(-1, 1, (n, 2)) + 50 * i for i, n in enumerate((300, 40, 9))])
+    clusters = np.concatenate(
+        [rng.uniform(-1, 1, (n, 2)) + 50 * i for i, n in enumerate((300, 40, 9))]
+    )
     strays = [(-i, 1e3 * i, -7e2 * i) for i in range(1, 6)]
     points = strays + [(i, x, y) for i, (x, y) in enumerate(clusters)]
     found = rows(robust.robust_kcenter(points_frame(spark, points), 3, 5))
@@ -191,13 +209,17 @@ def test_robust_centers_ignore_exactly_the_planted_strays(spark):
 
 def test_robust_radius_is_close_to_the_best_possible(spark):
     points = NEARBY[:30]
-    best = min(brute_force.radius(points, centers, ignored=4) for centers in combinations(points, 3))
+    best = min(
+        brute_force.radius(points, centers, ignored=4) for centers in combinations(points, 3)
+    )
     found = robust.robust_kcenter(points_frame(spark, points), 3, 4).where("role = 'center'")
     assert brute_force.radius(points, rows(found, "x", "y"), ignored=4) <= 1.5 * best
 
 
 def test_a_saved_model_scores_without_the_points(spark, tmp_path):
-    arrivals = [(1, None, 0.0, 1.0), (1, None, 0.0, 1.0), (2, None, 2.0, 0.5), (3, None, math.inf, 0.0)]
+    arrivals = [
+        (1, None, 0.0, 1.0), (1, None, 0.0, 1.0), (2, None, 2.0, 0.5), (3, None, math.inf, 0.0)
+    ]
     arrivals = table_frame(spark, "point_arrivals", arrivals)
     with pytest.raises(FileNotFoundError):
         kcenter_model.score_arrivals(arrivals, str(tmp_path))

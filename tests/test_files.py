@@ -98,7 +98,9 @@ def test_restored_files_keep_their_names_and_lines(spark):
     records = [(0, name, line) for name in names for line in POINT_LINES]
     lines = table_frame(spark, "point_lines", records)
     with replay.restored_text_files(lines, by=["file_name"]) as path:
-        assert rows(jobs.validate_point_files(spark, path)) == rows(point_files.validate_point_lines(lines))
+        assert rows(jobs.validate_point_files(spark, path)) == rows(
+            point_files.validate_point_lines(lines)
+        )
 
 
 def test_validation_tells_which_file_fails(spark, folder):
@@ -143,7 +145,9 @@ def test_outlier_report_ignores_partitions_and_can_skip_the_exact_part(spark, fo
     out = str(tmp_path / "out")
     full = report(partitions=1)
     counts = {row[0]: row[2] for row in full}
-    assert (counts["points"], counts["outliers"]) == (len(POINTS), len(brute_force.outliers(POINTS, 1.0, 5)))
+    assert (counts["points"], counts["outliers"]) == (
+        len(POINTS), len(brute_force.outliers(POINTS, 1.0, 5))
+    )
     assert report(partitions=7, exact_limit=len(POINTS)) == full
     quick = report(exact_limit=len(POINTS) - 1)
     assert quick == [row for row in full if not row[0].startswith("outlier")]
@@ -180,11 +184,15 @@ def test_kcenter_report_is_measured_on_all_points(spark, tables):
     assert set(centers) <= {point[1:] for point in points}
     assert {row[3:] for row in report} == {(len(points), radius, *classes)}
     assert radius <= 3 * brute_force.separation(centers)
-    gaps = [brute_force.radius([center], centers[:rank]) for rank, center in enumerate(centers) if rank]
+    gaps = [
+        brute_force.radius([center], centers[:rank]) for rank, center in enumerate(centers) if rank
+    ]
     assert gaps == sorted(gaps, reverse=True)
 
 
 def test_command_line(spark, tmp_path, capsys):
     (tmp_path / "points.csv").write_text("0,0\n0,1\n3,5\n")
-    cli.main(["kcenter", str(tmp_path / "points.csv"), "5", "1", "1", "--out", str(tmp_path / "out")])
+    cli.main(
+        ["kcenter", str(tmp_path / "points.csv"), "5", "1", "1", "--out", str(tmp_path / "out")]
+    )
     assert f"|3       |{math.sqrt(34)}|3     |0 " in capsys.readouterr().out

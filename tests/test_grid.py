@@ -41,7 +41,9 @@ def test_an_unusable_distance_is_refused(spark, d):
 
 @pytest.mark.parametrize(("d", "m"), [(1.0, 5), (0.25, 1), (40.0, 60), (1.0, 0)])
 def test_classes_match_brute_force(spark, d, m):
-    assert rows(grid.classified_grid(points_frame(spark, POINTS), d, m)) == brute_force.grid(POINTS, d, m)
+    assert rows(grid.classified_grid(points_frame(spark, POINTS), d, m)) == brute_force.grid(
+        POINTS, d, m
+    )
 
 
 def test_blocks_reach_across_tiles_and_batches(spark):
@@ -51,7 +53,9 @@ def test_blocks_reach_across_tiles_and_batches(spark):
     )
 
     def block(reach):
-        spans = [f"(least({c} + {reach}, 149) - greatest({c} - {reach}, -150) + 1)" for c in grid.CELL]
+        spans = [
+            f"(least({c} + {reach}, 149) - greatest({c} - {reach}, -150) + 1)" for c in grid.CELL
+        ]
         return f"2 * {' * '.join(spans)}"
 
     summed = grid.cell_neighborhoods(cells)
@@ -80,7 +84,16 @@ def test_sweep_of_no_points_has_zeros_for_every_pair(spark):
 
 
 def test_frequent_cells_need_strictly_more_than_the_share(spark):
-    places = [(0.0, 0.0), (-0.0, 0.0), (0.1, 0.1), (5.0, 5.0), (5.0, 5.0), (7.0, 0.0), (8.0, 0.0), (9.0, 0.0)]
+    places = [
+        (0.0, 0.0),
+        (-0.0, 0.0),
+        (0.1, 0.1),
+        (5.0, 5.0),
+        (5.0, 5.0),
+        (7.0, 0.0),
+        (8.0, 0.0),
+        (9.0, 0.0),
+    ]
     points = points_frame(spark, [(i, *place) for i, place in enumerate(places)])
     assert rows(grid.frequent_cells(points, 1.0, 0.25)) == [(0, 0, 3, 0.375, 2, 2)]
 

@@ -62,7 +62,9 @@ def test_lengths_of_a_log_shorter_than_its_parts(spark):
 
 def test_changes_skip_dates_without_data(spark, either_size):
     days = {1: [1, 1, 1, 2], 2: [1, 1, 2, 2], 9: [3]}
-    sent = [(datetime(2025, 3, day, 2, 30), item) for day, values in days.items() for item in values]
+    sent = [
+        (datetime(2025, 3, day, 2, 30), item) for day, values in days.items() for item in values
+    ]
     records = [(seq, None, *row) for seq, row in enumerate([*sent, (None, 3)])]
     assert rows(frequent.frequent_item_changes(table_frame(spark, "item_feed", records), 0.4)) == [
         (date(2025, 3, 2), 2, "entered", 2, 1),
@@ -83,7 +85,9 @@ def test_distinct_estimates_are_close(spark, tables, feed):
 
 
 @pytest.mark.parametrize(
-    "arguments", [(0, 0.1, 0.1), (1.5, 0.1, 0.1), (0.1, 0.1, 0.1), (0.2, 0.1, 1), (0.2, math.nan, 0.1)]
+    "arguments", [
+        (0, 0.1, 0.1), (1.5, 0.1, 0.1), (0.1, 0.1, 0.1), (0.2, 0.1, 1), (0.2, math.nan, 0.1)
+    ]
 )
 def test_unusable_sticky_arguments_are_refused(arguments):
     with pytest.raises(ValueError, match="must be above 0"):
@@ -91,7 +95,12 @@ def test_unusable_sticky_arguments_are_refused(arguments):
 
 
 def test_draws_are_uniform_and_unrelated_between_seeds_and_purposes(spark):
-    columns = [uniform(1, "a", "id"), uniform(2, "a", "id"), uniform(1, "b", "id"), uniform(1, "a", "id + 1")]
+    columns = [
+        uniform(1, "a", "id"),
+        uniform(2, "a", "id"),
+        uniform(1, "b", "id"),
+        uniform(1, "a", "id + 1"),
+    ]
     draws = np.array(spark.range(20_000).select(*columns).collect())
     assert np.abs(np.sort(draws, axis=0).T - np.linspace(0, 1, len(draws))).max() < 0.02
     assert np.abs(np.corrcoef(draws.T) - np.eye(4)).max() < 0.03
@@ -101,7 +110,9 @@ def test_a_sample_depends_on_the_seed_alone(spark):
     items = items_frame(spark, STREAM)
     sample = rows(reservoir.reservoir_sample(items, 0.3, seed=1))
     assert len(set(sample)) == 4
-    assert rows(reservoir.reservoir_sample(items.orderBy("item").repartition(5), 0.3, seed=1)) == sample
+    assert rows(
+        reservoir.reservoir_sample(items.orderBy("item").repartition(5), 0.3, seed=1)
+    ) == sample
     assert rows(reservoir.reservoir_sample(items, 0.3, seed=2)) != sample
     assert rows(reservoir.reservoir_sample(items, 0.01, seed=1)) == rows(items)
 
@@ -154,7 +165,9 @@ def test_certain_admission_gives_the_exact_histogram(spark):
 
 def test_the_report_threshold_is_a_double(spark):
     table = spark.createDataFrame([(1, 320), (2, 321)], "item bigint, est_cnt bigint")
-    assert rows(sticky.sticky_frequent_items(table, 8000, StickyGoal(0.07, 0.03, 0.1))) == [(2, 321)]
+    assert rows(
+        sticky.sticky_frequent_items(table, 8000, StickyGoal(0.07, 0.03, 0.1))
+    ) == [(2, 321)]
 
 
 def test_labels_and_summary_agree_with_the_sticky_table(spark, tables, feed):
@@ -172,7 +185,9 @@ def test_each_channel_is_sampled_by_its_own_goal(spark, tables):
     items = read_items(spark, tables)
     drawn = rows(items.select("channel_id", "seq", "item", uniform(queries.SEED, "sticky", "seq")))
     expected = []
-    for channel, _, phi, epsilon, delta in rows(read_table(spark, tables, "item_channels").fillna(0)):
+    for channel, _, phi, epsilon, delta in rows(
+        read_table(spark, tables, "item_channels").fillna(0)
+    ):
         stream = [row[1:] for row in drawn if row[0] == channel]
         if stream and 0 < epsilon < phi <= 1 and 0 < delta < 1:
             n, counts = len(stream), Counter(item for _, item, _ in stream)
@@ -201,7 +216,9 @@ def test_detection_rates_match_the_samplers_chances(spark):
     values = [item for item, cnt in counts.items() for _ in range(cnt)]
     values += range(100, 1100 - len(values))
     goal, runs = StickyGoal(0.1, 0.05, 0.5), 2000
-    found = rows(evaluation.sampler_detection_rates(items_frame(spark, values), goal, 0.005, runs, seed=1))
+    found = rows(
+        evaluation.sampler_detection_rates(items_frame(spark, values), goal, 0.005, runs, seed=1)
+    )
     assert [row[:3] for row in found] == [(item, cnt, item == 1) for item, cnt in counts.items()]
     for _, cnt, _, *observed in found:
         sampled = 1 - math.comb(1000 - cnt, 10) / math.comb(1000, 10)

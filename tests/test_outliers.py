@@ -45,7 +45,9 @@ def test_hand_checked_outliers_in_rank_order(spark):
 @pytest.mark.parametrize(("d", "m"), [(1.0, 5), (0.1, 1), (3.0, 1500)])
 def test_exact_outliers_match_brute_force(spark, any_density, d, m):
     found = outliers.exact_outliers(points_frame(spark, POINTS), d, m)
-    assert rows(found, "point_id", "n_neighbors") == sorted(brute_force.outliers(POINTS, d, m).items())
+    assert rows(found, "point_id", "n_neighbors") == sorted(
+        brute_force.outliers(POINTS, d, m).items()
+    )
 
 
 def test_a_limit_of_zero_finds_nothing(spark):
@@ -79,12 +81,16 @@ def test_a_third_of_all_points_in_one_spot(spark):
 
 def test_neighbor_counts_match_brute_force(spark, any_density):
     counted = density.neighbor_counts(points_frame(spark, POINTS), 1.0)
-    assert rows(counted, "point_id", "n_neighbors") == sorted(brute_force.neighbor_counts(POINTS, 1.0).items())
+    assert rows(counted, "point_id", "n_neighbors") == sorted(
+        brute_force.neighbor_counts(POINTS, 1.0).items()
+    )
 
 
 @pytest.mark.parametrize("d", [1.0, 8.0])
 def test_estimated_counts_lie_between_the_exact_ones(spark, either_size, d):
-    estimates = rows(density.approx_neighbor_counts(points_frame(spark, POINTS), d), "point_id", "est_neighbors")
+    estimates = rows(
+        density.approx_neighbor_counts(points_frame(spark, POINTS), d), "point_id", "est_neighbors"
+    )
     fewest, most = (brute_force.neighbor_counts(POINTS, factor * d) for factor in (0.9, 1.1))
     assert len(estimates) == len(POINTS)
     assert all(fewest[key] <= estimate <= most[key] for key, estimate in estimates)
@@ -130,7 +136,9 @@ def test_chosen_distances_give_the_wanted_shares(spark, tables):
 
 
 def test_peeling_matches_brute_force(spark, any_density):
-    assert rows(peeling.peel_outliers(points_frame(spark, POINTS), 1.0, 4)) == brute_force.peel(POINTS, 1.0, 4)
+    assert rows(peeling.peel_outliers(points_frame(spark, POINTS), 1.0, 4)) == brute_force.peel(
+        POINTS, 1.0, 4
+    )
 
 
 def test_peeling_a_long_chain_crosses_tiles_and_passes(spark):
@@ -166,8 +174,16 @@ def test_sets_are_judged_apart_and_by_their_own_arguments(spark, any_density):
     goals = {1: (1.0, 3), 2: (2.5, 8)}
     records = [(key, (1, 2, 2, 3, None, 9)[i % 6], x, y) for i, (key, x, y) in enumerate(POINTS)]
     sets = [(s, None, d, m, 2) for s, (d, m) in goals.items()]
-    sets += [(3, "no distance", math.nan, 3, 2), (4, "no points", 1.0, 3, 2), (5, "no limit", 1.0, None, 2)]
-    expected = [(3, sum(r[1] == 3 for r in records), None, None, None), (4, 0, 0, 0, 0), (5, 0, None, None, None)]
+    sets += [
+        (3, "no distance", math.nan, 3, 2),
+        (4, "no points", 1.0, 3, 2),
+        (5, "no limit", 1.0, None, 2),
+    ]
+    expected = [
+        (3, sum(r[1] == 3 for r in records), None, None, None),
+        (4, 0, 0, 0, 0),
+        (5, 0, None, None, None),
+    ]
     for set_id, (d, m) in goals.items():
         members = [(key, x, y) for key, s, x, y in records if s == set_id]
         cells = brute_force.grid(members, d, m)

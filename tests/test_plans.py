@@ -2,12 +2,15 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pointstream.plans import checkpoints, components, joins, ranking
+from pointstream.plans import checkpoints, components, curve, joins, ranking
 from pointstream.plans.small_frames import small_frame
+from pointstream.plans.tiles import Tiling
 from tests import brute_force
-from tests.support import physical_plan, rows
+from tests.support import physical_plan, points_frame, rows
 
 
 def skewed(spark, n):
@@ -18,7 +21,9 @@ def skewed(spark, n):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
     large, other = skewed(spark, 3000), spark.range(60).selectExpr("id % 30 AS key", "id AS tag")
-    assert rows(joins.salted_join(large, other, ["key"], how)) == rows(large.join(other, "key", how))
+    assert rows(joins.salted_join(large, other, ["key"], how)) == rows(
+        large.join(other, "key", how)
+    )
 
 
 def test_a_hot_key_is_spread_over_tasks(spark):
@@ -55,19 +60,46 @@ def test_positions_run_on_across_ranges(spark):
 def test_values_at_ranks_are_exact(spark, start):
     df = spark.range(9000).selectExpr(f"{start} + 5 * id AS seq")
     ranks = [1, 2, 4500, 4503, 9000]
-    assert ranking.values_at_ranks(df, "seq", ranks, 9000) == {r: start + 5 * (r - 1) for r in ranks}
+    assert ranking.values_at_ranks(df, "seq", ranks, 9000) == {
+        r: start + 5 * (r - 1) for r in ranks
+    }
 
 
 def test_components_of_scattered_links(spark, monkeypatch, small_batches):
     monkeypatch.setattr(components, "LINKS_PER_CHUNK", 1)
     links = [(i, i + 1) for i in range(-200, 200)] + [(1000, i) for i in range(1000, 1100)]
     links += map(tuple, np.random.default_rng(0).integers(2000, 2300, (200, 2)).tolist())
-    frame = small_frame(spark, links, "a bigint, b bigint").selectExpr("*", "xxhash64(a, b) AS zone")
-    members = components.connected_components(frame).groupBy("component").agg(F.collect_list("node"))
+    frame = small_frame(spark, links, "a bigint, b bigint").selectExpr(
+        "*", "xxhash64(a, b) AS zone"
+    )
+    members = components.connected_components(frame).groupBy("component").agg(
+        F.collect_list("node")
+    )
     expected = brute_force.components({node for link in links for node in link}, links)
     assert sorted(sorted(nodes) for _, nodes in members.collect()) == expected
 
 
+def test_a_zone_filter_keeps_the_surroundings_and_reaches_the_files(spark, tmp_path, capsys):
+    tiling, path = Tiling(("i", "j"), bits=4, margin=2), str(tmp_path / "cells")
+    tiling.with_zone(spark.range(-100, 100).selectExpr("id AS i", "0L AS j")).write.parquet(path)
+    batch = small_frame(spark, [(7, 0)], "i bigint, j bigint")
+    nearby = spark.read.parquet(path).where(tiling.zones_around(batch, 1))
+    assert rows(nearby, "i") == [(i,) for i in range(-8, 24)]
+    assert "PushedFilters: [In(zone" in physical_plan(nearby, capsys)
+
+
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(st.integers(0, 1000), st.sampled_from([1e-17, 1e-9, 1.0, 1e8]))
+def test_no_point_outside_a_stretch_of_the_curve_is_within_its_clearance(spark, seed, scale):
+    places = np.random.default_rng(seed).integers(-40, 40, (600, 2)) * scale / 8
+    points = points_frame(spark, [(i, *place) for i, place in enumerate(places)])
+    ordered = np.array(curve.in_curve_order(points).select("x", "y").collect())
+    stretch, outside = ordered[100:400], np.delete(ordered, range(100, 400), axis=0)
+    clearance = curve.clearance(*stretch.T)
+    assert clearance.any()
+    assert (clearance**2 <= brute_force.squared_distances(stretch, outside).min(axis=1)).all()
+
+
 def test_work_goes_to_the_sessions_checkpoint_folder(spark):
     assert checkpoints.work_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 

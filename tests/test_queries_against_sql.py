@@ -1,10 +1,11 @@
 """Every analysis with a fixed result equals its plain SQL statement."""
 
+import re
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 
 def stated_queries():
@@ -16,5 +17,7 @@ def stated_queries():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_sql(spark, tables, query, sql):
-    assert_matches_sql(query(spark, tables), tables, sql)
+def test_query_matches_sql(spark, tables, capsys, query, sql):
+    result = query(spark, tables)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(result, capsys))
+    assert_matches_sql(result, tables, sql)

@@ -17,7 +17,9 @@ def frame(spark, *records):
 def test_keyed_tables_combine_their_changes_also_when_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stores, "FOLDERS_PER_MERGE", 2)
     store = TableStore(spark, str(tmp_path))
-    for changes in ([(1, 1), (2, 2), (None, 3)], [(1, 10, True), (None, 4)], [(2, 20, True)], [(1, 5)]):
+    for changes in (
+        [(1, 1), (2, 2), (None, 3)], [(1, 10, True), (None, 4)], [(2, 20, True)], [(1, 5)]
+    ):
         with store.transaction():
             store.append(LATEST, frame(spark, *changes))
             store.append(SUMS, frame(spark, *changes))
@@ -26,7 +28,9 @@ def test_keyed_tables_combine_their_changes_also_when_compacted(spark, tmp_path,
     assert rows(reader.read(SUMS)) == [(None, 7), (1, 16), (2, 22)]
 
 
-def test_appends_merge_into_few_folders_and_leave_the_first_rows_alone(spark, tmp_path, monkeypatch):
+def test_appends_merge_into_few_folders_and_leave_the_first_rows_alone(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(stores, "FOLDERS_PER_MERGE", 2)
     store = TableStore(spark, str(tmp_path))
     with store.transaction():

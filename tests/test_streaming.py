@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
+from pointstream.jobs import frequent_items_report as report_job
 from pointstream.jobs.frequent_items_report import FrequentItemsReport, frequent_items_report
 from pointstream.jobs.histogram import StoredHistogram
 from pointstream.operators import density, reservoir, sketch, sticky
@@ -37,7 +38,12 @@ ARRIVAL_PIECES = [
     [*ARRIVALS[320:], *ARRIVALS[:5], ARRIVALS[-1]],
 ]
 FEED = [
-    (3 * i, (1, 2, None)[i % 3], START + timedelta(hours=i * 37 % 60), int(item) if i % 40 else None)
+    (
+        3 * i,
+        (1, 2, None)[i % 3],
+        START + timedelta(hours=i * 37 % 60),
+        int(item) if i % 40 else None,
+    )
     for i, item in enumerate(np.random.default_rng(0).zipf(1.5, 900))
 ]
 FEED_PIECES = [FEED[:5], FEED[5:600], FEED[600:]]
@@ -110,22 +116,30 @@ def test_a_crash_around_the_commit_neither_loses_nor_doubles(spark, rehearsal, m
     job = rehearsal.finish(make_job, "point_arrivals", ARRIVAL_PIECES[2:])
 
     days = {key: seen.date() for key, seen, *_ in ARRIVALS if seen}
-    expected = Counter((days[key], site) for key, site, _ in brute_force.nearest(ARRIVALS, sites) if key in days)
+    expected = Counter(
+        (days[key], site) for key, site, _ in brute_force.nearest(ARRIVALS, sites) if key in days
+    )
     assert {row[:2]: row[2] for row in rows(job.result())} == expected
     assert date(2025, 3, 9) in days.values()
 
 
 def test_a_job_refuses_to_resume_with_other_settings(spark, rehearsal):
-    rehearsal.finish(lambda out: items.RunningSample(spark, out, 0.1, 1), "item_feed", FEED_PIECES[:1])
+    rehearsal.finish(
+        lambda out: items.RunningSample(spark, out, 0.1, 1), "item_feed", FEED_PIECES[:1]
+    )
     with pytest.raises(ValueError, match="was started with"):
         items.RunningSample(spark, rehearsal.folder, 0.2, 1)
 
 
 def test_counts_publish_only_what_changed(spark, rehearsal):
-    job = rehearsal.finish(lambda out: items.RunningCounts(spark, out), "item_feed", [FEED[2:], FEED[:2]])
+    job = rehearsal.finish(
+        lambda out: items.RunningCounts(spark, out), "item_feed", [FEED[2:], FEED[:2]]
+    )
     counts = Counter((channel, item) for _, channel, _, item in OCCURRENCES)
     last = {(channel, item): seq for seq, channel, _, item in OCCURRENCES}
-    assert {row[:2]: row[2:] for row in rows(job.result())} == {key: (counts[key], last[key]) for key in counts}
+    assert {row[:2]: row[2:] for row in rows(job.result())} == {
+        key: (counts[key], last[key]) for key in counts
+    }
     assert job.store.changes(items.COUNTS).count() == len(counts) + 1
 
 
@@ -140,7 +154,9 @@ def test_the_sample_is_always_that_of_everything_so_far(spark, rehearsal):
 
 def test_the_sticky_table_equals_that_of_the_stored_log(spark, rehearsal):
     n, goal = len(OCCURRENCES), StickyGoal(0.1, 0.05, 0.1)
-    job = rehearsal.finish(lambda out: items.RunningStickyTable(spark, out, n, goal, 1), "item_feed", FEED_PIECES)
+    job = rehearsal.finish(
+        lambda out: items.RunningStickyTable(spark, out, n, goal, 1), "item_feed", FEED_PIECES
+    )
     log = table_frame(spark, "item_feed", OCCURRENCES)
     assert rows(job.result()) == rows(sticky.sticky_counts(log, n, goal, 1))
 
@@ -154,11 +170,15 @@ def test_replayed_samplers_equal_their_batch_forms(spark, tables, name):
 def test_few_counters_find_an_item_that_appears_late(spark, rehearsal):
     surge = [(10_000 + i, 1, START, -5) for i in range(110)]
     job = rehearsal.finish(
-        lambda out: items.OpenEndedFrequentItems(spark, out, 0.1, 0.05), "item_feed", [*FEED_PIECES, surge]
+        lambda out: items.OpenEndedFrequentItems(spark, out, 0.1, 0.05), "item_feed", [
+            *FEED_PIECES, surge
+        ]
     )
     counts = Counter(row[3] for row in OCCURRENCES + surge)
     n, found = counts.total(), rows(job.result())
-    assert {-5, 1} <= {item for item in counts if counts[item] / n > 0.1} <= {row[0] for row in found}
+    assert {-5, 1} <= {item for item in counts if counts[item] / n > 0.1} <= {
+        row[0] for row in found
+    }
     for item, estimate, n_items in found:
         assert n_items == n and max(0.05 * n, counts[item] - 0.05 * n) <= estimate <= counts[item]
     assert job.store.read(items.COUNTERS).count() <= 20 < len(counts)
@@ -166,8 +186,12 @@ def test_few_counters_find_an_item_that_appears_late(spark, rehearsal):
 
 def test_late_rows_correct_published_windows(spark, rehearsal):
     noon = datetime(2025, 3, 9, 12)
-    pieces = [[(1, 1, noon, 7), (2, 1, noon + timedelta(days=5), 8)], [(3, 1, noon, 9), (4, 1, noon, 9)]]
-    jobs = rehearsal.run(lambda out: items.WindowedFrequentItems(spark, out, 0.5), "item_feed", pieces)
+    pieces = [
+        [(1, 1, noon, 7), (2, 1, noon + timedelta(days=5), 8)], [(3, 1, noon, 9), (4, 1, noon, 9)]
+    ]
+    jobs = rehearsal.run(
+        lambda out: items.WindowedFrequentItems(spark, out, 0.5), "item_feed", pieces
+    )
     starts = [noon - timedelta(hours=hours) for hours in (18, 12, 6, 0)]
     later = [(start + timedelta(days=5), 8, 1, 1) for start in starts]
     assert rows(next(jobs).result()) == [(start, 7, 1, 1) for start in starts] + later
@@ -176,17 +200,25 @@ def test_late_rows_correct_published_windows(spark, rehearsal):
 
 def test_the_stored_grid_follows_the_arrivals(spark, rehearsal, either_size):
     job = rehearsal.finish(
-        lambda out: outliers.RunningGrid(points_frame(spark, BASE), out, 1.0, 5), "point_arrivals", ARRIVAL_PIECES
+        lambda out: outliers.RunningGrid(
+            points_frame(spark, BASE), out, 1.0, 5
+        ), "point_arrivals", ARRIVAL_PIECES
     )
     arrived = Counter(brute_force.cell(x, y, 1.0) for *_, x, y in ARRIVALS)
     cells = brute_force.grid(BASE + [(key, x, y) for key, _, x, y in ARRIVALS], 1.0, 5)
-    assert rows(job.result()) == [(i, j, size, arrived[i, j], name) for i, j, size, *_, name in cells]
+    assert rows(job.result()) == [
+        (i, j, size, arrived[i, j], name) for i, j, size, *_, name in cells
+    ]
 
 
-def test_arrivals_are_judged_against_the_fixed_points_only(spark, rehearsal, either_size, monkeypatch):
+def test_arrivals_are_judged_against_the_fixed_points_only(
+    spark, rehearsal, either_size, monkeypatch
+):
     monkeypatch.setattr(density, "MAX_BOX_LOCATIONS", 30)
     job = rehearsal.finish(
-        lambda out: outliers.ArrivalVerdicts(points_frame(spark, BASE), out, 1.0, 5), "point_arrivals", ARRIVAL_PIECES
+        lambda out: outliers.ArrivalVerdicts(
+            points_frame(spark, BASE), out, 1.0, 5
+        ), "point_arrivals", ARRIVAL_PIECES
     )
     counts = 1 + (brute_force.squared_distances(ARRIVALS, BASE) <= 1).sum(axis=1)
     expected = [(row[0], n <= 5, n if n <= 5 else None) for row, n in zip(ARRIVALS, counts)]
@@ -196,7 +228,9 @@ def test_arrivals_are_judged_against_the_fixed_points_only(spark, rehearsal, eit
 def test_the_stored_outliers_are_right_after_every_batch(spark, rehearsal, either_size):
     seen = {(("base", key), x, y) for key, x, y in BASE}
     jobs = rehearsal.run(
-        lambda out: outliers.RunningOutliers(points_frame(spark, BASE), out, 1.0, 5), "point_arrivals", ARRIVAL_PIECES
+        lambda out: outliers.RunningOutliers(
+            points_frame(spark, BASE), out, 1.0, 5
+        ), "point_arrivals", ARRIVAL_PIECES
     )
     for piece, job in zip(ARRIVAL_PIECES, jobs):
         seen |= {(("arrival", key), x, y) for key, _, x, y in piece if key > -1000}
@@ -205,11 +239,15 @@ def test_the_stored_outliers_are_right_after_every_batch(spark, rehearsal, eithe
 
 
 def test_windowed_outliers_count_neighbors_exactly_a_day_apart(spark, rehearsal, either_size):
-    job = rehearsal.finish(lambda out: outliers.WindowedOutliers(spark, out, 1.0, 5), "point_arrivals", ARRIVAL_PIECES)
+    job = rehearsal.finish(
+        lambda out: outliers.WindowedOutliers(spark, out, 1.0, 5), "point_arrivals", ARRIVAL_PIECES
+    )
     timed = [row for row in ARRIVALS if row[1]]
     hours = np.array([(row[1] - START) / timedelta(hours=1) for row in timed])
     close = (brute_force.squared_distances(timed) <= 1) & (np.abs(hours[:, None] - hours) <= 24)
-    assert rows(job.result()) == sorted((*row[:2], n) for row, n in zip(timed, close.sum(axis=1)) if n <= 5)
+    assert rows(job.result()) == sorted(
+        (*row[:2], n) for row, n in zip(timed, close.sum(axis=1)) if n <= 5
+    )
 
 
 def test_stream_centers_keep_their_guarantee(spark, tables):
@@ -222,13 +260,19 @@ def test_stream_centers_keep_their_guarantee(spark, tables):
 
 
 def test_few_locations_all_become_centers(spark, rehearsal):
-    pieces = [[(1, None, 0.0, -0.0), (2, None, 1e-9, 0.0)], [(3, None, -0.0, 0.0), (4, None, -1e9, 1e9)]]
-    job = rehearsal.finish(lambda out: centers.RunningCenters(spark, out, 5), "point_arrivals", pieces)
+    pieces = [
+        [(1, None, 0.0, -0.0), (2, None, 1e-9, 0.0)], [(3, None, -0.0, 0.0), (4, None, -1e9, 1e9)]
+    ]
+    job = rehearsal.finish(
+        lambda out: centers.RunningCenters(spark, out, 5), "point_arrivals", pieces
+    )
     assert rows(job.result(), "x", "y", "radius_bound") == [(-1e9, 1e9, 0), (0, 0, 0), (1e-9, 0, 0)]
 
 
 def test_the_sketch_is_bounded_and_ignores_order_and_split(spark):
-    spiral = spark.range(20_000, numPartitions=40).selectExpr("id", "id * cos(id) AS x", "id * sin(id) AS y")
+    spiral = spark.range(20_000, numPartitions=40).selectExpr(
+        "id", "id * cos(id) AS x", "id * sin(id) AS y"
+    )
     stepwise = empty = small_frame(spark, [], sketch.SKETCH)
     for part in ("id >= 15000", "id < 50", "id BETWEEN 50 AND 14999"):
         stepwise = sketch.extend_sketch(stepwise, spiral.where(part).coalesce(2), 1)
@@ -240,7 +284,9 @@ def test_the_sketch_is_bounded_and_ignores_order_and_split(spark):
 def test_landing_numbers_each_line_once(spark, rehearsal):
     job = rehearsal.finish(lambda out: intake.ItemLanding(spark, out), "item_lines", LINE_PIECES)
     assert rows(job.result()) == LANDED
-    assert rows(job.rejected()) == [(12, "oops", "not_integer"), (20, "007", "replayed_or_late"), (40, None, "blank")]
+    assert rows(job.rejected()) == [
+        (12, "oops", "not_integer"), (20, "007", "replayed_or_late"), (40, None, "blank")
+    ]
 
 
 def test_the_first_items_end_inside_a_batch(spark, rehearsal):
@@ -249,7 +295,9 @@ def test_the_first_items_end_inside_a_batch(spark, rehearsal):
         next(jobs).result()
     *_, job = jobs
     assert rows(job.items()) == LANDED[:5]
-    assert rows(job.result()) == [(minute(0), 2, 2, 2, 11, 7), (minute(1), 1, 1, 3, 20, 7), (minute(2), 3, 2, 5, 30, 9)]
+    assert rows(job.result()) == [
+        (minute(0), 2, 2, 2, 11, 7), (minute(1), 1, 1, 3, 20, 7), (minute(2), 3, 2, 5, 30, 9)
+    ]
     assert rows(job.rejected(), "line_id") == [(12,)]
 
 
@@ -257,7 +305,9 @@ def test_strict_mode_fails_only_on_lines_before_the_cut(spark, rehearsal, tmp_pa
     stream = rehearsal.deliver("item_lines", LINE_PIECES[0])
     with pytest.raises(PySparkException, match="bad line .*oops"):
         frequent_items_report(stream, str(tmp_path / "three"), 3, 0.5, 0.1, 0.1, strict=True)
-    assert rows(frequent_items_report(stream, str(tmp_path / "two"), 2, 0.5, 0.1, 0.1, strict=True)) == [
+    assert rows(
+        frequent_items_report(stream, str(tmp_path / "two"), 2, 0.5, 0.1, 0.1, strict=True)
+    ) == [
         ("exact", None, None, 2, 0),
         *[(method, item, False, 2, 2) for method in ("reservoir", "sticky") for item in (5, 7)],
     ]
@@ -272,7 +322,9 @@ def test_the_report_keeps_each_methods_promise(spark, tables):
     sizes = {row[0]: row[3] for row in report}
     listed = {method: {row[1] for row in report if row[0] == method} for method in sizes}
     assert all(row[2:] == (row[1] in truth, sizes[row[0]], len(listed[row[0]])) for row in report)
-    assert listed["exact"] == truth <= listed["sticky"] <= {i for i in counts if counts[i] >= 0.01 * n}
+    assert listed["exact"] == truth <= listed["sticky"] <= {
+        i for i in counts if counts[i] >= 0.01 * n
+    }
     assert listed["reservoir"] <= set(counts)
     assert (sizes["exact"], sizes["reservoir"]) == (len(counts), 50)
     assert sizes["sticky"] <= 1.2 * batch_queries.GOAL.rate
@@ -281,19 +333,49 @@ def test_the_report_keeps_each_methods_promise(spark, tables):
 def test_a_live_text_stream_is_followed_until_n_items_have_come(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    for age, (name, text) in enumerate({"z": "1\n1\nnoise\n2\n", "a": "1\n2\n2\n2\n2\n2\n2\n2\n"}.items()):
+    for age, (name, text) in enumerate(
+        {"z": "1\n1\nnoise\n2\n", "a": "1\n2\n2\n2\n2\n2\n2\n2\n"}.items()
+    ):
         (inbox / name).write_text(text)
         os.utime(inbox / name, (1e9 + age, 1e9 + age))
     lines, goal = read_item_stream(spark, "text", path=str(inbox)), StickyGoal(0.5, 0.05, 0.1)
     job = FrequentItemsReport(spark, str(tmp_path / "enough"), 5, goal)
     job.follow(lines, timeout=120)
-    assert rows(job.result().where("method != 'reservoir'")) == [("exact", 1, True, 2, 1), ("sticky", 1, True, 2, 1)]
+    assert rows(job.result().where("method != 'reservoir'")) == [
+        ("exact", 1, True, 2, 1), ("sticky", 1, True, 2, 1)
+    ]
     assert rows(job.rejected()) == [(3, "noise", "not_integer")]
     with pytest.raises(TimeoutError):
         FrequentItemsReport(spark, str(tmp_path / "short"), 50, goal).follow(lines, timeout=0.5)
     assert not spark.streams.active
 
 
+def test_the_socket_job_continues_its_count_on_a_new_connection(spark, tmp_path, monkeypatch):
+    """Text files stand in for the two connections, so that the test needs no server."""
+    real = read_item_stream(spark, "socket", host="localhost", port=9)
+
+    def connect(session, format, host, port):
+        lines = session.readStream.text(str(tmp_path / str(port)))
+        stand_in = lines.selectExpr("0 AS origin", "value AS raw_line")
+        assert (format, stand_in.dtypes) == ("socket", real.dtypes)
+        return stand_in
+
+    def hang_up_when_idle(job, query, timeout):
+        query.processAllAvailable()
+        query.stop()
+
+    for port, text in ((1, "4\n5\n"), (2, "4\n5\n5\n5\n")):
+        (tmp_path / str(port)).mkdir()
+        (tmp_path / str(port) / "lines").write_text(text)
+    monkeypatch.setattr(report_job, "read_item_stream", connect)
+    arguments = str(tmp_path / "out"), 3, 0.5, 0.1, 0.1
+    with monkeypatch.context() as patch, pytest.raises(EOFError, match="after 2 of 3"):
+        patch.setattr(FrequentItemsReport, "_wait_for", hang_up_when_idle)
+        report_job.frequent_items_from_socket(spark, "localhost", 1, *arguments)
+    report = report_job.frequent_items_from_socket(spark, "localhost", 2, *arguments, timeout=120)
+    assert rows(report.where("method = 'exact'")) == [("exact", 4, True, 2, 1)]
+
+
 def test_histogram_deliveries_count_once_in_any_order(spark, tmp_path, monkeypatch, either_size):
     first, second = (table_frame(spark, "item_lines", piece) for piece in LINE_PIECES[:2])
     histogram = StoredHistogram(spark, str(tmp_path))

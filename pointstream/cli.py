@@ -14,10 +14,15 @@ _ROWS_SHOWN = 1_000
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+    parser = _parser()
+    arguments = vars(parser.parse_args(argv))
     run = arguments.pop("run")
     spark = SparkSession.builder.appName("pointstream").getOrCreate()
-    run(spark, **arguments).show(_ROWS_SHOWN, truncate=False)
+    try:
+        result = run(spark, **arguments)
+    except (ValueError, EOFError, TimeoutError) as problem:
+        parser.exit(1, f"{parser.prog}: {problem}\n")
+    result.show(_ROWS_SHOWN, truncate=False)
 
 
 def _outliers(spark: SparkSession, **arguments) -> DataFrame:

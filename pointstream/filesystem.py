@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,9 @@ class Files:
     def _path(self, name: str):
         return self._to_path(f"{self.root}/{name}")
 
+    def root_is_file(self) -> bool:
+        return self._system.isFile(self._to_path(self.root))
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
@@ -21,9 +26,12 @@ class Files:
         """Whether anything matches a glob pattern."""
         return len(self._system.globStatus(self._path(pattern)) or ()) > 0
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name that sorts last among those matching a glob pattern."""
-        found = self._system.globStatus(self._path(pattern)) or ()
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The name that sorts last among those in a folder that match a glob pattern."""
+        if not self.exists(folder):
+            return None
+        literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", f"{self.root}/{folder}")
+        found = self._system.globStatus(self._to_path(f"{literal}/{pattern}"))
         return found[len(found) - 1].getPath().getName() if len(found) else None
 
     def make_folder(self, name: str) -> None:

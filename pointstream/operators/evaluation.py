@@ -14,6 +14,7 @@ from pointstream.operators.sticky import StickyGoal
 from pointstream.plans.checkpoints import materialize_counted
 from pointstream.plans.joins import lookup_join, union_all
 from pointstream.plans.ranking import top_rows
+from pointstream.plans.small_frames import pinned
 
 
 def compare_methods(
@@ -38,8 +39,9 @@ def compare_methods(
         )
         for method, (rows, size, reported) in structures.items()
     )
+    answers = pinned(answers)
     return (
-        answers.selectExpr("*", "max(if(method = 'exact', listed, NULL)) OVER () AS truth")
+        answers.withColumn("truth", answers.where("method = 'exact'").select("listed").scalar())
         .selectExpr("*", "explode_outer(listed) AS item")
         .selectExpr(
             "method",

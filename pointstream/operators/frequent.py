@@ -71,14 +71,9 @@ def frequent_candidates(
         max_heavy = None if by else math.ceil(1 / phi)
     n_buckets = f"ceil(least({_BUCKETS_PER_FREQUENT_KEY} / {double(phi)}, {_MAX_BUCKETS}))"
     bucketed = rows.selectExpr("*", f"pmod(xxhash64({', '.join(keys)}), {n_buckets}) AS _bucket")
-    # The window sees one row per bucket, however many rows a group has.
-    heavy = (
-        bucketed.groupBy(*by, "_bucket")
-        .agg(F.expr(f"sum({weight}) AS size"))
-        .withColumn("n_items", F.sum("size").over(Window.partitionBy(*by)))
-        .where(f"size / n_items > {double(phi)}")
-        .drop("size")
-    )
+    sizes = bucketed.groupBy(*by, "_bucket").agg(F.expr(f"sum({weight}) AS size"))
+    total = F.sum("size").over(Window.partitionBy(*by)) if by else sizes.agg(F.sum("size")).scalar()
+    heavy = sizes.withColumn("n_items", total).where(f"size / n_items > {double(phi)}").drop("size")
     return lookup_join(bucketed, heavy, [*by, "_bucket"], rows=max_heavy).drop("_bucket")
 
 

@@ -33,7 +33,7 @@ def reservoir_sample(items: DataFrame, phi: float, seed: int) -> DataFrame:
     """``seq, item`` of ceil(1/phi) occurrences, or of all if there are fewer."""
     m, drawn = reservoir_size(phi), _with_priority(items.select("seq", "item"), seed)
     if m > _SMALL_SAMPLE:
-        highest = _octaves_needed(drawn, m).agg(F.max("octave")).scalar()
+        highest = _last_octave(drawn, m).select("last_octave").scalar()
         drawn = drawn.where(F.col("octave") <= highest)
     return drawn.orderBy(*_LOWEST_FIRST).limit(m).select("seq", "item")
 
@@ -60,7 +60,8 @@ def channel_reservoirs(items: DataFrame, m: int, seed: int) -> DataFrame:
     drawn = _with_priority(named, seed)
     lowest_first = Window.partitionBy("channel").orderBy(*_LOWEST_FIRST)
     return (
-        lookup_join(drawn, _octaves_needed(drawn, m, ["channel"]), ["channel", "octave"])
+        lookup_join(drawn, _last_octave(drawn, m, ["channel"]), ["channel"])
+        .where("octave <= last_octave")
         .withColumn("rank", F.row_number().over(lowest_first))
         .where(f"rank <= {m}")
         .selectExpr("seq", "channel_id", "item", "n_items AS channel_length", "priority")
@@ -82,17 +83,21 @@ def _with_priority(items: DataFrame, seed: int) -> DataFrame:
     return drawn.selectExpr("*", "floor(log2(greatest(priority, 1e-30D))) AS octave")
 
 
-def _octaves_needed(drawn: DataFrame, m: int, by: Sequence[str] = ()) -> DataFrame:
-    """The lowest octaves of priority that together hold ``m`` of a group's ``n_items`` rows.
+def _last_octave(drawn: DataFrame, m: int, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's ``n_items``, and the ``last_octave`` of priority that its sample reaches into.
 
-    There are only some fifty octaves, and those needed hold about ``2 * m`` rows at most. So just
-    that many rows have to be sorted, however long the group is.
+    There are only some fifty octaves, and those up to the last hold about ``2 * m`` rows at most.
+    So just that many rows have to be sorted, however long the group is.
     """
-    group = Window.partitionBy(*by)
+    climb = f"""aggregate(
+        sort_array(collect_list(struct(octave, size))),
+        struct(0L AS octave, 0L AS size),
+        (below, next) -> if(below.size < {m},
+                            struct(next.octave AS octave, below.size + next.size AS size),
+                            below))"""
     return (
         drawn.groupBy(*by, "octave")
         .agg(F.expr("count(*) AS size"))
-        .withColumn("n_items", F.sum("size").over(group))
-        .withColumn("reached", F.sum("size").over(group.orderBy("octave")))
-        .where(f"reached - size < {m}")
+        .groupBy(*by)
+        .agg(F.expr("sum(size) AS n_items"), F.expr(f"{climb}.octave AS last_octave"))
     )

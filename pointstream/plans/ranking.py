@@ -23,8 +23,7 @@ def top_rows(df: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> Dat
     """The first ``k`` rows of each ``by`` group, with their ``rank`` from 1.
 
     Spark trims every group to ``k`` rows before the shuffle when ``k`` is small. For a larger
-    ``k`` the groups are first trimmed in salted lanes, to the same effect. Without groups, only
-    the ``k`` rows that remain after a limit are ranked.
+    ``k`` the groups are first trimmed in salted lanes, to the same effect.
     """
 
     def ranked(rows: DataFrame, *group: Column | str) -> DataFrame:
@@ -32,8 +31,9 @@ def top_rows(df: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> Dat
         return rows.withColumn("rank", number).where(f"rank <= {k}")
 
     if not by:
-        df = df.orderBy(*order).limit(k)
-    elif k > int(df.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        top = df.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+        return top.selectExpr("*", "monotonically_increasing_id() + 1 AS rank")
+    if k > int(df.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
         lane = F.pmod(F.xxhash64(*df.columns), F.lit(shuffle_partitions(df)))
         df = ranked(df, *by, lane).drop("rank")
     return ranked(df, *by).withColumn("rank", F.expr("bigint(rank)"))

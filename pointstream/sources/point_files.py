@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pointstream.filesystem import Files
 from pointstream.functions import parsing
 from pointstream.plans.checkpoints import materialize_measured
-from pointstream.sources.store import Table, current_folders
+from pointstream.sources.store import Table, current_version
 
 REJECTED_LINES = Table("rejected", "file_name string, raw_line string, reason string")
 
@@ -30,11 +30,15 @@ class PointFiles(NamedTuple):
 def read_point_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """``file_name, raw_line`` for every line, as a table or as a stream of new files."""
     reader = spark.readStream if streaming else spark.read
-    if Files(spark, path).matches("file_name=*"):
+    path = current_version(spark, path)
+    files = Files(spark, path)
+    if files.matches("file_name=*"):
         lines = reader.schema("value string, file_name string").text(path)
         name = "coalesce(file_name, '')"
     else:
-        lines = reader.text(path if streaming else current_folders(spark, path))
+        # A stream cannot watch a single file, but it can watch a pattern that matches only that.
+        only_it = f"{path[:-1]}[{path[-1]}]"
+        lines = reader.text(only_it if streaming and files.root_is_file() else path)
         name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
     return lines.selectExpr(f"{name} AS file_name", "value AS raw_line")
 

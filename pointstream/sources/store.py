@@ -185,14 +185,16 @@ class TableStore:
         return f"{_COMMITS}/{self._commit_no:012d}.json"
 
     def _newest_commit_file(self) -> str | None:
-        name = self._files.last_match(f"{_COMMITS}/*.json")
+        name = self._files.last_name(_COMMITS, "*.json")
         return name and f"{_COMMITS}/{name}"
 
     def _in_use(self) -> set[str]:
         return {self._commit_file()}.union(*self._parts.values())
 
 
-def current_folders(spark: SparkSession, path: str) -> list[str]:
-    """The current version of ``<store>/<table>``; any other path stands for itself."""
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of ``<store>/<table>``, for a table that is replaced whole; or else ``path``."""
     parent, _, name = path.rstrip("/").rpartition("/")
-    return TableStore(spark, parent or ".").folders(name) or [path]
+    is_root = parent.endswith(":/")
+    folders = [] if is_root else TableStore(spark, parent or ".").folders(name)
+    return folders[0] if len(folders) == 1 else path

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pointstream.arguments import require_at_least, require_epsilon, require_phi
 from pointstream.functions.literals import double
 from pointstream.operators import frequent, reservoir, sticky
-from pointstream.plans.checkpoints import materialize_counted
+from pointstream.plans.checkpoints import materialize_counted, materialize_measured
+from pointstream.plans.concurrency import side_by_side
 from pointstream.plans.joins import lookup_join
 from pointstream.plans.ranking import top_rows
 from pointstream.sources.store import Table
@@ -103,13 +104,18 @@ class OpenEndedFrequentItems(ItemJob):
         n = self.store.facts["n_items"] = self.store.facts.get("n_items", 0) + batch.count()
         added = self.store.read(COUNTERS).union(batch.selectExpr("item", "1L"))
         totals = added.groupBy("item").agg(F.expr("sum(est_cnt) AS total"))
-        overflow = f"max(if(rank > {self.capacity}, total, 0)) OVER ()"
-        lowered = top_rows(totals, [F.desc("total"), "item"], self.capacity + 1).selectExpr(
-            "item", f"total - {overflow} AS est_cnt"
+        largest, seen = materialize_measured(
+            top_rows(totals, [F.desc("total"), "item"], self.capacity + 1),
+            overflow=f"coalesce(max(if(rank > {self.capacity}, total, 0)), 0)",
         )
-        counters = self.store.replace(COUNTERS, lowered.where("est_cnt > 0"))
+        counters = largest.selectExpr("item", f"total - {seen['overflow']} AS est_cnt")
+        counters = counters.where("est_cnt > 0")
         reported = counters.where(f"est_cnt >= {double(self.min_share * n)}")
-        self.store.replace(FREQUENT, reported.selectExpr("*", f"{n}L AS n_items"))
+        side_by_side(
+            self.store.spark,
+            lambda: self.store.replace(COUNTERS, counters),
+            lambda: self.store.replace(FREQUENT, reported.selectExpr("*", f"{n}L AS n_items")),
+        )
 
     def result(self) -> DataFrame:
         return self.store.read(FREQUENT)

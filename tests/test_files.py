@@ -138,6 +138,17 @@ def test_split_files_round_trip_and_a_rerun_replaces_them(spark, folder, tmp_pat
         assert rows(point_files.read_points_csv(spark, f"{out}/{name}"), "x", "y") == expected
 
 
+def test_the_loader_takes_one_file_a_pattern_or_a_split_folder(spark, folder, tmp_path):
+    jobs.split_outlier_files(spark, f"{tmp_path}/i*/*.csv", str(tmp_path / "split"), 1.0, 5)
+    sizes = {
+        folder / "rest.csv": len(POINTS) - 100,
+        folder / "a*": 100,
+        tmp_path / "split" / "outliers": len(brute_force.outliers(POINTS, 1.0, 5)),
+    }
+    for index, (path, size) in enumerate(sizes.items()):
+        assert jobs.load_point_files(spark, str(path), f"{tmp_path}/out{index}").count() == size
+
+
 def test_outlier_report_ignores_partitions_and_can_skip_the_exact_part(spark, folder, tmp_path):
     def report(**options):
         return rows(outlier_report.outlier_report(spark, str(folder), out, 1.0, 5, 3, **options))
@@ -196,3 +207,9 @@ def test_command_line(spark, tmp_path, capsys):
         ["kcenter", str(tmp_path / "points.csv"), "5", "1", "1", "--out", str(tmp_path / "out")]
     )
     assert f"|3       |{math.sqrt(34)}|3     |0 " in capsys.readouterr().out
+
+
+def test_command_line_explains_a_refusal(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["frequent", str(tmp_path), "9", "0.1", "0.2", "0.1", "--out", str(tmp_path)])
+    assert "epsilon must be above 0 and below phi" in capsys.readouterr().err

@@ -2,9 +2,12 @@
 
 import math
 
+# Much below this, the square of a distance can no longer be told from zero.
+MIN_DISTANCE = 1e-150
+
 
 def require_distance(value: float, name: str = "d") -> None:
-    if not 0 < value < math.inf:
+    if not MIN_DISTANCE <= value < math.inf:
         raise ValueError(f"{name} must be a positive, finite distance, got {value}")
 
 

@@ -7,9 +7,9 @@ exactly on the boundary.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pointstream.arguments import require_distance
+from pointstream.arguments import MIN_DISTANCE, require_distance
 from pointstream.functions.literals import Parameter, double
 
 MAX_COORDINATE = 1e9
@@ -18,7 +18,6 @@ MAX_COORDINATE = 1e9
 CELLS_PER_DISTANCE = 2.8284271247461903
 
 _LARGEST_EXACT_INDEX = 2.0**51
-_SMALLEST_SQUARABLE = 1e-150
 
 
 def in_plane(x: str = "x", y: str = "y") -> str:
@@ -60,15 +59,14 @@ BOUNDING_BOX = ("min(x) AS min_x", "max(x) AS max_x", "min(y) AS min_y", "max(y)
 class Ball:
     """A closed ball around each point, and the square buckets that make it an equi-join.
 
-    The fields are SQL. A bucket is at least as wide as the ball, which therefore touches four
-    buckets, or up to nine when its rim lies exactly on their borders.
+    The fields are SQL. A bucket is a little wider than the ball, which so touches four at most.
     """
 
     radius: str
     squared: str
     bucket_side: str
 
-    MAX_BUCKETS = 9
+    MAX_BUCKETS = 4
 
     @classmethod
     def of(cls, d: Parameter | Ball) -> Ball:
@@ -76,13 +74,16 @@ class Ball:
             return d
         if not isinstance(d, str):
             require_distance(d)
-        return cls(double(d), f"({double(d)} * {double(d)})", f"(2 * {double(d)})")
+        return cls(double(d), f"({double(d)} * {double(d)})", f"(2.01D * {double(d)})")
 
     @classmethod
     def from_squared(cls, squared: float) -> Ball:
         """The ball whose squared radius is given exactly; zero leaves only coinciding points."""
-        radius = math.sqrt(squared)
-        return cls(double(radius), double(squared), double(2 * max(radius, _SMALLEST_SQUARABLE)))
+        return replace(cls.of(max(math.sqrt(squared), MIN_DISTANCE)), squared=double(squared))
+
+    def with_finer_buckets(self, cuts: int) -> Ball:
+        """Buckets cut ``cuts`` ways per axis; the ball touches up to (cuts + 1)**2 of them."""
+        return replace(self, bucket_side=f"({self.bucket_side} / {cuts})")
 
     def bucket(self, coordinate: str) -> str:
         return f"floor(({coordinate}) / {self.bucket_side})"
@@ -93,6 +94,11 @@ class Ball:
         low, high = self.bucket(f"{coordinate} - {reach}"), self.bucket(f"{coordinate} + {reach}")
         return f"sequence({low}, {high})"
 
+    def resolves(self, coordinate: str) -> str:
+        """Whether rounding near this coordinate stays far below a hundredth of the radius."""
+        is_real = f"{self.radius} > {double(MIN_DISTANCE)}"
+        return f"({is_real} AND abs({coordinate}) < {self.radius} * {double(2.0**42)})"
+
     def clique(self, coordinate: str) -> str:
         """A key along one axis such that points that agree on both axes are all neighbors.
 
@@ -100,5 +106,5 @@ class Ball:
         Coordinates too large for that margin are their own key.
         """
         side = f"(0.7D * {self.radius})"
-        precise = f"abs({coordinate}) < {side} * {double(2.0**44)}"
-        return f"if({precise}, floor({coordinate} / {side}) * {side}, {coordinate})"
+        corner = f"floor({coordinate} / {side}) * {side}"
+        return f"if({self.resolves(coordinate)}, {corner}, {coordinate})"

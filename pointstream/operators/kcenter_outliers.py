@@ -48,9 +48,9 @@ def kcenter_exact_outliers(
     points: DataFrame, m: int, k: int, n_groups: int | None = None
 ) -> DataFrame:
     """The exact outliers at the two-round radius, with ``n_neighbors`` and that ``radius``."""
-    squared = kcenter.squared_radius(points, kcenter.kcenter_centers(points, k, n_groups))
-    ball = Ball.from_squared(squared or 0.0)
-    return exact_outliers(points, ball, m).selectExpr("*", f"{ball.radius} AS radius")
+    squared = kcenter.squared_radius(points, kcenter.kcenter_centers(points, k, n_groups)) or 0.0
+    outliers = exact_outliers(points, Ball.from_squared(squared), m)
+    return outliers.withColumn("radius", F.lit(math.sqrt(squared)))
 
 
 def kcenter_without_outliers(points: DataFrame, d: float, m: int, k: int) -> DataFrame:

@@ -4,7 +4,6 @@ Up to ``MAX_SHIPPED_CENTERS`` centers travel with the tasks, and the points are
 nor compared with every center. More centers than that are matched by a distance join.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -23,9 +22,7 @@ from pointstream.plans.checkpoints import materialize, materialize_counted, mate
 from pointstream.plans.joins import salted_join, union_all
 
 MAX_SHIPPED_CENTERS = 50_000
-
-_CENTERS_PER_PATCH = 2
-_POINTS_PER_PATCH = 100
+_DISTANCES_PER_PATCH = 32_000
 
 
 class _Layout(NamedTuple):
@@ -83,13 +80,20 @@ def _assign(
 
 
 def _nearest(x: np.ndarray, y: np.ndarray, layout: _Layout) -> tuple[np.ndarray, np.ndarray]:
-    """Compare each patch of points only with the centers that can be nearest to one of them."""
+    """Halve the points into patches, keeping for each only the centers that can win in it."""
     ids, dist_sq = np.empty(len(x), dtype=np.int64), np.empty(len(x))
-    for rows in _patches(x, y, len(layout.ids)):
-        near_x, far_x = _squared_gaps(x[rows], layout.x)
-        near_y, far_y = _squared_gaps(y[rows], layout.y)
-        rivals = np.flatnonzero(near_x + near_y <= (far_x + far_y).min())
-        dx, dy = x[rows, None] - layout.x[rivals], y[rows, None] - layout.y[rivals]
+    patches = [(np.arange(len(x)), np.arange(len(layout.ids)))]
+    while patches:
+        rows, rivals = patches.pop()
+        patch_x, patch_y = x[rows], y[rows]
+        near_x, far_x = _squared_gaps(patch_x, layout.x[rivals])
+        near_y, far_y = _squared_gaps(patch_y, layout.y[rivals])
+        rivals = rivals[near_x + near_y <= (far_x + far_y).min()]
+        if len(rows) * len(rivals) > _DISTANCES_PER_PATCH and (half := len(rows) // 2):
+            rows = rows[np.argpartition(max(patch_x, patch_y, key=np.ptp), half)]
+            patches += [(rows[:half], rivals), (rows[half:], rivals)]
+            continue
+        dx, dy = patch_x[:, None] - layout.x[rivals], patch_y[:, None] - layout.y[rivals]
         distances = dx * dx + dy * dy
         winner = distances.argmin(axis=1)
         ids[rows] = layout.ids[rivals[winner]]
@@ -97,13 +101,6 @@ def _nearest(x: np.ndarray, y: np.ndarray, layout: _Layout) -> tuple[np.ndarray,
     return ids, dist_sq
 
 
-def _patches(x: np.ndarray, y: np.ndarray, n_centers: int) -> Iterator[np.ndarray]:
-    """Cut the points into equally full vertical strips, and each strip into compact patches."""
-    cuts = max(1, math.isqrt(min(n_centers // _CENTERS_PER_PATCH, len(x) // _POINTS_PER_PATCH)))
-    for strip in np.array_split(np.argsort(x), cuts):
-        yield from np.array_split(strip[np.argsort(y[strip])], cuts)
-
-
 def _squared_gaps(patch: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Along one axis, each center's least and greatest squared offset from the patch."""
     below, above = patch.min() - centers, centers - patch.max()

@@ -18,6 +18,9 @@ from pointstream.plans.ranking import top_rows
 BUCKET = ("bucket_i", "bucket_j")
 DISTANCE_SQ = squared_length("x - near_x", "y - near_y")
 
+# So few probes can afford to visit many small buckets, which fit their balls more tightly.
+_FEW_PROBES = 2_000
+
 
 def locations(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct ``x, y`` of a point set with their ``weight``, the number of points there."""
@@ -53,6 +56,8 @@ def near_pairs(
     and small, and then the other side is not shuffled at all.
     """
     ball, keys = Ball.of(d), [*by, *BUCKET]
+    if n_probes is not None and n_probes <= _FEW_PROBES:
+        ball = ball.with_finer_buckets(5)
     renamed = [f"{name} AS near_{name}" for name in targets.columns if name not in by]
     visits = with_touched_buckets(probes, ball)
     residents = with_bucket(targets, ball).selectExpr(*keys, *renamed)

@@ -24,10 +24,11 @@ from pointstream.operators.proximity import near_pairs
 from pointstream.plans import curve
 from pointstream.plans.batches import batched_by_rows, chunks
 from pointstream.plans.checkpoints import materialize_measured
+from pointstream.plans.joins import can_broadcast, union_all
 from pointstream.plans.ranking import top_rows
 
-POINTS_PER_CHUNK = 200_000
-_PROBES_PER_SLICE = 4_000
+POINTS_PER_CHUNK = 400_000
+_PROBES_PER_SLICE = 1_000
 _FANOUT = 8
 _PLANE_DIAMETER_SQ = 8 * MAX_COORDINATE**2
 _SCORED = "point_id bigint, x double, y double, weight bigint, bound_sq double, clearance double"
@@ -47,14 +48,13 @@ def distance_scores(points: DataFrame, m: int) -> DataFrame:
         local.selectExpr("*", f"if(bound_sq > clearance * clearance, {_LEVEL}, NULL) AS level"),
         n_points="count(*)",
         n_open="count(level)",
-        levels="collect_set(level)",
     )
     if seen["n_points"] <= m:
         return scored.selectExpr("point_id", "double(NULL) AS score")
     settled = scored.where("level IS NULL").selectExpr("point_id", "sqrt(bound_sq) AS score")
     if not seen["n_open"]:
         return settled
-    return settled.union(_score_across_borders(scored, seen["levels"], seen["n_open"], m))
+    return settled.union(_score_across_borders(scored, m))
 
 
 def choose_outlier_distance(points: DataFrame, m: int, shares: Sequence[float]) -> DataFrame:
@@ -69,17 +69,16 @@ def choose_outlier_distance(points: DataFrame, m: int, shares: Sequence[float])
     )
 
 
-def _score_across_borders(scored: DataFrame, levels: list[int], n_open: int, m: int) -> DataFrame:
-    probes = scored.where("level IS NOT NULL").select("point_id", "x", "y", "bound_sq", "level")
-    each_level = f"explode(array({', '.join(map(str, levels))})) AS level"
-    targets = (
-        scored.where("weight > 0")
-        .selectExpr("x", "y", "weight", "clearance", each_level)
-        .where(f"clearance <= {_BOUND.bucket_side}")
-        .drop("clearance")
-    )
-    pairs = near_pairs(probes, targets, _BOUND, ["level"], n_probes=n_open)
-    pairs = pairs.select("point_id", "dist_sq", "near_weight")
+def _score_across_borders(scored: DataFrame, m: int) -> DataFrame:
+    # Coarse levels need nearly all points but have few probes, so those are broadcast.
+    level_sizes = dict(scored.where("level IS NOT NULL").groupBy("level").count().collect())
+    rare, n_rare = [], 0
+    for level in sorted(level_sizes, reverse=True):
+        if can_broadcast((n_rare + level_sizes[level]) * Ball.MAX_BUCKETS):
+            rare.append(level)
+            n_rare += level_sizes.pop(level)
+    searches = [(rare, n_rare), (list(level_sizes), None)]
+    pairs = union_all(_within_bounds(scored, levels, size) for levels, size in searches if levels)
     nearest = top_rows(pairs, ["dist_sq"], m + 1, ["point_id"])
     outward = Window.partitionBy("point_id").orderBy("dist_sq")
     return (
@@ -90,6 +89,19 @@ def _score_across_borders(scored: DataFrame, levels: list[int], n_open: int, m:
     )
 
 
+def _within_bounds(scored: DataFrame, levels: list[int], n_probes: int | None) -> DataFrame:
+    listed = ", ".join(map(str, levels))
+    probes = scored.where(f"level IN ({listed})").select("point_id", "x", "y", "bound_sq", "level")
+    targets = (
+        scored.where("weight > 0")
+        .selectExpr("x", "y", "weight", "clearance", f"explode(array({listed})) AS level")
+        .where(f"clearance <= {_BOUND.bucket_side}")
+        .drop("clearance")
+    )
+    pairs = near_pairs(probes, targets, _BOUND, ["level"], n_probes=n_probes)
+    return pairs.select("point_id", "dist_sq", "near_weight")
+
+
 def _score_locally(
     batches: Iterator[pd.DataFrame], m: int, chunk_size: int
 ) -> Iterator[pd.DataFrame]:
@@ -119,20 +131,33 @@ def _squared_scores(x: np.ndarray, y: np.ndarray, weight: np.ndarray, m: int) ->
     for rows in np.split(needy, range(_PROBES_PER_SLICE, len(needy), _PROBES_PER_SLICE)):
         dx, dy = beside_x[rows] - x[rows, None], beside_y[rows] - y[rows, None]
         scores[rows] = np.sort(dx * dx + dy * dy, axis=1)[:, m]
-        probe, node = rows, np.zeros_like(rows)
-        for min_x, max_x, min_y, max_y in boxes:
-            dx = np.clip(x[probe, None], min_x[node], max_x[node]) - x[probe, None]
-            dy = np.clip(y[probe, None], min_y[node], max_y[node]) - y[probe, None]
-            gap_sq = dx * dx + dy * dy
-            pair, child = np.nonzero(gap_sq <= scores[probe, None])
-            probe, node, gap_sq = probe[pair], node[pair] * _FANOUT + child, gap_sq[pair, child]
-        outward = np.lexsort((gap_sq, probe))
-        reached = np.concatenate([[0], np.cumsum(weight[node[outward]])])
-        last = reached.searchsorted(reached[probe.searchsorted(rows)] + m + 1) - 1
-        scores[rows] = gap_sq[outward[last]]
+        probe, near, dist_sq = _descend(boxes, x[rows], y[rows], scores[rows])
+        outward = np.lexsort((dist_sq, probe))
+        reached = np.concatenate([[0], np.cumsum(weight[near[outward]])])
+        before = reached[probe.searchsorted(np.arange(len(rows)))]
+        scores[rows] = dist_sq[outward[reached.searchsorted(before + m + 1) - 1]]
     return scores
 
 
+def _descend(
+    boxes: list[list[np.ndarray]], x: np.ndarray, y: np.ndarray, bound_sq: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each probe, in order, with each location inside its bound and their squared distance."""
+
+    def squared_gaps(values: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        values = values[probe].repeat(_FANOUT)
+        low, high = lows.take(node, axis=0).ravel(), highs.take(node, axis=0).ravel()
+        return (np.minimum(np.maximum(values, low), high) - values) ** 2
+
+    probe, node = np.arange(len(x)), np.zeros(len(x), dtype=np.int64)
+    for min_x, max_x, min_y, max_y in boxes:
+        gap_sq = squared_gaps(x, min_x, max_x) + squared_gaps(y, min_y, max_y)
+        kept = np.flatnonzero(gap_sq <= bound_sq[probe].repeat(_FANOUT))
+        parent = kept // _FANOUT
+        probe, node = probe[parent], node[parent] * _FANOUT + kept % _FANOUT
+    return probe, node, gap_sq[kept]
+
+
 def _nested_boxes(x: np.ndarray, y: np.ndarray) -> list[list[np.ndarray]]:
     """Bounding boxes of ever shorter runs of the points, down to the points themselves."""
     levels, edges = [], [x, x, y, y]

@@ -16,14 +16,14 @@ from pointstream.plans.tiles import Kernel, Lattice, Tiling
 
 REACH = 3
 
-# Below this many cells from the origin, rounding moves a point by less than 1% of a cell.
-_PRECISE_CELLS = 2.0**44
+# Cells farther out than this are lumped together, so that their indices cannot overflow.
+_OUTERMOST_CELL = 2.0**45
 
 
 def point_tiling(ball: Ball, by: Sequence[str] = (), bits: int = 6, hops: int = 1) -> Tiling:
     """Tiles whose margin holds everything that ``hops`` steps from neighbor to neighbor reach."""
-    limit = double(2 * _PRECISE_CELLS)
-    i, j = (f"floor(least(greatest({a} / {_side(ball)}, -{limit}), {limit}))" for a in "xy")
+    side, limit = f"(0.35D * {ball.radius})", double(_OUTERMOST_CELL)
+    i, j = (f"floor(least(greatest({axis} / {side}, -{limit}), {limit}))" for axis in "xy")
     return Tiling((i, j), bits, REACH * hops, by)
 
 
@@ -31,8 +31,8 @@ def apply_to_tiles(
     tiling: Tiling, copies: DataFrame, ball: Ball, kernel: Kernel, added: Sequence[str]
 ) -> DataFrame:
     """Run a kernel that uses ``TiledLocations``."""
-    precise = f"greatest(abs(x), abs(y)) < {double(_PRECISE_CELLS)} * {_side(ball)}"
-    inputs = [f"{ball.squared} AS _limit_sq", f"{precise} AND {ball.squared} > 1e-300D AS _precise"]
+    precise = f"{ball.resolves('x')} AND {ball.resolves('y')}"
+    inputs = [f"{ball.squared} AS _limit_sq", f"{precise} AS _precise"]
     return tiling.apply(copies, kernel, added, inputs)
 
 
@@ -81,7 +81,3 @@ class TiledLocations:
 
     def _if_precise(self, sums: np.ndarray) -> np.ndarray:
         return np.where(self.column("_precise"), sums, self.weight)
-
-
-def _side(ball: Ball) -> str:
-    return f"(0.175D * {ball.bucket_side})"

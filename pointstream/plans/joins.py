@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pointstream.plans.checkpoints import materialize_counted
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SALT = 20_000
 

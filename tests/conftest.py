@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from pointstream.operators import density, outliers
 from pointstream.plans import joins
 
 # JVM options that suit thousands of tiny jobs.
@@ -59,6 +60,16 @@ def either_size(request):
         request.getfixturevalue("as_if_huge")
 
 
+@pytest.fixture(params=[None, 200, 1], ids=["ordinary", "mixed", "crowded"])
+def any_density(request, monkeypatch):
+    """Also run with limits so low that the fullest tile, or every tile, is too large for a task."""
+    if request.param:
+        request.getfixturevalue("as_if_huge")
+        monkeypatch.setattr(outliers, "MAX_TILE_POINTS", request.param)
+        monkeypatch.setattr(density, "MAX_TILE_POINTS", request.param)
+        monkeypatch.setattr(density, "MAX_BOX_LOCATIONS", 12)
+
+
 @pytest.fixture
 def small_batches(spark):
     """Hand Python tasks their rows in many small Arrow batches."""

@@ -157,7 +157,7 @@ def test_distance_quantiles_hold_their_rank(spark, tables):
         assert np.abs(np.flatnonzero(ascending == distance) + 1 - q * n).min() <= 0.0005 * n + 1
 
 
-def test_a_radius_of_zero_has_no_grid_but_has_exact_outliers(spark):
+def test_a_radius_of_zero_has_no_grid_but_has_exact_outliers(spark, any_density):
     points = points_frame(spark, THREE_SPOTS[:7])
     assert rows(kcenter_outliers.kcenter_outliers(points, 2, 5)) == [(7, 0.0, None, None)]
     assert rows(kcenter_outliers.kcenter_sweep(points, [4], [1], 2)) == [(4, 1, 2, 0.0, None, None)]

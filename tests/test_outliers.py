@@ -27,16 +27,6 @@ HAND_CHECKED = [
 ]
 
 
-@pytest.fixture(params=[None, 200, 1], ids=["ordinary", "mixed", "crowded"])
-def any_density(request, monkeypatch):
-    """Also run with limits so low that the fullest tile, or every tile, is too large for a task."""
-    if request.param:
-        request.getfixturevalue("as_if_huge")
-        monkeypatch.setattr(outliers, "MAX_TILE_POINTS", request.param)
-        monkeypatch.setattr(density, "MAX_TILE_POINTS", request.param)
-        monkeypatch.setattr(density, "MAX_BOX_LOCATIONS", 12)
-
-
 def test_hand_checked_outliers_in_rank_order(spark):
     ranked = outliers.top_outliers(points_frame(spark, HAND_CHECKED), 1.0, 2, 3)
     assert rows(ranked, "rank", "point_id", "n_neighbors") == [(1, 9, 1), (2, 5, 2), (3, 7, 2)]

@@ -1,10 +1,13 @@
 """A stored exact histogram that takes in deliveries of raw lines, each exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointstream.functions import parsing
 from pointstream.plans.checkpoints import materialize_measured
+from pointstream.plans.concurrency import side_by_side
 from pointstream.plans.joins import lookup_join
 from pointstream.sources.store import Table, TableStore
 from pointstream.streaming.intake import REJECTED_LINES
@@ -49,13 +52,14 @@ class StoredHistogram:
                 F.expr("max(batch_time) AS last_batch"),
             )
         )
+        bad = inspected.where("problem IS NOT NULL").withColumnRenamed("problem", "reason")
+        changes = [(MERGED_BATCHES, inspected.select("batch_time").distinct()), (HISTOGRAM, counts)]
+        if seen["n_bad"]:
+            changes.append((REJECTED_LINES, bad))
         with self.store.transaction():
-            self.store.append(HISTOGRAM, counts)
-            batches = self.store.append(MERGED_BATCHES, inspected.select("batch_time").distinct())
+            writes = [partial(self.store.append, *change) for change in changes]
+            batches, *_ = side_by_side(self.store.spark, *writes)
             self.store.facts["n_batches"] = n_merged + batches.count()
-            if seen["n_bad"]:
-                bad = inspected.where("problem IS NOT NULL")
-                self.store.append(REJECTED_LINES, bad.withColumnRenamed("problem", "reason"))
 
     def counts(self) -> DataFrame:
         return self.store.read(HISTOGRAM)

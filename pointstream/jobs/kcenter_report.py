@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pointstream.arguments import require_at_least
-from pointstream.operators.kcenter import kcenter_centers
+from pointstream.operators.kcenter import centers_without_shuffle, kcenter_centers
 from pointstream.operators.kcenter_outliers import outliers_at_radius
+from pointstream.plans.concurrency import side_by_side
 from pointstream.plans.small_frames import small_frame
 from pointstream.sources.point_files import REJECTED_LINES, read_point_files
 from pointstream.sources.store import Table, TableStore
@@ -29,16 +30,24 @@ def kcenter_outlier_report(
     """Write the report on the points under ``path`` to ``out``, and return it.
 
     There is one row per center. Each repeats the number of points, the radius over all of them,
-    and the sure and uncertain counts at that distance. ``n_groups`` is chosen from the number of
-    points if not given. Bad lines are stored beside the report, or fail the job if ``strict``.
+    and the sure and uncertain counts at that distance. Without ``n_groups`` or a ``seed`` for
+    random groups, the splits of the files serve as the groups. Bad lines are stored beside the
+    report, or fail the job if ``strict``.
     """
     require_at_least(0, m=m)
     require_at_least(1, k=k, n_groups=1 if n_groups is None else n_groups)
     content = read_point_files(spark, path, strict)
-    centers = kcenter_centers(content.points, k, n_groups, seed)
+    if n_groups is None and seed is None:
+        centers = centers_without_shuffle(content.points, k)
+    else:
+        centers = kcenter_centers(content.points, k, n_groups, seed)
     summary = outliers_at_radius(content.points, centers, m).first()
     rows = [(center.center_rank, center.x, center.y, *summary) for center in centers.collect()]
     store = TableStore(spark, out)
     with store.transaction():
-        store.replace(REJECTED_LINES, content.rejected)
-        return store.replace(REPORT, small_frame(spark, rows, REPORT.schema).coalesce(1))
+        side_by_side(
+            spark,
+            lambda: store.replace(REPORT, small_frame(spark, rows, REPORT.schema).coalesce(1)),
+            lambda: store.replace(REJECTED_LINES, content.rejected),
+        )
+    return store.read(REPORT)

@@ -2,8 +2,8 @@
 
 Farthest-first traversal comes within twice the best possible radius (Gonzalez, 1985). The
 two-round form needs a single shuffle and comes within four times (Malkomes et al., 2015).
-Points are rows with a unique ``point_id`` and finite ``x, y``. Results are repeatable: they
-depend on the ids and the ``seed``, never on how the input is stored or split.
+Points are rows with a unique ``point_id`` and finite ``x, y``. Unless stated otherwise, results
+depend on the ids and the ``seed`` alone, and not on how the input is stored or split.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pointstream.arguments import require_at_least
 from pointstream.functions.draws import uniform
 from pointstream.operators.nearest import nearest_center
-from pointstream.operators.traversal import Walk, traverse, traverse_groups
+from pointstream.operators.traversal import Walk, traverse, traverse_groups, traverse_partitions
 from pointstream.plans.checkpoints import materialize_counted
 from pointstream.plans.joins import union_all
 from pointstream.plans.small_frames import pinned
@@ -87,6 +87,11 @@ def kcenter_centers(
     return centers_of_coreset(kcenter_coreset(points, k, n_groups, seed), k)
 
 
+def centers_without_shuffle(points: DataFrame, k: int) -> DataFrame:
+    """Two-round centers whose groups are the input's own splits, on which the result so depends."""
+    return centers_of_coreset(traverse_partitions(points, k), k)
+
+
 def kcenter_variants(
     points: DataFrame, ks: Sequence[int], group_counts: Sequence[int]
 ) -> DataFrame:

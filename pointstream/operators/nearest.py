@@ -17,11 +17,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from pointstream.operators.proximity import near_pairs
-from pointstream.plans.batches import batched_by_rows
+from pointstream.plans.batches import batched_by_rows, chunks
 from pointstream.plans.checkpoints import materialize, materialize_counted, materialize_measured
 from pointstream.plans.joins import salted_join, union_all
 
 MAX_SHIPPED_CENTERS = 50_000
+_POINTS_PER_CHUNK = 100_000
 _DISTANCES_PER_PATCH = 32_000
 
 
@@ -70,7 +71,7 @@ def _assign(
     farthest_only: bool,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
+    for batch in chunks(batches, _POINTS_PER_CHUNK):
         x, y = batch["x"].to_numpy(), batch["y"].to_numpy()
         for layout in layouts:
             names = [pa.repeat(value, len(batch)) for value in layout.name]

@@ -6,14 +6,13 @@ recognized as such without measuring a single distance.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointstream.functions.geometry import Ball, squared_length
 from pointstream.functions.literals import Parameter
 from pointstream.plans.checkpoints import materialize
-from pointstream.plans.joins import can_broadcast, salted_join
-from pointstream.plans.ranking import top_rows
+from pointstream.plans.joins import can_broadcast, lookup_join, salted_join
 
 BUCKET = ("bucket_i", "bucket_j")
 DISTANCE_SQ = squared_length("x - near_x", "y - near_y")
@@ -72,7 +71,11 @@ def near_pairs(
 
 
 def uncrowded(
-    points: DataFrame, d: Parameter | Ball, m: int, by: Sequence[str] = ()
+    points: DataFrame,
+    d: Parameter | Ball,
+    m: int,
+    by: Sequence[str] = (),
+    n_points: int | None = None,
 ) -> DataFrame:
     """The points that may have at most ``m`` neighbors within ``d``.
 
@@ -85,9 +88,8 @@ def uncrowded(
     placed = points.selectExpr(
         "*", f"{ball.clique('x')} AS _square_x", f"{ball.clique('y')} AS _square_y"
     )
-    witnesses = top_rows(placed, ["x"], m + 1, square)
-    sized = witnesses.withColumn("rank", F.max("rank").over(Window.partitionBy(*square)))
-    return sized.where(f"rank <= {m}").select(*points.columns)
+    sparse = placed.groupBy(*square).agg(F.expr("count(*) AS size")).where(f"size <= {m}")
+    return lookup_join(placed, sparse, square, "left_semi", rows=n_points).select(*points.columns)
 
 
 def neighbor_pairs(points: DataFrame, d: float) -> DataFrame:

@@ -35,6 +35,7 @@ _LARGE_SHARE = 1 / 16
 CONTENDERS_PER_STEP = 256
 _CONTENDERS_PER_SCAN = 40_000
 _POINTS_PER_CHUNK = 100_000
+_POINTS_PER_RUN = 1_000_000
 _POINT = ["point_id", "x", "y", "dist_sq"]
 _CONTENDERS = (
     "point_id bigint, x double, y double, dist_sq double, walk bigint, step bigint, gap_sq double"
@@ -94,6 +95,17 @@ def traverse_groups(points: DataFrame, max_rows: int | None = None) -> DataFrame
     return ordinary.union(traverse(materialize(points.where(is_oversized)), oversized))
 
 
+def traverse_partitions(points: DataFrame, k: int) -> DataFrame:
+    """``point_id, x, y`` of ``k`` centers from each bounded run of rows, without any shuffle."""
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in chunks(batches, _POINTS_PER_RUN):
+            yield pick_centers(chunk, Walk(k))[["point_id", "x", "y"]]
+
+    points = batched_by_rows(points.select("point_id", "x", "y"))
+    return points.mapInPandas(pick, points.schema)
+
+
 def _oversized_groups(points: DataFrame) -> DataFrame:
     sizes = points.groupBy("group_id", "k").agg(F.expr("count(*) AS size"))
     limit = f"least(greatest(sum(size) * {_LARGE_SHARE}, {SIZABLE_GROUP_ROWS}), {MAX_GROUP_ROWS})"

@@ -1,10 +1,14 @@
 """The Arrow batches in which rows reach the NumPy helpers."""
 
 from collections.abc import Iterable, Iterator
+from typing import TypeVar
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+Batch = TypeVar("Batch", pd.DataFrame, pa.RecordBatch)
+
 _BYTE_LIMIT_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _NO_BYTE_LIMIT = 2**31 - 1
 
@@ -21,7 +25,7 @@ def batched_by_rows(df: DataFrame) -> DataFrame:
     return df
 
 
-def chunks(batches: Iterable[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+def chunks(batches: Iterable[Batch], rows: int) -> Iterator[Batch]:
     """Join consecutive batches into chunks of about ``rows`` rows; a short rest joins the last."""
     full, filling, size = [], [], 0
     for batch in filter(len, batches):
@@ -29,7 +33,13 @@ def chunks(batches: Iterable[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]
         size += len(batch)
         if size >= rows:
             if full:
-                yield pd.concat(full, ignore_index=True)
+                yield _joined(full)
             full, filling, size = filling, [], 0
     if full or filling:
-        yield pd.concat(full + filling, ignore_index=True)
+        yield _joined(full + filling)
+
+
+def _joined(batches: list[Batch]) -> Batch:
+    if isinstance(batches[0], pa.RecordBatch):
+        return pa.concat_batches(batches)
+    return pd.concat(batches, ignore_index=True)

@@ -171,9 +171,10 @@ class RunningOutliers(OutlierJob):
         added = self.store.append(LOCATIONS, locations(arrivals, ["zone"]))
         everyone = self.store.changes(LOCATIONS).where(in_reach).drop("zone")
         known = self.store.read(OUTLIERS, lambda rows: rows.where(in_reach))
+        lonely = uncrowded(arrivals, self.d, self.m, n_points=n_arrivals)
         self._publish(
             OUTLIERS,
-            near_pairs(uncrowded(arrivals, self.d, self.m), everyone, self.d, n_probes=n_arrivals),
+            near_pairs(lonely, everyone, self.d, n_probes=n_arrivals),
             near_pairs(known, added, self.d, n_targets=n_arrivals),
         )
 
@@ -209,7 +210,7 @@ class WindowedOutliers(OutlierJob):
         in_reach = f"observed_at BETWEEN TIMESTAMP_NTZ '{earliest}' AND TIMESTAMP_NTZ '{latest}'"
         seen = self._slotted(self.store.read(SIGHTINGS).where(in_reach))
         known = self._slotted(self.store.read(ISOLATED, lambda rows: rows.where(in_reach)))
-        lonely = uncrowded(arrivals, self.d, self.m, ["slot"])
+        lonely = uncrowded(arrivals, self.d, self.m, ["slot"], n_arrivals)
         self._publish(
             ISOLATED,
             self._pairs(lonely, seen, n_probes=3 * n_arrivals),

@@ -58,6 +58,15 @@ def test_exact_outliers_take_one_shuffle_and_read_only_their_columns(spark, tabl
     assert "ReadSchema: struct<point_id:bigint,x:double,y:double>" in plan
 
 
+def test_nothing_depends_on_what_executors_hold(spark, any_density):
+    found = outliers.exact_outliers(points_frame(spark, POINTS), 1.0, 5)
+    before = rows(found)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert spark._jsc.getPersistentRDDs().isEmpty()
+    assert rows(found) == before
+
+
 def test_a_third_of_all_points_in_one_spot(spark):
     crowd = spark.range(60_000).selectExpr("id AS point_id", "id * 1e-9D AS x", "0D AS y")
     spread = spark.range(60_000, 180_000).selectExpr("id", "3D * id", "50D")

@@ -21,7 +21,7 @@ from pointstream.operators.proximity import (
     with_bucket,
     with_touched_buckets,
 )
-from pointstream.operators.tiled import TiledLocations, apply_to_tiles, point_tiling
+from pointstream.operators.tiled import TiledLocations, point_tiling
 from pointstream.plans.checkpoints import materialize, materialize_counted, materialize_measured
 from pointstream.plans.joins import can_broadcast, lookup_join, salted_join, union_all
 from pointstream.plans.small_frames import small_frame
@@ -117,7 +117,7 @@ def neighbor_counts(points: DataFrame, d: float) -> DataFrame:
     ball = Ball.of(d)
     tiling = point_tiling(ball)
     light, heavy = tiling.split_by_size(points, MAX_TILE_POINTS)
-    counted = apply_to_tiles(tiling, light, ball, _count_in_tiles, ["n_neighbors"])
+    counted = tiling.apply(light, _count_in_tiles, ["n_neighbors"])
     if heavy is None:
         return counted
     residents = heavy.where(tiling.at_home)

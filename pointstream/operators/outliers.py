@@ -17,7 +17,7 @@ from pointstream.functions.geometry import Ball
 from pointstream.functions.literals import Parameter
 from pointstream.operators import grid
 from pointstream.operators.proximity import locations, near_pairs, uncrowded
-from pointstream.operators.tiled import TiledLocations, apply_to_tiles, point_tiling
+from pointstream.operators.tiled import TiledLocations, point_tiling
 from pointstream.plans.checkpoints import materialize_counted
 from pointstream.plans.joins import can_broadcast, lookup_join, union_all
 from pointstream.plans.ranking import top_rows
@@ -62,7 +62,7 @@ def count_unless_crowded(
     tiling = point_tiling(ball, by)
     light, heavy = tiling.split_by_size(points, MAX_TILE_POINTS)
     kernel = partial(_count_in_tiles, m=m, crowd=crowd, keep_crowded=keep_crowded)
-    counted = apply_to_tiles(tiling, light, ball, kernel, ["n_neighbors"])
+    counted = tiling.apply(light, kernel, ["n_neighbors"])
     if heavy is None:
         return counted
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from pointstream.functions.geometry import Ball
 from pointstream.operators.outliers import count_unless_crowded
-from pointstream.operators.tiled import TiledLocations, apply_to_tiles, point_tiling
+from pointstream.operators.tiled import TiledLocations, point_tiling
 from pointstream.plans.checkpoints import materialize_measured
 from pointstream.plans.joins import union_all
 from pointstream.plans.tiles import Lattice
@@ -34,8 +34,7 @@ def peel_outliers(points: DataFrame, d: float, m: int) -> DataFrame:
         steps = range(first_step, first_step + STEPS_PER_PASS)
         play = partial(_peel_tiles, m=m, steps=steps)
         played, seen = materialize_measured(
-            apply_to_tiles(tiling, tiling.copies(remaining), ball, play, ["round_no"]),
-            last_step="max(round_no)",
+            tiling.apply(tiling.copies(remaining), play, ["round_no"]), last_step="max(round_no)"
         )
         removed.append(played.where("round_no > 0").select("point_id", "round_no", "n_neighbors"))
         if seen["last_step"] != steps[-1]:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from pointstream.functions.geometry import Ball, squared_length
 from pointstream.functions.literals import Parameter
-from pointstream.plans.checkpoints import materialize
 from pointstream.plans.joins import can_broadcast, lookup_join, salted_join
 
 BUCKET = ("bucket_i", "bucket_j")
@@ -90,19 +89,3 @@ def uncrowded(
     )
     sparse = placed.groupBy(*square).agg(F.expr("count(*) AS size")).where(f"size <= {m}")
     return lookup_join(placed, sparse, square, "left_semi", rows=n_points).select(*points.columns)
-
-
-def neighbor_pairs(points: DataFrame, d: float) -> DataFrame:
-    """The proximity graph of the locations: ``id_a, id_b, dist_sq, n_pairs``.
-
-    A location is named by its smallest ``point_id``, and ``n_pairs`` is the number of point pairs
-    that a link stands for. The pairs inside a repeated location are one link to itself.
-    """
-    places = materialize(
-        points.groupBy("x", "y").agg(F.expr("min(point_id) AS id"), F.expr("count(*) AS weight"))
-    )
-    between = near_pairs(places, places, d).where("id < near_id")
-    inside = places.where("weight > 1")
-    return between.selectExpr(
-        "id AS id_a", "near_id AS id_b", "dist_sq", "weight * near_weight AS n_pairs"
-    ).union(inside.selectExpr("id", "id", "0D", "weight * (weight - 1) DIV 2"))

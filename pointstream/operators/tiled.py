@@ -8,11 +8,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from pointstream.functions.geometry import Ball
 from pointstream.functions.literals import double
-from pointstream.plans.tiles import Kernel, Lattice, Tiling
+from pointstream.plans.tiles import Lattice, Tiling
 
 REACH = 3
 
@@ -24,20 +23,13 @@ def point_tiling(ball: Ball, by: Sequence[str] = (), bits: int = 6, hops: int =
     """Tiles whose margin holds everything that ``hops`` steps from neighbor to neighbor reach."""
     side, limit = f"(0.35D * {ball.radius})", double(_OUTERMOST_CELL)
     i, j = (f"floor(least(greatest({axis} / {side}, -{limit}), {limit}))" for axis in "xy")
-    return Tiling((i, j), bits, REACH * hops, by)
-
-
-def apply_to_tiles(
-    tiling: Tiling, copies: DataFrame, ball: Ball, kernel: Kernel, added: Sequence[str]
-) -> DataFrame:
-    """Run a kernel that uses ``TiledLocations``."""
     precise = f"{ball.resolves('x')} AND {ball.resolves('y')}"
     inputs = [f"{ball.squared} AS _limit_sq", f"{precise} AS _precise"]
-    return tiling.apply(copies, kernel, added, inputs)
+    return Tiling((i, j), bits, REACH * hops, by, inputs)
 
 
 class TiledLocations:
-    """The distinct locations of some whole tiles, each with the ``weight`` of its points."""
+    """The distinct locations in tiles of a ``point_tiling``, and the ``weight`` of each."""
 
     def __init__(self, tiles: pa.Table, lattice: Lattice):
         x, y = tiles["x"].to_numpy(), tiles["y"].to_numpy()
@@ -75,9 +67,12 @@ class TiledLocations:
     def neighbors(self, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each ``wanted`` location paired with each location within the distance."""
         for probe, near in self.lattice.block_pairs(np.flatnonzero(wanted), REACH):
-            dx, dy = self._x[probe] - self._x[near], self._y[probe] - self._y[near]
-            within = np.flatnonzero(dx * dx + dy * dy <= self._limit_sq[probe])
+            within = np.flatnonzero(self.squared_distances(probe, near) <= self._limit_sq[probe])
             yield probe[within], near[within]
 
+    def squared_distances(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        dx, dy = self._x[a] - self._x[b], self._y[a] - self._y[b]
+        return dx * dx + dy * dy
+
     def _if_precise(self, sums: np.ndarray) -> np.ndarray:
         return np.where(self.column("_precise"), sums, self.weight)

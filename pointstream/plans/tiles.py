@@ -64,7 +64,8 @@ class Lattice:
             yield self.places.searchsorted(first), self.places.searchsorted(first + 2 * reach + 1)
 
 
-# From whole tiles in place order to which rows to keep, and bigint columns to set on them.
+# Both get whole tiles in place order. A kernel says which rows to keep and sets bigint columns.
+TileFunction = Callable[[pa.Table, Lattice], Iterator[pa.Table]]
 Kernel = Callable[[pa.Table, Lattice], tuple[np.ndarray | bool, dict[str, np.ndarray]]]
 
 
@@ -72,13 +73,15 @@ Kernel = Callable[[pa.Table, Lattice], tuple[np.ndarray | bool, dict[str, np.nda
 class Tiling:
     """Tiles ``2**bits`` cells wide with a ``margin``, for each ``by`` group on its own.
 
-    ``cell`` is SQL for a row's two lattice coordinates.
+    ``cell`` is SQL for a row's two lattice coordinates, and ``inputs`` for further columns that
+    the work on a tile needs. The ``by`` columns must not be null.
     """
 
     cell: tuple[str, str]
     bits: int
     margin: int
     by: Sequence[str] = ()
+    inputs: Sequence[str] = ()
 
     @property
     def keys(self) -> list[str]:
@@ -135,21 +138,22 @@ class Tiling:
         )
         return light, materialize(heavy)
 
-    def apply(
-        self, copies: DataFrame, kernel: Kernel, added: Sequence[str], inputs: Sequence[str] = ()
-    ) -> DataFrame:
-        """Run ``kernel`` on whole tiles, which must be bounded in size, and return their own rows.
-
-        The kernel also sees ``at_home`` and the SQL ``inputs``, which are computed after the
-        shuffle. The result has the rows' original columns and the ``added`` ones.
-        """
+    def apply(self, copies: DataFrame, kernel: Kernel, added: Sequence[str]) -> DataFrame:
+        """The tiles' own rows that ``kernel`` keeps, with their columns and the ``added`` ones."""
         fields = [field for field in copies.schema if field.name not in TILE]
         schema = StructType([*fields, *(StructField(name, LongType()) for name in added)])
+        return self.map(copies, partial(_own_rows, kernel=kernel, names=schema.names), schema)
+
+    def map(self, copies: DataFrame, function: TileFunction, schema: StructType) -> DataFrame:
+        """Run ``function`` on a few whole tiles at a time; they must be bounded in size.
+
+        It also sees ``at_home`` and the ``inputs``, which are computed after the shuffle.
+        """
         column, line = (
             f"({cell} + {self._half + self.margin + _COLUMN // 4} - shiftleft({tile}, {self.bits}))"
             for cell, tile in zip(self.cell, TILE)
         )
-        run = partial(_run, kernel=kernel, keys=self.keys, schema=to_arrow_schema(schema))
+        run = partial(_run, function=function, keys=self.keys, schema=to_arrow_schema(schema))
         return (
             batched_by_rows(copies)
             .repartition(F.expr(self._digest))
@@ -159,7 +163,7 @@ class Tiling:
                 f"{self._digest} AS _digest",
                 f"{column} * {_COLUMN} + {line} AS _place",
                 f"{self.at_home} AS at_home",
-                *inputs,
+                *self.inputs,
             )
             .mapInArrow(run, schema)
         )
@@ -178,17 +182,22 @@ class Tiling:
 
 
 def _run(
-    batches: Iterator[pa.RecordBatch], kernel: Kernel, keys: list[str], schema: pa.Schema
+    batches: Iterator[pa.RecordBatch], function: TileFunction, keys: list[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     for chunk in _whole_tiles(batches):
         numbers = chunk.select(keys).to_pandas().groupby(keys, sort=False, dropna=False).ngroup()
         places = numbers.to_numpy() * _TILE_NUMBER + chunk["_place"].to_numpy()
         order = np.argsort(places)
-        chunk = chunk.take(order)
-        keep, columns = kernel(chunk, Lattice(places[order]))
-        values = [columns[name] if name in columns else chunk[name] for name in schema.names]
-        result = pa.table(values, schema=schema)
-        yield from result.filter(keep & chunk["at_home"].to_numpy()).to_batches()
+        for result in function(chunk.take(order), Lattice(places[order])):
+            yield from result.cast(schema).to_batches()
+
+
+def _own_rows(
+    tiles: pa.Table, lattice: Lattice, kernel: Kernel, names: list[str]
+) -> Iterator[pa.Table]:
+    keep, columns = kernel(tiles, lattice)
+    result = pa.table({name: columns[name] if name in columns else tiles[name] for name in names})
+    yield result.filter(keep & tiles["at_home"].to_numpy())
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

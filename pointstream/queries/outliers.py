@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pointstream.operators import (
     density,
     grid,
+    links,
     outliers,
     peeling,
     point_sets,
-    proximity,
     regions,
     scores,
 )
@@ -106,7 +106,7 @@ def approx_neighbor_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def neighbor_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The graph of locations within 0.25 of each other, weighted by point pairs."""
-    return proximity.neighbor_pairs(read_points(spark, sf_dir), 0.25)
+    return links.neighbor_pairs(read_points(spark, sf_dir), 0.25)
 
 
 def outlier_distance_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from pointstream.operators import density, outliers
-from pointstream.plans import joins
+from pointstream.operators import density, links, outliers
+from pointstream.plans import joins, tiles
+from pointstream.sources import store
 
 # JVM options that suit thousands of tiny jobs.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xmn512m"
@@ -48,10 +49,12 @@ def tables(data_dir):
 
 @pytest.fixture
 def as_if_huge(monkeypatch):
-    """Make every join take the path meant for large inputs: no broadcast, and salt."""
+    """Take the paths meant for large inputs and long streams: salt, no broadcast, compaction."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 16)
     monkeypatch.setattr(joins, "WITNESS_STRIDE", 2)
+    monkeypatch.setattr(tiles, "MAX_ZONE_LOOKUPS", 0)
+    monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 2)
 
 
 @pytest.fixture(params=["small", "huge"])
@@ -65,8 +68,8 @@ def any_density(request, monkeypatch):
     """Also run with limits so low that the fullest tile, or every tile, is too large for a task."""
     if request.param:
         request.getfixturevalue("as_if_huge")
-        monkeypatch.setattr(outliers, "MAX_TILE_POINTS", request.param)
-        monkeypatch.setattr(density, "MAX_TILE_POINTS", request.param)
+        for module in (density, links, outliers):
+            monkeypatch.setattr(module, "MAX_TILE_POINTS", request.param)
         monkeypatch.setattr(density, "MAX_BOX_LOCATIONS", 12)
 
 

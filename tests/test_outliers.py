@@ -1,10 +1,11 @@
 import math
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from pointstream.operators import density, outliers, peeling, point_sets, proximity, regions, scores
+from pointstream.operators import density, links, outliers, peeling, point_sets, regions, scores
 from pointstream.plans import joins
 from pointstream.queries import outliers as queries
 from pointstream.queries import outliers_sql
@@ -103,11 +104,15 @@ def test_estimated_counts_hold_their_bounds_on_the_table(spark, data_dir):
     assert [key for key, n in estimates if fewest[key] <= n <= most[key]] == [p[0] for p in points]
 
 
-def test_links_stand_for_every_close_pair_of_points(spark, either_size):
-    links = rows(proximity.neighbor_pairs(points_frame(spark, POINTS), 1.0))
-    n_pairs = (sum(brute_force.neighbor_counts(POINTS, 1.0).values()) - len(POINTS)) // 2
-    assert sum(link[3] for link in links) == n_pairs
-    assert len({link[:2] for link in links}) == len(links)
+def test_links_stand_for_every_close_pair_of_points(spark, any_density):
+    name = {(x, y): key for key, x, y in sorted(POINTS, reverse=True)}
+    distances = brute_force.squared_distances(POINTS)
+    expected = Counter(
+        (*sorted((name[POINTS[a][1:]], name[POINTS[b][1:]])), distances[a, b])
+        for a, b in np.argwhere(np.triu(distances <= 1.0, 1))
+    )
+    found = links.neighbor_pairs(points_frame(spark, POINTS), 1.0)
+    assert rows(found) == sorted((*link, n_pairs) for link, n_pairs in expected.items())
 
 
 @pytest.mark.parametrize("m", [1, 5, 60])

@@ -15,15 +15,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
+
+    Only a local session may leave the setting out, and then gets a temporary folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
+    if not folder and context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pointstream-"))
-    return context.getCheckpointDir()
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="pointstream-"))
+    return folder or context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -43,9 +45,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        shared_folder(df.sparkSession)
     return df.checkpoint()
 
 

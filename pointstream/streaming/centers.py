@@ -44,11 +44,13 @@ class RunningCenters(StreamJob):
 class DailyCenterLoad(ArrivalJob):
     """For each day and given center, the arrivals nearest to it and the radius that they need.
 
-    Late rows are added to the day on which they were observed.
+    Late rows are added to the day on which they were observed. The job refuses to resume with
+    other centers, as their figures would be mixed with the earlier ones.
     """
 
     def __init__(self, centers: DataFrame, folder: str):
-        super().__init__(centers.sparkSession, folder)
+        (fingerprint,) = centers.selectExpr("bit_xor(xxhash64(center_id, x, y))").first()
+        super().__init__(centers.sparkSession, folder, centers=fingerprint)
         self.centers = centers
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from pointstream.operators import density, links, outliers
 from pointstream.plans import joins, tiles
 from pointstream.sources import store
+from tests.odd_tables import write_odd_tables
 
 # JVM options that suit thousands of tiny jobs.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xmn512m"
@@ -47,6 +48,18 @@ def tables(data_dir):
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd-tables"))
+    write_odd_tables(spark, folder)
+    return folder
+
+
+@pytest.fixture(params=["tables", "odd_tables"])
+def any_tables(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch):
     """Take the paths meant for large inputs and long streams: salt, no broadcast, compaction."""

@@ -147,10 +147,12 @@ def test_radius_of_layouts_with_ties_and_unusable_sites(spark):
     assert rows(radii) == [("A", 0, None, None), ("a", 2, 1.0, 2)]
 
 
-def test_distance_quantiles_hold_their_rank(spark, tables):
-    points = rows(read_points(spark, tables))
-    found = rows(queries.center_distance_quantiles(spark, tables).where("layout = 'regional'"))
-    distances = brute_force.squared_distances(points, rows(read_centers(spark, tables, "regional")))
+def test_distance_quantiles_hold_their_rank(spark, any_tables):
+    points = rows(read_points(spark, any_tables))
+    found = rows(queries.center_distance_quantiles(spark, any_tables).where("layout = 'regional'"))
+    distances = brute_force.squared_distances(
+        points, rows(read_centers(spark, any_tables, "regional"))
+    )
     ascending = np.sqrt(np.sort(distances.min(axis=1)))
     assert [row[1:3] for row in found] == [(q, len(points)) for q in (0.5, 0.9, 0.99, 0.999)]
     for _, q, n, distance in found:

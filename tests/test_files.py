@@ -184,9 +184,9 @@ def test_reports_refuse_bad_arguments_before_reading(spark, tmp_path, job, argum
         job(spark, str(tmp_path / "missing"), str(tmp_path), *arguments)
 
 
-def test_kcenter_report_is_measured_on_all_points(spark, tables):
-    points = rows(queries.parse_points(spark, tables))
-    report = rows(queries.kcenter_outlier_report(spark, tables))
+def test_kcenter_report_is_measured_on_all_points(spark, any_tables):
+    points = rows(queries.parse_points(spark, any_tables))
+    report = rows(queries.kcenter_outlier_report(spark, any_tables))
     centers = [row[1:3] for row in report]
     radius = brute_force.radius(points, centers)
     cells = brute_force.grid(points, radius, 50)

@@ -17,9 +17,9 @@ STREAM = [1, 2, 1, 3, 1, 2, 4, 1, 2, 5, 1, 3, 2, 1, 6, 2, 1, 3, 7, 1, 2, 2, 2, 2
 EXTREMES = [2**63 - 1, 2**63 - 2, -(2**63), 0, 2**63 - 1]
 
 
-@pytest.fixture(scope="module")
-def feed(spark, tables):
-    log = read_items(spark, tables).select("seq", "channel_id", "item").toArrow().to_pandas()
+@pytest.fixture
+def feed(spark, any_tables):
+    log = read_items(spark, any_tables).select("seq", "channel_id", "item").toArrow().to_pandas()
     return log.sort_values("seq", ignore_index=True)
 
 
@@ -74,8 +74,8 @@ def test_changes_skip_dates_without_data(spark, either_size):
     ]
 
 
-def test_distinct_estimates_are_close(spark, tables, feed):
-    found = rows(queries.approx_distinct_items(spark, tables))
+def test_distinct_estimates_are_close(spark, any_tables, feed):
+    found = rows(queries.approx_distinct_items(spark, any_tables))
     assert len(found) == feed["channel_id"].nunique(dropna=False) + 1
     for is_total, channel, n_items, estimate in found:
         members = feed["channel_id"].isna() if channel is None else feed["channel_id"] == channel
@@ -117,15 +117,15 @@ def test_a_sample_depends_on_the_seed_alone(spark):
     assert rows(reservoir.reservoir_sample(items, 0.01, seed=1)) == rows(items)
 
 
-def test_the_sample_is_spread_over_the_whole_log(spark, tables, feed):
-    sample = rows(queries.reservoir_sample(spark, tables))
+def test_the_sample_is_spread_over_the_whole_log(spark, any_tables, feed):
+    sample = rows(queries.reservoir_sample(spark, any_tables))
     assert len(set(sample) & set(zip(feed["seq"], feed["item"]))) == len(sample) == 1000
     tenths = np.bincount(feed["seq"].searchsorted([seq for seq, _ in sample]) * 10 // len(feed))
     assert 60 <= tenths.min() and tenths.max() <= 140
 
 
-def test_sampled_items_carry_their_true_counts(spark, tables, feed):
-    counts, found = Counter(feed["item"]), rows(queries.reservoir_frequent_items(spark, tables))
+def test_sampled_items_carry_their_true_counts(spark, any_tables, feed):
+    counts, found = Counter(feed["item"]), rows(queries.reservoir_frequent_items(spark, any_tables))
     assert sum(row[1] for row in found) == 500
     for item, n_sampled, cnt, is_frequent in found:
         expected = 500 * cnt / len(feed)
@@ -143,8 +143,8 @@ def test_merged_reservoirs_equal_one_reservoir_of_everything(spark, either_size)
     assert chosen == rows(reservoir.reservoir_sample(items, 0.05, seed=4))
 
 
-def test_channels_contribute_to_the_merged_sample_by_length(spark, tables, feed):
-    found = queries.merge_channel_reservoirs(spark, tables).toArrow().to_pandas()
+def test_channels_contribute_to_the_merged_sample_by_length(spark, any_tables, feed):
+    found = queries.merge_channel_reservoirs(spark, any_tables).toArrow().to_pandas()
     assert found["in_merged"].sum() == 2000
     for (_, length), drawn in found.groupby(["channel_id", "channel_length"], dropna=False):
         expected = 2000 * length / len(feed)
@@ -152,10 +152,10 @@ def test_channels_contribute_to_the_merged_sample_by_length(spark, tables, feed)
         assert abs(drawn["in_merged"].sum() - expected) <= 5 * math.sqrt(expected) + 5
 
 
-def test_the_sticky_table_equals_sampling_one_by_one(spark, tables, either_size):
-    occurrences = with_draws(read_items(spark, tables), queries.SEED)
+def test_the_sticky_table_equals_sampling_one_by_one(spark, any_tables, either_size):
+    occurrences = with_draws(read_items(spark, any_tables), queries.SEED)
     p = math.log(1 / (0.0001 * 0.02)) / (0.01 * len(occurrences))
-    assert rows(queries.sticky_counts(spark, tables)) == sticky_one_by_one(occurrences, p)
+    assert rows(queries.sticky_counts(spark, any_tables)) == sticky_one_by_one(occurrences, p)
 
 
 def test_certain_admission_gives_the_exact_histogram(spark):
@@ -170,23 +170,23 @@ def test_the_report_threshold_is_a_double(spark):
     ) == [(2, 321)]
 
 
-def test_labels_and_summary_agree_with_the_sticky_table(spark, tables, feed):
+def test_labels_and_summary_agree_with_the_sticky_table(spark, any_tables, feed):
     counts, n = Counter(feed["item"]), len(feed)
-    table = rows(queries.sticky_counts(spark, tables))
+    table = rows(queries.sticky_counts(spark, any_tables))
     labels = [(item, counts[item] / n > 0.02) for item, _, est_cnt in table if est_cnt >= 0.01 * n]
-    assert rows(queries.label_estimates(spark, tables)) == labels
-    exact, sampled, tracked = rows(queries.frequent_items_summary(spark, tables))
+    assert rows(queries.label_estimates(spark, any_tables)) == labels
+    exact, sampled, tracked = rows(queries.frequent_items_summary(spark, any_tables))
     assert exact == ("exact", len(counts), sum(label for _, label in labels))
     assert sampled[:2] == ("reservoir", 50) and 1 <= sampled[2] <= 50
     assert tracked == ("sticky", len(table), len(labels))
 
 
-def test_each_channel_is_sampled_by_its_own_goal(spark, tables):
-    items = read_items(spark, tables)
+def test_each_channel_is_sampled_by_its_own_goal(spark, any_tables):
+    items = read_items(spark, any_tables)
     drawn = rows(items.select("channel_id", "seq", "item", uniform(queries.SEED, "sticky", "seq")))
     expected = []
     for channel, _, phi, epsilon, delta in rows(
-        read_table(spark, tables, "item_channels").fillna(0)
+        read_table(spark, any_tables, "item_channels").fillna(0)
     ):
         stream = [row[1:] for row in drawn if row[0] == channel]
         if stream and 0 < epsilon < phi <= 1 and 0 < delta < 1:
@@ -194,11 +194,11 @@ def test_each_channel_is_sampled_by_its_own_goal(spark, tables):
             table = sticky_one_by_one(stream, math.log(1 / (delta * phi)) / (epsilon * n))
             reported = [row for row in table if row[2] >= (phi - epsilon) * n]
             expected += [(channel, *row, counts[row[0]] / n > phi) for row in reported]
-    assert rows(queries.sticky_frequent_items_per_channel(spark, tables)) == expected
+    assert rows(queries.sticky_frequent_items_per_channel(spark, any_tables)) == expected
 
 
-def test_the_epsilon_sweep_equals_separate_runs(spark, tables, feed):
-    occurrences = with_draws(read_items(spark, tables), queries.SEED)
+def test_the_epsilon_sweep_equals_separate_runs(spark, any_tables, feed):
+    occurrences = with_draws(read_items(spark, any_tables), queries.SEED)
     counts, n = Counter(feed["item"]), len(feed)
     truth = {item for item, cnt in counts.items() if cnt / n > 0.02}
     expected = []
@@ -208,7 +208,7 @@ def test_the_epsilon_sweep_equals_separate_runs(spark, tables, feed):
         reported = {item for item, cnt in table.items() if cnt >= (0.02 - epsilon) * n}
         errors = max((counts - table).values()), len(truth - reported), len(reported - truth)
         expected.append((epsilon, len(counts), len(truth), len(table), *errors))
-    assert rows(queries.sticky_epsilon_sweep(spark, tables)) == expected
+    assert rows(queries.sticky_epsilon_sweep(spark, any_tables)) == expected
 
 
 def test_detection_rates_match_the_samplers_chances(spark):

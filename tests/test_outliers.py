@@ -130,9 +130,9 @@ def test_scores_of_too_few_points_and_of_one_location(spark):
     assert rows(scores.choose_outlier_distance(points_frame(spark, copies), 3, [0.1])) == []
 
 
-def test_chosen_distances_give_the_wanted_shares(spark, tables):
-    exact = run_sql(tables, outliers_sql.OUTLIER_DISTANCE_SCORES)["score"].to_numpy()
-    chosen = rows(queries.choose_outlier_distance(spark, tables))
+def test_chosen_distances_give_the_wanted_shares(spark, any_tables):
+    exact = run_sql(any_tables, outliers_sql.OUTLIER_DISTANCE_SCORES)["score"].to_numpy()
+    chosen = rows(queries.choose_outlier_distance(spark, any_tables))
     assert [row[:2] for row in chosen] == [(share, len(exact)) for share in (0.01, 0.05, 0.1)]
     for share, n, d in chosen:
         assert (exact > d).sum() <= (share + 0.001) * n + 1

@@ -121,6 +121,8 @@ def test_a_crash_around_the_commit_neither_loses_nor_doubles(spark, rehearsal, m
     )
     assert {row[:2]: row[2] for row in rows(job.result())} == expected
     assert date(2025, 3, 9) in days.values()
+    with pytest.raises(ValueError, match="was started with"):
+        centers.DailyCenterLoad(frame.where("center_id > 1"), rehearsal.folder)
 
 
 def test_a_job_refuses_to_resume_with_other_settings(spark, rehearsal):
@@ -250,9 +252,11 @@ def test_windowed_outliers_count_neighbors_exactly_a_day_apart(spark, rehearsal,
     )
 
 
-def test_stream_centers_keep_their_guarantee(spark, tables):
-    points = run_sql(tables, f"SELECT x, y FROM {definitions_sql.ARRIVALS}").to_pandas().to_numpy()
-    found = rows(queries.stream_kcenter(spark, tables))
+def test_stream_centers_keep_their_guarantee(spark, any_tables):
+    points = run_sql(
+        any_tables, f"SELECT x, y FROM {definitions_sql.ARRIVALS}"
+    ).to_pandas().to_numpy()
+    found = rows(queries.stream_kcenter(spark, any_tables))
     chosen, (bound,) = [row[1:3] for row in found], {row[3] for row in found}
     assert [row[0] for row in found] == list(range(1, 33))
     assert set(chosen) <= set(map(tuple, points))
@@ -313,12 +317,12 @@ def test_strict_mode_fails_only_on_lines_before_the_cut(spark, rehearsal, tmp_pa
     ]
 
 
-def test_the_report_keeps_each_methods_promise(spark, tables):
-    landed = run_sql(tables, f"SELECT item FROM {definitions_sql.STREAM_ITEMS} ORDER BY pos")
+def test_the_report_keeps_each_methods_promise(spark, any_tables):
+    landed = run_sql(any_tables, f"SELECT item FROM {definitions_sql.STREAM_ITEMS} ORDER BY pos")
     n = 4 * len(landed) // 5
     counts = Counter(landed["item"].to_pylist()[:n])
     truth = {item for item in counts if counts[item] / n > 0.02}
-    report = rows(queries.frequent_items_report(spark, tables))
+    report = rows(queries.frequent_items_report(spark, any_tables))
     sizes = {row[0]: row[3] for row in report}
     listed = {method: {row[1] for row in report if row[0] == method} for method in sizes}
     assert all(row[2:] == (row[1] in truth, sizes[row[0]], len(listed[row[0]])) for row in report)

@@ -16,6 +16,10 @@ class Files:
     def _path(self, name: str):
         return self._to_path(f"{self.root}/{name}")
 
+    def uri(self) -> str:
+        """The root with its scheme, spelled as Spark reports the paths below it."""
+        return self._system.makeQualified(self._to_path(self.root)).toString()
+
     def root_is_file(self) -> bool:
         return self._system.isFile(self._to_path(self.root))
 

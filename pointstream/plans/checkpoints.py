@@ -43,6 +43,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         Files(spark, parent).remove(name)
 
 
+@contextmanager
+def scratch_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``df`` as Parquet until the block ends: smaller than a checkpoint, and read by column."""
+    with scratch_folder(df.sparkSession, purpose) as folder:
+        df.write.parquet(folder)
+        yield df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
@@ -50,6 +58,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_unshuffled(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` and free its shuffle files now, not at some later garbage collection."""
+    stored = materialize(df)
+    df.rdd.cleanShuffleDependencies(blocking=True)
+    return stored
+
+
 def materialize_measured(
     df: DataFrame, keep: str | None = None, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -177,14 +177,10 @@ class _SetJoin:
             ["token"],
             condition=f"({wanted}) AND {possible}",
         )
-        return (
-            matched.groupBy(
-                "node", F.expr("probe.node AS other"), F.expr(f"{required} AS required")
-            )
-            .count()
-            .where("count >= required")
-            .selectExpr("node AS a", "other AS b")
-        )
+        # Either end of a pair may be the one that probes under a token.
+        pair = ("least(node, probe.node) AS a", "greatest(node, probe.node) AS b")
+        counted = matched.groupBy(*map(F.expr, (*pair, f"{required} AS required"))).count()
+        return counted.where("count >= required").select("a", "b")
 
     def verified(self, candidates: DataFrame) -> DataFrame:
         """``a, b, jaccard`` of the candidates that link, by intersecting their whole sets."""
@@ -267,9 +263,9 @@ class _SetJoin:
             .agg(
                 F.expr("max_by(component, size) AS main"),
                 F.min("n").alias("smallest"),
-                F.count("*"),
+                F.count("*").alias("n_components"),
             )
-            .where("`count(1)` > 1")
+            .where("n_components > 1")
             .select("token", "main", "smallest")
         )
         in_reach = f"{self.needed('n', 'smallest')} <= n_shared - greatest(place + 1 - matches, 0)"

@@ -165,7 +165,7 @@ def _with_first_places(lines: DataFrame) -> DataFrame:
 
 def _near_repeats(texts: DataFrame, originals: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of each of the distinct lines that has an earlier one near it."""
-    suspects, measured = with_positions(materialize(_suspects(texts, originals)), ["place"])
+    suspects, _ = with_positions(_suspects(texts, originals), ["place"])
     variants = suspects.select("pos", "line").mapInArrow(
         partial(_variant_rows, holes=max_edits), "variant bigint, pos bigint"
     )
@@ -214,7 +214,8 @@ def _suspects(texts: DataFrame, originals: DataFrame) -> DataFrame:
         ),
     )
     named = joined.where(F.isnotnull(facts)).select(doc_key(), "text", facts)
-    return named.select("doc", F.inline(picked)).selectExpr("struct(doc, line_no) AS place", "line")
+    lines = named.select("doc", F.inline(picked)).distinct()
+    return lines.selectExpr("struct(doc, line_no) AS place", "line")
 
 
 def _variant_rows(batches: Iterator[pa.RecordBatch], holes: int) -> Iterator[pa.RecordBatch]:

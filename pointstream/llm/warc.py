@@ -182,10 +182,12 @@ def _records(stream: pa.NativeFile, start: int, end: int) -> Iterator[tuple]:
 
 def _pieces(stream: pa.NativeFile, start: int) -> Iterator[tuple[int, bytes, bytes | None]]:
     """The file from ``start`` on, in pieces: place, bytes, and the header if a record begins."""
-    size = stream.size()
+    size, lead = stream.size(), len(_END_OF_BLOCK)
     for place in range(start, max(size, 1), _BLOCK_BYTES):
-        lead = min(place, len(_END_OF_BLOCK))
-        data = stream.read_at(lead + _BLOCK_BYTES + _HEADER_BYTES, place - lead)
+        # The start of a file counts as the end of a record.
+        before = min(place, lead)
+        data = stream.read_at(before + _BLOCK_BYTES + _HEADER_BYTES, place - before)
+        data = _END_OF_BLOCK[before:] + data
         stop = min(lead + _BLOCK_BYTES, len(data))
         headers = {lead: b"" if place == 0 else None} | dict(_headers(data, lead, stop))
         cuts = sorted(headers)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pointstream.jobs import frequent_items_report, kcenter_report, outlier_report, point_files
 from pointstream.operators.outliers import count_points
+from pointstream.plans.batches import NARROW_ROW_SETTINGS
 from pointstream.plans.small_frames import small_frame
-from pointstream.sources.text_streams import read_item_stream
 
+# Every command stores its whole result. This only limits what it prints.
 _ROWS_SHOWN = 1_000
 
 
@@ -17,7 +18,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = vars(parser.parse_args(argv))
     run = arguments.pop("run")
-    spark = SparkSession.builder.appName("pointstream").getOrCreate()
+    own_session = SparkSession.builder.appName("pointstream").config(map=NARROW_ROW_SETTINGS)
+    spark = SparkSession.getActiveSession() or own_session.getOrCreate()
     try:
         result = run(spark, **arguments)
     except (ValueError, EOFError, TimeoutError) as problem:
@@ -33,9 +35,9 @@ def _kcenter(spark: SparkSession, **arguments) -> DataFrame:
     return kcenter_report.kcenter_outlier_report(spark, **arguments).orderBy("center_rank")
 
 
-def _frequent_files(spark: SparkSession, path: str, **arguments) -> DataFrame:
-    lines = read_item_stream(spark, "text", path=path)
-    return frequent_items_report.frequent_items_report(lines, **arguments).orderBy("method", "item")
+def _frequent_files(spark: SparkSession, **arguments) -> DataFrame:
+    report = frequent_items_report.frequent_items_from_files(spark, **arguments)
+    return report.orderBy("method", "item")
 
 
 def _frequent_socket(spark: SparkSession, **arguments) -> DataFrame:
@@ -43,8 +45,8 @@ def _frequent_socket(spark: SparkSession, **arguments) -> DataFrame:
     return report.orderBy("method", "item")
 
 
-def _validate(spark: SparkSession, path: str) -> DataFrame:
-    return point_files.validate_point_files(spark, path).orderBy("passes", "file_name")
+def _validate(spark: SparkSession, **arguments) -> DataFrame:
+    return point_files.validate_point_files(spark, **arguments).orderBy("passes", "file_name")
 
 
 def _load(spark: SparkSession, **arguments) -> DataFrame:
@@ -106,7 +108,7 @@ _COMMANDS = (
         "find the frequent items among the first n from a text socket",
         "host port n phi epsilon delta --out --strict --seed --timeout",
     ),
-    ("validate", _validate, "tell which point files a strict read would fail on", "path"),
+    ("validate", _validate, "tell which point files a strict read would fail on", "path --out"),
     ("load", _load, "load new point files into a typed table", "path --out --strict"),
     ("split", _split, "write outliers and inliers to two CSV folders", "path d m --out --strict"),
 )

@@ -21,6 +21,10 @@ REPORT = Table(
     "structure_size bigint, n_reported bigint",
 )
 
+# A batch of files is sized for the items wanted, at this many bytes a line, within these limits.
+_BYTES_PER_LINE = 8
+BATCH_BYTES = (1 << 20, 64 << 30)
+
 
 class FrequentItemsReport(ItemIntake):
     """Feeds the same first ``n`` items of a text stream to all three methods, batch by batch.
@@ -54,7 +58,8 @@ class FrequentItemsReport(ItemIntake):
 
         def track() -> DataFrame:
             tracked, p = store.read(STICKY), goal.probability(self.n)
-            return store.replace(STICKY, sticky.extend_sticky_table(tracked, taken, p, seed))
+            extended = sticky.extend_sticky_table(tracked, taken, p, seed, self.length)
+            return store.replace(STICKY, extended)
 
         _, sample, table = side_by_side(store.spark, count, sample_uniformly, track)
         if self.finished:
@@ -86,6 +91,16 @@ def frequent_items_report(
     return job.result()
 
 
+def frequent_items_from_files(
+    spark: SparkSession, path: str, out: str, n: int, **arguments: float
+) -> DataFrame:
+    """`frequent_items_report` on a folder of text files, reading little more than ``n`` lines."""
+    least, most = BATCH_BYTES
+    batch_bytes = min(max(n * _BYTES_PER_LINE, least), most)
+    lines = read_item_stream(spark, "text", path=path, maxBytesPerTrigger=batch_bytes)
+    return frequent_items_report(lines, out, n, **arguments)
+
+
 def frequent_items_from_socket(
     spark: SparkSession,
     host: str,

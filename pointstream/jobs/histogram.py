@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointstream.functions import parsing
-from pointstream.plans.checkpoints import materialize_measured
+from pointstream.plans.checkpoints import materialize_measured, temporary_checkpoints
 from pointstream.plans.concurrency import side_by_side
 from pointstream.plans.joins import lookup_join
 from pointstream.sources.store import Table, TableStore
@@ -18,7 +18,9 @@ HISTOGRAM = Table(
     keys=("item",),
     totals={"cnt": "sum", "first_batch": "min", "last_batch": "max"},
 )
-MERGED_BATCHES = Table("merged_batches", "batch_time timestamp_ntz", keys=("batch_time",))
+MERGED_BATCHES = Table(
+    "merged_batches", "batch_time timestamp_ntz, n_lines bigint, checksum bigint"
+)
 
 
 class StoredHistogram:
@@ -26,7 +28,8 @@ class StoredHistogram:
 
     A delivery is the ``line_id, batch_time, raw_line`` of some whole receiver batches. The batches
     merged so far are committed together with the counts, so deliveries may come in any order,
-    overlap or come again.
+    overlap or come again. A batch that comes again with other lines fails the merge, as one of its
+    two deliveries was not whole.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,15 +37,17 @@ class StoredHistogram:
 
     def merge(self, delivery: DataFrame) -> None:
         """Add the delivery's new batches, setting their bad lines aside."""
-        n_merged = self.store.facts.get("n_batches", 0)
-        merged = self.store.changes(MERGED_BATCHES)
-        lines = delivery.select("line_id", "batch_time", "raw_line")
-        fresh = lookup_join(lines, merged, ["batch_time"], "left_anti", rows=n_merged).distinct()
-        inspected, seen = materialize_measured(
-            parsing.inspect_item_lines(fresh), n_lines="count(*)", n_bad="count(problem)"
+        with temporary_checkpoints(self.store.spark):
+            self._merge(delivery.select("line_id", "batch_time", "raw_line").distinct())
+
+    def _merge(self, lines: DataFrame) -> None:
+        lines, seen = materialize_measured(
+            parsing.inspect_item_lines(lines), n_bad="count(problem)"
         )
-        if not seen["n_lines"]:
+        batches, n_batches = self._new_batches(lines)
+        if not n_batches:
             return
+        inspected = lookup_join(lines, batches, ["batch_time"], "left_semi", rows=n_batches)
         counts = (
             parsing.well_formed(inspected)
             .groupBy("item")
@@ -53,13 +58,33 @@ class StoredHistogram:
             )
         )
         bad = inspected.where("problem IS NOT NULL").withColumnRenamed("problem", "reason")
-        changes = [(MERGED_BATCHES, inspected.select("batch_time").distinct()), (HISTOGRAM, counts)]
+        changes = [(MERGED_BATCHES, batches), (HISTOGRAM, counts)]
         if seen["n_bad"]:
             changes.append((REJECTED_LINES, bad))
         with self.store.transaction():
             writes = [partial(self.store.append, *change) for change in changes]
-            batches, *_ = side_by_side(self.store.spark, *writes)
-            self.store.facts["n_batches"] = n_merged + batches.count()
+            side_by_side(self.store.spark, *writes)
+            self.store.facts["n_batches"] = self.store.facts.get("n_batches", 0) + n_batches
+
+    def _new_batches(self, lines: DataFrame) -> tuple[DataFrame, int]:
+        """The delivery's batches that were never merged. The others must be as they were then."""
+        delivered = lines.groupBy("batch_time").agg(
+            F.expr("count(*) AS n_lines"),
+            F.expr("bit_xor(xxhash64(line_id, raw_line)) AS checksum"),
+        )
+        merged = self.store.read(MERGED_BATCHES).selectExpr(
+            "batch_time", "struct(n_lines, checksum) AS before"
+        )
+        n_merged = self.store.facts.get("n_batches", 0)
+        new, seen = materialize_measured(
+            lookup_join(delivered, merged, ["batch_time"], "left", rows=n_merged),
+            keep="before IS NULL",
+            n_new="count_if(before IS NULL)",
+            differing="string(min(if(before != struct(n_lines, checksum), batch_time, NULL)))",
+        )
+        if seen["differing"]:
+            raise ValueError(f"the batch of {seen['differing']} was merged with other lines before")
+        return new, seen["n_new"]
 
     def counts(self) -> DataFrame:
         return self.store.read(HISTOGRAM)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pointstream.arguments import require_at_least
-from pointstream.operators.kcenter import centers_without_shuffle, kcenter_centers
+from pointstream.operators.kcenter import balanced_group_count, kcenter_centers, named_by_location
 from pointstream.operators.kcenter_outliers import outliers_at_radius
 from pointstream.plans.concurrency import side_by_side
 from pointstream.plans.small_frames import small_frame
@@ -25,22 +25,22 @@ def kcenter_outlier_report(
     k: int,
     n_groups: int | None = None,
     strict: bool = False,
-    seed: int | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """Write the report on the points under ``path`` to ``out``, and return it.
 
     There is one row per center. Each repeats the number of points, the radius over all of them,
-    and the sure and uncertain counts at that distance. Without ``n_groups`` or a ``seed`` for
-    random groups, the splits of the files serve as the groups. Bad lines are stored beside the
-    report, or fail the job if ``strict``.
+    and the sure and uncertain counts at that distance. Groups, starts and ties follow from the
+    coordinates and the ``seed``, so it does not matter how the files are cut or ordered. Bad lines
+    are stored beside the report, or fail the job if ``strict``.
     """
     require_at_least(0, m=m)
     require_at_least(1, k=k, n_groups=1 if n_groups is None else n_groups)
     content = read_point_files(spark, path, strict)
-    if n_groups is None and seed is None:
-        centers = centers_without_shuffle(content.points, k)
-    else:
-        centers = kcenter_centers(content.points, k, n_groups, seed)
+    n_groups = n_groups or balanced_group_count(content.n_points, k)
+    centers = kcenter_centers(
+        named_by_location(content.points, seed), k, n_groups, n_points=content.n_points
+    )
     summary = outliers_at_radius(content.points, centers, m).first()
     rows = [(center.center_rank, center.x, center.y, *summary) for center in centers.collect()]
     store = TableStore(spark, out)

@@ -37,18 +37,17 @@ def outlier_report(
 
     Sections 'points', 'outliers', 'sure' and 'uncertain' each give a count ``n``. 'outlier_point'
     lists the ``k`` outliers with the fewest neighbors, and 'smallest_cell' the ``k`` emptiest
-    cells. Above ``exact_limit`` points the two exact sections are left out. ``partitions`` sets
-    how the points are spread and never changes the result. Bad lines are stored beside the
-    report, or fail the job if ``strict``.
+    cells. Above ``exact_limit`` points the two exact sections are left out. ``partitions`` is the
+    number of tasks after each shuffle and never changes the result. Bad lines are stored beside
+    the report, or fail the job if ``strict``.
     """
     require_distance(d)
     require_at_least(0, m=m, k=k)
     if partitions is not None:
         require_at_least(1, partitions=partitions)
+        spark = _with_partitions(spark, partitions)
     content = read_point_files(spark, path, strict)
     points, exact = content.points, exact_limit is None or content.n_points <= exact_limit
-    if partitions is not None:
-        points = materialize(points.repartition(partitions, "point_id"))
     store = TableStore(spark, out)
     with store.transaction():
         side_by_side(
@@ -59,6 +58,17 @@ def outlier_report(
     return store.read(REPORT)
 
 
+def _with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of the session that shuffles into that many partitions."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 def report_sections(points: DataFrame, d: float, m: int, k: int, exact: bool = True) -> DataFrame:
     """The rows of the report, for points from any source."""
     cells = grid.cell_counts(points, d)

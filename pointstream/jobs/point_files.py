@@ -1,29 +1,48 @@
 """Loading and cleaning folders of point files."""
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pointstream.arguments import require_at_least, require_distance
+from pointstream.filesystem import Files
 from pointstream.operators.outliers import flag_outliers
 from pointstream.plans.checkpoints import materialize
 from pointstream.plans.concurrency import side_by_side
+from pointstream.plans.joins import lookup_join
 from pointstream.sources import point_files
 from pointstream.sources.point_files import REJECTED_LINES
 from pointstream.sources.store import Table, TableStore
 from pointstream.streaming.job import StreamJob
 
 POINTS = Table("points", "point_id bigint, file_name string, x double, y double")
-OUTLIER_FILES = Table("outliers", "x double, y double", format="csv")
-INLIER_FILES = Table("inliers", "x double, y double", format="csv")
+VALIDATION = Table(
+    "validation",
+    "file_name string, n_lines bigint, n_blank bigint, n_short bigint, n_not_number bigint, "
+    "n_out_of_range bigint, n_points bigint, passes boolean",
+)
+
+_SPLIT_FOLDERS = ("outliers", "inliers", "rejected")
 
 
 class PointLoader(StreamJob):
-    """Appends the points of each new file to a typed table, and its bad lines to another."""
+    """Appends the points of each new file to a typed table, and its bad lines to another.
 
-    def __init__(self, spark: SparkSession, folder: str, strict: bool = False):
+    ``names`` may map a ``file_name`` to the ``true_name`` to record, for files that had to be
+    stored under another.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, strict: bool = False, names: DataFrame | None = None
+    ):
         super().__init__(spark, folder)
-        self.strict = strict
+        self.strict, self.names = strict, names
 
     def apply(self, batch: DataFrame) -> None:
+        if self.names is not None:
+            named = lookup_join(batch, self.names, ["file_name"], "left")
+            batch = named.selectExpr("coalesce(true_name, file_name) AS file_name", "raw_line")
         first_id = self.store.facts.get("next_id", 0)
         content = point_files.sort_out_lines(batch, self.strict, first_id, name_points=True)
         self.store.facts["next_id"] = content.next_id
@@ -38,19 +57,26 @@ class PointLoader(StreamJob):
         return self.store.read(REJECTED_LINES)
 
 
-def load_point_files(spark: SparkSession, path: str, out: str, strict: bool = False) -> DataFrame:
+def load_point_files(
+    spark: SparkSession, path: str, out: str, strict: bool = False, names: DataFrame | None = None
+) -> DataFrame:
     """Load the files under ``path`` that the table in ``out`` does not hold yet; return the table.
 
     Columns: ``point_id, file_name, x, y``. It is safe to run again, also after a stop.
     """
-    loader = PointLoader(spark, out, strict)
+    loader = PointLoader(spark, out, strict, names)
     loader.catch_up(point_files.read_point_lines(spark, path, streaming=True))
     return loader.result()
 
 
-def validate_point_files(spark: SparkSession, path: str) -> DataFrame:
-    """For each file, its lines by outcome and whether a strict read would pass."""
-    return point_files.validate_point_lines(point_files.read_point_lines(spark, path))
+def validate_point_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """For each file, its lines by outcome and whether a strict read would pass; kept in ``out``."""
+    outcomes = point_files.validate_point_lines(point_files.read_point_lines(spark, path))
+    if out is None:
+        return outcomes
+    store = TableStore(spark, out)
+    with store.transaction():
+        return store.replace(VALIDATION, outcomes)
 
 
 def split_outlier_files(
@@ -58,19 +84,33 @@ def split_outlier_files(
 ) -> dict[str, str]:
     """Write the exact outliers and the other points as CSV files; return the two folders by name.
 
-    A rerun replaces both at once. The point jobs read the newest version when given
-    ``<out>/outliers`` or ``<out>/inliers``; other tools should use the returned folders.
+    ``<out>/outliers`` and ``<out>/inliers`` hold just the CSV files of the latest run, and
+    ``<out>/rejected`` its bad lines. A run puts them in place only once all three are written. It
+    moves those of the run before to ``<out>/_replaced``, and deletes nothing.
     """
     require_distance(d)
     require_at_least(0, m=m)
     content = point_files.read_point_files(spark, path, strict)
     flagged = materialize(flag_outliers(content.points, d, m))
-    store = TableStore(spark, out)
-    with store.transaction():
+    files, run = Files(spark, out), f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = f"_draft-{run}"
+
+    def write_points(name: str, condition: str) -> None:
+        flagged.where(condition).select("x", "y").write.csv(f"{files.root}/{draft}/{name}")
+
+    try:
         side_by_side(
             spark,
-            lambda: store.replace(OUTLIER_FILES, flagged.where("is_outlier")),
-            lambda: store.replace(INLIER_FILES, flagged.where("NOT is_outlier")),
-            lambda: store.replace(REJECTED_LINES, content.rejected),
+            lambda: write_points("outliers", "is_outlier"),
+            lambda: write_points("inliers", "NOT is_outlier"),
+            lambda: content.rejected.write.parquet(f"{files.root}/{draft}/rejected"),
         )
-    return {table.name: store.folders(table.name)[0] for table in (OUTLIER_FILES, INLIER_FILES)}
+        # The old folders all go first, so that folders of two runs never stand side by side.
+        for name in filter(files.exists, _SPLIT_FOLDERS):
+            files.make_folder(f"_replaced/{run}")
+            files.move(name, f"_replaced/{run}/{name}")
+        for name in _SPLIT_FOLDERS:
+            files.move(f"{draft}/{name}", name)
+    finally:
+        files.remove(draft)
+    return {name: f"{files.root}/{name}" for name in ("outliers", "inliers")}

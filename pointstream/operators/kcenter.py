@@ -2,8 +2,8 @@
 
 Farthest-first traversal comes within twice the best possible radius (Gonzalez, 1985). The
 two-round form needs a single shuffle and comes within four times (Malkomes et al., 2015).
-Points are rows with a unique ``point_id`` and finite ``x, y``. Unless stated otherwise, results
-depend on the ids and the ``seed`` alone, and not on how the input is stored or split.
+Points are rows with a unique ``point_id`` and finite ``x, y``. Results depend on the ids and the
+``seed`` alone, and not on how the input is stored or split.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pointstream.arguments import require_at_least
 from pointstream.functions.draws import uniform
 from pointstream.operators.nearest import nearest_center
-from pointstream.operators.traversal import Walk, traverse, traverse_groups, traverse_partitions
+from pointstream.operators.traversal import Walk, traverse, traverse_groups
 from pointstream.plans.checkpoints import materialize_counted
 from pointstream.plans.joins import union_all
 from pointstream.plans.small_frames import pinned
@@ -56,15 +56,21 @@ def balanced_group_count(n_points: int, k: int) -> int:
 
 
 def kcenter_coreset(
-    points: DataFrame, k: int, n_groups: int | None = None, seed: int | None = None
+    points: DataFrame,
+    k: int,
+    n_groups: int | None = None,
+    seed: int | None = None,
+    n_points: int | None = None,
 ) -> DataFrame:
     """``k`` farthest-first centers from each group: ``group_id, center_rank, point_id, x, y``.
 
-    A point's group is its id modulo ``n_groups``, or a random one if a ``seed`` is given.
+    A point's group is its id modulo ``n_groups``, or a random one if a ``seed`` is given. Giving
+    ``n_points``, if it is known, saves counting them.
     """
     require_at_least(1, k=k)
-    n_points = points.count() if n_groups is None else None
-    n_groups = balanced_group_count(n_points, k) if n_groups is None else n_groups
+    if n_groups is None:
+        n_points = points.count() if n_points is None else n_points
+        n_groups = balanced_group_count(n_points, k)
     require_at_least(1, n_groups=n_groups)
     if seed is None:
         group = F.expr(f"pmod(point_id, {n_groups})")
@@ -81,15 +87,22 @@ def centers_of_coreset(coreset: DataFrame, k: int) -> DataFrame:
 
 
 def kcenter_centers(
-    points: DataFrame, k: int, n_groups: int | None = None, seed: int | None = None
+    points: DataFrame,
+    k: int,
+    n_groups: int | None = None,
+    seed: int | None = None,
+    n_points: int | None = None,
 ) -> DataFrame:
     """Two-round k-center: ``center_rank, point_id, x, y``."""
-    return centers_of_coreset(kcenter_coreset(points, k, n_groups, seed), k)
+    return centers_of_coreset(kcenter_coreset(points, k, n_groups, seed, n_points), k)
 
 
-def centers_without_shuffle(points: DataFrame, k: int) -> DataFrame:
-    """Two-round centers whose groups are the input's own splits, on which the result so depends."""
-    return centers_of_coreset(traverse_partitions(points, k), k)
+def named_by_location(points: DataFrame, seed: int) -> DataFrame:
+    """For points without lasting ids: a ``point_id`` that is a hash of the coordinates.
+
+    Copies of a point share it, which a traversal cannot tell from their having ids of their own.
+    """
+    return points.selectExpr(f"xxhash64({seed}L, x, y) AS point_id", "x + 0D AS x", "y + 0D AS y")
 
 
 def kcenter_variants(
@@ -117,7 +130,7 @@ def kcenter_variants(
 
 def squared_radius(points: DataFrame, centers: DataFrame, key: str = "center_rank") -> float | None:
     """The largest squared distance from a point to its nearest center; None without points."""
-    assigned = nearest_center(points.select("x", "y"), centers, key, farthest_only=True)
+    assigned = nearest_center(points, centers, key, farthest_only=True, keep=())
     return assigned.agg(F.max("dist_sq")).first()[0]
 
 
@@ -127,7 +140,7 @@ def profile_clusters(points: DataFrame, centers: DataFrame, key: str = "center_r
     Columns: ``n_points``; ``reach_sq`` and ``radius``, their largest squared and plain distance;
     ``mean_distance``; and ``sse``, their summed squared distances. All are 0 without points.
     """
-    assigned = nearest_center(points.select("x", "y"), centers, key).select(key, "dist_sq")
+    assigned = nearest_center(points, centers, key, keep=()).select(key, "dist_sq")
     described = [F.expr(f"max({name}) AS {name}") for name in centers.columns if name != key]
     return (
         union_all([centers, assigned])

@@ -70,7 +70,7 @@ def kcenter_sweep(
     """
     base = kcenter.balanced_group_count(points.count(), max(ks))
     centers = kcenter.kcenter_variants(points, ks, [factor * base for factor in group_factors])
-    assigned = nearest_center(points.select("x", "y"), centers, "center_rank", ["k", "n_groups"])
+    assigned = nearest_center(points, centers, "center_rank", ["k", "n_groups"], keep=())
     radii = pinned(assigned.groupBy("k", "n_groups").agg(F.expr("sqrt(max(dist_sq)) AS d")))
 
     distances = [row.d for row in radii.collect() if row.d > 0]

@@ -17,15 +17,16 @@ def kmeans_from_centers(points: DataFrame, starts: DataFrame, iterations: int =
     Columns: ``center_rank, start_point_id, x, y, n_points, sse, radius``.
     """
     require_at_least(0, iterations=iterations)
-    spark, coordinates = points.sparkSession, points.select("x", "y")
+    spark = points.sparkSession
     centers = [tuple(row) for row in starts.select("center_rank", "point_id", "x", "y").collect()]
     for _ in range(iterations):
-        assigned = nearest_center(coordinates, small_frame(spark, centers, _FITTED), "center_rank")
+        current = small_frame(spark, centers, _FITTED)
+        assigned = nearest_center(points, current, "center_rank", keep=())
         means = {rank: xy for rank, *xy in assigned.groupBy("center_rank").avg("x", "y").collect()}
         moved = [(rank, start, *means.get(rank, xy)) for rank, start, *xy in centers]
         if moved == centers:
             break
         centers = moved
     fitted = small_frame(spark, centers, _FITTED)
-    clusters = profile_clusters(coordinates, fitted)
+    clusters = profile_clusters(points, fitted)
     return clusters.select(*fitted.columns, "n_points", "sse", "radius")

@@ -47,7 +47,7 @@ def center_distance_quantiles(
     shares = [float(share) for share in shares]
     quantiles = F.percentile_approx("dist_sq", shares, _QUANTILE_ACCURACY)
     return (
-        nearest_center(points.select("x", "y"), sites.where(in_plane()), by=["layout"])
+        nearest_center(points, sites.where(in_plane()), by=["layout"], keep=())
         .groupBy("layout")
         .agg(F.expr("count(*) AS n_points"), F.lit(shares).alias("q"), quantiles.alias("dist_sq"))
         .selectExpr("layout", "n_points", "inline(arrays_zip(q, dist_sq))")
@@ -57,7 +57,7 @@ def center_distance_quantiles(
 
 def outliers_by_center(points: DataFrame, centers: DataFrame, d: float, m: int) -> DataFrame:
     """``center_id, n_points, n_outliers, radius, inlier_radius``, also for unused centers."""
-    assigned = nearest_center(flag_outliers(points, d, m).select("x", "y", "is_outlier"), centers)
+    assigned = nearest_center(flag_outliers(points, d, m), centers, keep=["is_outlier"])
     return (
         union_all([centers.select("center_id"), assigned])
         .groupBy("center_id")

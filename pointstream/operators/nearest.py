@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from pointstream.operators.proximity import near_pairs
-from pointstream.plans.batches import batched_by_rows, chunks
+from pointstream.plans.batches import chunks
 from pointstream.plans.checkpoints import materialize, materialize_counted, materialize_measured
 from pointstream.plans.joins import salted_join, union_all
 
@@ -41,17 +41,26 @@ def nearest_center(
     key: str = "center_id",
     by: Sequence[str] = (),
     farthest_only: bool = False,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add the ``key`` of each point's nearest center and ``dist_sq``; ties go to the smaller key.
 
     Without any center both are null. The ``by`` columns divide ``centers`` into alternative
     layouts: every point then appears once per layout, with those columns added. With
     ``farthest_only``, points that plainly do not set a layout's radius may be left out.
+
+    To get only some columns besides ``x, y``, name them in ``keep`` instead of dropping the others
+    first: the join for many centers spreads the copies of a location by their ids.
     """
     centers = centers.select(*by, key, "x", "y")
     shipped = centers.limit(MAX_SHIPPED_CENTERS + 1).collect()
+    unwanted = [] if keep is None else set(points.columns) - {"x", "y", *keep}
     if len(shipped) > MAX_SHIPPED_CENTERS:
-        return _layout_by_layout(points, centers, key, by) if by else _search(points, centers, key)
+        kept = [name for name in points.columns if name not in unwanted]
+        assigned = salted_join(points, _search(points, centers, key, by), ["x", "y"])
+        names = [f"_layout.{name}" for name in by]
+        return assigned.selectExpr(*kept, *names, f"_best.near_center AS {key}", "_best.dist_sq")
+    points = points.drop(*unwanted)
     if not shipped and not by:
         return points.selectExpr("*", f"bigint(NULL) AS {key}", "double(NULL) AS dist_sq")
 
@@ -62,7 +71,7 @@ def nearest_center(
     added = [StructField(key, LongType()), StructField("dist_sq", DoubleType())]
     schema = StructType([*points.schema, *centers.schema.fields[: len(by)], *added])
     assign = partial(_assign, layouts, to_arrow_schema(schema), farthest_only)
-    return batched_by_rows(points).mapInArrow(assign, schema)
+    return points.mapInArrow(assign, schema)
 
 
 def _assign(
@@ -108,32 +117,22 @@ def _squared_gaps(patch: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, n
     return np.maximum(np.maximum(below, above), 0) ** 2, np.minimum(below, above) ** 2
 
 
-def _layout_by_layout(
-    points: DataFrame, centers: DataFrame, key: str, by: Sequence[str]
-) -> DataFrame:
-    def assign(name: Sequence) -> DataFrame:
-        labels = [F.lit(v).cast(centers.schema[c].dataType).alias(c) for c, v in zip(by, name)]
-        assigned = nearest_center(points, centers.where(F.struct(*by) == F.struct(*labels)), key)
-        return assigned.select(*points.columns, *labels, key, "dist_sq")
-
-    return union_all(map(assign, centers.select(*by).distinct().collect()))
-
-
-def _search(points: DataFrame, centers: DataFrame, key: str) -> DataFrame:
-    """Look for centers within a radius that doubles until every location has found one."""
+def _search(points: DataFrame, centers: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+    """``x, y, _layout, _best``, from a radius that doubles until each location has its centers."""
+    layout = F.struct(*by or [F.lit(0)]).alias("_layout")
     sites, spread = materialize_measured(
-        centers.groupBy("x", "y").agg(F.expr(f"min({key}) AS center")),
+        centers.groupBy(layout, "x", "y").agg(F.expr(f"min({key}) AS center")),
         spacing="greatest(max(x) - min(x), max(y) - min(y)) / sqrt(count(*))",
     )
-    radius = spread["spacing"] / 16 or 1.0
-    waiting, settled = materialize(points.select("x", "y").distinct()), []
+    radius, place = spread["spacing"] / 16 or 1.0, ["_layout", "x", "y"]
+    layouts = sites.agg(F.collect_set("_layout")).scalar()
+    locations = points.select("x", "y").distinct().withColumn("_layout", layouts)
+    waiting, settled = materialize(locations.withColumn("_layout", F.explode("_layout"))), []
     while True:
-        pairs = near_pairs(waiting, sites, radius)
-        best = pairs.groupBy("x", "y").agg(F.expr("min(struct(dist_sq, near_center)) AS best"))
+        pairs = near_pairs(waiting, sites, radius, ["_layout"])
+        best = pairs.groupBy(*place).agg(F.expr("min(struct(dist_sq, near_center)) AS _best"))
         settled.append(materialize(best))
-        waiting, n_waiting = materialize_counted(waiting.join(settled[-1], ["x", "y"], "left_anti"))
+        waiting, n_waiting = materialize_counted(waiting.join(settled[-1], place, "left_anti"))
         if not n_waiting:
-            break
+            return union_all(settled)
         radius *= 2
-    assigned = salted_join(points, union_all(settled), ["x", "y"])
-    return assigned.selectExpr(*points.columns, f"best.near_center AS {key}", "best.dist_sq")

@@ -34,11 +34,11 @@ def count_points(points: DataFrame) -> DataFrame:
 
 
 def exact_outliers(
-    points: DataFrame, d: Parameter | Ball, m: int, by: Sequence[str] = ()
+    points: DataFrame, d: Parameter | Ball, m: int | str, by: Sequence[str] = ()
 ) -> DataFrame:
     """The outliers with their ``n_neighbors``, in time linear in the number of points.
 
-    With ``by``, each group is a data set of its own and ``d`` may name one of its columns.
+    With ``by``, each group is a data set of its own and ``d`` and ``m`` may name its columns.
     """
     counted = count_unless_crowded(points, Ball.of(d), m, TiledLocations.fewest_neighbors, by)
     return counted.where(f"n_neighbors <= {m}")
@@ -47,7 +47,7 @@ def exact_outliers(
 def count_unless_crowded(
     points: DataFrame,
     ball: Ball,
-    m: int,
+    m: int | str,
     crowd: Crowd,
     by: Sequence[str] = (),
     keep_crowded: bool = False,
@@ -58,7 +58,8 @@ def count_unless_crowded(
     settled in one shuffle. A tile too large for one task goes through a salted distance join
     instead, and is thereby spread over the cluster.
     """
-    require_at_least(0, m=m)
+    if not isinstance(m, str):
+        require_at_least(0, m=m)
     tiling = point_tiling(ball, by)
     light, heavy = tiling.split_by_size(points, MAX_TILE_POINTS)
     kernel = partial(_count_in_tiles, m=m, crowd=crowd, keep_crowded=keep_crowded)
@@ -82,10 +83,11 @@ def count_unless_crowded(
 
 
 def _count_in_tiles(
-    tiles: pa.Table, lattice: Lattice, m: int, crowd: Crowd, keep_crowded: bool
+    tiles: pa.Table, lattice: Lattice, m: int | str, crowd: Crowd, keep_crowded: bool
 ) -> tuple[np.ndarray | bool, dict[str, np.ndarray]]:
     places = TiledLocations(tiles, lattice)
-    counts = places.neighbor_counts(places.column("at_home") & (crowd(places) <= m))[places.of_row]
+    sparse = crowd(places) <= (places.column(m) if isinstance(m, str) else m)
+    counts = places.neighbor_counts(places.column("at_home") & sparse)[places.of_row]
     return keep_crowded or counts > 0, {"n_neighbors": counts}
 
 

@@ -22,8 +22,8 @@ def outlier_counts_per_set(points: DataFrame, sets: DataFrame) -> DataFrame:
 
     The last three are null unless ``d`` and ``m`` are usable.
     """
-    members, by, largest = _with_arguments(points, sets, "d", "m")
-    outliers = exact_outliers(members, "d", largest["m"], by).where("n_neighbors <= m")
+    members, by, _ = _with_arguments(points, sets, "d", "m")
+    outliers = exact_outliers(members, "d", "m", by)
     tallies = [
         sets.selectExpr("set_id", f"coalesce({_usable('d', 'm')}, false) AS usable"),
         points.selectExpr("set_id", "1L AS n_points"),
@@ -46,7 +46,7 @@ def outlier_counts_per_set(points: DataFrame, sets: DataFrame) -> DataFrame:
 def top_outliers_per_set(points: DataFrame, sets: DataFrame) -> DataFrame:
     """Each set's ``k`` loneliest outliers: ``set_id, rank, point_id, x, y, n_neighbors``."""
     members, by, largest = _with_arguments(points, sets, "d", "m", "k")
-    outliers = exact_outliers(members, "d", largest["m"], by).where("n_neighbors <= m")
+    outliers = exact_outliers(members, "d", "m", by)
     ranked = top_rows(outliers, ["n_neighbors", "point_id"], largest["k"], ["set_id"])
     return ranked.where("rank <= k").select("set_id", "rank", "point_id", "x", "y", "n_neighbors")
 

@@ -72,7 +72,7 @@ def near_pairs(
 def uncrowded(
     points: DataFrame,
     d: Parameter | Ball,
-    m: int,
+    m: int | str,
     by: Sequence[str] = (),
     n_points: int | None = None,
 ) -> DataFrame:

@@ -1,24 +1,45 @@
 """k-center with outliers: K centers and the z points that they may ignore.
 
-Spark condenses the points into a small weighted summary by two-round farthest-first traversal,
-in which far-off points stand for themselves (Ceccarello, Pietracaprina and Pucci, 2019). Centers
-are chosen on the summary by the greedy disk cover of Charikar et al. (2001) and improved by
-swaps. The ignored points and the radii are then measured on all points.
+The points are condensed into a weighted summary on a grid so fine that it has well over K + z
+occupied squares, so strays cannot crowd the clusters out of it. Centers are chosen on the summary
+by the greedy disk cover of Charikar et al. (2001): K times, take the disk with the most uncovered
+weight. All guesses of the radius run side by side in the same K Spark jobs, and only the chosen
+centers ever leave the cluster. The ignored points and the radii are then measured on all points.
 """
 
+import math
+from functools import partial
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointstream.arguments import require_at_least
-from pointstream.operators.kcenter import POINT, kcenter_centers, profile_clusters
+from pointstream.functions.literals import double
+from pointstream.operators.kcenter import POINT, profile_clusters
 from pointstream.operators.nearest import nearest_center
-from pointstream.plans.checkpoints import materialize
+from pointstream.plans.checkpoints import materialize, materialize_counted
 from pointstream.plans.joins import lookup_join, union_all
+from pointstream.plans.ranking import with_positions
 from pointstream.plans.small_frames import small_frame
+from pointstream.plans.tiles import Lattice, Tiling
+
+# With this many squares for each center besides one for each stray, a square's side is at most a
+# seventh of the best possible radius.
+SQUARES_PER_CENTER = 256
 
-MAX_SUMMARY_POINTS = 2_048
-_SUMMARY_FACTOR = 6
+# The sides tried for the summary's squares are 2 to these powers. Below them it keeps locations.
+_LEVELS = range(30, -37, -1)
+_LEVELS_PER_STRIDE = 6
+
+_GUESSES_PER_SEARCH = 40
+_FINEST_RATIO = 1.2
+_CELLS_PER_RADIUS = 6
+# A chosen disk covers this many radii. Three gives the guarantee, and one often does better.
+_SLACKS = (1, 3)
+_TILING = Tiling(("cell_i", "cell_j"), bits=7, margin=_CELLS_PER_RADIUS, by=["trial"])
+_CENTERS = "trial int, center_rank bigint, point_id bigint, x double, y double"
 
 
 def robust_kcenter(points: DataFrame, k: int, z: int) -> DataFrame:
@@ -27,25 +48,15 @@ def robust_kcenter(points: DataFrame, k: int, z: int) -> DataFrame:
     A 'center' row has ``center_rank, point_id, x, y``, the ``n_points`` it covers and, as
     ``distance``, the radius that takes. An 'ignored' row has the point, the rank of its nearest
     center and its ``distance`` from it. The largest center radius is within a constant factor of
-    the best possible as long as ``k + z`` is at most ``MAX_SUMMARY_POINTS``.
+    the best possible, for any ``k`` and ``z``.
     """
     require_at_least(1, k=k)
     require_at_least(0, z=z)
     points = points.select(*POINT)
-    size = max(k, min(MAX_SUMMARY_POINTS, _SUMMARY_FACTOR * (k + z)))
-    summary = profile_clusters(points, kcenter_centers(points, size)).toArrow()
-    summary = summary.to_pandas().sort_values("center_rank")
-    x, y, weight = (summary[name].to_numpy(float) for name in ("x", "y", "n_points"))
-    rows = _choose(np.hypot(x[:, None] - x, y[:, None] - y), weight, k, z)
-    chosen = enumerate(summary.iloc[np.sort(rows)][list(POINT)].itertuples(index=False), start=1)
-    centers = small_frame(
-        points.sparkSession,
-        [(rank, *point) for rank, point in chosen],
-        "center_rank bigint, point_id bigint, x double, y double",
-    )
+    centers = _choose(*summarise(points, z + SQUARES_PER_CENTER * k), k, z)
 
     assigned = nearest_center(points, centers, "center_rank").where("dist_sq > 0")
-    ignored = materialize(assigned.orderBy(F.desc("dist_sq"), "point_id").limit(z))
+    ignored = _farthest(assigned, z)
     kept = lookup_join(points, ignored.select("point_id"), ["point_id"], "left_anti", rows=z)
     clusters = profile_clusters(kept, centers).selectExpr(
         "'center' AS role", "center_rank", *POINT, "n_points", "radius AS distance"
@@ -56,57 +67,121 @@ def robust_kcenter(points: DataFrame, k: int, z: int) -> DataFrame:
     return union_all([clusters, strays])
 
 
-def _choose(distance: np.ndarray, weight: np.ndarray, k: int, z: int) -> np.ndarray:
-    """The best of the greedy covers and of plain farthest-first, each improved by swaps."""
-    if len(weight) <= k:
-        return np.arange(len(weight))
-    starts = [np.arange(k), *(_smallest_cover(distance, weight, k, z, slack) for slack in (1, 3))]
-    improved = [_improve(distance, weight, centers, z) for centers in starts]
-    return min(improved, key=lambda centers: _radius(distance, weight, centers, z))
-
-
-def _radius(distance: np.ndarray, weight: np.ndarray, centers: np.ndarray, z: int) -> float:
-    """The radius that covers all but a weight of ``z``."""
-    gaps = distance[centers].min(axis=0)
-    order = np.argsort(-gaps)
-    return gaps[order][np.cumsum(weight[order]) > z].max(initial=0.0)
-
-
-def _smallest_cover(
-    distance: np.ndarray, weight: np.ndarray, k: int, z: int, slack: int
-) -> np.ndarray:
-    """Bisect for the smallest radius at which the heaviest disks, widened by ``slack``, suffice."""
-    radii = np.unique(distance)
-    low, high, best = 0, len(radii) - 1, np.arange(k)
-    while low <= high:
-        middle = (low + high) // 2
-        inside, uncovered, centers = (distance <= radii[middle]).astype(float), weight.copy(), []
-        for _ in range(k):
-            gain = inside @ uncovered
-            gain[centers] = -1
-            centers.append(gain.argmax())
-            uncovered[distance[centers[-1]] <= slack * radii[middle]] = 0
-        if uncovered.sum() <= z:
-            high, best = middle - 1, np.array(centers)
-        else:
-            low = middle + 1
-    return best
-
-
-def _improve(distance: np.ndarray, weight: np.ndarray, start: np.ndarray, z: int) -> np.ndarray:
-    """Aim a little below the current radius and move one center at a time, while that helps."""
-    best, centers, missed = start, start.copy(), np.inf
-    while (target := 0.98 * _radius(distance, weight, best, z)) > 0:
-        inside = distance <= target
-        for slot in range(len(centers)):
-            others = np.delete(centers, slot)
-            exposed = ~inside[others].any(axis=0)
-            gain = inside[:, exposed] @ weight[exposed]
-            gain[others] = -1
-            centers[slot] = gain.argmax()
-        before, missed = missed, weight[~inside[centers].any(axis=0)].sum()
-        if missed <= z:
-            best, missed = centers.copy(), np.inf
-        elif missed >= before:
-            break
-    return best
+def summarise(points: DataFrame, size: int) -> tuple[DataFrame, float]:
+    """``point_id, x, y, weight`` for at least ``size`` squares, and the side of these squares.
+
+    With fewer locations than that, each is a square of its own and the side is 0.
+    """
+
+    def square(level: int) -> list[str]:
+        return [f"rint({axis} / {double(2.0**level)}) + 0D" for axis in "xy"]
+
+    def too_coarse(levels: range) -> int:
+        counts = [f"approx_count_distinct(xxhash64({', '.join(square(n))}))" for n in levels]
+        return sum(count < 1.1 * size for count in points.selectExpr(*counts).first())
+
+    start = max(too_coarse(_LEVELS[::_LEVELS_PER_STRIDE]) - 1, 0) * _LEVELS_PER_STRIDE
+    start += too_coarse(_LEVELS[start : start + _LEVELS_PER_STRIDE])
+    for level in [*_LEVELS[start:], None]:
+        keys = ["x", "y"] if level is None else map(F.expr, square(level))
+        summary, n_squares = materialize_counted(
+            points.groupBy(*keys)
+            .agg(F.min(F.struct(*POINT)).alias("first"), F.count("*").alias("weight"))
+            .select("first.*", "weight")
+        )
+        if level is None or n_squares >= size:
+            return summary, 0.0 if level is None else 2.0**level
+
+
+def _choose(summary: DataFrame, side: float, k: int, z: int) -> DataFrame:
+    """The centers of the best cover. A wide range of radii is searched coarsely at first."""
+    high, extent = summary.selectExpr(
+        "hypot(max(x) - min(x), max(y) - min(y))", "max(greatest(abs(x), abs(y)))"
+    ).first()
+    # No radius below this can cover the summary, or be told from rounding in the coordinates.
+    floor = max(5 * side, (extent or 0.0) * 2.0**-48, 1e-300)
+    low, high, covers = floor, max(high or 0.0, floor), []
+    while True:
+        n_guesses = min(math.ceil(math.log(high / low, 1.1)) + 2, _GUESSES_PER_SEARCH)
+        ratio = (high / low) ** (1 / (n_guesses - 1))
+        trials = _greedy_covers(summary, np.geomspace(low, high, n_guesses), k)
+        covers.append(_best_cover(summary, trials, z))
+        radius, centers = min(covers)
+        if ratio <= _FINEST_RATIO or radius <= floor:
+            return small_frame(summary.sparkSession, centers, _CENTERS).drop("trial")
+        low, high = max(radius / (5 * ratio), floor), radius
+
+
+def _greedy_covers(summary: DataFrame, radii: np.ndarray, k: int) -> list[tuple]:
+    """The ``_CENTERS`` of the greedy cover for each radius and slack."""
+    sides = F.lit((radii / _CELLS_PER_RADIUS).tolist())
+    heaviest = "max(struct(weight, point_id, x, y)) AS point"
+    cells = materialize(
+        summary.select("*", F.posexplode(sides).alias("guess", "side"))
+        .groupBy("guess", F.expr("floor(x / side) AS cell_i"), F.expr("floor(y / side) AS cell_j"))
+        .agg(F.expr(heaviest), F.expr("sum(weight) AS weight"))
+        .select("*", F.explode(F.lit(list(_SLACKS))).alias("slack"))
+        .selectExpr("* EXCEPT (guess)", f"guess * {max(_SLACKS)} + slack AS trial")
+    )
+    centers, added = [], ["gain", "gap"]
+    taken = np.full((k, (len(radii) + 1) * max(_SLACKS), 2), np.inf)
+    for step in range(k):
+        gains = _TILING.apply(
+            _TILING.copies(cells), partial(_disk_gains, taken=taken[:step]), added
+        )
+        best = gains.groupBy("trial").agg(F.expr("max(struct(gain, gap, point, cell_i, cell_j))"))
+        for trial, (_, _, point, *cell) in best.collect():
+            centers.append((trial, step + 1, point.point_id, point.x, point.y))
+            taken[step, trial] = cell
+    return centers
+
+
+def _disk_gains(
+    tiles: pa.Table, lattice: Lattice, taken: np.ndarray
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The uncovered weight around each free cell, of which only each trial's highest is kept.
+
+    ``gap``, the distance in cells from those already ``taken``, serves to break ties.
+    """
+    trial, i, j, slack, weight, at_home = (
+        tiles[name].to_numpy() for name in ("trial", *_TILING.cell, "slack", "weight", "at_home")
+    )
+    gap = np.full(len(trial), 2.0**62)
+    for cells in taken:
+        gap = np.minimum(gap, np.hypot(i - cells[trial, 0], j - cells[trial, 1]))
+    gain = lattice.disk_sums(weight * (gap > slack * _CELLS_PER_RADIUS), _CELLS_PER_RADIUS)
+    gain[(gap == 0) | ~at_home] = -1
+    highest = np.zeros(trial.max() + 1, gain.dtype)
+    np.maximum.at(highest, trial, gain)
+    return gain == highest[trial], {"gain": gain, "gap": gap.astype(np.int64)}
+
+
+def _best_cover(summary: DataFrame, trials: list[tuple], z: int) -> tuple[float, list[tuple]]:
+    """The trial whose centers need the least radius for all but a weight of ``z``."""
+    centers = small_frame(summary.sparkSession, trials, _CENTERS)
+    rings = _rings(nearest_center(summary, centers, "center_rank", ["trial"]), "trial")
+    needed = rings.groupBy("trial").agg(F.expr(f"sqrt(max(if(beyond > {z}, outer, 0D))) AS radius"))
+    sizes = np.bincount([center[0] for center in trials])
+    ranked = [(radius, -sizes[trial], trial) for trial, radius in needed.collect()]
+    radius, _, best = min(ranked, default=(0.0, 0, None))
+    return radius, [center for center in trials if center[0] == best]
+
+
+def _rings(assigned: DataFrame, *by: str) -> DataFrame:
+    """Thin rings of ``dist_sq`` from ``inner`` to ``outer``, with the weight in or ``beyond`` each.
+
+    Each ring is a fixed factor wider than the one before, so there are only so many of them.
+    """
+    rings = assigned.groupBy(*by, F.expr("floor(64 * log2(dist_sq))")).agg(
+        F.min("dist_sq").alias("inner"), F.max("dist_sq").alias("outer"), F.sum("weight").alias("n")
+    )
+    inward = Window.partitionBy(*by).orderBy(F.desc("outer"))
+    return rings.withColumn("beyond", F.sum("n").over(inward))
+
+
+def _farthest(assigned: DataFrame, z: int) -> DataFrame:
+    """The ``z`` farthest points. Only the outermost rings are sorted, and not in one task."""
+    rings = _rings(assigned.selectExpr("dist_sq", "1L AS weight"))
+    (cut,) = rings.where(f"beyond >= {z}").selectExpr("coalesce(max(inner), 0D)").first()
+    outer = materialize(assigned.where(F.col("dist_sq") >= cut))
+    return with_positions(outer, [F.desc("dist_sq"), "point_id"])[0].where(f"pos <= {z}")

@@ -22,7 +22,7 @@ from pointstream.arguments import require_at_least
 from pointstream.functions.geometry import MAX_COORDINATE, Ball
 from pointstream.operators.proximity import near_pairs
 from pointstream.plans import curve
-from pointstream.plans.batches import batched_by_rows, chunks
+from pointstream.plans.batches import chunks
 from pointstream.plans.checkpoints import materialize_measured
 from pointstream.plans.joins import can_broadcast, union_all
 from pointstream.plans.ranking import top_rows
@@ -43,7 +43,7 @@ def distance_scores(points: DataFrame, m: int) -> DataFrame:
     require_at_least(1, m=m)
     score_locally = partial(_score_locally, m=m, chunk_size=POINTS_PER_CHUNK)
     ordered = curve.in_curve_order(points.select("point_id", "x", "y"))
-    local = batched_by_rows(ordered).mapInPandas(score_locally, _SCORED)
+    local = ordered.mapInPandas(score_locally, _SCORED)
     scored, seen = materialize_measured(
         local.selectExpr("*", f"if(bound_sq > clearance * clearance, {_LEVEL}, NULL) AS level"),
         n_points="count(*)",

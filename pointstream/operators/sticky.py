@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pointstream.arguments import require_delta, require_epsilon
 from pointstream.functions.draws import uniform
 from pointstream.functions.literals import Parameter, double
-from pointstream.plans.joins import lookup_join
+from pointstream.plans.joins import can_broadcast, lookup_join
 
 
 @dataclass(frozen=True)
@@ -76,11 +76,19 @@ def sticky_frequent_items(table: DataFrame, n: int, goal: StickyGoal) -> DataFra
     return table.where(f"est_cnt >= {double(goal.threshold(n))}")
 
 
-def extend_sticky_table(table: DataFrame, items: DataFrame, p: float, seed: int) -> DataFrame:
-    """The table after further ``items``, all of which come later than those it has seen."""
+def extend_sticky_table(
+    table: DataFrame, items: DataFrame, p: float, seed: int, n_seen: int | None = None
+) -> DataFrame:
+    """The table after further ``items``, all of which come later than those it has seen.
+
+    ``n_seen`` counts the items of both. If it is small, the admissions need no counting.
+    """
     known = table.selectExpr("item", "admitted_seq AS seq")
     admitted = admissions(known.union(lucky_occurrences(items, p, seed).select("item", "seq")))
-    increments = count_admitted(items, admitted).drop("cnt")
+    counted = lookup_join(items, admitted, ["item"], rows=n_seen if can_broadcast(n_seen) else None)
+    increments = counted.where("seq >= admitted_seq").selectExpr(
+        "item", "admitted_seq", "1L est_cnt"
+    )
     return (
         table.unionByName(increments)
         .groupBy("item")

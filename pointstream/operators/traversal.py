@@ -16,11 +16,14 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointstream.plans.batches import batched_by_rows, chunks
-from pointstream.plans.checkpoints import materialize
+from pointstream.plans.batches import chunks
+from pointstream.plans.checkpoints import materialize, materialize_counted
+from pointstream.plans.joins import lookup_join, union_all
 from pointstream.plans.ranking import top_rows
 from pointstream.plans.small_frames import small_frame
 
@@ -28,14 +31,13 @@ CENTERS = "group_id bigint, center_rank bigint, point_id bigint, x double, y dou
 
 # A group is traversed inside one task unless it would strain the task's memory, or is both
 # sizable and a large share of all the work.
-MAX_GROUP_ROWS = 20_000_000
+MAX_GROUP_ROWS = 8_000_000
 SIZABLE_GROUP_ROWS = 250_000
 _LARGE_SHARE = 1 / 16
 
 CONTENDERS_PER_STEP = 256
 _CONTENDERS_PER_SCAN = 40_000
 _POINTS_PER_CHUNK = 100_000
-_POINTS_PER_RUN = 1_000_000
 _POINT = ["point_id", "x", "y", "dist_sq"]
 _CONTENDERS = (
     "point_id bigint, x double, y double, dist_sq double, walk bigint, step bigint, gap_sq double"
@@ -44,10 +46,9 @@ _CONTENDERS = (
 
 @dataclass(frozen=True)
 class Walk:
-    """One traversal: of all points or of one group, from the smallest id or a given point."""
+    """One traversal, from the smallest id or from a given point."""
 
     k: int
-    group_id: int | None = None
     first: tuple[int, float, float] | None = None
 
 
@@ -61,7 +62,7 @@ def traverse(points: DataFrame, walks: Mapping[int, Walk]) -> DataFrame:
     ``radius`` is the largest distance to a nearest center once the row's center is added. If
     ``points`` has a column ``dist_sq``, the walks continue from existing centers that far away.
     """
-    wanted = [name for name in (*_POINT, "group_id") if name in points.columns]
+    wanted = [name for name in _POINT if name in points.columns]
     pools = {key: _starting_pool(walk) for key, walk in walks.items()}
     guesses = {key: pick_centers(pools[key], walk) for key, walk in walks.items()}
     unsettled = dict(walks)
@@ -82,43 +83,88 @@ def traverse_groups(points: DataFrame, max_rows: int | None = None) -> DataFrame
     """Traverse each ``group_id`` on its own, for as many centers as its column ``k`` says.
 
     Ordinary groups take one task each. Oversized ones are found by counting, unless ``max_rows``
-    shows that there can be none, and stay spread over the cluster.
+    shows that there can be none, and stay spread over the cluster however many they are.
     """
-    points = batched_by_rows(points.select("group_id", "k", "point_id", "x", "y"))
-    oversized = {}
-    if max_rows is None or max_rows > SIZABLE_GROUP_ROWS:
-        oversized = {key: Walk(k, group_id=key) for key, k in _oversized_groups(points).collect()}
-    if not oversized:
+    points = points.select("group_id", "k", "point_id", "x", "y")
+    if max_rows is not None and max_rows <= SIZABLE_GROUP_ROWS:
         return _traverse_in_tasks(points)
-    is_oversized = F.expr(f"group_id IN ({', '.join(map(str, oversized))})")
-    ordinary = _traverse_in_tasks(points.where(~is_oversized))
-    return ordinary.union(traverse(materialize(points.where(is_oversized)), oversized))
-
+    oversized, n_oversized = materialize_counted(_oversized_groups(points))
+    if not n_oversized:
+        return _traverse_in_tasks(points)
+    marked = lookup_join(points, oversized, ["group_id"], "left", rows=n_oversized)
+    parts = marked.where("n_parts IS NOT NULL").selectExpr(
+        *points.columns, "pmod(xxhash64(x, y), n_parts) AS part"
+    )
+    ordinary = _traverse_in_tasks(marked.where("n_parts IS NULL").select(*points.columns))
+    return ordinary.union(_traverse_in_parts(parts, oversized, n_oversized))
 
-def traverse_partitions(points: DataFrame, k: int) -> DataFrame:
-    """``point_id, x, y`` of ``k`` centers from each bounded run of rows, without any shuffle."""
 
-    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in chunks(batches, _POINTS_PER_RUN):
-            yield pick_centers(chunk, Walk(k))[["point_id", "x", "y"]]
+def _oversized_groups(points: DataFrame) -> DataFrame:
+    """``group_id`` and the ``n_parts`` to cut it into."""
+    sizes = points.groupBy("group_id").agg(F.expr("count(*) AS size"))
+    limit = f"least(greatest(sum(size) * {_LARGE_SHARE}, {SIZABLE_GROUP_ROWS}), {MAX_GROUP_ROWS})"
+    large = sizes.where(F.col("size") > sizes.selectExpr(limit).scalar())
+    return large.selectExpr("group_id", f"ceil(size / {SIZABLE_GROUP_ROWS}) AS n_parts")
 
-    points = batched_by_rows(points.select("point_id", "x", "y"))
-    return points.mapInPandas(pick, points.schema)
 
+def _traverse_in_parts(parts: DataFrame, groups: DataFrame, n_groups: int) -> DataFrame:
+    """Guess and check as `traverse` does, but with the guesses and contenders in DataFrames.
 
-def _oversized_groups(points: DataFrame) -> DataFrame:
-    sizes = points.groupBy("group_id", "k").agg(F.expr("count(*) AS size"))
-    limit = f"least(greatest(sum(size) * {_LARGE_SHARE}, {SIZABLE_GROUP_ROWS}), {MAX_GROUP_ROWS})"
-    return sizes.where(F.col("size") > sizes.selectExpr(limit).scalar()).select("group_id", "k")
+    Each part of a group meets a copy of the group's guess, and nominates its contenders.
+    """
+    point = ["group_id", "k", "point_id", "x", "y"]
+    most = CONTENDERS_PER_STEP
+    nominees = parts.select(*point).schema.add("step", "long").add("gap_sq", "double")
+    # Of the copies of a location only the first can be picked, so a hot one shrinks to a row.
+    located = parts.groupBy("group_id", "k", "part", "x", "y")
+    parts = materialize(located.agg(F.min("point_id").alias("point_id")))
+    pool, settled = parts.select(*point).limit(0), []
+    guesses = small_frame(parts.sparkSession, [], CENTERS)
+    while n_groups:
+        among_open = partial(lookup_join, small=groups, keys=["group_id"], rows=n_groups)
+        copies = among_open(guesses).selectExpr(
+            "group_id", "center_rank", "x", "y", "explode(sequence(0L, n_parts - 1)) AS part"
+        )
+        met = union_all([among_open(parts, how="left_semi"), copies]).groupBy("group_id", "part")
+        farthest = top_rows(
+            met.applyInArrow(lambda rows: _nominate_in_part(rows, most), nominees),
+            [F.desc("gap_sq"), "point_id"],
+            most,
+            ["group_id", "step"],
+        )
+        pool = among_open(pool, how="left_semi").unionByName(farthest.select(*point))
+        pool = materialize(pool.distinct())
+        earlier, guesses = guesses, materialize(_traverse_in_tasks(pool))
+        changed = guesses.join(earlier, ["group_id", "center_rank", "point_id"], "left_anti")
+        groups, n_groups = materialize_counted(groups.join(changed, "group_id", "left_semi"))
+        settled.append(guesses.join(groups, "group_id", "left_anti"))
+    return union_all(settled)
+
+
+def _nominate_in_part(rows: pa.Table, most: int) -> pa.Table:
+    is_center = pc.is_valid(rows["center_rank"])
+    guess = rows.filter(is_center).sort_by("center_rank").select(["x", "y"]).to_pandas().to_numpy()
+    members = rows.filter(pc.invert(is_center)).drop_columns(["part", "center_rank"])
+    members = members.sort_by("point_id")
+    if not len(members):
+        return pa.table({})
+    x, y, k = members["x"].to_numpy(), members["y"].to_numpy(), members["k"][0].as_py()
+    picks, step, gap_sq = _contenders(x, y, np.full(len(x), np.inf), k, guess, max(1, most // 4))
+    return members.take(picks).append_column("step", [step]).append_column("gap_sq", [gap_sq])
 
 
 def _traverse_in_tasks(points: DataFrame) -> DataFrame:
-    return points.groupBy("group_id").applyInPandas(_traverse_group, CENTERS)
+    return points.groupBy("group_id", "k").applyInArrow(_traverse_group, CENTERS)
 
 
-def _traverse_group(points: pd.DataFrame) -> pd.DataFrame:
-    centers = pick_centers(points, Walk(int(points["k"].iat[0])))
-    return centers.assign(group_id=points["group_id"].iat[0])
+def _traverse_group(
+    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A group arrives in batches, of which only the ids and coordinates are held."""
+    group_id, k = (value.as_py() for value in key)
+    points = pa.Table.from_batches(batch.select(["point_id", "x", "y"]) for batch in batches)
+    centers = pick_centers(points.to_pandas(split_blocks=True, self_destruct=True), Walk(k))
+    yield pa.RecordBatch.from_pandas(centers.assign(group_id=group_id))
 
 
 def _starting_pool(walk: Walk) -> pd.DataFrame:
@@ -178,7 +224,7 @@ def _scan(
     keep = min(CONTENDERS_PER_STEP, max(1, _CONTENDERS_PER_SCAN // n_steps))
     checks = [(key, walk, guesses[key][["x", "y"]].to_numpy()) for key, walk in walks.items()]
     nominate = partial(_nominate, checks=checks, keep=max(1, keep // 4))
-    nominees = batched_by_rows(points).mapInPandas(nominate, _CONTENDERS)
+    nominees = points.mapInPandas(nominate, _CONTENDERS)
     farthest = top_rows(nominees, [F.desc("gap_sq"), "point_id"], keep, ["walk", "step"])
     return farthest.select("walk", *_POINT).toArrow().to_pandas()
 
@@ -196,17 +242,20 @@ def _nominate(
 
 
 def _farthest_in(chunk: pd.DataFrame, checks: _Checks, keep: int) -> Iterator[pd.DataFrame]:
-    groups = chunk.groupby("group_id") if "group_id" in chunk else [(None, chunk)]
-    columns = {group_id: _in_id_order(members) for group_id, members in groups}
+    columns = _in_id_order(chunk)
     for key, walk, guess in checks:
-        if walk.group_id not in columns:
-            continue
-        _, x, y, dist_sq = columns[walk.group_id]
-        picks, gaps, cut = [], [], max(0, len(x) - keep)
-        for farthest, gap_sq in _steps(x, y, dist_sq, walk.k, guess):
-            picks.append(np.union1d(np.argpartition(gap_sq, cut)[cut:], farthest))
-            gaps.append(gap_sq[picks[-1]])
-        rows = np.concatenate(picks)
-        nominees = {name: values[rows] for name, values in zip(_POINT, columns[walk.group_id])}
-        step = np.repeat(np.arange(len(picks)), [len(picked) for picked in picks])
-        yield pd.DataFrame(dict(nominees, walk=key, step=step, gap_sq=np.concatenate(gaps)))
+        rows, step, gap_sq = _contenders(*columns[1:], walk.k, guess, keep)
+        nominees = {name: values[rows] for name, values in zip(_POINT, columns)}
+        yield pd.DataFrame(dict(nominees, walk=key, step=step, gap_sq=gap_sq))
+
+
+def _contenders(
+    x: np.ndarray, y: np.ndarray, dist_sq: np.ndarray, k: int, guess: np.ndarray, keep: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of the ``keep`` points farthest from each prefix of a guess, its step, their gap."""
+    picks, gaps, cut = [], [], max(0, len(x) - keep)
+    for farthest, gap_sq in _steps(x, y, dist_sq, k, guess):
+        picks.append(np.union1d(np.argpartition(gap_sq, cut)[cut:], farthest))
+        gaps.append(gap_sq[picks[-1]])
+    steps = np.repeat(np.arange(len(picks)), [len(picked) for picked in picks])
+    return np.concatenate(picks), steps, np.concatenate(gaps)

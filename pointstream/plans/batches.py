@@ -5,24 +5,12 @@ from typing import TypeVar
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 Batch = TypeVar("Batch", pd.DataFrame, pa.RecordBatch)
 
-_BYTE_LIMIT_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_NO_BYTE_LIMIT = 2**31 - 1
-
-
-def batched_by_rows(df: DataFrame) -> DataFrame:
-    """Have the session of ``df`` cut Arrow batches by row count alone, unless it says otherwise.
-
-    Spark checks its byte limit after every row. For rows of a few numbers that check takes as
-    long as all the rest of a job, and can never end a batch.
-    """
-    conf = df.sparkSession.conf
-    if conf.get(_BYTE_LIMIT_SETTING, None) is None:
-        conf.set(_BYTE_LIMIT_SETTING, _NO_BYTE_LIMIT)
-    return df
+# Spark checks its byte limit for a batch after every row. For rows of a few numbers that takes as
+# long as all the rest of a job, so a session that runs only such jobs does well to lift the limit.
+NARROW_ROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
 
 def chunks(batches: Iterable[Batch], rows: int) -> Iterator[Batch]:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,6 +14,9 @@ from pointstream.filesystem import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders of the checkpoints made inside the current `temporary_checkpoints` block.
+_TEMPORARY: ContextVar[list[str] | None] = ContextVar("temporary_checkpoints", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
@@ -51,11 +55,28 @@ def scratch_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints that this block makes when it ends; nothing may read them later."""
+    made: list[str] = []
+    outer = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+        for folder in made:
+            parent, name = folder.rsplit("/", 1)
+            Files(spark, parent).remove(name)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
         shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    if (made := _TEMPORARY.get()) is not None:
+        made.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
 def materialize_unshuffled(df: DataFrame) -> DataFrame:

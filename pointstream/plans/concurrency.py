@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,5 +12,6 @@ from pyspark.sql import SparkSession
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The actions' results, in order. A failure is raised only once all of them have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in running]

@@ -28,16 +28,32 @@ def in_curve_order(points: DataFrame) -> DataFrame:
         digits[f"{axis}0"] = f"floor({axis}) + {_WORD // 2}"
         digits[f"{axis}1"] = f"floor({scaled}) & {_WORD - 1}"
         digits[f"{axis}2"] = f"floor(({scaled} - bigint({scaled})) * {_WORD}) & {_WORD - 1}"
-    keyed = points.selectExpr("*", *[f"{sql} AS {name}" for name, sql in digits.items()])
-    for shift, mask in _SPREAD_BITS:
-        spread = [f"({name} | shiftleft({name}, {shift})) & {mask} AS {name}" for name in digits]
-        keyed = keyed.selectExpr(*points.columns, *spread)
+    keyed = _with_spread_bits(points, digits)
     words = [f"shiftleft(x{word}, 1) | y{word} AS z{word}" for word in range(3)]
     order = ["z0", "z1", "z2", "x", "y", "point_id"]
     ranges = keyed.selectExpr(*points.columns, *words).repartitionByRange(*order)
     return ranges.sortWithinPartitions(*order).select(*points.columns)
 
 
+def with_curve_place(df: DataFrame, i: str, j: str, name: str) -> DataFrame:
+    """Add the place of the lattice cell ``i, j`` along the curve. The outermost cells share one."""
+    half = _WORD // 2
+    digits = {
+        f"_digits_{axis}": f"least(greatest({index}, -{half}), {half - 1}) + {half}L"
+        for axis, index in zip("ij", (i, j))
+    }
+    place = f"shiftleft(_digits_i, 1) | _digits_j AS {name}"
+    return _with_spread_bits(df, digits).selectExpr(*df.columns, place)
+
+
+def _with_spread_bits(df: DataFrame, digits: dict[str, str]) -> DataFrame:
+    keyed = df.selectExpr("*", *[f"{sql} AS {name}" for name, sql in digits.items()])
+    for shift, mask in _SPREAD_BITS:
+        spread = [f"({name} | shiftleft({name}, {shift})) & {mask} AS {name}" for name in digits]
+        keyed = keyed.selectExpr(*df.columns, *spread)
+    return keyed
+
+
 def clearance(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """For a stretch of the curve, how far each point at least is from all points outside it.
 

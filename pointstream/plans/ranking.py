@@ -40,23 +40,42 @@ def top_rows(df: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> Dat
 
 
 def with_positions(
-    df: DataFrame, order: Order, after: int = 0, **aggregates: str
+    df: DataFrame, order: Order, after: int = 0, skip: str | None = None, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Number the rows ``pos`` = ``after`` + 1, + 2, ... in ``order``.
 
     The rows are sorted into ranges and numbered inside each. Only the size of each range is
     collected, to work out where its numbers start. Also returned are ``n_rows`` and any SQL
     ``aggregates``, which take no pass of their own.
+
+    Rows for which the SQL ``skip`` holds take no position. The same ordering then also gives every
+    row its ``ordinal`` from 1, for which none is skipped.
     """
     ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    if skip:
+        ranges = ranges.withColumn("ordinal", F.monotonically_increasing_id())
+        ranges = ranges.sortWithinPartitions(F.expr(skip), "ordinal")
+    part = f"int(shiftright(_slot, {_ROW_BITS}))"
     slotted, measured = materialize_measured(
-        ranges.withColumn("_slot", F.monotonically_increasing_id()), n_rows="count(*)", **aggregates
+        ranges.withColumn("_slot", F.monotonically_increasing_id()),
+        n_rows="count(*)",
+        last_range=f"coalesce(max({part}), 0)",
+        **aggregates,
     )
-    part = f"int(shiftright(_slot, {_ROW_BITS}))"
-    sizes = dict(slotted.groupBy(F.expr(part)).count().collect())
-    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    starts = ", ".join(f"{start}L" for start in accumulate(in_order, initial=after + 1))
-    position = f"array({starts})[{part}] + (_slot & {2**_ROW_BITS - 1})"
+    earlier_ranges = range(measured.pop("last_range"))
+    counts = [F.expr("count(*) AS all"), F.expr(f"count_if(NOT ({skip or 'false'})) AS taken")]
+    counted = slotted.groupBy(F.expr(part)).agg(*counts).collect() if earlier_ranges else []
+    sizes = {row[0]: row for row in counted}
+
+    def numbered(slot: str, size: str, first: int) -> str:
+        in_order = (sizes[i][size] if i in sizes else 0 for i in earlier_ranges)
+        starts = ", ".join(f"{start}L" for start in accumulate(in_order, initial=first))
+        return f"array({starts})[{part}] + ({slot} & {2**_ROW_BITS - 1})"
+
+    position = numbered("_slot", "taken", after + 1)
+    if skip:
+        position = f"if({skip}, NULL, {position})"
+        slotted = slotted.withColumn("ordinal", F.expr(numbered("ordinal", "all", 1)))
     return slotted.selectExpr(f"{position} AS pos", "* EXCEPT (_slot)"), measured
 
 

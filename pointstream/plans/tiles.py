@@ -5,6 +5,7 @@ to the tile next door. Each tile then holds everything that its own rows need. T
 self-join would shuffle every row once per neighboring position.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from pointstream.plans.batches import batched_by_rows
 from pointstream.plans.checkpoints import materialize, materialize_measured
+from pointstream.plans.curve import with_curve_place
 from pointstream.plans.joins import estimated_sizes, lookup_join
+from pointstream.plans.pruning import covering_filter
 
 TILE = ("_tile_i", "_tile_j")
 
@@ -26,8 +28,6 @@ TILE = ("_tile_i", "_tile_j")
 ROWS_PER_CHUNK = 10_000
 PAIRS_PER_SLICE = 16_000
 
-# More rows than this touch so many zones that listing them would skip little.
-MAX_ZONE_LOOKUPS = 10_000
 _MOST = 0.75
 
 # A row's place packs its tile's number within the chunk, its column and its line in the tile.
@@ -45,6 +45,15 @@ class Lattice:
         below = np.concatenate([[0], np.cumsum(weights)])
         return sum(below[stop] - below[start] for start, stop in self._ranges(self.places, reach))
 
+    def disk_sums(self, weights: np.ndarray, reach: int) -> np.ndarray:
+        """For each row, the weight of the rows at most ``reach`` cells away in a straight line."""
+        below, sums = np.concatenate([[0], np.cumsum(weights)]), 0
+        for offset in range(-reach, reach + 1):
+            middle, half = self.places + offset * _COLUMN, math.isqrt(reach**2 - offset**2)
+            start, stop = (self.places.searchsorted(middle + edge) for edge in (-half, half + 1))
+            sums = sums + below[stop] - below[start]
+        return sums
+
     def quad_sums(self, weights: np.ndarray) -> np.ndarray:
         """For each row, the weight of its square in a tiling by squares of 2x2 cells."""
         quad = np.unique(self.places & ~(_COLUMN + 1), return_inverse=True)[1]
@@ -105,15 +114,13 @@ class Tiling:
         return df
 
     def with_zone(self, df: DataFrame) -> DataFrame:
-        """Add ``zone``, each row's own tile as one number by which a table can be clustered."""
-        return self.with_tile(df).selectExpr(*df.columns, f"{self._digest} AS zone")
+        """Add ``zone``, the place of each row's tile on a curve that keeps near tiles together."""
+        return with_curve_place(df, *(self._tile_of(cell, 0) for cell in self.cell), "zone")
 
-    def zones_around(self, df: DataFrame, n_rows: int) -> str:
+    def zones_around(self, df: DataFrame) -> str:
         """A filter on ``zone`` that keeps everything within the margin of the rows of ``df``."""
-        if n_rows > MAX_ZONE_LOOKUPS:
-            return "true"
-        zones = self.copies(df).selectExpr(self._digest).distinct().collect()
-        return f"zone IN ({', '.join(f'{zone}L' for (zone,) in zones)})" if zones else "false"
+        touched = self.copies(df).select(*TILE)
+        return covering_filter(with_curve_place(touched, *TILE, "zone"), "zone")
 
     def split_by_size(self, df: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
         """The copies in tiles of up to about ``max_rows`` rows, and the others, if any.
@@ -155,7 +162,7 @@ class Tiling:
         )
         run = partial(_run, function=function, keys=self.keys, schema=to_arrow_schema(schema))
         return (
-            batched_by_rows(copies)
+            copies
             .repartition(F.expr(self._digest))
             .sortWithinPartitions(F.expr(self._digest))
             .selectExpr(

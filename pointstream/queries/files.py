@@ -44,8 +44,11 @@ def read_points_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_point_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The point files loaded into a typed table, with bad lines set aside."""
     lines, out = read_table(spark, sf_dir, "point_lines"), work_folder(spark, "points")
-    with replay.restored_text_files(lines, by=["file_name"]) as path:
-        return file_jobs.load_point_files(spark, path, out).drop("point_id")
+    # A name in the table may be too long for a file system, so the files go by its digest.
+    stored = lines.selectExpr("sha2(file_name, 256) file_name", "file_name true_name", "raw_line")
+    names = stored.drop("raw_line").distinct()
+    with replay.restored_text_files(stored, by=["file_name"]) as path:
+        return file_jobs.load_point_files(spark, path, out, names=names).drop("point_id")
 
 
 def split_outlier_files(spark: SparkSession, sf_dir: str) -> DataFrame:

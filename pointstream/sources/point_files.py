@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pointstream.filesystem import Files
 from pointstream.functions import parsing
 from pointstream.plans.checkpoints import materialize_measured
-from pointstream.sources.store import Table, current_version
+from pointstream.sources.store import Table
+from pointstream.sources.text_streams import BYTES_PER_BATCH
 
 REJECTED_LINES = Table("rejected", "file_name string, raw_line string, reason string")
 
@@ -29,8 +30,8 @@ class PointFiles(NamedTuple):
 
 def read_point_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """``file_name, raw_line`` for every line, as a table or as a stream of new files."""
-    reader = spark.readStream if streaming else spark.read
-    path = current_version(spark, path)
+    stream_reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = stream_reader if streaming else spark.read
     files = Files(spark, path)
     if files.matches("file_name=*"):
         lines = reader.schema("value string, file_name string").text(path)

@@ -33,8 +33,8 @@ class Table:
     """A stored table, and what happens when rows with equal ``keys`` are appended.
 
     With ``totals``, such rows are combined by the named SQL aggregates. Without, the newest row
-    wins, and one with ``deleted`` set removes its key. Rows that agree in ``clustered_by`` are
-    stored together, so that a filter on that column skips most of the files.
+    wins, and one with ``deleted`` set removes its key. Each file holds its own range of
+    ``clustered_by``, so that a filter on that column skips most of the files.
     """
 
     name: str
@@ -69,7 +69,7 @@ class Table:
     def cluster(self, rows: DataFrame) -> DataFrame:
         if self.clustered_by is None:
             return rows
-        return rows.hint("rebalance", self.clustered_by).sortWithinPartitions(self.clustered_by)
+        return rows.repartitionByRange(self.clustered_by).sortWithinPartitions(self.clustered_by)
 
 
 class TableStore:
@@ -87,6 +87,11 @@ class TableStore:
         """The paths that currently make up a table."""
         return [f"{self.folder}/{part}" for part in self._parts.get(name, ())]
 
+    def superseded(self) -> list[str]:
+        """The versions that no table uses any more. They may be deleted between two runs."""
+        stored = {part for name in self._parts for part in self._files.names_in(name)}
+        return [f"{self.folder}/{part}" for part in sorted(stored - self._in_use())]
+
     def changes(self, table: Table) -> DataFrame:
         """All stored rows, without combining those of equal keys."""
         return self._scan(table, self._parts.get(table.name, ()))
@@ -190,11 +195,3 @@ class TableStore:
 
     def _in_use(self) -> set[str]:
         return {self._commit_file()}.union(*self._parts.values())
-
-
-def current_version(spark: SparkSession, path: str) -> str:
-    """The folder of ``<store>/<table>``, for a table that is replaced whole; or else ``path``."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    is_root = parent.endswith(":/")
-    folders = [] if is_root else TableStore(spark, parent or ".").folders(name)
-    return folders[0] if len(folders) == 1 else path

@@ -2,17 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A backlog of files is worked off in batches of about this size. A job that needs only the start of
+# it so stops early, and a stopped job loses little progress.
+BYTES_PER_BATCH = 4 << 30
+
 
 def read_item_stream(spark: SparkSession, format: str, **options: str | int) -> DataFrame:
     """A stream of ``raw_line`` from a 'socket' (``host``, ``port``) or 'text' files (``path``).
 
     Lines arrived in the order of their ``origin``, and within one origin in row order. Files are
-    taken oldest first. A socket is read as one partition, which keeps its lines in order.
+    taken oldest first, ``maxBytesPerTrigger`` at a time. A socket is read as one partition, which
+    keeps its lines in order.
     """
     reader = spark.readStream.format(format).options(**options)
     if format == "socket":
         lines, origin = reader.option("numPartitions", 1).load(), "0"
     elif format == "text":
+        if not {"maxbytespertrigger", "maxfilespertrigger"} & set(map(str.lower, options)):
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         fields = ("file_modification_time", "file_path", "file_block_start")
         lines, origin = reader.load(), f"struct({', '.join(f'_metadata.{f}' for f in fields)})"
     else:

@@ -55,10 +55,11 @@ class DailyCenterLoad(ArrivalJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         arrivals = super().prepare(stream.where("observed_at IS NOT NULL"))
-        return arrivals.selectExpr("date(observed_at) AS observed_date", "x", "y")
+        return arrivals.selectExpr("arrival_id", "date(observed_at) AS observed_date", "x", "y")
 
     def apply(self, batch: DataFrame) -> None:
-        assigned = nearest_center(materialize(batch), self.centers).where("center_id IS NOT NULL")
+        assigned = nearest_center(materialize(batch), self.centers, keep=["observed_date"])
+        assigned = assigned.where("center_id IS NOT NULL")
         added = assigned.groupBy(*LOAD.keys).agg(
             F.expr("count(*) AS n_points"), F.expr("sqrt(max(dist_sq)) AS radius")
         )

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from pointstream.arguments import require_at_least
 from pointstream.functions import parsing
 from pointstream.plans.concurrency import side_by_side
+from pointstream.plans.pruning import covering_filter
 from pointstream.plans.ranking import with_positions
 from pointstream.sources.store import Table
 from pointstream.streaming.job import StreamJob
 
 ITEMS = Table("items", "pos bigint, line_id bigint, item bigint")
 REJECTED_LINES = Table("rejected", "line_id bigint, raw_line string, reason string")
+SEEN_LINES = Table("seen", "line_id bigint")
 BATCHES = Table(
     "batches",
     "batch_time timestamp_ntz, n_items bigint, n_taken bigint, "
@@ -30,15 +32,15 @@ BATCHES = Table(
 )
 
 _ARRIVAL = ("batch_time", "line_id")
-_STALE = "replayed_or_late"
+_STALE = "stale"
 
 
 class ItemIntake(StreamJob):
     """Numbers the well-formed lines from 1 and, given ``n``, finishes at that position.
 
-    Bad lines go to the ``rejected`` table, or fail the job if ``strict``. Only the place of the
-    newest line is remembered: a line from before it is a replay or has broken the order, and is
-    set aside too.
+    Bad lines go to the ``rejected`` table, or fail the job if ``strict``. A line that sorts before
+    the newest one is dropped if its ``line_id`` was seen already. If not, it has broken the order
+    and the job fails, because positions once given cannot change.
     """
 
     def __init__(
@@ -70,38 +72,69 @@ class ItemIntake(StreamJob):
         return self.store.read(REJECTED_LINES)
 
     def require_finished(self) -> None:
-        if not self.finished:
+        if self.length != self.n:
             raise EOFError(f"the stream ended after {self.length} of {self.n} items")
 
     def apply(self, batch: DataFrame) -> None:
-        if "line_id" in batch.columns:
-            lines = batch.select(*_ARRIVAL, "raw_line").distinct()
-            is_new = self._after_newest_line()
-        else:
-            lines, is_new = self._stamped(batch), "true"
-        inspected = (
-            parsing.inspect_item_lines(lines)
-            .withColumn("problem", F.expr(f"if({is_new}, problem, '{_STALE}')"))
-            .withColumn("raw_line", F.expr("if(problem IS NULL, NULL, raw_line)"))
-        )
-        # Bad lines sort last, so the positions of the good ones have no gaps.
-        numbered, seen = with_positions(
-            inspected,
-            [F.expr("problem IS NOT NULL"), *_ARRIVAL],
-            after=self.length,
-            n_bad="count(problem)",
-            any_new=f"bool_or({is_new})",
+        has_ids, had_room = "line_id" in batch.columns, self.length != self.n
+        numbered, seen = self._number_captured(batch) if has_ids else self._number_live(batch)
+        length = self.length + seen["n_items"]
+        self.store.facts["length"] = length if self.n is None else min(length, self.n)
+
+        items = parsing.well_formed(numbered).selectExpr("*", f"pos <= {self.length} AS taken")
+        changes = [partial(self.take, items)]
+        if seen["n_bad"] and had_room:
+            changes.append(partial(self._set_aside, numbered))
+        if has_ids and not self.finished:
+            changes.append(partial(self.store.append, SEEN_LINES, numbered))
+        side_by_side(self.store.spark, *changes)
+
+    def _number_captured(self, batch: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+        is_new = self._after_newest_line()
+        inspected = parsing.inspect_item_lines(batch.select(*_ARRIVAL, "raw_line").distinct())
+        numbered, seen = self._number(
+            inspected.withColumn("problem", F.expr(f"if({is_new}, problem, '{_STALE}')")),
+            _ARRIVAL,
+            n_new=f"count_if({is_new})",
             time="string(max(batch_time))",
             line_id="max(struct(batch_time, line_id)).line_id",
         )
-        if seen["any_new"]:
+        if seen["n_new"] < seen["n_rows"]:
+            self._require_replays(numbered.where(f"NOT {is_new}"))
+        if seen["n_new"]:
             self.store.facts["newest_line"] = {"time": seen["time"], "line_id": seen["line_id"]}
-        length = self.length + seen["n_rows"] - seen["n_bad"]
-        self.store.facts["length"] = length if self.n is None else min(length, self.n)
+        return numbered.where(is_new), seen
 
-        items = parsing.well_formed(numbered).selectExpr("*", f"pos <= {self.length} AS taken")
-        rejecting = [partial(self._set_aside, numbered)] if seen["n_bad"] else []
-        side_by_side(self.store.spark, partial(self.take, items), *rejecting)
+    def _number_live(self, batch: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+        """Also give live lines the ``line_id`` and ``batch_time`` that a receiver would."""
+        rows = batch.selectExpr("*", "monotonically_increasing_id() AS row_no")
+        numbered, seen = self._number(parsing.inspect_item_lines(rows), ("origin", "row_no"))
+        n_before = self.store.facts.get("n_lines", 0)
+        self.store.facts["n_lines"] = n_before + seen["n_rows"]
+        now = f"TIMESTAMP_NTZ '{datetime.now(UTC).replace(tzinfo=None)}'"
+        stamps = f"ordinal + {n_before} AS line_id", f"{now} AS batch_time"
+        return numbered.selectExpr("*", *stamps), seen
+
+    def _number(
+        self, inspected: DataFrame, order: tuple[str, ...], **aggregates: str
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        return with_positions(
+            inspected.withColumn("raw_line", F.expr("if(problem IS NULL, NULL, raw_line)")),
+            order,
+            after=self.length,
+            skip="problem IS NOT NULL",
+            n_items="count_if(problem IS NULL)",
+            n_bad=f"count_if(problem != '{_STALE}')",
+            **aggregates,
+        )
+
+    def _require_replays(self, stale: DataFrame) -> None:
+        known = self.store.read(SEEN_LINES).where(covering_filter(stale, "line_id"))
+        if late := stale.join(known.hint("merge"), "line_id", "left_anti").first():
+            raise ValueError(
+                f"line {late.line_id} of {late.batch_time} came out of order, after"
+                f" {self.store.facts['newest_line']}"
+            )
 
     def _after_newest_line(self) -> str:
         newest = self.store.facts.get("newest_line")
@@ -110,22 +143,13 @@ class ItemIntake(StreamJob):
         time, line_id = f"TIMESTAMP_NTZ '{newest['time']}'", newest["line_id"]
         return f"(batch_time > {time} OR batch_time = {time} AND line_id > {line_id})"
 
-    def _stamped(self, batch: DataFrame) -> DataFrame:
-        """Give live lines the ``line_id`` and ``batch_time`` that a receiver would."""
-        n_before = self.store.facts.get("n_lines", 0)
-        rows = batch.selectExpr("*", "monotonically_increasing_id() AS row_no")
-        numbered, seen = with_positions(rows, ["origin", "row_no"], after=n_before)
-        self.store.facts["n_lines"] = n_before + seen["n_rows"]
-        now = f"TIMESTAMP_NTZ '{datetime.now(UTC).replace(tzinfo=None)}'"
-        return numbered.selectExpr("pos AS line_id", f"{now} AS batch_time", "raw_line")
-
     def _set_aside(self, lines: DataFrame) -> None:
         bad = lines.where("problem IS NOT NULL")
-        if self.finished:
+        if self.length == self.n:
             end = lines.where(f"pos = {self.n}").select(F.struct(*_ARRIVAL)).scalar()
             bad = bad.where(F.struct(*_ARRIVAL) < end)
         if self.strict:
-            bad = parsing.fail_on_problems(bad, tolerated=_STALE)
+            bad = parsing.fail_on_problems(bad)
         self.store.append(REJECTED_LINES, bad.withColumnRenamed("problem", "reason"))
 
 
@@ -143,11 +167,27 @@ class ItemLanding(ItemIntake):
 
 
 class FirstItems(ItemLanding):
-    """Lands exactly the first ``n`` items, and accounts for what each receiver batch gave."""
+    """Lands exactly the first ``n`` items, and accounts for what each receiver batch gave.
+
+    A source may deliver a receiver batch in parts. So after the n-th item the job goes on counting,
+    without taking any, until a line of a later receiver batch shows that the last one is complete.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, n: int, strict: bool = False):
         super().__init__(spark, folder, n, strict)
 
+    @property
+    def finished(self) -> bool:
+        return self.n == 0 or self.store.facts.get("complete", False)
+
+    def apply(self, batch: DataFrame) -> None:
+        super().apply(batch)
+        if self.length == self.n:
+            newest = self.store.facts.get("newest_line", {}).get("time")
+            contributing = self.store.changes(BATCHES).where("n_taken > 0")
+            (last,) = contributing.selectExpr("string(max(batch_time))").first()
+            self.store.facts["complete"] = newest != last
+
     def take(self, items: DataFrame) -> None:
         super().take(items)
         shares = items.groupBy("batch_time").agg(

@@ -10,7 +10,8 @@ from pointstream.functions.literals import double
 from pointstream.operators import frequent, reservoir, sticky
 from pointstream.plans.checkpoints import materialize_counted, materialize_measured
 from pointstream.plans.concurrency import side_by_side
-from pointstream.plans.joins import lookup_join
+from pointstream.plans.joins import lookup_join, union_all
+from pointstream.plans.pruning import covering_filter
 from pointstream.plans.ranking import top_rows
 from pointstream.sources.store import Table
 from pointstream.streaming.job import StreamJob
@@ -24,10 +25,21 @@ SAMPLE = Table("sample", "seq bigint, item bigint")
 STICKY = Table("sticky", "item bigint, admitted_seq bigint, est_cnt bigint")
 COUNTERS = Table("counters", "item bigint, est_cnt bigint")
 FREQUENT = Table("frequent", "item bigint, est_cnt bigint, n_items bigint")
+# Panes and windows are numbered by their start, in slides since the epoch.
 PANES = Table(
-    "panes", "pane timestamp_ntz, item bigint, cnt bigint", ("pane", "item"), {"cnt": "sum"}
+    "panes",
+    "pane bigint, item bigint, cnt bigint",
+    keys=("pane", "item"),
+    totals={"cnt": "sum"},
+    clustered_by="pane",
 )
-WINDOWS = Table("windows", "window_start timestamp_ntz, item bigint, cnt bigint, n_items bigint")
+WINDOWS = Table(
+    "windows",
+    "window bigint, frequent array<struct<item: bigint, cnt: bigint, n_items: bigint>>",
+    keys=("window",),
+)
+
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 class ItemJob(StreamJob):
@@ -70,7 +82,7 @@ class RunningSample(ItemJob):
 
 
 class RunningStickyTable(ItemJob):
-    """The sticky table of a stream of ``n`` items whose batches come in ``seq`` order."""
+    """The sticky table of a stream of ``n`` items. Fails if a batch breaks the ``seq`` order."""
 
     def __init__(
         self, spark: SparkSession, folder: str, n: int, goal: sticky.StickyGoal, seed: int
@@ -80,6 +92,13 @@ class RunningStickyTable(ItemJob):
         super().__init__(spark, folder, p=self.p, seed=seed)
 
     def apply(self, batch: DataFrame) -> None:
+        first, last = batch.selectExpr("min(seq)", "max(seq)").first()
+        if first is None:
+            return
+        newest = self.store.facts.get("newest_seq", first - 1)
+        if first <= newest:
+            raise ValueError(f"seq {first} came out of order, after {newest}")
+        self.store.facts["newest_seq"] = last
         table = sticky.extend_sticky_table(self.result(), batch, self.p, self.seed)
         self.store.replace(STICKY, table)
 
@@ -125,7 +144,8 @@ class WindowedFrequentItems(ItemJob):
     """The exact frequent items of sliding windows over ``sent_at``, however late rows come.
 
     Counts are stored once per pane, the stretch between two window starts. A batch adds to its
-    panes, and only the windows that contain those are worked out and published again.
+    panes, and only the windows that contain those are worked out and published again. Stored files
+    of other times are skipped.
     """
 
     def __init__(
@@ -137,22 +157,24 @@ class WindowedFrequentItems(ItemJob):
         self.phi, self.slide, self.n_panes = phi, f"{slide_hours} hours", n_panes
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        pane = F.window("sent_at", self.slide).start.alias("pane")
-        return super().prepare(stream).where("sent_at IS NOT NULL").select(pane, "item")
+        start = F.window("sent_at", self.slide).start.alias("start")
+        timed = super().prepare(stream).where("sent_at IS NOT NULL").select(start, "item")
+        return timed.selectExpr(f"(start - {_EPOCH}) DIV INTERVAL {self.slide} AS pane", "item")
 
     def apply(self, batch: DataFrame) -> None:
-        added = self.store.append(PANES, batch.groupBy(*PANES.keys).agg(F.expr("count(*) AS cnt")))
-        step = f"INTERVAL {self.slide}"
-        span = f"{self.n_panes - 1} * {step}"
-        its_windows = f"explode(sequence(pane - {span}, pane, {step})) AS window_start"
-        its_panes = f"explode(sequence(window_start, window_start + {span}, {step})) AS pane"
-        stale, n_stale = materialize_counted(
-            added.selectExpr(its_windows).distinct().selectExpr("*", its_panes)
-        )
-        counts = lookup_join(self.store.changes(PANES), stale, ["pane"], rows=n_stale)
-        fresh = frequent.true_frequent_items(counts, self.phi, ["window_start"], weight="cnt")
-        unchanged = lookup_join(self.result(), stale, ["window_start"], "left_anti", rows=n_stale)
-        self.store.replace(WINDOWS, unchanged.unionByName(fresh))
+        counted = batch.groupBy(*PANES.keys).agg(F.expr("count(*) AS cnt"))
+        added = self.store.append(PANES, counted.sortWithinPartitions("pane"))
+        span = self.n_panes - 1
+        its_windows = f"explode(sequence(pane - {span}, pane)) AS window"
+        stale, n_stale = materialize_counted(added.selectExpr(its_windows).distinct())
+        needed = stale.selectExpr(f"explode(sequence(window, window + {span})) AS pane")
+        nearby = self.store.changes(PANES).where(covering_filter(needed, "pane"))
+        counts = nearby.selectExpr("item", "cnt", its_windows)
+        counts = lookup_join(counts, stale, ["window"], "left_semi", rows=n_stale)
+        fresh = frequent.true_frequent_items(counts, self.phi, ["window"], weight="cnt")
+        listed = "collect_list(struct(item, cnt, n_items)) FILTER (WHERE cnt > 0) AS frequent"
+        self.store.append(WINDOWS, union_all([stale, fresh]).groupBy("window").agg(F.expr(listed)))
 
     def result(self) -> DataFrame:
-        return self.store.read(WINDOWS)
+        start = f"{_EPOCH} + window * INTERVAL {self.slide} AS window_start"
+        return self.store.read(WINDOWS).selectExpr(start, "inline(frequent)")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pointstream.functions.geometry import in_plane
+from pointstream.plans.checkpoints import temporary_checkpoints
 from pointstream.sources.store import TableStore
 
 _POLL_SECONDS = 0.05
@@ -21,7 +22,8 @@ class StreamJob(ABC):
 
     Each batch's changes are committed together with the batch's number, so a batch that Spark
     delivers again after a failure is recognized and changes nothing. To resume after a stop, make
-    the job again with the same folder and ``settings`` and run it on the same source.
+    the job again with the same folder and ``settings`` and run it on the same source. What a batch
+    materializes along the way is removed once it is committed.
     """
 
     output_mode = "append"
@@ -94,11 +96,13 @@ class StreamJob(ABC):
         return query.lastProgress.batchId >= self._final_batch
 
     def _take_batch(self, source: str, batch: DataFrame, batch_id: int) -> None:
-        if self.finished or batch_id <= self.store.facts.get("batches", {}).get(source, -1):
+        if self.finished:
+            return
+        if batch_id <= self.store.facts.get("batches", {}).get(source, -1):
             # Spark's own state still has to advance past a batch that the tables already hold.
             batch.write.format("noop").mode("append").save()
             return
-        with self.transaction():
+        with temporary_checkpoints(self.store.spark), self.transaction():
             self.apply(batch)
             self.store.facts.setdefault("batches", {})[source] = batch_id
         if self.finished:

@@ -1,9 +1,9 @@
 """Outliers among arriving points.
 
 Neighbor counts only ever grow, so a batch can change the stored verdicts only near its own points,
-and only those changes are written. Stored rows are clustered by ``zone``, a tile of the plane, so
-a small batch reads just the files around it. Unless a batch is too large to broadcast, the stored
-points are never shuffled.
+and only those changes are written. Stored rows are sorted by ``zone``, a tile's place on a curve
+through the plane, so a batch of any size reads just the files around it. Unless a batch is too
+large to broadcast, the stored points are never shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,7 +109,7 @@ class RunningGrid(OutlierJob):
         return self.store.read(GRID).drop("zone")
 
     def _around(self, arrived: DataFrame, n_arrived: int) -> DataFrame:
-        in_reach = _GRID_ZONES.zones_around(arrived, n_arrived)
+        in_reach = _GRID_ZONES.zones_around(arrived)
         patches = _GRID_PATCHES.copies(arrived).select(*TILE)
 
         def nearby(cells: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ class ArrivalVerdicts(OutlierJob):
     def apply(self, batch: DataFrame) -> None:
         store = self.store
         arrivals, n_arrivals = materialize_counted(batch.select("arrival_id", "x", "y"))
-        nearby = store.read(BOXED).where(self._zones.zones_around(arrivals, n_arrivals))
+        nearby = store.read(BOXED).where(self._zones.zones_around(arrivals))
         base = density.BoxedPoints(self.d, nearby, store.read(BOXES), store.facts["splits"])
         counts = base.count_near(arrivals.select("x", "y").distinct(), n_arrivals, enough=self.m)
         verdicts = (
@@ -167,7 +167,7 @@ class RunningOutliers(OutlierJob):
     def apply(self, batch: DataFrame) -> None:
         named = batch.selectExpr("'arrival' AS origin", "arrival_id AS id", "x", "y")
         arrivals, n_arrivals = materialize_counted(self._zones.with_zone(named))
-        in_reach = self._zones.zones_around(arrivals, n_arrivals)
+        in_reach = self._zones.zones_around(arrivals)
         added = self.store.append(LOCATIONS, locations(arrivals, ["zone"]))
         everyone = self.store.changes(LOCATIONS).where(in_reach).drop("zone")
         known = self.store.read(OUTLIERS, lambda rows: rows.where(in_reach))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from pointstream.operators import density, links, outliers
-from pointstream.plans import joins, tiles
+from pointstream.plans import joins, pruning
 from pointstream.sources import store
 from tests.odd_tables import write_odd_tables
 
@@ -40,6 +40,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the table folders of each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -66,7 +68,7 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 16)
     monkeypatch.setattr(joins, "WITNESS_STRIDE", 2)
-    monkeypatch.setattr(tiles, "MAX_ZONE_LOOKUPS", 0)
+    monkeypatch.setattr(pruning, "MAX_RANGES", 2)
     monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 2)
 
 
@@ -92,3 +94,11 @@ def small_batches(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep all eight tasks after a shuffle, however little they get."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

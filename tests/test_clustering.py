@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pointstream.jobs import kcenter_model
 from pointstream.operators import (
@@ -17,6 +18,7 @@ from pointstream.operators import (
     robust,
     traversal,
 )
+from pointstream.plans import joins
 from pointstream.queries import clustering as queries
 from pointstream.sources.tables import read_centers, read_points
 from tests import brute_force
@@ -53,6 +55,19 @@ def test_oversized_groups_stay_distributed_and_give_the_same_centers(spark, monk
     assert rows(centers) == brute_force.two_rounds(POINTS, 8, 6)
 
 
+def test_hundreds_of_oversized_groups(spark, monkeypatch):
+    monkeypatch.setattr(traversal, "SIZABLE_GROUP_ROWS", 8)
+    monkeypatch.setattr(traversal, "MAX_GROUP_ROWS", 8)
+    monkeypatch.setattr(traversal, "CONTENDERS_PER_STEP", 2)
+    places = np.random.default_rng(0).integers(0, 9, (3_000, 2)).astype(float).tolist()
+    points = [(key, x, y) for key, (x, y) in enumerate(places)]
+    assert rows(kcenter.kcenter_coreset(points_frame(spark, points), 4, 200)) == [
+        (group, *center[:4])
+        for group in range(200)
+        for center in brute_force.farthest_first(points[group::200], 4)
+    ]
+
+
 def test_radii_stay_within_their_factors_of_the_best(spark):
     points = NEARBY[:18]
     best = min(brute_force.radius(points, centers) for centers in combinations(points, 3))
@@ -133,6 +148,25 @@ def test_too_many_centers_to_ship_are_joined_instead(spark, monkeypatch):
     ]
 
 
+def test_a_hot_location_is_spread_over_the_tasks_of_the_center_join(
+    spark, monkeypatch, as_if_huge, uncoalesced
+):
+    joined = []
+
+    def recorded(*arguments):
+        joined.append(joins.salted_join(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(nearest, "MAX_SHIPPED_CENTERS", 1)
+    monkeypatch.setattr(nearest, "salted_join", recorded)
+    points = spark.range(4_000).selectExpr("id AS point_id", "0D AS x", "0D AS y")
+    centers = centers_frame(spark, [(1, 0.0, 0.0), (2, 9.0, 9.0)])
+    clusters = kcenter.profile_clusters(points, centers, "center_id")
+    assert rows(clusters, "center_id", "n_points") == [(1, 4_000), (2, 0)]
+    per_task = dict(joined[0].groupBy(F.spark_partition_id()).count().collect())
+    assert max(per_task.values()) < 4_000 / 3
+
+
 def test_without_centers_points_stay_unassigned(spark):
     points, none = points_frame(spark, THREE_SPOTS[:2]), centers_frame(spark, [])
     assert rows(nearest.nearest_center(points, none), "center_id", "dist_sq") == [(None, None)] * 2
@@ -209,6 +243,73 @@ def test_robust_centers_ignore_exactly_the_planted_strays(spark):
     assert max(row[6] for row in centers) == radius < 2
 
 
+def test_thousands_of_strays_do_not_hide_the_clusters(spark):
+    rng = np.random.default_rng(4)
+    clusters = np.concatenate([rng.uniform(-1, 1, (1_500, 2)) + 500 * i for i in range(3)])
+    places = np.concatenate([clusters, rng.uniform(2e3, 1e5, (2_100, 2))])
+    frame = points_frame(spark, [(key, x, y) for key, (x, y) in enumerate(places)])
+    found = robust.robust_kcenter(frame, 3, 2_100)
+    assert rows(found.where("role = 'ignored'"), "point_id") == [(i,) for i in range(4_500, 6_600)]
+    for n_points, radius in rows(found.where("role = 'center'"), "n_points", "distance"):
+        assert n_points == 1_500 and radius < 1.7
+    summary, _ = robust.summarise(frame, 2_103)
+    assert 2_103 <= summary.count() < len(places) == summary.agg(F.sum("weight")).first()[0]
+
+
+@pytest.mark.parametrize("points", [[], THREE_SPOTS[:1], THREE_SPOTS])
+def test_robust_centers_of_few_locations_are_these_locations(spark, points):
+    found = robust.robust_kcenter(points_frame(spark, points), 4, 1)
+    assert rows(found, "role", "x", "distance") == sorted({("center", p[1], 0) for p in points})
+
+
+def test_the_robust_query_beats_plain_farthest_first(spark, tables):
+    points = rows(read_points(spark, tables))
+    found = queries.robust_kcenter(spark, tables)
+    centers = rows(found.where("role = 'center'"), "n_points", "distance", "x", "y")
+    radius = brute_force.radius(points, centers, ignored=100)
+    assert (len(centers), sum(center[0] for center in centers)) == (16, len(points) - 100)
+    assert max(center[1] for center in centers) == radius
+    plain = [row[1:4] for row in brute_force.farthest_first(points, 16)]
+    assert radius < brute_force.radius(points, plain, ignored=100)
+
+
+def test_the_restart_query_marks_its_smallest_radius(spark, tables):
+    points = rows(read_points(spark, tables))
+    found = rows(queries.kcenter_random_restarts(spark, tables))
+    by_id = {point[0]: point for point in points}
+    radii = {row[0]: row[3] for row in found}
+    for trial in range(1, 9):
+        chosen = [row[2] for row in found if row[0] == trial]
+        run = brute_force.farthest_first(points, 16, first=by_id[chosen[0]])
+        assert (chosen, radii[trial]) == ([row[1] for row in run], run[-1][-1])
+    assert {row[0] for row in found if row[4]} == {min(radii, key=radii.get)}
+    assert max(radii.values()) <= 2 * min(radii.values())
+
+
+def test_the_target_radius_query_covers_and_keeps_apart(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    points = rows(read_points(spark, folder))
+    found = rows(queries.centers_for_target_radius(spark, folder))
+    centers = [row[:3] for row in found]
+    assert brute_force.radius(points, centers) <= 250 < brute_force.separation(centers)
+    sizes = Counter(center for _, center, _ in brute_force.nearest(points, centers))
+    assert {row[0]: row[3] for row in found} == sizes
+
+
+def test_the_kmeans_query_is_as_good_as_ten_steps_of_lloyd(spark, tables):
+    points = rows(read_points(spark, tables))
+    xy = np.array([point[1:] for point in points])
+    centers = np.array([row[2:4] for row in brute_force.farthest_first(points, 16)])
+    for _ in range(10):
+        owner = brute_force.squared_distances(xy, centers).argmin(axis=1)
+        for index in set(owner):
+            centers[index] = xy[owner == index].mean(axis=0)
+    fitted = rows(queries.kmeans_from_centers(spark, tables), "sse", "x", "y")
+    sse = brute_force.squared_distances(xy, fitted).min(axis=1).sum()
+    assert sum(row[0] for row in fitted) == pytest.approx(sse)
+    assert sse <= 1.02 * brute_force.squared_distances(xy, centers).min(axis=1).sum()
+
+
 def test_robust_radius_is_close_to_the_best_possible(spark):
     points = NEARBY[:30]
     best = min(

@@ -136,6 +136,15 @@ def test_split_files_round_trip_and_a_rerun_replaces_them(spark, folder, tmp_pat
     for name, wanted in (("outliers", True), ("inliers", False)):
         expected = sorted((x, y) for key, x, y in POINTS if (key in lonely) == wanted)
         assert rows(point_files.read_points_csv(spark, f"{out}/{name}"), "x", "y") == expected
+        for path in (f"{out}/{name}", f"{out}/{name}/*"):
+            assert rows(spark.read.csv(path, "x double, y double")) == expected
+
+
+def test_a_name_too_long_for_a_file_is_loaded_unchanged(spark, tmp_path):
+    name = "n" * 300 + ".csv"
+    lines = table_frame(spark, "point_lines", [(1, name, "1,2"), (2, "", "3,4"), (3, name, "x")])
+    lines.write.parquet(str(tmp_path / "point_lines.parquet"))
+    assert rows(queries.load_point_files(spark, str(tmp_path))) == [("", 3, 4), (name, 1, 2)]
 
 
 def test_the_loader_takes_one_file_a_pattern_or_a_split_folder(spark, folder, tmp_path):
@@ -201,6 +210,26 @@ def test_kcenter_report_is_measured_on_all_points(spark, any_tables):
     assert gaps == sorted(gaps, reverse=True)
 
 
+def test_kcenter_report_does_not_depend_on_how_files_are_split(spark, folder, tmp_path):
+    reports = []
+    for size in ("128m", "1k"):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", size)
+        out = str(tmp_path / size)
+        reports.append(
+            rows(kcenter_report.kcenter_outlier_report(session, str(folder), out, 5, 24))
+        )
+    assert reports[0] == reports[1]
+
+
+def test_the_command_line_stores_a_validation(spark, folder, tmp_path):
+    settings = spark.conf.getAll
+    cli.main(["validate", str(folder), "--out", str(tmp_path / "out")])
+    stored = TableStore(spark, str(tmp_path / "out")).read(jobs.VALIDATION)
+    assert rows(stored) == rows(jobs.validate_point_files(spark, str(folder)))
+    assert spark.conf.getAll == settings
+
+
 def test_command_line(spark, tmp_path, capsys):
     (tmp_path / "points.csv").write_text("0,0\n0,1\n3,5\n")
     cli.main(

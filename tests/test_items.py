@@ -225,3 +225,18 @@ def test_detection_rates_match_the_samplers_chances(spark):
         admitted_in_time = 1 - (1 - goal.probability(1000)) ** max(0, cnt - 50 + 1)
         for hits, chance in zip(observed, (sampled, admitted_in_time)):
             assert abs(hits - runs * chance) <= 4 * math.sqrt(runs * chance * (1 - chance))
+
+
+def test_the_detection_query_reports_items_as_often_as_theory_says(spark, tables):
+    counts = Counter(read_items(spark, tables).toArrow()["item"].to_pylist())
+    n, found = counts.total(), rows(queries.sampler_detection_rates(spark, tables))
+    p, needed = min(1, math.log(1 / (0.1 * 0.02)) / (0.01 * n)), math.ceil(0.01 * n)
+    assert [row[:3] for row in found] == sorted(
+        (item, cnt, cnt / n > 0.02) for item, cnt in counts.items() if cnt / n > 0.005
+    )
+    for _, cnt, _, *runs in found:
+        sampled = 1 - math.comb(n - cnt, 50) / math.comb(n, 50)
+        tracked = 1 - (1 - p) ** max(cnt - needed + 1, 0)
+        for seen, chance in zip(runs, (sampled, tracked)):
+            assert abs(seen - 100 * chance) <= 4 + 5 * math.sqrt(100 * chance * (1 - chance))
+        assert cnt >= needed or runs[1] == 0

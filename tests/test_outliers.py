@@ -5,7 +5,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from pointstream.functions.geometry import Ball
 from pointstream.operators import density, links, outliers, peeling, point_sets, regions, scores
+from pointstream.operators.tiled import TiledLocations
 from pointstream.plans import joins
 from pointstream.queries import outliers as queries
 from pointstream.queries import outliers_sql
@@ -195,3 +197,15 @@ def test_sets_are_judged_apart_and_by_their_own_arguments(spark, any_density):
         expected.append((set_id, len(members), len(brute_force.outliers(members, d, m)), *classes))
     frames = table_frame(spark, "plane_points", records), table_frame(spark, "point_sets", sets)
     assert rows(point_sets.outlier_counts_per_set(*frames)) == sorted(expected)
+
+
+def test_a_huge_limit_in_one_set_adds_no_probes_in_another(spark, any_density):
+    crowd = [(i, 1, 5, i * 1e-4, 0.0) for i in range(300)]
+    members = spark.createDataFrame(
+        [*crowd, (-1, 1, 5, 50.0, 50.0), (-2, 2, 100_000, 0.0, 0.0)],
+        "point_id bigint, set_id bigint, m int, x double, y double",
+    )
+    probed = outliers.count_unless_crowded(
+        members, Ball.of(1.0), "m", TiledLocations.fewest_neighbors, ["set_id", "m"]
+    )
+    assert rows(probed, "point_id") == [(-2,), (-1,)]

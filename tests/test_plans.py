@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pointstream.plans import checkpoints, components, curve, joins, ranking
+from pointstream.plans import checkpoints, components, curve, joins, pruning, ranking
 from pointstream.plans.small_frames import small_frame
 from pointstream.plans.tiles import Tiling
 from tests import brute_force
@@ -83,9 +83,9 @@ def test_a_zone_filter_keeps_the_surroundings_and_reaches_the_files(spark, tmp_p
     tiling, path = Tiling(("i", "j"), bits=4, margin=2), str(tmp_path / "cells")
     tiling.with_zone(spark.range(-100, 100).selectExpr("id AS i", "0L AS j")).write.parquet(path)
     batch = small_frame(spark, [(7, 0)], "i bigint, j bigint")
-    nearby = spark.read.parquet(path).where(tiling.zones_around(batch, 1))
+    nearby = spark.read.parquet(path).where(tiling.zones_around(batch))
     assert rows(nearby, "i") == [(i,) for i in range(-8, 24)]
-    assert "PushedFilters: [In(zone" in physical_plan(nearby, capsys)
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(zone" in physical_plan(nearby, capsys)
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
@@ -109,3 +109,18 @@ def test_a_cluster_never_gets_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoints.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_skipped_rows_take_an_ordinal_but_no_position(spark, uncoalesced):
+    numbered, _ = ranking.with_positions(spark.range(300), ["id"], after=10, skip="id % 3 = 0")
+    assert rows(numbered, "id", "ordinal", "pos") == [
+        (i, i + 1, 10 + i - i // 3 if i % 3 else None) for i in range(300)
+    ]
+
+
+def test_a_covering_filter_holds_every_value_and_leaves_out_the_widest_gaps(spark, monkeypatch):
+    monkeypatch.setattr(pruning, "MAX_RANGES", 3)
+    values = small_frame(spark, [(v,) for v in (-(2**63), 3, 5, 9, 2**63 - 1)], "id bigint")
+    covered = values.union(spark.range(20)).where(pruning.covering_filter(values, "id"))
+    assert {value for (value,) in rows(covered)} == {-(2**63), *range(3, 10), 2**63 - 1}
+    assert pruning.covering_filter(values.limit(0), "id") == "false"

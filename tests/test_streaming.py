@@ -2,10 +2,14 @@
 
 import math
 import os
+import re
 from collections import Counter
 from datetime import date, datetime, timedelta
+from functools import partial
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
@@ -14,6 +18,7 @@ from pointstream.jobs.frequent_items_report import FrequentItemsReport, frequent
 from pointstream.jobs.histogram import StoredHistogram
 from pointstream.operators import density, reservoir, sketch, sticky
 from pointstream.operators.sticky import StickyGoal
+from pointstream.plans import tiles
 from pointstream.plans.small_frames import small_frame
 from pointstream.queries import definitions_sql
 from pointstream.queries import items as batch_queries
@@ -23,7 +28,7 @@ from pointstream.sources.tables import SCHEMAS
 from pointstream.sources.text_streams import read_item_stream
 from pointstream.streaming import centers, intake, items, outliers
 from tests import brute_force
-from tests.support import points_frame, rows, run_sql, table_frame
+from tests.support import crash, points_frame, rows, run_sql, table_frame
 
 START = datetime(2025, 3, 8, 2, 30)
 BASE = brute_force.odd_points()
@@ -89,18 +94,6 @@ def rehearsal(spark, tmp_path):
     return Rehearsal(spark, tmp_path)
 
 
-def crash(monkeypatch, moment):
-    """Make stores fail just 'before' or just 'after' they commit."""
-    commit = TableStore._commit
-
-    def failing_commit(store):
-        if moment == "after":
-            commit(store)
-        raise OSError("power cut")
-
-    monkeypatch.setattr(TableStore, "_commit", failing_commit)
-
-
 @pytest.mark.parametrize("moment", ["before", "after"])
 def test_a_crash_around_the_commit_neither_loses_nor_doubles(spark, rehearsal, monkeypatch, moment):
     sites = [(2, 0.0, 0.0), (1, 0.0, 0.0), (3, 10.0, -10.0)]
@@ -125,6 +118,58 @@ def test_a_crash_around_the_commit_neither_loses_nor_doubles(spark, rehearsal, m
         centers.DailyCenterLoad(frame.where("center_id > 1"), rehearsal.folder)
 
 
+@pytest.mark.parametrize("moment", ["before", "after"])
+@pytest.mark.parametrize("name", ["counts", "outliers", "report"])
+def test_a_crashed_job_ends_with_the_right_result(spark, rehearsal, monkeypatch, name, moment):
+    make_job, table, pieces = {
+        "counts": (partial(items.RunningCounts, spark), "item_feed", FEED_PIECES),
+        "outliers": (
+            partial(outliers.RunningOutliers, points_frame(spark, BASE), d=1.0, m=5),
+            "point_arrivals",
+            ARRIVAL_PIECES,
+        ),
+        "report": (
+            partial(FrequentItemsReport, spark, n=7, goal=StickyGoal(0.1, 0.05, 0.1)),
+            "item_lines",
+            LINE_PIECES,
+        ),
+    }[name]
+    rehearsal.finish(make_job, table, pieces[:1])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        crash(patch, moment)
+        rehearsal.finish(make_job, table, pieces[1:2])
+    job = rehearsal.finish(make_job, table, pieces[2:])
+
+    if name == "counts":
+        counts = Counter((channel, item) for _, channel, _, item in OCCURRENCES)
+        assert {row[:2]: row[2] for row in rows(job.result())} == counts
+    elif name == "outliers":
+        everyone = [(("base", key), x, y) for key, x, y in BASE]
+        everyone += [(("arrival", key), x, y) for key, _, x, y in ARRIVALS]
+        found = {row[:2]: row[-1] for row in rows(job.result())}
+        assert found == brute_force.outliers(everyone, 1.0, 5)
+    else:
+        counts = Counter(item for *_, item in LANDED)
+        assert dict(rows(job.store.read(report_job.HISTOGRAM))) == counts
+        assert dict(rows(job.store.read(items.STICKY), "item", "est_cnt")) == counts
+        assert job.result().count() == 3 * len(counts)
+
+
+def test_a_long_stream_leaves_no_growing_pile_of_folders(spark, rehearsal):
+    def checkpoints():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
+
+    for row in ARRIVALS[:20]:
+        table_frame(spark, "point_arrivals", [row]).write.mode("append").parquet(rehearsal.inbox)
+    reader = spark.readStream.schema(SCHEMAS["point_arrivals"]).option("maxFilesPerTrigger", 1)
+    before, settings = checkpoints(), spark.conf.getAll
+    job = centers.RunningCenters(spark, rehearsal.folder, 3)
+    job.catch_up(reader.parquet(rehearsal.inbox))
+    assert job.store.facts["batches"]["main"] == 19
+    assert (checkpoints(), spark.conf.getAll) == (before, settings)
+    assert [Path(path).parent.name for path in job.store.superseded()] == ["centers", "sketch"]
+
+
 def test_a_job_refuses_to_resume_with_other_settings(spark, rehearsal):
     rehearsal.finish(
         lambda out: items.RunningSample(spark, out, 0.1, 1), "item_feed", FEED_PIECES[:1]
@@ -161,6 +206,17 @@ def test_the_sticky_table_equals_that_of_the_stored_log(spark, rehearsal):
     )
     log = table_frame(spark, "item_feed", OCCURRENCES)
     assert rows(job.result()) == rows(sticky.sticky_counts(log, n, goal, 1))
+    with pytest.raises(StreamingQueryException, match="seq 1 came out of order"):
+        job.catch_up(rehearsal.deliver("item_feed", [(1, 1, START, 1)]))
+
+
+def test_the_open_ended_query_keeps_its_error_bounds(spark, tables):
+    counts = Counter(run_sql(tables, f"FROM {definitions_sql.ITEMS}")["item"].to_pylist())
+    n, found = counts.total(), rows(queries.stream_frequent_items_open_ended(spark, tables))
+    assert {item for item in counts if counts[item] / n > 0.02} <= {row[0] for row in found}
+    for item, estimate, n_items in found:
+        assert n_items == n and counts[item] >= 0.018 * n
+        assert counts[item] - 0.002 * n <= estimate <= counts[item]
 
 
 @pytest.mark.parametrize("name", ["reservoir_sample", "sticky_counts"])
@@ -197,7 +253,43 @@ def test_late_rows_correct_published_windows(spark, rehearsal):
     starts = [noon - timedelta(hours=hours) for hours in (18, 12, 6, 0)]
     later = [(start + timedelta(days=5), 8, 1, 1) for start in starts]
     assert rows(next(jobs).result()) == [(start, 7, 1, 1) for start in starts] + later
-    assert rows(next(jobs).result()) == [(start, 9, 2, 3) for start in starts] + later
+    job = next(jobs)
+    assert rows(job.result()) == [(start, 9, 2, 3) for start in starts] + later
+    assert job.store.changes(items.WINDOWS).count() == 8 + 4
+
+    job.catch_up(rehearsal.deliver("item_feed", [(5, 1, noon, 7)]))
+    assert rows(job.result()) == later
+
+
+@pytest.mark.parametrize(
+    ("make_job", "table"),
+    [
+        (outliers.RunningGrid, outliers.GRID),
+        (outliers.ArrivalVerdicts, outliers.BOXED),
+        (outliers.RunningOutliers, outliers.LOCATIONS),
+    ],
+)
+def test_a_large_compact_batch_skips_most_stored_files(
+    spark, rehearsal, monkeypatch, make_job, table, uncoalesced
+):
+    base = spark.range(20_000).selectExpr("id point_id", "id % 200 * 20D x", "id DIV 200 * 40D y")
+    job = make_job(base, rehearsal.folder, 1.0, 5)
+    stored = list(Path(job.store.folders(table.name)[0]).glob("*.parquet"))
+
+    filters, zones_around = [], tiles.Tiling.zones_around
+
+    def recorded(tiling, batch):
+        filters.append(zones_around(tiling, batch))
+        return filters[-1]
+
+    monkeypatch.setattr(tiles.Tiling, "zones_around", recorded)
+    batch = [(i, START, 1000 + i % 110 * 1.5, 2000 + i // 110 * 1.5) for i in range(12_000)]
+    job.catch_up(rehearsal.deliver("point_arrivals", batch))
+
+    bounds = np.array(re.findall(r"(\d+)L", filters[0]), np.int64).reshape(-1, 2)
+    zones = [pq.read_table(path)["zone"].to_numpy() for path in stored]
+    touched = [((bounds[:, 0] <= own.max()) & (own.min() <= bounds[:, 1])).any() for own in zones]
+    assert len(stored) == 8 and 1 <= sum(touched) <= 3
 
 
 def test_the_stored_grid_follows_the_arrivals(spark, rehearsal, either_size):
@@ -288,9 +380,44 @@ def test_the_sketch_is_bounded_and_ignores_order_and_split(spark):
 def test_landing_numbers_each_line_once(spark, rehearsal):
     job = rehearsal.finish(lambda out: intake.ItemLanding(spark, out), "item_lines", LINE_PIECES)
     assert rows(job.result()) == LANDED
-    assert rows(job.rejected()) == [
-        (12, "oops", "not_integer"), (20, "007", "replayed_or_late"), (40, None, "blank")
-    ]
+    assert rows(job.rejected()) == [(12, "oops", "not_integer"), (40, None, "blank")]
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_a_replay_is_dropped_but_a_new_line_out_of_order_fails(spark, rehearsal, strict):
+    def land(*line_ids):
+        piece = [(key, minute(0), str(key)) for key in line_ids]
+        make_job = partial(intake.ItemLanding, spark, strict=strict)
+        return rehearsal.finish(make_job, "item_lines", [piece])
+
+    land(1, 3)
+    assert rows(land(1, 3, 4).result()) == [(1, 1, 1), (2, 3, 3), (3, 4, 4)]
+    with pytest.raises(StreamingQueryException, match="line 2 of .* came out of order"):
+        land(2, 5)
+    assert intake.ItemLanding(spark, rehearsal.folder).length == 3
+
+
+def test_the_last_batch_is_counted_whole_when_it_comes_in_parts(spark, rehearsal):
+    lines = [(key, minute(key // 6), str(key)) for key in range(1, 9)]
+    pieces = [lines[:4], lines[4:5], lines[5:7], lines[7:]]
+    jobs = list(rehearsal.run(lambda out: intake.FirstItems(spark, out, 4), "item_lines", pieces))
+    assert [job.finished for job in jobs] == [False, False, True, True]
+    assert rows(jobs[1].result()) == rows(jobs[3].result()) == [(minute(0), 5, 4, 4, 4, 4)]
+    assert jobs[3].items().count() == 4
+
+
+def test_files_beyond_the_wanted_items_are_never_numbered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(report_job, "BATCH_BYTES", (1, 10**9))
+    inbox, out = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+    for number in range(20):
+        (inbox / f"{number}.txt").write_text(f"{number}\n" * 1000)
+        os.utime(inbox / f"{number}.txt", (1e9 + number, 1e9 + number))
+    report = report_job.frequent_items_from_files(
+        spark, str(inbox), out, 10, phi=0.5, epsilon=0.1, delta=0.1
+    )
+    assert rows(report, "item") == [(0,)] * 3
+    assert TableStore(spark, out).facts["n_lines"] == 1000
 
 
 def test_the_first_items_end_inside_a_batch(spark, rehearsal):
@@ -398,3 +525,11 @@ def test_histogram_deliveries_count_once_in_any_order(spark, tmp_path, monkeypat
         (9, 1, minute(2), minute(2)),
     ]
     assert rows(histogram.rejected()) == [(12, "oops", "not_integer")]
+
+
+def test_the_rest_of_a_merged_batch_fails_instead_of_being_lost(spark, tmp_path):
+    histogram = StoredHistogram(spark, str(tmp_path))
+    histogram.merge(table_frame(spark, "item_lines", LINE_PIECES[1][:2]))
+    with pytest.raises(ValueError, match="merged with other lines"):
+        histogram.merge(table_frame(spark, "item_lines", LINE_PIECES[1][2:]))
+    assert rows(histogram.counts(), "item", "cnt") == [(5, 1), (7, 1)]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pointstream.arguments import require_at_least
 from pointstream.functions.literals import double
+from pointstream.operators.grid import CELL
 from pointstream.operators.kcenter import POINT, profile_clusters
 from pointstream.operators.nearest import nearest_center
 from pointstream.plans.checkpoints import materialize, materialize_counted
@@ -38,7 +39,7 @@ _FINEST_RATIO = 1.2
 _CELLS_PER_RADIUS = 6
 # A chosen disk covers this many radii. Three gives the guarantee, and one often does better.
 _SLACKS = (1, 3)
-_TILING = Tiling(("cell_i", "cell_j"), bits=7, margin=_CELLS_PER_RADIUS, by=["trial"])
+_TILING = Tiling(CELL, bits=7, margin=_CELLS_PER_RADIUS, by=["trial"])
 _CENTERS = "trial int, center_rank bigint, point_id bigint, x double, y double"
 
 
@@ -144,7 +145,7 @@ def _disk_gains(
     ``gap``, the distance in cells from those already ``taken``, serves to break ties.
     """
     trial, i, j, slack, weight, at_home = (
-        tiles[name].to_numpy() for name in ("trial", *_TILING.cell, "slack", "weight", "at_home")
+        tiles[name].to_numpy() for name in ("trial", *CELL, "slack", "weight", "at_home")
     )
     gap = np.full(len(trial), 2.0**62)
     for cells in taken:

@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,11 +45,7 @@ def distance_scores(points: DataFrame, m: int) -> DataFrame:
     score_locally = partial(_score_locally, m=m, chunk_size=POINTS_PER_CHUNK)
     ordered = curve.in_curve_order(points.select("point_id", "x", "y"))
     local = ordered.mapInPandas(score_locally, _SCORED)
-    scored, seen = materialize_measured(
-        local.selectExpr("*", f"if(bound_sq > clearance * clearance, {_LEVEL}, NULL) AS level"),
-        n_points="count(*)",
-        n_open="count(level)",
-    )
+    scored, seen = _with_open_levels(local)
     if seen["n_points"] <= m:
         return scored.selectExpr("point_id", "double(NULL) AS score")
     settled = scored.where("level IS NULL").selectExpr("point_id", "sqrt(bound_sq) AS score")
@@ -69,7 +66,36 @@ def choose_outlier_distance(points: DataFrame, m: int, shares: Sequence[float])
     )
 
 
-def _score_across_borders(scored: DataFrame, m: int) -> DataFrame:
+def nearest_neighbors(places: DataFrame, k: int) -> DataFrame:
+    """Add to more than ``k`` distinct locations their ``neighbors``, by the same two steps.
+
+    These are the ``dist_sq, near_id`` of the ``k`` nearest others, ties going to the smaller id.
+    """
+    require_at_least(1, k=k)
+    point = ["point_id", "x", "y"]
+    list_locally = partial(_list_locally, k=k, chunk_size=POINTS_PER_CHUNK)
+    schema = f"{_SCORED}, neighbors array<struct<dist_sq: double, near_id: bigint>>"
+    local = curve.in_curve_order(places.select(*point)).mapInArrow(list_locally, schema)
+    scored, seen = _with_open_levels(local)
+    settled = scored.where("level IS NULL").select(*point, "neighbors")
+    if not seen["n_open"]:
+        return settled
+    others = _pairs_across_borders(scored).where("point_id != near_point_id")
+    nearest = top_rows(others, ["dist_sq", "near_point_id"], k, ["point_id"])
+    listed = F.expr("sort_array(collect_list(struct(dist_sq, near_point_id AS near_id)))")
+    return settled.union(nearest.groupBy(*point).agg(listed))
+
+
+def _with_open_levels(local: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Store the local scores. Those that may not be final get the ``level`` of their bound."""
+    return materialize_measured(
+        local.selectExpr("*", f"if(bound_sq >= clearance * clearance, {_LEVEL}, NULL) AS level"),
+        n_points="count(*)",
+        n_open="count(level)",
+    )
+
+
+def _pairs_across_borders(scored: DataFrame) -> DataFrame:
     # Coarse levels need nearly all points but have few probes, so those are broadcast.
     level_sizes = dict(scored.where("level IS NOT NULL").groupBy("level").count().collect())
     rare, n_rare = [], 0
@@ -78,8 +104,11 @@ def _score_across_borders(scored: DataFrame, m: int) -> DataFrame:
             rare.append(level)
             n_rare += level_sizes.pop(level)
     searches = [(rare, n_rare), (list(level_sizes), None)]
-    pairs = union_all(_within_bounds(scored, levels, size) for levels, size in searches if levels)
-    nearest = top_rows(pairs, ["dist_sq"], m + 1, ["point_id"])
+    return union_all(_within_bounds(scored, levels, size) for levels, size in searches if levels)
+
+
+def _score_across_borders(scored: DataFrame, m: int) -> DataFrame:
+    nearest = top_rows(_pairs_across_borders(scored), ["dist_sq"], m + 1, ["point_id"])
     outward = Window.partitionBy("point_id").orderBy("dist_sq")
     return (
         nearest.withColumn("n_neighbors", F.sum("near_weight").over(outward))
@@ -94,12 +123,11 @@ def _within_bounds(scored: DataFrame, levels: list[int], n_probes: int | None) -
     probes = scored.where(f"level IN ({listed})").select("point_id", "x", "y", "bound_sq", "level")
     targets = (
         scored.where("weight > 0")
-        .selectExpr("x", "y", "weight", "clearance", f"explode(array({listed})) AS level")
+        .selectExpr("point_id", "x", "y", "weight", "clearance", f"explode(array({listed})) level")
         .where(f"clearance <= {_BOUND.bucket_side}")
         .drop("clearance")
     )
-    pairs = near_pairs(probes, targets, _BOUND, ["level"], n_probes=n_probes)
-    return pairs.select("point_id", "dist_sq", "near_weight")
+    return near_pairs(probes, targets, _BOUND, ["level"], n_probes=n_probes)
 
 
 def _score_locally(
@@ -118,6 +146,28 @@ def _score_locally(
         )
 
 
+def _list_locally(
+    batches: Iterator[pa.RecordBatch], k: int, chunk_size: int
+) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, chunk_size):
+        ids, x, y = (column.to_numpy() for column in chunk.columns)
+        weight, boxes = np.ones(len(x), np.int64), _nested_boxes(x, y)
+        bound_sq, clearance = _squared_scores(x, y, weight, k), curve.clearance(x, y)
+        for start in range(0, len(x), _PROBES_PER_SLICE):
+            rows = slice(start, start + _PROBES_PER_SLICE)
+            probe, near, dist_sq = _descend(boxes, x[rows], y[rows], bound_sq[rows])
+            outward = np.lexsort((ids[near], dist_sq, near == probe + start, probe))
+            size = min(k, len(x) - 1)
+            taken = outward[np.arange(len(probe)) - probe.searchsorted(probe) < size]
+            entries = pa.StructArray.from_arrays(
+                [dist_sq[taken], ids[near[taken]]], ["dist_sq", "near_id"]
+            )
+            neighbors = pa.ListArray.from_arrays(size * np.arange(len(x[rows]) + 1), entries)
+            columns = [values[rows] for values in (ids, x, y, weight, bound_sq, clearance)]
+            names = [*chunk.column_names, "weight", "bound_sq", "clearance", "neighbors"]
+            yield pa.record_batch([*columns, neighbors], names)
+
+
 def _squared_scores(x: np.ndarray, y: np.ndarray, weight: np.ndarray, m: int) -> np.ndarray:
     """Bound each score by the neighbors on the curve, then search nested boxes within that."""
     if weight.sum() <= m:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointstream.jobs import kcenter_model
+from pointstream.jobs import cluster_labels, kcenter_model
 from pointstream.operators import covering, kcenter, kmeans, layouts, nearest, point_sets, robust
 from pointstream.operators import kcenter_outliers as combined
+from pointstream.operators.silhouette import cluster_silhouettes
 from pointstream.plans.checkpoints import work_folder
 from pointstream.sources.tables import read_centers, read_points, read_set_points, read_table
 
@@ -35,6 +36,18 @@ def kcenter_centers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return clusters.drop("reach_sq", "sse")
 
 
+def kcenter_silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well each two-round cluster is set apart from the others, which its radius hides."""
+    points = read_points(spark, sf_dir)
+    return cluster_silhouettes(points, kcenter.kcenter_centers(points, K))
+
+
+def density_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every point's cluster of any shape, and whether it is its core, its border or noise."""
+    folder = work_folder(spark, "density-clusters")
+    return cluster_labels.save_density_clusters(read_points(spark, sf_dir), folder, D, M)
+
+
 def kcenter_per_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Farthest-first centers of each data set, by its own K."""
     sets = read_table(spark, sf_dir, "point_sets")

@@ -6,6 +6,7 @@ from pointstream.operators import (
     density,
     grid,
     links,
+    local_factors,
     outliers,
     peeling,
     point_sets,
@@ -114,6 +115,11 @@ def outlier_distance_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.distance_scores(read_points(spark, sf_dir), M)
 
 
+def local_outlier_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much sparser each point's surroundings are than those of its ten nearest locations."""
+    return local_factors.local_outlier_factors(read_points(spark, sf_dir), 10)
+
+
 def choose_outlier_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distances at which 1%, 5% and 10% of the points are outliers."""
     return scores.choose_outlier_distance(read_points(spark, sf_dir), M, (0.01, 0.05, 0.1))

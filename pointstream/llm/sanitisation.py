@@ -25,6 +25,7 @@ from pointstream.llm.arrays import PLAIN_BYTES, text_slices
 from pointstream.llm.documents import doc_key, let, with_facts, with_fields
 from pointstream.llm.personal_data import Span, canonical_value, find_personal_data
 from pointstream.plans.checkpoints import (
+    materialize,
     materialize_counted,
     materialize_measured,
     scratch_table,
@@ -132,23 +133,24 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     with scratch_table(_mentions(texts, policy), "mentions") as mentions:
-        return materialize_counted(_disclosures(texts, mentions, policy))[0]
+        return materialize(_disclosures(texts, mentions, policy))
 
 
 def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    counts = [F.count("*").alias("n"), F.count_distinct("doc.text_hash").alias("support")]
-    supported = F.col("support") >= policy.min_support
-    contexts = mentions.select("doc", F.inline("mentions"))
-    entities, n_entities = materialize_counted(
-        contexts.groupBy("entity").agg(*counts).where(supported).selectExpr(
-            "entity", "n AS n_entity"
-        )
+    # Copies of a text mention an entity in the same context, and are one row from here on.
+    contexts = (
+        mentions.select("doc", F.inline("mentions"))
+        .groupBy("entity", "context")
+        .agg(F.count("*").alias("n"), F.count_distinct("doc.text_hash").alias("support"))
     )
+    totals = [F.sum(name).alias(name) for name in ("n", "support")]
+    supported = F.col("support") >= policy.min_support
+    recurring = contexts.groupBy("entity").agg(*totals).where(supported)
     pairs, n_pairs = materialize_counted(
-        lookup_join(contexts, entities, ["entity"], rows=n_entities)
-        .selectExpr("doc", "entity", "n_entity", "explode(context) AS term")
+        lookup_join(contexts, recurring.selectExpr("entity", "n AS n_entity"), ["entity"])
+        .withColumn("term", F.explode("context"))
         .groupBy("entity", "n_entity", "term")
-        .agg(*counts)
+        .agg(*totals)
         .where(supported)
     )
     partial_counts = texts.select("text").mapInArrow(
@@ -210,7 +212,7 @@ def _describe(text: str, policy: Policy) -> tuple | None:
             terms[max(at - policy.window, 0) : at + policy.window]
         )
     mentions = [
-        (entity, list(policy.with_generalisations(near))) for entity, near in contexts.items()
+        (entity, sorted(policy.with_generalisations(near))) for entity, near in contexts.items()
     ]
     return list(policy.with_generalisations(terms)), mentions
 
@@ -220,17 +222,14 @@ def _count_terms(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[
     counts: Counter[str] = Counter()
 
     def flushed() -> pa.RecordBatch:
-        rows = {
-            "term": pa.array(list(counts), pa.string()), "n": pa.array(counts.values(), pa.int64())
-        }
+        columns = [pa.array(list(counts), pa.string()), pa.array(counts.values(), pa.int64())]
         counts.clear()
-        return pa.record_batch(rows)
+        return pa.record_batch(columns, ["term", "n"])
 
     for batch in batches:
         for text in _strings(batch["text"]):
-            counts.update(
-                policy.with_generalisations(_visible(policy.entities(text), text).split())
-            )
+            terms = _visible(policy.entities(text), text).split()
+            counts.update(policy.with_generalisations(terms))
             if len(counts) >= _TERMS_PER_FLUSH:
                 yield flushed()
     yield flushed()

@@ -16,7 +16,7 @@ from pointstream.llm.quality import keep_clean_documents
 from pointstream.llm.queries import TOKENIZER_FILE
 from pointstream.llm.tables import read_table
 from pointstream.llm.tokens import Tokenizer
-from pointstream.plans.checkpoints import work_folder
+from pointstream.plans.checkpoints import temporary_checkpoints, work_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +62,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = work_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
+        with temporary_checkpoints(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
 

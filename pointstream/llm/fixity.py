@@ -129,9 +129,7 @@ def audit(expected: MerkleTree, found: MerkleTree) -> Audit:
             nodes = tree.level(level)
             if level > 1:
                 parents = differing.select(F.struct(*_PLACE).alias("parent"))
-                nodes = nodes.where(
-                    F.expr(f"shelf IN ({', '.join(map(str, measured['shelves']))})")
-                )
+                nodes = nodes.where(f"shelf IN ({', '.join(map(str, measured['shelves']))})")
                 nodes = nodes.withColumn("parent", tree.parent(level))
                 nodes = lookup_join(nodes, parents, ["parent"], "left_semi", rows=measured["size"])
             details = [column for column in _DETAILS if column in nodes.columns]
@@ -155,9 +153,8 @@ def _findings(differing: DataFrame, size: int) -> DataFrame:
     """Tell records that merely moved from those that were damaged, lost or added."""
     rows = differing
     for side, other in (("expected", "found"), ("found", "expected")):
-        elsewhere = differing.selectExpr(
-            "file", f"{other}.digest", f"true AS {side}_moved"
-        ).distinct()
+        digests = differing.select("file", f"{other}.digest").distinct()
+        elsewhere = digests.withColumn(f"{side}_moved", F.lit(True))
         keyed = rows.withColumn("digest", F.col(f"{side}.digest"))
         rows = lookup_join(keyed, elsewhere, ["file", "digest"], "left", rows=size).drop("digest")
     lost, stray = (

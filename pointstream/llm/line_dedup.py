@@ -96,17 +96,10 @@ def _line_index(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
 
     def describe(words: Column) -> Column:
         spelled = F.concat_ws(" ", words)
-        return F.when(
-            F.size(words) > 0,
-            F.struct(
-                let(
-                    spelled, lambda line: F.array(F.xxhash64(line), F.xxhash64(F.lit(1), line))
-                ).alias("hash"),
-                F.when(
-                    F.size(words) >= min_words, _stretches(words, max_edits, min_words)
-                ).alias("stretches"),
-            ),
-        )
+        halves = let(spelled, lambda text: F.array(F.xxhash64(text), F.xxhash64(F.lit(1), text)))
+        stretches = F.when(F.size(words) >= min_words, _stretches(words, max_edits, min_words))
+        line = F.struct(halves.alias("hash"), stretches.alias("stretches"))
+        return F.when(F.size(words) > 0, line)
 
     described = F.transform(F.split("text", "\n"), lambda line: let(spaced_words(line), describe))
     return (

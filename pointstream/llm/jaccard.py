@@ -285,44 +285,50 @@ def _ceiling(size: str, factor: Fraction) -> str:
 
 def _prefix_rows(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``node, n, n_shared, matches, typicality, place, token`` for each token of each prefix."""
-    tokens, least_overlap = F.col("tokens"), F.expr(_ceiling("n", threshold)).cast("int")
-    shortest = F.size(tokens) - least_overlap + 1
+    tokens = F.col("tokens")
+    least_overlap, usual_overlap = (
+        F.expr(_ceiling("n", factor)).cast("int")
+        for factor in (threshold, 2 * threshold / (1 + threshold))
+    )
     classes = F.aggregate(
         tokens, F.lit(0.0), lambda total, token: total + shingles.frequency_class(token)
     )
-    chosen = sets.select(
-        "*", F.explode(F.array(_cheapest_matches(tokens, shortest, least_overlap))).alias("matches")
-    )
+    matches = _cheapest_matches(tokens, usual_overlap, least_overlap)
+    chosen = sets.select("*", F.explode(F.array(matches)).alias("matches"))
     return chosen.select(
         "node",
         "n",
         F.size(tokens).alias("n_shared"),
         "matches",
         (classes / F.col("n")).alias("typicality"),
-        F.slice(tokens, 1, shortest + F.col("matches") - 1).alias("prefix"),
+        F.slice(tokens, 1, F.size(tokens) - least_overlap + F.col("matches")).alias("prefix"),
     ).selectExpr("* EXCEPT (prefix)", "posexplode_outer(prefix) AS (place, token)")
 
 
-def _cheapest_matches(tokens: Column, shortest: Column, least_overlap: Column) -> Column:
+def _cheapest_matches(tokens: Column, usual_overlap: Column, least_overlap: Column) -> Column:
     """The number of matches to require that gives the lowest estimated cost.
 
-    Joining a prefix costs the other sets under its tokens. If m matches are required, at most
-    one in m of those rows can become a candidate, which then costs a verification.
+    Joining costs a row for every other set under each token that a partner of the same size can
+    match. If m matches are required, at most one in m of those rows can become a candidate, which
+    then costs a verification. So a prefix grows through rare tokens and stops before a crowd's.
     """
+    spare = F.size(tokens) - usual_overlap
+    certain = F.greatest(spare, F.lit(0))
 
     def rows_joined(prefix: Column) -> Column:
         return F.aggregate(prefix, F.lit(0.0), lambda n, token: n + shingles.frequency(token) - 1)
 
     def option(known: Column, matches: Column) -> Column:
-        rows = known["rows"] + rows_joined(F.slice(known["further"], 1, matches - 1))
-        cost = rows + rows / matches * _VERIFY_COST * F.size(tokens)
+        added = F.slice(known["further"], 1, F.greatest(spare + matches - certain, F.lit(0)))
+        rows = known["rows"] + rows_joined(added)
+        cost = rows * (1 + _VERIFY_COST * F.size(tokens) / matches)
         return F.struct(cost.alias("cost"), matches.alias("matches"))
 
     choices = F.sequence(F.lit(1), F.least(F.lit(MAX_MATCHES), least_overlap))
     return let(
         F.struct(
-            rows_joined(F.slice(tokens, 1, shortest)).alias("rows"),
-            F.slice(tokens, shortest + 1, MAX_MATCHES).alias("further"),
+            rows_joined(F.slice(tokens, 1, certain)).alias("rows"),
+            F.slice(tokens, certain + 1, MAX_MATCHES).alias("further"),
         ),
         lambda known: F.array_min(F.transform(choices, lambda m: option(known, m)))["matches"],
     )

@@ -61,12 +61,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one unchanged row of each group, that with the smallest id, and all without words."""
     grouped = _SetJoin.of(docs, threshold, width).grouped_members().where("component_size > 1")
+    counted = grouped.groupBy("doc", F.expr("doc = first AS stays")).count()
     decided, measured = materialize_measured(
-        grouped.groupBy(
-            "doc", F.expr("doc = first AS stays")
-        ).count().where("count > 1 OR NOT stays"),
-        size="count(*)",
-        repeated="count_if(stays)",
+        counted.where("count > 1 OR NOT stays"), size="count(*)", repeated="count_if(stays)"
     )
     joined, facts = with_facts(docs, decided.drop("count"), measured["size"])
     kept = joined.where(F.isnull(facts))
@@ -87,18 +84,18 @@ def similar_pairs(
     use `near_duplicate_groups` unless the links themselves are wanted.
     """
     join = _SetJoin.of(docs, threshold, width)
-    classes = join.nodes.selectExpr("node", "fingerprint", "doc.doc_id AS class_id")
+    classes = join.nodes.selectExpr("node", "doc.doc_id AS class_id")
     links = join.verified(join.candidates(join.prefixes, join.prefixes, "node < probe.node"))
     for end in ("a", "b"):
         names = classes.selectExpr(f"node AS {end}", f"class_id AS id_{end}")
-        links = lookup_join(links, names, [end], rows=join.n_nodes)
+        links = salted_join(materialize(links), names, [end])
     in_order = "id_a <= id_b OR id_b IS NULL"
     pairs = links.selectExpr(
         f"if({in_order}, id_a, id_b) AS class_a",
         f"if({in_order}, id_b, id_a) AS class_b",
         "jaccard",
     )
-    members = lookup_join(join.members, classes, ["fingerprint"], "left", rows=join.n_nodes)
+    members = salted_join(join.members, classes, ["node"], "left")
     return pairs, members.selectExpr("doc.doc_id", "coalesce(class_id, doc.doc_id) AS class_id")
 
 
@@ -106,15 +103,14 @@ def similar_pairs(
 class _SetJoin:
     """The stored tables of one join.
 
-    ``members``: ``doc, n_shingles, fingerprint`` per input row. ``nodes``: ``node, fingerprint,
-    doc, n, n_copies`` per distinct set. ``sets``: ``node, n, tokens`` of those that share enough
-    shingles to have a link. ``prefixes``: one row per token of their prefixes.
+    ``members``: ``doc, n_shingles, node`` per input row. ``nodes``: ``node, doc, n, n_copies`` per
+    distinct set. ``sets``: ``node, n, tokens`` of those that share enough shingles to have a link.
+    ``prefixes``: one row per token of their prefixes.
     """
 
     threshold: Fraction
     members: DataFrame
     nodes: DataFrame
-    n_nodes: int
     sets: DataFrame
     n_sets: int
     prefixes: DataFrame
@@ -126,35 +122,21 @@ class _SetJoin:
             raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
         ratio = Fraction(threshold).limit_denominator(10**6)
 
-        texts = docs.select(doc_key(), "text")
-        described = materialize(shingles.describe_sets(texts, width))
-        members = described.drop("hot")
-        distinct = members.where("n_shingles > 0").groupBy("fingerprint", F.expr("n_shingles AS n"))
-        nodes, measured = materialize_measured(
-            distinct.agg(F.min("doc").alias("doc"), F.count("*").alias("n_copies"))
-            .sortWithinPartitions("fingerprint")
-            .withColumn("node", F.monotonically_increasing_id()),
-            n_nodes="count(*)",
-            n_shingles="sum(n)",
-        )
-        n_nodes = measured["n_nodes"]
+        described = materialize(shingles.describe_sets(docs.select(doc_key(), "text"), width))
+        members, nodes, measured = _name_sets(described, [])
+        # Among billions of sets, a few agree in the first half of their fingerprints.
+        if ambiguous := measured["ambiguous"]:
+            members, nodes, measured = _name_sets(described, ambiguous)
 
-        named, facts = with_facts(
-            docs.select("doc_id", "text"), nodes.select("doc", "node"), n_nodes
-        )
-        tokens = shingles.shared_tokens(
-            named.where(F.isnotnull(facts)).select(f"{facts}.node", "text"),
-            width,
-            measured["n_shingles"] or 0,
-            shingles.hot_shingles(described),
-        )
+        hot, n_shingles = shingles.hot_shingles(described), measured["n_shingles"] or 0
+        tokens = shingles.shared_tokens(docs, width, n_shingles, hot, frozenset(ambiguous))
         shared = tokens.groupBy("node").agg(F.sort_array(F.collect_set("token")).alias("tokens"))
-        sized = lookup_join(shared, nodes.select("node", "n"), ["node"], rows=n_nodes)
+        sized = shared.join(nodes.select("node", "n").hint("merge"), "node")
         sets = materialize_unshuffled(sized.where(f"size(tokens) >= {_ceiling('n', ratio)}"))
         prefixes, measured = materialize_measured(
             _prefix_rows(sets, ratio), n_sets="count_if(place = 0)"
         )
-        return cls(ratio, members, nodes, n_nodes, sets, measured["n_sets"], prefixes)
+        return cls(ratio, members, nodes, sets, measured["n_sets"], prefixes)
 
     def needed(self, size: str, other_size: str) -> str:
         """SQL for the least overlap with which two sets of these sizes link."""
@@ -200,16 +182,14 @@ class _SetJoin:
         labelled = lookup_join(self.nodes, self._components(), ["node"], "left", rows=self.n_sets)
         grouped, size = materialize_counted(
             labelled.where("component IS NOT NULL OR n_copies > 1").selectExpr(
-                "fingerprint", "doc", "n_copies", "coalesce(component, node) AS component"
+                "node", "doc", "n_copies", "coalesce(component, node) AS component"
             )
         )
         heads = grouped.groupBy("component").agg(
             F.min("doc").alias("first"), F.sum("n_copies").alias("component_size")
         )
-        headed = lookup_join(
-            grouped.select("fingerprint", "component"), heads, ["component"], rows=size
-        )
-        return lookup_join(self.members, headed, ["fingerprint"], "left", rows=size).selectExpr(
+        headed = lookup_join(grouped.select("node", "component"), heads, ["component"], rows=size)
+        return lookup_join(self.members, headed, ["node"], "left", rows=size).selectExpr(
             "doc",
             "n_shingles",
             "coalesce(first, doc) AS first",
@@ -279,6 +259,21 @@ class _SetJoin:
         )
 
 
+def _name_sets(described: DataFrame, ambiguous: list[int]) -> tuple[DataFrame, DataFrame, dict]:
+    """The members and the nodes, with all their shingles counted and any clash of names found."""
+    name = F.when(F.col("high").isin(ambiguous), F.col("low")).otherwise(F.col("high"))
+    members = described.withColumn("node", F.when(F.col("n_shingles") > 0, name))
+    summary = (
+        "min(doc) doc", "max(n_shingles) n", "count(*) n_copies", "min(low) < max(low) clash"
+    )
+    nodes, measured = materialize_measured(
+        members.where("node IS NOT NULL").groupBy("node").agg(*map(F.expr, summary)),
+        n_shingles="sum(n * n_copies)",
+        ambiguous="collect_set(if(clash, node, NULL))",
+    )
+    return members.select("doc", "n_shingles", "node"), nodes.drop("clash"), measured
+
+
 def _ceiling(size: str, factor: Fraction) -> str:
     return f"((({size}) * {factor.numerator} + {factor.denominator - 1}) DIV {factor.denominator})"
 

@@ -6,11 +6,12 @@ Shingles are compared by their hashes, and whole sets by a 128-bit fingerprint.
 """
 
 import math
-from collections.abc import Iterator
+import struct
+from collections.abc import Iterator, Set
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -22,56 +23,59 @@ from pointstream.plans.joins import shuffle_partitions
 
 SHINGLES_PER_TASK = 2_000_000
 
-# A shingle that this many sets of one slice of text have is hot. The hottest are counted where
-# they stand and then dealt out by document, so that none of them gathers in one task.
-HOT_IN_SLICE = 12
+# Shingles are counted beforehand wherever this many sets of one slice of text have them. The most
+# frequent by that count are hot, and are dealt out by set so that none of them gathers in one task.
+REPEATS_IN_SLICE = 3
+MIN_HOT_SETS = 1_000
 MAX_HOT_SHINGLES = 500_000
 
 # A token is a shingle's hash below one byte that tells its frequency, in half powers of two.
 _HASH_BITS = 56
 
 
-class HotShingles(NamedTuple):
-    """Sorted hashes, and the number of sets in which each was seen to be hot."""
+class HotShingles:
+    """Some shingles' hashes, with the number of sets in which each was counted."""
 
-    hashes: np.ndarray
-    counts: np.ndarray
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray):
+        self._index, self._counts = pd.Index(hashes), np.append(counts, 0)
 
     def counts_of(self, hashes: np.ndarray) -> np.ndarray:
         """Zero for a shingle that is not hot."""
-        places = pc.index_in(pa.array(hashes), pa.array(self.hashes)).fill_null(len(self.counts))
-        return np.append(self.counts, 0)[places.to_numpy()]
+        return self._counts[self._index.get_indexer(hashes)]
 
 
 def describe_sets(texts: DataFrame, width: int) -> DataFrame:
-    """``doc, n_shingles, fingerprint, hot`` for ``doc, text`` rows. No shingles, no fingerprint.
+    """``doc, n_shingles, high, low, repeats`` for ``doc, text`` rows.
 
-    ``hot`` is for `hot_shingles`. One row of each slice carries it for the whole slice.
+    ``high, low`` is the set's fingerprint. ``repeats`` is for `hot_shingles`, and one row of each
+    slice carries it for the whole slice.
     """
     schema = (
-        f"doc {texts.schema['doc'].dataType.simpleString()}, n_shingles bigint,"
-        " fingerprint binary, hot array<struct<shingle: bigint, n_sets: bigint>>"
+        f"doc {texts.schema['doc'].dataType.simpleString()}, n_shingles bigint, high bigint,"
+        " low bigint, repeats array<struct<shingle: bigint, n_sets: bigint>>"
     )
-    return texts.mapInArrow(partial(_describe, width=width, hot_from=HOT_IN_SLICE), schema)
+    return texts.mapInArrow(partial(_describe, width=width, repeats=REPEATS_IN_SLICE), schema)
 
 
 def hot_shingles(described: DataFrame) -> HotShingles:
-    totals = described.select(F.inline("hot")).groupBy("shingle").agg(F.sum("n_sets").alias("n"))
+    repeats = described.select(F.inline("repeats")).groupBy("shingle")
+    totals = repeats.agg(F.sum("n_sets").alias("n")).where(F.col("n") >= MIN_HOT_SETS)
     found = totals.orderBy(F.desc("n"), "shingle").limit(MAX_HOT_SHINGLES).toArrow()
-    hashes = found["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return HotShingles(hashes[order], found["n"].to_numpy()[order])
+    return HotShingles(found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy())
 
 
-def shared_tokens(texts: DataFrame, width: int, n_shingles: int, hot: HotShingles) -> DataFrame:
-    """``node, token`` of each shingle that two or more of the ``node, text`` rows have.
+def shared_tokens(
+    docs: DataFrame, width: int, n_shingles: int, hot: HotShingles, ambiguous: Set[int]
+) -> DataFrame:
+    """``node, token`` of each shingle that two or more different sets have.
 
-    Tokens sort from rare to frequent. The ``n_shingles`` shingles of all texts are shuffled once,
-    packed in arrays, to as many tasks as keep each one's share small.
+    A set's ``node`` is its ``high``, or its ``low`` if that is ``ambiguous``. Tokens sort from rare
+    to frequent. The ``n_shingles`` shingles of all texts are shuffled once, packed in arrays, to as
+    many tasks as keep each one's share small. The texts themselves never move.
     """
-    n_tasks = max(shuffle_partitions(texts), math.ceil(n_shingles / SHINGLES_PER_TASK))
-    deal = partial(_deal, width=width, n_tasks=n_tasks, hot=hot)
-    packets = texts.mapInArrow(deal, "task int, shingles binary, nodes binary")
+    n_tasks = max(shuffle_partitions(docs), math.ceil(n_shingles / SHINGLES_PER_TASK))
+    deal = partial(_deal, width=width, n_tasks=n_tasks, hot=hot, ambiguous=ambiguous)
+    packets = docs.select("text").mapInArrow(deal, "task int, shingles binary, nodes binary")
     dealt = packets.repartitionById(n_tasks, "task")
     return dealt.mapInArrow(partial(_keep_shared, hot=hot), "node bigint, token bigint")
 
@@ -114,55 +118,75 @@ def _window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return windows
 
 
+def _fingerprint(shingles: np.ndarray) -> tuple[int, int]:
+    return struct.unpack(">qq", xxhash.xxh3_128_digest(shingles))
+
+
 def _describe(
-    batches: Iterator[pa.RecordBatch], width: int, hot_from: int
+    batches: Iterator[pa.RecordBatch], width: int, repeats: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"]):
             sets = shingle_sets(batch["text"][part], width)
-            prints = [xxhash.xxh3_128_digest(own) if len(own) else None for own in sets]
+            prints = list(map(_fingerprint, sets))
             pooled = np.sort(np.concatenate(list(dict(zip(prints, sets)).values())))
             starts, counts = runs(pooled)
-            is_hot = counts >= hot_from
-            hot = pa.StructArray.from_arrays(
-                [pooled[starts[is_hot]].view(np.int64), counts[is_hot]], ["shingle", "n_sets"]
+            often = counts >= repeats
+            repeated = pa.StructArray.from_arrays(
+                [pooled[starts[often]].view(np.int64), counts[often]], ["shingle", "n_sets"]
             )
+            high, low = np.array(prints, np.int64).T
             yield pa.record_batch(
                 {
                     "doc": batch["doc"][part],
                     "n_shingles": pa.array(map(len, sets), pa.int64()),
-                    "fingerprint": pa.array(prints, pa.binary()),
-                    "hot": pa.ListArray.from_arrays([0] + [len(hot)] * len(sets), hot),
+                    "high": high,
+                    "low": low,
+                    "repeats": pa.ListArray.from_arrays(
+                        [0] + [len(repeated)] * len(sets), repeated
+                    ),
                 }
             )
 
 
-def _deal(
-    batches: Iterator[pa.RecordBatch], width: int, n_tasks: int, hot: HotShingles
-) -> Iterator[pa.RecordBatch]:
-    for batch in map(_without_repeated_nodes, batches):
+def _distinct_sets(
+    batches: Iterator[pa.RecordBatch], width: int, ambiguous: Set[int]
+) -> Iterator[dict[int, np.ndarray]]:
+    """Slice by slice, the sets by their node. However many copies a task has, it sends one."""
+    sent = set()
+    for batch in batches:
         for part in text_slices(batch["text"]):
-            sets = shingle_sets(batch["text"][part], width)
-            shingles = np.concatenate(sets)
-            nodes = np.repeat(batch["node"][part].to_numpy(), list(map(len, sets)))
-            keys, is_hot = shingles.copy(), hot.counts_of(shingles) > 0
-            keys[is_hot] = scramble(nodes[is_hot].view(np.uint64))
-            tasks = (keys % np.uint64(n_tasks)).astype(np.min_scalar_type(n_tasks))
-            order = np.argsort(tasks, kind="stable")
-            starts, _ = runs(tasks[order])
-            packets = np.split(order, starts[1:])
-            yield pa.record_batch(
-                {
-                    "task": tasks[order[starts]].astype(np.int32),
-                    "shingles": [shingles[packet].tobytes() for packet in packets],
-                    "nodes": [nodes[packet].tobytes() for packet in packets],
-                }
-            )
+            fresh = {}
+            for shingles in filter(len, shingle_sets(batch["text"][part], width)):
+                high, low = _fingerprint(shingles)
+                if (node := low if high in ambiguous else high) not in sent:
+                    fresh[node] = shingles
+            sent.update(fresh)
+            yield fresh
 
 
-def _without_repeated_nodes(batch: pa.RecordBatch) -> pa.RecordBatch:
-    _, firsts = np.unique(batch["node"].to_numpy(), return_index=True)
-    return batch.take(firsts) if len(firsts) < len(batch) else batch
+def _deal(
+    batches: Iterator[pa.RecordBatch],
+    width: int,
+    n_tasks: int,
+    hot: HotShingles,
+    ambiguous: Set[int],
+) -> Iterator[pa.RecordBatch]:
+    for sets in filter(None, _distinct_sets(batches, width, ambiguous)):
+        shingles = np.concatenate(list(sets.values()))
+        nodes = np.repeat(list(sets), list(map(len, sets.values())))
+        keys = np.where(hot.counts_of(shingles) > 0, nodes.view(np.uint64), shingles)
+        tasks = (keys % np.uint64(n_tasks)).astype(np.min_scalar_type(n_tasks))
+        order = np.argsort(tasks, kind="stable")
+        starts, _ = runs(tasks[order])
+        packets = np.split(order, starts[1:])
+        yield pa.record_batch(
+            {
+                "task": tasks[order[starts]].astype(np.int32),
+                "shingles": [shingles[packet].tobytes() for packet in packets],
+                "nodes": [nodes[packet].tobytes() for packet in packets],
+            }
+        )
 
 
 def _keep_shared(batches: Iterator[pa.RecordBatch], hot: HotShingles) -> Iterator[pa.RecordBatch]:
@@ -171,17 +195,19 @@ def _keep_shared(batches: Iterator[pa.RecordBatch], hot: HotShingles) -> Iterato
         for name, buffer in received.items():
             buffer += b"".join(batch[name].to_pylist())
     shingles = np.frombuffer(received["shingles"], np.uint64)
+    nodes = np.frombuffer(received["nodes"], np.int64)
+
     order = np.argsort(shingles)
-    starts, counts = runs(shingles[order])
-    distinct = shingles[order[starts]]
-    known = hot.counts_of(distinct)
-    frequencies = np.where(known > 0, known, counts)
-    is_shared = frequencies > 1
-    classes = np.rint(2 * np.log2(frequencies[is_shared])).astype(np.int64)
-    short_hashes = (distinct[is_shared] >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
-    yield pa.record_batch(
-        {
-            "node": np.frombuffer(received["nodes"], np.int64)[order[np.repeat(is_shared, counts)]],
-            "token": np.repeat(classes << _HASH_BITS | short_hashes, counts[is_shared]),
-        }
-    )
+    _, counts = runs(shingles[order])
+    recurring = order[np.repeat(counts > 1, counts) | (hot.counts_of(shingles)[order] > 0)]
+    rows = pd.DataFrame(
+        {"shingle": shingles[recurring], "node": nodes[recurring]}
+    ).drop_duplicates()
+    known = hot.counts_of(rows["shingle"].to_numpy())
+    frequencies = np.where(known > 0, known, rows.groupby("shingle")["node"].transform("size"))
+
+    rows = rows[frequencies > 1]
+    classes = np.rint(2 * np.log2(frequencies[frequencies > 1])).astype(np.int64)
+    short_hashes = (rows["shingle"].to_numpy() >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
+    tokens = classes << _HASH_BITS | short_hashes
+    yield pa.record_batch({"node": rows["node"].to_numpy(), "token": tokens})

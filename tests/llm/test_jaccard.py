@@ -73,7 +73,9 @@ def test_groups_match_brute_force(spark, threshold, width):
 
 
 def test_groups_are_the_same_with_the_plans_for_huge_inputs(spark, as_if_huge, monkeypatch):
-    monkeypatch.setattr(shingles, "HOT_IN_SLICE", 2)
+    whole = shingles._fingerprint
+    monkeypatch.setattr(shingles, "_fingerprint", lambda own: (whole(own)[0] % 500, whole(own)[1]))
+    monkeypatch.setattr(shingles, "MIN_HOT_SETS", 2)
     monkeypatch.setattr(shingles, "MAX_HOT_SHINGLES", 100)
     monkeypatch.setattr(jaccard, "LINKS_PER_CHUNK", 40)
     records = awkward_corpus()

@@ -124,12 +124,10 @@ def _greedy_covers(summary: DataFrame, radii: np.ndarray, k: int) -> list[tuple]
         .select("*", F.explode(F.lit(list(_SLACKS))).alias("slack"))
         .selectExpr("* EXCEPT (guess)", f"guess * {max(_SLACKS)} + slack AS trial")
     )
-    centers, added = [], ["gain", "gap"]
-    taken = np.full((k, (len(radii) + 1) * max(_SLACKS), 2), np.inf)
+    centers, taken = [], np.full((k, (len(radii) + 1) * max(_SLACKS), 2), np.inf)
     for step in range(k):
-        gains = _TILING.apply(
-            _TILING.copies(cells), partial(_disk_gains, taken=taken[:step]), added
-        )
+        kernel = partial(_disk_gains, taken=taken[:step])
+        gains = _TILING.apply(_TILING.copies(cells), kernel, ["gain", "gap"])
         best = gains.groupBy("trial").agg(F.expr("max(struct(gain, gap, point, cell_i, cell_j))"))
         for trial, (_, _, point, *cell) in best.collect():
             centers.append((trial, step + 1, point.point_id, point.x, point.y))

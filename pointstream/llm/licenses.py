@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -51,7 +51,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
             raw = texts.fill_null("").cast(pa.large_binary())
             yield pa.array([scanner.scan(text.as_py()) for text in raw], arrow_type)
 
-    def summarised(found):
+    def summarised(found: Column) -> Column:
         standing = F.filter(found["detections"], lambda detection: ~detection["suppressed"])
         return F.struct(
             found["n_words"].alias("n_words"),

@@ -68,25 +68,20 @@ def fit_url_model(
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}, got {order}")
-    distinct = examples.select("url", "rejected").where(
-        "url != '' AND rejected IS NOT NULL"
-    ).distinct()
+    usable = examples.select("url", "rejected").where("url != '' AND rejected IS NOT NULL")
     held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT_ONE_IN)) == 0
-    with scratch_table(distinct, "url-examples") as urls:
+    with scratch_table(usable.distinct(), "url-examples") as urls:
         accepted, rejected = (
             _log_probabilities(counts, min_context_count)
             for counts in _gram_counts(urls.where(~held_out), order)
         )
         table = (rejected - accepted).astype(np.float32).ravel()
         model = UrlModel(order, examples.sparkSession.sparkContext.broadcast(table))
-        scored = urls.where(held_out).select(
-            "rejected", model.log_ratio(F.col("url")).alias("score")
-        )
+        scored = urls.where(held_out).withColumn("score", model.log_ratio(F.col("url")))
         rounded = (F.round(F.col("score") * _BINS_PER_NAT) / _BINS_PER_NAT).alias("score")
         histogram = scored.groupBy(rounded, "rejected").count().collect()
-    return UrlModel(
-        order, model.ratios, *_calibrate(np.array(sorted(histogram), float).reshape(-1, 3))
-    )
+    slope, intercept = _calibrate(np.array(sorted(histogram), float).reshape(-1, 3))
+    return UrlModel(order, model.ratios, slope, intercept)
 
 
 def _spelled(url: Column, order: int) -> Column:
@@ -117,9 +112,8 @@ def _gram_counts(examples: DataFrame, order: int) -> np.ndarray:
         return pa.ListArray.from_arrays(bounds, grams)
 
     grams = F.explode_outer(gram_numbers(_spelled(F.col("url"), order))).alias("gram")
-    found = examples.select(
-        F.col("rejected").cast("int"), grams
-    ).groupBy("rejected", "gram").count().toArrow()
+    labelled = examples.select(F.col("rejected").cast("int"), grams)
+    found = labelled.groupBy("rejected", "gram").count().toArrow()
     counts = np.zeros((2, len(ALPHABET) ** order))
     counts[found["rejected"].to_numpy(), found["gram"].to_numpy()] = found["count"].to_numpy()
     return counts.reshape(2, *[len(ALPHABET)] * order)

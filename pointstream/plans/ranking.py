@@ -39,19 +39,24 @@ def top_rows(df: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> Dat
     return ranked(df, *by).withColumn("rank", F.expr("bigint(rank)"))
 
 
-def with_positions(
-    df: DataFrame, order: Order, after: int = 0, skip: str | None = None, **aggregates: str
+def with_positions(df: DataFrame, order: Order, **options: Any) -> tuple[DataFrame, dict[str, Any]]:
+    """Sort the rows into ranges of ``order``, and `number_ranges`."""
+    return number_ranges(df.repartitionByRange(*order), order, **options)
+
+
+def number_ranges(
+    ranges: DataFrame, order: Order, after: int = 0, skip: str | None = None, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Number the rows ``pos`` = ``after`` + 1, + 2, ... in ``order``.
+    """Number rows whose partitions are ascending ranges ``pos`` = ``after`` + 1, + 2, ...
 
-    The rows are sorted into ranges and numbered inside each. Only the size of each range is
-    collected, to work out where its numbers start. Also returned are ``n_rows`` and any SQL
-    ``aggregates``, which take no pass of their own.
+    The rows are numbered inside each range. Only the size of each range is collected, to work out
+    where its numbers start. Also returned are ``n_rows`` and any SQL ``aggregates``, which take no
+    pass of their own.
 
     Rows for which the SQL ``skip`` holds take no position. The same ordering then also gives every
     row its ``ordinal`` from 1, for which none is skipped.
     """
-    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = ranges.sortWithinPartitions(*order)
     if skip:
         ranges = ranges.withColumn("ordinal", F.monotonically_increasing_id())
         ranges = ranges.sortWithinPartitions(F.expr(skip), "ordinal")

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr, percentile_approx
 
 from pointstream.filesystem import Files
 from pointstream.plans.checkpoints import scratch_folder
@@ -17,7 +18,7 @@ BY_BATCH_TIME = "bigint(batch_time - TIMESTAMP_NTZ '1970-01-01 00:00:00')"
 def cut_deliveries(table: DataFrame, order: str, n_deliveries: int = DELIVERIES) -> DataFrame:
     """Add ``delivery``, from 0: consecutive ranges of the number ``order``, of about equal size."""
     shares = [index / n_deliveries for index in range(1, n_deliveries)]
-    cuts = table.selectExpr(f"double({order}) AS position").approxQuantile("position", shares, 0.01)
+    cuts = table.agg(percentile_approx(expr(f"double({order})"), shares, 100)).first()[0] or []
     passed = " + ".join(["0", *(f"int(double({order}) > {cut!r}D)" for cut in cuts)])
     return table.selectExpr("*", f"{passed} AS delivery")
 

@@ -16,7 +16,7 @@ from pointstream.arguments import require_at_least
 from pointstream.functions import parsing
 from pointstream.plans.concurrency import side_by_side
 from pointstream.plans.pruning import covering_filter
-from pointstream.plans.ranking import with_positions
+from pointstream.plans.ranking import number_ranges
 from pointstream.sources.store import Table
 from pointstream.streaming.job import StreamJob
 
@@ -91,7 +91,11 @@ class ItemIntake(StreamJob):
 
     def _number_captured(self, batch: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
         is_new = self._after_newest_line()
-        inspected = parsing.inspect_item_lines(batch.select(*_ARRIVAL, "raw_line").distinct())
+        # Copies of a line share a range, so dropping them takes no shuffle of its own.
+        lines = _in_ranges(
+            batch.select(*_ARRIVAL, "raw_line"), _ARRIVAL
+        ).dropDuplicates([*_ARRIVAL])
+        inspected = parsing.inspect_item_lines(lines)
         numbered, seen = self._number(
             inspected.withColumn("problem", F.expr(f"if({is_new}, problem, '{_STALE}')")),
             _ARRIVAL,
@@ -108,7 +112,8 @@ class ItemIntake(StreamJob):
     def _number_live(self, batch: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
         """Also give live lines the ``line_id`` and ``batch_time`` that a receiver would."""
         rows = batch.selectExpr("*", "monotonically_increasing_id() AS row_no")
-        numbered, seen = self._number(parsing.inspect_item_lines(rows), ("origin", "row_no"))
+        order = ("origin", "row_no")
+        numbered, seen = self._number(parsing.inspect_item_lines(_in_ranges(rows, order)), order)
         n_before = self.store.facts.get("n_lines", 0)
         self.store.facts["n_lines"] = n_before + seen["n_rows"]
         now = f"TIMESTAMP_NTZ '{datetime.now(UTC).replace(tzinfo=None)}'"
@@ -118,7 +123,7 @@ class ItemIntake(StreamJob):
     def _number(
         self, inspected: DataFrame, order: tuple[str, ...], **aggregates: str
     ) -> tuple[DataFrame, dict[str, Any]]:
-        return with_positions(
+        return number_ranges(
             inspected.withColumn("raw_line", F.expr("if(problem IS NULL, NULL, raw_line)")),
             order,
             after=self.length,
@@ -153,6 +158,12 @@ class ItemIntake(StreamJob):
         self.store.append(REJECTED_LINES, bad.withColumnRenamed("problem", "reason"))
 
 
+def _in_ranges(batch: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """A batch that one task reads is a range already, and needs no shuffle."""
+    is_one_split = batch.rdd.getNumPartitions() == 1
+    return batch.coalesce(1) if is_one_split else batch.repartitionByRange(*order)
+
+
 class ItemLanding(ItemIntake):
     """Lands the stream as a replayable table of ``pos, line_id, item``."""
 

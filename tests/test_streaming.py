@@ -533,3 +533,9 @@ def test_the_rest_of_a_merged_batch_fails_instead_of_being_lost(spark, tmp_path)
     with pytest.raises(ValueError, match="merged with other lines"):
         histogram.merge(table_frame(spark, "item_lines", LINE_PIECES[1][2:]))
     assert rows(histogram.counts(), "item", "cnt") == [(5, 1), (7, 1)]
+
+
+def test_a_batch_of_many_splits_is_numbered_across_its_ranges(spark, rehearsal, uncoalesced):
+    lines = [(key * 37 % 500, minute(key * 37 % 500 // 100), "7") for key in range(700)]
+    job = rehearsal.finish(partial(intake.ItemLanding, spark), "item_lines", [lines])
+    assert rows(job.result()) == [(key + 1, key, 7) for key in range(500)]

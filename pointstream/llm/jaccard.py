@@ -250,7 +250,7 @@ class _SetJoin:
         )
         in_reach = f"{self.needed('n', 'smallest')} <= n_shared - greatest(place + 1 - matches, 0)"
         live = materialize(
-            lookup_join(rows, mixed, ["token"], condition=in_reach)
+            salted_join(rows, mixed, ["token"], condition=in_reach)
             .withColumn("is_main", F.expr("component = main"))
             .drop("main", "smallest", "typicality")
         )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pointstream.llm.arrays import runs, scramble, text_slices, word_hashes
 from pointstream.plans.joins import shuffle_partitions
 
-SHINGLES_PER_TASK = 2_000_000
+SHINGLES_PER_TASK = 1_500_000
 
 # Shingles are counted beforehand wherever this many sets of one slice of text have them. The most
 # frequent by that count are hot, and are dealt out by set so that none of them gathers in one task.

@@ -4,32 +4,38 @@ An item is cut into windows, and a window is a set of shingles. A text can conta
 if it has all of these, so with the shingles ordered by their rarity in the corpus, the necessary
 prefix is the rarest one alone. Only that shingle is joined. Its offset in the window says where
 the window would have to begin, which must leave room for it on both sides, and the words at the
-places that remain are compared exactly. All of it is DataFrame operations.
+places that remain are compared exactly. All of it is DataFrame operations, and one scan of the
+texts serves both to count the shingles and to find them.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointstream.arguments import require_at_least
 from pointstream.llm.documents import (
+    alphanumeric_words,
     doc_key,
     let,
     plain_words,
-    window_starts,
     with_facts,
     with_fields,
     words_covered,
     words_from,
 )
 from pointstream.plans.checkpoints import materialize, materialize_counted, materialize_measured
-from pointstream.plans.joins import lookup_join
+from pointstream.plans.joins import can_broadcast, lookup_join
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
 MIN_HIT_PERCENT = 5
 
-# A word as `plain_words` finds it, matched before lower-casing.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A window shorter than a shingle is one shingle.
+_WIDTH = f"least(length, {SHINGLE_WORDS})"
+# The 64-bit words of the Bloom filter: 16 MB, which passes one in fifty at ten million shingles.
+_FILTER_BLOCKS = 2**21
 
 
 def flag_contamination(
@@ -50,17 +56,16 @@ def flag_contamination(
     Repeated items count once, an item without an id hits but is not listed, and repeated
     documents each get the same result. Texts of any length are searched whole.
     """
-    joined, facts = with_facts(docs, *_hits_by_document(docs, benchmark, window_words))
+    # The words are counted first, so that the join need not move texts which nobody selects.
+    counted = with_fields(docs, F.struct(_n_words().alias("n_words")))
+    hits, size = _hits_by_document(docs, benchmark, window_words)
+    joined, facts = with_facts(counted, hits, size["elements"])
     found = F.col(facts)
-    result = let(
-        _n_words(),
-        lambda n_words: F.struct(
-            n_words.alias("n_words"),
-            F.coalesce(found["hits"], F.array()).alias("hits"),
-            F.coalesce(found["n_hit"], F.lit(0)).alias("n_hit"),
-            F.coalesce(found["item_ids"], F.array()).alias("item_ids"),
-            _is_contaminated(found, n_words, min_hit_percent).alias("contaminated"),
-        ),
+    result = F.struct(
+        F.coalesce(found["hits"], F.array()).alias("hits"),
+        F.coalesce(found["n_hit"], F.lit(0)).alias("n_hit"),
+        F.coalesce(found["item_ids"], F.array()).alias("item_ids"),
+        _is_contaminated(found, F.col("n_words"), min_hit_percent).alias("contaminated"),
     )
     return with_fields(joined, result, facts)
 
@@ -72,140 +77,132 @@ def drop_contaminated(
     min_hit_percent: int = MIN_HIT_PERCENT,
 ) -> DataFrame:
     """The rows that `flag_contamination` does not find contaminated, unchanged."""
-    joined, facts = with_facts(docs, *_hits_by_document(docs, benchmark, window_words))
+    hits, size = _hits_by_document(docs, benchmark, window_words)
+    joined, facts = with_facts(docs, hits.select("doc", "n_hit"), size["rows"])
     return joined.where(~_is_contaminated(F.col(facts), _n_words(), min_hit_percent)).drop(facts)
 
 
 def _n_words() -> Column:
-    return F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("bigint")
+    return F.size(alphanumeric_words(F.col("text"))).cast("bigint")
 
 
 def _is_contaminated(found: Column, n_words: Column, min_hit_percent: int) -> Column:
-    return F.when(found.isNull(), False).otherwise(
-        100 * found["n_hit"] >= min_hit_percent * n_words
-    )
+    is_enough = 100 * found["n_hit"] >= min_hit_percent * n_words
+    return F.when(found.isNotNull(), is_enough).otherwise(False)
 
 
 def _hits_by_document(
     docs: DataFrame, benchmark: DataFrame, window_words: int
-) -> tuple[DataFrame, int]:
+) -> tuple[DataFrame, dict[str, int]]:
     """``doc, hits, item_ids, n_hit`` of the documents with a hit, and the size of that table."""
     require_at_least(1, window_words=window_words)
-    texts = docs.select("doc_id", "text")
-    windows, measured = materialize_measured(
-        _windows(benchmark, window_words), rows="count(*)", lengths="collect_set(length)"
+    windows, seen = materialize_measured(
+        _windows(benchmark, window_words), rows="count(*)", widths=f"collect_set({_WIDTH})"
     )
-    widths = sorted({min(length, SHINGLE_WORDS) for length in measured["lengths"]})
-    places = _candidate_places(texts, windows, measured["rows"], widths or [SHINGLE_WORDS])
-    occurrences = lookup_join(
-        materialize(_passages_at(texts, places, window_words)),
-        windows,
-        ["passage"],
-        rows=measured["rows"],
+    members = _window_shingles(windows)
+    vocabulary, n_shingles = materialize_counted(
+        members.groupBy("shingle").agg(F.count("*").alias("in_benchmark"))
     )
-    span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
+    postings = materialize(_postings(docs, vocabulary, n_shingles, seen["widths"] or [1]))
+    prefixes = _rarest_shingles(members, postings, n_shingles)
+
+    fits = "length <= n_words AND position BETWEEN offset AND n_words - length + offset"
+    candidates = lookup_join(postings, prefixes, ["shingle"], condition=fits, rows=seen["rows"])
+    places = candidates.selectExpr("doc", "position - offset AS start", "length")
+    passages = materialize(_passages_at(places, postings))
+    occurrences = lookup_join(passages, windows, ["passage", "length"], rows=seen["rows"])
+
     by_document = occurrences.groupBy("doc").agg(
-        F.sort_array(F.collect_set(span)).alias("hits"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.expr("sort_array(collect_set(struct(start, start + length AS end))) AS hits"),
+        F.expr("sort_array(collect_set(item_id)) AS item_ids"),
     )
-    hits, measured = materialize_measured(
+    return materialize_measured(
         by_document.withColumn("n_hit", words_covered(F.col("hits")).cast("bigint")),
-        size="sum(size(hits) + size(item_ids))",
+        rows="count(*)",
+        elements="coalesce(sum(size(hits) + size(item_ids)), 0)",
     )
-    return hits, measured["size"] or 0
 
 
-def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """The distinct ``item_id, passage, length`` of all windows."""
+def _runs(words: Column, width: int, make: Callable[..., Column]) -> Column:
+    """``make`` of every ``width`` consecutive words, or of all the words if there are fewer."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
+    return F.transform(starts, lambda start: make(*words_from(words, start, width)))
 
-    def passages(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - window_words, F.lit(0)))
-        return F.transform(
-            starts, lambda at: F.concat_ws(" ", *words_from(words, at, window_words))
-        )
 
-    passage = F.explode(let(plain_words(F.col("text")), passages)).alias("passage")
+def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """The distinct ``item_id, passage, length`` of all windows."""
+    spelled = partial(_runs, width=window_words, make=partial(F.concat_ws, " "))
+    passage = F.explode(let(plain_words(F.col("text")), spelled)).alias("passage")
     windows = benchmark.select("item_id", passage).where("passage != ''").distinct()
     return windows.withColumn("length", F.size(F.split("passage", " ")))
 
 
-def _shingles(words: Column, width: int) -> Column:
-    return F.transform(
-        window_starts(words, width), lambda start: F.xxhash64(*words_from(words, start, width))
-    )
+def _window_shingles(windows: DataFrame) -> DataFrame:
+    """``passage, length, offset, shingle``. The hash skips the nulls beyond a short window."""
+    hashes = let(F.split("passage", " "), partial(_runs, width=SHINGLE_WORDS, make=F.xxhash64))
+    distinct = windows.select("passage", "length").distinct()
+    return distinct.select("*", F.posexplode(hashes).alias("offset", "shingle"))
 
 
-def _candidate_places(
-    texts: DataFrame, windows: DataFrame, n_windows: int, widths: list[int]
-) -> DataFrame:
-    """The ``doc, start, length`` at which a window's prefix shingle allows it to stand."""
-    # A window shorter than a shingle is one shingle: the hash skips the nulls beyond its end.
-    own_shingles = let(
-        F.split("passage", " "),
-        lambda words: F.transform(
-            F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0))),
-            lambda start: F.xxhash64(*words_from(words, start, SHINGLE_WORDS)),
-        ),
-    )
-    sets = windows.select("passage", "length").distinct()
-    members = sets.select("*", F.posexplode(own_shingles).alias("offset", "shingle"))
-    vocabulary, n_shingles = materialize_counted(
-        members.groupBy("shingle").agg(F.count("*").alias("in_benchmark"))
-    )
-    postings = materialize(
-        lookup_join(_postings(texts, widths), vocabulary, ["shingle"], rows=n_shingles)
+def _postings(docs: DataFrame, vocabulary: DataFrame, size: int, widths: list[int]) -> DataFrame:
+    """``doc, n_words, position, width, words`` wherever a shingle of the vocabulary stands."""
+    # The one-row generator keeps the key and the words from being worked out again per shingle.
+    row = F.struct(doc_key(), plain_words(F.col("text")).alias("words"))
+    n_words, steps = F.size("words").alias("n_words"), range(max(widths))
+    zipped = F.arrays_zip(
+        *[F.slice("words", step + 1, n_words).alias(f"w{step}") for step in steps]
     )
+    runs = docs.select(F.inline(F.array(row))).select("doc", "words", n_words)
+    runs = runs.select("doc", "n_words", F.posexplode(zipped).alias("position", "run"))
+
+    runs = runs.withColumn("width", F.explode(F.lit(widths)) if widths[1:] else F.lit(widths[0]))
+    words = [F.when(step < F.col("width"), F.col(f"run.w{step}")) for step in steps]
+    hashed = runs.withColumn("shingle", F.xxhash64(*words))
+    if not can_broadcast(size):
+        hashed = _possibly_in(hashed, vocabulary)
+    found = lookup_join(hashed, vocabulary, ["shingle"], rows=size)
+    return found.withColumn("words", F.concat_ws(" ", *words)).drop("run")
+
+
+def _possibly_in(hashed: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Spare the join most shingles, by a Bloom filter of a vocabulary too large to broadcast."""
+    block = f"pmod(shingle, {_FILTER_BLOCKS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {at}) & 63))" for at in (40, 46, 52))
+    blocks = vocabulary.groupBy(F.expr(f"{block} AS block")).agg(F.expr(f"bit_or({bits}) AS bits"))
+    passes = F.expr(f"block = {block} AND (~bits & ({bits})) = 0")
+    return hashed.join(F.broadcast(blocks), passes, "left_semi")
+
 
+def _rarest_shingles(members: DataFrame, postings: DataFrame, n_shingles: int) -> DataFrame:
+    """``shingle, offset, length``: the prefix of each window that can occur at all."""
     rarity = postings.groupBy("shingle", "in_benchmark").agg(F.count("*").alias("in_corpus"))
-    # A shingle that no document has sorts first, and so rules its windows out altogether.
-    rarest = F.min(F.struct("in_corpus", "in_benchmark", "shingle", "offset")).alias("rarest")
-    prefixes = (
+    # A shingle that no document has sorts first, and so rules its windows out.
+    return (
         lookup_join(members, rarity, ["shingle"], "left", rows=n_shingles)
         .groupBy("passage", "length")
-        .agg(rarest)
+        .agg(F.expr("min(struct(in_corpus, in_benchmark, shingle, offset)) AS rarest"))
         .where("rarest.in_corpus IS NOT NULL")
         .select("rarest.shingle", "rarest.offset", "length")
         .distinct()
     )
-    fits = "length <= n_words AND position BETWEEN offset AND n_words - length + offset"
-    candidates = lookup_join(postings, prefixes, ["shingle"], condition=fits, rows=n_windows)
-    return candidates.selectExpr("doc", "position - offset AS start", "length")
-
-
-def _postings(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """``doc, n_words, position, shingle`` of every shingle of the given widths."""
-    by_width = let(
-        plain_words(F.col("text")),
-        lambda words: F.array(
-            *[
-                F.struct(
-                    doc_key(), F.size(words).alias("n_words"), _shingles(words, width).alias("run")
-                )
-                for width in widths
-            ]
-        ),
-    )
-    return texts.select(F.inline(by_width)).select(
-        "doc", "n_words", F.posexplode("run").alias("position", "shingle")
-    )
 
 
-def _passages_at(texts: DataFrame, places: DataFrame, window_words: int) -> DataFrame:
-    """``doc, start, passage``: the words that really stand at each candidate place."""
-    wanted, measured = materialize_measured(
-        places.groupBy("doc").agg(F.collect_set(F.struct("start", "length")).alias("places")),
-        size="sum(size(places))",
-    )
-    joined, facts = with_facts(texts, wanted, measured["size"] or 0)
+def _passages_at(places: DataFrame, postings: DataFrame) -> DataFrame:
+    """Add the ``passage`` at each candidate place, without going back to the texts.
 
-    def read(words: Column, place: Column) -> Column:
-        following = words_from(words, place["start"], window_words)
-        inside = [F.when(step < place["length"], word) for step, word in enumerate(following)]
-        return F.struct(place["start"].alias("start"), F.concat_ws(" ", *inside).alias("passage"))
-
-    passages = let(
-        plain_words(F.col("text")),
-        lambda words: F.transform(F.col(facts)["places"], lambda place: read(words, place)),
+    Where a window stands, its shingles are all among the postings, and a few that tile it spell it
+    out. Elsewhere the passage comes out different or too short.
+    """
+    tiles = (
+        places.selectExpr("*", f"explode(sequence(0, length - 1, {SHINGLE_WORDS})) AS done")
+        .selectExpr("*", f"{_WIDTH} AS width", f"least(length - done, {SHINGLE_WORDS}) AS new")
+        .selectExpr("*", "start + done + new - width AS position")
+    )
+    pieces = "sort_array(collect_set(struct(done, substring_index(words, ' ', -new) AS piece)))"
+    spelled = postings.select("doc", "position", "width", "words").distinct()
+    return (
+        tiles.distinct()
+        .join(spelled.hint("merge"), ["doc", "position", "width"])
+        .groupBy("doc", "start", "length")
+        .agg(F.expr(f"array_join({pieces}.piece, ' ') AS passage"))
     )
-    named = joined.where(F.isnotnull(facts)).select(doc_key(), "text", facts)
-    return named.select("doc", F.inline(passages))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from pointstream.plans.joins import can_broadcast
 
-# Java's \s is ASCII white space. The second class is every ASCII character but a-z and 0-9.
+# Java's \s is ASCII white space. It tests listed characters by a table, and ranges one by one.
 _WHITE_SPACE = r"\s+"
-_NOT_ALPHANUMERIC = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 
 def doc_key() -> Column:
@@ -27,10 +27,14 @@ def spaced_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), _WHITE_SPACE), "")
 
 
+def alphanumeric_words(text: Column) -> Column:
+    """The runs of ASCII letters, digits and non-ASCII characters. Null has none."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{_SEPARATORS}]+"), "")
+
+
 def plain_words(text: Column) -> Column:
-    """The runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased."""
-    lowered = ascii_lower(F.coalesce(text, F.lit("")))
-    return F.array_remove(F.split(lowered, _NOT_ALPHANUMERIC), "")
+    """The `alphanumeric_words` with A-Z lower-cased."""
+    return alphanumeric_words(ascii_lower(text))
 
 
 def ascii_lower(text: Column) -> Column:

@@ -4,6 +4,7 @@ Everything is a Spark expression over one row, so there is no shuffle and no Pyt
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ _MARKS = r"[#*$%&|<>!?=~^{}]"
 # A sentence end: a stop before white space or the end of the line, or one that needs no space.
 _SENTENCE_END = r"""[.!?…]["'”’»)\]]*+(?:\s|$)|[。！？؟।]"""
 # What stands between the entries of a menu or a breadcrumb trail.
-_MENU_SEPARATOR = r"[|›•·]| [>/] "
+_MENU_SEPARATORS = ("|", "›", "•", "·", " > ", " / ")
 # Whole lines that are the label of a link or button.
 _NAVIGATION_LABEL = (
     r"(?i)^\W*(?:home|menu|search|log ?in|log ?out|sign (?:in|up|out)|next(?: page)?"
@@ -141,7 +142,7 @@ def _fault(line: Column, chars: Column, rules: QualityRules) -> Column:
     """The name of the first rule that a line fails, or null."""
     short = chars <= rules.max_notice_chars
     is_menu = let(
-        F.regexp_count(line, F.lit(_MENU_SEPARATOR)).cast("bigint"),
+        sum(_occurrences(line, separator) for separator in _MENU_SEPARATORS),
         lambda n: (n >= 2) & (chars <= rules.max_menu_entry_chars * (n + 1)),
     )
     is_cluttered = let(
@@ -156,14 +157,15 @@ def _fault(line: Column, chars: Column, rules: QualityRules) -> Column:
     )
 
 
+def _occurrences(line: Column, part: str) -> Column:
+    removed = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(part)))
+    return (removed / len(part.encode())).cast("bigint")
+
+
 def _word_measures(words: Column) -> Column:
-    windows = let(
-        F.transform(words, lambda word: F.xxhash64(word)),
-        lambda hashes: F.transform(
-            window_starts(hashes, REPEAT_WINDOW),
-            lambda start: F.xxhash64(*words_from(hashes, start, REPEAT_WINDOW)),
-        ),
-    )
+    windows, width = words, 1
+    while width < REPEAT_WINDOW:
+        windows, width = let(windows, partial(_doubled, width=width)), 2 * width
     # Distinct hashes prove that no window repeats. Otherwise the windows themselves are compared.
     repeated = F.when(let(windows, _n_repeats) > 0, _words_in_repeats(words)).otherwise(0)
     return F.struct(
@@ -173,6 +175,12 @@ def _word_measures(words: Column) -> Column:
     )
 
 
+def _doubled(windows: Column, width: int) -> Column:
+    """From the window of some width at each place, the hash of the one twice as wide."""
+    following = F.slice(windows, width + 1, F.size(windows))
+    return F.zip_with(windows, following, lambda first, second: F.xxhash64(first, second))
+
+
 def _n_repeats(values: Column) -> Column:
     return (F.size(values) - F.size(F.array_distinct(values))).cast("bigint")
 

@@ -39,6 +39,9 @@ MAX_MATCHES = 16
 CROWD_SIZE = 16
 # What it costs to verify one token of a candidate, if joining one prefix row costs 1.
 _VERIFY_COST = 0.1
+# Each token flips one of a set's 256 parity bits, so two sets differ in at least as many tokens as
+# bits. This parts the members of a crowd that have the same rare tokens but too few of the rest.
+_PARITY_WORDS = ("parity0", "parity1", "parity2", "parity3")
 
 
 def near_duplicate_groups(
@@ -150,7 +153,9 @@ class _SetJoin:
         overlap = self.needed("n", "probe.n")
         required = "least(matches, probe.matches)"
         rest = "least(n_shared - place, probe.n_shared - probe.place) - 1"
-        possible = f"{overlap} <= least(n_shared, probe.n_shared, {rest} + {required})"
+        apart = " + ".join(f"bit_count({word} ^ probe.{word})" for word in _PARITY_WORDS)
+        bounds = f"{rest} + {required}, (n_shared + probe.n_shared - ({apart})) DIV 2"
+        possible = f"{overlap} <= least(n_shared, probe.n_shared, {bounds})"
         details = [name for name in probes.columns if name not in ("token", "typicality")]
         packed = probes.select("token", F.struct(*details).alias("probe"))
         matched = salted_join(
@@ -166,7 +171,7 @@ class _SetJoin:
 
     def verified(self, candidates: DataFrame) -> DataFrame:
         """``a, b, jaccard`` of the candidates that link, by intersecting their whole sets."""
-        ends = materialize(candidates).selectExpr("a", "b", "explode(array(a, b)) AS node")
+        ends = materialize(candidates.selectExpr("a", "b", "explode(array(a, b)) AS node"))
         both = F.expr("collect_list(tokens) AS both")
         return (
             salted_join(ends, self.sets, ["node"])
@@ -279,7 +284,7 @@ def _ceiling(size: str, factor: Fraction) -> str:
 
 
 def _prefix_rows(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``node, n, n_shared, matches, typicality, place, token`` for each token of each prefix."""
+    """``place, token`` along each prefix, with the measures of its set that the join tests."""
     tokens = F.col("tokens")
     least_overlap, usual_overlap = (
         F.expr(_ceiling("n", factor)).cast("int")
@@ -296,10 +301,20 @@ def _prefix_rows(sets: DataFrame, threshold: Fraction) -> DataFrame:
         F.size(tokens).alias("n_shared"),
         "matches",
         (classes / F.col("n")).alias("typicality"),
+        *[_parity(tokens, word).alias(name) for word, name in enumerate(_PARITY_WORDS)],
         F.slice(tokens, 1, F.size(tokens) - least_overlap + F.col("matches")).alias("prefix"),
     ).selectExpr("* EXCEPT (prefix)", "posexplode_outer(prefix) AS (place, token)")
 
 
+def _parity(tokens: Column, word: int) -> Column:
+    def flip(bits: Column, token: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (token % 64).cast("int"))
+        is_here = F.shiftright(token, 6) % len(_PARITY_WORDS) == word
+        return F.when(is_here, bits.bitwiseXOR(bit)).otherwise(bits)
+
+    return F.aggregate(tokens, F.lit(0).cast("bigint"), flip)
+
+
 def _cheapest_matches(tokens: Column, usual_overlap: Column, least_overlap: Column) -> Column:
     """The number of matches to require that gives the lowest estimated cost.
 

@@ -104,7 +104,7 @@ def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     assert rows(kept, "doc_id") == [(3,), (5,), (6,), (7,), (8,)]
 
 
-def test_a_crowd_takes_few_verifications_and_prefixes_adapt(spark, monkeypatch):
+def test_crowds_take_few_verifications_whether_or_not_they_link(spark, monkeypatch):
     rng, verified, verify = random.Random(1), [], jaccard._SetJoin.verified
 
     def counted(join, candidates):
@@ -113,8 +113,13 @@ def test_a_crowd_takes_few_verifications_and_prefixes_adapt(spark, monkeypatch):
 
     monkeypatch.setattr(jaccard._SetJoin, "verified", counted)
     texts = [f"{edited(prose(150, 1), rng.randrange(3), rng)} {index}" for index in range(1_500)]
-    found = jaccard.near_duplicate_groups(documents(spark, texts))
-    assert set(rows(found, "component_id", "component_size")) == {(0, 1_500)}
+    for index in range(300):
+        words = prose(80, 2).split()
+        words[rng.randrange(4, 38)] = words[rng.randrange(42, 76)] = f"w{index}"
+        texts.append(" ".join(words))
+    found = rows(jaccard.near_duplicate_groups(documents(spark, texts)))
+    assert {row[2:] for row in found[:1_500]} == {(0, 1_500)}
+    assert found[1_500:] == groups(list(enumerate(texts))[1_500:])
     assert sum(count for count, _ in verified) < 5 * len(texts)
     assert verified[0][1] > 1
 

@@ -4,17 +4,23 @@ An item is cut into windows, and a window is a set of shingles. A text can conta
 if it has all of these, so with the shingles ordered by their rarity in the corpus, the necessary
 prefix is the rarest one alone. Only that shingle is joined. Its offset in the window says where
 the window would have to begin, which must leave room for it on both sides, and the words at the
-places that remain are compared exactly. All of it is DataFrame operations, and one scan of the
-texts serves both to count the shingles and to find them.
+places that remain are compared exactly.
+
+A whole item is such a set too. A copy with edits keeps only most of it, so its prefix is longer and
+its containment is measured over windows as long as the item; see `containment`. All of it is
+DataFrame operations, and one scan of the texts serves to count the shingles and for both joins.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointstream.arguments import require_at_least
+from pointstream.llm.containment import contained_items
 from pointstream.llm.documents import (
     alphanumeric_words,
     doc_key,
@@ -25,13 +31,16 @@ from pointstream.llm.documents import (
     words_covered,
     words_from,
 )
+from pointstream.llm.thresholds import as_fraction
 from pointstream.plans.checkpoints import materialize, materialize_counted, materialize_measured
 from pointstream.plans.joins import can_broadcast, lookup_join
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
 MIN_HIT_PERCENT = 5
+MIN_CONTAINMENT = 0.75
 
+_LISTS = ("hits", "item_ids", "contained")
 # A window shorter than a shingle is one shingle.
 _WIDTH = f"least(length, {SHINGLE_WORDS})"
 # The 64-bit words of the Bloom filter: 16 MB, which passes one in fifty at ten million shingles.
@@ -43,6 +52,7 @@ def flag_contamination(
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     min_hit_percent: int = MIN_HIT_PERCENT,
+    min_containment: float = MIN_CONTAINMENT,
 ) -> DataFrame:
     """Add to each document what it shares with the ``item_id, text`` rows of a benchmark.
 
@@ -52,19 +62,27 @@ def flag_contamination(
     and distinct; and ``contaminated``, if there are hits and they make up at least
     ``min_hit_percent`` of the words.
 
+    ``contained`` lists the items of whose distinct shingles at least ``min_containment`` stand in
+    one stretch as long as the item, with or without hits. It has the ``item_id``, and the ``start``
+    and ``containment`` of the best stretch; among equally good ones that is the first.
+
     Null and empty texts have no words, so they hit nothing, and neither does an empty benchmark.
     Repeated items count once, an item without an id hits but is not listed, and repeated
     documents each get the same result. Texts of any length are searched whole.
     """
+    threshold = as_fraction("min_containment", min_containment)
+    search = _Search.of(docs, benchmark, window_words)
+    findings, sizes = materialize_measured(
+        search.hits().join(search.contained(threshold).hint("merge"), "doc", "full"),
+        **{name: f"coalesce(sum(array_size({name})), 0)" for name in _LISTS},
+    )
     # The words are counted first, so that the join need not move texts which nobody selects.
     counted = with_fields(docs, F.struct(_n_words().alias("n_words")))
-    hits, size = _hits_by_document(docs, benchmark, window_words)
-    joined, facts = with_facts(counted, hits, size["elements"])
+    joined, facts = with_facts(counted, findings, sum(sizes.values()))
     found = F.col(facts)
     result = F.struct(
-        F.coalesce(found["hits"], F.array()).alias("hits"),
+        *[F.coalesce(found[name], F.array()).alias(name) for name in _LISTS],
         F.coalesce(found["n_hit"], F.lit(0)).alias("n_hit"),
-        F.coalesce(found["item_ids"], F.array()).alias("item_ids"),
         _is_contaminated(found, F.col("n_words"), min_hit_percent).alias("contaminated"),
     )
     return with_fields(joined, result, facts)
@@ -77,8 +95,8 @@ def drop_contaminated(
     min_hit_percent: int = MIN_HIT_PERCENT,
 ) -> DataFrame:
     """The rows that `flag_contamination` does not find contaminated, unchanged."""
-    hits, size = _hits_by_document(docs, benchmark, window_words)
-    joined, facts = with_facts(docs, hits.select("doc", "n_hit"), size["rows"])
+    hits = _Search.of(docs, benchmark, window_words).hits()
+    joined, facts = with_facts(docs, *materialize_counted(hits.select("doc", "n_hit")))
     return joined.where(~_is_contaminated(F.col(facts), _n_words(), min_hit_percent)).drop(facts)
 
 
@@ -91,36 +109,57 @@ def _is_contaminated(found: Column, n_words: Column, min_hit_percent: int) -> Co
     return F.when(found.isNotNull(), is_enough).otherwise(False)
 
 
-def _hits_by_document(
-    docs: DataFrame, benchmark: DataFrame, window_words: int
-) -> tuple[DataFrame, dict[str, int]]:
-    """``doc, hits, item_ids, n_hit`` of the documents with a hit, and the size of that table."""
-    require_at_least(1, window_words=window_words)
-    windows, seen = materialize_measured(
-        _windows(benchmark, window_words), rows="count(*)", widths=f"collect_set({_WIDTH})"
-    )
-    members = _window_shingles(windows)
-    vocabulary, n_shingles = materialize_counted(
-        members.groupBy("shingle").agg(F.count("*").alias("in_benchmark"))
-    )
-    postings = materialize(_postings(docs, vocabulary, n_shingles, seen["widths"] or [1]))
-    prefixes = _rarest_shingles(members, postings, n_shingles)
-
-    fits = "length <= n_words AND position BETWEEN offset AND n_words - length + offset"
-    candidates = lookup_join(postings, prefixes, ["shingle"], condition=fits, rows=seen["rows"])
-    places = candidates.selectExpr("doc", "position - offset AS start", "length")
-    passages = materialize(_passages_at(places, postings))
-    occurrences = lookup_join(passages, windows, ["passage", "length"], rows=seen["rows"])
-
-    by_document = occurrences.groupBy("doc").agg(
-        F.expr("sort_array(collect_set(struct(start, start + length AS end))) AS hits"),
-        F.expr("sort_array(collect_set(item_id)) AS item_ids"),
-    )
-    return materialize_measured(
-        by_document.withColumn("n_hit", words_covered(F.col("hits")).cast("bigint")),
-        rows="count(*)",
-        elements="coalesce(sum(size(hits) + size(item_ids)), 0)",
-    )
+@dataclass(frozen=True)
+class _Search:
+    """A benchmark's ``windows``, and the ``postings`` of their shingles in the documents."""
+
+    benchmark: DataFrame
+    window_words: int
+    windows: DataFrame
+    n_windows: int
+    postings: DataFrame
+    n_shingles: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, benchmark: DataFrame, window_words: int) -> "_Search":
+        require_at_least(1, window_words=window_words)
+        windows, seen = materialize_measured(
+            _windows(benchmark, window_words), rows="count(*)", widths=f"collect_set({_WIDTH})"
+        )
+        vocabulary, n_shingles = materialize_counted(
+            _window_shingles(windows).groupBy("shingle").agg(F.count("*").alias("in_benchmark"))
+        )
+        postings = materialize(_postings(docs, vocabulary, n_shingles, seen["widths"] or [1]))
+        return cls(benchmark, window_words, windows, seen["rows"], postings, n_shingles)
+
+    def hits(self) -> DataFrame:
+        """``doc, hits, item_ids, n_hit`` of the documents in which a window occurs."""
+        postings, size = self.postings, self.n_windows
+        prefixes = _rarest_shingles(_window_shingles(self.windows), postings, self.n_shingles)
+        fits = "length <= n_words AND position BETWEEN offset AND n_words - length + offset"
+        candidates = lookup_join(postings, prefixes, ["shingle"], condition=fits, rows=size)
+        places = candidates.selectExpr("doc", "position - offset AS start", "length")
+        passages = materialize(_passages_at(places, postings))
+        occurrences = lookup_join(passages, self.windows, ["passage", "length"], rows=size)
+
+        by_document = occurrences.groupBy("doc").agg(
+            F.expr("sort_array(collect_set(struct(start, start + length AS end))) AS hits"),
+            F.expr("sort_array(collect_set(item_id)) AS item_ids"),
+        )
+        return by_document.withColumn("n_hit", words_covered(F.col("hits")).cast("bigint"))
+
+    def contained(self, threshold: Fraction) -> DataFrame:
+        """``doc, contained`` of the documents that hold enough of a whole item in one place."""
+        shingles = _spelled_runs(min(self.window_words, SHINGLE_WORDS)).alias("shingles")
+        items = (
+            self.benchmark.select(F.expr("struct(item_id, xxhash64(text)) AS item"), shingles)
+            .selectExpr("item", "size(shingles) AS span", "shingles")
+            .selectExpr("item", "span", "explode(array_distinct(shingles)) AS shingle")
+        )
+        postings = self.postings.selectExpr("doc", "position", "words AS shingle")
+        listed = "sort_array(collect_set(struct(item.item_id, start, containment))) AS contained"
+        found = contained_items(items.distinct(), postings, threshold)
+        return found.groupBy("doc").agg(F.expr(listed))
 
 
 def _runs(words: Column, width: int, make: Callable[..., Column]) -> Column:
@@ -129,10 +168,15 @@ def _runs(words: Column, width: int, make: Callable[..., Column]) -> Column:
     return F.transform(starts, lambda start: make(*words_from(words, start, width)))
 
 
+def _spelled_runs(width: int) -> Column:
+    """The `_runs` of ``text``, each with its words singly spaced."""
+    spelled = partial(_runs, width=width, make=partial(F.concat_ws, " "))
+    return let(plain_words(F.col("text")), spelled)
+
+
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """The distinct ``item_id, passage, length`` of all windows."""
-    spelled = partial(_runs, width=window_words, make=partial(F.concat_ws, " "))
-    passage = F.explode(let(plain_words(F.col("text")), spelled)).alias("passage")
+    passage = F.explode(_spelled_runs(window_words)).alias("passage")
     windows = benchmark.select("item_id", passage).where("passage != ''").distinct()
     return windows.withColumn("length", F.size(F.split("passage", " ")))
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pointstream.arguments import require_at_least
 from pointstream.llm import shingles
 from pointstream.llm.documents import doc_key, let, unused_name, with_facts
+from pointstream.llm.thresholds import as_fraction, ceiling
 from pointstream.plans.checkpoints import (
     materialize,
     materialize_counted,
@@ -121,9 +122,7 @@ class _SetJoin:
     @classmethod
     def of(cls, docs: DataFrame, threshold: float, width: int) -> "_SetJoin":
         require_at_least(1, width=width)
-        if not 0 < threshold <= 1:
-            raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
-        ratio = Fraction(threshold).limit_denominator(10**6)
+        ratio = as_fraction("threshold", threshold)
 
         described = materialize(shingles.describe_sets(docs.select(doc_key(), "text"), width))
         members, nodes, measured = _name_sets(described, [])
@@ -135,7 +134,7 @@ class _SetJoin:
         tokens = shingles.shared_tokens(docs, width, n_shingles, hot, frozenset(ambiguous))
         shared = tokens.groupBy("node").agg(F.sort_array(F.collect_set("token")).alias("tokens"))
         sized = shared.join(nodes.select("node", "n").hint("merge"), "node")
-        sets = materialize_unshuffled(sized.where(f"size(tokens) >= {_ceiling('n', ratio)}"))
+        sets = materialize_unshuffled(sized.where(f"size(tokens) >= {ceiling('n', ratio)}"))
         prefixes, measured = materialize_measured(
             _prefix_rows(sets, ratio), n_sets="count_if(place = 0)"
         )
@@ -143,7 +142,7 @@ class _SetJoin:
 
     def needed(self, size: str, other_size: str) -> str:
         """SQL for the least overlap with which two sets of these sizes link."""
-        return _ceiling(f"{size} + {other_size}", self.threshold / (1 + self.threshold))
+        return ceiling(f"{size} + {other_size}", self.threshold / (1 + self.threshold))
 
     def candidates(self, rows: DataFrame, probes: DataFrame, wanted: str) -> DataFrame:
         """The pairs ``a, b`` whose prefix rows match often and early enough.
@@ -279,15 +278,11 @@ def _name_sets(described: DataFrame, ambiguous: list[int]) -> tuple[DataFrame, D
     return members.select("doc", "n_shingles", "node"), nodes.drop("clash"), measured
 
 
-def _ceiling(size: str, factor: Fraction) -> str:
-    return f"((({size}) * {factor.numerator} + {factor.denominator - 1}) DIV {factor.denominator})"
-
-
 def _prefix_rows(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``place, token`` along each prefix, with the measures of its set that the join tests."""
     tokens = F.col("tokens")
     least_overlap, usual_overlap = (
-        F.expr(_ceiling("n", factor)).cast("int")
+        F.expr(ceiling("n", factor)).cast("int")
         for factor in (threshold, 2 * threshold / (1 + threshold))
     )
     classes = F.aggregate(

@@ -103,7 +103,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of each document repeat the benchmark, and from which of its items."""
+    """How many words of each document repeat which benchmark items, and how many items it holds."""
     flagged = flag_contamination(
         read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
     )
@@ -115,6 +115,8 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"),
         "contaminated",
+        F.size("contained").cast("bigint").alias("n_contained"),
+        F.array_max("contained.containment").alias("max_containment"),
     )
 
 

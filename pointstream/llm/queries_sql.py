@@ -8,6 +8,14 @@ _LOWERED = f"translate(coalesce(text, ''), {_CASES})"
 _PLAIN_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 _SPACED_WORD = r"'[^\x20\x09-\x0D]+'"
 
+# Each place of ``texts`` with the next ``{width}`` words. Slicing whole texts would be quadratic.
+_WORDS_AHEAD = """
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {width} - 1 FOLLOWING
+    ) AS words
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
+"""
+
 LICENSE_STATEMENTS_BASE = f"""
 WITH texts AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
 phrases(label, words) AS (
@@ -48,10 +56,9 @@ WITH texts AS (
             AS lines
     FROM documents
 ),
+ahead AS ({_WORDS_AHEAD.format(width=8)}),
 windows AS (
-    SELECT doc_id, unnest(range(len(words) - 7)) AS place,
-        unnest([array_to_string(words[i + 1 : i + 8], ' ') FOR i IN range(len(words) - 7)]) AS run
-    FROM texts
+    SELECT doc_id, place, array_to_string(words, ' ') AS run FROM ahead WHERE len(words) = 8
 ),
 repeated AS (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
 covered AS (
@@ -74,29 +81,55 @@ windows AS (
             FOR i IN range(greatest(len(words) - 12, 1))]) AS run
     FROM (SELECT item_id, {_PLAIN_WORDS} AS words FROM benchmark) WHERE len(words) > 0
 ),
+ahead AS MATERIALIZED ({_WORDS_AHEAD.format(width=13)}),
 runs AS (
-    SELECT doc_id, size, unnest(range(len(words) - size + 1)) AS place,
-        unnest([array_to_string(words[i + 1 : i + size], ' ')
-            FOR i IN range(len(words) - size + 1)]) AS run
-    FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM windows)) AS size FROM texts)
+    SELECT doc_id, size, place, array_to_string(words[:size], ' ') AS run
+    FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM windows)) AS size FROM ahead)
+    WHERE len(words) >= size
 ),
 hits AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS word
     FROM runs JOIN windows USING (size, run)
+),
+item_sets AS (
+    SELECT DISTINCT item_id, least(len(words), 5) AS width, len(words) - width + 1 AS span,
+        list_distinct([array_to_string(words[i + 1 : i + 5], ' ') FOR i IN range(span)]) AS members
+    FROM (SELECT item_id, {_PLAIN_WORDS} AS words FROM benchmark) WHERE len(words) > 0
+),
+shingles AS (
+    SELECT doc_id, place, array_to_string(words[:width], ' ') AS shingle
+    FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM item_sets)) AS width FROM ahead)
+    WHERE len(words) >= width
+),
+shared AS MATERIALIZED (
+    FROM (SELECT item_id, span, len(members) AS n, unnest(members) AS shingle FROM item_sets)
+    JOIN shingles USING (shingle)
+),
+stretches AS (
+    SELECT doc_id, item_id, count(DISTINCT y.shingle) / x.n AS containment
+    FROM shared x JOIN shared y USING (doc_id, item_id)
+    WHERE y.place - x.place BETWEEN 0 AND x.span - 1 GROUP BY doc_id, item_id, x.n, x.place
+),
+contained AS (
+    SELECT doc_id, count(DISTINCT item_id) AS n, max(containment) AS best
+    FROM stretches WHERE containment >= 0.75 GROUP BY doc_id
 )
 SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit,
     count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
-    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
-FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated,
+    coalesce(any_value(n), 0) AS n_contained, any_value(best) AS max_containment
+FROM texts LEFT JOIN hits USING (doc_id) LEFT JOIN contained USING (doc_id) GROUP BY doc_id
 """
 
 NEAR_DUPLICATES = f"""
-WITH RECURSIVE shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i + 1 : i + 5], ' ')
-        FOR i IN range(greatest(len(words) - 4, 1))]) AS shingle
-    FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, {_SPACED_WORD}) AS words FROM documents)
-    WHERE len(words) > 0
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, {_SPACED_WORD}) AS words FROM documents
+),
+ahead AS ({_WORDS_AHEAD.format(width=5)}),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, array_to_string(words, ' ') AS shingle
+    FROM ahead WHERE len(words) = 5 OR place = 0
 ),
 sizes AS MATERIALIZED (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from pointstream.llm import containment
 from pointstream.llm.decontamination import drop_contaminated, flag_contamination
 from pointstream.llm.tables import SCHEMAS
 from pointstream.plans.small_frames import small_frame
@@ -28,6 +29,19 @@ def contamination(doc_id, text, items):
     return doc_id, len(words), len(hit), sorted(found - {None}), 0 < len(words) <= 20 * len(hit)
 
 
+def contained(text, items, threshold=0.75):
+    words, found = plain_words(text), set()
+    for item_id, own in ((item_id, plain_words(item)) for item_id, item in items):
+        width = min(len(own), 5)
+        wanted, shingles = (list(zip(*(run[i:] for i in range(width)))) for run in (own, words))
+        members = set(wanted)
+        if own and len(members.intersection(shingles)) >= threshold * len(members):
+            windows = (shingles[start : start + len(wanted)] for start in range(len(shingles)))
+            shares = [len(members.intersection(window)) / len(members) for window in windows]
+            found.add((item_id, shares.index(max(shares)), max(shares)))
+    return in_order(match for match in found if match[2] >= threshold)
+
+
 def test_hits_match_brute_force_for_items_of_every_length(spark, either_size):
     rng = random.Random(0)
 
@@ -42,7 +56,35 @@ def test_hits_match_brute_force_for_items_of_every_length(spark, either_size):
     flagged = flag_contamination(
         with_clashes(documents(spark, records)), with_clashes(benchmark(spark, items))
     )
-    assert rows(flagged, *RESULT) == in_order(contamination(*record, items) for record in records)
+    assert rows(flagged, *RESULT, "contained") == in_order(
+        (*contamination(*record, items), contained(record[1], items)) for record in records
+    )
+
+
+def test_an_edited_item_is_contained_without_a_hit_but_a_scattered_one_is_not(spark):
+    words = prose(44, 1).split()
+    edited = " ".join("x" if place in (8, 17, 26, 35) else word for place, word in enumerate(words))
+    scattered = f" {prose(50, 2)} ".join(" ".join(words[at : at + 12]) for at in range(0, 40, 8))
+    docs = documents(spark, [f"{prose(7, 3)} {edited} {prose(9, 4)}", scattered])
+    flagged = flag_contamination(docs, benchmark(spark, [(1, prose(44, 1))]), min_containment=0.5)
+    assert rows(flagged, "doc_id", "n_hit", "contained") == [(0, 0, [(1, 7, 0.5)]), (1, 0, [])]
+
+
+def test_a_prompt_that_all_items_share_makes_no_candidates(spark, monkeypatch):
+    verified, verify = [], containment._best_windows
+
+    def counted(shared):
+        verified.append(shared.select("doc", "item").distinct().count())
+        return verify(shared)
+
+    monkeypatch.setattr(containment, "_best_windows", counted)
+    texts = [f"{prose(30, 0)} {prose(20, seed)}" for seed in range(1, 200)]
+    items = benchmark(spark, list(enumerate(texts[:40])))
+    flagged = flag_contamination(documents(spark, texts), items)
+    assert rows(flagged.where("size(contained) > 0"), "doc_id", "contained") == [
+        (index, [(index, 0, 1.0)]) for index in range(40)
+    ]
+    assert verified == [40]
 
 
 def test_sharing_every_shingle_but_not_the_window_is_no_hit(spark):
@@ -62,4 +104,4 @@ def test_exactly_a_twentieth_is_contaminated(spark):
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, "a b")]), (["a b"], [])])
 def test_empty_tables(spark, texts, items):
     flagged = flag_contamination(documents(spark, texts), benchmark(spark, items))
-    assert rows(flagged, *RESULT) == [(0, 2, 0, [], False)] * len(texts)
+    assert rows(flagged, *RESULT, "contained") == [(0, 2, 0, [], False, [])] * len(texts)

@@ -9,6 +9,7 @@ import math
 import struct
 from collections.abc import Iterator, Set
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from pointstream.llm.arrays import runs, scramble, text_slices, word_hashes
 from pointstream.plans.joins import shuffle_partitions
 
-SHINGLES_PER_TASK = 1_500_000
+# A task holds one bucket of shingles at a time, and takes several if there are more than tasks.
+SHINGLES_PER_BUCKET = 1_500_000
+MAX_TASKS = 100_000
 
 # Shingles are counted beforehand wherever this many sets of one slice of text have them. The most
 # frequent by that count are hot, and are dealt out by set so that none of them gathers in one task.
@@ -71,12 +74,13 @@ def shared_tokens(
 
     A set's ``node`` is its ``high``, or its ``low`` if that is ``ambiguous``. Tokens sort from rare
     to frequent. The ``n_shingles`` shingles of all texts are shuffled once, packed in arrays, to as
-    many tasks as keep each one's share small. The texts themselves never move.
+    many buckets as keep each one small. The texts themselves never move.
     """
-    n_tasks = max(shuffle_partitions(docs), math.ceil(n_shingles / SHINGLES_PER_TASK))
-    deal = partial(_deal, width=width, n_tasks=n_tasks, hot=hot, ambiguous=ambiguous)
-    packets = docs.select("text").mapInArrow(deal, "task int, shingles binary, nodes binary")
-    dealt = packets.repartitionById(n_tasks, "task")
+    n_buckets = max(shuffle_partitions(docs), math.ceil(n_shingles / SHINGLES_PER_BUCKET))
+    n_tasks = min(n_buckets, MAX_TASKS)
+    deal = partial(_deal, width=width, n_buckets=n_buckets, hot=hot, ambiguous=ambiguous)
+    packets = docs.select("text").mapInArrow(deal, "bucket int, shingles binary, nodes binary")
+    dealt = packets.repartitionById(n_tasks, "bucket").sortWithinPartitions("bucket")
     return dealt.mapInArrow(partial(_keep_shared, hot=hot), "node bigint, token bigint")
 
 
@@ -168,7 +172,7 @@ def _distinct_sets(
 def _deal(
     batches: Iterator[pa.RecordBatch],
     width: int,
-    n_tasks: int,
+    n_buckets: int,
     hot: HotShingles,
     ambiguous: Set[int],
 ) -> Iterator[pa.RecordBatch]:
@@ -176,27 +180,40 @@ def _deal(
         shingles = np.concatenate(list(sets.values()))
         nodes = np.repeat(list(sets), list(map(len, sets.values())))
         keys = np.where(hot.counts_of(shingles) > 0, nodes.view(np.uint64), shingles)
-        tasks = (keys % np.uint64(n_tasks)).astype(np.min_scalar_type(n_tasks))
-        order = np.argsort(tasks, kind="stable")
-        starts, _ = runs(tasks[order])
-        packets = np.split(order, starts[1:])
+        buckets = (keys % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+        order = np.argsort(buckets, kind="stable")
+        starts, _ = runs(buckets[order])
         yield pa.record_batch(
             {
-                "task": tasks[order[starts]].astype(np.int32),
-                "shingles": [shingles[packet].tobytes() for packet in packets],
-                "nodes": [nodes[packet].tobytes() for packet in packets],
+                "bucket": buckets[order[starts]].astype(np.int32),
+                "shingles": _packets(shingles[order], starts),
+                "nodes": _packets(nodes[order], starts),
             }
         )
 
 
+def _packets(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, cut before each of ``starts``."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
 def _keep_shared(batches: Iterator[pa.RecordBatch], hot: HotShingles) -> Iterator[pa.RecordBatch]:
-    received = {"shingles": bytearray(), "nodes": bytearray()}
-    for batch in batches:
-        for name, buffer in received.items():
-            buffer += b"".join(batch[name].to_pylist())
-    shingles = np.frombuffer(received["shingles"], np.uint64)
-    nodes = np.frombuffer(received["nodes"], np.int64)
+    parts = (
+        batch.slice(start, size)
+        for batch in batches
+        for start, size in zip(*runs(batch["bucket"].to_numpy()))
+    )
+    for _, bucket in groupby(parts, key=lambda part: part["bucket"][0].as_py()):
+        shingles, nodes = bytearray(), bytearray()
+        for part in bucket:
+            shingles += b"".join(part["shingles"].to_pylist())
+            nodes += b"".join(part["nodes"].to_pylist())
+        yield _shared_in(np.frombuffer(shingles, np.uint64), np.frombuffer(nodes, np.int64), hot)
+
 
+def _shared_in(shingles: np.ndarray, nodes: np.ndarray, hot: HotShingles) -> pa.RecordBatch:
     order = np.argsort(shingles)
     _, counts = runs(shingles[order])
     recurring = order[np.repeat(counts > 1, counts) | (hot.counts_of(shingles)[order] > 0)]
@@ -210,4 +227,4 @@ def _keep_shared(batches: Iterator[pa.RecordBatch], hot: HotShingles) -> Iterato
     classes = np.rint(2 * np.log2(frequencies[frequencies > 1])).astype(np.int64)
     short_hashes = (rows["shingle"].to_numpy() >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
     tokens = classes << _HASH_BITS | short_hashes
-    yield pa.record_batch({"node": rows["node"].to_numpy(), "token": tokens})
+    return pa.record_batch({"node": rows["node"].to_numpy(), "token": tokens})

@@ -77,6 +77,8 @@ def test_groups_are_the_same_with_the_plans_for_huge_inputs(spark, as_if_huge, m
     monkeypatch.setattr(shingles, "_fingerprint", lambda own: (whole(own)[0] % 500, whole(own)[1]))
     monkeypatch.setattr(shingles, "MIN_HOT_SETS", 2)
     monkeypatch.setattr(shingles, "MAX_HOT_SHINGLES", 100)
+    monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", 400)
+    monkeypatch.setattr(shingles, "MAX_TASKS", 3)
     monkeypatch.setattr(jaccard, "LINKS_PER_CHUNK", 40)
     records = awkward_corpus()
     assert rows(jaccard.near_duplicate_groups(documents(spark, records))) == groups(records)

@@ -46,18 +46,27 @@ _PARITY_WORDS = ("parity0", "parity1", "parity2", "parity3")
 
 
 def near_duplicate_groups(
-    docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    width: int = SHINGLE_WORDS,
+    count_links: bool = False,
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id, component_size`` for every row of ``docs``.
 
     ``component_id`` is the smallest id that links lead to, the row's own included; it is null only
     if all of those are. Repeated rows each get a row and link like any copies. Texts of any length
     are compared whole, a similarity equal to the threshold links, and other columns are ignored.
+
+    ``count_links`` adds ``n_links``, the number of other rows that each one links to directly.
+    Exact copies cost nothing extra, but every link in a crowd of near copies is then verified.
     """
     join = _SetJoin.of(docs, threshold, width)
-    return join.grouped_members().selectExpr(
-        "doc.doc_id", "n_shingles", "first.doc_id AS component_id", "component_size"
-    )
+    members = join.grouped_members()
+    columns = ["doc.doc_id", "n_shingles", "first.doc_id AS component_id", "component_size"]
+    if count_links:
+        members = lookup_join(members, join.link_counts(), ["node"], "left")
+        columns.append("coalesce(n_links, 0) AS n_links")
+    return members.selectExpr(*columns)
 
 
 def drop_near_duplicates(
@@ -89,7 +98,7 @@ def similar_pairs(
     """
     join = _SetJoin.of(docs, threshold, width)
     classes = join.nodes.selectExpr("node", "doc.doc_id AS class_id")
-    links = join.verified(join.candidates(join.prefixes, join.prefixes, "node < probe.node"))
+    links = join.all_links()
     for end in ("a", "b"):
         names = classes.selectExpr(f"node AS {end}", f"class_id AS id_{end}")
         links = salted_join(materialize(links), names, [end])
@@ -181,8 +190,20 @@ class _SetJoin:
             .selectExpr("a", "b", "overlap / (total - overlap) AS jaccard")
         )
 
+    def all_links(self) -> DataFrame:
+        return self.verified(self.candidates(self.prefixes, self.prefixes, "node < probe.node"))
+
+    def link_counts(self) -> DataFrame:
+        """``node, n_links``: a document's own copies, and all those of the sets it links to."""
+        both_ways = "inline(array(struct(a AS own, b AS node), struct(b AS own, a AS node)))"
+        ends = materialize(self.all_links().selectExpr(both_ways))
+        partners = salted_join(ends, self.nodes.select("node", "n_copies"), ["node"])
+        copies = self.nodes.where("n_copies > 1").selectExpr("node", "n_copies - 1 AS n_links")
+        linked = copies.union(partners.select("own", "n_copies"))
+        return linked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
     def grouped_members(self) -> DataFrame:
-        """``doc, n_shingles, first, component_size`` per input row; ``first`` heads its group."""
+        """The ``members``, each with the ``first`` of its group and the ``component_size``."""
         labelled = lookup_join(self.nodes, self._components(), ["node"], "left", rows=self.n_sets)
         grouped, size = materialize_counted(
             labelled.where("component IS NOT NULL OR n_copies > 1").selectExpr(
@@ -196,6 +217,7 @@ class _SetJoin:
         return lookup_join(self.members, headed, ["node"], "left", rows=size).selectExpr(
             "doc",
             "n_shingles",
+            "node",
             "coalesce(first, doc) AS first",
             "coalesce(component_size, 1) AS component_size",
         )

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -66,10 +67,14 @@ def awkward_corpus():
 
 
 @pytest.mark.parametrize(("threshold", "width"), [(0.75, 5), (0.4, 2)])
-def test_groups_match_brute_force(spark, threshold, width):
+def test_groups_and_link_counts_match_brute_force(spark, threshold, width):
     records = awkward_corpus()
-    found = jaccard.near_duplicate_groups(with_clashes(documents(spark, records)), threshold, width)
-    assert rows(found) == groups(records, threshold, width)
+    docs = with_clashes(documents(spark, records))
+    found = rows(jaccard.near_duplicate_groups(docs, threshold, width, count_links=True))
+    assert [row[:-1] for row in found] == groups(records, threshold, width)
+    degrees = Counter(end for pair in links(records, threshold, width) for end in pair)
+    expected = [(doc_id, degrees[index]) for index, (doc_id, _) in enumerate(records)]
+    assert in_order((row[0], row[-1]) for row in found) == in_order(expected)
 
 
 def test_groups_are_the_same_with_the_plans_for_huge_inputs(spark, as_if_huge, monkeypatch):

@@ -50,14 +50,18 @@ def salted_join(
     """Shuffle join that spreads each hot key of ``large`` over several tasks.
 
     The rows of ``other`` under a hot key are copied to each of its tasks; all other keys are
-    joined as usual. Rows are spread by their content, which keeps retries safe, so ``large``
-    should carry its id. ``how`` is one of inner, left, left_semi and left_anti, and
-    ``condition`` is SQL that a match must satisfy besides having equal keys.
+    joined as usual. A null key matches nothing, so its rows may go to any task. Rows are spread by
+    their content, which keeps retries safe, so ``large`` should carry its id. ``how`` is one of
+    inner, left, left_semi and left_anti, and ``condition`` is SQL that a match must satisfy besides
+    having equal keys.
     """
     keys = list(keys)
     hot = F.broadcast(_hot_keys(large, keys))
+    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
     spread = large.join(hot, keys, "left").selectExpr(
-        "* EXCEPT (_salts)", "if(_salts IS NULL, 0, pmod(hash(*), _salts)) AS _salt"
+        "* EXCEPT (_salts)",
+        f"CASE WHEN {keyless} THEN hash(*) WHEN _salts IS NULL THEN 0"
+        " ELSE pmod(hash(*), _salts) END AS _salt",
     )
     copied = other.join(hot, keys, "left").selectExpr(
         "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"

@@ -34,6 +34,14 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert max(loads) < sum(loads) / 2
 
 
+def test_null_keys_are_spread_over_tasks(spark, uncoalesced):
+    large = spark.range(3000).selectExpr("id", "nullif(id % 3, 0) AS key")
+    joined = joins.salted_join(large, spark.range(3).toDF("key"), ["key"], "left")
+    placed = rows(joined.select("key", F.spark_partition_id().alias("task")))
+    loads = np.bincount([task for key, task in placed if key is None])
+    assert loads.sum() == 1000 and loads.max() < 250
+
+
 def test_only_a_side_within_the_limit_is_broadcast(spark, monkeypatch, capsys):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
     for size, shuffled in ((10, False), (11, True)):

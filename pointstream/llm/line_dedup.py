@@ -1,25 +1,33 @@
 """Remove every line that is within a few word edits of an earlier line anywhere in the corpus.
 
-Near lines are found by a deletion-neighbourhood join. A line's variants are all the ways to put
+Short lines are matched by a deletion-neighbourhood join. A line's variants are all the ways to put
 ``max_edits`` holes into it, each either in place of a deleted word or between two words. Two lines
 are within that many insertions, deletions and substitutions exactly if they share a variant. All
 lines under one variant are thus near each other, and each needs comparing only with the earliest,
 so even a template with a billion fillings takes linear work.
 
-Two exact steps come first. Equal lines are collapsed. Then, since k edits leave one of k + 1
-separate stretches of a line untouched, a line that shares no stretch with another is set aside.
+Long lines may differ by more edits, and would have too many variants. But k edits leave one of any
+k + 1 separate blocks of words untouched, so a long line is compared with the earlier lines that
+hold one of its k + 1 rarest blocks.
+
+Two exact steps come first. Equal lines are collapsed. Then each line names a few stretches, one of
+which any near line names too, and a line that shares no stretch with another is set aside.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
+from xxhash import xxh3_64_intdigest
 
 from pointstream.arguments import require_at_least
-from pointstream.llm.arrays import scramble, word_hashes
+from pointstream.llm.arrays import scramble, text_slices, word_hashes
 from pointstream.llm.documents import doc_key, let, spaced_words, with_facts, with_fields
 from pointstream.plans.checkpoints import (
     materialize,
@@ -32,35 +40,70 @@ from pointstream.plans.ranking import with_positions
 
 MAX_EDITS = 1
 MIN_WORDS = 8
+WORDS_PER_EDIT = 20
 
-_VARIANTS_PER_BATCH = 500_000
+_KEYS_PER_BATCH = 500_000
 # Any odd number: it ties a word's hash to the word's place.
 _PLACE_STEP = np.uint64(0x9E3779B97F4A7C15)
+_LINE = "line_no int, high bigint, low bigint, stretches array<bigint>"
+
+
+@dataclass(frozen=True)
+class _Bound:
+    """How many edits two lines may be apart."""
+
+    max_edits: int
+    min_words: int
+    words_per_edit: int
+
+    @property
+    def long_from(self) -> int:
+        """The length from which a line can have a partner more than ``max_edits`` away."""
+        return (self.max_edits + 1) * (self.words_per_edit - 1)
+
+    @property
+    def short_below(self) -> int:
+        """The length from which all partners of a line are long."""
+        return self.long_from + self.max_edits
+
+    @property
+    def block_words(self) -> int:
+        """A width that cuts a long line into several blocks per edit, to choose rare ones from."""
+        return max(self.words_per_edit // 5, 1)
+
+    def holds(self, a: Sequence[str], b: Sequence[str]) -> bool:
+        return within_edits(a, b, max(self.max_edits, max(len(a), len(b)) // self.words_per_edit))
 
 
 def remove_repeated_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_words: int = MIN_WORDS
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_words: int = MIN_WORDS,
+    words_per_edit: int = WORDS_PER_EDIT,
 ) -> DataFrame:
     """Take the repeated lines out of ``text``, and add ``n_lines, n_exact, n_near``.
 
     Lines end at ``\\n`` and are compared as sequences of words, so spacing does not count. A line
-    goes if an earlier one has the same words (``n_exact``), or else if an earlier one is at most
-    ``max_edits`` word edits away and both have ``min_words`` words (``n_near``). The earlier line
-    need not stay itself. Earlier means by ``doc_id``, then within the text; different texts of one
-    id are ordered by their hash. ``n_lines`` counts the lines with a word before any went.
+    goes if an earlier one has the same words (``n_exact``), or else if an earlier one is near and
+    both have ``min_words`` words (``n_near``). Near lines differ by at most ``max_edits`` word
+    edits, or by one per ``words_per_edit`` words of the longer line if that is more. With
+    ``max_edits`` 0 only equal lines go. The earlier line need not stay itself. Earlier means by
+    ``doc_id``, then within the text; different texts of one id are ordered by their hash.
+    ``n_lines`` counts the lines with a word before any went.
 
     Blank lines always stay, so null and empty texts are unchanged. Repeated rows are one document
-    and get the same result. A line of n words has about (2n)^k / k! variants for k edits, so keep
-    ``max_edits`` at 1 if lines can be very long; every line is compared whole.
+    and get the same result. Every line is compared whole, however long it is.
     """
     require_at_least(0, max_edits=max_edits)
     require_at_least(max_edits + 1, min_words=min_words)
+    require_at_least(3, words_per_edit=words_per_edit)
+    bound = _Bound(max_edits, min_words, words_per_edit)
     texts = docs.select("doc_id", "text")
-    with scratch_table(_line_index(texts, max_edits, min_words), "lines") as lines:
+    with scratch_table(_line_index(texts, bound), "lines") as lines:
         marked = _with_first_places(lines)
         repeats = marked.where("place != first").selectExpr("place", "true AS exact")
         if max_edits:
-            near = _near_repeats(texts, marked.where("place = first"), max_edits)
+            near = _near_repeats(texts, marked.where("place = first"), bound)
             repeats = repeats.union(near.selectExpr("place", "false AS exact"))
         by_document, measured = materialize_measured(
             repeats.groupBy("place.doc").agg(
@@ -91,57 +134,90 @@ def _without_lines(lines: Column, found: Column) -> Column:
     )
 
 
-def _line_index(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+def _line_index(texts: DataFrame, bound: _Bound) -> DataFrame:
     """``place, high, low, stretches`` per line with a word; ``high, low`` is its 128-bit hash."""
+    schema = ArrayType(StructType.fromDDL(_LINE))
+    arrow_type = to_arrow_type(schema)
 
-    def describe(words: Column) -> Column:
-        spelled = F.concat_ws(" ", words)
-        halves = let(spelled, lambda text: F.array(F.xxhash64(text), F.xxhash64(F.lit(1), text)))
-        stretches = F.when(F.size(words) >= min_words, _stretches(words, max_edits, min_words))
-        line = F.struct(halves.alias("hash"), stretches.alias("stretches"))
-        return F.when(F.size(words) > 0, line)
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                raw = batch["text"][part].fill_null("").cast(pa.large_binary()).to_pylist()
+                lines = pa.array([list(_describe_lines(text, bound)) for text in raw], arrow_type)
+                yield pa.record_batch({"doc": batch["doc"][part], "lines": lines})
 
-    described = F.transform(F.split("text", "\n"), lambda line: let(spaced_words(line), describe))
+    keyed = texts.select(doc_key(), "text")
     return (
-        texts.select(doc_key(), "text")
-        .select("doc", F.posexplode(described).alias("line_no", "line"))
-        .where("line IS NOT NULL")
-        .selectExpr(
-            "struct(doc, line_no) AS place",
-            "line.hash[0] AS high",
-            "line.hash[1] AS low",
-            "line.stretches",
-        )
+        keyed.mapInArrow(describe, keyed.select("doc").schema.add("lines", schema))
+        .select("doc", F.inline("lines"))
+        .selectExpr("struct(doc, line_no) AS place", "high", "low", "stretches")
     )
 
 
-def _stretches(words: Column, max_edits: int, min_words: int) -> Column:
-    """Hashes of stretches of a line, one of which it shares with any line that is near it.
+def _describe_lines(text: bytes, bound: _Bound) -> Iterator[tuple]:
+    short_below, long_from = bound.short_below, bound.long_from
+    for line_no, line in enumerate(text.split(b"\n")):
+        if not (words := line.split()):
+            continue
+        stretches = set()
+        if bound.max_edits and len(words) >= bound.min_words:
+            if len(words) < short_below:
+                stretches.update(_short_stretches(words, bound.max_edits, bound.min_words))
+            if len(words) >= long_from:
+                stretches.update(long_stretches(words, bound.words_per_edit))
+        spelled = b" ".join(words)
+        yield line_no, _signed_hash(spelled, 0), _signed_hash(spelled, 1), list(stretches)
+
+
+def _signed_hash(spelled: bytes, seed: int) -> int:
+    return xxh3_64_intdigest(spelled, seed) - 2**63
+
+
+def _short_stretches(words: Sequence[bytes], max_edits: int, min_words: int) -> Iterator[int]:
+    """Hashes of stretches of a line, one of which it shares with any line within ``max_edits``.
 
     Both lines cut stretches of the width that suits the shorter one, rounded down to a power of
     two so that few widths come into question. The first stretch begins the line, the last one ends
     it, and those between are taken at every shift that edits can cause.
     """
-    n = F.size(words)
-
-    def of_width(width: Column) -> Column:
-        shifts = range(-max_edits, max_edits + 1)
+    n = len(words)
+    lengths = range(max(n - max_edits, min_words), n + 1)
+    for width in {1 << ((length // (max_edits + 1)).bit_length() - 1) for length in lengths}:
         inner = [
-            (part, F.greatest(part * width + shift, F.lit(0)))
+            (part, max(part * width + shift, 0))
             for part in range(1, max_edits)
-            for shift in shifts
+            for shift in range(-max_edits, max_edits + 1)
         ]
-        starts = [(0, F.lit(0)), *inner, (max_edits, n - width)]
-        return F.array(
-            *[F.xxhash64(F.lit(part), F.slice(words, start + 1, width)) for part, start in starts]
-        )
+        for part, start in [(0, 0), *inner, (max_edits, n - width)]:
+            yield _signed_hash(b" ".join(words[start : start + width]), part)
 
-    def width_for(length: Column) -> Column:
-        digits = F.length(F.bin(F.floor(length / (max_edits + 1))))
-        return F.pow(F.lit(2), digits - 1).cast("int")
 
-    lengths = F.sequence(F.greatest(n - max_edits, F.lit(min_words)), n)
-    return F.flatten(F.transform(F.array_distinct(F.transform(lengths, width_for)), of_width))
+def long_stretches(words: Sequence[bytes], words_per_edit: int) -> list[int]:
+    """Hashes of stretches of a long line, one of which it shares with any long line near it.
+
+    Stretches are taken in the order of their hashes until the allowed edits cannot touch them all.
+    Of two near lines, the one that stops at the lower hash thus has one that the other takes too.
+    """
+    width, edits = (words_per_edit - 1) // 2, len(words) // (words_per_edit - 1)
+    hashes = _window_hashes(words, width)
+    order, covered = hashes.argsort(), bytearray(len(words))
+    for taken, start in enumerate(order.tolist(), start=1):
+        if not (covered[start] or covered[start + width - 1]):
+            if not edits:
+                return hashes[order[:taken]].tolist()
+            covered[start : start + width] = b"\1" * width
+            edits -= 1
+    return hashes.tolist()
+
+
+def _window_hashes(words: Sequence[bytes], width: int) -> np.ndarray:
+    """The hash of every run of ``width`` words."""
+    return np.correlate(word_hashes(words), _place_weights(width)).view(np.int64)
+
+
+@cache
+def _place_weights(width: int) -> np.ndarray:
+    return scramble(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _with_first_places(lines: DataFrame) -> DataFrame:
@@ -156,33 +232,97 @@ def _with_first_places(lines: DataFrame) -> DataFrame:
     return marked.withColumn("first", F.coalesce("first", "place"))
 
 
-def _near_repeats(texts: DataFrame, originals: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(texts: DataFrame, originals: DataFrame, bound: _Bound) -> DataFrame:
     """The ``place`` of each of the distinct lines that has an earlier one near it."""
     suspects, _ = with_positions(_suspects(texts, originals), ["place"])
-    variants = suspects.select("pos", "line").mapInArrow(
-        partial(_variant_rows, holes=max_edits), "variant bigint, pos bigint"
-    )
+    n_words = F.size(F.split("line", " "))
+    short = suspects.where(n_words < bound.short_below)
+    long = suspects.where(n_words >= bound.long_from)
+    probes = materialize(_rarest_blocks(long, bound))
+    # The likeliest partners go first. That settles a crowd of near copies without pairing it up.
+    likely = _variant_pairs(short, bound.max_edits).union(_leading_pairs(probes))
+    settled = materialize(_confirmed(likely, suspects, bound))
+    unsettled = lookup_join(probes, settled.select("pos").distinct(), ["pos"], "left_anti")
+    rest = _confirmed(_block_pairs(long, unsettled, bound), suspects, bound)
+    return settled.union(rest).select("place")
+
+
+def _variant_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
+    """``earlier, pos``: each line with the earliest line under each of its variants."""
+    variants = _keyed(lines, partial(variant_hashes, holes=max_edits)).select("key", "pos")
     earliest = (
-        variants.groupBy("variant")
+        variants.groupBy("key")
         .agg(F.min("pos").alias("earlier"), F.max("pos").alias("latest"))
         .where("earlier < latest")
         .drop("latest")
     )
-    pairs = materialize(
-        lookup_join(variants, earliest, ["variant"], condition="earlier < pos")
-        .select("earlier", "pos")
-        .distinct()
+    pairs = lookup_join(variants, earliest, ["key"], condition="earlier < pos")
+    return pairs.select("earlier", "pos")
+
+
+def _blocks(lines: DataFrame, bound: _Bound, every_shift: bool = False) -> DataFrame:
+    """The separate blocks that each line is cut into, or all distinct ones that it holds."""
+    width = bound.block_words
+
+    def hashes_of(words: Sequence[bytes]) -> list[np.ndarray]:
+        hashes = _window_hashes(words, width)
+        return [np.unique(hashes) if every_shift else hashes[::width]]
+
+    return _keyed(lines, hashes_of)
+
+
+def _rarest_blocks(lines: DataFrame, bound: _Bound) -> DataFrame:
+    """Blocks of a line with their ``first`` holder; any earlier near line holds one of them.
+
+    These are the k + 1 rarest, less those that no earlier line holds. A partner can be longer by
+    as many words as it has edits, so k is the line's length divided by ``words_per_edit`` - 1.
+    """
+    shared = (
+        _blocks(lines, bound, every_shift=True)
+        .groupBy("key")
+        .agg(F.count("*").alias("holders"), F.min("pos").alias("first"))
+        .where("holders > 1")
     )
+    seen = salted_join(_blocks(lines, bound), shared, ["key"], condition="first < pos")
+    commonest_first = Window.partitionBy("pos").orderBy(F.desc("holders"), "key")
+    spare = f"n_words DIV {bound.block_words} - n_words DIV {bound.words_per_edit - 1} - 1"
+    ranked = seen.withColumn("rank", F.row_number().over(commonest_first))
+    return ranked.where(f"rank > {spare}").drop("holders", "rank").distinct()
+
+
+def _leading_pairs(probes: DataFrame) -> DataFrame:
+    """``earlier, pos``: the first line to hold each block, and the first as long to look for it."""
+    key = ["key", "n_words"]
+    leaders = probes.groupBy(*key).agg(F.min("pos").alias("earlier"))
+    led = lookup_join(probes, leaders, key, condition="earlier < pos")
+    return led.select("earlier", "pos").union(probes.select("first", "pos"))
+
+
+def _block_pairs(lines: DataFrame, probes: DataFrame, bound: _Bound) -> DataFrame:
+    """``earlier, pos``: all earlier lines that hold one of the blocks and could be near.
+
+    A substitution flips at most two bits of the parity. Any other edit flips one and changes the
+    length by one.
+    """
+    held = _blocks(lines, bound, every_shift=True).toDF("key", "earlier", "n_held", "parity_held")
+    edits = f"greatest({bound.max_edits}, greatest(n_words, n_held) DIV {bound.words_per_edit})"
+    fitting = f"bit_count(parity ^ parity_held) + abs(n_words - n_held) <= 2 * {edits}"
+    pairs = lookup_join(held, probes, ["key"], condition=f"earlier < pos AND {fitting}")
+    return pairs.select("earlier", "pos")
+
+
+def _confirmed(pairs: DataFrame, suspects: DataFrame, bound: _Bound) -> DataFrame:
+    """``pos, place`` of the later line of each pair that is near when compared whole."""
     earlier_lines = suspects.selectExpr("pos AS earlier", "line AS earlier_line")
-    compared = salted_join(pairs, earlier_lines, ["earlier"]).join(suspects.hint("merge"), "pos")
+    with_earlier = salted_join(materialize(pairs.distinct()), earlier_lines, ["earlier"])
+    compared = with_earlier.join(suspects.hint("merge"), "pos")
 
     @F.arrow_udf("boolean")
     def is_near(left: pa.Array, right: pa.Array) -> pa.Array:
         both = zip(left.to_pylist(), right.to_pylist())
-        near = [within_edits(a.split(" "), b.split(" "), max_edits) for a, b in both]
-        return pa.array(near, pa.bool_())
+        return pa.array([bound.holds(a.split(" "), b.split(" ")) for a, b in both], pa.bool_())
 
-    return compared.where(is_near("earlier_line", "line")).select("place")
+    return compared.where(is_near("earlier_line", "line")).select("pos", "place")
 
 
 def _suspects(texts: DataFrame, originals: DataFrame) -> DataFrame:
@@ -211,21 +351,36 @@ def _suspects(texts: DataFrame, originals: DataFrame) -> DataFrame:
     return lines.selectExpr("struct(doc, line_no) AS place", "line")
 
 
-def _variant_rows(batches: Iterator[pa.RecordBatch], holes: int) -> Iterator[pa.RecordBatch]:
+def _keyed(
+    lines: DataFrame, hashes_of: Callable[[Sequence[bytes]], Iterable[np.ndarray]]
+) -> DataFrame:
+    """``key, pos, n_words, parity`` for each hash that ``hashes_of`` gives a line's words.
+
+    Every word of the line flips one of the 64 bits of ``parity``, chosen by its hash.
+    """
+    schema = "key bigint, pos bigint, n_words bigint, parity bigint"
+    return lines.select("pos", "line").mapInArrow(partial(_key_rows, hashes_of=hashes_of), schema)
+
+
+def _key_rows(batches: Iterator[pa.RecordBatch], hashes_of: Callable) -> Iterator[pa.RecordBatch]:
     found, owners, size = [], [], 0
 
     def gathered() -> pa.RecordBatch:
-        positions = np.repeat(owners, list(map(len, found)))
-        return pa.record_batch({"variant": np.concatenate(found).view(np.int64), "pos": positions})
+        counts = list(map(len, found))
+        columns = [np.repeat(column, counts) for column in zip(*owners)]
+        keys = np.concatenate(found).view(np.int64)
+        return pa.record_batch([keys, *columns], ["key", "pos", "n_words", "parity"])
 
     for batch in batches:
         lines = batch["line"].cast(pa.binary()).to_pylist()
         for pos, line in zip(batch["pos"].to_pylist(), lines):
-            for hashes in variant_hashes(line.split(b" "), holes):
+            words = line.split(b" ")
+            parity = np.bitwise_xor.reduce(1 << (word_hashes(words).view(np.int64) & 63))
+            for hashes in hashes_of(words):
                 found.append(hashes)
-                owners.append(pos)
+                owners.append((pos, len(words), parity))
                 size += len(hashes)
-                if size >= _VARIANTS_PER_BATCH:
+                if size >= _KEYS_PER_BATCH:
                     yield gathered()
                     found, owners, size = [], [], 0
     if found:
@@ -264,11 +419,17 @@ def within_edits(a: Sequence[str], b: Sequence[str], edits: int) -> bool:
     """Whether at most ``edits`` insertions, deletions and substitutions turn ``a`` into ``b``."""
     if abs(len(a) - len(b)) > edits:
         return False
-    split = next((place for place, (x, y) in enumerate(zip(a, b)) if x != y), None)
-    return split is None or (
-        edits > 0
-        and any(
-            within_edits(a[split + skip_a :], b[split + skip_b :], edits - 1)
-            for skip_a, skip_b in ((1, 1), (1, 0), (0, 1))
-        )
-    )
+    # How many words of ``a`` the edits spent so far get through, by how far ``b`` is then ahead.
+    reached, goal = {0: -1}, len(b) - len(a)
+    for spent in range(edits + 1):
+        before, reached, left = reached, {}, edits - spent
+        for ahead in range(max(-spent, goal - left, -len(a)), min(spent, goal + left, len(b)) + 1):
+            substituted, deleted = before.get(ahead, -2) + 1, before.get(ahead + 1, -2) + 1
+            end = min(len(a), len(b) - ahead)
+            place = min(max(substituted, deleted, before.get(ahead - 1, -1)), end)
+            while place < end and a[place] == b[place + ahead]:
+                place += 1
+            reached[ahead] = place
+        if reached.get(goal) == len(a):
+            return True
+    return False

@@ -43,7 +43,7 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each text without the lines that are within one word of an earlier line of the corpus."""
+    """Each text without the lines that repeat an earlier one, up to one word edit in twenty."""
     cleaned = remove_repeated_lines(read_table(spark, sf_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_exact", "n_near", "text")
 

@@ -5,7 +5,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pointstream.llm.line_dedup import remove_repeated_lines, variant_hashes, within_edits
+from pointstream.llm.line_dedup import (
+    long_stretches,
+    remove_repeated_lines,
+    variant_hashes,
+    within_edits,
+)
 from tests.llm.support import documents, prose, spaced_words, with_clashes
 from tests.support import rows
 
@@ -22,14 +27,16 @@ def distance(a, b):
     return row[-1]
 
 
-def deduplicated(texts, max_edits, min_words):
+def deduplicated(texts, max_edits, min_words, words_per_edit=20):
     seen, results = [], []
     for doc_id, text in enumerate(texts):
         kept, fates = [], []
         for line in text.split("\n"):
             words = spaced_words(line)
             near = any(
-                min(len(words), len(other)) >= min_words and distance(words, other) <= max_edits
+                min(len(words), len(other)) >= min_words
+                and distance(words, other)
+                <= max(max_edits, max(len(words), len(other)) // words_per_edit)
                 for other in seen
             )
             fates += ["exact" if words in seen else "near" if near else "first"] * bool(words)
@@ -39,6 +46,14 @@ def deduplicated(texts, max_edits, min_words):
     return results
 
 
+def edited(words, edits, rng):
+    words = list(words)
+    for _ in range(edits):
+        place, (dropped, added) = rng.randrange(len(words)), rng.choice([(1, 1), (1, 0), (0, 1)])
+        words[place : place + dropped] = rng.choices("xyz", k=added)
+    return words
+
+
 @given(WORDS, WORDS, st.integers(1, 3))
 def test_lines_share_a_variant_exactly_if_they_are_near(a, b, edits):
     variants = [set(np.concatenate(list(variant_hashes(words, edits)))) for words in (a, b)]
@@ -63,6 +78,52 @@ def test_the_earliest_lines_stay_as_by_brute_force(spark, request, max_edits, si
     assert rows(found, *RESULT) == deduplicated(texts, max_edits, 4)
 
 
+@given(WORDS, WORDS)
+def test_any_number_of_edits_is_told_exactly(a, b):
+    assert all(within_edits(a, b, edits) == (distance(a, b) <= edits) for edits in range(10))
+
+
+def test_near_long_lines_share_a_stretch():
+    rng = random.Random(0)
+    for _ in range(2_000):
+        words = rng.choices(prose(rng.choice([1, 3, 50]), 0).split(), k=rng.randrange(40, 200))
+        lines = words, edited(words, len(words) // 20, rng)
+        a, b = (long_stretches([word.encode() for word in line], 20) for line in lines)
+        assert set(a) & set(b)
+
+
+def test_a_line_may_differ_by_one_edit_in_twenty_words(spark):
+    def changed(n_words, seed, places):
+        words = prose(n_words, seed).split()
+        return " ".join("x" if place in places else word for place, word in enumerate(words))
+
+    cases = [
+        (prose(100, 1), changed(100, 1, (0, 99)), 1),
+        (prose(100, 2), changed(100, 2, range(5, 100, 20)), 1),
+        (prose(100, 3), changed(100, 3, range(5, 100, 16)), 0),
+        (prose(39, 4), changed(39, 4, (9, 29)), 0),
+        (prose(38, 5), f"x {prose(38, 5)} x", 1),
+        (f"x {prose(38, 6)} x", prose(38, 6), 1),
+        (prose(37, 7), f"x {prose(37, 7)}", 1),
+        (prose(4_000, 8), changed(4_000, 8, range(0, 4_000, 20)), 1),
+        # The first line to hold the copy's blocks is not the one that is near it.
+        (f"{prose(60, 9)} {prose(30, 10)}\n{prose(60, 9)}", changed(60, 9, (5, 50)), 1),
+    ]
+    found = remove_repeated_lines(documents(spark, [f"{a}\n{b}" for a, b, _ in cases]))
+    assert rows(found, "doc_id", "n_near", "text") == [
+        (key, gone, a if gone else f"{a}\n{b}") for key, (a, b, gone) in enumerate(cases)
+    ]
+
+
+def test_long_lines_stay_as_by_brute_force(spark, either_size):
+    rng = random.Random(1)
+    sources = [prose(n_words, 1).split() for n_words in (36, 38, 40, 58, 61, 80)]
+    sources.append(["la", "di"] * 25)
+    texts = [" ".join(edited(rng.choice(sources), rng.randrange(5), rng)) for _ in range(90)]
+    found = remove_repeated_lines(documents(spark, texts), min_words=4)
+    assert rows(found, *RESULT) == deduplicated(texts, 1, 4)
+
+
 def test_odd_rows(spark):
     long = prose(30_000, 1)
     records = [(None, "shared\nown"), (1, None), (2, ""), (3, "shared"), (3, "shared")]

@@ -69,6 +69,7 @@ def test_each_stage_of_the_pipeline_takes_out_its_own_cases(spark, folder):
         (5, f"Two new words {body}"),
         (6, f"{prose(100, 4)} {ITEM}"),
         *[(7, prose(40, 5))] * 2,
+        (8, f"{prose(15, 7)} {body}"),
         (None, prose(20_000, 6)),
     ]
     docs, left = documents(spark, records), []
@@ -78,8 +79,8 @@ def test_each_stage_of_the_pipeline_takes_out_its_own_cases(spark, folder):
         assert docs.dtypes == documents(spark, []).dtypes
         left.append([key for (key,) in rows(docs, "doc_id")])
     assert left == [
-        [None, 0, 3, 4, 5, 6, 7, 7],
-        [None, 0, 4, 5, 6, 7, 7],
+        [None, 0, 3, 4, 5, 6, 7, 7, 8],
+        [None, 0, 4, 6, 7, 7, 8],
         [None, 0, 4, 6, 7],
         [None, 0, 4, 7],
     ]

@@ -39,7 +39,8 @@ from pointstream.plans.joins import lookup_join, salted_join
 from pointstream.plans.ranking import with_positions
 
 MAX_EDITS = 1
-MIN_WORDS = 8
+# Shorter lines that are one word apart are mostly unrelated.
+MIN_WORDS = 5
 WORDS_PER_EDIT = 20
 
 _KEYS_PER_BATCH = 500_000

@@ -147,5 +147,13 @@ def test_one_filling_of_a_template_stays(spark):
     assert rows(found.where("n_near = 0"), "doc_id", "text") == [(0, texts[0])]
 
 
+def test_short_templates_are_matched_but_not_lines_of_a_few_words(spark):
+    templates = ["Posted by {} on Monday", "Send {} a private message now", "{} is on page 3 of 9"]
+    texts = [template.format(name) for name in ("user1", "user2") for template in templates]
+    texts += ["Thank you", "See you"]
+    found = remove_repeated_lines(documents(spark, texts))
+    assert rows(found.where("n_near = 1"), "doc_id") == [(3,), (4,), (5,)]
+
+
 def test_no_rows(spark):
     assert rows(remove_repeated_lines(documents(spark, []))) == []

@@ -49,9 +49,11 @@ class Policy:
     """What to protect, and how strictly.
 
     Protected are all that `find_personal_data` finds, and the phrases in ``protected``. A term
-    discloses an entity if it gives away at least ``max_disclosure`` of its information and stands
-    within ``window`` words of it in ``min_support`` different texts. ``broader`` maps a lower-case
-    term to a more general one; any other term generalises to its first ``stem`` characters.
+    discloses an entity if it stands within ``window`` words of it and gives away at least
+    ``max_disclosure`` of its information. Every such pair is scored. A pair seen in s texts,
+    fewer than ``min_support``, may have met by chance, so its p(c | t) is scaled by the add-half
+    estimate (s + 1/2) / (s + 1). ``broader`` maps a lower-case term to a more general one; any
+    other term generalises to its first ``stem`` characters.
     """
 
     protected: tuple[str, ...] = ()
@@ -144,29 +146,29 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataF
         .agg(F.count("*").alias("n"), F.count_distinct("doc.text_hash").alias("support"))
     )
     totals = [F.sum(name).alias(name) for name in ("n", "support")]
-    supported = F.col("support") >= policy.min_support
-    recurring = contexts.groupBy("entity").agg(*totals).where(supported)
-    pairs, n_pairs = materialize_counted(
-        lookup_join(contexts, recurring.selectExpr("entity", "n AS n_entity"), ["entity"])
+    entities = contexts.groupBy("entity").agg(F.sum("n").alias("n_entity"))
+    pairs = materialize(
+        lookup_join(contexts, entities, ["entity"])
         .withColumn("term", F.explode("context"))
         .groupBy("entity", "n_entity", "term")
         .agg(*totals)
-        .where(supported)
     )
     partial_counts = texts.select("text").mapInArrow(
         lambda batches: _count_terms(batches, policy), "term string, n bigint"
     )
     # Each task has counted its own terms, so no term is frequent among these rows.
-    wanted = pairs.select("term").distinct()
+    wanted, n_wanted = materialize_counted(pairs.select("term").distinct())
     frequencies = (
         partial_counts.join(
-            wanted.hint("broadcast" if can_broadcast(n_pairs) else "merge"), "term", "left_semi"
+            wanted.hint("broadcast" if can_broadcast(n_wanted) else "merge"), "term", "left_semi"
         )
         .groupBy("term")
         .agg(F.sum("n").alias("n_term"))
     )
     information = F.log2(F.lit(texts.count()) / F.col("n_entity"))
-    pmi = information + F.log2(F.col("n") / F.col("n_term"))
+    support = F.col("support")
+    trust = F.when(support < policy.min_support, (support + 0.5) / (support + 1)).otherwise(1)
+    pmi = information + F.log2(trust * F.col("n") / F.col("n_term"))
     return (
         lookup_join(pairs, frequencies, ["term"])
         .select(

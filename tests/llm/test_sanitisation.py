@@ -67,11 +67,21 @@ def test_disclosure_is_the_share_of_information_given_away(spark):
     found = disclosing_terms(documents(spark, texts), Policy(max_disclosure=0.5))
     information = math.log2(len(texts) / 3)
     share_of_of = (information + math.log2(3 / 4)) / information
+    seen_once = dict.fromkeys(("b", "b*", "c", "c*"), 1 + math.log2(1.5 / 2) / information)
     assert dict(rows(found, "term", "disclosure")) == pytest.approx(
         {"zyxwell": 1, "zyx*": 1, "springfield": 1, "of": share_of_of, "of*": share_of_of}
+        | seen_once
     )
 
 
+def test_a_name_beside_an_address_in_one_or_two_texts_is_hidden(spark):
+    texts = ["Ask Quillby at q@example.org", *(f"Ask Zyxwell{n} at z@example.org" for n in ",;")]
+    texts += [f"Ask at desk {n}" for n in range(400)]
+    found = dict(rows(sanitise(documents(spark, texts)), "doc_id", "sanitised"))
+    hidden = [f"Ask [REDACTED]{n} at [EMAIL]" for n in ("", ",", ";")]
+    assert [found[key] for key in range(len(texts))] == [*hidden, *texts[3:]]
+
+
 def test_named_entities_a_taxonomy_and_a_disclosure_at_the_threshold(spark):
     texts = [f"Jo  Doe{n} takes insulin" for n in ",;:"] + ["Aspirin takes time"] * 20
     policy = Policy(("jo doe",), {"insulin": "drug", "aspirin": "drug"}, max_disclosure=1)

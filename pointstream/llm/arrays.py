@@ -16,13 +16,20 @@ PLAIN_BYTES = bytes(
 ).lower()
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts that hold about ``SLICE_BYTES`` each."""
+def text_slices(texts: pa.Array, n_bytes: int | None = None) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts of about ``n_bytes``, or ``SLICE_BYTES``, each."""
+    n_bytes = n_bytes or SLICE_BYTES
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1).tolist(), len(texts)]
+    cuts = [0, *(np.flatnonzero(np.diff(ends // n_bytes)) + 1).tolist(), len(texts)]
     return (slice(start, end) for start, end in zip(cuts, cuts[1:]) if start < end)
 
 
+def strings(texts: pa.Array) -> Iterator[str]:
+    """One text at a time. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    raw = texts.fill_null("").cast(pa.large_binary())
+    return (text.as_py().decode(errors="replace") for text in raw)
+
+
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 

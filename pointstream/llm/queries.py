@@ -13,6 +13,7 @@ from pointstream.llm.quality import clean_documents
 from pointstream.llm.sanitisation import sanitise
 from pointstream.llm.tables import read_table
 from pointstream.llm.tokens import Tokenizer
+from pointstream.llm.toxicity import fit_toxicity_model, score_toxicity
 from pointstream.llm.url_model import fit_url_model
 from pointstream.llm.urls import UrlRule, filter_urls, seed_labels
 
@@ -123,3 +124,18 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of exact and near copies, at a Jaccard similarity of 0.75."""
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity and offending sentences. A third of the labels is held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.expr("crc32(string(doc_id)) % 3 <=> 1")
+    model = fit_toxicity_model(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        F.col("flagged").cast("int").alias("predicted"),
+        "n_sentences",
+        F.expr("array_join(transform(offending, s -> concat(s.start, ':', s.end)), ',') offending"),
+    )

@@ -106,9 +106,9 @@ def find_runs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _branching_squares(index: SuffixArray) -> tuple[np.ndarray, np.ndarray]:
     """The ``end, period`` of every square that the next symbol does not continue."""
     first, start, end = index.child_intervals()
-    child_is_smaller = end - start <= start - first
-    small_from, small_size = np.where(child_is_smaller, [start, end - start], [first, start - first])
-    large_from, large_to = np.where(child_is_smaller, [first, start], [start, end])
+    is_smaller = end - start <= start - first
+    small_from, small_size = np.where(is_smaller, [start, end - start], [first, start - first])
+    large_from, large_to = np.where(is_smaller, [first, start], [start, end])
 
     squares = [np.empty((2, 0), np.int64)]
     for child, offset in _members(small_size):

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The actions' results, in order. A failure is raised only once all of them have ended."""
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(len(actions)) as pool:
         targets = [inheritable_thread_target(spark)(action) for action in actions]
         running = [pool.submit(copy_context().run, target) for target in targets]

@@ -2,27 +2,27 @@
 
 Every measure is a sum, so a change is the new row added and the old row subtracted. A batch is
 reduced to one row per group inside its tasks, and a commit stores only those rows: it costs the
-size of the batch, however large the corpus or its history is.
+size of the batch, however large the corpus or its history is. Each batch is a Parquet partition
+named after its id, so any reader can add them up.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointstream.filesystem import Files
 from pointstream.llm.tokens import Tokenizer
-from pointstream.plans.checkpoints import scratch_table
 from pointstream.plans.small_frames import small_frame
-from pointstream.sources.store import Table, TableStore
+from pointstream.sinks.folders import draft_of
 
 GROUP = ("source", "lang", "tokenizer")
 MEASURES = ("n_docs", "n_tokens", "n_bytes")
 
-_TOTALS = Table(
-    "totals",
-    "source string, lang string, tokenizer string, n_docs bigint, n_tokens bigint, n_bytes bigint",
-    keys=GROUP,
-    totals=dict.fromkeys(MEASURES, "sum"),
+_SUMS = (
+    "source string, lang string, tokenizer string, n_docs bigint, n_tokens bigint, n_bytes bigint,"
+    " checksum decimal(38, 0), batch_id string"
 )
-_BATCHES = Table("batches", "batch_id string, checksum string")
 
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -64,33 +64,30 @@ class TokenLedger:
     """The totals stored in ``folder``. One writer at a time; make it again to resume."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.store = TableStore(spark, folder)
+        self.spark, self._files = spark, Files(spark, folder)
 
     def commit(self, deltas: DataFrame, batch_id: str | int) -> bool:
         """Apply a batch of deltas exactly once, and say whether this call applied it.
 
-        Batches commute, so they may come in any order. The totals and the batch's id become
-        visible together, so a commit that was cut short can simply be repeated. Repeating an id
-        with other rows is an error. An empty batch only records its id. The method fits
+        Batches commute, so they may come in any order. A batch's partition appears whole or not
+        at all, so a commit that was cut short can simply be repeated. Repeating an id with other
+        rows is an error. An empty batch only records its id. The method fits
         ``writeStream.foreachBatch``.
         """
-        batch_id = str(batch_id)
+        partition = f"batch={hashlib.sha256(str(batch_id).encode()).hexdigest()[:32]}"
         row_hash = F.xxhash64(F.to_json(F.struct("doc_id", *GROUP, *MEASURES)))
-        reduced = deltas.groupBy(*GROUP).agg(
+        sums = deltas.groupBy(*[F.col(name).cast("string") for name in GROUP]).agg(
             *[F.sum(name).alias(name) for name in MEASURES],
             F.sum(row_hash.cast("decimal(38, 0)")).alias("checksum"),
         )
-        with scratch_table(reduced, "token-deltas") as sums:
-            checksum = str(sums.agg(F.sum("checksum")).first()[0] or 0)
-            known = self.store.read(_BATCHES).where(F.col("batch_id") == batch_id).first()
-            if known and known["checksum"] != checksum:
+        if self._files.exists(partition):
+            stored, given = (own.agg(F.sum("checksum")) for own in (self._read(partition), sums))
+            if stored.first() != given.first():
                 raise ValueError(f"batch {batch_id} was already committed with other rows")
-            if not known:
-                receipt = small_frame(self.store.spark, [(batch_id, checksum)], _BATCHES.schema)
-                with self.store.transaction():
-                    self.store.append(_TOTALS, sums.drop("checksum"))
-                    self.store.append(_BATCHES, receipt)
-        return not known
+            return False
+        with draft_of(self._files, partition) as draft:
+            sums.withColumn("batch_id", F.lit(str(batch_id))).write.parquet(draft)
+        return True
 
     def totals(self) -> DataFrame:
         """``source, lang, tokenizer, n_docs, n_tokens, n_bytes``.
@@ -98,7 +95,9 @@ class TokenLedger:
         Null is a source or language like any other. A group whose rows were all taken back is left
         out, and one whose deletes came before their inserts is negative until those arrive.
         """
-        return self.store.read(_TOTALS).where(" OR ".join(f"{name} != 0" for name in MEASURES))
+        batches = self._read("batch=*").groupBy(*GROUP)
+        totals = batches.agg(*[F.sum(name).alias(name) for name in MEASURES])
+        return totals.where(" OR ".join(f"{name} != 0" for name in MEASURES))
 
     def rollup(self) -> DataFrame:
         """The totals with their subtotals for each tokenizer, told apart by ``level``.
@@ -110,3 +109,8 @@ class TokenLedger:
         level = names[2 * F.grouping("source") + F.grouping("lang")].alias("level")
         sums = [F.sum(name).alias(name) for name in MEASURES]
         return self.totals().groupingSets(sets, *GROUP).agg(level, *sums)
+
+    def _read(self, partitions: str) -> DataFrame:
+        if not self._files.matches(partitions):
+            return small_frame(self.spark, [], _SUMS)
+        return self.spark.read.schema(_SUMS).parquet(f"{self._files.root}/{partitions}")

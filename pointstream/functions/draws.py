@@ -1,10 +1,62 @@
-"""Random draws that are a function of the row, so retries and repartitioning cannot change them."""
+"""Random draws that are a function of the row, so retries and repartitioning cannot change them.
+
+A draw is the top 53 bits of a chain of XXH64 hashes: from the seed 42, over the draw's own seed,
+its purpose and its keys. Any system can repeat it, so a sample can be audited without Spark.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The five primes of the XXH64 specification, and the seed with which Spark starts a chain.
+XXH64_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
+_CHAIN_SEED = 42
+
 
 def uniform(seed: int, purpose: str, *keys: str) -> Column:
     """A draw from [0, 1) for each value of ``keys``, independent between seeds and purposes."""
     bits = f"xxhash64({int(seed)}L, '{purpose}', {', '.join(keys)})"
     return F.expr(f"shiftrightunsigned({bits}, 11) / {2**53}D")
+
+
+def plain_uniform(seed: int, purpose: str, *keys: int) -> float:
+    """The draw that `uniform` makes for one row of bigint ``keys``, in plain Python."""
+    return (draw_bits(seed, purpose, *keys) >> 11) / 2**53
+
+
+def draw_bits(seed: int, purpose: str, *keys: int) -> int:
+    """The hash chain up to the last of ``keys``. Integers enter it as eight little-endian bytes."""
+    first, *rest = (int(value).to_bytes(8, "little", signed=True) for value in (seed, *keys))
+    bits = _CHAIN_SEED
+    for data in (first, purpose.encode(), *rest):
+        bits = _short_xxh64(data, bits)
+    return bits
+
+
+def _short_xxh64(data: bytes, seed: int) -> int:
+    if len(data) >= 32:
+        raise ValueError(f"a purpose must be shorter than 32 bytes, got {data!r}")
+    p1, p2, p3, p4, p5 = XXH64_PRIMES
+
+    def rotated(value: int, by: int) -> int:
+        return sum(divmod(value % 2**64 << by, 2**64))
+
+    bits = seed + p5 + len(data)
+    while data:
+        size = 8 if len(data) >= 8 else 4 if len(data) >= 4 else 1
+        lane, data = int.from_bytes(data[:size], "little"), data[size:]
+        if size == 8:
+            bits = rotated(bits ^ rotated(lane * p2, 31) * p1, 27) * p1 + p4
+        elif size == 4:
+            bits = rotated(bits ^ lane * p1, 23) * p2 + p3
+        else:
+            bits = rotated(bits ^ lane * p5, 11) * p1
+    for shift, factor in ((33, p2), (29, p3), (32, 1)):
+        bits %= 2**64
+        bits = (bits ^ bits >> shift) * factor
+    return bits

@@ -3,6 +3,8 @@
 Each takes relations by name or in parentheses. Column ``g`` tells separate problems apart.
 """
 
+from pointstream.functions.draws import XXH64_PRIMES, draw_bits
+
 # Parquet statistics ignore NaN, so a range test alone may be optimized away.
 USABLE = "isfinite(x + y) AND abs(x) <= 1e9 AND abs(y) <= 1e9"
 POINTS = f"(SELECT 0 AS g, point_id, x, y FROM plane_points WHERE {USABLE})"
@@ -38,6 +40,53 @@ STREAM_ITEMS = f"""(
     FROM (SELECT DISTINCT * FROM {RECEIVED_ITEMS}))"""
 
 
+def with_draw(rows: str, seed: int, purpose: str, key: str) -> str:
+    """The rows with the ``draw`` for their bigint ``key``: XXH64's last link, step by step."""
+    p1, p2, p3, p4, p5 = XXH64_PRIMES
+
+    def wide(value: int) -> str:
+        return f"{value % 2**64}::UHUGEINT"
+
+    def rotated(by: int) -> str:
+        return f"(draw << {wide(by)}) | (draw >> {wide(64 - by)})"
+
+    def folded(by: int) -> str:
+        return f"xor(draw, draw >> {wide(by)})"
+
+    steps = (
+        f"draw * {wide(p2)}",
+        rotated(31),
+        f"xor(draw * {wide(p1)}, {wide(draw_bits(seed, purpose) + p5 + 8)})",
+        rotated(27),
+        f"draw * {wide(p1)} + {wide(p4)}",
+        f"{folded(33)} * {wide(p2)}",
+        f"{folded(29)} * {wide(p3)}",
+        f"{folded(32)} >> {wide(11)}",
+    )
+    rows = f"(SELECT *, ({key}::HUGEINT & {2**64 - 1})::UHUGEINT AS draw FROM {rows})"
+    for step in steps:
+        rows = f"(SELECT * REPLACE (({step}) & {wide(-1)} AS draw) FROM {rows})"
+    return f"(SELECT * REPLACE (draw::BIGINT / {2**53}::DOUBLE AS draw) FROM {rows})"
+
+
+def sticky_table(items: str, seed: int, rate: float) -> str:
+    """``item, admitted_seq, est_cnt`` of ``seq, item`` rows, of which ``rate`` are lucky."""
+    return f"""(
+        SELECT item, admitted_seq, count(*) AS est_cnt
+        FROM (SELECT *, min(seq) FILTER (lucky) OVER (PARTITION BY item) AS admitted_seq
+              FROM (SELECT *, draw < '{rate!r}'::DOUBLE / count(*) OVER () AS lucky
+                    FROM {with_draw(items, seed, "sticky", "seq")}))
+        WHERE seq >= admitted_seq GROUP BY ALL)"""
+
+
+def reservoir_slots(log: str, seed: int, m: int) -> str:
+    """The rows of a log that were the last to draw one of ``m`` slots by their ``pos``."""
+    return f"""(
+        SELECT *, if(pos <= {m}, pos - 1, floor(draw * pos)) AS slot
+        FROM {with_draw(log, seed, "slot", "pos")}
+        WHERE slot < {m} QUALIFY pos = max(pos) OVER (PARTITION BY slot))"""
+
+
 def sites(layout: str) -> str:
     return f"(SELECT 0 AS g, * FROM center_sites WHERE layout = '{layout}' AND {USABLE})"
 

@@ -1,6 +1,10 @@
-"""The results of the exact frequency analyses in DuckDB SQL."""
+"""The results of the frequency analyses in DuckDB SQL. The samplers make the very same draws."""
 
+from pointstream.queries import definitions_sql as sql
 from pointstream.queries.definitions_sql import ITEMS
+from pointstream.queries.items import GOAL, SEED
+
+_PRIORITIES = sql.with_draw(ITEMS, SEED, "reservoir", "seq")
 
 ITEM_COUNTS = f"""
     SELECT item, count(*) AS cnt, count(*) / sum(count(*)) OVER () AS share
@@ -46,3 +50,26 @@ FREQUENT_ITEM_CHANGES = f"""
     SELECT sent_date, item, movement, cnt, previous_cnt
     FROM compared JOIN (SELECT DISTINCT day_no, sent_date FROM daily) USING (day_no)
     WHERE day_no > 1"""
+
+RESERVOIR_SAMPLE = f"SELECT seq, item FROM {_PRIORITIES} ORDER BY draw, seq LIMIT 1000"
+
+RESERVOIR_FREQUENT_ITEMS = f"""
+    SELECT item, count(*) AS n_sampled, cnt, share > 2e-3 AS is_true_frequent
+    FROM (SELECT item FROM {_PRIORITIES} ORDER BY draw, seq LIMIT 500)
+    JOIN ({ITEM_COUNTS}) USING (item) GROUP BY ALL"""
+
+MERGE_CHANNEL_RESERVOIRS = f"""
+    SELECT seq, channel_id, item, count(*) OVER (PARTITION BY channel_id) AS channel_length,
+           row_number() OVER (ORDER BY draw, seq) <= 2000 AS in_merged
+    FROM {_PRIORITIES}
+    QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY draw, seq) <= 2000"""
+
+STICKY_COUNTS = f"FROM {sql.sticky_table(ITEMS, SEED, GOAL.rate)}"
+
+STICKY_FREQUENT_ITEMS = f"""
+    SELECT item, est_cnt FROM ({STICKY_COUNTS})
+    WHERE est_cnt >= (2e-2 - 1e-2) * (SELECT count(*) FROM {ITEMS})"""
+
+LABEL_ESTIMATES = f"""
+    SELECT item, item IN (SELECT item FROM ({TRUE_FREQUENT_ITEMS})) AS is_true_frequent
+    FROM ({STICKY_FREQUENT_ITEMS})"""

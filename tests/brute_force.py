@@ -6,6 +6,8 @@ from fractions import Fraction
 
 import numpy as np
 
+from pointstream.functions.draws import plain_uniform
+
 
 def odd_points(seed=0):
     """A few hundred points with copies, ties, exact distances, extremes and awkward ids."""
@@ -112,3 +114,22 @@ def radius(points, centers, ignored=0):
 def separation(centers):
     distances = squared_distances(centers)
     return math.sqrt(distances[np.triu_indices(len(centers), 1)].min())
+
+
+def reservoir(occurrences, m, seed):
+    """Algorithm R, one occurrence after the other."""
+    sample = list(occurrences[:m])
+    for pos, occurrence in enumerate(occurrences[m:], start=m + 1):
+        if (slot := math.floor(plain_uniform(seed, "slot", pos) * pos)) < m:
+            sample[slot] = occurrence
+    return sorted(sample)
+
+
+def sticky_table(occurrences, p, seed):
+    """Sorted rows of ``item, admitted_seq, est_cnt``, from ``(seq, item)`` in arrival order."""
+    admitted, counts = {}, Counter()
+    for seq, item in occurrences:
+        if plain_uniform(seed, "sticky", seq) < p:
+            admitted.setdefault(item, seq)
+        counts[item] += item in admitted
+    return sorted((item, seq, counts[item]) for item, seq in admitted.items())

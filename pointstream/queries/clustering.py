@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointstream.jobs import cluster_labels, kcenter_model
+from pointstream.jobs import center_layout, cluster_labels, kcenter_model
 from pointstream.operators import covering, kcenter, kmeans, layouts, nearest, point_sets, robust
 from pointstream.operators import kcenter_outliers as combined
 from pointstream.operators.silhouette import cluster_silhouettes
@@ -137,3 +137,9 @@ def extend_center_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where to add sites to the regional layout, and how far each shrinks the radius."""
     centers = read_centers(spark, sf_dir, "regional")
     return layouts.extend_center_layout(read_points(spark, sf_dir), centers, FEWER_K)
+
+
+def relocate_centers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each current site covers its points with the smallest radius, and what it gains."""
+    points, centers = read_points(spark, sf_dir), read_centers(spark, sf_dir, "current")
+    return center_layout.save_relocated_layout(points, centers, work_folder(spark, "layout"))

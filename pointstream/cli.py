@@ -5,10 +5,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pointstream.functions.geometry import in_plane
 from pointstream.jobs import frequent_items_report, kcenter_report, outlier_report, point_files
+from pointstream.jobs.center_layout import save_relocated_layout
+from pointstream.jobs.progress_log import log_stream_progress
 from pointstream.operators.outliers import count_points
 from pointstream.plans.batches import NARROW_ROW_SETTINGS
 from pointstream.plans.small_frames import small_frame
+from pointstream.sources.point_files import read_points_csv
+from pointstream.sources.tables import read_table_stream
 
 # Every command stores its whole result. This only limits what it prints.
 _ROWS_SHOWN = 1_000
@@ -45,6 +50,16 @@ def _frequent_socket(spark: SparkSession, **arguments) -> DataFrame:
     return report.orderBy("method", "item")
 
 
+def _progress(spark: SparkSession, path: str, **arguments) -> DataFrame:
+    lines = read_table_stream(spark, path, "item_lines")
+    return log_stream_progress(lines, **arguments).orderBy("batch_time", ascending=False)
+
+
+def _relocate(spark: SparkSession, path: str, layout: str, out: str, strict: bool) -> DataFrame:
+    points, centers = read_points_csv(spark, path, strict), spark.read.parquet(layout)
+    return save_relocated_layout(points, centers.where(in_plane()), out).orderBy("center_id")
+
+
 def _validate(spark: SparkSession, **arguments) -> DataFrame:
     return point_files.validate_point_files(spark, **arguments).orderBy("passes", "file_name")
 
@@ -60,6 +75,7 @@ def _split(spark: SparkSession, **arguments) -> DataFrame:
 
 _ARGUMENTS = {
     "path": {"help": "input file, glob or folder"},
+    "layout": {"help": "Parquet table of center_id, x, y"},
     "host": {"help": "host that sends one integer per line"},
     "port": {"type": int},
     "d": {"type": float, "help": "neighbor distance"},
@@ -108,6 +124,18 @@ _COMMANDS = (
         "find the frequent items among the first n from a text socket",
         "host port n phi epsilon delta --out --strict --seed --timeout",
     ),
+    (
+        "progress",
+        _progress,
+        "log the intake and frequent items of a folder of captured lines, batch by batch",
+        "path phi --out",
+    ),
+    (
+        "relocate",
+        _relocate,
+        "move given centers to where they cover their points with the smallest radius",
+        "path layout --out --strict",
+    ),
     ("validate", _validate, "tell which point files a strict read would fail on", "path --out"),
     ("load", _load, "load new point files into a typed table", "path --out --strict"),
     ("split", _split, "write outliers and inliers to two CSV folders", "path d m --out --strict"),

@@ -1,7 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-import re
-import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -31,23 +30,10 @@ class Files:
         """Whether anything matches a glob pattern."""
         return len(self._system.globStatus(self._path(pattern)) or ()) > 0
 
-    def names_in(self, folder: str) -> list[str]:
-        found = self._system.listStatus(self._path(folder))
-        return [f"{folder}/{status.getPath().getName()}" for status in found]
-
-    def last_name(self, folder: str, pattern: str) -> str | None:
-        """The name that sorts last among those in a folder that match a glob pattern."""
-        if not self.exists(folder):
-            return None
-        literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", f"{self.root}/{folder}")
-        found = self._system.globStatus(self._to_path(f"{literal}/{pattern}"))
-        return found[len(found) - 1].getPath().getName() if len(found) else None
-
-    def date_in_name_order(self) -> None:
-        """Give the root's files rising modification times, so that a stream takes them by name."""
-        names = sorted(self.names_in("."))
-        for millis, name in enumerate(names, start=time.time_ns() // 10**6 - len(names)):
-            self._system.setTimes(self._path(name), millis, -1)
+    def partition_numbers(self, column: str) -> list[int]:
+        """The values of the root's ``<column>=<integer>`` folders, ascending."""
+        found = self._system.globStatus(self._path(f"{column}=*")) or ()
+        return sorted(int(status.getPath().getName().partition("=")[2]) for status in found)
 
     def make_folder(self, name: str) -> None:
         self._system.mkdirs(self._path(name))
@@ -68,8 +54,11 @@ class Files:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        stream = self._system.create(self._path(name), False)
+        """Make a new file that appears whole or not at all."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.move(draft, name)

@@ -3,24 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pointstream.operators import reservoir
-from pointstream.sources.store import Table, TableStore
+from pointstream.sinks.folders import conformed, read_result, save_results
 
-SAMPLES = Table(
-    "samples", "seq bigint, channel_id bigint, item bigint, channel_length bigint, priority double"
+SAMPLES = (
+    "seq bigint, channel_id bigint, item bigint, channel_length bigint, priority double, m bigint"
 )
 
 
 def save_samples(items: DataFrame, folder: str, m: int, seed: int) -> DataFrame:
     """Store a uniform sample of ``m`` occurrences and the length of each channel."""
-    store = TableStore(items.sparkSession, folder)
-    with store.transaction():
-        store.facts["m"] = m
-        return store.replace(SAMPLES, reservoir.channel_reservoirs(items, m, seed))
+    samples = reservoir.channel_reservoirs(items, m, seed).selectExpr("*", f"{m} AS m")
+    return save_results(folder, sample=conformed(samples, SAMPLES))
 
 
 def merge_samples(spark: SparkSession, folder: str) -> DataFrame:
     """The stored samples, with ``in_merged`` on a uniform sample of all channels together."""
-    store = TableStore(spark, folder)
-    if not store.folders(SAMPLES.name):
-        raise FileNotFoundError(f"no channel samples have been saved in {folder}")
-    return reservoir.merge_reservoirs(store.read(SAMPLES), store.facts["m"])
+    samples = read_result(spark, folder, "sample", SAMPLES)
+    (m,) = samples.select("m").first() or (0,)
+    return reservoir.merge_reservoirs(samples.drop("m"), m)

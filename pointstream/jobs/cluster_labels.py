@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 
 from pointstream.operators.density_clusters import density_clusters
 from pointstream.plans.checkpoints import temporary_checkpoints
-from pointstream.sources.store import Table, TableStore
+from pointstream.sinks.folders import conformed, save_results
 
-LABELS = Table("labels", "point_id bigint, role string, cluster_id bigint, cluster_size bigint")
+LABELS = "point_id bigint, role string, cluster_id bigint, cluster_size bigint"
 
 
 def save_density_clusters(points: DataFrame, out: str, d: float, m: int) -> DataFrame:
-    """Write every point's role and cluster to ``out``, and return them as stored."""
-    store = TableStore(points.sparkSession, out)
-    with temporary_checkpoints(store.spark), store.transaction():
-        return store.replace(LABELS, density_clusters(points, d, m))
+    """Write every point's role and cluster to ``<out>/labels``, and return them as stored."""
+    with temporary_checkpoints(points.sparkSession):
+        return save_results(out, labels=conformed(density_clusters(points, d, m), LABELS))

@@ -1,24 +1,22 @@
 """The frequent-items job: exact counting, reservoir and sticky sampling on the first n items."""
 
-import uuid
-from dataclasses import asdict
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pointstream.arguments import require_at_least
-from pointstream.operators import evaluation, frequent, reservoir, sticky
+from pointstream.filesystem import Files
+from pointstream.operators.evaluation import compare_methods
 from pointstream.operators.sticky import StickyGoal
-from pointstream.plans.concurrency import side_by_side
-from pointstream.sources.store import Table
+from pointstream.sinks.folders import read_result, save_results
 from pointstream.sources.text_streams import read_item_stream
-from pointstream.streaming.intake import ItemIntake
-from pointstream.streaming.items import SAMPLE, STICKY
-
-HISTOGRAM = Table("histogram", "item bigint, cnt bigint", keys=("item",), totals={"cnt": "sum"})
-REPORT = Table(
-    "report",
-    "method string, item bigint, is_true_frequent boolean, "
-    "structure_size bigint, n_reported bigint",
+from pointstream.streaming.chains import Chain
+from pointstream.streaming.intake import ItemLanding
+from pointstream.streaming.items import RunningCounts
+from pointstream.streaming.samplers import Reservoir, RunningStickyTable
+
+REPORT = (
+    "method string, item bigint, is_true_frequent boolean, structure_size bigint, n_reported bigint"
 )
 
 # A batch of files is sized for the items wanted, at this many bytes a line, within these limits.
@@ -26,10 +24,12 @@ _BYTES_PER_LINE = 8
 BATCH_BYTES = (1 << 20, 64 << 30)
 
 
-class FrequentItemsReport(ItemIntake):
+class FrequentItemsReport(Chain):
     """Feeds the same first ``n`` items of a text stream to all three methods, batch by batch.
 
-    The batch that reaches ``n`` is cut there, and its commit also holds the finished report.
+    One query lands the lines in ``<folder>/log``. The histogram, the reservoir and the sticky table
+    are three more, which read that log up to position ``n``. Once all of them are there, the report
+    is written to ``<folder>/report``.
     """
 
     def __init__(
@@ -42,33 +42,30 @@ class FrequentItemsReport(ItemIntake):
         strict: bool = False,
     ):
         require_at_least(1, n=n)
-        super().__init__(spark, folder, n, strict, seed=seed, **asdict(goal))
-        self.goal, self.seed = goal, seed
-
-    def take(self, items: DataFrame) -> None:
-        store, goal, seed = self.store, self.goal, self.seed
-        taken = items.where("taken").selectExpr("pos AS seq", "item")
-
-        def count() -> None:
-            store.append(HISTOGRAM, frequent.item_counts(taken))
+        self.spark, self.folder, self.n, self.goal = spark, folder, n, goal
+        landing = ItemLanding(spark, f"{folder}/log", n, strict)
+        self.histogram = RunningCounts(spark, f"{folder}/exact", by=())
+        self.reservoir = Reservoir(spark, f"{folder}/reservoir", goal.phi, seed)
+        self.sticky = RunningStickyTable(spark, f"{folder}/sticky", n, goal, seed)
+        super().__init__(landing, self.histogram, self.reservoir, self.sticky)
 
-        def sample_uniformly() -> DataFrame:
-            contenders = store.read(SAMPLE).union(taken)
-            return store.replace(SAMPLE, reservoir.reservoir_sample(contenders, goal.phi, seed))
-
-        def track() -> DataFrame:
-            tracked, p = store.read(STICKY), goal.probability(self.n)
-            extended = sticky.extend_sticky_table(tracked, taken, p, seed, self.length)
-            return store.replace(STICKY, extended)
-
-        _, sample, table = side_by_side(store.spark, count, sample_uniformly, track)
-        if self.finished:
-            report = evaluation.compare_methods(store.read(HISTOGRAM), sample, table, self.n, goal)
-            store.replace(REPORT, report)
+    @property
+    def is_written(self) -> bool:
+        return Files(self.spark, self.folder).exists("report")
 
     def result(self) -> DataFrame:
-        self.require_finished()
-        return self.store.read(REPORT)
+        if not self.is_written:
+            self.require_all_items()
+        return read_result(self.spark, self.folder, "report", REPORT)
+
+    def _run(self, land: Callable[[], None]) -> int:
+        if self.is_written:
+            return self.n
+        if (reached := super()._run(land)) == self.n:
+            structures = [reader.result() for reader in self.readers]
+            report = compare_methods(*structures, self.n, self.goal)
+            save_results(self.folder, report=report.coalesce(1))
+        return reached
 
 
 def frequent_items_report(
@@ -121,5 +118,5 @@ def frequent_items_from_socket(
     """
     job = FrequentItemsReport(spark, out, n, StickyGoal(phi, epsilon, delta), seed, strict)
     lines = read_item_stream(spark, "socket", host=host, port=port)
-    job.follow(lines, timeout, source=f"connection-{uuid.uuid4().hex}")
+    job.follow(lines, timeout, replayable=False)
     return job.result()

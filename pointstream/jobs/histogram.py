@@ -5,45 +5,44 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointstream.filesystem import Files
 from pointstream.functions import parsing
-from pointstream.plans.checkpoints import materialize_measured, temporary_checkpoints
+from pointstream.plans.checkpoints import materialize, materialize_measured, temporary_checkpoints
 from pointstream.plans.concurrency import side_by_side
 from pointstream.plans.joins import lookup_join
-from pointstream.sources.store import Table, TableStore
+from pointstream.plans.small_frames import small_frame
+from pointstream.sinks.folders import conformed, draft_of
 from pointstream.streaming.intake import REJECTED_LINES
 
-HISTOGRAM = Table(
-    "histogram",
-    "item bigint, cnt bigint, first_batch timestamp_ntz, last_batch timestamp_ntz",
-    keys=("item",),
-    totals={"cnt": "sum", "first_batch": "min", "last_batch": "max"},
-)
-MERGED_BATCHES = Table(
-    "merged_batches", "batch_time timestamp_ntz, n_lines bigint, checksum bigint"
-)
+TABLES = {
+    "counts": "item bigint, cnt bigint, first_batch timestamp_ntz, last_batch timestamp_ntz",
+    "batches": "batch_time timestamp_ntz, n_lines bigint, checksum bigint",
+    "rejected": REJECTED_LINES,
+}
 
 
 class StoredHistogram:
     """The histogram in ``folder``: ``item, cnt, first_batch, last_batch``.
 
-    A delivery is the ``line_id, batch_time, raw_line`` of some whole receiver batches. The batches
-    merged so far are committed together with the counts, so deliveries may come in any order,
-    overlap or come again. A batch that comes again with other lines fails the merge, as one of its
-    two deliveries was not whole.
+    A delivery is the ``line_id, batch_time, raw_line`` of some whole receiver batches. Its folder
+    ``delivery=<number>`` holds the ``counts`` that it adds, its ``rejected`` lines, and a count and
+    a checksum for each of its ``batches``. That folder appears at once, so deliveries may come in
+    any order, overlap or come again. A batch that comes again with other lines fails the merge, as
+    one of its two deliveries was not whole.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.store = TableStore(spark, folder)
+        self.spark, self._files = spark, Files(spark, folder)
 
     def merge(self, delivery: DataFrame) -> None:
         """Add the delivery's new batches, setting their bad lines aside."""
-        with temporary_checkpoints(self.store.spark):
+        with temporary_checkpoints(self.spark):
             self._merge(delivery.select("line_id", "batch_time", "raw_line").distinct())
 
     def _merge(self, lines: DataFrame) -> None:
-        lines, seen = materialize_measured(
-            parsing.inspect_item_lines(lines), n_bad="count(problem)"
-        )
+        # The number is taken first, so that of two merges at the same time one fails.
+        number = max(self._files.partition_numbers("delivery"), default=-1) + 1
+        lines = materialize(parsing.inspect_item_lines(lines))
         batches, n_batches = self._new_batches(lines)
         if not n_batches:
             return
@@ -58,13 +57,13 @@ class StoredHistogram:
             )
         )
         bad = inspected.where("problem IS NOT NULL").withColumnRenamed("problem", "reason")
-        changes = [(MERGED_BATCHES, batches), (HISTOGRAM, counts)]
-        if seen["n_bad"]:
-            changes.append((REJECTED_LINES, bad))
-        with self.store.transaction():
-            writes = [partial(self.store.append, *change) for change in changes]
-            side_by_side(self.store.spark, *writes)
-            self.store.facts["n_batches"] = self.store.facts.get("n_batches", 0) + n_batches
+        changes = {"counts": counts, "batches": batches, "rejected": bad}
+        with draft_of(self._files, f"delivery={number}") as draft:
+            writes = [
+                partial(conformed(rows, TABLES[name]).write.parquet, f"{draft}/{name}")
+                for name, rows in changes.items()
+            ]
+            side_by_side(self.spark, *writes)
 
     def _new_batches(self, lines: DataFrame) -> tuple[DataFrame, int]:
         """The delivery's batches that were never merged. The others must be as they were then."""
@@ -72,12 +71,9 @@ class StoredHistogram:
             F.expr("count(*) AS n_lines"),
             F.expr("bit_xor(xxhash64(line_id, raw_line)) AS checksum"),
         )
-        merged = self.store.read(MERGED_BATCHES).selectExpr(
-            "batch_time", "struct(n_lines, checksum) AS before"
-        )
-        n_merged = self.store.facts.get("n_batches", 0)
+        merged = self._read("batches").selectExpr("batch_time", "struct(n_lines, checksum) before")
         new, seen = materialize_measured(
-            lookup_join(delivered, merged, ["batch_time"], "left", rows=n_merged),
+            delivered.join(merged.hint("merge"), "batch_time", "left"),
             keep="before IS NULL",
             n_new="count_if(before IS NULL)",
             differing="string(min(if(before != struct(n_lines, checksum), batch_time, NULL)))",
@@ -87,7 +83,17 @@ class StoredHistogram:
         return new, seen["n_new"]
 
     def counts(self) -> DataFrame:
-        return self.store.read(HISTOGRAM)
+        deliveries = self._read("counts").groupBy("item")
+        return deliveries.agg(
+            F.expr("sum(cnt) AS cnt"),
+            F.expr("min(first_batch) AS first_batch"),
+            F.expr("max(last_batch) AS last_batch"),
+        )
 
     def rejected(self) -> DataFrame:
-        return self.store.read(REJECTED_LINES)
+        return self._read("rejected").drop("batch_time")
+
+    def _read(self, name: str) -> DataFrame:
+        if not self._files.matches("delivery=*"):
+            return small_frame(self.spark, [], TABLES[name])
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self._files.root}/delivery=*/{name}")

@@ -6,28 +6,22 @@ from pointstream.functions.geometry import in_plane
 from pointstream.operators import kcenter
 from pointstream.operators.nearest import nearest_center
 from pointstream.plans.joins import lookup_join
-from pointstream.sources.store import Table, TableStore
+from pointstream.sinks.folders import conformed, read_result, save_results
 
-CORESET = Table(
-    "coreset", "group_id bigint, center_rank bigint, point_id bigint, x double, y double"
-)
-MODEL = Table("model", "center_rank bigint, point_id bigint, x double, y double, reach_sq double")
+CORESET = "group_id bigint, center_rank bigint, point_id bigint, x double, y double"
+MODEL = "center_rank bigint, point_id bigint, x double, y double, reach_sq double"
 
 
 def save_coreset(points: DataFrame, folder: str, k: int, n_groups: int | None = None) -> DataFrame:
     """Store ``k`` centers from each group of the points, and return the stored table."""
-    store = TableStore(points.sparkSession, folder)
-    with store.transaction():
-        return store.replace(CORESET, kcenter.kcenter_coreset(points, k, n_groups))
+    coreset = kcenter.kcenter_coreset(points, k, n_groups)
+    return save_results(folder, coreset=conformed(coreset, CORESET))
 
 
 def fit_model(points: DataFrame, folder: str, k: int, n_groups: int | None = None) -> DataFrame:
     """Store two-round centers with ``reach_sq``, the squared distance of their farthest points."""
     clusters = kcenter.profile_clusters(points, kcenter.kcenter_centers(points, k, n_groups))
-    store = TableStore(points.sparkSession, folder)
-    with store.transaction():
-        store.facts["k"] = k
-        return store.replace(MODEL, clusters)
+    return save_results(folder, model=conformed(clusters, MODEL))
 
 
 def score_arrivals(arrivals: DataFrame, folder: str) -> DataFrame:
@@ -35,14 +29,11 @@ def score_arrivals(arrivals: DataFrame, folder: str) -> DataFrame:
 
     An arrival is novel if it lies beyond everything that its center saw in fitting.
     """
-    store = TableStore(arrivals.sparkSession, folder)
-    if not store.folders(MODEL.name):
-        raise FileNotFoundError(f"no k-center model has been saved in {folder}")
-    model = store.read(MODEL)
+    model = read_result(arrivals.sparkSession, folder, "model", MODEL)
     distinct = arrivals.where(in_plane()).select("arrival_id", "x", "y").distinct()
     assigned = nearest_center(distinct, model, "center_rank")
     reaches = model.select("center_rank", "reach_sq")
-    scored = lookup_join(assigned, reaches, ["center_rank"], rows=store.facts["k"])
+    scored = lookup_join(assigned, reaches, ["center_rank"], rows=model.count())
     return scored.selectExpr(
         "arrival_id", "center_rank", "dist_sq", "dist_sq > reach_sq AS is_novel"
     )

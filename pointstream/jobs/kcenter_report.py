@@ -5,15 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pointstream.arguments import require_at_least
 from pointstream.operators.kcenter import balanced_group_count, kcenter_centers, named_by_location
 from pointstream.operators.kcenter_outliers import outliers_at_radius
-from pointstream.plans.concurrency import side_by_side
 from pointstream.plans.small_frames import small_frame
-from pointstream.sources.point_files import REJECTED_LINES, read_point_files
-from pointstream.sources.store import Table, TableStore
+from pointstream.sinks.folders import save_results
+from pointstream.sources.point_files import read_point_files
 
-REPORT = Table(
-    "report",
+REPORT = (
     "center_rank bigint, x double, y double, "
-    "n_points bigint, radius double, n_sure bigint, n_uncertain bigint",
+    "n_points bigint, radius double, n_sure bigint, n_uncertain bigint"
 )
 
 
@@ -27,7 +25,7 @@ def kcenter_outlier_report(
     strict: bool = False,
     seed: int = 0,
 ) -> DataFrame:
-    """Write the report on the points under ``path`` to ``out``, and return it.
+    """Write the report on the points under ``path`` to ``<out>/report``, and return it.
 
     There is one row per center. Each repeats the number of points, the radius over all of them,
     and the sure and uncertain counts at that distance. Groups, starts and ties follow from the
@@ -43,11 +41,5 @@ def kcenter_outlier_report(
     )
     summary = outliers_at_radius(content.points, centers, m).first()
     rows = [(center.center_rank, center.x, center.y, *summary) for center in centers.collect()]
-    store = TableStore(spark, out)
-    with store.transaction():
-        side_by_side(
-            spark,
-            lambda: store.replace(REPORT, small_frame(spark, rows, REPORT.schema).coalesce(1)),
-            lambda: store.replace(REJECTED_LINES, content.rejected),
-        )
-    return store.read(REPORT)
+    report = small_frame(spark, rows, REPORT).coalesce(1)
+    return save_results(out, report=report, rejected=content.rejected)

@@ -6,17 +6,13 @@ from pointstream.arguments import require_at_least, require_distance
 from pointstream.operators import grid
 from pointstream.operators.outliers import exact_outliers
 from pointstream.plans.checkpoints import materialize
-from pointstream.plans.concurrency import side_by_side
 from pointstream.plans.joins import union_all
 from pointstream.plans.ranking import top_rows
 from pointstream.plans.small_frames import small_frame
-from pointstream.sources.point_files import REJECTED_LINES, read_point_files
-from pointstream.sources.store import Table, TableStore
+from pointstream.sinks.folders import conformed, save_results
+from pointstream.sources.point_files import read_point_files
 
-REPORT = Table(
-    "report",
-    "section string, rank bigint, n bigint, x double, y double, cell_i bigint, cell_j bigint",
-)
+REPORT = "section string, rank bigint, n bigint, x double, y double, cell_i bigint, cell_j bigint"
 
 # The customary size above which a quick report leaves out the exact sections.
 QUICK_EXACT_LIMIT = 200_000
@@ -33,7 +29,7 @@ def outlier_report(
     strict: bool = False,
     exact_limit: int | None = None,
 ) -> DataFrame:
-    """Write the report on the points under ``path`` to ``out``, and return it.
+    """Write the report on the points under ``path`` to ``<out>/report``, and return it.
 
     Sections 'points', 'outliers', 'sure' and 'uncertain' each give a count ``n``. 'outlier_point'
     lists the ``k`` outliers with the fewest neighbors, and 'smallest_cell' the ``k`` emptiest
@@ -48,14 +44,8 @@ def outlier_report(
         spark = _with_partitions(spark, partitions)
     content = read_point_files(spark, path, strict)
     points, exact = content.points, exact_limit is None or content.n_points <= exact_limit
-    store = TableStore(spark, out)
-    with store.transaction():
-        side_by_side(
-            spark,
-            lambda: store.replace(REPORT, report_sections(points, d, m, k, exact)),
-            lambda: store.replace(REJECTED_LINES, content.rejected),
-        )
-    return store.read(REPORT)
+    report = conformed(report_sections(points, d, m, k, exact), REPORT)
+    return save_results(out, report=report, rejected=content.rejected)
 
 
 def _with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
@@ -76,7 +66,7 @@ def report_sections(points: DataFrame, d: float, m: int, k: int, exact: bool = T
     counts = "stack(3, 'points', n_points, 'sure', n_sure, 'uncertain', n_uncertain)"
     smallest = grid.smallest_cells(cells, k)
     sections = [
-        small_frame(points.sparkSession, [], REPORT.schema),
+        small_frame(points.sparkSession, [], REPORT),
         totals.selectExpr(f"{counts} AS (section, n)", "1L AS rank"),
         smallest.selectExpr("'smallest_cell' AS section", "rank", "size AS n", *grid.CELL),
     ]

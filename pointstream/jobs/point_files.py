@@ -1,32 +1,20 @@
 """Loading and cleaning folders of point files."""
 
-import uuid
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pointstream.arguments import require_at_least, require_distance
-from pointstream.filesystem import Files
 from pointstream.operators.outliers import flag_outliers
 from pointstream.plans.checkpoints import materialize
-from pointstream.plans.concurrency import side_by_side
 from pointstream.plans.joins import lookup_join
+from pointstream.sinks.batch_tables import BatchTable
+from pointstream.sinks.folders import replace_results, save_results
 from pointstream.sources import point_files
-from pointstream.sources.point_files import REJECTED_LINES
-from pointstream.sources.store import Table, TableStore
-from pointstream.streaming.job import StreamJob
-
-POINTS = Table("points", "point_id bigint, file_name string, x double, y double")
-VALIDATION = Table(
-    "validation",
-    "file_name string, n_lines bigint, n_blank bigint, n_short bigint, n_not_number bigint, "
-    "n_out_of_range bigint, n_points bigint, passes boolean",
-)
+from pointstream.streaming.job import BatchJob
 
-_SPLIT_FOLDERS = ("outliers", "inliers", "rejected")
+POINTS = "point_id bigint, file_name string, x double, y double"
 
 
-class PointLoader(StreamJob):
+class PointLoader(BatchJob):
     """Appends the points of each new file to a typed table, and its bad lines to another.
 
     ``names`` may map a ``file_name`` to the ``true_name`` to record, for files that had to be
@@ -38,23 +26,25 @@ class PointLoader(StreamJob):
     ):
         super().__init__(spark, folder)
         self.strict, self.names = strict, names
+        self.points = self._table("points", POINTS)
+        self.bad_lines = self._table("rejected", point_files.REJECTED_LINES)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.names is not None:
             named = lookup_join(batch, self.names, ["file_name"], "left")
             batch = named.selectExpr("coalesce(true_name, file_name) AS file_name", "raw_line")
-        first_id = self.store.facts.get("next_id", 0)
+        newest = self.points.read_last(before=batch_id)
+        (first_id,) = newest.selectExpr("coalesce(max(point_id) + 1, 0)").first()
         content = point_files.sort_out_lines(batch, self.strict, first_id, name_points=True)
-        self.store.facts["next_id"] = content.next_id
-        self.store.append(POINTS, content.points)
-        if content.n_rejected:
-            self.store.append(REJECTED_LINES, content.rejected)
+        BatchTable.write_together(
+            batch_id, (self.bad_lines, content.rejected), (self.points, content.points)
+        )
 
     def result(self) -> DataFrame:
-        return self.store.read(POINTS)
+        return self.points.read().drop("batch")
 
     def rejected(self) -> DataFrame:
-        return self.store.read(REJECTED_LINES)
+        return self.bad_lines.read().drop("batch")
 
 
 def load_point_files(
@@ -72,11 +62,7 @@ def load_point_files(
 def validate_point_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """For each file, its lines by outcome and whether a strict read would pass; kept in ``out``."""
     outcomes = point_files.validate_point_lines(point_files.read_point_lines(spark, path))
-    if out is None:
-        return outcomes
-    store = TableStore(spark, out)
-    with store.transaction():
-        return store.replace(VALIDATION, outcomes)
+    return outcomes if out is None else save_results(out, validation=outcomes)
 
 
 def split_outlier_files(
@@ -92,25 +78,10 @@ def split_outlier_files(
     require_at_least(0, m=m)
     content = point_files.read_point_files(spark, path, strict)
     flagged = materialize(flag_outliers(content.points, d, m))
-    files, run = Files(spark, out), f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    draft = f"_draft-{run}"
-
-    def write_points(name: str, condition: str) -> None:
-        flagged.where(condition).select("x", "y").write.csv(f"{files.root}/{draft}/{name}")
-
-    try:
-        side_by_side(
-            spark,
-            lambda: write_points("outliers", "is_outlier"),
-            lambda: write_points("inliers", "NOT is_outlier"),
-            lambda: content.rejected.write.parquet(f"{files.root}/{draft}/rejected"),
-        )
-        # The old folders all go first, so that folders of two runs never stand side by side.
-        for name in filter(files.exists, _SPLIT_FOLDERS):
-            files.make_folder(f"_replaced/{run}")
-            files.move(name, f"_replaced/{run}/{name}")
-        for name in _SPLIT_FOLDERS:
-            files.move(f"{draft}/{name}", name)
-    finally:
-        files.remove(draft)
-    return {name: f"{files.root}/{name}" for name in ("outliers", "inliers")}
+    writers = {
+        "outliers": flagged.where("is_outlier").select("x", "y").write.format("csv"),
+        "inliers": flagged.where("NOT is_outlier").select("x", "y").write.format("csv"),
+        "rejected": content.rejected.write.format("parquet"),
+    }
+    replace_results(spark, out, writers)
+    return {name: f"{out.rstrip('/')}/{name}" for name in ("outliers", "inliers")}

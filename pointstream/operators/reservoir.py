@@ -4,12 +4,15 @@ Every occurrence gets a random priority, and the sample is the ``m`` lowest. Tha
 distribution of the classic one-by-one reservoir (Vitter, 1985), but it needs no order, and the
 sample of a union is the sample of its parts' samples. So tasks, batches and channels all sample
 on their own and merge exactly.
+
+On a log with gapless positions the classic algorithm itself is an aggregate, which also runs on a
+stream; see `reservoir_slots`.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointstream.arguments import require_at_least, require_phi
@@ -38,6 +41,26 @@ def reservoir_sample(items: DataFrame, phi: float, seed: int) -> DataFrame:
     return drawn.orderBy(*_LOWEST_FIRST).limit(m).select("seq", "item")
 
 
+def drawn_slot(m: int, seed: int) -> Column:
+    """The slot that the occurrence at ``pos`` takes in a reservoir, if that is below ``m``."""
+    pos = F.col("pos")
+    return F.when(pos <= m, pos - 1).otherwise(F.floor(uniform(seed, "slot", "pos") * pos))
+
+
+def reservoir_slots(log: DataFrame, m: int, seed: int) -> DataFrame:
+    """Vitter's Algorithm R on a table or stream of ``pos, seq, item``: these for each ``slot``.
+
+    The first ``m`` occurrences fill the slots, and number t then replaces a random one with
+    probability m / t. Which one depends on t alone, so the rows may come in any order.
+    """
+    return last_in_each_slot(log.withColumn("slot", drawn_slot(m, seed)).where(f"slot < {m}"))
+
+
+def last_in_each_slot(rows: DataFrame) -> DataFrame:
+    latest = [F.max_by(name, "pos").alias(name) for name in ("seq", "item")]
+    return rows.groupBy("slot").agg(F.max("pos").alias("pos"), *latest)
+
+
 def reservoir_frequent_items(items: DataFrame, phi: float, seed: int) -> DataFrame:
     """The distinct sampled items, checked: ``item, n_sampled, cnt, is_true_frequent``."""
     sample = reservoir_sample(items, phi, seed)

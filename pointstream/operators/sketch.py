@@ -15,10 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from pointstream.operators.traversal import Walk, pick_centers
-from pointstream.plans.checkpoints import materialize_counted
-from pointstream.plans.small_frames import small_frame
 
 SKETCH = "x double, y double, min_x double, max_x double, min_y double, max_y double, level bigint"
+COLUMNS = [field.split()[0] for field in SKETCH.split(",")]
 CENTERS = "center_no bigint, x double, y double, radius_bound double"
 
 # A full sketch has over capacity / 4 squares, and a ball one diagonal wide meets at most 16. So
@@ -27,39 +26,41 @@ SQUARES_PER_CENTER = 128
 
 # Squares have side 2**level. At the finest level every coordinate still has a finite index.
 _LEVELS = range(-990, 32)
-_SKETCHES_PER_MERGE = 16
 _PER_SQUARE = dict(x="first", y="first", min_x="min", max_x="max", min_y="min", max_y="max")
 
 
-def extend_sketch(sketch: DataFrame, points: DataFrame, k: int) -> DataFrame:
-    """Add points to a sketch. Every task condenses its rows, and the results merge as a tree."""
-    capacity = SQUARES_PER_CENTER * k
-    condense = partial(_condense, capacity=capacity)
-    rows = sketch.union(points.selectExpr("x", "y", "x", "x", "y", "y", f"{_LEVELS.start}L"))
-    while True:
-        rows, n_rows = materialize_counted(rows.mapInPandas(condense, SKETCH))
-        n_merges = n_rows // (_SKETCHES_PER_MERGE * capacity)
-        if n_merges <= 1:
-            return rows.coalesce(1).mapInPandas(condense, SKETCH)
-        rows = rows.repartition(n_merges)
+def task_sketches(points: DataFrame, k: int) -> DataFrame:
+    """The rows of one sketch for each task's points, of a table or a stream."""
+    boxes = ("x AS min_x", "x AS max_x", "y AS min_y", "y AS max_y")
+    squares = points.selectExpr("x", "y", *boxes, f"{_LEVELS.start}L AS level")
+    return squares.mapInPandas(partial(condense, k=k), SKETCH)
 
 
-def sketch_centers(sketch: DataFrame, k: int) -> DataFrame:
+def condense(sketches: Iterable[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """Merge the rows of any number of sketches into one sketch, or none if there are no rows."""
+    held = []
+    for batch in filter(len, sketches):
+        rows = pd.concat([*held, batch[COLUMNS]]).sort_values(["x", "y"])
+        level = _finest_level(rows, SQUARES_PER_CENTER * k)
+        held = [rows.groupby(_square_numbers(rows, level)).agg(_PER_SQUARE).assign(level=level)]
+    yield from held
+
+
+def sketch_centers(sketch: pd.DataFrame, k: int) -> pd.DataFrame:
     """``center_no, x, y`` and a ``radius_bound`` that holds for every point ever added.
 
     The bound is at most twice the smallest distance between centers, so within four times the
     best possible radius.
     """
-    squares = sketch.toArrow().to_pandas().sort_values(["x", "y"], ignore_index=True)
+    squares = sketch.sort_values(["x", "y"], ignore_index=True)
     centers = pick_centers(squares.assign(point_id=squares.index), Walk(k))
     reach_sq = np.full(len(squares), np.inf)
     for x, y in zip(centers["x"], centers["y"]):
         dx = np.maximum(x - squares["min_x"], squares["max_x"] - x)
         dy = np.maximum(y - squares["min_y"], squares["max_y"] - y)
         reach_sq = np.minimum(reach_sq, (dx * dx + dy * dy).to_numpy())
-    bound = _covering_root(reach_sq.max(initial=0.0))
-    rows = [(row.center_rank, row.x, row.y, bound) for row in centers.itertuples()]
-    return small_frame(sketch.sparkSession, rows, CENTERS)
+    numbered = centers.rename(columns={"center_rank": "center_no"})[["center_no", "x", "y"]]
+    return numbered.assign(radius_bound=_covering_root(reach_sq.max(initial=0.0)))
 
 
 def _covering_root(squared: float) -> float:
@@ -68,15 +69,6 @@ def _covering_root(squared: float) -> float:
     return root if root * root >= squared else np.nextafter(root, np.inf)
 
 
-def _condense(batches: Iterable[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    held = []
-    for batch in filter(len, batches):
-        rows = pd.concat([*held, batch]).sort_values(["x", "y"])
-        level = _finest_level(rows, capacity)
-        held = [rows.groupby(_square_numbers(rows, level)).agg(_PER_SQUARE).assign(level=level)]
-    yield from held
-
-
 def _finest_level(rows: pd.DataFrame, capacity: int) -> int:
     def fits(level: int) -> bool:
         return _square_numbers(rows, level).max() < capacity

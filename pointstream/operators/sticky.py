@@ -10,13 +10,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointstream.arguments import require_delta, require_epsilon
 from pointstream.functions.draws import uniform
 from pointstream.functions.literals import Parameter, double
-from pointstream.plans.joins import can_broadcast, lookup_join
+from pointstream.plans.joins import lookup_join
 
 
 @dataclass(frozen=True)
@@ -44,9 +44,14 @@ class StickyGoal:
         return (self.phi - self.epsilon) * n
 
 
+def admission_draw(seed: int) -> Column:
+    """An occurrence admits its item if this draw is below p."""
+    return uniform(seed, "sticky", "seq")
+
+
 def lucky_occurrences(items: DataFrame, p: Parameter, seed: int) -> DataFrame:
     """The occurrences that would admit their item, with their ``draw``."""
-    return items.withColumn("draw", uniform(seed, "sticky", "seq")).where(f"draw < {double(p)}")
+    return items.withColumn("draw", admission_draw(seed)).where(f"draw < {double(p)}")
 
 
 def admissions(lucky: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -76,26 +81,6 @@ def sticky_frequent_items(table: DataFrame, n: int, goal: StickyGoal) -> DataFra
     return table.where(f"est_cnt >= {double(goal.threshold(n))}")
 
 
-def extend_sticky_table(
-    table: DataFrame, items: DataFrame, p: float, seed: int, n_seen: int | None = None
-) -> DataFrame:
-    """The table after further ``items``, all of which come later than those it has seen.
-
-    ``n_seen`` counts the items of both. If it is small, the admissions need no counting.
-    """
-    known = table.selectExpr("item", "admitted_seq AS seq")
-    admitted = admissions(known.union(lucky_occurrences(items, p, seed).select("item", "seq")))
-    counted = lookup_join(items, admitted, ["item"], rows=n_seen if can_broadcast(n_seen) else None)
-    increments = counted.where("seq >= admitted_seq").selectExpr(
-        "item", "admitted_seq", "1L est_cnt"
-    )
-    return (
-        table.unionByName(increments)
-        .groupBy("item")
-        .agg(F.expr("min(admitted_seq) AS admitted_seq"), F.expr("sum(est_cnt) AS est_cnt"))
-    )
-
-
 def sticky_frequent_items_per_channel(
     items: DataFrame, channels: DataFrame, seed: int
 ) -> DataFrame:

@@ -1,16 +1,11 @@
-"""The results of parsing and of the file jobs in DuckDB SQL, where they are fixed."""
+"""The results of parsing and validation in DuckDB SQL."""
 
-from pointstream.queries import definitions_sql as sql
-from pointstream.queries.definitions_sql import FILE_POINTS, POINT_LINES, STREAM_ITEMS, USABLE
+from pointstream.queries.definitions_sql import POINT_LINES, STREAM_ITEMS, USABLE
 
 PARSE_POINTS = f"SELECT line_id, x, y FROM {POINT_LINES} WHERE {USABLE}"
 
 PARSE_ITEMS = f"SELECT line_id, batch_time, item FROM {STREAM_ITEMS}"
 
-READ_POINTS_CSV = f"SELECT x, y FROM {FILE_POINTS}"
-
-LOAD_POINT_FILES = f"SELECT file_name, x, y FROM {POINT_LINES} WHERE {USABLE}"
-
 VALIDATE_POINT_FILES = f"""
     SELECT file_name, count(*) AS n_lines, count(*) FILTER (blank) AS n_blank,
            count(*) FILTER (NOT blank AND raw_line NOT LIKE '%,%') AS n_short,
@@ -19,32 +14,3 @@ VALIDATE_POINT_FILES = f"""
            count(*) FILTER ({USABLE}) AS n_points,
            n_short + n_not_number + n_out_of_range = 0 AS passes
     FROM {POINT_LINES} GROUP BY file_name"""
-
-SPLIT_OUTLIER_FILES = f"""
-    SELECT if(n_neighbors <= 5, 'outliers', 'inliers') AS folder, x, y
-    FROM {sql.neighbor_counts(FILE_POINTS, "1e0")}"""
-
-OUTLIER_REPORT = f"""
-    WITH points AS MATERIALIZED {FILE_POINTS},
-    lonely AS MATERIALIZED (
-        SELECT * FROM {sql.neighbor_counts("points", "1e0")} WHERE n_neighbors <= 5),
-    grid AS MATERIALIZED {sql.blocks("points", "1e0")},
-    classes AS (SELECT {sql.class_counts("5")} FROM grid)
-    SELECT 'points' AS section, 1::BIGINT AS rank, count(*) AS n FROM points
-    UNION ALL SELECT 'outliers', 1, count(*) FROM lonely
-    UNION ALL SELECT 'sure', 1, n_sure FROM classes
-    UNION ALL SELECT 'uncertain', 1, n_uncertain FROM classes
-    UNION ALL BY NAME
-    SELECT 'outlier_point' AS section, row_number() OVER (ORDER BY n_neighbors, x, y) AS rank,
-           n_neighbors AS n, x, y
-    FROM lonely QUALIFY rank <= 8
-    UNION ALL BY NAME
-    SELECT 'smallest_cell' AS section, row_number() OVER (ORDER BY size, cell_i, cell_j) AS rank,
-           size AS n, cell_i, cell_j
-    FROM grid QUALIFY rank <= 8"""
-
-READ_ITEM_STREAM = f"SELECT item, count(*) AS cnt FROM {sql.RECEIVED_ITEMS} GROUP BY item"
-
-MERGE_ITEM_HISTOGRAM = f"""
-    SELECT item, count(*) AS cnt, min(batch_time) AS first_batch, max(batch_time) AS last_batch
-    FROM {STREAM_ITEMS} GROUP BY item"""

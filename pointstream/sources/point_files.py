@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pointstream.filesystem import Files
 from pointstream.functions import parsing
 from pointstream.plans.checkpoints import materialize_measured
-from pointstream.sources.store import Table
 from pointstream.sources.text_streams import BYTES_PER_BATCH
 
-REJECTED_LINES = Table("rejected", "file_name string, raw_line string, reason string")
+REJECTED_LINES = "file_name string, raw_line string, reason string"
 
 
 class PointFiles(NamedTuple):
@@ -24,8 +23,6 @@ class PointFiles(NamedTuple):
     points: DataFrame
     rejected: DataFrame
     n_points: int
-    n_rejected: int
-    next_id: int
 
 
 def read_point_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
@@ -64,8 +61,6 @@ def sort_out_lines(
             "if(problem IS NOT NULL, raw_line, NULL) AS raw_line",
         ),
         n_points="count_if(problem IS NULL)",
-        n_rejected="count_if(problem != 'blank')",
-        next_id=f"coalesce(max(point_id) + 1, {first_id})",
     )
     points, bad = parsing.well_formed(parsed), parsed.where("problem != 'blank'")
     return PointFiles(

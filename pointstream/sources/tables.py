@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointstream.functions.geometry import in_plane
+from pointstream.sources.text_streams import BYTES_PER_BATCH
 
 SCHEMAS = {
     "point_lines": "line_id bigint, file_name string, raw_line string",
@@ -23,6 +24,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_table_stream(
+    spark: SparkSession, path: str, name: str, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """The rows of a table as its Parquet files appear under ``path``, the oldest files first."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
 def read_set_points(spark: SparkSession, folder: str) -> DataFrame:
     """The points that have usable coordinates: ``point_id, set_id, x, y``."""
     return read_table(spark, folder, "plane_points").where(in_plane())

@@ -1,28 +1,35 @@
 """Centers for, and the load on centers from, a stream of arriving points."""
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import chain
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pointstream.arguments import require_at_least
 from pointstream.functions.geometry import in_plane
 from pointstream.operators import sketch
 from pointstream.operators.nearest import nearest_center
 from pointstream.plans.checkpoints import materialize
-from pointstream.sources.store import Table
-from pointstream.streaming.job import ArrivalJob, StreamJob
+from pointstream.streaming.job import ArrivalJob, FileSinkJob
+
+LOAD = "observed_date date, center_id bigint, n_points bigint, radius double"
+
+_SKETCH_STATE = f"version bigint, squares array<struct<{sketch.SKETCH}>>"
+_DAY_AND_CENTER = ("observed_date", "center_id")
 
-SKETCH = Table("sketch", sketch.SKETCH)
-CENTERS = Table("centers", sketch.CENTERS)
-LOAD = Table(
-    "load",
-    "observed_date date, center_id bigint, n_points bigint, radius double",
-    keys=("observed_date", "center_id"),
-    totals={"n_points": "sum", "radius": "max"},
-)
 
+class RunningCenters(FileSinkJob):
+    """``k`` centers and a radius that covers every point so far, from a sketch of fixed size.
+
+    Every task sketches its own points, and these sketches are merged into the one in Spark's state
+    store. Each batch appends the centers as a new ``version``.
+    """
 
-class RunningCenters(StreamJob):
-    """``k`` centers and a radius that covers every point so far, from a sketch of fixed size."""
+    table, schema = "centers", f"version bigint, {sketch.CENTERS}"
 
     def __init__(self, spark: SparkSession, folder: str, k: int):
         require_at_least(1, k=k)
@@ -30,40 +37,53 @@ class RunningCenters(StreamJob):
         self.k = k
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(in_plane()).select("x", "y")
-
-    def apply(self, batch: DataFrame) -> None:
-        extended = sketch.extend_sketch(self.store.read(SKETCH), batch, self.k)
-        stored = self.store.replace(SKETCH, extended)
-        self.store.replace(CENTERS, sketch.sketch_centers(stored, self.k).coalesce(1))
+        squares = sketch.task_sketches(stream.where(in_plane()), self.k)
+        together = squares.selectExpr("*", "0 AS stream").groupBy("stream")
+        merge = partial(_merge_sketches, k=self.k)
+        return together.applyInPandasWithState(
+            merge, self.schema, _SKETCH_STATE, "append", GroupStateTimeout.NoTimeout
+        )
 
     def result(self) -> DataFrame:
-        return self.store.read(CENTERS)
+        versions = self.appended()
+        latest = versions.select(F.max("version")).scalar()
+        return versions.where(F.col("version") == latest).drop("version")
+
+
+def _merge_sketches(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, k: int
+) -> Iterator[pd.DataFrame]:
+    version, stored = state.getOption or (0, [])
+    sketches = chain([pd.DataFrame(map(tuple, stored), columns=sketch.COLUMNS)], batches)
+    for squares in sketch.condense(sketches, k):
+        state.update((version + 1, list(squares.itertuples(index=False, name=None))))
+        yield sketch.sketch_centers(squares, k).assign(version=version + 1)
 
 
 class DailyCenterLoad(ArrivalJob):
     """For each day and given center, the arrivals nearest to it and the radius that they need.
 
-    Late rows are added to the day on which they were observed. The job refuses to resume with
-    other centers, as their figures would be mixed with the earlier ones.
+    The table ``load`` gets each batch's own figures, so late rows add to the day on which they were
+    observed. The job refuses to resume with other centers, whose figures would be mixed in.
     """
 
     def __init__(self, centers: DataFrame, folder: str):
         (fingerprint,) = centers.selectExpr("bit_xor(xxhash64(center_id, x, y))").first()
         super().__init__(centers.sparkSession, folder, centers=fingerprint)
-        self.centers = centers
+        self.centers, self.load = centers, self._table("load", LOAD)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         arrivals = super().prepare(stream.where("observed_at IS NOT NULL"))
         return arrivals.selectExpr("arrival_id", "date(observed_at) AS observed_date", "x", "y")
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         assigned = nearest_center(materialize(batch), self.centers, keep=["observed_date"])
         assigned = assigned.where("center_id IS NOT NULL")
-        added = assigned.groupBy(*LOAD.keys).agg(
+        added = assigned.groupBy(*_DAY_AND_CENTER).agg(
             F.expr("count(*) AS n_points"), F.expr("sqrt(max(dist_sq)) AS radius")
         )
-        self.store.append(LOAD, added)
+        self.load.write(added, batch_id)
 
     def result(self) -> DataFrame:
-        return self.store.read(LOAD)
+        batches = self.load.read().groupBy(*_DAY_AND_CENTER)
+        return batches.agg(F.expr("sum(n_points) AS n_points"), F.expr("max(radius) AS radius"))

@@ -1,220 +1,259 @@
-"""Turning a stream of text lines into integer items with exact arrival positions.
+"""Landing a stream as a replayable log in which every item has its exact arrival position.
 
-Lines come either as a receiver captured them, ``line_id, batch_time, raw_line``, in that order of
-time and id, or from ``read_item_stream``, in which case they are numbered as they arrive.
+A streaming plan cannot number its rows, so each batch is sorted into ranges and numbered on from
+the end of the log. The log is its own state: a resumed job reads that end from its last partition.
 """
 
+import uuid
 from abc import abstractmethod
 from datetime import UTC, datetime
-from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pointstream.arguments import require_at_least
 from pointstream.functions import parsing
-from pointstream.plans.concurrency import side_by_side
+from pointstream.plans.joins import union_all
 from pointstream.plans.pruning import covering_filter
 from pointstream.plans.ranking import number_ranges
-from pointstream.sources.store import Table
-from pointstream.streaming.job import StreamJob
-
-ITEMS = Table("items", "pos bigint, line_id bigint, item bigint")
-REJECTED_LINES = Table("rejected", "line_id bigint, raw_line string, reason string")
-SEEN_LINES = Table("seen", "line_id bigint")
-BATCHES = Table(
-    "batches",
-    "batch_time timestamp_ntz, n_items bigint, n_taken bigint, "
-    "last_taken struct<pos: bigint, line_id: bigint, item: bigint>",
-    keys=("batch_time",),
-    totals={"n_items": "sum", "n_taken": "sum", "last_taken": "max"},
-)
+from pointstream.sinks.batch_tables import BatchTable
+from pointstream.streaming.job import BatchJob, run_until
+
+REJECTED_LINES = "line_id bigint, batch_time timestamp_ntz, raw_line string, reason string"
 
 _ARRIVAL = ("batch_time", "line_id")
 _STALE = "stale"
 
 
-class ItemIntake(StreamJob):
-    """Numbers the well-formed lines from 1 and, given ``n``, finishes at that position.
+class LogEnd(NamedTuple):
+    """The number of items landed, and the newest line if the stream has lines."""
+
+    length: int = 0
+    batch_time: datetime | None = None
+    line_id: int = 0
+
+
+class Landing(BatchJob):
+    """Lands items with ``pos`` = 1, 2, ... in the table ``items``.
 
-    Bad lines go to the ``rejected`` table, or fail the job if ``strict``. A line that sorts before
-    the newest one is dropped if its ``line_id`` was seen already. If not, it has broken the order
-    and the job fails, because positions once given cannot change.
+    Given ``n``, it finishes with the batch that reaches that position.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        n: int | None = None,
-        strict: bool = False,
-        **settings: Any,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, n: int | None):
         require_at_least(0, n=n or 0)
-        super().__init__(spark, folder, n=n, **settings)
-        self.n, self.strict = n, strict
-
-    @abstractmethod
-    def take(self, items: DataFrame) -> None:
-        """Store a batch of ``pos, line_id, batch_time, item``, which are ``taken`` up to ``n``."""
+        super().__init__(spark, folder, n=n)
+        self.n, self.log = n, self._table("items", f"pos bigint, {schema}")
+        self._tables = [self.log]
+        self._last_batch: tuple[int, LogEnd] | None = None
+        self._final_batch_id: int | None = None
 
     @property
     def length(self) -> int:
-        """The number of items taken so far."""
-        return self.store.facts.get("length", 0)
+        """The number of items landed so far."""
+        return self._end(None).length
 
     @property
     def finished(self) -> bool:
-        return self.length == self.n
+        """Whether the job wants no more input."""
+        return self._final_batch_id is not None or self._is_enough(self._end(None))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self._final_batch_id is None:
+            end = self._land(batch, batch_id, self._end(batch_id))
+            self._last_batch = batch_id, end
+            self._final_batch_id = batch_id if self._is_enough(end) else None
+
+    def catch_up(self, stream: DataFrame) -> None:
+        if not self.finished:
+            self._run(self.start(stream, availableNow=True), timeout=None)
+
+    def follow(
+        self, stream: DataFrame, timeout: float | None = None, replayable: bool = True
+    ) -> None:
+        """Land a live stream until the job is finished; fail after ``timeout`` seconds.
+
+        A source that is not ``replayable``, such as a socket, cannot resume from a checkpoint. It
+        gets a new one each time, and its batches are numbered on from those that the log holds.
+        """
+        if self.finished:
+            return
+        if replayable:
+            self._run(self.start(stream), timeout)
+            return
+        first_id = max((own for table in self._tables for own in table.batch_ids()), default=-1) + 1
+        writer = self._sink(self._writer(stream), first_id)
+        self._run(self._start(writer, f"_checkpoint-{uuid.uuid4().hex}", {}), timeout, first_id)
+
+    @abstractmethod
+    def _land(self, batch: DataFrame, batch_id: int, end: LogEnd) -> LogEnd:
+        """Store a batch after the ``end`` of the log, and return the new end."""
+
+    def _stored_end(self, before: int | None) -> LogEnd:
+        return LogEnd(*self.log.read_last(before).selectExpr("coalesce(max(pos), 0)").first())
+
+    def _is_enough(self, end: LogEnd) -> bool:
+        return self.n is not None and end.length >= self.n
+
+    def _end(self, before: int | None) -> LogEnd:
+        if self._last_batch and self._last_batch[0] + 1 == before:
+            return self._last_batch[1]
+        if before == 0 or not any(table.batch_ids() for table in self._tables):
+            return LogEnd()
+        return self._stored_end(before)
+
+    def _run(self, query: StreamingQuery, timeout: float | None, first_id: int = 0) -> None:
+        def final_batch_is_committed() -> bool:
+            progress = self._final_batch_id is not None and query.lastProgress
+            return bool(progress) and progress.batchId >= self._final_batch_id - first_id
+
+        run_until(query, final_batch_is_committed, timeout)
+
+
+class FeedLanding(Landing):
+    """Lands typed ``seq, item`` rows, each batch in ``seq`` order. A null item takes no position.
+
+    With ``keep``, a condition that may use ``pos``, all rows are numbered but only those are stored
+    that meet it or end a batch.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, n: int | None = None, keep: Column | None = None
+    ):
+        super().__init__(spark, folder, "seq bigint, item bigint", n)
+        self.keep = F.lit(True) if keep is None else keep
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where("item IS NOT NULL").select("seq", "item")
+
+    def result(self) -> DataFrame:
+        return self.log.read().drop("batch")
+
+    def _land(self, batch: DataFrame, batch_id: int, end: LogEnd) -> LogEnd:
+        numbered, seen = number_ranges(_in_ranges(batch, ("seq",)), ["seq"], after=end.length)
+        length = end.length + seen["n_rows"]
+        self.log.write(numbered.where(self.keep | (F.col("pos") == length)), batch_id)
+        return LogEnd(length)
+
+
+class ItemLanding(Landing):
+    """Lands the well-formed text lines as ``pos, line_id, batch_time, item``.
+
+    Lines come either as a receiver captured them, ``line_id, batch_time, raw_line``, in that order
+    of time and id, or from ``read_item_stream``, and then get their id and time as they arrive.
+
+    Bad lines go to the table ``rejected``. If ``strict``, one before the n-th item fails the job. A
+    line that sorts before the newest one is dropped if it was landed already. If not, it has broken
+    the order and the job fails, because positions once given cannot change.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, n: int | None = None, strict: bool = False
+    ):
+        super().__init__(spark, folder, "line_id bigint, batch_time timestamp_ntz, item bigint", n)
+        self.strict, self.bad_lines = strict, self._table("rejected", REJECTED_LINES)
+        self._tables.append(self.bad_lines)
+
+    def result(self) -> DataFrame:
+        return self.log.read().select("pos", "line_id", "item")
 
     def rejected(self) -> DataFrame:
-        return self.store.read(REJECTED_LINES)
-
-    def require_finished(self) -> None:
-        if self.length != self.n:
-            raise EOFError(f"the stream ended after {self.length} of {self.n} items")
-
-    def apply(self, batch: DataFrame) -> None:
-        has_ids, had_room = "line_id" in batch.columns, self.length != self.n
-        numbered, seen = self._number_captured(batch) if has_ids else self._number_live(batch)
-        length = self.length + seen["n_items"]
-        self.store.facts["length"] = length if self.n is None else min(length, self.n)
-
-        items = parsing.well_formed(numbered).selectExpr("*", f"pos <= {self.length} AS taken")
-        changes = [partial(self.take, items)]
-        if seen["n_bad"] and had_room:
-            changes.append(partial(self._set_aside, numbered))
-        if has_ids and not self.finished:
-            changes.append(partial(self.store.append, SEEN_LINES, numbered))
-        side_by_side(self.store.spark, *changes)
-
-    def _number_captured(self, batch: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
-        is_new = self._after_newest_line()
+        """``line_id, raw_line, reason`` of the bad lines, up to the n-th item."""
+        bad = self._before_cut(self.bad_lines.read(), self.log.read())
+        return bad.select("line_id", "raw_line", "reason")
+
+    def _land(self, batch: DataFrame, batch_id: int, end: LogEnd) -> LogEnd:
+        number = self._number_captured if "line_id" in batch.columns else self._number_live
+        lines, new_end, n_bad = number(batch, end)
+        changes = [(self.log, parsing.well_formed(lines))]
+        if n_bad:
+            bad = lines.where("problem IS NOT NULL")
+            if self.strict:
+                parsing.fail_on_problems(self._before_cut(bad, lines)).first()
+            # The items appear last, so a log that is long enough never lacks its bad lines.
+            changes.insert(0, (self.bad_lines, bad.withColumnRenamed("problem", "reason")))
+        BatchTable.write_together(batch_id, *changes)
+        return new_end
+
+    def _number_captured(self, batch: DataFrame, end: LogEnd) -> tuple[DataFrame, LogEnd, int]:
+        time = f"TIMESTAMP_NTZ '{end.batch_time}'"
+        is_later = f"(batch_time > {time} OR batch_time = {time} AND line_id > {end.line_id})"
+        is_new = is_later if end.batch_time else "true"
         # Copies of a line share a range, so dropping them takes no shuffle of its own.
-        lines = _in_ranges(
-            batch.select(*_ARRIVAL, "raw_line"), _ARRIVAL
-        ).dropDuplicates([*_ARRIVAL])
-        inspected = parsing.inspect_item_lines(lines)
-        numbered, seen = self._number(
+        ranges = _in_ranges(batch.select(*_ARRIVAL, "raw_line"), _ARRIVAL)
+        inspected = parsing.inspect_item_lines(ranges.dropDuplicates([*_ARRIVAL]))
+        numbered, seen = _number_lines(
             inspected.withColumn("problem", F.expr(f"if({is_new}, problem, '{_STALE}')")),
             _ARRIVAL,
+            end,
             n_new=f"count_if({is_new})",
             time="string(max(batch_time))",
             line_id="max(struct(batch_time, line_id)).line_id",
         )
         if seen["n_new"] < seen["n_rows"]:
-            self._require_replays(numbered.where(f"NOT {is_new}"))
+            self._require_landed(numbered.where(f"NOT {is_new}"), end)
         if seen["n_new"]:
-            self.store.facts["newest_line"] = {"time": seen["time"], "line_id": seen["line_id"]}
-        return numbered.where(is_new), seen
+            newest = datetime.fromisoformat(seen["time"]), seen["line_id"]
+            end = LogEnd(end.length + seen["n_items"], *newest)
+        return numbered.where(is_new), end, seen["n_bad"]
 
-    def _number_live(self, batch: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
-        """Also give live lines the ``line_id`` and ``batch_time`` that a receiver would."""
-        rows = batch.selectExpr("*", "monotonically_increasing_id() AS row_no")
+    def _number_live(self, batch: DataFrame, end: LogEnd) -> tuple[DataFrame, LogEnd, int]:
         order = ("origin", "row_no")
-        numbered, seen = self._number(parsing.inspect_item_lines(_in_ranges(rows, order)), order)
-        n_before = self.store.facts.get("n_lines", 0)
-        self.store.facts["n_lines"] = n_before + seen["n_rows"]
-        now = f"TIMESTAMP_NTZ '{datetime.now(UTC).replace(tzinfo=None)}'"
-        stamps = f"ordinal + {n_before} AS line_id", f"{now} AS batch_time"
-        return numbered.selectExpr("*", *stamps), seen
-
-    def _number(
-        self, inspected: DataFrame, order: tuple[str, ...], **aggregates: str
-    ) -> tuple[DataFrame, dict[str, Any]]:
-        return number_ranges(
-            inspected.withColumn("raw_line", F.expr("if(problem IS NULL, NULL, raw_line)")),
-            order,
-            after=self.length,
-            skip="problem IS NOT NULL",
-            n_items="count_if(problem IS NULL)",
-            n_bad=f"count_if(problem != '{_STALE}')",
-            **aggregates,
-        )
-
-    def _require_replays(self, stale: DataFrame) -> None:
-        known = self.store.read(SEEN_LINES).where(covering_filter(stale, "line_id"))
+        ranges = _in_ranges(batch.selectExpr("*", "monotonically_increasing_id() AS row_no"), order)
+        numbered, seen = _number_lines(parsing.inspect_item_lines(ranges), order, end)
+        now = max(datetime.now(UTC).replace(tzinfo=None), end.batch_time or datetime.min)
+        stamps = f"ordinal + {end.line_id} AS line_id", f"TIMESTAMP_NTZ '{now}' AS batch_time"
+        end = LogEnd(end.length + seen["n_items"], now, end.line_id + seen["n_rows"])
+        return numbered.selectExpr("*", *stamps), end, seen["n_bad"]
+
+    def _require_landed(self, stale: DataFrame, end: LogEnd) -> None:
+        known = union_all(table.read().select("line_id") for table in self._tables)
+        known = known.where(covering_filter(stale, "line_id"))
         if late := stale.join(known.hint("merge"), "line_id", "left_anti").first():
             raise ValueError(
-                f"line {late.line_id} of {late.batch_time} came out of order, after"
-                f" {self.store.facts['newest_line']}"
+                f"line {late.line_id} of {late.batch_time} came out of order,"
+                f" after line {end.line_id} of {end.batch_time}"
             )
 
-    def _after_newest_line(self) -> str:
-        newest = self.store.facts.get("newest_line")
-        if not newest:
-            return "true"
-        time, line_id = f"TIMESTAMP_NTZ '{newest['time']}'", newest["line_id"]
-        return f"(batch_time > {time} OR batch_time = {time} AND line_id > {line_id})"
+    def _before_cut(self, lines: DataFrame, items: DataFrame) -> DataFrame:
+        if self.n is None:
+            return lines
+        cut = items.where(f"pos = {self.n}").select(F.struct(*_ARRIVAL)).scalar()
+        return lines.where(F.coalesce(F.struct(*_ARRIVAL) < cut, F.lit(True)))
 
-    def _set_aside(self, lines: DataFrame) -> None:
-        bad = lines.where("problem IS NOT NULL")
-        if self.length == self.n:
-            end = lines.where(f"pos = {self.n}").select(F.struct(*_ARRIVAL)).scalar()
-            bad = bad.where(F.struct(*_ARRIVAL) < end)
-        if self.strict:
-            bad = parsing.fail_on_problems(bad)
-        self.store.append(REJECTED_LINES, bad.withColumnRenamed("problem", "reason"))
+    def _stored_end(self, before: int | None) -> LogEnd:
+        last_lines = union_all(table.read_last(before) for table in self._tables)
+        newest_id = "coalesce(max(struct(batch_time, line_id)).line_id, 0)"
+        ends = last_lines.selectExpr("coalesce(max(pos), 0)", "max(batch_time)", newest_id)
+        return LogEnd(*ends.first())
 
 
-def _in_ranges(batch: DataFrame, order: tuple[str, ...]) -> DataFrame:
-    """A batch that one task reads is a range already, and needs no shuffle."""
-    is_one_split = batch.rdd.getNumPartitions() == 1
-    return batch.coalesce(1) if is_one_split else batch.repartitionByRange(*order)
+class WholeBatchLanding(ItemLanding):
+    """Goes on after the n-th item until a later line shows that its receiver batch is complete."""
 
+    def _is_enough(self, end: LogEnd) -> bool:
+        if not super()._is_enough(end):
+            return False
+        last_wanted = self.log.read().where(f"pos = {self.n}").first()
+        return last_wanted is None or last_wanted.batch_time < end.batch_time
 
-class ItemLanding(ItemIntake):
-    """Lands the stream as a replayable table of ``pos, line_id, item``."""
 
-    def take(self, items: DataFrame) -> None:
-        self.store.append(ITEMS, items.where("taken"))
-
-    def items(self) -> DataFrame:
-        return self.store.read(ITEMS)
-
-    def result(self) -> DataFrame:
-        return self.items()
+def _number_lines(
+    inspected: DataFrame, order: tuple[str, ...], end: LogEnd, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    return number_ranges(
+        inspected.withColumn("raw_line", F.expr("if(problem IS NULL, NULL, raw_line)")),
+        order,
+        after=end.length,
+        skip="problem IS NOT NULL",
+        n_items="count_if(problem IS NULL)",
+        n_bad=f"count_if(problem != '{_STALE}')",
+        **aggregates,
+    )
 
 
-class FirstItems(ItemLanding):
-    """Lands exactly the first ``n`` items, and accounts for what each receiver batch gave.
-
-    A source may deliver a receiver batch in parts. So after the n-th item the job goes on counting,
-    without taking any, until a line of a later receiver batch shows that the last one is complete.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, n: int, strict: bool = False):
-        super().__init__(spark, folder, n, strict)
-
-    @property
-    def finished(self) -> bool:
-        return self.n == 0 or self.store.facts.get("complete", False)
-
-    def apply(self, batch: DataFrame) -> None:
-        super().apply(batch)
-        if self.length == self.n:
-            newest = self.store.facts.get("newest_line", {}).get("time")
-            contributing = self.store.changes(BATCHES).where("n_taken > 0")
-            (last,) = contributing.selectExpr("string(max(batch_time))").first()
-            self.store.facts["complete"] = newest != last
-
-    def take(self, items: DataFrame) -> None:
-        super().take(items)
-        shares = items.groupBy("batch_time").agg(
-            F.expr("count(*) AS n_items"),
-            F.expr("count_if(taken) AS n_taken"),
-            F.expr("max(struct(pos, line_id, item)) FILTER (WHERE taken) AS last_taken"),
-        )
-        self.store.append(BATCHES, shares)
-
-    def result(self) -> DataFrame:
-        """``batch_time, n_items, n_taken, stream_length, last_line_id, last_item``."""
-        self.require_finished()
-        contributing = self.store.read(BATCHES).where("n_taken > 0")
-        return contributing.selectExpr(
-            "* EXCEPT (last_taken)",
-            "last_taken.pos AS stream_length",
-            "last_taken.line_id AS last_line_id",
-            "last_taken.item AS last_item",
-        )
+def _in_ranges(batch: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """A batch that one task reads is a range already, and needs no shuffle."""
+    is_one_split = batch.rdd.getNumPartitions() == 1
+    return batch.coalesce(1) if is_one_split else batch.repartitionByRange(*order)

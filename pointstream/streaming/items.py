@@ -1,48 +1,26 @@
-"""Histograms, samples and frequent items of a stream of ``seq, channel_id, sent_at, item``."""
+"""Exact counts and frequent items of a stream of ``seq, channel_id, sent_at, item``."""
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointstream.arguments import require_at_least, require_epsilon, require_phi
-from pointstream.functions.literals import double
-from pointstream.operators import frequent, reservoir, sticky
-from pointstream.plans.checkpoints import materialize_counted, materialize_measured
-from pointstream.plans.concurrency import side_by_side
+from pointstream.arguments import require_at_least, require_phi
+from pointstream.operators import frequent
+from pointstream.plans.checkpoints import materialize_counted
 from pointstream.plans.joins import lookup_join, union_all
 from pointstream.plans.pruning import covering_filter
-from pointstream.plans.ranking import top_rows
-from pointstream.sources.store import Table
-from pointstream.streaming.job import StreamJob
-
-COUNTS = Table(
-    "counts",
-    "channel_id bigint, item bigint, cnt bigint, last_seq bigint",
-    keys=("channel_id", "item"),
-)
-SAMPLE = Table("sample", "seq bigint, item bigint")
-STICKY = Table("sticky", "item bigint, admitted_seq bigint, est_cnt bigint")
-COUNTERS = Table("counters", "item bigint, est_cnt bigint")
-FREQUENT = Table("frequent", "item bigint, est_cnt bigint, n_items bigint")
+from pointstream.sinks.batch_tables import newest_rows
+from pointstream.streaming.job import BatchJob
+
 # Panes and windows are numbered by their start, in slides since the epoch.
-PANES = Table(
-    "panes",
-    "pane bigint, item bigint, cnt bigint",
-    keys=("pane", "item"),
-    totals={"cnt": "sum"},
-    clustered_by="pane",
-)
-WINDOWS = Table(
-    "windows",
-    "window bigint, frequent array<struct<item: bigint, cnt: bigint, n_items: bigint>>",
-    keys=("window",),
-)
+PANES = "pane bigint, item bigint, cnt bigint"
+WINDOWS = "window bigint, frequent array<struct<item: bigint, cnt: bigint, n_items: bigint>>"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-class ItemJob(StreamJob):
+class ItemJob(BatchJob):
     """A job for which each row with an item is one occurrence."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -50,94 +28,29 @@ class ItemJob(StreamJob):
 
 
 class RunningCounts(ItemJob):
-    """The exact histogram of every channel. A batch publishes only the counts it changed."""
+    """The exact histogram for each value of the integer columns ``by``, as a streaming aggregate.
+
+    The table ``counts`` gets the counts that each batch changed. They only grow, so the largest of
+    an item is its current one.
+    """
 
     output_mode = "update"
 
+    def __init__(self, spark: SparkSession, folder: str, by: Sequence[str] = ("channel_id",)):
+        super().__init__(spark, folder, by=list(by))
+        self.keys = [*by, "item"]
+        schema = ", ".join(f"{name} bigint" for name in (*self.keys, "cnt", "last_seq"))
+        self.counts = self._table("counts", schema)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        by_item = super().prepare(stream).groupBy(*COUNTS.keys)
+        by_item = super().prepare(stream).groupBy(*self.keys)
         return by_item.agg(F.expr("count(*) AS cnt"), F.expr("max(seq) AS last_seq"))
 
-    def apply(self, batch: DataFrame) -> None:
-        self.store.append(COUNTS, batch)
-
-    def result(self) -> DataFrame:
-        return self.store.read(COUNTS)
-
-
-class RunningSample(ItemJob):
-    """A uniform sample of ceil(1/phi) occurrences; the same one however the stream is batched."""
-
-    def __init__(self, spark: SparkSession, folder: str, phi: float, seed: int):
-        require_phi(phi)
-        super().__init__(spark, folder, phi=phi, seed=seed)
-        self.phi, self.seed = phi, seed
-
-    def apply(self, batch: DataFrame) -> None:
-        contenders = self.result().union(batch.select("seq", "item"))
-        self.store.replace(SAMPLE, reservoir.reservoir_sample(contenders, self.phi, self.seed))
-
-    def result(self) -> DataFrame:
-        return self.store.read(SAMPLE)
-
-
-class RunningStickyTable(ItemJob):
-    """The sticky table of a stream of ``n`` items. Fails if a batch breaks the ``seq`` order."""
-
-    def __init__(
-        self, spark: SparkSession, folder: str, n: int, goal: sticky.StickyGoal, seed: int
-    ):
-        require_at_least(0, n=n)
-        self.p, self.seed = goal.probability(n), seed
-        super().__init__(spark, folder, p=self.p, seed=seed)
-
-    def apply(self, batch: DataFrame) -> None:
-        first, last = batch.selectExpr("min(seq)", "max(seq)").first()
-        if first is None:
-            return
-        newest = self.store.facts.get("newest_seq", first - 1)
-        if first <= newest:
-            raise ValueError(f"seq {first} came out of order, after {newest}")
-        self.store.facts["newest_seq"] = last
-        table = sticky.extend_sticky_table(self.result(), batch, self.p, self.seed)
-        self.store.replace(STICKY, table)
-
-    def result(self) -> DataFrame:
-        return self.store.read(STICKY)
-
-
-class OpenEndedFrequentItems(ItemJob):
-    """The frequent items of a stream of unknown length N, from ceil(1/epsilon) counters.
-
-    Each batch is added to the counters, and all are lowered by the first count that no longer
-    fits (Misra and Gries, 1982; merged as in Agarwal et al., 2012). No count is ever more than
-    ``epsilon * N`` too low, whatever the order of the rows.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, phi: float, epsilon: float):
-        require_epsilon(phi, epsilon)
-        super().__init__(spark, folder, phi=phi, epsilon=epsilon)
-        self.capacity, self.min_share = math.ceil(1 / epsilon), phi - epsilon
-
-    def apply(self, batch: DataFrame) -> None:
-        n = self.store.facts["n_items"] = self.store.facts.get("n_items", 0) + batch.count()
-        added = self.store.read(COUNTERS).union(batch.selectExpr("item", "1L"))
-        totals = added.groupBy("item").agg(F.expr("sum(est_cnt) AS total"))
-        largest, seen = materialize_measured(
-            top_rows(totals, [F.desc("total"), "item"], self.capacity + 1),
-            overflow=f"coalesce(max(if(rank > {self.capacity}, total, 0)), 0)",
-        )
-        counters = largest.selectExpr("item", f"total - {seen['overflow']} AS est_cnt")
-        counters = counters.where("est_cnt > 0")
-        reported = counters.where(f"est_cnt >= {double(self.min_share * n)}")
-        side_by_side(
-            self.store.spark,
-            lambda: self.store.replace(COUNTERS, counters),
-            lambda: self.store.replace(FREQUENT, reported.selectExpr("*", f"{n}L AS n_items")),
-        )
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.counts.write(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.store.read(FREQUENT)
+        return newest_rows(self.counts.read(), self.keys)
 
 
 class WindowedFrequentItems(ItemJob):
@@ -155,26 +68,29 @@ class WindowedFrequentItems(ItemJob):
         require_at_least(1, slide_hours=slide_hours, n_panes=n_panes)
         super().__init__(spark, folder, phi=phi, slide_hours=slide_hours, n_panes=n_panes)
         self.phi, self.slide, self.n_panes = phi, f"{slide_hours} hours", n_panes
+        self.panes, self.windows = self._table("panes", PANES), self._table("windows", WINDOWS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         start = F.window("sent_at", self.slide).start.alias("start")
         timed = super().prepare(stream).where("sent_at IS NOT NULL").select(start, "item")
         return timed.selectExpr(f"(start - {_EPOCH}) DIV INTERVAL {self.slide} AS pane", "item")
 
-    def apply(self, batch: DataFrame) -> None:
-        counted = batch.groupBy(*PANES.keys).agg(F.expr("count(*) AS cnt"))
-        added = self.store.append(PANES, counted.sortWithinPartitions("pane"))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        counted = batch.groupBy("pane", "item").agg(F.expr("count(*) AS cnt"))
+        self.panes.write(counted.sortWithinPartitions("pane"), batch_id)
+        added = self.panes.read_batch(batch_id)
         span = self.n_panes - 1
         its_windows = f"explode(sequence(pane - {span}, pane)) AS window"
         stale, n_stale = materialize_counted(added.selectExpr(its_windows).distinct())
         needed = stale.selectExpr(f"explode(sequence(window, window + {span})) AS pane")
-        nearby = self.store.changes(PANES).where(covering_filter(needed, "pane"))
+        nearby = self.panes.read().where(covering_filter(needed, "pane"))
         counts = nearby.selectExpr("item", "cnt", its_windows)
         counts = lookup_join(counts, stale, ["window"], "left_semi", rows=n_stale)
         fresh = frequent.true_frequent_items(counts, self.phi, ["window"], weight="cnt")
         listed = "collect_list(struct(item, cnt, n_items)) FILTER (WHERE cnt > 0) AS frequent"
-        self.store.append(WINDOWS, union_all([stale, fresh]).groupBy("window").agg(F.expr(listed)))
+        revised = union_all([stale, fresh]).groupBy("window").agg(F.expr(listed))
+        self.windows.write(revised, batch_id)
 
     def result(self) -> DataFrame:
         start = f"{_EPOCH} + window * INTERVAL {self.slide} AS window_start"
-        return self.store.read(WINDOWS).selectExpr(start, "inline(frequent)")
+        return newest_rows(self.windows.read(), ["window"]).selectExpr(start, "inline(frequent)")

@@ -1,115 +1,113 @@
-"""The frame of a streaming job whose batches change stored tables exactly once."""
+"""What all streaming jobs share: a folder with their settings, Spark's checkpoint and their tables.
 
+A job ends in Spark's file sink if its plan only appends, and else in a `BatchTable`. Either way its
+tables are plain Parquet, and Spark's checkpoint alone tells how far it has come.
+"""
+
+import json
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import partial
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pointstream.filesystem import Files
 from pointstream.functions.geometry import in_plane
 from pointstream.plans.checkpoints import temporary_checkpoints
-from pointstream.sources.store import TableStore
+from pointstream.plans.small_frames import small_frame
+from pointstream.sinks.batch_tables import BatchTable
 
 _POLL_SECONDS = 0.05
+_SETTINGS = "_settings.json"
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its stream's checkpoint in ``folder``.
+    """A streaming query in ``folder``.
 
-    Each batch's changes are committed together with the batch's number, so a batch that Spark
-    delivers again after a failure is recognized and changes nothing. To resume after a stop, make
-    the job again with the same folder and ``settings`` and run it on the same source. What a batch
-    materializes along the way is removed once it is committed.
+    To resume after a stop, make the job again with the same folder and ``settings``, and run it on
+    the same source. ``n_partitions`` is the number of shuffle partitions that it began with.
     """
 
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, **settings: Any):
-        self.store = TableStore(spark, folder)
-        self._final_batch: int | None = None
-        self._settings = {"job": type(self).__name__, **settings}
-        stored = self.store.facts.get("settings", self._settings)
-        if stored != self._settings:
-            raise ValueError(f"{folder} was started with {stored}, not {self._settings}")
+        files, settings = Files(spark, folder), {"job": type(self).__name__, **settings}
+        if not files.exists(_SETTINGS):
+            n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            files.write_text(_SETTINGS, json.dumps({**settings, "n_partitions": n_partitions}))
+        stored = json.loads(files.read_text(_SETTINGS))
+        self.spark, self.folder, self.n_partitions = spark, files.root, stored.pop("n_partitions")
+        if stored != settings:
+            raise ValueError(f"{folder} was started with {stored}, not {settings}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs as a streaming plan, with Spark's own state if any."""
+        """The job's streaming plan, with its state in Spark's state store."""
         return stream
 
-    @abstractmethod
-    def apply(self, batch: DataFrame) -> None:
-        """Change the stored tables by one prepared batch."""
-
     @abstractmethod
     def result(self) -> DataFrame:
         """The published result as of the last batch."""
 
-    @property
-    def finished(self) -> bool:
-        """Whether the job wants no more input."""
-        return False
-
-    @contextmanager
-    def transaction(self) -> Iterator[None]:
-        """Change the job's tables all at once, recording the settings that they were made with."""
-        with self.store.transaction():
-            self.store.facts["settings"] = self._settings
-            yield
-
-    def start(self, stream: DataFrame, source: str = "main", **trigger: Any) -> StreamingQuery:
-        """Start processing in the background. Each ``source`` name has a checkpoint of its own."""
-        writer = (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store.folder}/_checkpoints/{source}")
-            .foreachBatch(partial(self._take_batch, source))
-        )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+        """Start processing in the background, batch after batch."""
+        return self._start(self._sink(self._writer(stream)), "_checkpoint", trigger)
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that has arrived so far, then stop."""
-        if not self.finished:
-            self._wait_for(self.start(stream, availableNow=True), timeout=None)
-
-    def follow(self, stream: DataFrame, timeout: float | None = None, source: str = "main") -> None:
-        """Process a live stream until the job is finished; fail after ``timeout`` seconds."""
-        if not self.finished:
-            self._wait_for(self.start(stream, source), timeout)
-
-    def _wait_for(self, query: StreamingQuery, timeout: float | None) -> None:
-        started = time.monotonic()
-        try:
-            while not (query.awaitTermination(_POLL_SECONDS) or self._may_stop(query)):
-                if timeout is not None and time.monotonic() - started > timeout:
-                    raise TimeoutError(f"the stream delivered too little in {timeout} seconds")
-        finally:
-            query.stop()
-
-    def _may_stop(self, query: StreamingQuery) -> bool:
-        """Whether Spark has also completed the batch that finished the job."""
-        if self._final_batch is None or query.lastProgress is None:
-            return False
-        return query.lastProgress.batchId >= self._final_batch
-
-    def _take_batch(self, source: str, batch: DataFrame, batch_id: int) -> None:
-        if self.finished:
-            return
-        if batch_id <= self.store.facts.get("batches", {}).get(source, -1):
-            # Spark's own state still has to advance past a batch that the tables already hold.
-            batch.write.format("noop").mode("append").save()
-            return
-        with temporary_checkpoints(self.store.spark), self.transaction():
-            self.apply(batch)
-            self.store.facts.setdefault("batches", {})[source] = batch_id
-        if self.finished:
-            self._final_batch = batch_id
-
-
-class ArrivalJob(StreamJob):
+        """Process everything that has arrived so far, in as many batches as the source makes."""
+        run_until(self.start(stream, availableNow=True), lambda: False)
+
+    @abstractmethod
+    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Say where the prepared rows go."""
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self.prepare(stream).writeStream.outputMode(self.output_mode)
+
+    def _start(self, writer: DataStreamWriter, checkpoint: str, trigger: dict) -> StreamingQuery:
+        timed = writer.trigger(**trigger) if trigger else writer
+        return timed.start(checkpointLocation=f"{self.folder}/{checkpoint}")
+
+
+class FileSinkJob(StreamJob):
+    """A job whose prepared rows Spark's file sink appends to ``<folder>/<table>``, exactly once."""
+
+    table: str
+    schema: str
+
+    def appended(self) -> DataFrame:
+        """The rows of all completed batches."""
+        if not Files(self.spark, self.folder).exists(self.table):
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{self.table}")
+
+    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").option("path", f"{self.folder}/{self.table}")
+
+
+class BatchJob(StreamJob):
+    """A job that works each prepared batch into partitions of its tables.
+
+    What a batch materializes along the way is removed when it is done.
+    """
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the batch's partitions. After a failure, some of them may exist already."""
+
+    def _table(self, name: str, schema: str) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema)
+
+    def _sink(self, writer: DataStreamWriter, first_id: int = 0) -> DataStreamWriter:
+        def take(batch: DataFrame, batch_id: int) -> None:
+            with temporary_checkpoints(self.spark):
+                self.apply(batch, first_id + batch_id)
+
+        return writer.foreachBatch(take)
+
+
+class ArrivalJob(BatchJob):
     """A job on a stream of ``arrival_id, observed_at, x, y`` that takes each usable arrival once.
 
     A redelivery may come however late, so the ids seen are kept in Spark's state store for good.
@@ -117,3 +115,16 @@ class ArrivalJob(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(in_plane()).dropDuplicates(["arrival_id"])
+
+
+def run_until(
+    query: StreamingQuery, is_done: Callable[[], bool], timeout: float | None = None
+) -> None:
+    """Let a query run until it ends or ``is_done``, then stop it. Its failure is raised here."""
+    started = time.monotonic()
+    try:
+        while not (query.awaitTermination(_POLL_SECONDS) or is_done()):
+            if timeout is not None and time.monotonic() - started > timeout:
+                raise TimeoutError(f"the stream delivered too little in {timeout} seconds")
+    finally:
+        query.stop()

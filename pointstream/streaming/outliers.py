@@ -4,10 +4,14 @@ Neighbor counts only ever grow, so a batch can change the stored verdicts only n
 and only those changes are written. Stored rows are sorted by ``zone``, a tile's place on a curve
 through the plane, so a batch of any size reads just the files around it. Unless a batch is too
 large to broadcast, the stored points are never shuffled.
+
+In a table of outliers, the largest ``n_neighbors`` of a point is its current one, and a count above
+``m`` withdraws it. In the grid, the latest ``batch`` of a cell counts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pointstream.arguments import require_at_least
 from pointstream.functions.geometry import Ball
@@ -16,36 +20,16 @@ from pointstream.operators.outliers import exact_outliers
 from pointstream.operators.proximity import locations, near_pairs, uncrowded
 from pointstream.operators.tiled import point_tiling
 from pointstream.plans.checkpoints import materialize_counted
-from pointstream.plans.concurrency import side_by_side
 from pointstream.plans.joins import lookup_join, union_all
 from pointstream.plans.tiles import TILE, Tiling
-from pointstream.sources.store import Table
+from pointstream.sinks.batch_tables import START, BatchTable, newest_rows
 from pointstream.streaming.job import ArrivalJob
 
-GRID = Table(
-    "grid",
-    "cell_i bigint, cell_j bigint, size bigint, n_arrived bigint, cell_class string, zone bigint",
-    keys=grid.CELL,
-    clustered_by="zone",
-)
-LOCATIONS = Table(
-    "locations",
-    "x double, y double, weight bigint, zone bigint",
-    keys=("x", "y", "zone"),
-    totals={"weight": "sum"},
-    clustered_by="zone",
-)
-OUTLIERS = Table(
-    "outliers",
-    "origin string, id bigint, x double, y double, n_neighbors bigint, zone bigint",
-    keys=("origin", "id"),
-    clustered_by="zone",
-)
-BOXED = Table("boxed", f"{density.MEMBERS}, zone bigint", clustered_by="zone")
-BOXES = Table("boxes", density.BOXES)
-VERDICTS = Table("verdicts", "arrival_id bigint, is_outlier boolean, n_neighbors bigint")
-SIGHTINGS = Table("sightings", "arrival_id bigint, observed_at timestamp_ntz, x double, y double")
-ISOLATED = Table("isolated", f"{SIGHTINGS.schema}, n_neighbors bigint", keys=("arrival_id",))
+GRID = "cell_i bigint, cell_j bigint, size bigint, n_arrived bigint, cell_class string, zone bigint"
+LOCATIONS = "x double, y double, weight bigint, zone bigint"
+OUTLIERS = "origin string, id bigint, x double, y double, zone bigint, n_neighbors bigint"
+VERDICTS = "arrival_id bigint, is_outlier boolean, n_neighbors bigint"
+SIGHTINGS = "arrival_id bigint, observed_at timestamp_ntz, x double, y double"
 
 # An arrival can change the class of cells three away, which depends on cells three farther still.
 _GRID_ZONES = Tiling(grid.CELL, bits=8, margin=6)
@@ -61,20 +45,32 @@ class OutlierJob(ArrivalJob):
         self.d, self.m, self._zones = d, m, point_tiling(Ball.of(d))
         super().__init__(spark, folder, d=d, m=m, **settings)
 
-    def _publish(self, table: Table, new_pairs: DataFrame, known_pairs: DataFrame) -> None:
-        """Insert the new outliers, raise the counts of known ones, and delete those past ``m``.
+    def _current(self, changes: DataFrame) -> DataFrame:
+        """The outliers that some rows of a table of outliers leave."""
+        points = changes.groupBy(*changes.drop("n_neighbors", "batch").columns)
+        latest = points.agg(F.expr("max(n_neighbors) AS n_neighbors"))
+        return latest.where(f"n_neighbors <= {self.m}")
+
+    def _publish(
+        self, table: BatchTable, batch_id: int, new_pairs: DataFrame, known_pairs: DataFrame
+    ) -> None:
+        """Write the new outliers and the raised counts of known ones.
 
-        Both arguments have a row of ``table`` for each neighbor gained, with its ``near_weight``.
+        Both kinds of pairs have a row of ``table`` per neighbor gained, with its ``near_weight``.
         """
-        identity = [name for name in table.columns if name != "n_neighbors"]
+        *identity, _ = StructType.fromDDL(table.schema).names
         pairs = union_all([new_pairs.selectExpr("*", "0L AS n_neighbors"), known_pairs])
         changes = (
             pairs.groupBy(*identity, F.expr("n_neighbors AS n_before"))
             .agg(F.expr("sum(near_weight) AS n_gained"))
             .selectExpr("*", "n_before + n_gained AS n_neighbors")
-            .selectExpr("*", f"n_neighbors > {self.m} AS deleted")
         )
-        self.store.append(table, changes.where("n_before > 0 OR NOT deleted"))
+        table.write(changes.where(f"n_before > 0 OR n_neighbors <= {self.m}"), batch_id)
+
+
+def _by_zone(rows: DataFrame) -> DataFrame:
+    """Give each file its own range of zones, so that a filter on them skips most files."""
+    return rows.repartitionByRange("zone").sortWithinPartitions("zone")
 
 
 class RunningGrid(OutlierJob):
@@ -82,15 +78,16 @@ class RunningGrid(OutlierJob):
 
     def __init__(self, base: DataFrame, folder: str, d: float, m: int):
         super().__init__(base.sparkSession, folder, d, m)
-        if not self.store.folders(GRID.name):
+        self.grid = self._table("grid", GRID)
+        if not self.grid.holds(START):
             cells = grid.classified_grid(base, d, m).selectExpr("*", "0L AS n_arrived")
-            with self.transaction():
-                self.store.replace(GRID, _GRID_ZONES.with_zone(cells))
+            self.grid.write(_by_zone(_GRID_ZONES.with_zone(cells)), START)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived, n_arrived = materialize_counted(grid.cell_counts(batch, self.d))
+        known = self._around(arrived, n_arrived, batch_id)
         merged = (
-            union_all([self._around(arrived, n_arrived), arrived.selectExpr("*", "size AS added")])
+            union_all([known, arrived.selectExpr("*", "size AS added")])
             .groupBy(*grid.CELL)
             .agg(
                 F.expr("sum(size) AS size"),
@@ -103,20 +100,17 @@ class RunningGrid(OutlierJob):
         # only really move toward 'inlier', so they are never taken for changed.
         classified = grid.classify_cells(grid.cell_neighborhoods(merged), self.m)
         changed = classified.where(f"grown OR {_DENSITY} > old_density")
-        self.store.append(GRID, _GRID_ZONES.with_zone(changed))
+        self.grid.write(_GRID_ZONES.with_zone(changed), batch_id)
 
     def result(self) -> DataFrame:
-        return self.store.read(GRID).drop("zone")
+        return newest_rows(self.grid.read().drop("zone"), grid.CELL)
 
-    def _around(self, arrived: DataFrame, n_arrived: int) -> DataFrame:
-        in_reach = _GRID_ZONES.zones_around(arrived)
+    def _around(self, arrived: DataFrame, n_arrived: int, batch_id: int) -> DataFrame:
+        in_reach = self.grid.read(before=batch_id).where(_GRID_ZONES.zones_around(arrived))
+        placed = _GRID_PATCHES.with_tile(in_reach.drop("zone"))
         patches = _GRID_PATCHES.copies(arrived).select(*TILE)
-
-        def nearby(cells: DataFrame) -> DataFrame:
-            placed = _GRID_PATCHES.with_tile(cells.where(in_reach))
-            return lookup_join(placed, patches, TILE, "left_semi", rows=4 * n_arrived)
-
-        return self.store.read(GRID, nearby)
+        nearby = lookup_join(placed, patches, TILE, "left_semi", rows=4 * n_arrived)
+        return newest_rows(nearby.drop(*TILE), grid.CELL)
 
 
 class ArrivalVerdicts(OutlierJob):
@@ -124,18 +118,21 @@ class ArrivalVerdicts(OutlierJob):
 
     def __init__(self, base: DataFrame, folder: str, d: float, m: int):
         super().__init__(base.sparkSession, folder, d, m)
-        if not self.store.folders(BOXED.name):
+        self.base = self._table("base", f"{density.MEMBERS}, zone bigint")
+        self.boxes = self._table("boxes", density.BOXES)
+        self.verdicts = self._table("verdicts", VERDICTS)
+        if not self.base.holds(START):
             boxed = density.BoxedPoints.build(locations(base), d)
-            with self.transaction():
-                self.store.facts["splits"] = boxed.boxes_per_split
-                self.store.replace(BOXED, self._zones.with_zone(boxed.members))
-                self.store.replace(BOXES, boxed.boxes)
+            members = _by_zone(self._zones.with_zone(boxed.members))
+            BatchTable.write_together(START, (self.boxes, boxed.boxes), (self.base, members))
+        splits = self.boxes.read().groupBy(F.length("path")).count().collect()
+        self._boxes_per_split = [n_boxes for _, n_boxes in sorted(splits)]
 
-    def apply(self, batch: DataFrame) -> None:
-        store = self.store
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrivals, n_arrivals = materialize_counted(batch.select("arrival_id", "x", "y"))
-        nearby = store.read(BOXED).where(self._zones.zones_around(arrivals))
-        base = density.BoxedPoints(self.d, nearby, store.read(BOXES), store.facts["splits"])
+        nearby = self.base.read_batch(START).where(self._zones.zones_around(arrivals))
+        boxes = self.boxes.read_batch(START)
+        base = density.BoxedPoints(self.d, nearby, boxes, self._boxes_per_split)
         counts = base.count_near(arrivals.select("x", "y").distinct(), n_arrivals, enough=self.m)
         verdicts = (
             lookup_join(arrivals, counts, ["x", "y"], "left", rows=n_arrivals)
@@ -143,10 +140,10 @@ class ArrivalVerdicts(OutlierJob):
             .selectExpr("*", f"n <= {self.m} AS is_outlier")
             .selectExpr("*", "if(is_outlier, n, NULL) AS n_neighbors")
         )
-        store.append(VERDICTS, verdicts)
+        self.verdicts.write(verdicts, batch_id)
 
     def result(self) -> DataFrame:
-        return self.store.read(VERDICTS)
+        return self.verdicts.read().drop("batch")
 
 
 class RunningOutliers(OutlierJob):
@@ -154,32 +151,34 @@ class RunningOutliers(OutlierJob):
 
     def __init__(self, base: DataFrame, folder: str, d: float, m: int):
         super().__init__(base.sparkSession, folder, d, m)
-        if not self.store.folders(OUTLIERS.name):
+        self.places = self._table("locations", LOCATIONS)
+        self.outliers = self._table("outliers", OUTLIERS)
+        if not self.outliers.holds(START):
             named = base.selectExpr("'base' AS origin", "point_id AS id", "x", "y")
-            replace, with_zone = self.store.replace, self._zones.with_zone
-            with self.transaction():
-                side_by_side(
-                    base.sparkSession,
-                    lambda: replace(LOCATIONS, with_zone(locations(base))),
-                    lambda: replace(OUTLIERS, with_zone(exact_outliers(named, d, m))),
-                )
-
-    def apply(self, batch: DataFrame) -> None:
+            BatchTable.write_together(
+                START,
+                (self.places, _by_zone(self._zones.with_zone(locations(base)))),
+                (self.outliers, _by_zone(self._zones.with_zone(exact_outliers(named, d, m)))),
+            )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         named = batch.selectExpr("'arrival' AS origin", "arrival_id AS id", "x", "y")
         arrivals, n_arrivals = materialize_counted(self._zones.with_zone(named))
         in_reach = self._zones.zones_around(arrivals)
-        added = self.store.append(LOCATIONS, locations(arrivals, ["zone"]))
-        everyone = self.store.changes(LOCATIONS).where(in_reach).drop("zone")
-        known = self.store.read(OUTLIERS, lambda rows: rows.where(in_reach))
+        self.places.write(locations(arrivals, ["zone"]), batch_id)
+        added = self.places.read_batch(batch_id)
+        everyone = self.places.read().where(in_reach).drop("zone", "batch")
+        known = self._current(self.outliers.read(before=batch_id).where(in_reach))
         lonely = uncrowded(arrivals, self.d, self.m, n_points=n_arrivals)
         self._publish(
-            OUTLIERS,
+            self.outliers,
+            batch_id,
             near_pairs(lonely, everyone, self.d, n_probes=n_arrivals),
             near_pairs(known, added, self.d, n_targets=n_arrivals),
         )
 
     def result(self) -> DataFrame:
-        return self.store.read(OUTLIERS).drop("zone")
+        return self._current(self.outliers.read().drop("zone"))
 
 
 class WindowedOutliers(OutlierJob):
@@ -193,12 +192,15 @@ class WindowedOutliers(OutlierJob):
         require_at_least(1, hours=hours)
         super().__init__(spark, folder, d, m, hours=hours)
         self._span = f"INTERVAL {hours} HOURS"
+        self.sightings = self._table("sightings", SIGHTINGS)
+        self.outliers = self._table("outliers", f"{SIGHTINGS}, n_neighbors bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return super().prepare(stream.where("observed_at IS NOT NULL"))
 
-    def apply(self, batch: DataFrame) -> None:
-        arrivals = self._slotted(self.store.append(SIGHTINGS, batch))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.sightings.write(batch, batch_id)
+        arrivals = self._slotted(self.sightings.read_batch(batch_id))
         n_arrivals, earliest, latest = arrivals.selectExpr(
             "count(*)",
             f"string(min(observed_at) - {self._span})",
@@ -208,17 +210,18 @@ class WindowedOutliers(OutlierJob):
             return
         # Parquet statistics skip the stored batches that lie outside this stretch of time.
         in_reach = f"observed_at BETWEEN TIMESTAMP_NTZ '{earliest}' AND TIMESTAMP_NTZ '{latest}'"
-        seen = self._slotted(self.store.read(SIGHTINGS).where(in_reach))
-        known = self._slotted(self.store.read(ISOLATED, lambda rows: rows.where(in_reach)))
+        seen = self._slotted(self.sightings.read().where(in_reach).drop("batch"))
+        known = self._slotted(self._current(self.outliers.read(before=batch_id).where(in_reach)))
         lonely = uncrowded(arrivals, self.d, self.m, ["slot"], n_arrivals)
         self._publish(
-            ISOLATED,
+            self.outliers,
+            batch_id,
             self._pairs(lonely, seen, n_probes=3 * n_arrivals),
             self._pairs(known, arrivals, n_targets=n_arrivals),
         )
 
     def result(self) -> DataFrame:
-        return self.store.read(ISOLATED).drop("x", "y")
+        return self._current(self.outliers.read().drop("x", "y"))
 
     def _slotted(self, arrivals: DataFrame) -> DataFrame:
         since_origin = "observed_at - TIMESTAMP_NTZ '0001-01-01 00:00:00'"

@@ -6,8 +6,8 @@ from pyspark.sql import SparkSession
 
 from pointstream.operators import density, links, outliers
 from pointstream.plans import joins, pruning
-from pointstream.sources import store
 from tests.odd_tables import write_odd_tables
+from tests.streams import Rehearsal
 
 # JVM options that suit thousands of tiny jobs.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xmn512m"
@@ -62,14 +62,21 @@ def any_tables(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def rehearsal(spark, tmp_path):
+    """Streams commit a state store per partition and batch, so they get only a few."""
+    spark.conf.set("spark.sql.shuffle.partitions", 3)
+    yield Rehearsal(spark, tmp_path)
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch):
-    """Take the paths meant for large inputs and long streams: salt, no broadcast, compaction."""
+    """Take the paths meant for large inputs: salt, no broadcast, few ranges."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 16)
     monkeypatch.setattr(joins, "WITNESS_STRIDE", 2)
     monkeypatch.setattr(pruning, "MAX_RANGES", 2)
-    monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 2)
 
 
 @pytest.fixture(params=["small", "huge"])

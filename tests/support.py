@@ -4,8 +4,8 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from pointstream.filesystem import Files
 from pointstream.plans.small_frames import small_frame
-from pointstream.sources.store import TableStore
 from pointstream.sources.tables import SCHEMAS
 
 
@@ -62,13 +62,15 @@ def physical_plan(df: DataFrame, capsys):
     return capsys.readouterr().out
 
 
-def crash(monkeypatch, moment):
-    """Make stores fail just 'before' or just 'after' they commit."""
-    commit = TableStore._commit
+def crash(monkeypatch, moment, table=""):
+    """Fail just 'before' or just 'after' a partition appears, in any table or in the one named."""
+    move = Files.move
 
-    def failing_commit(store):
-        if moment == "after":
-            commit(store)
-        raise OSError("power cut")
+    def failing_move(files, name, new_name):
+        is_hit = "=" in new_name and files.root.endswith(table)
+        if moment == "after" or not is_hit:
+            move(files, name, new_name)
+        if is_hit:
+            raise OSError("power cut")
 
-    monkeypatch.setattr(TableStore, "_commit", failing_commit)
+    monkeypatch.setattr(Files, "move", failing_move)

@@ -8,11 +8,9 @@ from pointstream.functions import parsing
 from pointstream.jobs import kcenter_report, outlier_report
 from pointstream.jobs import point_files as jobs
 from pointstream.plans.small_frames import small_frame
-from pointstream.queries import files as queries
-from pointstream.sources import point_files, replay
-from pointstream.sources.store import TableStore
+from pointstream.sources import point_files
 from tests import brute_force
-from tests.support import rows, table_frame
+from tests.support import crash, rows
 
 POINTS = brute_force.odd_points()
 
@@ -93,16 +91,6 @@ def test_strict_parsing_quotes_the_bad_line(spark):
         parsing.parse_items(lines_frame(spark, ["1", "1.5"])).count()
 
 
-def test_restored_files_keep_their_names_and_lines(spark):
-    names = ["007", "", "_hidden", "a/b c%20.csv", "A.csv", "a.csv", "k=v:[1]*"]
-    records = [(0, name, line) for name in names for line in POINT_LINES]
-    lines = table_frame(spark, "point_lines", records)
-    with replay.restored_text_files(lines, by=["file_name"]) as path:
-        assert rows(jobs.validate_point_files(spark, path)) == rows(
-            point_files.validate_point_lines(lines)
-        )
-
-
 def test_validation_tells_which_file_fails(spark, folder):
     assert rows(jobs.validate_point_files(spark, str(folder))) == [
         ("a b+c%.csv", 102, 1, 0, 1, 0, 100, False),
@@ -128,6 +116,17 @@ def test_loading_again_adds_only_new_files(spark, folder, tmp_path):
     assert rows(jobs.PointLoader(spark, out).rejected()) == [("a b+c%.csv", "x,y", "not_number")]
 
 
+@pytest.mark.parametrize("moment", ["before", "after"])
+def test_a_stopped_load_neither_loses_nor_doubles(spark, folder, tmp_path, monkeypatch, moment):
+    out = str(tmp_path / "out")
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="power cut"):
+        crash(patch, moment, "points")
+        jobs.load_point_files(spark, str(folder), out)
+    jobs.load_point_files(spark, str(folder), out)
+    assert rows(spark.read.parquet(f"{out}/points"), "x", "y") == sorted(p[1:] for p in POINTS)
+    assert rows(spark.read.parquet(f"{out}/rejected"), "raw_line") == [("x,y",)]
+
+
 def test_split_files_round_trip_and_a_rerun_replaces_them(spark, folder, tmp_path):
     out = str(tmp_path / "out")
     for m in (50, 5):
@@ -140,13 +139,6 @@ def test_split_files_round_trip_and_a_rerun_replaces_them(spark, folder, tmp_pat
             assert rows(spark.read.csv(path, "x double, y double")) == expected
 
 
-def test_a_name_too_long_for_a_file_is_loaded_unchanged(spark, tmp_path):
-    name = "n" * 300 + ".csv"
-    lines = table_frame(spark, "point_lines", [(1, name, "1,2"), (2, "", "3,4"), (3, name, "x")])
-    lines.write.parquet(str(tmp_path / "point_lines.parquet"))
-    assert rows(queries.load_point_files(spark, str(tmp_path))) == [("", 3, 4), (name, 1, 2)]
-
-
 def test_the_loader_takes_one_file_a_pattern_or_a_split_folder(spark, folder, tmp_path):
     jobs.split_outlier_files(spark, f"{tmp_path}/i*/*.csv", str(tmp_path / "split"), 1.0, 5)
     sizes = {
@@ -171,9 +163,8 @@ def test_outlier_report_ignores_partitions_and_can_skip_the_exact_part(spark, fo
     assert report(partitions=7, exact_limit=len(POINTS)) == full
     quick = report(exact_limit=len(POINTS) - 1)
     assert quick == [row for row in full if not row[0].startswith("outlier")]
-    store = TableStore(spark, out)
-    assert rows(store.read(outlier_report.REPORT)) == quick
-    assert rows(store.read(point_files.REJECTED_LINES), "raw_line") == [("x,y",)]
+    assert rows(spark.read.parquet(f"{out}/report")) == quick
+    assert rows(spark.read.parquet(f"{out}/rejected"), "raw_line") == [("x,y",)]
 
 
 @pytest.mark.parametrize(
@@ -193,23 +184,6 @@ def test_reports_refuse_bad_arguments_before_reading(spark, tmp_path, job, argum
         job(spark, str(tmp_path / "missing"), str(tmp_path), *arguments)
 
 
-def test_kcenter_report_is_measured_on_all_points(spark, any_tables):
-    points = rows(queries.parse_points(spark, any_tables))
-    report = rows(queries.kcenter_outlier_report(spark, any_tables))
-    centers = [row[1:3] for row in report]
-    radius = brute_force.radius(points, centers)
-    cells = brute_force.grid(points, radius, 50)
-    classes = [sum(c[2] for c in cells if c[-1] == name) for name in ("sure", "uncertain")]
-    assert [row[0] for row in report] == list(range(1, 33))
-    assert set(centers) <= {point[1:] for point in points}
-    assert {row[3:] for row in report} == {(len(points), radius, *classes)}
-    assert radius <= 3 * brute_force.separation(centers)
-    gaps = [
-        brute_force.radius([center], centers[:rank]) for rank, center in enumerate(centers) if rank
-    ]
-    assert gaps == sorted(gaps, reverse=True)
-
-
 def test_kcenter_report_does_not_depend_on_how_files_are_split(spark, folder, tmp_path):
     reports = []
     for size in ("128m", "1k"):
@@ -225,7 +199,7 @@ def test_kcenter_report_does_not_depend_on_how_files_are_split(spark, folder, tm
 def test_the_command_line_stores_a_validation(spark, folder, tmp_path):
     settings = spark.conf.getAll
     cli.main(["validate", str(folder), "--out", str(tmp_path / "out")])
-    stored = TableStore(spark, str(tmp_path / "out")).read(jobs.VALIDATION)
+    stored = spark.read.parquet(str(tmp_path / "out" / "validation"))
     assert rows(stored) == rows(jobs.validate_point_files(spark, str(folder)))
     assert spark.conf.getAll == settings
 

@@ -8,10 +8,12 @@ import pytest
 from tests.support import assert_matches_sql, physical_plan
 
 
-def stated_queries():
-    for area in ("outliers", "clustering", "items", "streams", "files"):
-        queries = import_module(f"pointstream.queries.{area}")
-        for name, sql in vars(import_module(f"pointstream.queries.{area}_sql")).items():
+def stated_queries(
+    package="pointstream.queries", areas=("outliers", "clustering", "items", "files")
+):
+    for area in areas:
+        queries = import_module(f"{package}.{area}")
+        for name, sql in vars(import_module(f"{package}.{area}_sql")).items():
             if name.isupper() and callable(getattr(queries, name.lower(), None)):
                 yield pytest.param(getattr(queries, name.lower()), sql, id=name.lower())
 

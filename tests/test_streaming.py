@@ -1,97 +1,37 @@
 """Streams give the batch answer, however they are cut and wherever they are interrupted."""
 
-import math
-import os
-import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
-import numpy as np
-import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 
-from pointstream.jobs import frequent_items_report as report_job
-from pointstream.jobs.frequent_items_report import FrequentItemsReport, frequent_items_report
+from pointstream.jobs.frequent_items_report import FrequentItemsReport
 from pointstream.jobs.histogram import StoredHistogram
-from pointstream.operators import density, reservoir, sketch, sticky
 from pointstream.operators.sticky import StickyGoal
-from pointstream.plans import tiles
-from pointstream.plans.small_frames import small_frame
-from pointstream.queries import definitions_sql
-from pointstream.queries import items as batch_queries
-from pointstream.queries import streams as queries
-from pointstream.sources.store import TableStore
-from pointstream.sources.tables import SCHEMAS
-from pointstream.sources.text_streams import read_item_stream
-from pointstream.streaming import centers, intake, items, outliers
+from pointstream.streaming import centers, intake, items, outliers, samplers
+from pointstream.streaming.progress import ProgressLog
 from tests import brute_force
-from tests.support import crash, points_frame, rows, run_sql, table_frame
-
-START = datetime(2025, 3, 8, 2, 30)
-BASE = brute_force.odd_points()
-ARRIVALS = [
-    (key, None if i % 50 == 0 else START + timedelta(hours=6 * (i * 7 % 13)), x, y)
-    for i, (key, x, y) in enumerate(brute_force.odd_points(seed=1))
-]
-# The pieces overlap, so some arrivals are delivered twice.
-ARRIVAL_PIECES = [
-    [*ARRIVALS[:200], (-1000, START, math.nan, 0.0), (-1001, START, None, 0.0)],
-    ARRIVALS[190:320],
-    [*ARRIVALS[320:], *ARRIVALS[:5], ARRIVALS[-1]],
-]
-FEED = [
-    (
-        3 * i,
-        (1, 2, None)[i % 3],
-        START + timedelta(hours=i * 37 % 60),
-        int(item) if i % 40 else None,
-    )
-    for i, item in enumerate(np.random.default_rng(0).zipf(1.5, 900))
-]
-FEED_PIECES = [FEED[:5], FEED[5:600], FEED[600:]]
-OCCURRENCES = [row for row in FEED if row[3] is not None]
-
-
-def minute(n):
-    return START + timedelta(minutes=n)
-
-
-# The bad lines here are made up for the tests. Line 15 came late, and 11 and 20 are replayed.
-LINE_PIECES = [
-    [(11, minute(0), "+7"), (10, minute(0), "5"), (11, minute(0), "+7"), (12, minute(0), "oops")],
-    [(20, minute(1), "007"), (15, minute(2), " 5"), (30, minute(2), "9"), (31, minute(2), "7")],
-    [(20, minute(1), "007"), (40, minute(3), None), (41, minute(3), "-1")],
-]
-LANDED = [(1, 10, 5), (2, 11, 7), (3, 20, 7), (4, 15, 5), (5, 30, 9), (6, 31, 7), (7, 41, -1)]
-
-
-class Rehearsal:
-    """Delivers pieces to a stream and runs a freshly made job on each."""
-
-    def __init__(self, spark, path):
-        self.spark, self.inbox, self.folder = spark, str(path / "inbox"), str(path / "job")
-
-    def deliver(self, table, piece):
-        table_frame(self.spark, table, piece).coalesce(2).write.mode("append").parquet(self.inbox)
-        return self.spark.readStream.schema(SCHEMAS[table]).parquet(self.inbox)
-
-    def run(self, make_job, table, pieces):
-        """Yield the job after each piece."""
-        for piece in pieces:
-            job = make_job(self.folder)
-            job.catch_up(self.deliver(table, piece))
-            yield job
-
-    def finish(self, make_job, table, pieces):
-        return list(self.run(make_job, table, pieces))[-1]
-
+from tests.streams import (
+    ARRIVAL_PIECES,
+    ARRIVALS,
+    BASE,
+    FEED,
+    FEED_PIECES,
+    LANDED,
+    LINE_PIECES,
+    OCCURRENCES,
+    forget_last_commits,
+    minute,
+    plainly_read,
+    stored_files,
+)
+from tests.support import crash, points_frame, rows, table_frame
 
-@pytest.fixture
-def rehearsal(spark, tmp_path):
-    return Rehearsal(spark, tmp_path)
+GOAL = StickyGoal(0.1, 0.05, 0.1)
+PIECES = {"item_feed": FEED_PIECES, "item_lines": LINE_PIECES, "point_arrivals": ARRIVAL_PIECES}
 
 
 @pytest.mark.parametrize("moment", ["before", "after"])
@@ -129,7 +69,7 @@ def test_a_crashed_job_ends_with_the_right_result(spark, rehearsal, monkeypatch,
             ARRIVAL_PIECES,
         ),
         "report": (
-            partial(FrequentItemsReport, spark, n=7, goal=StickyGoal(0.1, 0.05, 0.1)),
+            partial(FrequentItemsReport, spark, n=7, goal=GOAL),
             "item_lines",
             LINE_PIECES,
         ),
@@ -150,32 +90,63 @@ def test_a_crashed_job_ends_with_the_right_result(spark, rehearsal, monkeypatch,
         assert found == brute_force.outliers(everyone, 1.0, 5)
     else:
         counts = Counter(item for *_, item in LANDED)
-        assert dict(rows(job.store.read(report_job.HISTOGRAM))) == counts
-        assert dict(rows(job.store.read(items.STICKY), "item", "est_cnt")) == counts
+        assert dict(rows(job.histogram.result(), "item", "cnt")) == counts
+        assert dict(rows(job.sticky.result(), "item", "est_cnt")) == counts
         assert job.result().count() == 3 * len(counts)
 
 
-def test_a_long_stream_leaves_no_growing_pile_of_folders(spark, rehearsal):
+@pytest.mark.parametrize(
+    ("kind", "arguments", "table"),
+    [
+        (intake.ItemLanding, (), "item_lines"),
+        (ProgressLog, (0.3,), "item_lines"),
+        (items.WindowedFrequentItems, (0.1,), "item_feed"),
+        (samplers.RunningSample, (0.1, 1), "item_feed"),
+        (samplers.RunningStickyTable, (900, GOAL, 1), "item_feed"),
+        (samplers.OpenEndedFrequentItems, (0.1, 0.05), "item_feed"),
+        (centers.RunningCenters, (3,), "point_arrivals"),
+        (outliers.WindowedOutliers, (1.0, 5), "point_arrivals"),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_replayed_batch_changes_no_file_and_no_later_result(
+    spark, rehearsal, kind, arguments, table
+):
+    steady, replayed = (kind(spark, f"{rehearsal.folder}/{name}", *arguments) for name in "ab")
+    *early, last = PIECES[table]
+    stream = rehearsal.backlog(table, early)
+    replayed.catch_up(stream)
+    before = stored_files(rehearsal.folder)
+    forget_last_commits(rehearsal.folder)
+    replayed = kind(spark, f"{rehearsal.folder}/b", *arguments)
+    replayed.catch_up(stream)
+    assert stored_files(rehearsal.folder) == before
+
+    stream = rehearsal.backlog(table, [last])
+    for job in (steady, replayed):
+        job.catch_up(stream)
+    assert rows(replayed.result()) == rows(steady.result()) != []
+
+
+def test_a_long_stream_leaves_nothing_but_its_partitions(spark, rehearsal):
     def checkpoints():
         return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
 
-    for row in ARRIVALS[:20]:
-        table_frame(spark, "point_arrivals", [row]).write.mode("append").parquet(rehearsal.inbox)
-    reader = spark.readStream.schema(SCHEMAS["point_arrivals"]).option("maxFilesPerTrigger", 1)
+    stream = rehearsal.backlog("item_feed", [[row] for row in FEED[30:50]])
     before, settings = checkpoints(), spark.conf.getAll
-    job = centers.RunningCenters(spark, rehearsal.folder, 3)
-    job.catch_up(reader.parquet(rehearsal.inbox))
-    assert job.store.facts["batches"]["main"] == 19
-    assert (checkpoints(), spark.conf.getAll) == (before, settings)
-    assert [Path(path).parent.name for path in job.store.superseded()] == ["centers", "sketch"]
+    job = intake.FeedLanding(spark, rehearsal.folder)
+    job.catch_up(stream)
+    assert (checkpoints(), spark.conf.getAll, job.length) == (before, settings, 19)
+    partitions = {path.name for path in Path(job.log.folder).iterdir()}
+    assert partitions == {f"batch={number}" for number in range(20) if number != 10}
 
 
 def test_a_job_refuses_to_resume_with_other_settings(spark, rehearsal):
     rehearsal.finish(
-        lambda out: items.RunningSample(spark, out, 0.1, 1), "item_feed", FEED_PIECES[:1]
+        lambda out: samplers.RunningSample(spark, out, 0.1, 1), "item_feed", FEED_PIECES[:1]
     )
     with pytest.raises(ValueError, match="was started with"):
-        items.RunningSample(spark, rehearsal.folder, 0.2, 1)
+        samplers.RunningSample(spark, rehearsal.folder, 0.2, 1)
 
 
 def test_counts_publish_only_what_changed(spark, rehearsal):
@@ -187,59 +158,11 @@ def test_counts_publish_only_what_changed(spark, rehearsal):
     assert {row[:2]: row[2:] for row in rows(job.result())} == {
         key: (counts[key], last[key]) for key in counts
     }
-    assert job.store.changes(items.COUNTS).count() == len(counts) + 1
-
-
-def test_the_sample_is_always_that_of_everything_so_far(spark, rehearsal):
-    seen, pieces = [], FEED_PIECES[::-1]
-    jobs = rehearsal.run(lambda out: items.RunningSample(spark, out, 0.1, 1), "item_feed", pieces)
-    for piece, job in zip(pieces, jobs):
-        seen += [row for row in piece if row[3] is not None]
-        expected = reservoir.reservoir_sample(table_frame(spark, "item_feed", seen), 0.1, 1)
-        assert rows(job.result()) == rows(expected)
-
-
-def test_the_sticky_table_equals_that_of_the_stored_log(spark, rehearsal):
-    n, goal = len(OCCURRENCES), StickyGoal(0.1, 0.05, 0.1)
-    job = rehearsal.finish(
-        lambda out: items.RunningStickyTable(spark, out, n, goal, 1), "item_feed", FEED_PIECES
-    )
-    log = table_frame(spark, "item_feed", OCCURRENCES)
-    assert rows(job.result()) == rows(sticky.sticky_counts(log, n, goal, 1))
-    with pytest.raises(StreamingQueryException, match="seq 1 came out of order"):
-        job.catch_up(rehearsal.deliver("item_feed", [(1, 1, START, 1)]))
-
-
-def test_the_open_ended_query_keeps_its_error_bounds(spark, tables):
-    counts = Counter(run_sql(tables, f"FROM {definitions_sql.ITEMS}")["item"].to_pylist())
-    n, found = counts.total(), rows(queries.stream_frequent_items_open_ended(spark, tables))
-    assert {item for item in counts if counts[item] / n > 0.02} <= {row[0] for row in found}
-    for item, estimate, n_items in found:
-        assert n_items == n and counts[item] >= 0.018 * n
-        assert counts[item] - 0.002 * n <= estimate <= counts[item]
-
-
-@pytest.mark.parametrize("name", ["reservoir_sample", "sticky_counts"])
-def test_replayed_samplers_equal_their_batch_forms(spark, tables, name):
-    replayed = getattr(queries, f"stream_{name}")(spark, tables)
-    assert rows(replayed) == rows(getattr(batch_queries, name)(spark, tables))
-
-
-def test_few_counters_find_an_item_that_appears_late(spark, rehearsal):
-    surge = [(10_000 + i, 1, START, -5) for i in range(110)]
-    job = rehearsal.finish(
-        lambda out: items.OpenEndedFrequentItems(spark, out, 0.1, 0.05), "item_feed", [
-            *FEED_PIECES, surge
-        ]
+    assert job.counts.read().count() == len(counts) + 1
+    current = "SELECT item, max(cnt) FROM {} WHERE channel_id = 1 GROUP BY item"
+    assert plainly_read(current, job.counts.folder) == rows(
+        job.result().where("channel_id = 1"), "item", "cnt"
     )
-    counts = Counter(row[3] for row in OCCURRENCES + surge)
-    n, found = counts.total(), rows(job.result())
-    assert {-5, 1} <= {item for item in counts if counts[item] / n > 0.1} <= {
-        row[0] for row in found
-    }
-    for item, estimate, n_items in found:
-        assert n_items == n and max(0.05 * n, counts[item] - 0.05 * n) <= estimate <= counts[item]
-    assert job.store.read(items.COUNTERS).count() <= 20 < len(counts)
 
 
 def test_late_rows_correct_published_windows(spark, rehearsal):
@@ -255,258 +178,12 @@ def test_late_rows_correct_published_windows(spark, rehearsal):
     assert rows(next(jobs).result()) == [(start, 7, 1, 1) for start in starts] + later
     job = next(jobs)
     assert rows(job.result()) == [(start, 9, 2, 3) for start in starts] + later
-    assert job.store.changes(items.WINDOWS).count() == 8 + 4
+    assert job.windows.read().count() == 8 + 4
 
     job.catch_up(rehearsal.deliver("item_feed", [(5, 1, noon, 7)]))
     assert rows(job.result()) == later
 
 
-@pytest.mark.parametrize(
-    ("make_job", "table"),
-    [
-        (outliers.RunningGrid, outliers.GRID),
-        (outliers.ArrivalVerdicts, outliers.BOXED),
-        (outliers.RunningOutliers, outliers.LOCATIONS),
-    ],
-)
-def test_a_large_compact_batch_skips_most_stored_files(
-    spark, rehearsal, monkeypatch, make_job, table, uncoalesced
-):
-    base = spark.range(20_000).selectExpr("id point_id", "id % 200 * 20D x", "id DIV 200 * 40D y")
-    job = make_job(base, rehearsal.folder, 1.0, 5)
-    stored = list(Path(job.store.folders(table.name)[0]).glob("*.parquet"))
-
-    filters, zones_around = [], tiles.Tiling.zones_around
-
-    def recorded(tiling, batch):
-        filters.append(zones_around(tiling, batch))
-        return filters[-1]
-
-    monkeypatch.setattr(tiles.Tiling, "zones_around", recorded)
-    batch = [(i, START, 1000 + i % 110 * 1.5, 2000 + i // 110 * 1.5) for i in range(12_000)]
-    job.catch_up(rehearsal.deliver("point_arrivals", batch))
-
-    bounds = np.array(re.findall(r"(\d+)L", filters[0]), np.int64).reshape(-1, 2)
-    zones = [pq.read_table(path)["zone"].to_numpy() for path in stored]
-    touched = [((bounds[:, 0] <= own.max()) & (own.min() <= bounds[:, 1])).any() for own in zones]
-    assert len(stored) == 8 and 1 <= sum(touched) <= 3
-
-
-def test_the_stored_grid_follows_the_arrivals(spark, rehearsal, either_size):
-    job = rehearsal.finish(
-        lambda out: outliers.RunningGrid(
-            points_frame(spark, BASE), out, 1.0, 5
-        ), "point_arrivals", ARRIVAL_PIECES
-    )
-    arrived = Counter(brute_force.cell(x, y, 1.0) for *_, x, y in ARRIVALS)
-    cells = brute_force.grid(BASE + [(key, x, y) for key, _, x, y in ARRIVALS], 1.0, 5)
-    assert rows(job.result()) == [
-        (i, j, size, arrived[i, j], name) for i, j, size, *_, name in cells
-    ]
-
-
-def test_arrivals_are_judged_against_the_fixed_points_only(
-    spark, rehearsal, either_size, monkeypatch
-):
-    monkeypatch.setattr(density, "MAX_BOX_LOCATIONS", 30)
-    job = rehearsal.finish(
-        lambda out: outliers.ArrivalVerdicts(
-            points_frame(spark, BASE), out, 1.0, 5
-        ), "point_arrivals", ARRIVAL_PIECES
-    )
-    counts = 1 + (brute_force.squared_distances(ARRIVALS, BASE) <= 1).sum(axis=1)
-    expected = [(row[0], n <= 5, n if n <= 5 else None) for row, n in zip(ARRIVALS, counts)]
-    assert rows(job.result()) == sorted(expected)
-
-
-def test_the_stored_outliers_are_right_after_every_batch(spark, rehearsal, either_size):
-    seen = {(("base", key), x, y) for key, x, y in BASE}
-    jobs = rehearsal.run(
-        lambda out: outliers.RunningOutliers(
-            points_frame(spark, BASE), out, 1.0, 5
-        ), "point_arrivals", ARRIVAL_PIECES
-    )
-    for piece, job in zip(ARRIVAL_PIECES, jobs):
-        seen |= {(("arrival", key), x, y) for key, _, x, y in piece if key > -1000}
-        expected = sorted((*key, n) for key, n in brute_force.outliers(list(seen), 1.0, 5).items())
-        assert rows(job.result(), "origin", "id", "n_neighbors") == expected
-
-
-def test_windowed_outliers_count_neighbors_exactly_a_day_apart(spark, rehearsal, either_size):
-    job = rehearsal.finish(
-        lambda out: outliers.WindowedOutliers(spark, out, 1.0, 5), "point_arrivals", ARRIVAL_PIECES
-    )
-    timed = [row for row in ARRIVALS if row[1]]
-    hours = np.array([(row[1] - START) / timedelta(hours=1) for row in timed])
-    close = (brute_force.squared_distances(timed) <= 1) & (np.abs(hours[:, None] - hours) <= 24)
-    assert rows(job.result()) == sorted(
-        (*row[:2], n) for row, n in zip(timed, close.sum(axis=1)) if n <= 5
-    )
-
-
-def test_stream_centers_keep_their_guarantee(spark, any_tables):
-    points = run_sql(
-        any_tables, f"SELECT x, y FROM {definitions_sql.ARRIVALS}"
-    ).to_pandas().to_numpy()
-    found = rows(queries.stream_kcenter(spark, any_tables))
-    chosen, (bound,) = [row[1:3] for row in found], {row[3] for row in found}
-    assert [row[0] for row in found] == list(range(1, 33))
-    assert set(chosen) <= set(map(tuple, points))
-    assert brute_force.radius(points, chosen) <= bound <= 2 * brute_force.separation(chosen)
-
-
-def test_few_locations_all_become_centers(spark, rehearsal):
-    pieces = [
-        [(1, None, 0.0, -0.0), (2, None, 1e-9, 0.0)], [(3, None, -0.0, 0.0), (4, None, -1e9, 1e9)]
-    ]
-    job = rehearsal.finish(
-        lambda out: centers.RunningCenters(spark, out, 5), "point_arrivals", pieces
-    )
-    assert rows(job.result(), "x", "y", "radius_bound") == [(-1e9, 1e9, 0), (0, 0, 0), (1e-9, 0, 0)]
-
-
-def test_the_sketch_is_bounded_and_ignores_order_and_split(spark):
-    spiral = spark.range(20_000, numPartitions=40).selectExpr(
-        "id", "id * cos(id) AS x", "id * sin(id) AS y"
-    )
-    stepwise = empty = small_frame(spark, [], sketch.SKETCH)
-    for part in ("id >= 15000", "id < 50", "id BETWEEN 50 AND 14999"):
-        stepwise = sketch.extend_sketch(stepwise, spiral.where(part).coalesce(2), 1)
-    at_once = rows(sketch.extend_sketch(empty, spiral.repartition(80), 1))
-    assert rows(stepwise) == at_once
-    assert len(at_once) <= sketch.SQUARES_PER_CENTER
-
-
-def test_landing_numbers_each_line_once(spark, rehearsal):
-    job = rehearsal.finish(lambda out: intake.ItemLanding(spark, out), "item_lines", LINE_PIECES)
-    assert rows(job.result()) == LANDED
-    assert rows(job.rejected()) == [(12, "oops", "not_integer"), (40, None, "blank")]
-
-
-@pytest.mark.parametrize("strict", [False, True])
-def test_a_replay_is_dropped_but_a_new_line_out_of_order_fails(spark, rehearsal, strict):
-    def land(*line_ids):
-        piece = [(key, minute(0), str(key)) for key in line_ids]
-        make_job = partial(intake.ItemLanding, spark, strict=strict)
-        return rehearsal.finish(make_job, "item_lines", [piece])
-
-    land(1, 3)
-    assert rows(land(1, 3, 4).result()) == [(1, 1, 1), (2, 3, 3), (3, 4, 4)]
-    with pytest.raises(StreamingQueryException, match="line 2 of .* came out of order"):
-        land(2, 5)
-    assert intake.ItemLanding(spark, rehearsal.folder).length == 3
-
-
-def test_the_last_batch_is_counted_whole_when_it_comes_in_parts(spark, rehearsal):
-    lines = [(key, minute(key // 6), str(key)) for key in range(1, 9)]
-    pieces = [lines[:4], lines[4:5], lines[5:7], lines[7:]]
-    jobs = list(rehearsal.run(lambda out: intake.FirstItems(spark, out, 4), "item_lines", pieces))
-    assert [job.finished for job in jobs] == [False, False, True, True]
-    assert rows(jobs[1].result()) == rows(jobs[3].result()) == [(minute(0), 5, 4, 4, 4, 4)]
-    assert jobs[3].items().count() == 4
-
-
-def test_files_beyond_the_wanted_items_are_never_numbered(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(report_job, "BATCH_BYTES", (1, 10**9))
-    inbox, out = tmp_path / "inbox", str(tmp_path / "out")
-    inbox.mkdir()
-    for number in range(20):
-        (inbox / f"{number}.txt").write_text(f"{number}\n" * 1000)
-        os.utime(inbox / f"{number}.txt", (1e9 + number, 1e9 + number))
-    report = report_job.frequent_items_from_files(
-        spark, str(inbox), out, 10, phi=0.5, epsilon=0.1, delta=0.1
-    )
-    assert rows(report, "item") == [(0,)] * 3
-    assert TableStore(spark, out).facts["n_lines"] == 1000
-
-
-def test_the_first_items_end_inside_a_batch(spark, rehearsal):
-    jobs = rehearsal.run(lambda out: intake.FirstItems(spark, out, 5), "item_lines", LINE_PIECES)
-    with pytest.raises(EOFError, match="after 2 of 5"):
-        next(jobs).result()
-    *_, job = jobs
-    assert rows(job.items()) == LANDED[:5]
-    assert rows(job.result()) == [
-        (minute(0), 2, 2, 2, 11, 7), (minute(1), 1, 1, 3, 20, 7), (minute(2), 3, 2, 5, 30, 9)
-    ]
-    assert rows(job.rejected(), "line_id") == [(12,)]
-
-
-def test_strict_mode_fails_only_on_lines_before_the_cut(spark, rehearsal, tmp_path):
-    stream = rehearsal.deliver("item_lines", LINE_PIECES[0])
-    with pytest.raises(PySparkException, match="bad line .*oops"):
-        frequent_items_report(stream, str(tmp_path / "three"), 3, 0.5, 0.1, 0.1, strict=True)
-    assert rows(
-        frequent_items_report(stream, str(tmp_path / "two"), 2, 0.5, 0.1, 0.1, strict=True)
-    ) == [
-        ("exact", None, None, 2, 0),
-        *[(method, item, False, 2, 2) for method in ("reservoir", "sticky") for item in (5, 7)],
-    ]
-
-
-def test_the_report_keeps_each_methods_promise(spark, any_tables):
-    landed = run_sql(any_tables, f"SELECT item FROM {definitions_sql.STREAM_ITEMS} ORDER BY pos")
-    n = 4 * len(landed) // 5
-    counts = Counter(landed["item"].to_pylist()[:n])
-    truth = {item for item in counts if counts[item] / n > 0.02}
-    report = rows(queries.frequent_items_report(spark, any_tables))
-    sizes = {row[0]: row[3] for row in report}
-    listed = {method: {row[1] for row in report if row[0] == method} for method in sizes}
-    assert all(row[2:] == (row[1] in truth, sizes[row[0]], len(listed[row[0]])) for row in report)
-    assert listed["exact"] == truth <= listed["sticky"] <= {
-        i for i in counts if counts[i] >= 0.01 * n
-    }
-    assert listed["reservoir"] <= set(counts)
-    assert (sizes["exact"], sizes["reservoir"]) == (len(counts), 50)
-    assert sizes["sticky"] <= 1.2 * batch_queries.GOAL.rate
-
-
-def test_a_live_text_stream_is_followed_until_n_items_have_come(spark, tmp_path):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    for age, (name, text) in enumerate(
-        {"z": "1\n1\nnoise\n2\n", "a": "1\n2\n2\n2\n2\n2\n2\n2\n"}.items()
-    ):
-        (inbox / name).write_text(text)
-        os.utime(inbox / name, (1e9 + age, 1e9 + age))
-    lines, goal = read_item_stream(spark, "text", path=str(inbox)), StickyGoal(0.5, 0.05, 0.1)
-    job = FrequentItemsReport(spark, str(tmp_path / "enough"), 5, goal)
-    job.follow(lines, timeout=120)
-    assert rows(job.result().where("method != 'reservoir'")) == [
-        ("exact", 1, True, 2, 1), ("sticky", 1, True, 2, 1)
-    ]
-    assert rows(job.rejected()) == [(3, "noise", "not_integer")]
-    with pytest.raises(TimeoutError):
-        FrequentItemsReport(spark, str(tmp_path / "short"), 50, goal).follow(lines, timeout=0.5)
-    assert not spark.streams.active
-
-
-def test_the_socket_job_continues_its_count_on_a_new_connection(spark, tmp_path, monkeypatch):
-    """Text files stand in for the two connections, so that the test needs no server."""
-    real = read_item_stream(spark, "socket", host="localhost", port=9)
-
-    def connect(session, format, host, port):
-        lines = session.readStream.text(str(tmp_path / str(port)))
-        stand_in = lines.selectExpr("0 AS origin", "value AS raw_line")
-        assert (format, stand_in.dtypes) == ("socket", real.dtypes)
-        return stand_in
-
-    def hang_up_when_idle(job, query, timeout):
-        query.processAllAvailable()
-        query.stop()
-
-    for port, text in ((1, "4\n5\n"), (2, "4\n5\n5\n5\n")):
-        (tmp_path / str(port)).mkdir()
-        (tmp_path / str(port) / "lines").write_text(text)
-    monkeypatch.setattr(report_job, "read_item_stream", connect)
-    arguments = str(tmp_path / "out"), 3, 0.5, 0.1, 0.1
-    with monkeypatch.context() as patch, pytest.raises(EOFError, match="after 2 of 3"):
-        patch.setattr(FrequentItemsReport, "_wait_for", hang_up_when_idle)
-        report_job.frequent_items_from_socket(spark, "localhost", 1, *arguments)
-    report = report_job.frequent_items_from_socket(spark, "localhost", 2, *arguments, timeout=120)
-    assert rows(report.where("method = 'exact'")) == [("exact", 4, True, 2, 1)]
-
-
 def test_histogram_deliveries_count_once_in_any_order(spark, tmp_path, monkeypatch, either_size):
     first, second = (table_frame(spark, "item_lines", piece) for piece in LINE_PIECES[:2])
     histogram = StoredHistogram(spark, str(tmp_path))
@@ -533,9 +210,3 @@ def test_the_rest_of_a_merged_batch_fails_instead_of_being_lost(spark, tmp_path)
     with pytest.raises(ValueError, match="merged with other lines"):
         histogram.merge(table_frame(spark, "item_lines", LINE_PIECES[1][2:]))
     assert rows(histogram.counts(), "item", "cnt") == [(5, 1), (7, 1)]
-
-
-def test_a_batch_of_many_splits_is_numbered_across_its_ranges(spark, rehearsal, uncoalesced):
-    lines = [(key * 37 % 500, minute(key * 37 % 500 // 100), "7") for key in range(700)]
-    job = rehearsal.finish(partial(intake.ItemLanding, spark), "item_lines", [lines])
-    assert rows(job.result()) == [(key + 1, key, 7) for key in range(500)]

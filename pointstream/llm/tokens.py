@@ -5,6 +5,7 @@ import hashlib
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +21,9 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes with which a white space character can begin in UTF-8.
 _SPACE_LEADS = [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3]
-# The pattern's engine overflows its stack on a run of a million characters.
-_MAX_RUN_CHARS = 200_000
+# tiktoken's own engine overflows its stack on a run of a million characters, so longer words than
+# this are cut by another one. The pattern, and so the count, is the same.
+_LONG_WORD_CHARS = 200_000
 
 
 @dataclass(frozen=True)
@@ -45,11 +47,7 @@ class Tokenizer:
         return f"{Path(self.file_name).stem}@{hashlib.sha256(self.content).hexdigest()[:12]}"
 
     def count(self, text: Column | str) -> Column:
-        """The tokens of a whole text, none of them special. Null and empty texts have 0.
-
-        Under a rank file, a run of over 200,000 characters without a word break is counted in
-        parts of that length.
-        """
+        """The tokens of a whole text, none of them special. Null and empty texts have 0."""
         make_counter, content = _COUNTERS[Path(self.file_name).suffix], self.content
 
         @F.arrow_udf("bigint")
@@ -65,19 +63,23 @@ class Tokenizer:
 
 def _rank_counter(content: bytes) -> Callable[[pa.Array], np.ndarray]:
     """No token spans the start of a word, so each distinct word of a slice is encoded once."""
+    import regex
     import tiktoken
 
     pairs = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    encode = tiktoken.Encoding(
-        "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    ).encode_ordinary
+
+    @cache
+    def encoder(pattern: str) -> Callable[[str], list[int]]:
+        return tiktoken.Encoding(
+            "ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+        ).encode_ordinary
 
     def count_word(word: str) -> int:
-        if len(word) <= _MAX_RUN_CHARS:
-            return len(encode(word))
-        starts = range(0, len(word), _MAX_RUN_CHARS)
-        return sum(len(encode(word[start : start + _MAX_RUN_CHARS])) for start in starts)
+        if len(word) <= _LONG_WORD_CHARS:
+            return len(encoder(_SPLIT_PATTERN)(word))
+        pieces = regex.finditer(_SPLIT_PATTERN, word)
+        return sum(len(encoder("(?s).+")(piece[0])) for piece in pieces)
 
     def count(texts: pa.Array) -> np.ndarray:
         words, first_words = _cut_before_words(texts)

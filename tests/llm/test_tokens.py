@@ -6,7 +6,7 @@ import sentencepiece
 import tiktoken
 import tokenizers
 
-from pointstream.llm import arrays
+from pointstream.llm import arrays, tokens
 from pointstream.llm.token_ledger import TokenLedger, count_tokens, deleted, inserted, revised
 from pointstream.llm.tokens import Tokenizer
 from pointstream.plans.small_frames import small_frame
@@ -40,6 +40,7 @@ def whole_text_encoder(tokenizer):
 )
 def test_counts_equal_those_of_encoding_each_text_whole(spark, monkeypatch, name):
     monkeypatch.setattr(arrays, "SLICE_BYTES", 300)
+    monkeypatch.setattr(tokens, "_LONG_WORD_CHARS", 8)
     rng = random.Random(0)
     pieces = [*"   \n\t\xa0\x85\u2003\u3000\x1c—«'.7é中😀", "the", "'s", "<|endoftext|>"]
     texts = ["".join(rng.choices(pieces, k=n % 40)) for n in range(400)] + [None, prose(50_000, 1)]
@@ -51,11 +52,10 @@ def test_counts_equal_those_of_encoding_each_text_whole(spark, monkeypatch, name
     ]
 
 
-def test_an_endless_run_is_counted_in_parts(spark):
-    counts = count_tokens(
-        documents(spark, [" " * 1_100_000]), Tokenizer.load("byte_bpe_50k.tiktoken")
-    )
-    assert rows(counts, "n_tokens") == [(1_100_000,)]
+def test_very_long_stretches_without_a_space_are_counted_exactly(spark):
+    texts = [" " * 1_100_000, "information\n" * 100_000, "information," * 100_000]
+    counts = count_tokens(documents(spark, texts), Tokenizer.load("byte_bpe_50k.tiktoken"))
+    assert rows(counts, "doc_id", "n_tokens") == [(0, 1_100_000), (1, 200_000), (2, 200_000)]
 
 
 def test_the_version_follows_the_content():

@@ -1,16 +1,18 @@
 """Pack documents into training sequences of several permitted lengths, by best fit.
 
 Longest first, each piece goes into the open bin of any length that it fills most tightly. If none
-has room, it opens the length with the least cost per token that can hold it. In the end each bin
-shrinks to the cheapest length that holds what it got.
+has room, it opens the length with the least cost per token that the pieces still to come would
+really put there. In the end each bin shrinks to the cheapest length that holds what it got. Should
+opening one length throughout come out cheaper, that is done, so more choice never costs more.
 
 The pieces are sorted by length and dealt in turn to shards of a fixed size, which are packed
 independently. Every shard so gets the same mix of lengths, whatever the sources or ids are.
 """
 
 import math
-from bisect import bisect_left, insort
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left, bisect_right, insort
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,9 @@ from pointstream.plans.ranking import with_positions
 
 PIECES_PER_SHARD = 10_000
 
+# Each size's bin and its offset there, and each bin's load.
+_Packing = tuple[list[int], list[int], list[int]]
+
 
 def sequence_costs(
     lengths: Sequence[int] = (512, 1024, 2048, 4096, 8192),
@@ -82,7 +87,7 @@ def pack_documents(
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("pos")
-        bins, offsets, loads = best_fit(shard["n_tokens"].to_pylist(), costs)
+        bins, offsets, loads = cheapest_packing(shard["n_tokens"].to_pylist(), costs)
         _, openers = np.unique(bins, return_index=True)
         placed = {
             "bin_id": shard["pos"].to_numpy()[openers][bins],
@@ -102,11 +107,39 @@ def pack_documents(
     return packed.unionByName(pieces.where("n_tokens = 0"), allowMissingColumns=True)
 
 
-def best_fit(
-    sizes: Sequence[int], costs: Mapping[int, float]
-) -> tuple[list[int], list[int], list[int]]:
-    """Each size's bin and its offset there, and each bin's load."""
-    by_value = sorted(costs, key=lambda length: (costs[length] / length, -length))
+def cheapest_packing(sizes: Sequence[int], costs: Mapping[int, float]) -> _Packing:
+    """The cheapest `best_fit` of falling sizes: by joint choice, or by preferring one length."""
+
+    def preferring(length: int, size: int) -> int:
+        return min(other for other in costs if other >= max(length, size))
+
+    def total_cost(packing: _Packing) -> float:
+        return sum(costs[cheapest_length(load, costs)] for load in packing[2])
+
+    joint = partial(_least_cost_length, sorted(sizes), costs)
+    choices = [joint, *(partial(preferring, length) for length in sorted(costs))]
+    return min((best_fit(sizes, choose) for choose in choices), key=total_cost)
+
+
+def _least_cost_length(unclaimed: list[int], costs: Mapping[int, float], size: int) -> int:
+    """Try each length with the largest ``unclaimed`` sizes that fit. The best one claims them."""
+    del unclaimed[max(bisect_right(unclaimed, size) - 1, bisect_left(unclaimed, size)) :]
+
+    def trial(length: int) -> tuple[float, int, list[int]]:
+        load, taken, end = size, [], len(unclaimed)
+        while (end := bisect_right(unclaimed, length - load, hi=end) - 1) >= 0:
+            load += unclaimed[end]
+            taken.append(end)
+        return costs[length] / load, length, taken
+
+    _, length, taken = min(trial(length) for length in costs if length >= size)
+    for place in taken:
+        del unclaimed[place]
+    return length
+
+
+def best_fit(sizes: Sequence[int], length_to_open: Callable[[int], int]) -> _Packing:
+    """Put each size into the tightest bin that has room, or else into a new one."""
     bins, offsets, loads = [], [], []
     room_left: list[tuple[int, int]] = []
     for size in sizes:
@@ -114,7 +147,7 @@ def best_fit(
         if tightest < len(room_left):
             room, chosen = room_left.pop(tightest)
         else:
-            room, chosen = next(length for length in by_value if length >= size), len(loads)
+            room, chosen = length_to_open(size), len(loads)
             loads.append(0)
         bins.append(chosen)
         offsets.append(loads[chosen])

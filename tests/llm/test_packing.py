@@ -7,7 +7,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pointstream.llm.packing import best_fit, pack_documents, sequence_costs
+from pointstream.llm import queries
+from pointstream.llm.packing import best_fit, cheapest_packing, pack_documents, sequence_costs
+from pointstream.llm.tables import read_table
+from pointstream.llm.tokens import Tokenizer
 from pointstream.plans.small_frames import small_frame
 from tests.llm.support import with_clashes
 from tests.support import rows
@@ -21,14 +24,61 @@ def pack(spark, records, *arguments, splits=3):
 
 
 @given(st.lists(st.integers(1, 16)))
-def test_each_piece_takes_the_tightest_bin_or_opens_the_best_value(sizes):
+def test_each_piece_takes_the_tightest_bin_or_opens_one(sizes):
     room, expected = [], []
     for size in sizes:
         if not any(left >= size for left in room):
             room.append(10 if size <= 10 else 16)
         expected.append(min((left, index) for index, left in enumerate(room) if left >= size)[1])
         room[expected[-1]] -= size
-    assert best_fit(sizes, COSTS)[0] == expected
+    assert best_fit(sizes, lambda size: 10 if size <= 10 else 16)[0] == expected
+
+
+def cost_of(loads, costs):
+    return sum(min(cost for length, cost in costs.items() if length >= load) for load in loads)
+
+
+def all_loads(sizes, limit):
+    """The loads of every way to put the sizes into bins."""
+    ways = {()}
+    for size in sizes:
+        ways = {
+            tuple(sorted((*way[:place], load + size, *way[place + 1 :])))
+            for way in ways
+            for place, load in enumerate((*way, 0))
+            if load + size <= limit
+        }
+    return ways
+
+
+def test_small_inputs_cost_little_more_than_the_exhaustive_optimum():
+    rng, costs, ratios = random.Random(0), sequence_costs(), []
+    for _ in range(300):
+        sizes = sorted((int(2 ** rng.uniform(6, 13)) for _ in range(7)), reverse=True)
+        best = min(cost_of(loads, costs) for loads in all_loads(sizes, max(costs)))
+        ratios.append(cost_of(cheapest_packing(sizes, costs)[2], costs) / best)
+    assert max(ratios) <= 1.25 and sum(ratios) <= 1.02 * len(ratios)
+
+
+@pytest.mark.parametrize("sizes", [[700], [1_100], [2_100], [4_200, 300], [2_500, 1_100, 90]])
+def test_more_lengths_never_cost_more_than_the_best_single_one(sizes):
+    sizes, costs = sorted(sizes * 700, reverse=True), sequence_costs()
+    singles = [{length: cost} for length, cost in costs.items() if length >= sizes[0]]
+    joint, *single = (cost_of(cheapest_packing(sizes, own)[2], own) for own in (costs, *singles))
+    assert joint <= min(single)
+
+
+def test_each_kind_of_piece_opens_the_length_that_suits_it():
+    loads = cheapest_packing([2_048] * 8 + [1_100] * 14, sequence_costs())[2]
+    assert loads == [2_048] * 8 + [7_700] * 2
+
+
+def test_the_query_places_every_token_of_every_document(spark, tables):
+    packed = queries.packed_sequences(spark, tables).toPandas()
+    n_tokens = Tokenizer.load(queries.TOKENIZER_FILE).count("text")
+    expected = rows(read_table(spark, tables, "documents"), "doc_id", n_tokens)
+    assert list(packed.groupby("doc_id")["n_tokens"].sum().items()) == expected
+    assert packed["n_tokens"].sum() > 0.97 * packed.drop_duplicates("bin_id")["capacity"].sum()
 
 
 def test_bins_of_several_lengths_are_filled_together_and_then_shrunk(spark):

@@ -29,9 +29,9 @@ _SENTENCE_END = r"""[.!?…]["'”’»)\]]*+(?:\s|$)|[。！？؟।]"""
 _MENU_SEPARATORS = ("|", "›", "•", "·", " > ", " / ")
 # Whole lines that are the label of a link or button.
 _NAVIGATION_LABEL = (
-    r"(?i)^\W*(?:home|menu|search|log ?in|log ?out|sign (?:in|up|out)|next(?: page)?"
+    r"^[^\p{L}\p{N}]*+(?i:home|menu|search|log ?in|log ?out|sign (?:in|up|out)|next(?: page)?"
     r"|prev(?:ious)?(?: page)?|read more|back to top|skip to (?:main )?content|share this"
-    r"|page \d+ of \d+)\W*$"
+    r"|page \d+ of \d+)[^\p{L}\p{N}]*+$"
 )
 # Phrases of the notices that sites repeat on every page.
 _BOILERPLATE = (
@@ -48,7 +48,7 @@ class QualityRules:
 
     max_mark_percent: int = 15
     max_menu_entry_chars: int = 30
-    max_notice_chars: int = 160
+    max_notice_percent: int = 5
     min_words: int = 20
     max_repeat_percent: int = 30
     max_lost_percent: int = 30
@@ -61,7 +61,7 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     ``n_navigation_lines``, ``n_boilerplate_lines`` or ``n_punctuation_lines``:
 
     - navigation: it is a link label, or a menu of three or more short entries;
-    - boilerplate: it is short and has a phrase of a cookie, legal or subscription notice;
+    - boilerplate: the phrases of cookie, legal and subscription notices cover too much of it;
     - punctuation: no sentence ends in it, or too much of it is marks.
 
     ``clean_text`` has the other lines, and ``lost_share`` is the share of characters removed.
@@ -71,7 +71,8 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     ``kept`` if it has not and did not lose too much either.
 
     Null and empty texts have no words, stay as they are and are not kept. Every row is judged on
-    its own and whole, whatever its id or length. A measure that equals its limit passes.
+    its own and whole, whatever its id or length. A measure that equals its limit passes. No rows
+    give no rows.
     """
     text = F.coalesce("text", F.lit(""))
     measures = F.struct(
@@ -140,7 +141,7 @@ def _line_measures(lines: Column, rules: QualityRules) -> Column:
 
 def _fault(line: Column, chars: Column, rules: QualityRules) -> Column:
     """The name of the first rule that a line fails, or null."""
-    short = chars <= rules.max_notice_chars
+    in_notices = chars - F.length(F.regexp_replace(line, _BOILERPLATE, ""))
     is_menu = let(
         sum(_occurrences(line, separator) for separator in _MENU_SEPARATORS),
         lambda n: (n >= 2) & (chars <= rules.max_menu_entry_chars * (n + 1)),
@@ -151,8 +152,8 @@ def _fault(line: Column, chars: Column, rules: QualityRules) -> Column:
     )
     return (
         F.when(~line.rlike(r"\S"), F.lit(None))
-        .when(is_menu | (short & line.rlike(_NAVIGATION_LABEL)), "navigation")
-        .when(short & line.rlike(_BOILERPLATE), "boilerplate")
+        .when(is_menu | line.rlike(_NAVIGATION_LABEL), "navigation")
+        .when(100 * in_notices > rules.max_notice_percent * chars, "boilerplate")
         .when(~line.rlike(_SENTENCE_END) | is_cluttered, "punctuation")
     )
 

@@ -49,6 +49,44 @@ def test_failing_lines_are_removed_and_counted_by_rule(spark):
     assert (cleaned.n_punctuation_lines, cleaned.kept) == (2, True)
 
 
+def test_line_rules_and_the_verdict_match_brute_force(spark):
+    def fault(line):
+        n_separators, n_marks = line.count("|"), sum(map(line.count, "|!#"))
+        n_notice_chars = sum(len(phrase) * line.lower().count(phrase) for phrase in notices)
+        if n_separators >= 2 and len(line) <= 30 * (n_separators + 1):
+            return "navigation"
+        if line.strip(" |!#.") == "Home":
+            return "navigation"
+        if n_notice_chars > 0.05 * len(line):
+            return "boilerplate"
+        is_cluttered = n_marks >= 3 and 100 * n_marks > 15 * len(line)
+        has_end = any(word[-1] in ".!" for word in line.split())
+        return "punctuation" if line.strip() and (is_cluttered or not has_end) else None
+
+    rng, notices = random.Random(0), ("uses cookies", "privacy policy")
+    pieces = ["Home", "|", "|", "!", "##", "word", "中文", "uses cookies", "Privacy Policy"]
+
+    def line():
+        parts = [*rng.choices(pieces, k=rng.randrange(5)), prose(rng.randrange(90), rng.random())]
+        return " ".join(rng.sample(parts, rng.randrange(len(parts) + 1)))
+
+    texts = [[line() for _ in range(5)] for _ in range(200)]
+    for row in clean_documents(documents(spark, list(map("\n".join, texts)))).collect():
+        lines, faults = texts[row.doc_id], list(map(fault, texts[row.doc_id]))
+        staying = [line for line, fault in zip(lines, faults) if not fault]
+        assert row.clean_text == "\n".join(staying)
+        for rule in ("navigation", "boilerplate", "punctuation"):
+            assert row[f"n_{rule}_lines"] == faults.count(rule)
+        keeps_enough = 100 * len("".join(staying)) >= 70 * len("".join(lines))
+        assert row.kept == (keeps_enough and not row.base_failed)
+
+
+def test_a_notice_of_any_length_goes_but_prose_that_mentions_one_stays(spark):
+    banner = f"This site uses cookies. {prose(25, 1)} See our privacy policy. " * 5
+    essay = f"{prose(80, 2)} They wrote a privacy policy."
+    assert clean_documents(documents(spark, [f"{banner}\n{essay}"])).first().clean_text == essay
+
+
 def test_a_measure_at_its_limit_passes(spark):
     body, words = prose(35, 1), prose(40, 2).split()
     texts = {

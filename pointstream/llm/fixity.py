@@ -4,8 +4,9 @@ From the top, a tree has one root, shelves of files, files, ever narrower ranges
 file, and records. A node's digest is the SHA-256 of its children's places and digests in order. A
 node's place follows from file names and offsets alone, so damage changes only the nodes above it.
 
-Each replica is hashed once where it lies, and its tree is stored by level. An audit reads the two
-roots, and below them only the children of nodes that differ; it never touches the archives.
+Each replica is hashed once where it lies, and its tree is stored by level, sorted by place. An
+audit reads the two roots, and below them only the files with children of nodes that differ; it
+never touches the archives.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pointstream.arguments import require_at_least
 from pointstream.llm.warc import RECORDS
-from pointstream.plans.checkpoints import materialize_measured
+from pointstream.plans.checkpoints import materialize_measured, scratch_table
 from pointstream.plans.joins import lookup_join
 from pointstream.plans.small_frames import small_frame
 
@@ -62,13 +63,14 @@ class MerkleTree:
         tree = cls(records.sparkSession, folder, n_shelves, tuple(range_bytes))
         shelf = F.pmod(F.xxhash64("file"), F.lit(n_shelves)).cast("int").alias("shelf")
         placed = records.select("file", "offset", *_DETAILS).fillna({"file": "", "offset": 0})
-        placed.select(shelf, "*").write.parquet(tree._path(tree.depth))
+        with scratch_table(placed.select(shelf, "*"), "records") as leaves:
+            tree._write(tree.depth, leaves)
         for level in range(tree.depth, 0, -1):
             child = F.to_json(F.struct(*_PLACE, "digest")).alias("entry")
             in_order = F.sort_array(F.collect_set(F.struct(*_PLACE, child)))["entry"]
             digest = F.unhex(F.sha2(F.concat_ws("\n", F.lit(level), in_order), 256)).alias("digest")
             parents = tree.level(level).groupBy(tree.parent(level).alias("parent")).agg(digest)
-            parents.select("parent.*", "digest").write.parquet(tree._path(level - 1))
+            tree._write(level - 1, parents.select("parent.*", "digest"))
         shape = small_frame(tree.spark, [(n_shelves, list(range_bytes))], _SHAPE)
         shape.write.parquet(f"{folder}/shape")
         return tree
@@ -99,6 +101,11 @@ class MerkleTree:
         offset = F.expr(f"offset - offset % {self.range_bytes[level - 4]}" if level > 3 else "0L")
         return F.struct(shelf.alias("shelf"), file.alias("file"), offset.alias("offset"))
 
+    def _write(self, level: int, nodes: DataFrame) -> None:
+        """Below the shelves, each file gets its own range of places."""
+        ranges = nodes.repartitionByRange(*_PLACE) if level > 1 else nodes
+        ranges.sortWithinPartitions(*_PLACE).write.parquet(self._path(level))
+
     def _path(self, level: int) -> str:
         return f"{self.folder}/level-{level}"
 

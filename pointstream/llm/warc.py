@@ -1,9 +1,9 @@
 """Write WARC files, and list the records of plain or gzipped ones even where they are damaged.
 
 Tasks stream the files through Arrow's file systems, so no file has to fit in memory. A record is
-all bytes from one record header to the next. Stated lengths are not trusted, so every byte belongs
-to exactly one record, and a large file is read by many tasks. An uncompressed record that itself
-contains WARC records is listed in several parts.
+all bytes from one record header to the next, so every byte belongs to exactly one record, and a
+large gzipped file is read by many tasks. In an uncompressed file a page may quote a header. Such a
+file is read from its start, trusting each stated length that leads to the end of a record.
 """
 
 import gzip
@@ -11,10 +11,12 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, count
+from itertools import chain, count, islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,18 +28,23 @@ from pointstream.arguments import require_at_least
 from pointstream.filesystem import Files
 from pointstream.plans.checkpoints import materialize
 from pointstream.plans.joins import shuffle_partitions
+from pointstream.plans.small_frames import small_frame
 
 FILE_BYTES = 1 << 30
 SPLIT_BYTES = 64 << 20
 RECORDS = "file string, offset bigint, length bigint, digest binary, record_id string, uri string"
 
 _BLOCK_BYTES = 1 << 20
+_RECORDS_PER_BATCH = 10_000
+# A header is read in steps of this size, until it ends.
 _HEADER_BYTES = 8 << 10
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _END_OF_BLOCK = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _RECORD_ID = re.compile(rb"(?i)\r\nWARC-Record-ID: *([^\r]*)\r")
 _TARGET_URI = re.compile(rb"(?i)\r\nWARC-Target-URI: *([^\r]*)\r")
+_CONTENT_LENGTH = re.compile(rb"(?i)\r\nContent-Length: *([0-9]{1,18})\r")
+_SCHEME_AND_HOST = re.compile(r"^[^/]*:(//[^/]*)?")
 
 
 def write_warc(
@@ -74,20 +81,27 @@ def read_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTE
     """``file, offset, length, digest, record_id, uri`` of each record under ``folder``.
 
     ``file`` is relative to the folder, and ``digest`` is the SHA-256 of the record's stored bytes.
-    The id and the URI are null where the first 8 KB of the header do not yield them. An empty file
-    is one record of no bytes. The result does not depend on ``split_bytes``.
+    The id and the URI are null where the header does not yield them. An empty file is one record
+    of no bytes. The result does not depend on ``split_bytes``.
     """
     require_at_least(1, split_bytes=split_bytes)
     root = Files(spark, folder).uri()
     listing = spark.read.format("binaryFile").load(
         folder, recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
     )
-    splits = listing.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file"),
-        F.explode(F.expr(f"sequence(0L, greatest(length - 1, 0), {split_bytes}L)")).alias("start"),
+    # Spark lists an empty file, but its scan leaves it out.
+    paths = [unquote(_SCHEME_AND_HOST.sub("", uri)) for uri in listing.inputFiles()]
+    names = [(path[len(_SCHEME_AND_HOST.sub("", root)) + 1 :], 0) for path in paths]
+    large = listing.where(f"endswith(path, '.gz') AND length > {split_bytes}")
+    further = large.select(
+        F.substr("path", F.lit(len(root) + 2)),
+        F.explode(F.expr(f"sequence({split_bytes}L, length - 1, {split_bytes}L)")),
     )
+    splits = small_frame(spark, names, "file string, start bigint").union(further)
+    (n_bytes,) = listing.selectExpr("coalesce(sum(length), 0)").first()
+    n_tasks = max(shuffle_partitions(splits), n_bytes // max(split_bytes, SPLIT_BYTES))
     scan = partial(_scan_splits, root=root, split_bytes=split_bytes)
-    return splits.repartition(shuffle_partitions(splits), "file", "start").mapInArrow(scan, RECORDS)
+    return splits.repartition(n_tasks, "file", "start").mapInArrow(scan, RECORDS)
 
 
 def file_system(root: str) -> fs.FileSystem:
@@ -156,9 +170,10 @@ def _scan_splits(
     types = [pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.string(), pa.string()]
     for split in (row for batch in batches for row in batch.to_pylist()):
         with file_system(root).open_input_file(split["file"]) as stream:
-            records = _records(stream, split["start"], split["start"] + split_bytes)
-            rows = [(split["file"], *record) for record in records]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(zip(names, types))))
+            size = split_bytes if split["file"].endswith(".gz") else stream.size() + 1
+            records = _records(stream, split["start"], split["start"] + size)
+            while rows := [(split["file"], *own) for own in islice(records, _RECORDS_PER_BATCH)]:
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(zip(names, types))))
 
 
 def _records(stream: pa.NativeFile, start: int, end: int) -> Iterator[tuple]:
@@ -182,38 +197,66 @@ def _records(stream: pa.NativeFile, start: int, end: int) -> Iterator[tuple]:
 
 def _pieces(stream: pa.NativeFile, start: int) -> Iterator[tuple[int, bytes, bytes | None]]:
     """The file from ``start`` on, in pieces: place, bytes, and the header if a record begins."""
-    size, lead = stream.size(), len(_END_OF_BLOCK)
+    size, lead, stated_end = stream.size(), len(_END_OF_BLOCK), 0
     for place in range(start, max(size, 1), _BLOCK_BYTES):
         # The start of a file counts as the end of a record.
         before = min(place, lead)
         data = stream.read_at(before + _BLOCK_BYTES + _HEADER_BYTES, place - before)
         data = _END_OF_BLOCK[before:] + data
         stop = min(lead + _BLOCK_BYTES, len(data))
-        headers = {lead: b"" if place == 0 else None} | dict(_headers(data, lead, stop))
+        headers = {lead: b"" if place == 0 else None}
+        for cut, read_header in _markers(data, lead, stop):
+            begin = place - lead + cut
+            further = range(begin + _HEADER_BYTES, size, _HEADER_BYTES)
+            steps = (stream.read_at(_HEADER_BYTES, offset) for offset in further)
+            header = read_header(chain([data[cut : cut + _HEADER_BYTES]], steps))
+            if begin >= stated_end and _VERSION.match(header):
+                headers[cut] = header
+                if read_header is _plain_header:
+                    stated_end = _stated_end(stream, begin, header)
         cuts = sorted(headers)
         for cut, next_cut in zip(cuts, [*cuts[1:], stop]):
             yield place - lead + cut, data[cut:next_cut], headers[cut]
 
 
-def _headers(data: bytes, start: int, stop: int) -> Iterator[tuple[int, bytes]]:
-    """The records that begin in ``data[start:stop]``, each with the readable part of its header."""
-    for marker, skipped in ((_GZIP_MAGIC, 0), (_END_OF_BLOCK + b"WARC/", len(_END_OF_BLOCK))):
-        for found in re.finditer(re.escape(marker), data):
-            place = found.start() + skipped
-            if start <= place < stop:
-                head = data[place : place + _HEADER_BYTES]
-                head = _inflated_header(head) if marker == _GZIP_MAGIC else head
-                if _VERSION.match(head):
-                    yield place, b"".join(head.partition(_END_OF_BLOCK)[:2])
-
-
-def _inflated_header(member: bytes) -> bytes:
-    """Inflate in small steps, so that damage further on does not cost the header."""
-    inflater, header = zlib.decompressobj(wbits=31), b""
-    try:
-        while member and len(header) < _HEADER_BYTES and _END_OF_BLOCK not in header:
-            header += inflater.decompress(member, 128)
-            member = b"" if inflater.eof else inflater.unconsumed_tail
-    except zlib.error:
-        return header
-    return header
+def _markers(data: bytes, start: int, stop: int) -> list[tuple[int, Callable]]:
+    """Where records may begin in ``data[start:stop]``, in order, and how to read their headers."""
+    zipped = [(found.start(), _inflated_header) for found in re.finditer(_GZIP_MAGIC, data)]
+    plain = [(found.end(), _plain_header) for found in re.finditer(rb"\r\n\r\n(?=WARC/)", data)]
+    return sorted(marker for marker in zipped + plain if start <= marker[0] < stop)
+
+
+def _plain_header(steps: Iterable[bytes]) -> bytes:
+    """The bytes up to the end of a header, or until they turn out to be none."""
+    header = bytearray()
+    for step in steps:
+        header += step
+        if (end := header.find(_END_OF_BLOCK, -len(step) - len(_END_OF_BLOCK))) >= 0:
+            return bytes(header[: end + len(_END_OF_BLOCK)])
+        if not b"WARC/".startswith(header[:5]):
+            break
+    return bytes(header)
+
+
+def _inflated_header(steps: Iterable[bytes]) -> bytes:
+    """Inflate a little at a time, so that damage further on does not cost the header."""
+
+    def inflated() -> Iterator[bytes]:
+        inflater = zlib.decompressobj(wbits=31)
+        with suppress(zlib.error):
+            for step in steps:
+                while not inflater.eof and (piece := inflater.decompress(step, 128)):
+                    yield piece
+                    step = inflater.unconsumed_tail
+                if inflater.eof:
+                    return
+
+    return _plain_header(inflated())
+
+
+def _stated_end(stream: pa.NativeFile, begin: int, header: bytes) -> int:
+    """Where an uncompressed record ends if its length checks out, or else where it begins."""
+    length, lead = _CONTENT_LENGTH.search(header), len(_END_OF_BLOCK)
+    end = begin + len(header) + int(length[1]) + lead if length else stream.size() + 1
+    is_sound = end <= stream.size() and stream.read_at(lead, end - lead) == _END_OF_BLOCK
+    return end if is_sound else begin

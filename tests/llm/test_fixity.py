@@ -6,6 +6,7 @@ import io
 import shutil
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +123,38 @@ def test_an_empty_replica(spark, primary, tmp_path):
     empty = tree(spark, tmp_path / "empty")
     assert (empty.root(), rows(audit(empty, empty).findings)) == (None, [])
     assert rows(audit(primary[1], empty).findings, "status") == [("missing",)] * len(PAGES)
+
+
+@pytest.mark.parametrize("compress", [True, False])
+def test_a_long_header_is_read_whole_and_a_quoted_one_is_no_record(spark, tmp_path, compress):
+    url = "https://example.org/" + prose(9_000, 1).replace(" ", "/")
+    quoting = "a\r\n\r\nWARC/1.1\r\nWARC-Target-URI: forged\r\nContent-Length: 1\r\n\r\nb"
+    write(spark, [(1, url, quoting), PAGES[0]], tmp_path / "warc", compress=compress)
+    records = rows(warc.read_records(spark, str(tmp_path / "warc"), split_bytes=5_000))
+    assert [record[5] for record in records] == [url, PAGES[0][1]]
+
+
+def test_a_lost_empty_file_is_a_finding(spark, tmp_path):
+    for name in ("here/a b%.warc", "here/sub/c.warc.gz", "there/a b%.warc"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).touch()
+    findings = audit(tree(spark, tmp_path / "here"), tree(spark, tmp_path / "there")).findings
+    assert rows(findings, "file", "status", "expected_length") == [("sub/c.warc.gz", "missing", 0)]
+
+
+def test_a_shelf_lies_in_few_files_and_odd_rows_leave_the_root_alone(spark, tmp_path, uncoalesced):
+    records = spark.range(4_000).selectExpr(
+        "if(id = 0, '', string(id % 200)) AS file",
+        "id * 500 AS offset",
+        "500L AS length",
+        "binary(string(id)) AS digest",
+        *[f"string(NULL) AS {name}" for name in ("record_id", "uri")],
+    )
+    built = MerkleTree.build(records, str(tmp_path / "plain"))
+    for level in (built.depth - 1, built.depth):
+        paths = list(tmp_path.glob(f"plain/level-{level}/*.parquet"))
+        shelves = [pq.read_table(path)["shelf"].to_numpy() for path in paths]
+        assert len(paths) == 8 and sum(own.min() <= 500 <= own.max() for own in shelves) <= 2
+
+    odd = with_clashes(records.union(records).replace("", None, "file").replace(0, None, "offset"))
+    assert MerkleTree.build(odd, str(tmp_path / "odd")).root() == built.root()

@@ -1,14 +1,15 @@
 """Remove every line that is within a few word edits of an earlier line anywhere in the corpus.
 
-Short lines are matched by a deletion-neighbourhood join. A line's variants are all the ways to put
-``max_edits`` holes into it, each either in place of a deleted word or between two words. Two lines
-are within that many insertions, deletions and substitutions exactly if they share a variant. All
-lines under one variant are thus near each other, and each needs comparing only with the earliest,
-so even a template with a billion fillings takes linear work.
+Lines are matched by a deletion-neighbourhood join: each emits its variants as hashes, is compared
+with the earliest line under each of them, and only if that fails with the other earlier ones.
 
-Long lines may differ by more edits, and would have too many variants. But k edits leave one of any
-k + 1 separate blocks of words untouched, so a long line is compared with the earlier lines that
-hold one of its k + 1 rarest blocks.
+A short line's variants are all the ways to put ``max_edits`` holes into it, each either in place of
+a deleted word or between two words. All lines under one of them are near each other, so even a
+template with a billion fillings takes linear work. A long line may differ by k edits and would have
+some n^k such variants, so it emits those of its segments; see `SegmentVariants`.
+
+Many long lines can share a segment without being near. Such a crowd is not paired up. A line in it
+meets only those members that hold one of its k + 1 rarest blocks of words, as a near line must.
 
 Two exact steps come first. Equal lines are collapsed. Then each line names a few stretches, one of
 which any near line names too, and a line that shares no stretch with another is set aside.
@@ -29,6 +30,7 @@ from xxhash import xxh3_64_intdigest
 from pointstream.arguments import require_at_least
 from pointstream.llm.arrays import scramble, text_slices, word_hashes
 from pointstream.llm.documents import doc_key, let, spaced_words, with_facts, with_fields
+from pointstream.llm.edit_variants import SegmentVariants, variant_hashes, within_edits
 from pointstream.plans.checkpoints import (
     materialize,
     materialize_counted,
@@ -43,9 +45,11 @@ MAX_EDITS = 1
 MIN_WORDS = 5
 WORDS_PER_EDIT = 20
 
+# A variant that more lines than this hold marks a crowd.
+CROWD_SIZE = 32
+
 _KEYS_PER_BATCH = 500_000
-# Any odd number: it ties a word's hash to the word's place.
-_PLACE_STEP = np.uint64(0x9E3779B97F4A7C15)
+_OUTLINE = ("n_words", "parity", "end_words", "head", "tail")
 _LINE = "line_no int, high bigint, low bigint, stretches array<bigint>"
 
 
@@ -93,7 +97,7 @@ def remove_repeated_lines(
     ``n_lines`` counts the lines with a word before any went.
 
     Blank lines always stay, so null and empty texts are unchanged. Repeated rows are one document
-    and get the same result. Every line is compared whole, however long it is.
+    and get the same result. Every line is compared whole, however long it is. No rows give no rows.
     """
     require_at_least(0, max_edits=max_edits)
     require_at_least(max_edits + 1, min_words=min_words)
@@ -236,50 +240,97 @@ def _with_first_places(lines: DataFrame) -> DataFrame:
 def _near_repeats(texts: DataFrame, originals: DataFrame, bound: _Bound) -> DataFrame:
     """The ``place`` of each of the distinct lines that has an earlier one near it."""
     suspects, _ = with_positions(_suspects(texts, originals), ["place"])
-    n_words = F.size(F.split("line", " "))
-    short = suspects.where(n_words < bound.short_below)
-    long = suspects.where(n_words >= bound.long_from)
-    probes = materialize(_rarest_blocks(long, bound))
-    # The likeliest partners go first. That settles a crowd of near copies without pairing it up.
-    likely = _variant_pairs(short, bound.max_edits).union(_leading_pairs(probes))
-    settled = materialize(_confirmed(likely, suspects, bound))
-    unsettled = lookup_join(probes, settled.select("pos").distinct(), ["pos"], "left_anti")
-    rest = _confirmed(_block_pairs(long, unsettled, bound), suspects, bound)
-    return settled.union(rest).select("place")
-
-
-def _variant_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
-    """``earlier, pos``: each line with the earliest line under each of its variants."""
-    variants = _keyed(lines, partial(variant_hashes, holes=max_edits)).select("key", "pos")
-    earliest = (
+    with scratch_table(_variants(suspects, bound), "line-variants") as variants:
+        met = materialize(_with_earliest_holders(variants))
+        settled = materialize(_confirmed(met.select("earlier", "pos"), suspects, bound))
+        waiting, seen = materialize_measured(
+            _unsettled(met.where("holders > 2").drop("earlier"), settled),
+            size="count(*)",
+            n_crowded=f"count_if(holders > {CROWD_SIZE})",
+        )
+        if not seen["size"]:
+            return settled.select("place")
+        held = variants.selectExpr("key", "pos AS earlier")
+        uncrowded = waiting.where(f"holders <= {CROWD_SIZE}")
+        others = lookup_join(held, uncrowded, ["key"], condition="earlier < pos", rows=seen["size"])
+        settled = settled.union(_confirmed(others.select("earlier", "pos"), suspects, bound))
+        if seen["n_crowded"]:
+            crowded = waiting.where(f"holders > {CROWD_SIZE}")
+            members = lookup_join(variants, crowded.select("key").distinct(), ["key"], "left_semi")
+            crowd = lookup_join(suspects, members.select("pos").distinct(), ["pos"], "left_semi")
+            settled = settled.union(_near_in_crowds(materialize(crowd), crowded, bound))
+    return settled.select("place")
+
+
+def _variants(lines: DataFrame, bound: _Bound) -> DataFrame:
+    """``key, pos, own``. A line looks for its ``own`` variants, and is found under any."""
+    segments = SegmentVariants(max(bound.words_per_edit // 2, 2))
+
+    def keys_of(words: Sequence[bytes]) -> Iterator[tuple[np.ndarray, int]]:
+        if len(words) < bound.short_below:
+            yield from ((hashes, 1) for hashes in variant_hashes(words, bound.max_edits))
+        if len(words) >= bound.long_from:
+            yield from zip(segments.of(words, len(words) // (bound.words_per_edit - 1)), (1, 0))
+
+    return _keyed(lines, keys_of, "own")
+
+
+def _with_earliest_holders(variants: DataFrame) -> DataFrame:
+    """``key, pos, earlier, holders`` of the own variants that an earlier line holds too."""
+    shared = (
         variants.groupBy("key")
-        .agg(F.min("pos").alias("earlier"), F.max("pos").alias("latest"))
+        .agg(
+            F.min("pos").alias("earlier"),
+            F.count("*").alias("holders"),
+            F.expr("max(pos * own) AS latest"),
+        )
         .where("earlier < latest")
         .drop("latest")
     )
-    pairs = lookup_join(variants, earliest, ["key"], condition="earlier < pos")
-    return pairs.select("earlier", "pos")
+    sought = variants.where("own = 1").drop("own")
+    return lookup_join(sought, shared, ["key"], condition="earlier < pos")
+
+
+def _unsettled(rows: DataFrame, settled: DataFrame) -> DataFrame:
+    return lookup_join(rows, settled.select("pos").distinct(), ["pos"], "left_anti")
+
+
+def _near_in_crowds(crowd: DataFrame, waiting: DataFrame, bound: _Bound) -> DataFrame:
+    """``pos, place`` of the ``waiting`` lines that have an earlier one of the crowd near them."""
+    wanted = lookup_join(crowd, waiting.select("pos").distinct(), ["pos"], "left_semi")
+    probes = materialize(_rarest_blocks(wanted, crowd, bound))
+    # The likeliest partners go first. That settles a crowd of near copies without pairing it up.
+    settled = materialize(_confirmed(_leading_pairs(probes), crowd, bound))
+    rest = _block_pairs(crowd, _unsettled(probes, settled), bound)
+    return settled.union(_confirmed(rest, crowd, bound))
 
 
 def _blocks(lines: DataFrame, bound: _Bound, every_shift: bool = False) -> DataFrame:
-    """The separate blocks that each line is cut into, or all distinct ones that it holds."""
+    """The separate blocks that each line is cut into, or all distinct ones that it holds.
+
+    Each comes with the line's outline. Every word flips one of the 64 bits of ``parity``, chosen by
+    its hash, and the first and last ``end_words`` do so in ``head`` and ``tail`` too.
+    """
     width = bound.block_words
 
-    def hashes_of(words: Sequence[bytes]) -> list[np.ndarray]:
-        hashes = _window_hashes(words, width)
-        return [np.unique(hashes) if every_shift else hashes[::width]]
+    def keys_of(words: Sequence[bytes]) -> Iterator[tuple]:
+        hashes, bits = _window_hashes(words, width), 1 << (word_hashes(words).view(np.int64) & 63)
+        end_words = 1 << (len(words).bit_length() - 2)
+        parity, *ends = map(np.bitwise_xor.reduce, (bits, bits[:end_words], bits[-end_words:]))
+        keys = np.unique(hashes) if every_shift else hashes[::width]
+        yield keys, len(words), parity, end_words, *ends
 
-    return _keyed(lines, hashes_of)
+    return _keyed(lines, keys_of, *_OUTLINE)
 
 
-def _rarest_blocks(lines: DataFrame, bound: _Bound) -> DataFrame:
+def _rarest_blocks(lines: DataFrame, crowd: DataFrame, bound: _Bound) -> DataFrame:
     """Blocks of a line with their ``first`` holder; any earlier near line holds one of them.
 
     These are the k + 1 rarest, less those that no earlier line holds. A partner can be longer by
     as many words as it has edits, so k is the line's length divided by ``words_per_edit`` - 1.
     """
     shared = (
-        _blocks(lines, bound, every_shift=True)
+        _blocks(crowd, bound, every_shift=True)
         .groupBy("key")
         .agg(F.count("*").alias("holders"), F.min("pos").alias("first"))
         .where("holders > 1")
@@ -303,11 +354,18 @@ def _block_pairs(lines: DataFrame, probes: DataFrame, bound: _Bound) -> DataFram
     """``earlier, pos``: all earlier lines that hold one of the blocks and could be near.
 
     A substitution flips at most two bits of the parity. Any other edit flips one and changes the
-    length by one.
+    length by one. No edit flips more than two bits of both ends together, which parts lines that
+    have the same words in another order.
     """
-    held = _blocks(lines, bound, every_shift=True).toDF("key", "earlier", "n_held", "parity_held")
-    edits = f"greatest({bound.max_edits}, greatest(n_words, n_held) DIV {bound.words_per_edit})"
-    fitting = f"bit_count(parity ^ parity_held) + abs(n_words - n_held) <= 2 * {edits}"
+    renamed = [f"{name}_held" for name in _OUTLINE]
+    held = _blocks(lines, bound, every_shift=True).toDF("key", "earlier", *renamed)
+    longer = "greatest(n_words, n_words_held)"
+    flips = f"2 * greatest({bound.max_edits}, {longer} DIV {bound.words_per_edit})"
+    fitting = (
+        f"bit_count(parity ^ parity_held) + abs(n_words - n_words_held) <= {flips} AND"
+        " (end_words != end_words_held"
+        f" OR bit_count(head ^ head_held) + bit_count(tail ^ tail_held) <= {flips})"
+    )
     pairs = lookup_join(held, probes, ["key"], condition=f"earlier < pos AND {fitting}")
     return pairs.select("earlier", "pos")
 
@@ -353,84 +411,33 @@ def _suspects(texts: DataFrame, originals: DataFrame) -> DataFrame:
 
 
 def _keyed(
-    lines: DataFrame, hashes_of: Callable[[Sequence[bytes]], Iterable[np.ndarray]]
+    lines: DataFrame, keys_of: Callable[[Sequence[bytes]], Iterable[tuple]], *details: str
 ) -> DataFrame:
-    """``key, pos, n_words, parity`` for each hash that ``hashes_of`` gives a line's words.
+    """``key, pos`` for each hash that ``keys_of`` gives a line's words, with its ``details``."""
+    names = ["key", "pos", *details]
+    emit = partial(_key_rows, keys_of=keys_of, names=names)
+    return lines.select("pos", "line").mapInArrow(emit, ", ".join(f"{n} bigint" for n in names))
 
-    Every word of the line flips one of the 64 bits of ``parity``, chosen by its hash.
-    """
-    schema = "key bigint, pos bigint, n_words bigint, parity bigint"
-    return lines.select("pos", "line").mapInArrow(partial(_key_rows, hashes_of=hashes_of), schema)
 
-
-def _key_rows(batches: Iterator[pa.RecordBatch], hashes_of: Callable) -> Iterator[pa.RecordBatch]:
+def _key_rows(
+    batches: Iterator[pa.RecordBatch], keys_of: Callable, names: list[str]
+) -> Iterator[pa.RecordBatch]:
     found, owners, size = [], [], 0
 
     def gathered() -> pa.RecordBatch:
         counts = list(map(len, found))
         columns = [np.repeat(column, counts) for column in zip(*owners)]
-        keys = np.concatenate(found).view(np.int64)
-        return pa.record_batch([keys, *columns], ["key", "pos", "n_words", "parity"])
+        return pa.record_batch([np.concatenate(found).view(np.int64), *columns], names)
 
     for batch in batches:
         lines = batch["line"].cast(pa.binary()).to_pylist()
         for pos, line in zip(batch["pos"].to_pylist(), lines):
-            words = line.split(b" ")
-            parity = np.bitwise_xor.reduce(1 << (word_hashes(words).view(np.int64) & 63))
-            for hashes in hashes_of(words):
+            for hashes, *details in keys_of(line.split(b" ")):
                 found.append(hashes)
-                owners.append((pos, len(words), parity))
+                owners.append((pos, *details))
                 size += len(hashes)
                 if size >= _KEYS_PER_BATCH:
                     yield gathered()
                     found, owners, size = [], [], 0
     if found:
         yield gathered()
-
-
-def variant_hashes(words: Sequence[bytes], holes: int) -> Iterator[np.ndarray]:
-    """The hashes of all variants of a line, at constant cost each.
-
-    A hash is the variant's length plus one term for each word in its place. A hole between words
-    moves all later words on by one, so running sums for each such shift add up any variant.
-    """
-    hashes, n = word_hashes(words), len(words)
-    places = np.arange(n + holes, dtype=np.uint64) * _PLACE_STEP
-    sums = np.zeros((holes + 1, n + 1), np.uint64)
-    for shift in range(holes + 1):
-        np.cumsum(scramble(hashes + places[shift : shift + n]), out=sums[shift, 1:])
-
-    def punched(head: np.ndarray, start: int, shift: int, left: int) -> Iterator[np.ndarray]:
-        """Variants that sum to ``head`` before word ``start``, with ``left`` holes to come."""
-        own, moved = sums[shift, start:], sums[shift + 1, start:]
-        before = head + (own - own[:1])
-        if left == 1:
-            yield before[:-1] + (own[-1:] - own[1:]) + np.uint64(n + shift)
-            yield before + (moved[-1:] - moved) + np.uint64(n + shift + 1)
-            return
-        for step in range(len(own)):
-            yield from punched(before[step : step + 1], start + step, shift + 1, left - 1)
-            if start + step < n:
-                yield from punched(before[step : step + 1], start + step + 1, shift, left - 1)
-
-    return punched(np.zeros(1, np.uint64), 0, 0, holes)
-
-
-def within_edits(a: Sequence[str], b: Sequence[str], edits: int) -> bool:
-    """Whether at most ``edits`` insertions, deletions and substitutions turn ``a`` into ``b``."""
-    if abs(len(a) - len(b)) > edits:
-        return False
-    # How many words of ``a`` the edits spent so far get through, by how far ``b`` is then ahead.
-    reached, goal = {0: -1}, len(b) - len(a)
-    for spent in range(edits + 1):
-        before, reached, left = reached, {}, edits - spent
-        for ahead in range(max(-spent, goal - left, -len(a)), min(spent, goal + left, len(b)) + 1):
-            substituted, deleted = before.get(ahead, -2) + 1, before.get(ahead + 1, -2) + 1
-            end = min(len(a), len(b) - ahead)
-            place = min(max(substituted, deleted, before.get(ahead - 1, -1)), end)
-            while place < end and a[place] == b[place + ahead]:
-                place += 1
-            reached[ahead] = place
-        if reached.get(goal) == len(a):
-            return True
-    return False

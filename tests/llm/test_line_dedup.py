@@ -1,16 +1,15 @@
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pointstream.llm.line_dedup import (
-    long_stretches,
-    remove_repeated_lines,
-    variant_hashes,
-    within_edits,
-)
+from pointstream.llm import line_dedup, queries
+from pointstream.llm.edit_variants import SegmentVariants, variant_hashes, within_edits
+from pointstream.llm.line_dedup import long_stretches, remove_repeated_lines
+from pointstream.llm.tables import read_table
 from tests.llm.support import documents, prose, spaced_words, with_clashes
 from tests.support import rows
 
@@ -92,6 +91,25 @@ def test_near_long_lines_share_a_stretch():
         assert set(a) & set(b)
 
 
+@pytest.mark.parametrize("words_per_edit", [3, 8, 20])
+def test_near_long_lines_share_a_variant_of_a_segment(words_per_edit):
+    rng, segments = random.Random(0), SegmentVariants(max(words_per_edit // 2, 2))
+    for _ in range(2_000):
+        edits = rng.randrange(2, 24)
+        longer = [b"%d" % place for place in range(edits * words_per_edit)]
+        # The worst case: two words are lost in one segment after the other.
+        spoiled = [divmod(index, 2) for index in range(edits // 2 + 1)]
+        lost = [
+            longer[~place if from_end else place]
+            for number, from_end in rng.sample(spoiled, len(spoiled))
+            for place in rng.sample(range(segments.width * (number + 1))[-segments.width :], 2)
+        ][:edits]
+        stand_in = rng.choice([[], [], [b"x"]])
+        lines = longer, [own for word in longer for own in (stand_in if word in lost else [word])]
+        a, b = (segments.of(line, edits) for line in lines)
+        assert set(a[0]) & {*b[0], *b[1]} and set(b[0]) & {*a[0], *a[1]}
+
+
 def test_a_line_may_differ_by_one_edit_in_twenty_words(spark):
     def changed(n_words, seed, places):
         words = prose(n_words, seed).split()
@@ -115,7 +133,11 @@ def test_a_line_may_differ_by_one_edit_in_twenty_words(spark):
     ]
 
 
-def test_long_lines_stay_as_by_brute_force(spark, either_size):
+@pytest.mark.parametrize(("crowd_size", "size"), [(10**9, "small"), (4, "huge")])
+def test_long_lines_stay_as_by_brute_force(spark, request, monkeypatch, crowd_size, size):
+    if size == "huge":
+        request.getfixturevalue("as_if_huge")
+    monkeypatch.setattr(line_dedup, "CROWD_SIZE", crowd_size)
     rng = random.Random(1)
     sources = [prose(n_words, 1).split() for n_words in (36, 38, 40, 58, 61, 80)]
     sources.append(["la", "di"] * 25)
@@ -155,5 +177,44 @@ def test_short_templates_are_matched_but_not_lines_of_a_few_words(spark):
     assert rows(found.where("n_near = 1"), "doc_id") == [(3,), (4,), (5,)]
 
 
+def test_a_crowd_of_reordered_sentences_takes_a_few_comparisons_per_line(spark, monkeypatch):
+    rng, compared, confirm = random.Random(0), [], line_dedup._confirmed
+
+    def counted(pairs, *arguments):
+        compared.append(pairs.distinct().count())
+        return confirm(pairs, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_confirmed", counted)
+    sentences = [prose(10, seed) for seed in range(12)]
+    texts = [" ".join(rng.sample(sentences, 12)) for _ in range(2_000)]
+    texts += [" ".join(edited(text.split(), 5, rng)) for text in texts[-20:]]
+    found = remove_repeated_lines(documents(spark, texts))
+    assert rows(found.where("n_near = 1"), "doc_id") == [(key,) for key in range(2_000, 2_020)]
+    assert sum(compared) < 25 * len(texts)
+
+
+def test_the_query_counts_the_lines_that_a_plain_index_finds(spark, tables):
+    """A near line lacks at most k of a line's words, so it has one of any k + 1 of them."""
+    holders, seen, expected = defaultdict(list), set(), []
+    for doc_id, text in rows(read_table(spark, tables, "documents"), "doc_id", "text"):
+        fates = Counter()
+        for words in filter(None, (tuple(spaced_words(line)) for line in text.split("\n"))):
+            k = max(len(words) // 19, 1)
+            rarest = sorted(words, key=lambda word: len(holders[word]))[: k + 1]
+            near = (
+                min(len(words), len(other)) >= 5
+                and len(set(words) - set(other)) <= k
+                and distance(words, other) <= max(1, max(len(words), len(other)) // 20)
+                for word in rarest
+                for other in holders[word]
+            )
+            fates["exact" if words in seen else "near" if any(near) else "first"] += 1
+            for word in set(words) if words not in seen else ():
+                holders[word].append(words)
+            seen.add(words)
+        expected.append((doc_id, fates.total(), fates["exact"], fates["near"]))
+    assert rows(queries.deduplicated_lines(spark, tables).drop("text")) == expected
+
+
 def test_no_rows(spark):
     assert rows(remove_repeated_lines(documents(spark, []))) == []

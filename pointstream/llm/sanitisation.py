@@ -1,27 +1,31 @@
 """Hide protected entities, and also the terms from which the corpus would let one infer them.
 
 An entity c carries the information IC(c) = -log p(c). A term t gives away the pointwise mutual
-information PMI(c; t) = log p(c | t) / p(c) of that, and discloses c if this share of IC(c) reaches
-a threshold (Sánchez and Batet, JASIST 2016). The probabilities are shares of all documents, where t
-and c co-occur if they stand within a window of words. A disclosing term is replaced by a more
-general one, unless that is measured to disclose an entity too; then it is removed.
+information PMI(c; t) = log p(c | t) / p(c) of that, and discloses c if this is enough of IC(c)
+(Sánchez and Batet, JASIST 2016). The probabilities are shares of all documents, where t and c
+co-occur if they stand within a window of words. A disclosing term is replaced by a more general one
+wherever it stands, unless that is measured to disclose an entity too; then it is removed.
+
+Any rare word beside an entity would seem to predict it. So p(c | t) is a lower confidence bound,
+which grows with the number of unrelated texts that bring the two together.
 """
 
 import hashlib
 import re
+import zlib
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Set
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from pointstream.arguments import require_at_least
-from pointstream.llm.arrays import PLAIN_BYTES, text_slices
+from pointstream.llm.arrays import PLAIN_BYTES, strings, text_slices
 from pointstream.llm.documents import doc_key, let, with_facts, with_fields
 from pointstream.llm.personal_data import Span, canonical_value, find_personal_data
 from pointstream.plans.checkpoints import (
@@ -30,14 +34,14 @@ from pointstream.plans.checkpoints import (
     materialize_measured,
     scratch_table,
 )
-from pointstream.plans.joins import can_broadcast, lookup_join
+from pointstream.plans.joins import can_broadcast, lookup_join, salted_join
 
 REMOVED = "[REDACTED]"
 
 # A task hands on its term counts whenever it holds this many.
 _TERMS_PER_FLUSH = 500_000
 _TERM = re.compile(r"\S+")
-_MENTIONS = "terms array<string>, mentions array<struct<entity: string, context: array<string>>>"
+_MENTIONS = "family bigint, mentions array<struct<entity: string, context: array<string>>>"
 _REWRITTEN = (
     "spans array<struct<kind: string, start: bigint, end: bigint, replacement: string>>,"
     " text string"
@@ -49,22 +53,29 @@ class Policy:
     """What to protect, and how strictly.
 
     Protected are all that `find_personal_data` finds, and the phrases in ``protected``. A term
-    discloses an entity if it stands within ``window`` words of it and gives away at least
-    ``max_disclosure`` of its information. Every such pair is scored. A pair seen in s texts,
-    fewer than ``min_support``, may have met by chance, so its p(c | t) is scaled by the add-half
-    estimate (s + 1/2) / (s + 1). ``broader`` maps a lower-case term to a more general one; any
-    other term generalises to its first ``stem`` characters.
+    discloses an entity if it gives away at least ``max_disclosure`` of its information, and leaves
+    at most ``min_hidden_bits`` of it to guess. Every pair within ``window`` words is scored.
+
+    A pair's support s counts the texts that have it, where a family of exact or near copies weighs
+    about as much as one. If e other documents have the term, p(c | t) is taken as the Poisson bound
+    (sqrt(s) - z / 2)^2 / (s + e), for z = ``standard_errors``. By the defaults, one text is never
+    enough, two are if at most 3 others have the term, and three if at most 10.
+
+    ``broader`` maps a lower-case term to a more general one; any other term generalises to its
+    first ``stem`` characters.
     """
 
     protected: tuple[str, ...] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
-    max_disclosure: float = 0.95
-    min_support: int = 3
+    max_disclosure: float = 0.5
+    min_hidden_bits: float = 4.0
+    standard_errors: float = 1.645
     window: int = 25
     stem: int = 3
 
     def __post_init__(self):
-        require_at_least(1, min_support=self.min_support, window=self.window, stem=self.stem)
+        require_at_least(1, window=self.window, stem=self.stem)
+        require_at_least(0, min_hidden_bits=self.min_hidden_bits, z=self.standard_errors)
         if not 0 < self.max_disclosure <= 1:
             raise ValueError(f"max_disclosure must be in (0, 1], got {self.max_disclosure}")
 
@@ -90,42 +101,38 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add the ``spans`` to hide and the ``sanitised`` text.
 
     A span has ``kind, start, end, replacement``, in code points. Entities come first, by kind and
-    place, and become tags such as ``[EMAIL]``. In a document that has one, every term that
-    discloses any entity follows as a span of kind ``term``. Where spans overlap, the first in the
-    text stands for them all. A document without an entity is never changed.
+    place, and become tags such as ``[EMAIL]``. Every term that discloses any entity follows as a
+    span of kind ``term``, also in a document without that entity. Where spans overlap, the first in
+    the text stands for them all.
 
-    Null and empty texts have no spans and stay as they are. Repeated rows each get the same result;
-    they count as documents, but are one text for ``min_support``. A disclosure equal to the
-    threshold counts. Texts of any length are read whole.
+    Null and empty texts have no spans and stay as they are. Repeated rows each get the same result,
+    and add nothing to a pair's support. A disclosure equal to the threshold counts. Texts of any
+    length are read whole, and no rows give no rows.
     """
-    texts = docs.select("doc_id", "text")
-    with scratch_table(_mentions(texts, policy), "mentions") as mentions:
-        risky, n_risky = materialize_counted(
-            _disclosures(texts, mentions, policy).select("term").distinct()
-        )
-        present = mentions.selectExpr("doc", "explode(terms) AS term")
-        by_document, measured = materialize_measured(
-            lookup_join(present, risky, ["term"], "left_semi", rows=n_risky)
-            .groupBy("doc")
-            .agg(F.collect_set("term").alias("terms")),
-            size="sum(size(terms))",
-        )
-    joined, facts = with_facts(docs, by_document, measured["size"] or 0)
+    risky, n_risky = materialize_counted(disclosing_terms(docs, policy).select("term").distinct())
+    # Few terms travel with the tasks. More are joined to the documents that have them.
+    if can_broadcast(n_risky):
+        shipped = frozenset(risky.toArrow()["term"].to_pylist())
+        joined, working, own_terms = docs, (), F.lit(None).cast("array<string>")
+    else:
+        joined, facts = _with_own_terms(docs, risky, policy)
+        shipped, working, own_terms = frozenset(), (facts,), F.col(facts)["terms"]
     schema = StructType.fromDDL(_REWRITTEN)
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
     def rewrite(texts: pa.Array, terms: pa.Array) -> pa.Array:
-        rows = zip(_strings(texts), terms.to_pylist())
-        return pa.array([_rewrite(text, set(own or ()), policy) for text, own in rows], arrow_type)
+        rows = zip(strings(texts), terms.to_pylist())
+        found = [_rewrite(text, set(own) if own else shipped, policy) for text, own in rows]
+        return pa.array(found, arrow_type)
 
     result = let(
-        rewrite("text", F.col(facts)["terms"]),
+        rewrite("text", own_terms),
         lambda found: F.struct(
             found["spans"].alias("spans"), F.coalesce(found["text"], "text").alias("sanitised")
         ),
     )
-    return with_fields(joined, result, facts)
+    return with_fields(joined, result, *working)
 
 
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -133,27 +140,53 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     The entity is a digest, so that the result does not repeat what it is meant to protect.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("text")
     with scratch_table(_mentions(texts, policy), "mentions") as mentions:
         return materialize(_disclosures(texts, mentions, policy))
 
 
+def _with_own_terms(docs: DataFrame, risky: DataFrame, policy: Policy) -> tuple[DataFrame, str]:
+    """`with_facts` of the ``risky`` terms that each document has."""
+
+    @F.arrow_udf("array<string>")
+    def terms_of(texts: pa.Array) -> pa.Array:
+        terms = [list(policy.with_generalisations(_plain(text).split())) for text in strings(texts)]
+        return pa.array(terms, pa.list_(pa.string()))
+
+    present = docs.select(doc_key(), terms_of("text").alias("terms"))
+    by_document, measured = materialize_measured(
+        salted_join(present.selectExpr("doc", "explode(terms) term"), risky, ["term"], "left_semi")
+        .groupBy("doc")
+        .agg(F.collect_set("term").alias("terms")),
+        size="sum(size(terms))",
+    )
+    return with_facts(docs, by_document, measured["size"] or 0)
+
+
 def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     # Copies of a text mention an entity in the same context, and are one row from here on.
     contexts = (
-        mentions.select("doc", F.inline("mentions"))
-        .groupBy("entity", "context")
-        .agg(F.count("*").alias("n"), F.count_distinct("doc.text_hash").alias("support"))
+        mentions.select("family", F.inline("mentions"))
+        .groupBy("entity", "family", "context")
+        .agg(F.count("*").alias("n"))
+    )
+    families = contexts.groupBy("entity", "family").agg(F.sum("n").alias("n"))
+    # Support cannot exceed the number of families, so most entities are safe from every term.
+    entities = (
+        families.groupBy("entity")
+        .agg(F.sum("n").alias("n_entity"), F.count("*").alias("support"))
+        .where(_hidden_bits(F.lit(0), policy) <= policy.min_hidden_bits)
+        .drop("support")
     )
-    totals = [F.sum(name).alias(name) for name in ("n", "support")]
-    entities = contexts.groupBy("entity").agg(F.sum("n").alias("n_entity"))
     pairs = materialize(
         lookup_join(contexts, entities, ["entity"])
         .withColumn("term", F.explode("context"))
+        .groupBy("entity", "n_entity", "term", "family")
+        .agg(F.sum("n").alias("n"))
         .groupBy("entity", "n_entity", "term")
-        .agg(*totals)
+        .agg(F.sum("n").alias("n"), F.expr("pow(sum(n), 2) / sum(pow(n, 2)) AS support"))
     )
-    partial_counts = texts.select("text").mapInArrow(
+    partial_counts = texts.mapInArrow(
         lambda batches: _count_terms(batches, policy), "term string, n bigint"
     )
     # Each task has counted its own terms, so no term is frequent among these rows.
@@ -166,11 +199,11 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataF
         .agg(F.sum("n").alias("n_term"))
     )
     information = F.log2(F.lit(texts.count()) / F.col("n_entity"))
-    support = F.col("support")
-    trust = F.when(support < policy.min_support, (support + 0.5) / (support + 1)).otherwise(1)
-    pmi = information + F.log2(trust * F.col("n") / F.col("n_term"))
+    hidden_bits = _hidden_bits(F.greatest(F.col("n_term") - F.col("n"), F.lit(0)), policy)
+    pmi = information - hidden_bits
     return (
         lookup_join(pairs, frequencies, ["term"])
+        .where(hidden_bits <= policy.min_hidden_bits)
         .select(
             "entity",
             "term",
@@ -182,22 +215,23 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataF
     )
 
 
+def _hidden_bits(elsewhere: Column, policy: Policy) -> Column:
+    """-log p(c | t) by the bound for a row's ``support``; null if that bound is 0."""
+    sure = F.greatest(F.sqrt("support") - policy.standard_errors / 2, F.lit(0)) ** 2
+    return F.round(-F.log2(sure / (F.col("support") + elsewhere)), 12)
+
+
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """``doc, terms, mentions`` of the documents that have an entity."""
-    schema = StructType.fromDDL(_MENTIONS)
-    arrow_type = to_arrow_type(schema)
+    """``family, mentions`` of the documents that have an entity."""
+    arrow_type = to_arrow_type(StructType.fromDDL(_MENTIONS))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                found = [_describe(text, policy) for text in _strings(batch["text"][part])]
-                yield pa.record_batch(
-                    {"doc": batch["doc"][part], "found": pa.array(found, arrow_type)}
-                )
+                found = [_describe(text, policy) for text in strings(batch["text"][part])]
+                yield pa.RecordBatch.from_struct_array(pa.array(found, arrow_type).drop_null())
 
-    keyed = texts.select(doc_key(), "text")
-    described = keyed.mapInArrow(describe, keyed.select("doc").schema.add("found", schema))
-    return described.where("found IS NOT NULL").select("doc", "found.*")
+    return texts.mapInArrow(describe, _MENTIONS)
 
 
 def _describe(text: str, policy: Policy) -> tuple | None:
@@ -216,7 +250,9 @@ def _describe(text: str, policy: Policy) -> tuple | None:
     mentions = [
         (entity, sorted(policy.with_generalisations(near))) for entity, near in contexts.items()
     ]
-    return list(policy.with_generalisations(terms)), mentions
+    # Near copies mostly agree in the least hash of their word triples, and unrelated texts do not.
+    triples = (" ".join(terms[at : at + 3]) for at in range(max(len(terms) - 2, 1)))
+    return min(zlib.crc32(triple.encode()) for triple in triples), mentions
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
@@ -229,19 +265,19 @@ def _count_terms(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[
         return pa.record_batch(columns, ["term", "n"])
 
     for batch in batches:
-        for text in _strings(batch["text"]):
-            terms = _visible(policy.entities(text), text).split()
-            counts.update(policy.with_generalisations(terms))
+        for text in strings(batch["text"]):
+            counts.update(policy.with_generalisations(_plain(text).split()))
             if len(counts) >= _TERMS_PER_FLUSH:
                 yield flushed()
     yield flushed()
 
 
-def _rewrite(text: str, risky: set[str], policy: Policy) -> tuple[list[tuple], str | None]:
+def _rewrite(text: str, risky: Set[str], policy: Policy) -> tuple[list[tuple], str | None]:
     """A text's spans with their replacements, and the new text if there is any."""
     entities = policy.entities(text)
     spans = [(*span, f"[{span.kind.upper()}]") for span in entities]
-    for start, term in zip(*_terms_outside(entities, text)) if risky else ():
+    has_risky = risky and not risky.isdisjoint(_visible(entities, text).split())
+    for start, term in zip(*_terms_outside(entities, text)) if has_risky else ():
         if term in risky:
             general = policy.generalised(term)
             is_safe = general not in risky and general != f"{term}*"
@@ -272,9 +308,3 @@ def _visible(entities: list[Span], text: str) -> str:
 def _plain(text: str) -> str:
     """A-Z lower-cased and ASCII punctuation blanked, with every character in its place."""
     return text.encode().translate(PLAIN_BYTES).decode()
-
-
-def _strings(texts: pa.Array) -> Iterator[str]:
-    """One text at a time. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
-    raw = texts.fill_null("").cast(pa.large_binary())
-    return (text.as_py().decode(errors="replace") for text in raw)

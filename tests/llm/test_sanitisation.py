@@ -1,7 +1,9 @@
 """All addresses, numbers, names and tokens here are made up for the tests."""
 
 import math
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -50,41 +52,68 @@ def test_long_runs_take_no_quadratic_time():
 
 def corpus():
     """Zyxwell and Springfield occur only beside one address; "garden" and "spr..." are common."""
-    beside = [f"Zyxwell of Springfield, garden {n}: Ann@Example.org" for n in "abc"]
+    beside = [f"Zyxwell of Springfield, garden: Ann@Example.org {prose(60, n)}" for n in range(3)]
     common = [f"A spring garden number {n}" for n in range(60)]
     return [*beside, *common]
 
 
 def test_disclosing_terms_are_generalised_if_that_is_safe_and_else_removed(spark, either_size):
-    texts = corpus() + ["of course"] * 9
+    texts = corpus() + ["of course"] * 19 + ["Zyxwell has diabetes"]
     found = dict(rows(sanitise(documents(spark, texts)), "doc_id", "sanitised"))
-    assert found[1] == "[REDACTED] of spr*, garden b: [EMAIL]"
-    assert [found[key] for key in range(3, len(texts))] == texts[3:]
+    assert found[1] == f"[REDACTED] of spr*, garden: [EMAIL] {prose(60, 1)}"
+    assert [found[key] for key in range(3, len(texts))] == [*texts[3:-1], "[REDACTED] has diabetes"]
 
 
 def test_disclosure_is_the_share_of_information_given_away(spark):
     texts = [*corpus(), "of course"]
-    found = disclosing_terms(documents(spark, texts), Policy(max_disclosure=0.5))
-    information = math.log2(len(texts) / 3)
-    share_of_of = (information + math.log2(3 / 4)) / information
-    seen_once = dict.fromkeys(("b", "b*", "c", "c*"), 1 + math.log2(1.5 / 2) / information)
+    found = disclosing_terms(documents(spark, texts), Policy(max_disclosure=0.45))
+    information, sure = math.log2(len(texts) / 3), (math.sqrt(3) - 1.645 / 2) ** 2
+    alone, shared = (1 + math.log2(sure / n_texts) / information for n_texts in (3, 4))
     assert dict(rows(found, "term", "disclosure")) == pytest.approx(
-        {"zyxwell": 1, "zyx*": 1, "springfield": 1, "of": share_of_of, "of*": share_of_of}
-        | seen_once
+        {"zyxwell": alone, "zyx*": alone, "springfield": alone, "of": shared, "of*": shared}
     )
 
 
-def test_a_name_beside_an_address_in_one_or_two_texts_is_hidden(spark):
-    texts = ["Ask Quillby at q@example.org", *(f"Ask Zyxwell{n} at z@example.org" for n in ",;")]
-    texts += [f"Ask at desk {n}" for n in range(400)]
-    found = dict(rows(sanitise(documents(spark, texts)), "doc_id", "sanitised"))
-    hidden = [f"Ask [REDACTED]{n} at [EMAIL]" for n in ("", ",", ";")]
-    assert [found[key] for key in range(len(texts))] == [*hidden, *texts[3:]]
+def test_one_text_and_its_copies_are_no_evidence_unless_the_policy_says_so(spark):
+    note = f"Ask Quillby at q@example.org {prose(80, 1)}"
+    texts = [note] * 5 + [f"{note} {n}" for n in range(20)] + ["Ask at the desk"] * 2_000
+    docs = documents(spark, texts)
+    assert rows(disclosing_terms(docs)) == []
+    trusting = sanitise(docs, Policy(standard_errors=0)).where("doc_id = 0").first()
+    assert trusting.sanitised.startswith("Ask [REDACTED] at [EMAIL]")
+
+
+def test_planted_names_are_hidden_everywhere_and_chance_words_hardly_ever(spark):
+    rng, ranks = random.Random(0), range(1, 5_000)
+
+    def text(*planted):
+        words = [f"w{rank}" for rank in rng.choices(ranks, [1 / rank for rank in ranks], k=90)]
+        return [*words[:40], *planted, *words[40:]]
+
+    docs = [text() for _ in range(1_000)]
+    for person in range(40):
+        docs += [text(f"name{person}", f"p{person}@example.org") for _ in range(2 + person % 3)]
+        docs += [text(f"name{person}") for _ in range(1 + person % 2)]
+    n_docs, pairs = Counter(word for words in docs for word in set(words)), Counter()
+    for words in docs:
+        if "@" in words[41]:
+            pairs.update((words[41], term) for term in {*words[16:41], *words[42:67]})
+    risky = {
+        term
+        for (entity, term), n in pairs.items()
+        if (math.sqrt(n) - 1.645 / 2) ** 2 / n_docs[term]
+        >= max(1 / 16, math.sqrt(n_docs[entity] / len(docs)))
+    }
+    for row in sanitise(documents(spark, list(map(" ".join, docs)))).collect():
+        hidden = [row.text[span.start : span.end] for span in row.spans if span.kind == "term"]
+        assert hidden == [word for word in docs[row.doc_id] if word in risky]
+    names = {f"name{person}" for person in range(40)}
+    assert names <= risky and len(risky - names) < 0.002 * len(n_docs)
 
 
 def test_named_entities_a_taxonomy_and_a_disclosure_at_the_threshold(spark):
     texts = [f"Jo  Doe{n} takes insulin" for n in ",;:"] + ["Aspirin takes time"] * 20
-    policy = Policy(("jo doe",), {"insulin": "drug", "aspirin": "drug"}, max_disclosure=1)
+    policy = Policy(("jo doe",), {"insulin": "drug", "aspirin": "drug"}, 1, standard_errors=0)
     found = sanitise(documents(spark, texts), policy).where("doc_id = 0").first()
     assert found.sanitised == "[NAME], takes [drug]"
     assert found.spans == [("name", 0, 7, "[NAME]"), ("term", 15, 22, "[drug]")]

@@ -140,13 +140,25 @@ class _Search:
         candidates = lookup_join(postings, prefixes, ["shingle"], condition=fits, rows=size)
         places = candidates.selectExpr("doc", "position - offset AS start", "length")
         passages = materialize(_passages_at(places, postings))
-        occurrences = lookup_join(passages, self.windows, ["passage", "length"], rows=size)
 
-        by_document = occurrences.groupBy("doc").agg(
-            F.expr("sort_array(collect_set(struct(start, start + length AS end))) AS hits"),
-            F.expr("sort_array(collect_set(item_id)) AS item_ids"),
+        # Windows that the same items have, such as those of a shared prompt, are in one circle. A
+        # document's circles are made distinct before they are expanded to their items.
+        fingerprint = "struct(bit_xor(xxhash64(item_id)) AS a, bit_xor(xxhash64(1, item_id)) AS b)"
+        window = ["passage", "length"]
+        circles = materialize(self.windows.groupBy(*window).agg(F.expr(f"{fingerprint} AS circle")))
+        members = lookup_join(self.windows, circles, window, rows=size).select("circle", "item_id")
+        by_document = materialize(
+            lookup_join(passages, circles, window, rows=size)
+            .groupBy("doc")
+            .agg(
+                F.expr("sort_array(collect_set(struct(start, start + length AS end))) AS hits"),
+                F.collect_set("circle").alias("circles"),
+            )
         )
-        return by_document.withColumn("n_hit", words_covered(F.col("hits")).cast("bigint"))
+        met = by_document.selectExpr("doc", "explode(circles) AS circle")
+        items = _listed_items(lookup_join(met, members.distinct(), ["circle"], rows=size))
+        listed = by_document.drop("circles").join(items.hint("merge"), "doc", "left")
+        return listed.withColumn("n_hit", words_covered(F.col("hits")).cast("bigint"))
 
     def contained(self, threshold: Fraction) -> DataFrame:
         """``doc, contained`` of the documents that hold enough of a whole item in one place."""
@@ -162,6 +174,10 @@ class _Search:
         return found.groupBy("doc").agg(F.expr(listed))
 
 
+def _listed_items(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("doc").agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))
+
+
 def _runs(words: Column, width: int, make: Callable[..., Column]) -> Column:
     """``make`` of every ``width`` consecutive words, or of all the words if there are fewer."""
     starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))

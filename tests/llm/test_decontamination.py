@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from pointstream.llm import containment
+from pointstream.llm import containment, decontamination
 from pointstream.llm.decontamination import drop_contaminated, flag_contamination
 from pointstream.llm.tables import SCHEMAS
 from pointstream.plans.small_frames import small_frame
@@ -87,6 +87,21 @@ def test_a_prompt_that_all_items_share_makes_no_candidates(spark, monkeypatch):
     assert verified == [40]
 
 
+def test_a_shared_prompt_makes_one_row_per_document_and_item(spark, monkeypatch):
+    sizes, list_items = [], decontamination._listed_items
+
+    def counted(pairs):
+        sizes.append(pairs.count())
+        return list_items(pairs)
+
+    monkeypatch.setattr(decontamination, "_listed_items", counted)
+    texts = [f"{prose(60, 0)} {prose(30, seed)}" for seed in range(1, 91)]
+    items = benchmark(spark, list(enumerate(texts[:40])))
+    flagged = flag_contamination(documents(spark, texts[40:]), items)
+    assert rows(flagged, "n_hit", "item_ids") == [(60, list(range(40)))] * 50
+    assert sizes == [50 * 40]
+
+
 def test_sharing_every_shingle_but_not_the_window_is_no_hit(spark):
     words = prose(13, 1).split()
     torn = " ".join([*words[:9], "between", *words[5:]])

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointstream.llm.decontamination import drop_contaminated
-from pointstream.llm.jaccard import drop_near_duplicates
+from pointstream.llm.documents import spaced_words
+from pointstream.llm.jaccard import THRESHOLD, drop_near_duplicates
 from pointstream.llm.line_dedup import remove_repeated_lines
 from pointstream.llm.packing import pack_documents
-from pointstream.llm.quality import keep_clean_documents
+from pointstream.llm.quality import QualityRules, keep_clean_documents
 from pointstream.llm.queries import TOKENIZER_FILE
 from pointstream.llm.tables import read_table
 from pointstream.llm.tokens import Tokenizer
@@ -25,12 +26,18 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier one, and the documents that had no others.
+    """Remove lines that repeat an earlier one, and the documents that were mostly such lines.
 
-    A text without lines stays, and so do repeated rows, which the next stage reduces to one.
+    What is left of a near copy would no longer link to its original in the next stage. So a
+    document goes here if it loses a share of its text that would make it a near duplicate, or loses
+    a line and is then too short for the quality rules. A text without lines stays, and so do
+    repeated rows, which the next stage reduces to one.
     """
-    cleaned = remove_repeated_lines(docs)
-    return _as_documents(cleaned.where("n_lines = 0 OR n_exact + n_near < n_lines"))
+    cleaned = remove_repeated_lines(_as_documents(docs))
+    is_remnant = (F.length("text") <= (1 - THRESHOLD) * F.col("n_chars")) | (
+        F.size(spaced_words(F.col("text"))) < QualityRules().min_words
+    )
+    return _as_documents(cleaned.where(F.expr("n_exact + n_near = 0") | ~is_remnant))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -90,6 +90,22 @@ def test_each_stage_of_the_pipeline_takes_out_its_own_cases(spark, folder):
     assert rows(packed.where("piece = 0"), "doc_id") == rows(docs, "doc_id")
 
 
+def test_no_remnant_of_a_many_line_near_copy_is_passed_on(spark, folder):
+    lines = [prose(30, seed) for seed in range(10)]
+    reworded = " ".join("x" if i % 10 == 0 else word for i, word in enumerate(lines[0].split()))
+    texts = [lines, [reworded, *lines[1:]], [lines[1], prose(19, 20)], [lines[1], prose(20, 21)]]
+    docs = documents(spark, list(map("\n".join, texts)))
+    kept = corpus_pipeline.deduplicate_lines(spark, docs, folder)
+    assert rows(kept, "doc_id", "text") == [(0, "\n".join(lines)), (3, prose(20, 21))]
+
+
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES[1:]))
+def test_later_stages_carry_null_and_empty_texts_along(spark, folder, stage):
+    docs = with_clashes(documents(spark, [(None, None), (1, ""), (2, " \n"), (3, prose(30, 1))]))
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, folder)
+    assert rows(result, "doc_id") == rows(docs, "doc_id")
+
+
 def test_the_pipeline_runs_on_no_documents(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert rows(corpus_pipeline.run(spark, folder)) == []

@@ -73,6 +73,26 @@ def test_overlaps_are_settled_by_priority_then_containment_then_order():
     assert {label for label, *_, suppressed in found if suppressed} == {"tied", "inside", "lower"}
 
 
+@given(
+    st.lists(st.tuples(st.integers(1, 3), st.text("abc", min_size=1, max_size=4)), max_size=6),
+    st.text("abc", max_size=20),
+)
+def test_suppression_equals_testing_every_detection_against_all_before(signatures, letters):
+    rules = [Rule(str(n), rank, own[0], " ".join(own)) for n, (rank, own) in enumerate(signatures)]
+    matches = sorted(
+        (-rank, -len(own), number, start, set(range(start, start + len(own))))
+        for number, (rank, own) in enumerate(signatures)
+        for start in range(len(letters))
+        if letters.startswith(own, start)
+    )
+    standing = []
+    for match in matches:
+        if not any(match[4] <= s[4] or s[0] < match[0] and s[4] & match[4] for s in standing):
+            standing.append(match)
+    _, found = Scanner(rules).scan(" ".join(letters).encode())
+    assert {(int(d[0]), d[2]) for d in found if not d[-1]} == {match[2:4] for match in standing}
+
+
 def test_odd_rows(spark):
     long = f"{prose(100_000, 1)} {'MIT License. ' * 5_000}"
     records = [(None, None), (1, ""), (2, "WTFPL"), (2, "WTFPL"), (3, long)]

@@ -97,8 +97,11 @@ class Landing(BatchJob):
         return self.n is not None and end.length >= self.n
 
     def _end(self, before: int | None) -> LogEnd:
-        if self._last_batch and self._last_batch[0] + 1 == before:
-            return self._last_batch[1]
+        """The end of the log ``before`` a batch, or after all of them."""
+        if self._last_batch:
+            last_id, end = self._last_batch
+            if last_id + 1 == before or last_id == self._final_batch_id:
+                return end
         if before == 0 or not any(table.batch_ids() for table in self._tables):
             return LogEnd()
         return self._stored_end(before)

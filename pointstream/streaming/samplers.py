@@ -18,7 +18,9 @@ from pointstream.streaming.chains import Chain
 from pointstream.streaming.intake import FeedLanding
 from pointstream.streaming.job import BatchJob, FileSinkJob
 
-_LANE_STATE = "newest_seq bigint, items array<bigint>, admitted_seqs array<bigint>"
+_LANE_STATE = (
+    "newest_seq bigint, items array<bigint>, admitted_seqs array<bigint>, lane_cnts array<bigint>"
+)
 _COUNTERS = "n_items bigint, items array<bigint>, est_cnts array<bigint>"
 
 
@@ -67,14 +69,15 @@ class RunningStickyTable(FileSinkJob):
 
     State keyed by item would send all of a dominant item to one task, and call Python for every
     item of the long tail. So occurrences are dealt evenly to lanes, one per shuffle partition, and
-    only the few that admit an item are told to all lanes. A lane's state is the admitted items.
-    Each batch appends what it adds to their counts.
+    only the few that admit an item are told to all lanes. A lane's state is the admitted items with
+    its own count of each. Every batch appends the counts that it raised, so an item's estimate is
+    the sum of its largest count in each lane.
 
     Rows may come in any order within a batch. One that is older than an earlier batch fails the
     job if it could have changed the result.
     """
 
-    table, schema = "increments", "item bigint, admitted_seq bigint, est_cnt bigint"
+    table, schema = "counts", "item bigint, admitted_seq bigint, lane_cnt bigint, lane bigint"
 
     def __init__(
         self, spark: SparkSession, folder: str, n: int, goal: sticky.StickyGoal, seed: int
@@ -101,25 +104,29 @@ class RunningStickyTable(FileSinkJob):
         )
 
     def result(self) -> DataFrame:
-        by_item = self.appended().groupBy("item", "admitted_seq")
-        return by_item.agg(F.sum("est_cnt").alias("est_cnt"))
+        """``item, admitted_seq, est_cnt``."""
+        lanes = self.appended().groupBy("item", "admitted_seq", "lane").max("lane_cnt")
+        return lanes.groupBy("item", "admitted_seq").agg(F.sum("max(lane_cnt)").alias("est_cnt"))
 
 
 def _advance_lane(
     lane: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     rows = pd.concat(batches, ignore_index=True)
-    newest, items, seqs = state.getOption or (None, [], [])
+    newest, *stored = state.getOption or (None, [], [], [])
     if newest is not None and rows["seq"].min() <= newest:
         raise ValueError(f"seq {rows['seq'].min()} came out of order, after {newest}")
-    known = pd.DataFrame({"item": items, "seq": seqs}, dtype=np.int64)
-    lucky = pd.concat([known, rows.loc[rows["admits"], ["item", "seq"]]])
-    admitted = lucky.groupby("item", as_index=False).agg(admitted_seq=("seq", "min"))
-    state.update((int(rows["seq"].max()), *(admitted[name].tolist() for name in admitted)))
-
-    tracked = rows[rows["counts"]].merge(admitted, on="item")
-    counted = tracked[tracked["seq"] >= tracked["admitted_seq"]]
-    yield counted.groupby(["item", "admitted_seq"], as_index=False).agg(est_cnt=("seq", "size"))
+    known = pd.DataFrame(dict(zip(("item", "seq", "cnt"), stored)), dtype=np.int64)
+    lucky = pd.concat([known, rows.loc[rows["admits"], ["item", "seq"]].assign(cnt=0)])
+    by_item = lucky.groupby("item", as_index=False)
+    table = by_item.agg(admitted_seq=("seq", "min"), lane_cnt=("cnt", "sum"))
+
+    tracked = rows[rows["counts"]].merge(table.reset_index(names="entry"), on="item")
+    counted = tracked.loc[tracked["seq"] >= tracked["admitted_seq"], "entry"]
+    gains = np.bincount(counted, minlength=len(table))
+    table["lane_cnt"] += gains
+    state.update((int(rows["seq"].max()), *(table[name].tolist() for name in table)))
+    yield table[gains > 0].assign(lane=lane[0])
 
 
 class OpenEndedFrequentItems(FileSinkJob):

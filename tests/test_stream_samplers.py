@@ -67,8 +67,9 @@ def test_the_sticky_table_equals_that_of_the_stored_log(spark, rehearsal):
     make_job = partial(samplers.RunningStickyTable, spark, n=n, goal=GOAL, seed=1)
     job = rehearsal.finish(make_job, "item_feed", pieces)
     expected = rows(sticky.sticky_counts(table_frame(spark, "item_feed", OCCURRENCES), n, GOAL, 1))
-    current = "SELECT item, admitted_seq, sum(est_cnt) FROM {} GROUP BY ALL"
-    assert rows(job.result()) == plainly_read(current, f"{job.folder}/increments") == expected
+    lanes = "SELECT item, admitted_seq, lane, max(lane_cnt) AS n FROM {} GROUP BY ALL"
+    current = f"SELECT item, admitted_seq, sum(n) FROM ({lanes}) GROUP BY ALL"
+    assert rows(job.result()) == plainly_read(current, f"{job.folder}/counts") == expected
 
     admitted = [item for item, *_ in expected]
     assert rows(state_of(job), "value.groupState.items") == [(admitted,)] * job.n_partitions

@@ -1,5 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
@@ -46,6 +47,7 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     condition: str | None = None,
+    rows_per_salt: int | None = None,
 ) -> DataFrame:
     """Shuffle join that spreads each hot key of ``large`` over several tasks.
 
@@ -53,10 +55,10 @@ def salted_join(
     joined as usual. A null key matches nothing, so its rows may go to any task. Rows are spread by
     their content, which keeps retries safe, so ``large`` should carry its id. ``how`` is one of
     inner, left, left_semi and left_anti, and ``condition`` is SQL that a match must satisfy besides
-    having equal keys.
+    having equal keys. Where each row meets many others, pass fewer ``rows_per_salt`` than usual.
     """
     keys = list(keys)
-    hot = F.broadcast(_hot_keys(large, keys))
+    hot = F.broadcast(_hot_keys(large, keys, min(rows_per_salt or math.inf, ROWS_PER_SALT)))
     keyless = " OR ".join(f"{key} IS NULL" for key in keys)
     spread = large.join(hot, keys, "left").selectExpr(
         "* EXCEPT (_salts)",
@@ -99,9 +101,9 @@ def _join(
     return left.join(right.withColumnsRenamed(renames), on, how).drop(*renames.values())
 
 
-def _hot_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(df: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame:
     """The largest keys of ``df`` with the number of tasks, ``_salts``, that each deserves."""
-    tasks = f"least(ceil(_size / {ROWS_PER_SALT}), {4 * shuffle_partitions(df)})"
+    tasks = f"least(ceil(_size / {rows_per_salt}), {4 * shuffle_partitions(df)})"
     return (
         estimated_sizes(df, keys)
         .selectExpr(*keys, f"int({tasks}) AS _salts")

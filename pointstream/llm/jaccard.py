@@ -6,7 +6,8 @@ SIGMOD 2012). A larger m costs a longer prefix to join but leaves fewer pairs to
 set picks its own from the frequencies of its shingles, and a pair must show the smaller of the two.
 
 Documents with equal sets are one node of the join. To find groups, a crowd of near copies is first
-linked to its most typical member, and pairs inside one group are never formed after that.
+linked to its most typical member, and pairs inside one group are never formed after that. The
+other candidates are screened by bitmaps as wide as their sets before any tokens are compared.
 
 A document's set holds its distinct runs of ``width`` words, split at ASCII white space and with
 A-Z lower-cased. A shorter text is one shingle. A null or blank text has none and links to nothing.
@@ -43,6 +44,8 @@ _VERIFY_COST = 0.1
 # Each token flips one of a set's 256 parity bits, so two sets differ in at least as many tokens as
 # bits. This parts the members of a crowd that have the same rare tokens but too few of the rest.
 _PARITY_WORDS = ("parity0", "parity1", "parity2", "parity3")
+# The rows under a token meet each other, so this many already make a million pairs.
+_ROWS_PER_SALT = 1_000
 
 
 def near_duplicate_groups(
@@ -56,6 +59,7 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id that links lead to, the row's own included; it is null only
     if all of those are. Repeated rows each get a row and link like any copies. Texts of any length
     are compared whole, a similarity equal to the threshold links, and other columns are ignored.
+    No rows give no rows.
 
     ``count_links`` adds ``n_links``, the number of other rows that each one links to directly.
     Exact copies cost nothing extra, but every link in a crowd of near copies is then verified.
@@ -171,12 +175,33 @@ class _SetJoin:
             packed,
             ["token"],
             condition=f"({wanted}) AND {possible}",
+            rows_per_salt=_ROWS_PER_SALT,
         )
         # Either end of a pair may be the one that probes under a token.
         pair = ("least(node, probe.node) AS a", "greatest(node, probe.node) AS b")
         counted = matched.groupBy(*map(F.expr, (*pair, f"{required} AS required"))).count()
         return counted.where("count >= required").select("a", "b")
 
+    def screened(self, candidates: DataFrame) -> DataFrame:
+        """The candidates whose bitmaps, a twentieth the size of their sets, allow for a link."""
+        ends, n_ends = materialize_counted(
+            candidates.selectExpr("a", "b", "explode(array(a, b)) AS node")
+        )
+        nodes = ends.select("node").distinct()
+        wanted = lookup_join(self.sets, nodes, ["node"], "left_semi", rows=min(n_ends, self.n_sets))
+        bitmaps = wanted.select(
+            "node", "n", F.size("tokens").alias("n_shared"), shingles.bitmap("tokens").alias("bits")
+        )
+        both = F.expr("collect_list(bits) AS both")
+        return (
+            salted_join(ends, bitmaps, ["node"])
+            .groupBy("a", "b")
+            .agg(both, F.sum("n").alias("total"), F.sum("n_shared").alias("n_shared"))
+            .withColumn("apart", shingles.bits_apart(F.col("both")[0], F.col("both")[1]))
+            .where(f"(n_shared - apart) DIV 2 >= {self.needed('total', '0')}")
+            .select("a", "b")
+        )
+
     def verified(self, candidates: DataFrame) -> DataFrame:
         """``a, b, jaccard`` of the candidates that link, by intersecting their whole sets."""
         ends = materialize(candidates.selectExpr("a", "b", "explode(array(a, b)) AS node"))
@@ -191,7 +216,8 @@ class _SetJoin:
         )
 
     def all_links(self) -> DataFrame:
-        return self.verified(self.candidates(self.prefixes, self.prefixes, "node < probe.node"))
+        candidates = self.candidates(self.prefixes, self.prefixes, "node < probe.node")
+        return self.verified(self.screened(candidates))
 
     def link_counts(self) -> DataFrame:
         """``node, n_links``: a document's own copies, and all those of the sets it links to."""
@@ -233,7 +259,7 @@ class _SetJoin:
             links, labels = _stored_and_labelled(self.verified(candidates))
             rows = lookup_join(self.prefixes, labels, ["node"], "left", rows=self.n_sets)
             rows = rows.withColumn("component", F.coalesce("component", "node"))
-        bridges = self.verified(self._candidates_between_components(rows))
+        bridges = self.verified(self.screened(self._candidates_between_components(rows)))
         return _stored_and_labelled(links.union(bridges.select("a", "b")))[1]
 
     def _crowd_leaders(self) -> DataFrame:

@@ -93,6 +93,37 @@ def frequency(token: Column) -> Column:
     return F.pow(F.lit(2.0), frequency_class(token) / 2)
 
 
+def bitmap(tokens: Column | str) -> Column:
+    """At least two bits per token, in a power of two of bytes. Each token flips one of them."""
+
+    def flipped(own: np.ndarray) -> bytes:
+        n_bits = 16 << (len(own) // 8).bit_length()
+        return np.packbits(np.bincount(own % n_bits, minlength=n_bits) % 2).tobytes()
+
+    @F.arrow_udf("binary")
+    def bitmaps(sets: pa.Array) -> pa.Array:
+        return pa.array([flipped(own.values.to_numpy()) for own in sets], pa.binary())
+
+    return bitmaps(tokens)
+
+
+def bits_apart(first: Column, second: Column) -> Column:
+    """In how many tokens two sets differ at least, by their bitmaps folded to the same size."""
+
+    def apart(a: bytes, b: bytes) -> int:
+        narrow, size = sorted((8 * len(a), 8 * len(b)))
+        differing = int.from_bytes(a) ^ int.from_bytes(b)
+        while (size := size // 2) >= narrow:
+            differing = (differing >> size) ^ (differing & ((1 << size) - 1))
+        return differing.bit_count()
+
+    @F.arrow_udf("bigint")
+    def distances(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array(list(map(apart, left.to_pylist(), right.to_pylist())), pa.int64())
+
+    return distances(first, second)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's sorted, distinct shingle hashes. Fewer than ``width`` words are one shingle."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))

@@ -131,5 +131,22 @@ def test_crowds_take_few_verifications_whether_or_not_they_link(spark, monkeypat
     assert verified[0][1] > 1
 
 
+def test_long_texts_from_one_pool_of_paragraphs_are_not_compared_in_pairs(spark, monkeypatch):
+    rng, verified, verify = random.Random(2), [], jaccard._SetJoin.verified
+
+    def counted(join, candidates):
+        verified.append(candidates.count())
+        return verify(join, candidates)
+
+    monkeypatch.setattr(jaccard._SetJoin, "verified", counted)
+    pool = [prose(85, seed) for seed in range(30)]
+    texts = ["\n".join(rng.sample(pool, 12)) for _ in range(300)]
+    # These two have a bitmap twice as wide as the text that they link to.
+    texts += [f"{texts[0]} {pool[29]} {prose(20, 99)} {end}" for end in "ab"]
+    found = rows(jaccard.near_duplicate_groups(documents(spark, texts)))
+    assert found == groups(list(enumerate(texts))) and found[-1][2] == 0
+    assert verified[-1] < len(texts)
+
+
 def test_no_rows(spark):
     assert rows(jaccard.near_duplicate_groups(documents(spark, []))) == []

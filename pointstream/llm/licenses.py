@@ -38,7 +38,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     ``licenses`` holds the distinct labels that stand, sorted, and ``score`` is their highest
     priority on a scale from 0 to 1. Null and empty texts have no words, no labels and score 0.
-    Every row is scanned on its own and whole, whatever its id or length.
+    Every row is scanned on its own and whole, whatever its id or length. No rows give no rows.
     """
     rules = tuple(rules)
     schema = StructType.fromDDL(_FINDINGS)

@@ -84,7 +84,8 @@ def filter_urls(
 
     The verdict is the rule's. Without one it is ``block`` if the model's ``risk`` is above
     ``max_risk``, and otherwise ``allow``. A null or empty URL gives no evidence: its ratio and risk
-    are null and it is allowed. Every row is judged on its own and by its whole URL.
+    are null and it is allowed. Every row is judged on its own and by its whole URL. No rows give no
+    rows.
     """
     ruled = apply_rules(pages, rules)
 

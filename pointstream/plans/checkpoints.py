@@ -16,8 +16,8 @@ from pointstream.filesystem import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The folders of the checkpoints made inside the current `temporary_checkpoints` block.
-_TEMPORARY: ContextVar[list[str] | None] = ContextVar("temporary_checkpoints", default=None)
+# The scratch folder of the current `temporary_checkpoints` block.
+_TEMPORARY: ContextVar[str | None] = ContextVar("temporary_checkpoints", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,37 +56,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 def scratch_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """``df`` as Parquet until the block ends: smaller than a checkpoint, and read by column."""
     with scratch_folder(df.sparkSession, purpose) as folder:
-        df.write.parquet(folder)
-        yield df.sparkSession.read.schema(df.schema).parquet(folder)
+        yield _written(df, folder)
 
 
 @contextmanager
 def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
-    """Remove the checkpoints that this block makes when it ends; nothing may read them later."""
-    made: list[str] = []
-    outer = _TEMPORARY.set(made)
-    try:
-        yield
-    finally:
-        _TEMPORARY.reset(outer)
-        for folder in made:
-            parent, name = folder.rsplit("/", 1)
-            Files(spark, parent).remove(name)
+    """Remove what this block materializes when it ends; nothing may read it later."""
+    with scratch_folder(spark, "temporary") as folder:
+        outer = _TEMPORARY.set(folder)
+        try:
+            yield
+        finally:
+            _TEMPORARY.reset(outer)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        shared_folder(df.sparkSession)
-    stored = df.checkpoint()
-    if (made := _TEMPORARY.get()) is not None:
-        made.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
-    return stored
+    """Compute ``df`` once and cut its lineage, by a reliable checkpoint or a temporary table."""
+    if folder := _TEMPORARY.get():
+        return _written(df, f"{folder}/{uuid.uuid4().hex}")
+    return _checkpointed(df)
 
 
 def materialize_unshuffled(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` and free its shuffle files now, not at some later garbage collection."""
-    stored = materialize(df)
+    """Checkpoint ``df`` and free its shuffle files now, not at some later garbage collection."""
+    stored = _checkpointed(df)
     df.rdd.cleanShuffleDependencies(blocking=True)
     return stored
 
@@ -105,3 +98,14 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``df`` and count its rows in the same pass."""
     stored, measured = materialize_measured(df, n_rows="count(*)")
     return stored, measured["n_rows"]
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

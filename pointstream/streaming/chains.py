@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pointstream.streaming.intake import ItemLanding, Landing, WholeBatchLanding
-from pointstream.streaming.job import FileSinkJob, StreamJob, run_until
+from pointstream.streaming.job import FileSinkJob, StreamJob, run_until, wait_until
+
+# A reader takes all that has landed in one batch. So the landing waits for any reader that is
+# more than this many items per shuffle partition behind.
+MAX_LAG_PER_PARTITION = 2_000_000
 
 _METRIC = "log"
 _LOOK_EVERY = "200 milliseconds"
@@ -31,18 +35,18 @@ def first_items(log: DataFrame, n: int | None) -> DataFrame:
 
 def stop_at(query: StreamingQuery, pos: int) -> None:
     """Stop a query on `first_items` once it has committed ``pos``, which the log must hold."""
+    run_until(query, partial(_has_reached, query, pos))
 
-    def has_arrived() -> bool:
-        if (progress := query.lastProgress) is None:
-            return False
-        observed = progress.observedMetrics.get(_METRIC)
-        if observed and observed["pos"]:
-            return observed["pos"] >= pos
-        # An idle query observes nothing. It may have been there before it was resumed.
-        query.processAllAvailable()
-        return True
 
-    run_until(query, has_arrived)
+def _has_reached(query: StreamingQuery, pos: int) -> bool:
+    if (progress := query.lastProgress) is None:
+        return False
+    observed = progress.observedMetrics.get(_METRIC)
+    if observed and observed["pos"]:
+        return observed["pos"] >= pos
+    # An idle query observes nothing. It may have been there before it was resumed.
+    query.processAllAvailable()
+    return True
 
 
 class Chain:
@@ -55,8 +59,11 @@ class Chain:
         self.landing, self.readers = landing, readers
 
     def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        """Start all queries in the background."""
-        return [self.landing.start(stream, **trigger), *map(self._start_reader, self.readers)]
+        """Start all queries in the background, the landing last."""
+        with ExitStack() as running:
+            queries = [*self._start_readers(running), self.landing.start(stream, **trigger)]
+            running.pop_all()
+        return queries
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived so far, up to the n-th item, then stop."""
@@ -75,10 +82,7 @@ class Chain:
     def _run(self, land: Callable[[], None]) -> int:
         """Returns the position that all readers have then reached."""
         with ExitStack() as running:
-            queries = []
-            for reader in self.readers:
-                queries.append(self._start_reader(reader))
-                running.callback(queries[-1].stop)
+            queries = self._start_readers(running)
             land()
             length, n = self.landing.length, self.landing.n
             last = length if n is None else min(length, n)
@@ -86,10 +90,21 @@ class Chain:
                 stop_at(query, last)
         return last
 
-    def _start_reader(self, reader: StreamJob) -> StreamingQuery:
-        log = self.landing.log.read_stream()
-        items = log.selectExpr("pos", "seq" if "seq" in log.columns else "pos AS seq", "item")
-        return reader.start(first_items(items, self.landing.n), processingTime=_LOOK_EVERY)
+    def _start_readers(self, running: ExitStack) -> list[StreamingQuery]:
+        log, queries = self.landing.log.read_stream(), []
+        named = log.selectExpr("pos", "seq" if "seq" in log.columns else "pos AS seq", "item")
+        items = first_items(named, self.landing.n)
+        for reader in self.readers:
+            queries.append(reader.start(items, processingTime=_LOOK_EVERY))
+            running.callback(queries[-1].stop)
+
+        def wait_for_readers(length: int) -> None:
+            due = length - MAX_LAG_PER_PARTITION * self.landing.n_partitions
+            for query in queries if due > 0 else ():
+                wait_until(query, partial(_has_reached, query, due))
+
+        self.landing.before_batch = wait_for_readers
+        return queries
 
 
 class KeptItems(FileSinkJob):

@@ -6,6 +6,7 @@ the end of the log. The log is its own state: a resumed job reads that end from
 
 import uuid
 from abc import abstractmethod
+from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
@@ -38,13 +39,15 @@ class LogEnd(NamedTuple):
 class Landing(BatchJob):
     """Lands items with ``pos`` = 1, 2, ... in the table ``items``.
 
-    Given ``n``, it finishes with the batch that reaches that position.
+    Given ``n``, it finishes with the batch that reaches that position. ``before_batch`` is called
+    with the length of the log each time, and may hold the stream back.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, n: int | None):
         require_at_least(0, n=n or 0)
         super().__init__(spark, folder, n=n)
         self.n, self.log = n, self._table("items", f"pos bigint, {schema}")
+        self.before_batch: Callable[[int], None] = lambda length: None
         self._tables = [self.log]
         self._last_batch: tuple[int, LogEnd] | None = None
         self._final_batch_id: int | None = None
@@ -61,7 +64,9 @@ class Landing(BatchJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._final_batch_id is None:
-            end = self._land(batch, batch_id, self._end(batch_id))
+            start = self._end(batch_id)
+            self.before_batch(start.length)
+            end = self._land(batch, batch_id, start)
             self._last_batch = batch_id, end
             self._final_batch_id = batch_id if self._is_enough(end) else None
 

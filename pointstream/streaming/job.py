@@ -117,14 +117,21 @@ class ArrivalJob(BatchJob):
         return stream.where(in_plane()).dropDuplicates(["arrival_id"])
 
 
-def run_until(
+def wait_until(
     query: StreamingQuery, is_done: Callable[[], bool], timeout: float | None = None
 ) -> None:
-    """Let a query run until it ends or ``is_done``, then stop it. Its failure is raised here."""
+    """Wait until a query ends or ``is_done``. Its failure is raised here."""
     started = time.monotonic()
+    while not (query.awaitTermination(_POLL_SECONDS) or is_done()):
+        if timeout is not None and time.monotonic() - started > timeout:
+            raise TimeoutError(f"the stream delivered too little in {timeout} seconds")
+
+
+def run_until(
+    query: StreamingQuery, is_done: Callable[[], bool], timeout: float | None = None
+) -> None:
+    """`wait_until`, and then stop the query whatever happened."""
     try:
-        while not (query.awaitTermination(_POLL_SECONDS) or is_done()):
-            if timeout is not None and time.monotonic() - started > timeout:
-                raise TimeoutError(f"the stream delivered too little in {timeout} seconds")
+        wait_until(query, is_done, timeout)
     finally:
         query.stop()

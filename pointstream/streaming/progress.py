@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from pointstream.arguments import require_at_least, require_phi
 from pointstream.functions.parsing import inspect_item_lines
-from pointstream.plans.checkpoints import materialize
+from pointstream.plans.checkpoints import materialize_counted
 from pointstream.plans.joins import union_all
 from pointstream.plans.ranking import top_rows
 from pointstream.sinks.batch_tables import newest_rows
@@ -72,9 +72,12 @@ class ProgressLog(BatchJob):
         return counts.select("item", "batch_time", "cnt")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        counts, n_counts = materialize_counted(batch)
+        if not n_counts:
+            return
         backwards = "OVER (PARTITION BY item ORDER BY batch_time DESC NULLS FIRST)"
         earlier = f"sum(if(batch_time IS NULL, cnt, -cnt)) {backwards} AS earlier"
-        steps = materialize(batch).selectExpr("*", earlier).where("batch_time IS NOT NULL")
+        steps = counts.selectExpr("*", earlier).where("batch_time IS NOT NULL")
         totals = steps.where("item IS NOT NULL").selectExpr(
             "batch_time", "struct(item, earlier + cnt AS cnt) AS leader"
         )

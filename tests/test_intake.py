@@ -1,6 +1,7 @@
 """Landing a text stream, cutting it at n items, and the report that reads the landed log."""
 
 import os
+import time
 from collections import Counter
 from functools import partial
 
@@ -13,6 +14,7 @@ from pointstream.jobs.frequent_items_report import FrequentItemsReport, frequent
 from pointstream.operators.sticky import StickyGoal
 from pointstream.sources.text_streams import read_item_stream
 from pointstream.streaming import chains, intake
+from pointstream.streaming.items import RunningCounts
 from tests import brute_force
 from tests.streams import LANDED, LINE_PIECES, OCCURRENCES, minute, plainly_read
 from tests.support import crash, rows
@@ -69,6 +71,31 @@ def test_a_reader_stops_by_what_it_observes_and_its_cut_reaches_the_scan(
     assert "LessThanOrEqual(pos,5)" in capsys.readouterr().out
 
 
+def test_the_landing_waits_for_a_slow_reader(spark, rehearsal, monkeypatch):
+    class SlowCounts(RunningCounts):
+        def apply(self, batch, batch_id):
+            time.sleep(2)
+            super().apply(batch, batch_id)
+
+    monkeypatch.setattr(chains, "MAX_LAG_PER_PARTITION", 0)
+    reader = SlowCounts(spark, f"{rehearsal.folder}/counts", by=())
+    chain = chains.Chain(intake.FeedLanding(spark, f"{rehearsal.folder}/log"), reader)
+    stream = rehearsal.backlog("item_feed", [[(seq, None, None, 7)] for seq in range(3)])
+    reading, landing = chain.start(stream, availableNow=True)
+    landing.awaitTermination()
+    chains.stop_at(reading, 3)
+    assert rows(reader.counts.read(), "batch", "cnt") == [(0, 1), (1, 2), (2, 3)]
+
+
+def test_no_items_are_wanted_or_none_come(spark, rehearsal):
+    stream = rehearsal.deliver("item_lines", [])
+    job = chains.FirstItems(spark, f"{rehearsal.folder}/none", 0)
+    job.catch_up(stream)
+    assert rows(job.result()) == rows(job.kept.result()) == []
+    with pytest.raises(EOFError, match="after 0 of 1"):
+        frequent_items_report(stream, f"{rehearsal.folder}/one", 1, 0.5, 0.1, 0.1)
+
+
 @pytest.mark.parametrize(("table", "moment"), [("counts", "after"), ("slots", "before")])
 def test_all_methods_see_the_same_items_after_one_of_them_crashed(
     spark, rehearsal, monkeypatch, table, moment

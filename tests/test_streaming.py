@@ -130,7 +130,7 @@ def test_a_replayed_batch_changes_no_file_and_no_later_result(
 
 def test_a_long_stream_leaves_nothing_but_its_partitions(spark, rehearsal):
     def checkpoints():
-        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*"))
 
     stream = rehearsal.backlog("item_feed", [[row] for row in FEED[30:50]])
     before, settings = checkpoints(), spark.conf.getAll

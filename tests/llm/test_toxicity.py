@@ -130,7 +130,7 @@ def test_a_saved_model_is_the_same_model(spark, tmp_path):
     assert ToxicityModel.load(spark, str(tmp_path / "model")) == MODEL
 
 
-def test_held_out_labels_are_predicted_but_never_used(spark, data_dir, tmp_path):
+def test_held_out_labels_are_predicted(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     labels = read_table(spark, folder, "labels")
     scored = rows(queries.toxicity_scores(spark, folder))
@@ -140,8 +140,14 @@ def test_held_out_labels_are_predicted_but_never_used(spark, data_dir, tmp_path)
         verdicts = [row[3] for row in scored if row[1] and truth.get(row[0]) == label]
         assert least <= np.mean(verdicts) <= most
 
+
+def test_held_out_labels_are_never_used(spark, tables, tmp_path):
     flipped = F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic)")
-    labels.withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
-    (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
-    again = rows(queries.toxicity_scores(spark, str(tmp_path)), "doc_id", "score")
-    assert [score for _, score in again] == pytest.approx([row[2] for row in scored], abs=1e-6)
+    labels = read_table(spark, tables, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    (tmp_path / "documents.parquet").symlink_to(f"{tables}/documents.parquet")
+    first, second = (
+        dict(rows(queries.toxicity_scores(spark, folder), "doc_id", "score"))
+        for folder in (tables, str(tmp_path))
+    )
+    assert first == pytest.approx(second, abs=1e-6)

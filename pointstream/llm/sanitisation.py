@@ -56,7 +56,7 @@ class Policy:
     discloses an entity if it gives away at least ``max_disclosure`` of its information, and leaves
     at most ``min_hidden_bits`` of it to guess. Every pair within ``window`` words is scored.
 
-    A pair's support s counts the texts that have it, where a family of exact or near copies weighs
+    A pair's support s counts its different contexts, where those of one family of near copies weigh
     about as much as one. If e other documents have the term, p(c | t) is taken as the Poisson bound
     (sqrt(s) - z / 2)^2 / (s + e), for z = ``standard_errors``. By the defaults, one text is never
     enough, two are if at most 3 others have the term, and three if at most 10.
@@ -167,8 +167,10 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataF
     # Copies of a text mention an entity in the same context, and are one row from here on.
     contexts = (
         mentions.select("family", F.inline("mentions"))
-        .groupBy("entity", "family", "context")
-        .agg(F.count("*").alias("n"))
+        .groupBy("entity", "context", "family")
+        .count()
+        .groupBy("entity", "context")
+        .agg(F.sum("count").alias("n"), F.expr("max_by(family, struct(count, family)) AS family"))
     )
     families = contexts.groupBy("entity", "family").agg(F.sum("n").alias("n"))
     # Support cannot exceed the number of families, so most entities are safe from every term.
@@ -182,9 +184,9 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataF
         lookup_join(contexts, entities, ["entity"])
         .withColumn("term", F.explode("context"))
         .groupBy("entity", "n_entity", "term", "family")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"), F.count("*").alias("size"))
         .groupBy("entity", "n_entity", "term")
-        .agg(F.sum("n").alias("n"), F.expr("pow(sum(n), 2) / sum(pow(n, 2)) AS support"))
+        .agg(F.sum("n").alias("n"), F.expr("pow(sum(size), 2) / sum(pow(size, 2)) AS support"))
     )
     partial_counts = texts.mapInArrow(
         lambda batches: _count_terms(batches, policy), "term string, n bigint"

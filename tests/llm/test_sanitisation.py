@@ -83,6 +83,11 @@ def test_one_text_and_its_copies_are_no_evidence_unless_the_policy_says_so(spark
     assert trusting.sanitised.startswith("Ask [REDACTED] at [EMAIL]")
 
 
+def test_copies_of_one_text_do_not_drown_the_evidence_of_the_others(spark):
+    texts = corpus() + corpus()[:1] * 50 + ["Nothing of note"] * 1_000
+    assert ("zyxwell", 3) in rows(disclosing_terms(documents(spark, texts)), "term", "support")
+
+
 def test_planted_names_are_hidden_everywhere_and_chance_words_hardly_ever(spark):
     rng, ranks = random.Random(0), range(1, 5_000)
 

@@ -17,20 +17,21 @@ which any near line names too, and a line that shares no stretch with another is
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructType
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_128_digest
 
 from pointstream.arguments import require_at_least
 from pointstream.llm.arrays import scramble, text_slices, word_hashes
 from pointstream.llm.documents import doc_key, let, spaced_words, with_facts, with_fields
 from pointstream.llm.edit_variants import SegmentVariants, variant_hashes, within_edits
+from pointstream.llm.line_stretches import Stretches
 from pointstream.plans.checkpoints import (
     materialize,
     materialize_counted,
@@ -48,6 +49,7 @@ WORDS_PER_EDIT = 20
 # A variant that more lines than this hold marks a crowd.
 CROWD_SIZE = 32
 
+_SLICE_BYTES = 1 << 20
 _KEYS_PER_BATCH = 500_000
 _OUTLINE = ("n_words", "parity", "end_words", "head", "tail")
 _LINE = "line_no int, high bigint, low bigint, stretches array<bigint>"
@@ -141,88 +143,47 @@ def _without_lines(lines: Column, found: Column) -> Column:
 
 def _line_index(texts: DataFrame, bound: _Bound) -> DataFrame:
     """``place, high, low, stretches`` per line with a word; ``high, low`` is its 128-bit hash."""
-    schema = ArrayType(StructType.fromDDL(_LINE))
-    arrow_type = to_arrow_type(schema)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"]):
-                raw = batch["text"][part].fill_null("").cast(pa.large_binary()).to_pylist()
-                lines = pa.array([list(_describe_lines(text, bound)) for text in raw], arrow_type)
-                yield pa.record_batch({"doc": batch["doc"][part], "lines": lines})
+            for part in text_slices(batch["text"], _SLICE_BYTES):
+                yield _describe_lines(batch[part], bound)
 
     keyed = texts.select(doc_key(), "text")
-    return (
-        keyed.mapInArrow(describe, keyed.select("doc").schema.add("lines", schema))
-        .select("doc", F.inline("lines"))
-        .selectExpr("struct(doc, line_no) AS place", "high", "low", "stretches")
+    schema = f"doc {keyed.schema['doc'].dataType.simpleString()}, {_LINE}"
+    described = keyed.mapInArrow(describe, schema)
+    return described.selectExpr("struct(doc, line_no) AS place", "high", "low", "stretches")
+
+
+def _describe_lines(docs: pa.RecordBatch, bound: _Bound) -> pa.RecordBatch:
+    by_text = pc.split_pattern(docs["text"].fill_null("").cast(pa.string()), "\n")
+    trimmed = pc.ascii_trim_whitespace(by_text.flatten())
+    filled = np.flatnonzero(pc.binary_length(trimmed).to_numpy())
+    owners = pc.list_parent_indices(by_text).to_numpy()[filled]
+    lines = pc.ascii_split_whitespace(trimmed.take(filled))
+    spelled = pc.binary_join(lines, " ").cast(pa.binary()).to_numpy(zero_copy_only=False)
+    digests = np.frombuffer(b"".join(map(xxh3_128_digest, spelled)), np.int64)
+    return pa.record_batch(
+        {
+            "doc": docs["doc"].take(owners),
+            "line_no": (filled - by_text.offsets.to_numpy()[owners]).astype(np.int32),
+            "high": digests[::2],
+            "low": digests[1::2],
+            "stretches": _stretches(lines, bound),
+        }
     )
 
 
-def _describe_lines(text: bytes, bound: _Bound) -> Iterator[tuple]:
-    short_below, long_from = bound.short_below, bound.long_from
-    for line_no, line in enumerate(text.split(b"\n")):
-        if not (words := line.split()):
-            continue
-        stretches = set()
-        if bound.max_edits and len(words) >= bound.min_words:
-            if len(words) < short_below:
-                stretches.update(_short_stretches(words, bound.max_edits, bound.min_words))
-            if len(words) >= long_from:
-                stretches.update(long_stretches(words, bound.words_per_edit))
-        spelled = b" ".join(words)
-        yield line_no, _signed_hash(spelled, 0), _signed_hash(spelled, 1), list(stretches)
-
-
-def _signed_hash(spelled: bytes, seed: int) -> int:
-    return xxh3_64_intdigest(spelled, seed) - 2**63
-
-
-def _short_stretches(words: Sequence[bytes], max_edits: int, min_words: int) -> Iterator[int]:
-    """Hashes of stretches of a line, one of which it shares with any line within ``max_edits``.
-
-    Both lines cut stretches of the width that suits the shorter one, rounded down to a power of
-    two so that few widths come into question. The first stretch begins the line, the last one ends
-    it, and those between are taken at every shift that edits can cause.
-    """
-    n = len(words)
-    lengths = range(max(n - max_edits, min_words), n + 1)
-    for width in {1 << ((length // (max_edits + 1)).bit_length() - 1) for length in lengths}:
-        inner = [
-            (part, max(part * width + shift, 0))
-            for part in range(1, max_edits)
-            for shift in range(-max_edits, max_edits + 1)
-        ]
-        for part, start in [(0, 0), *inner, (max_edits, n - width)]:
-            yield _signed_hash(b" ".join(words[start : start + width]), part)
-
-
-def long_stretches(words: Sequence[bytes], words_per_edit: int) -> list[int]:
-    """Hashes of stretches of a long line, one of which it shares with any long line near it.
-
-    Stretches are taken in the order of their hashes until the allowed edits cannot touch them all.
-    Of two near lines, the one that stops at the lower hash thus has one that the other takes too.
-    """
-    width, edits = (words_per_edit - 1) // 2, len(words) // (words_per_edit - 1)
-    hashes = _window_hashes(words, width)
-    order, covered = hashes.argsort(), bytearray(len(words))
-    for taken, start in enumerate(order.tolist(), start=1):
-        if not (covered[start] or covered[start + width - 1]):
-            if not edits:
-                return hashes[order[:taken]].tolist()
-            covered[start : start + width] = b"\1" * width
-            edits -= 1
-    return hashes.tolist()
-
-
-def _window_hashes(words: Sequence[bytes], width: int) -> np.ndarray:
-    """The hash of every run of ``width`` words."""
-    return np.correlate(word_hashes(words), _place_weights(width)).view(np.int64)
-
-
-@cache
-def _place_weights(width: int) -> np.ndarray:
-    return scramble(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
+def _stretches(lines: pa.ListArray, bound: _Bound) -> pa.ListArray:
+    if not bound.max_edits:
+        return pa.nulls(len(lines), pa.list_(pa.int64()))
+    stretches = Stretches(lines)
+    short = stretches.of_short_lines(bound.min_words, bound.short_below, bound.max_edits)
+    long = stretches.of_long_lines(max(bound.long_from, bound.min_words), bound.words_per_edit)
+    owners, hashes = map(np.concatenate, zip(long, *short))
+    distinct = pd.DataFrame({"line": owners, "hash": hashes.view(np.int64)}).drop_duplicates()
+    owners, hashes = distinct.sort_values("line", kind="stable").to_numpy().T
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(lines) + 1)), hashes)
 
 
 def _with_first_places(lines: DataFrame) -> DataFrame:
@@ -312,9 +273,11 @@ def _blocks(lines: DataFrame, bound: _Bound, every_shift: bool = False) -> DataF
     its hash, and the first and last ``end_words`` do so in ``head`` and ``tail`` too.
     """
     width = bound.block_words
+    weights = scramble(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
 
     def keys_of(words: Sequence[bytes]) -> Iterator[tuple]:
-        hashes, bits = _window_hashes(words, width), 1 << (word_hashes(words).view(np.int64) & 63)
+        own = word_hashes(words)
+        hashes, bits = np.correlate(own, weights), 1 << (own.view(np.int64) & 63)
         end_words = 1 << (len(words).bit_length() - 2)
         parity, *ends = map(np.bitwise_xor.reduce, (bits, bits[:end_words], bits[-end_words:]))
         keys = np.unique(hashes) if every_shift else hashes[::width]

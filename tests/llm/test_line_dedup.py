@@ -2,13 +2,15 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from pointstream.llm import line_dedup, queries
 from pointstream.llm.edit_variants import SegmentVariants, variant_hashes, within_edits
-from pointstream.llm.line_dedup import long_stretches, remove_repeated_lines
+from pointstream.llm.line_dedup import remove_repeated_lines
+from pointstream.llm.line_stretches import Stretches
 from pointstream.llm.tables import read_table
 from tests.llm.support import documents, prose, spaced_words, with_clashes
 from tests.support import rows
@@ -87,8 +89,18 @@ def test_near_long_lines_share_a_stretch():
     for _ in range(2_000):
         words = rng.choices(prose(rng.choice([1, 3, 50]), 0).split(), k=rng.randrange(40, 200))
         lines = words, edited(words, len(words) // 20, rng)
-        a, b = (long_stretches([word.encode() for word in line], 20) for line in lines)
-        assert set(a) & set(b)
+        owners, hashes = Stretches(pa.array(lines)).of_long_lines(38, 20)
+        assert set(hashes[owners == 0]) & set(hashes[owners == 1])
+
+
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_near_short_lines_share_a_stretch(edits):
+    rng = random.Random(0)
+    for _ in range(1_000):
+        words = prose(rng.randrange(4 + edits, 40), 0).split()
+        stretches = Stretches(pa.array([words, edited(words, edits, rng)]))
+        owners, hashes = map(np.concatenate, zip(*stretches.of_short_lines(4, 50, edits)))
+        assert set(hashes[owners == 0]) & set(hashes[owners == 1])
 
 
 @pytest.mark.parametrize("words_per_edit", [3, 8, 20])
@@ -203,8 +215,7 @@ def test_the_query_counts_the_lines_that_a_plain_index_finds(spark, tables):
             rarest = sorted(words, key=lambda word: len(holders[word]))[: k + 1]
             near = (
                 min(len(words), len(other)) >= 5
-                and len(set(words) - set(other)) <= k
-                and distance(words, other) <= max(1, max(len(words), len(other)) // 20)
+                and within_edits(words, other, max(1, max(len(words), len(other)) // 20))
                 for word in rarest
                 for other in holders[word]
             )

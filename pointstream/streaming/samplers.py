@@ -1,7 +1,7 @@
 """Samples and small summaries of a stream of items, held in Spark's state store."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict
 from functools import partial
 
@@ -18,9 +18,13 @@ from pointstream.streaming.chains import Chain
 from pointstream.streaming.intake import FeedLanding
 from pointstream.streaming.job import BatchJob, FileSinkJob
 
+# A lane holds its share of a batch in memory, at 16 bytes for each row that is still undecided.
+ROWS_PER_LANE = 8_000_000
+
 _LANE_STATE = (
     "newest_seq bigint, items array<bigint>, admitted_seqs array<bigint>, lane_cnts array<bigint>"
 )
+_LANE_COLUMNS = ("seq", "item", "admits", "counts")
 _COUNTERS = "n_items bigint, items array<bigint>, est_cnts array<bigint>"
 
 
@@ -68,10 +72,13 @@ class RunningStickyTable(FileSinkJob):
     """The sticky table of a stream of ``n`` occurrences ``seq, item``, by keyed state.
 
     State keyed by item would send all of a dominant item to one task, and call Python for every
-    item of the long tail. So occurrences are dealt evenly to lanes, one per shuffle partition, and
-    only the few that admit an item are told to all lanes. A lane's state is the admitted items with
-    its own count of each. Every batch appends the counts that it raised, so an item's estimate is
-    the sum of its largest count in each lane.
+    item of the long tail. So occurrences are dealt evenly to lanes, and only the few that admit an
+    item are told to all lanes. A lane's state is the admitted items with its own count of each.
+    Every batch appends the counts that it raised, so an item's estimate is the sum of its largest
+    count in each lane.
+
+    There is a lane per shuffle partition, or per ``rows_per_lane`` of the ``n`` occurrences if that
+    is more. This bounds a lane's memory even if a whole backlog comes as one batch.
 
     Rows may come in any order within a batch. One that is older than an earlier batch fails the
     job if it could have changed the result.
@@ -80,19 +87,27 @@ class RunningStickyTable(FileSinkJob):
     table, schema = "counts", "item bigint, admitted_seq bigint, lane_cnt bigint, lane bigint"
 
     def __init__(
-        self, spark: SparkSession, folder: str, n: int, goal: sticky.StickyGoal, seed: int
+        self,
+        spark: SparkSession,
+        folder: str,
+        n: int,
+        goal: sticky.StickyGoal,
+        seed: int,
+        rows_per_lane: int = ROWS_PER_LANE,
     ):
         require_at_least(0, n=n)
+        require_at_least(1, rows_per_lane=rows_per_lane)
         self.p, self.seed = goal.probability(n), seed
-        super().__init__(spark, folder, n=n, seed=seed, **asdict(goal))
+        super().__init__(spark, folder, n=n, seed=seed, rows_per_lane=rows_per_lane, **asdict(goal))
+        self.n_lanes = max(self.n_partitions, math.ceil(n / rows_per_lane))
 
     def in_lanes(self, rows: DataFrame) -> DataFrame:
         """``lane, seq, item, admits, counts``. An occurrence counts in exactly one lane."""
         return (
             rows.where("item IS NOT NULL")
             .select("seq", "item", (sticky.admission_draw(self.seed) < self.p).alias("admits"))
-            .selectExpr("*", f"int(pmod(xxhash64(seq), {self.n_partitions})) AS own")
-            .selectExpr("*", f"if(admits, sequence(0, {self.n_partitions - 1}), array(own)) lanes")
+            .selectExpr("*", f"int(pmod(xxhash64(seq), {self.n_lanes})) AS own")
+            .selectExpr("*", f"if(admits, sequence(0, {self.n_lanes - 1}), array(own)) lanes")
             .selectExpr("*", "explode(lanes) AS lane")
             .selectExpr("lane", "seq", "item", "admits", "lane = own AS counts")
         )
@@ -112,21 +127,49 @@ class RunningStickyTable(FileSinkJob):
 def _advance_lane(
     lane: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(batches, ignore_index=True)
+    """An admission can only move to an earlier row, so what is once counted stays so.
+
+    The other rows wait for the end of the batch, which may yet bring their item's admission.
+    """
     newest, *stored = state.getOption or (None, [], [], [])
-    if newest is not None and rows["seq"].min() <= newest:
-        raise ValueError(f"seq {rows['seq'].min()} came out of order, after {newest}")
-    known = pd.DataFrame(dict(zip(("item", "seq", "cnt"), stored)), dtype=np.int64)
-    lucky = pd.concat([known, rows.loc[rows["admits"], ["item", "seq"]].assign(cnt=0)])
-    by_item = lucky.groupby("item", as_index=False)
-    table = by_item.agg(admitted_seq=("seq", "min"), lane_cnt=("cnt", "sum"))
-
-    tracked = rows[rows["counts"]].merge(table.reset_index(names="entry"), on="item")
-    counted = tracked.loc[tracked["seq"] >= tracked["admitted_seq"], "entry"]
-    gains = np.bincount(counted, minlength=len(table))
-    table["lane_cnt"] += gains
-    state.update((int(rows["seq"].max()), *(table[name].tolist() for name in table)))
-    yield table[gains > 0].assign(lane=lane[0])
+    table, undecided, last_seqs = _LaneTable(*stored), [], []
+    for rows in batches:
+        seqs, items, admits, counts = (rows[name].to_numpy() for name in _LANE_COLUMNS)
+        if newest is not None and seqs.min() <= newest:
+            raise ValueError(f"seq {seqs.min()} came out of order, after {newest}")
+        table.admit(seqs[admits], items[admits])
+        undecided.append(table.count(seqs[counts], items[counts]))
+        last_seqs.append(int(seqs.max()))
+    for seqs, items in undecided:
+        table.count(seqs, items)
+    entries = table.entries.reset_index(names="item")
+    is_raised = entries.pop("is_raised")
+    state.update((max(last_seqs), *(entries[name].tolist() for name in entries)))
+    yield entries[is_raised].assign(lane=lane[0])
+
+
+class _LaneTable:
+    """A lane's ``entries``: ``admitted_seq, lane_cnt, is_raised`` by item."""
+
+    def __init__(self, items: Sequence[int], seqs: Sequence[int], counts: Sequence[int] | int = 0):
+        columns = {"admitted_seq": seqs, "lane_cnt": counts}
+        entries = pd.DataFrame(columns, pd.Index(items, np.int64), dtype=np.int64)
+        self.entries = entries.assign(is_raised=False)
+
+    def admit(self, seqs: np.ndarray, items: np.ndarray) -> None:
+        if len(items):
+            by_item = pd.concat([self.entries, _LaneTable(items, seqs).entries]).groupby(level=0)
+            self.entries = by_item.max().assign(admitted_seq=by_item["admitted_seq"].min())
+
+    def count(self, seqs: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count the occurrences from their item's admission on, and return the others."""
+        places = self.entries.index.get_indexer(items)
+        counted = places >= 0
+        counted[counted] = seqs[counted] >= self.entries["admitted_seq"].to_numpy()[places[counted]]
+        gains = np.bincount(places[counted], minlength=len(self.entries))
+        self.entries["lane_cnt"] += gains
+        self.entries["is_raised"] |= gains > 0
+        return seqs[~counted], items[~counted]
 
 
 class OpenEndedFrequentItems(FileSinkJob):

@@ -88,6 +88,20 @@ def test_a_dominant_item_is_dealt_evenly_to_the_lanes_that_the_job_began_with(sp
     assert sum(n_counted for *_, n_counted in loads) == 30_000
 
 
+def test_a_backlog_in_one_batch_is_spread_over_lanes_of_bounded_size(
+    spark, rehearsal, small_batches
+):
+    n, pairs = len(OCCURRENCES), [row[::3] for row in OCCURRENCES]
+    job = samplers.RunningStickyTable(spark, rehearsal.folder, n, GOAL, 2, rows_per_lane=130)
+    # Newest first, so that most rows reach their lane before the one that admits their item.
+    job.catch_up(rehearsal.backlog("item_feed", [OCCURRENCES[::-1]]))
+    assert rows(job.result()) == brute_force.sticky_table(pairs, GOAL.probability(n), 2)
+
+    lanes = job.in_lanes(table_frame(spark, "item_feed", OCCURRENCES))
+    loads = dict(rows(lanes.where("counts").groupBy("lane").count()))
+    assert len(loads) == state_of(job).count() == 7 and max(loads.values()) < 1.25 * 130
+
+
 def test_items_at_the_limits_of_64_bits_stay_apart_in_the_state(spark, rehearsal):
     feed = [(2**63 - 10 + i, None, None, item) for i, item in enumerate(EXTREMES * 2)]
     stream = rehearsal.backlog("item_feed", [[(0, None, None, None)], feed[:5], feed[5:]])

@@ -6,8 +6,9 @@ SIGMOD 2012). A larger m costs a longer prefix to join but leaves fewer pairs to
 set picks its own from the frequencies of its shingles, and a pair must show the smaller of the two.
 
 Documents with equal sets are one node of the join. To find groups, a crowd of near copies is first
-linked to its most typical member, and pairs inside one group are never formed after that. The
-other candidates are screened by bitmaps as wide as their sets before any tokens are compared.
+linked to its most typical member, and pairs inside one group are never formed after that. A crowd
+that does not link is joined on several matches at once; see `crowds`. Candidates are screened by
+bitmaps as wide as their sets before any tokens are compared.
 
 A document's set holds its distinct runs of ``width`` words, split at ASCII white space and with
 A-Z lower-cased. A shorter text is one shingle. A null or blank text has none and links to nothing.
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pointstream.arguments import require_at_least
 from pointstream.llm import shingles
+from pointstream.llm.crowds import ROWS_PER_SALT, crowd_candidates
 from pointstream.llm.documents import doc_key, let, unused_name, with_facts
 from pointstream.llm.thresholds import as_fraction, ceiling
 from pointstream.plans.checkpoints import (
@@ -39,13 +41,13 @@ MAX_MATCHES = 16
 
 # A token in the prefixes of more sets than this marks a crowd.
 CROWD_SIZE = 16
+# Matches are counted pair by pair under a token that at most this many sets probe.
+MAX_PROBES = 64
 # What it costs to verify one token of a candidate, if joining one prefix row costs 1.
 _VERIFY_COST = 0.1
 # Each token flips one of a set's 256 parity bits, so two sets differ in at least as many tokens as
 # bits. This parts the members of a crowd that have the same rare tokens but too few of the rest.
 _PARITY_WORDS = ("parity0", "parity1", "parity2", "parity3")
-# The rows under a token meet each other, so this many already make a million pairs.
-_ROWS_PER_SALT = 1_000
 
 
 def near_duplicate_groups(
@@ -157,6 +159,11 @@ class _SetJoin:
         """SQL for the least overlap with which two sets of these sizes link."""
         return ceiling(f"{size} + {other_size}", self.threshold / (1 + self.threshold))
 
+    def parities_fit(self) -> str:
+        """SQL for whether the parities of a set and its ``probe`` allow for a link."""
+        apart = " + ".join(f"bit_count({word} ^ probe.{word})" for word in _PARITY_WORDS)
+        return f"{self.needed('n', 'probe.n')} <= (n_shared + probe.n_shared - ({apart})) DIV 2"
+
     def candidates(self, rows: DataFrame, probes: DataFrame, wanted: str) -> DataFrame:
         """The pairs ``a, b`` whose prefix rows match often and early enough.
 
@@ -165,9 +172,8 @@ class _SetJoin:
         overlap = self.needed("n", "probe.n")
         required = "least(matches, probe.matches)"
         rest = "least(n_shared - place, probe.n_shared - probe.place) - 1"
-        apart = " + ".join(f"bit_count({word} ^ probe.{word})" for word in _PARITY_WORDS)
-        bounds = f"{rest} + {required}, (n_shared + probe.n_shared - ({apart})) DIV 2"
-        possible = f"{overlap} <= least(n_shared, probe.n_shared, {bounds})"
+        most = f"least(n_shared, probe.n_shared, {rest} + {required})"
+        possible = f"{overlap} <= {most} AND {self.parities_fit()}"
         details = [name for name in probes.columns if name not in ("token", "typicality")]
         packed = probes.select("token", F.struct(*details).alias("probe"))
         matched = salted_join(
@@ -175,7 +181,7 @@ class _SetJoin:
             packed,
             ["token"],
             condition=f"({wanted}) AND {possible}",
-            rows_per_salt=_ROWS_PER_SALT,
+            rows_per_salt=ROWS_PER_SALT,
         )
         # Either end of a pair may be the one that probes under a token.
         pair = ("least(node, probe.node) AS a", "greatest(node, probe.node) AS b")
@@ -216,8 +222,8 @@ class _SetJoin:
         )
 
     def all_links(self) -> DataFrame:
-        candidates = self.candidates(self.prefixes, self.prefixes, "node < probe.node")
-        return self.verified(self.screened(candidates))
+        rows = self.prefixes.withColumn("component", F.col("node"))
+        return self.verified(self.screened(self._candidates_between_components(rows)))
 
     def link_counts(self) -> DataFrame:
         """``node, n_links``: a document's own copies, and all those of the sets it links to."""
@@ -285,7 +291,8 @@ class _SetJoin:
 
         Under each token only the rows outside its main component probe. A row too late in its set
         to match even the smallest set under its token is left out, which parts crowds that are
-        alike but not alike enough.
+        alike but not alike enough. The sets under a token that many still probe are joined among
+        themselves by longer keys. Any other set has no such token, so all its matches are counted.
         """
         shares = rows.groupBy("token", "component").agg(
             F.count("*").alias("size"), F.min("n").alias("n")
@@ -306,9 +313,19 @@ class _SetJoin:
             .withColumn("is_main", F.expr("component = main"))
             .drop("main", "smallest", "typicality")
         )
-        return self.candidates(
-            live, live.where("NOT is_main"), "is_main OR component < probe.component"
+        probed = live.where("NOT is_main").groupBy("token").count()
+        crowded, size = materialize_counted(probed.where(f"count > {MAX_PROBES}").select("token"))
+        calm = lookup_join(live, crowded, ["token"], "left_anti", rows=size) if size else live
+        counted = self.candidates(
+            calm, calm.where("NOT is_main"), "is_main OR component < probe.component"
         )
+        if not size:
+            return counted
+        members = lookup_join(live, crowded, ["token"], "left_semi", rows=size)
+        members = members.select("node", "component", "n_shared", *_PARITY_WORDS).distinct()
+        crowd = materialize(lookup_join(self.sets, members, ["node"], rows=self.n_sets))
+        keyed = crowd_candidates(crowd, self.threshold, self.parities_fit())
+        return counted.union(keyed).distinct()
 
 
 def _name_sets(described: DataFrame, ambiguous: list[int]) -> tuple[DataFrame, DataFrame, dict]:

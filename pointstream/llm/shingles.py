@@ -25,6 +25,8 @@ from pointstream.plans.joins import shuffle_partitions
 # A task holds one bucket of shingles at a time, and takes several if there are more than tasks.
 SHINGLES_PER_BUCKET = 1_500_000
 MAX_TASKS = 100_000
+# A slice of text that is dealt to more buckets than this gives each too few shingles for a packet.
+MAX_DIRECT_BUCKETS = 16_384
 
 # Shingles are counted beforehand wherever this many sets of one slice of text have them. The most
 # frequent by that count are hot, and are dealt out by set so that none of them gathers in one task.
@@ -34,6 +36,7 @@ MAX_HOT_SHINGLES = 500_000
 
 # A token is a shingle's hash below one byte that tells its frequency, in half powers of two.
 _HASH_BITS = 56
+_PACKETS = "bucket int, shingles binary, nodes binary"
 
 
 class HotShingles:
@@ -73,13 +76,23 @@ def shared_tokens(
     """``node, token`` of each shingle that two or more different sets have.
 
     A set's ``node`` is its ``high``, or its ``low`` if that is ``ambiguous``. Tokens sort from rare
-    to frequent. The ``n_shingles`` shingles of all texts are shuffled once, packed in arrays, to as
-    many buckets as keep each one small. The texts themselves never move.
+    to frequent. The ``n_shingles`` shingles of all texts are shuffled, packed in arrays, to as many
+    buckets as keep each one small. The texts themselves never move.
+
+    Very many buckets are reached in two steps, so that packets stay full. The first goes to one of
+    sqrt(buckets) regions, each shared by many tasks, and the second to the buckets of that region.
     """
     n_buckets = max(shuffle_partitions(docs), math.ceil(n_shingles / SHINGLES_PER_BUCKET))
     n_tasks = min(n_buckets, MAX_TASKS)
-    deal = partial(_deal, width=width, n_buckets=n_buckets, hot=hot, ambiguous=ambiguous)
-    packets = docs.select("text").mapInArrow(deal, "bucket int, shingles binary, nodes binary")
+    n_regions = n_buckets if n_buckets <= MAX_DIRECT_BUCKETS else math.isqrt(n_buckets - 1) + 1
+    deal = partial(_deal, width=width, n_buckets=n_regions, hot=hot, ambiguous=ambiguous)
+    packets = docs.select("text").mapInArrow(deal, _PACKETS)
+    if n_regions < n_buckets:
+        # A retried task may cut its texts into other slices, but it has the same texts.
+        share = F.spark_partition_id() % n_regions
+        gathered = packets.withColumn("task", share * n_regions + F.col("bucket"))
+        gathered = gathered.repartitionById(n_tasks, "task").sortWithinPartitions("bucket")
+        packets = gathered.mapInArrow(partial(_deal_on, n_buckets=n_regions**2, hot=hot), _PACKETS)
     dealt = packets.repartitionById(n_tasks, "bucket").sortWithinPartitions("bucket")
     return dealt.mapInArrow(partial(_keep_shared, hot=hot), "node bigint, token bigint")
 
@@ -210,17 +223,30 @@ def _deal(
     for sets in filter(None, _distinct_sets(batches, width, ambiguous)):
         shingles = np.concatenate(list(sets.values()))
         nodes = np.repeat(list(sets), list(map(len, sets.values())))
-        keys = np.where(hot.counts_of(shingles) > 0, nodes.view(np.uint64), shingles)
-        buckets = (keys % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-        order = np.argsort(buckets, kind="stable")
-        starts, _ = runs(buckets[order])
-        yield pa.record_batch(
-            {
-                "bucket": buckets[order[starts]].astype(np.int32),
-                "shingles": _packets(shingles[order], starts),
-                "nodes": _packets(nodes[order], starts),
-            }
-        )
+        yield _packed(shingles, nodes, n_buckets, hot)
+
+
+def _deal_on(
+    batches: Iterator[pa.RecordBatch], n_buckets: int, hot: HotShingles
+) -> Iterator[pa.RecordBatch]:
+    for shingles, nodes in _unpacked(batches, at_once=SHINGLES_PER_BUCKET):
+        yield _packed(shingles, nodes, n_buckets, hot)
+
+
+def _packed(
+    shingles: np.ndarray, nodes: np.ndarray, n_buckets: int, hot: HotShingles
+) -> pa.RecordBatch:
+    keys = np.where(hot.counts_of(shingles) > 0, nodes.view(np.uint64), shingles)
+    buckets = (keys % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    starts, _ = runs(buckets[order])
+    return pa.record_batch(
+        {
+            "bucket": buckets[order[starts]].astype(np.int32),
+            "shingles": _packets(shingles[order], starts),
+            "nodes": _packets(nodes[order], starts),
+        }
+    )
 
 
 def _packets(values: np.ndarray, starts: np.ndarray) -> pa.Array:
@@ -230,7 +256,10 @@ def _packets(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
 
-def _keep_shared(batches: Iterator[pa.RecordBatch], hot: HotShingles) -> Iterator[pa.RecordBatch]:
+def _unpacked(
+    batches: Iterator[pa.RecordBatch], at_once: float = math.inf
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The shingles and nodes of each bucket, whole or about ``at_once`` at a time."""
     parts = (
         batch.slice(start, size)
         for batch in batches
@@ -239,9 +268,17 @@ def _keep_shared(batches: Iterator[pa.RecordBatch], hot: HotShingles) -> Iterato
     for _, bucket in groupby(parts, key=lambda part: part["bucket"][0].as_py()):
         shingles, nodes = bytearray(), bytearray()
         for part in bucket:
+            if len(shingles) >= 8 * at_once:
+                yield np.frombuffer(shingles, np.uint64), np.frombuffer(nodes, np.int64)
+                shingles, nodes = bytearray(), bytearray()
             shingles += b"".join(part["shingles"].to_pylist())
             nodes += b"".join(part["nodes"].to_pylist())
-        yield _shared_in(np.frombuffer(shingles, np.uint64), np.frombuffer(nodes, np.int64), hot)
+        yield np.frombuffer(shingles, np.uint64), np.frombuffer(nodes, np.int64)
+
+
+def _keep_shared(batches: Iterator[pa.RecordBatch], hot: HotShingles) -> Iterator[pa.RecordBatch]:
+    for shingles, nodes in _unpacked(batches):
+        yield _shared_in(shingles, nodes, hot)
 
 
 def _shared_in(shingles: np.ndarray, nodes: np.ndarray, hot: HotShingles) -> pa.RecordBatch:

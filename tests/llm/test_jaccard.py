@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from pointstream.llm import jaccard, shingles
+from pointstream.llm import crowds, jaccard, shingles
 from tests.llm.support import documents, in_order, prose, spaced_words, with_clashes
 from tests.support import rows
 
@@ -84,6 +84,7 @@ def test_groups_are_the_same_with_the_plans_for_huge_inputs(spark, as_if_huge, m
     monkeypatch.setattr(shingles, "MAX_HOT_SHINGLES", 100)
     monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", 400)
     monkeypatch.setattr(shingles, "MAX_TASKS", 3)
+    monkeypatch.setattr(shingles, "MAX_DIRECT_BUCKETS", 8)
     monkeypatch.setattr(jaccard, "LINKS_PER_CHUNK", 40)
     records = awkward_corpus()
     assert rows(jaccard.near_duplicate_groups(documents(spark, records))) == groups(records)
@@ -148,5 +149,37 @@ def test_long_texts_from_one_pool_of_paragraphs_are_not_compared_in_pairs(spark,
     assert verified[-1] < len(texts)
 
 
+def test_a_pool_of_paragraphs_makes_few_candidates_per_text(spark, monkeypatch):
+    rng, emitted, screen = random.Random(3), [], jaccard._SetJoin.screened
+
+    def counted(join, candidates):
+        emitted.append(candidates.count())
+        return screen(join, candidates)
+
+    monkeypatch.setattr(jaccard._SetJoin, "screened", counted)
+    pool = [prose(85, seed) for seed in range(30)]
+    picks = [rng.sample(pool, 12) for _ in range(1_000)]
+    texts = ["\n".join(own) for own in (*picks, *map(reversed, picks[:20]))]
+    found = rows(jaccard.near_duplicate_groups(documents(spark, texts)))
+    assert [row[2] for row in found[1_000:]] == [row[2] for row in found[:20]]
+    assert sum(emitted) < 10 * len(texts)
+
+
+@pytest.mark.parametrize(("threshold", "growth"), [(0.75, 1e9), (0.5, 1.0)])
+def test_longer_keys_lose_no_link(spark, monkeypatch, threshold, growth):
+    monkeypatch.setattr(jaccard, "MAX_PROBES", 6)
+    monkeypatch.setattr(crowds, "ROW_COST", 1)
+    monkeypatch.setattr(crowds, "MAX_GROWTH", growth)
+    monkeypatch.setattr(crowds, "MAX_KEY_PASSAGES", 4)
+    rng = random.Random(4)
+    pool = [" ".join(f"p{i}w{j}" for j in range(rng.choice([1, 2, 5, 30]))) for i in range(14)]
+    picks = {frozenset(rng.sample(pool, rng.randrange(1, 8))) for _ in range(300)}
+    texts = sorted(" ".join(sorted(own)) for own in picks)
+    records = list(enumerate([*texts, *(f"{text} own{i}" for i, text in enumerate(texts[::3]))]))
+    pairs, _ = jaccard.similar_pairs(documents(spark, records), threshold, width=1)
+    expected = links(records, threshold, 1)
+    assert rows(pairs) == [(*pair, similarity) for pair, similarity in expected.items()]
+
+
 def test_no_rows(spark):
     assert rows(jaccard.near_duplicate_groups(documents(spark, []))) == []

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pointstream.llm.decontamination import drop_contaminated
 from pointstream.llm.documents import spaced_words
 from pointstream.llm.jaccard import THRESHOLD, drop_near_duplicates
-from pointstream.llm.line_dedup import remove_repeated_lines
+from pointstream.llm.line_dedup import find_repeated_lines
 from pointstream.llm.packing import pack_documents
 from pointstream.llm.quality import QualityRules, keep_clean_documents
 from pointstream.llm.queries import TOKENIZER_FILE
+from pointstream.llm.remnants import drop_copies
 from pointstream.llm.tables import read_table
 from pointstream.llm.tokens import Tokenizer
 from pointstream.plans.checkpoints import temporary_checkpoints, work_folder
@@ -29,11 +30,13 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove lines that repeat an earlier one, and the documents that were mostly such lines.
 
     What is left of a near copy would no longer link to its original in the next stage. So a
-    document goes here if it loses a share of its text that would make it a near duplicate, or loses
-    a line and is then too short for the quality rules. A text without lines stays, and so do
-    repeated rows, which the next stage reduces to one.
+    document that loses lines goes here if three quarters of it are lost or stand in the document
+    that they came from, or if it is then too short for the quality rules. A text without lines
+    stays, and so do repeated rows, which the next stage reduces to one.
     """
-    cleaned = remove_repeated_lines(_as_documents(docs))
+    docs = _as_documents(docs)
+    repeats = find_repeated_lines(docs)
+    cleaned = repeats.removed_from(drop_copies(docs, repeats.sources()))
     is_remnant = (F.length("text") <= (1 - THRESHOLD) * F.col("n_chars")) | (
         F.size(spaced_words(F.col("text"))) < QualityRules().min_words
     )

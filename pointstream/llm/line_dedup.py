@@ -52,7 +52,7 @@ CROWD_SIZE = 32
 _SLICE_BYTES = 1 << 20
 _KEYS_PER_BATCH = 500_000
 _OUTLINE = ("n_words", "parity", "end_words", "head", "tail")
-_LINE = "line_no int, high bigint, low bigint, stretches array<bigint>"
+_LINE = "line_no int, n_words int, high bigint, low bigint, stretches array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -101,6 +101,34 @@ def remove_repeated_lines(
     Blank lines always stay, so null and empty texts are unchanged. Repeated rows are one document
     and get the same result. Every line is compared whole, however long it is. No rows give no rows.
     """
+    return find_repeated_lines(docs, max_edits, min_words, words_per_edit).removed_from(docs)
+
+
+@dataclass(frozen=True)
+class RepeatedLines:
+    """The ``size`` lines that have to go, stored as ``doc, exact, near, source`` per document."""
+
+    by_document: DataFrame
+    size: int
+
+    def removed_from(self, docs: DataFrame) -> DataFrame:
+        """The result of `remove_repeated_lines` for some or all of the documents searched."""
+        joined, facts = with_facts(docs, self.by_document.drop("source"), self.size)
+        result = let(F.split("text", "\n"), lambda lines: _without_lines(lines, F.col(facts)))
+        return with_fields(joined, result, facts)
+
+    def sources(self) -> DataFrame:
+        """``doc, source``: where the longest line that a document has from others stood before."""
+        return self.by_document.select("doc", "source").where("source IS NOT NULL")
+
+
+def find_repeated_lines(
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_words: int = MIN_WORDS,
+    words_per_edit: int = WORDS_PER_EDIT,
+) -> RepeatedLines:
+    """The lines that `remove_repeated_lines` takes out."""
     require_at_least(0, max_edits=max_edits)
     require_at_least(max_edits + 1, min_words=min_words)
     require_at_least(3, words_per_edit=words_per_edit)
@@ -108,20 +136,21 @@ def remove_repeated_lines(
     texts = docs.select("doc_id", "text")
     with scratch_table(_line_index(texts, bound), "lines") as lines:
         marked = _with_first_places(lines)
-        repeats = marked.where("place != first").selectExpr("place", "true AS exact")
+        copies = marked.where("place != first")
+        repeats = copies.selectExpr("place", "n_words", "first.doc AS source", "true AS exact")
         if max_edits:
             near = _near_repeats(texts, marked.where("place = first"), bound)
-            repeats = repeats.union(near.selectExpr("place", "false AS exact"))
+            repeats = repeats.union(near.selectExpr("place", "n_words", "source", "false AS exact"))
+        longest = "min(struct(-n_words, source)) FILTER (WHERE source != place.doc)"
         by_document, measured = materialize_measured(
             repeats.groupBy("place.doc").agg(
                 F.expr("collect_set(place.line_no) FILTER (WHERE exact) AS exact"),
                 F.expr("collect_set(place.line_no) FILTER (WHERE NOT exact) AS near"),
+                F.expr(longest)["source"].alias("source"),
             ),
             size="sum(size(exact) + size(near))",
         )
-    joined, facts = with_facts(docs, by_document, measured["size"] or 0)
-    result = let(F.split("text", "\n"), lambda lines: _without_lines(lines, F.col(facts)))
-    return with_fields(joined, result, facts)
+    return RepeatedLines(by_document, measured["size"] or 0)
 
 
 def _without_lines(lines: Column, found: Column) -> Column:
@@ -142,7 +171,7 @@ def _without_lines(lines: Column, found: Column) -> Column:
 
 
 def _line_index(texts: DataFrame, bound: _Bound) -> DataFrame:
-    """``place, high, low, stretches`` per line with a word; ``high, low`` is its 128-bit hash."""
+    """``place, n_words, stretches`` and the 128-bit hash ``high, low`` per line with a word."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,7 +181,7 @@ def _line_index(texts: DataFrame, bound: _Bound) -> DataFrame:
     keyed = texts.select(doc_key(), "text")
     schema = f"doc {keyed.schema['doc'].dataType.simpleString()}, {_LINE}"
     described = keyed.mapInArrow(describe, schema)
-    return described.selectExpr("struct(doc, line_no) AS place", "high", "low", "stretches")
+    return described.selectExpr("struct(doc, line_no) AS place", "* EXCEPT (doc, line_no)")
 
 
 def _describe_lines(docs: pa.RecordBatch, bound: _Bound) -> pa.RecordBatch:
@@ -167,6 +196,7 @@ def _describe_lines(docs: pa.RecordBatch, bound: _Bound) -> pa.RecordBatch:
         {
             "doc": docs["doc"].take(owners),
             "line_no": (filled - by_text.offsets.to_numpy()[owners]).astype(np.int32),
+            "n_words": pc.list_value_length(lines),
             "high": digests[::2],
             "low": digests[1::2],
             "stretches": _stretches(lines, bound),
@@ -199,7 +229,7 @@ def _with_first_places(lines: DataFrame) -> DataFrame:
 
 
 def _near_repeats(texts: DataFrame, originals: DataFrame, bound: _Bound) -> DataFrame:
-    """The ``place`` of each of the distinct lines that has an earlier one near it."""
+    """The `_confirmed` rows of the distinct lines that have an earlier one near them."""
     suspects, _ = with_positions(_suspects(texts, originals), ["place"])
     with scratch_table(_variants(suspects, bound), "line-variants") as variants:
         met = materialize(_with_earliest_holders(variants))
@@ -210,7 +240,7 @@ def _near_repeats(texts: DataFrame, originals: DataFrame, bound: _Bound) -> Data
             n_crowded=f"count_if(holders > {CROWD_SIZE})",
         )
         if not seen["size"]:
-            return settled.select("place")
+            return settled
         held = variants.selectExpr("key", "pos AS earlier")
         uncrowded = waiting.where(f"holders <= {CROWD_SIZE}")
         others = lookup_join(held, uncrowded, ["key"], condition="earlier < pos", rows=seen["size"])
@@ -220,7 +250,7 @@ def _near_repeats(texts: DataFrame, originals: DataFrame, bound: _Bound) -> Data
             members = lookup_join(variants, crowded.select("key").distinct(), ["key"], "left_semi")
             crowd = lookup_join(suspects, members.select("pos").distinct(), ["pos"], "left_semi")
             settled = settled.union(_near_in_crowds(materialize(crowd), crowded, bound))
-    return settled.select("place")
+    return settled
 
 
 def _variants(lines: DataFrame, bound: _Bound) -> DataFrame:
@@ -257,7 +287,7 @@ def _unsettled(rows: DataFrame, settled: DataFrame) -> DataFrame:
 
 
 def _near_in_crowds(crowd: DataFrame, waiting: DataFrame, bound: _Bound) -> DataFrame:
-    """``pos, place`` of the ``waiting`` lines that have an earlier one of the crowd near them."""
+    """The `_confirmed` rows of the ``waiting`` lines near an earlier one of the crowd."""
     wanted = lookup_join(crowd, waiting.select("pos").distinct(), ["pos"], "left_semi")
     probes = materialize(_rarest_blocks(wanted, crowd, bound))
     # The likeliest partners go first. That settles a crowd of near copies without pairing it up.
@@ -334,8 +364,8 @@ def _block_pairs(lines: DataFrame, probes: DataFrame, bound: _Bound) -> DataFram
 
 
 def _confirmed(pairs: DataFrame, suspects: DataFrame, bound: _Bound) -> DataFrame:
-    """``pos, place`` of the later line of each pair that is near when compared whole."""
-    earlier_lines = suspects.selectExpr("pos AS earlier", "line AS earlier_line")
+    """``pos, place, n_words, source`` of the later line of each pair that is near as a whole."""
+    earlier_lines = suspects.selectExpr("pos earlier", "line earlier_line", "place.doc source")
     with_earlier = salted_join(materialize(pairs.distinct()), earlier_lines, ["earlier"])
     compared = with_earlier.join(suspects.hint("merge"), "pos")
 
@@ -344,7 +374,8 @@ def _confirmed(pairs: DataFrame, suspects: DataFrame, bound: _Bound) -> DataFram
         both = zip(left.to_pylist(), right.to_pylist())
         return pa.array([bound.holds(a.split(" "), b.split(" ")) for a, b in both], pa.bool_())
 
-    return compared.where(is_near("earlier_line", "line")).select("pos", "place")
+    near = compared.where(is_near("earlier_line", "line"))
+    return near.selectExpr("pos", "place", "size(split(line, ' ')) AS n_words", "source")
 
 
 def _suspects(texts: DataFrame, originals: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ class FrequentItemsReport(Chain):
         require_at_least(1, n=n)
         self.spark, self.folder, self.n, self.goal = spark, folder, n, goal
         landing = ItemLanding(spark, f"{folder}/log", n, strict)
-        self.histogram = RunningCounts(spark, f"{folder}/exact", by=())
+        self.histogram = RunningCounts(spark, f"{folder}/exact", by=(), max_items=n)
         self.reservoir = Reservoir(spark, f"{folder}/reservoir", goal.phi, seed)
         self.sticky = RunningStickyTable(spark, f"{folder}/sticky", n, goal, seed)
         super().__init__(landing, self.histogram, self.reservoir, self.sticky)

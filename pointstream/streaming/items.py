@@ -1,5 +1,6 @@
 """Exact counts and frequent items of a stream of ``seq, channel_id, sent_at, item``."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +32,21 @@ class RunningCounts(ItemJob):
     """The exact histogram for each value of the integer columns ``by``, as a streaming aggregate.
 
     The table ``counts`` gets the counts that each batch changed. They only grow, so the largest of
-    an item is its current one.
+    an item is its current one. The state is on disk unless the stream is known to be short: at
+    most ``max_items`` occurrences. A longer one is still counted whole.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, by: Sequence[str] = ("channel_id",)):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        by: Sequence[str] = ("channel_id",),
+        max_items: float = math.inf,
+    ):
         super().__init__(spark, folder, by=list(by))
-        self.keys = [*by, "item"]
+        self.keys, self.max_state_rows = [*by, "item"], max_items
         schema = ", ".join(f"{name} bigint" for name in (*self.keys, "cnt", "last_seq"))
         self.counts = self._table("counts", schema)
 

@@ -5,6 +5,7 @@ tables are plain Parquet, and Spark's checkpoint alone tells how far it has come
 """
 
 import json
+import math
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
@@ -18,6 +19,7 @@ from pointstream.functions.geometry import in_plane
 from pointstream.plans.checkpoints import temporary_checkpoints
 from pointstream.plans.small_frames import small_frame
 from pointstream.sinks.batch_tables import BatchTable
+from pointstream.streaming.state import store_for
 
 _POLL_SECONDS = 0.05
 _SETTINGS = "_settings.json"
@@ -28,9 +30,12 @@ class StreamJob(ABC):
 
     To resume after a stop, make the job again with the same folder and ``settings``, and run it on
     the same source. ``n_partitions`` is the number of shuffle partitions that it began with.
+
+    A job whose state grows with the stream gives ``max_state_rows``, which chooses its store.
     """
 
     output_mode = "append"
+    max_state_rows: float = 0
 
     def __init__(self, spark: SparkSession, folder: str, **settings: Any):
         files, settings = Files(spark, folder), {"job": type(self).__name__, **settings}
@@ -67,7 +72,8 @@ class StreamJob(ABC):
 
     def _start(self, writer: DataStreamWriter, checkpoint: str, trigger: dict) -> StreamingQuery:
         timed = writer.trigger(**trigger) if trigger else writer
-        return timed.start(checkpointLocation=f"{self.folder}/{checkpoint}")
+        with store_for(self.spark, self.max_state_rows / self.n_partitions):
+            return timed.start(checkpointLocation=f"{self.folder}/{checkpoint}")
 
 
 class FileSinkJob(StreamJob):
@@ -113,6 +119,8 @@ class ArrivalJob(BatchJob):
     A redelivery may come however late, so the ids seen are kept in Spark's state store for good.
     """
 
+    max_state_rows = math.inf
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(in_plane()).dropDuplicates(["arrival_id"])
 

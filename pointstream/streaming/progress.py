@@ -51,6 +51,7 @@ class ProgressLog(BatchJob):
     """
 
     output_mode = "update"
+    max_state_rows = math.inf
 
     def __init__(self, spark: SparkSession, folder: str, phi: float, memory_minutes: int = 60):
         require_phi(phi)

@@ -14,7 +14,7 @@ from pointstream.operators.outliers import flag_outliers
 from pointstream.operators.proximity import DISTANCE_SQ, near_pairs
 from pointstream.plans.checkpoints import materialize, materialize_counted, materialize_measured
 from pointstream.plans.components import connected_components
-from pointstream.plans.joins import lookup_join, union_all
+from pointstream.plans.joins import lookup_join, salted_join, union_all
 
 # Two boxes with no more pairs of points than this are compared point by point.
 MAX_DIRECT_PAIRS = 1_024
@@ -109,7 +109,10 @@ def _boxes(members: DataFrame) -> DataFrame:
 
 
 def _paired(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``rows`` of each pair's ``box``, beside those of its ``near_box``."""
+    """The ``rows`` of each pair's ``box``, beside those of its ``near_box``.
+
+    One box may hold most of the rows, even if no pair names it, so both joins are salted.
+    """
     near = rows.selectExpr(*[f"{name} AS near_{name}" for name in rows.columns])
-    ends = pairs.select("box", "near_box")
-    return ends.join(rows.hint("merge"), "box").join(near.hint("merge"), "near_box")
+    with_own = salted_join(rows, pairs.select("box", "near_box"), ["box"])
+    return salted_join(near, with_own, ["near_box"])

@@ -72,6 +72,15 @@ def test_clusters_match_brute_force_when_boxes_have_to_be_halved(spark, monkeypa
     assert rows(found) == clusters(points, 1.0, 5)
 
 
+def test_a_full_box_is_spread_over_tasks(spark, as_if_huge, uncoalesced):
+    members = spark.range(1000).selectExpr("greatest(id - 997, 0) AS box", "double(id) AS x")
+    pairs = spark.createDataFrame([(1, 0), (1, 2)], "box bigint, near_box bigint")
+    paired = density_clusters._paired(pairs, members)
+    found = rows(paired.selectExpr("x", "near_x", "spark_partition_id()"))
+    assert [row[:2] for row in found] == [(998, x) for x in range(1000) if x != 998]
+    assert max(Counter(task for *_, task in found).values()) < 400
+
+
 def test_factors_match_brute_force_across_borders(spark, monkeypatch, small_batches):
     monkeypatch.setattr(scores, "POINTS_PER_CHUNK", 100)
     found = local_factors.local_outlier_factors(points_frame(spark, POINTS), 4)

@@ -32,8 +32,8 @@ def drop_copies(
 
     ``sources`` has at most one ``doc, source`` row per document; see `RepeatedLines.sources`. Any
     document whose Jaccard similarity to its source reaches the threshold goes, and so does an
-    excerpt of it. Texts are compared whole. Rows without a source or without words stay unchanged,
-    repeated rows share their fate, and no rows give no rows.
+    excerpt of it. Texts are compared whole. Rows without words or without a source among ``docs``
+    stay unchanged, repeated rows share their fate, and no rows give no rows.
     """
     require_at_least(1, width=width)
     ratio = as_fraction("threshold", threshold)
@@ -50,20 +50,22 @@ def drop_copies(
     texts = joined.select(doc_key(), "text", F.inline(F.col(facts)["roles"]))
 
     def find_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty(0, np.uint64)
+        held_source, held = None, np.empty(0, np.uint64)
         for batch in batches:
             for part in text_slices(batch["text"]):
                 is_copy = []
                 sets = shingle_sets(batch["text"][part], width)
-                for asks, own in zip(batch["asks"][part].to_pylist(), sets):
-                    held = held if asks else own
+                for row, own in zip(batch[part].select(["source", "asks"]).to_pylist(), sets):
+                    if not row["asks"]:
+                        held_source, held = row["source"], own
+                    is_compared = row["asks"] and row["source"] == held_source
                     n_held = (held.searchsorted(own, "right") - held.searchsorted(own)).sum()
-                    is_copy.append(asks and 0 < ratio * len(own) <= int(n_held))
+                    is_copy.append(is_compared and 0 < ratio * len(own) <= int(n_held))
                 yield batch[part].select(["doc"]).filter(pa.array(is_copy, pa.bool_()))
 
     # Each lot streams through its task after its source, so only that one set is held.
     in_lots = texts.repartition("source", "lot").sortWithinPartitions("source", "lot", "asks")
-    found = in_lots.select("doc", "asks", "text").mapInArrow(find_copies, texts.schema[:1])
+    found = in_lots.drop("lot").mapInArrow(find_copies, texts.schema[:1])
     copies, n_copies = materialize_counted(found.distinct().withColumn("is_copy", F.lit(True)))
     joined, facts = with_facts(docs, copies, n_copies)
     return joined.where(F.isnull(facts)).drop(facts)

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from pointstream.llm import remnants
+from pointstream.llm.documents import doc_key
 from pointstream.llm.line_dedup import find_repeated_lines
 from tests.llm.support import documents, in_order, prose, with_clashes
 from tests.llm.test_jaccard import shingle_set
@@ -52,6 +53,15 @@ def test_a_near_copy_goes_although_most_of_its_lines_are_too_far_edited(spark):
     assert rows(kept, "doc_id", "text") == [(0, "\n".join(LINES)), (2, quoting[1])]
 
 
+def test_a_document_whose_source_is_gone_is_compared_with_no_other(spark):
+    docs = documents(spark, [LINES[0], LINES[0], LINES[1]])
+    keyed = docs.select(doc_key())
+    original, copy, gone = sorted(row.doc for row in keyed.collect())
+    schema = keyed.selectExpr("doc", "doc AS source").schema
+    sources = spark.createDataFrame([(copy, original), (original, gone)], schema)
+    assert rows(remnants.drop_copies(docs.where("doc_id < 2"), sources), "doc_id") == [(0,)]
+
+
 def test_a_threshold_beyond_one_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         remnants.drop_copies(documents(spark, []), documents(spark, []), threshold=1.5)

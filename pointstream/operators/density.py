@@ -22,7 +22,12 @@ from pointstream.operators.proximity import (
     with_touched_buckets,
 )
 from pointstream.operators.tiled import TiledLocations, point_tiling
-from pointstream.plans.checkpoints import materialize, materialize_counted, materialize_measured
+from pointstream.plans.checkpoints import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    materialize_table,
+)
 from pointstream.plans.joins import can_broadcast, lookup_join, salted_join, union_all
 from pointstream.plans.small_frames import small_frame
 from pointstream.plans.tiles import Lattice
@@ -61,7 +66,7 @@ class BoxedPoints:
         while n_crowded:
             marked = lookup_join(members, crowded, _BOX, "left", rows=n_crowded)
             placed.append(marked.where("crowded IS NULL").select(*members.columns))
-            members = materialize(_one_split_down(marked.where("crowded")))
+            members = materialize_table(_one_split_down(marked.where("crowded")))
             boxes, seen = materialize_measured(
                 _boxes(members), n_boxes="count(*)", n_crowded="count_if(crowded)"
             )

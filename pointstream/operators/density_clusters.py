@@ -12,7 +12,12 @@ from pointstream.functions.geometry import BOUNDING_BOX, Ball, squared_length
 from pointstream.functions.literals import double
 from pointstream.operators.outliers import flag_outliers
 from pointstream.operators.proximity import DISTANCE_SQ, near_pairs
-from pointstream.plans.checkpoints import materialize, materialize_counted, materialize_measured
+from pointstream.plans.checkpoints import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    materialize_table,
+)
 from pointstream.plans.components import connected_components
 from pointstream.plans.joins import lookup_join, salted_join, union_all
 
@@ -89,7 +94,7 @@ def _links(places: DataFrame, d: float) -> DataFrame:
         wanted = large.selectExpr("explode(array(box, near_box)) AS box")
         bounds = boxes.join(wanted, "box", "left_semi").drop("node", "x", "y")
         halves = [f"int({v} > min_{v} AND {v} >= (min_{v} + max_{v}) / 2)" for v in "xy"]
-        members = materialize(
+        members = materialize_table(
             lookup_join(members, bounds, ["box"], rows=2 * n_large).selectExpr(
                 "node", f"xxhash64(box, {halves[0]} * 2 + {halves[1]}) AS box", "x", "y"
             )

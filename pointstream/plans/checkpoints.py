@@ -72,9 +72,18 @@ def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, by a reliable checkpoint or a temporary table."""
-    if folder := _TEMPORARY.get():
-        return _written(df, f"{folder}/{uuid.uuid4().hex}")
-    return _checkpointed(df)
+    return materialize_table(df) if _TEMPORARY.get() else _checkpointed(df)
+
+
+def materialize_table(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` as Parquet, whose true size Spark knows.
+
+    A checkpoint inherits its plan's size estimate, and a join multiplies those of its sides. So in
+    a loop that joins a table to its own summary, the digits of that number double with every step,
+    until planning takes hours. Such a loop must store the table with this function.
+    """
+    folder = _TEMPORARY.get() or shared_folder(df.sparkSession).rstrip("/")
+    return _written(df, f"{folder}/table-{uuid.uuid4().hex}")
 
 
 def materialize_unshuffled(df: DataFrame) -> DataFrame:

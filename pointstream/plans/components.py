@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointstream.plans.batches import chunks
-from pointstream.plans.checkpoints import materialize, materialize_counted
+from pointstream.plans.checkpoints import materialize_counted, materialize_table
 from pointstream.plans.joins import lookup_join
 
 LINKS_PER_CHUNK = 1_000_000
@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for level in count():
         zoned = links.repartition("zone").sortWithinPartitions("zone").select("a", "b")
         collapse = partial(_collapse, seed=level, chunk_size=LINKS_PER_CHUNK)
-        roots = materialize(zoned.mapInPandas(collapse, _ROOTS))
+        roots = materialize_table(zoned.mapInPandas(collapse, _ROOTS))
         labels = roots.groupBy("node").agg(F.expr("min(root) AS component"))
         levels.append((labels, max_nodes))
         bridges = roots.join(labels.hint("merge"), "node").where("root != component")

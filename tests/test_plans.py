@@ -1,3 +1,4 @@
+import re
 from types import SimpleNamespace
 
 import numpy as np
@@ -108,6 +109,15 @@ def test_no_point_outside_a_stretch_of_the_curve_is_within_its_clearance(spark,
     assert (clearance**2 <= brute_force.squared_distances(stretch, outside).min(axis=1)).all()
 
 
+def test_size_estimates_do_not_compound_in_a_loop_of_joins(spark, capsys):
+    ids = spark.range(100)
+    for _ in range(4):
+        ids = checkpoints.materialize_table(ids.join(ids.distinct(), "id"))
+    ids.explain("cost")
+    assert set(re.findall(r"sizeInBytes=[\d.]+ (\w+)", capsys.readouterr().out)) in ({"B"}, {"KiB"})
+    assert ids.count() == 100
+
+
 def test_work_goes_to_the_sessions_checkpoint_folder(spark):
     assert checkpoints.work_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 

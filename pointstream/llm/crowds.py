@@ -19,7 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointstream.llm.thresholds import ceiling
-from pointstream.plans.checkpoints import materialize, materialize_counted, materialize_measured
+from pointstream.plans.checkpoints import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    materialize_table,
+)
 from pointstream.plans.joins import lookup_join, salted_join, union_all
 
 MAX_KEY_PASSAGES = 16
@@ -112,7 +117,7 @@ def _settled_rows(outlines: DataFrame, threshold: Fraction) -> Iterator[DataFram
             yield _under(holders, keys, seen["size"])
             return
         crowded = lookup_join(holders, keys.where("is_crowded"), ["key"], rows=seen["n_crowded"])
-        rows = materialize(_lengthened(crowded, outlines, threshold))
+        rows = materialize_table(_lengthened(crowded, outlines, threshold))
         longer = materialize(_keys(rows, threshold))
         grown, n_grown = materialize_counted(_worth_lengthening(keys, longer))
         given_up = grown.selectExpr("parent AS key")

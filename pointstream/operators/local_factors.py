@@ -1,11 +1,32 @@
-"""Local outlier factors (Breunig et al., 2000): outliers where no single distance fits."""
+"""Local outlier factors (Breunig et al., 2000): outliers where no single distance fits.
 
+The graph of nearest neighbors is ``k`` times the size of the points, so it is never stored or
+shuffled whole. One sort along a Z-order curve settles each factor whose neighbors, and theirs, lie
+well inside one stretch of it. Only the others are *pending*, and are worked out by joins.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointstream.operators.scores import nearest_neighbors
-from pointstream.plans.checkpoints import materialize, materialize_counted
-from pointstream.plans.joins import lookup_join
+from pointstream.arguments import require_at_least
+from pointstream.operators import scores
+from pointstream.operators.scores import neighbors_across_borders, neighbors_in_stretch
+from pointstream.plans import curve
+from pointstream.plans.batches import chunks
+from pointstream.plans.checkpoints import materialize_table
+from pointstream.plans.joins import lookup_join, union_all
+
+_PLACE, _NEAR = ["x", "y"], ["near_x", "near_y"]
+_AS_NEAR = ("x AS near_x", "y AS near_y")
+_MEASURED = (
+    f"{scores.SCORED}, spread double, factor double, is_pending boolean,"
+    " neighbors array<struct<dist_sq: double, near_x: double, near_y: double>>"
+)
 
 
 def local_outlier_factors(points: DataFrame, k: int) -> DataFrame:
@@ -16,27 +37,93 @@ def local_outlier_factors(points: DataFrame, k: int) -> DataFrame:
     reach. The factor is the mean ratio of its spread to theirs: about 1 inside a cluster of any
     density. It is null if there are at most ``k`` locations or a neighbor's spread is 0.
     """
-    named = points.groupBy("x", "y").agg(F.min("point_id").alias("point_id"))
-    places, n_places = materialize_counted(named)
+    require_at_least(1, k=k)
+    measure = partial(_measure_locally, k=k, chunk_size=scores.POINTS_PER_CHUNK)
+    ordered = curve.in_curve_order(points.select("point_id", *_PLACE))
+    measured = materialize_table(scores.with_open_levels(ordered.mapInArrow(measure, _MEASURED)))
+    places = _locations(measured)
+    n_places, n_pending = places.selectExpr("count(*)", "count_if(is_pending)").first()
     if n_places <= k:
         return points.selectExpr("point_id", "double(NULL) AS factor")
+    waiting = measured.where("is_pending").select("point_id", *_PLACE)
+    joined = lookup_join(waiting, _pending_factors(places, k), _PLACE, rows=n_pending)
+    settled = measured.where("NOT is_pending")
+    return union_all(part.select("point_id", "factor") for part in (settled, joined))
+
+
+def _locations(measured: DataFrame) -> DataFrame:
+    """One row per location. One whose copies lie in several stretches has no clearance in any."""
+    firsts = measured.where("weight > 0")
+    kept = ("point_id", "weight", "bound_sq", "clearance", "level", "is_pending")
+    on_border = firsts.where("clearance = 0").groupBy(*_PLACE)
+    merged = materialize_table(on_border.agg(*[F.min(name).alias(name) for name in kept]))
+    return union_all([firsts.where("clearance > 0"), merged])
+
+
+def _pending_factors(places: DataFrame, k: int) -> DataFrame:
+    """``x, y, factor`` of the pending locations."""
+    listed = places.where("is_pending AND level IS NULL").select(*_PLACE, "neighbors")
+    graph = materialize_table(listed.union(neighbors_across_borders(places, k)))
     # In the plane a location is among the k nearest of at most 6 k others, so no key is hot.
-    graph = materialize(nearest_neighbors(places, k))
-    edges = graph.selectExpr("point_id", "x", "y", "inline(neighbors)")
-    reaches = graph.selectExpr("point_id AS near_id", "array_max(neighbors.dist_sq) AS reach_sq")
-    spreads = materialize(
-        edges.join(reaches.hint("merge"), "near_id")
-        .groupBy("point_id", "x", "y")
-        .agg(
-            F.expr("avg(sqrt(greatest(dist_sq, reach_sq))) AS spread"),
-            F.collect_list("near_id").alias("near_ids"),
-        )
+    edges = graph.selectExpr(*_PLACE, "inline(neighbors)")
+    beyond = edges.select(*_NEAR).subtract(graph.select(*_PLACE))
+    settled = places.where("NOT is_pending").selectExpr(*_AS_NEAR, "bound_sq", "spread")
+    fringe = materialize_table(lookup_join(settled, beyond, _NEAR, "left_semi"))
+
+    reaches = graph.selectExpr(*_AS_NEAR, "array_max(neighbors.dist_sq) AS reach_sq")
+    spreads = materialize_table(
+        edges.join(reaches.union(fringe.select(*_NEAR, "bound_sq")).hint("merge"), _NEAR)
+        .groupBy(*_PLACE)
+        .agg(F.expr("avg(sqrt(greatest(dist_sq, reach_sq))) AS spread"))
     )
-    theirs = spreads.selectExpr("point_id AS near_id", "spread AS near_spread")
-    factors = (
-        spreads.selectExpr("x", "y", "spread", "explode(near_ids) AS near_id")
-        .join(theirs.hint("merge"), "near_id")
-        .groupBy("x", "y")
-        .agg(F.expr("if(min(near_spread) > 0, avg(try_divide(spread, near_spread)), NULL) factor"))
+    theirs = spreads.selectExpr(*_AS_NEAR, "spread").union(fringe.select(*_NEAR, "spread"))
+    return (
+        edges.join(theirs.hint("merge"), _NEAR)
+        .groupBy(*_PLACE)
+        .agg(F.expr("if(min(spread) > 0, avg(try_divide(1D, spread)), NULL) AS near_density"))
+        .join(spreads.hint("merge"), _PLACE)
+        .selectExpr(*_PLACE, "spread * near_density AS factor")
+    )
+
+
+def _measure_locally(
+    batches: Iterator[pa.RecordBatch], k: int, chunk_size: int
+) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, chunk_size):
+        yield _measure_stretch(chunk, k)
+
+
+def _measure_stretch(chunk: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """A row per point. A pending location's first copy lists its neighbors if those are final."""
+    x, y = chunk["x"].to_numpy(), chunk["y"].to_numpy()
+    is_first, of_row = curve.first_copies(x, y)
+    ids = chunk["point_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
+    ids, x, y = ids[is_first], x[is_first], y[is_first]
+    near, dist_sq = neighbors_in_stretch(ids, x, y, k)
+    reach_sq, clearance = dist_sq[:, -1], curve.clearance(x, y)
+    spread = np.sqrt(np.maximum(dist_sq, reach_sq[near])).mean(axis=1)
+    density = 1 / np.where(spread > 0, spread, np.nan)
+    factor = spread * density[near].mean(axis=1)
+
+    has_reach = reach_sq < clearance * clearance
+    has_spread = has_reach & has_reach[near].all(axis=1)
+    is_pending = ~(has_spread & has_spread[near].all(axis=1))
+    # Distinct locations can be 0 apart in doubles, and a bound of 0 has no level to search in.
+    bound_sq = np.where(has_reach, reach_sq, np.maximum(reach_sq, np.finfo(float).tiny))
+
+    is_listed = has_reach & is_pending
+    listed = near[is_listed].ravel()
+    entries = pa.StructArray.from_arrays(
+        [dist_sq[is_listed].ravel(), x[listed], y[listed]], ["dist_sq", *_NEAR]
     )
-    return lookup_join(points, factors, ["x", "y"], rows=n_places).select("point_id", "factor")
+    ends = k * np.cumsum(is_listed[of_row] & is_first)
+    added = {
+        "weight": is_first.astype(np.int64),
+        "bound_sq": bound_sq[of_row],
+        "clearance": clearance[of_row],
+        "spread": spread[of_row],
+        "factor": pa.array(factor[of_row], from_pandas=True),
+        "is_pending": is_pending[of_row],
+        "neighbors": pa.ListArray.from_arrays(np.append(0, ends), entries),
+    }
+    return pa.record_batch([*chunk.columns, *added.values()], [*chunk.column_names, *added])

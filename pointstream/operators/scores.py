@@ -14,7 +14,6 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ POINTS_PER_CHUNK = 400_000
 _PROBES_PER_SLICE = 1_000
 _FANOUT = 8
 _PLANE_DIAMETER_SQ = 8 * MAX_COORDINATE**2
-_SCORED = "point_id bigint, x double, y double, weight bigint, bound_sq double, clearance double"
+SCORED = "point_id bigint, x double, y double, weight bigint, bound_sq double, clearance double"
 
 # Buckets of level L have side 4**L, at least twice the radius of the balls that use them.
 _LEVEL = "int(ceil(log2(2.001D * sqrt(bound_sq)) / 2))"
@@ -44,8 +43,8 @@ def distance_scores(points: DataFrame, m: int) -> DataFrame:
     require_at_least(1, m=m)
     score_locally = partial(_score_locally, m=m, chunk_size=POINTS_PER_CHUNK)
     ordered = curve.in_curve_order(points.select("point_id", "x", "y"))
-    local = ordered.mapInPandas(score_locally, _SCORED)
-    scored, seen = _with_open_levels(local)
+    local = with_open_levels(ordered.mapInPandas(score_locally, SCORED))
+    scored, seen = materialize_measured(local, n_points="count(*)", n_open="count(level)")
     if seen["n_points"] <= m:
         return scored.selectExpr("point_id", "double(NULL) AS score")
     settled = scored.where("level IS NULL").selectExpr("point_id", "sqrt(bound_sq) AS score")
@@ -66,33 +65,40 @@ def choose_outlier_distance(points: DataFrame, m: int, shares: Sequence[float])
     )
 
 
-def nearest_neighbors(places: DataFrame, k: int) -> DataFrame:
-    """Add to more than ``k`` distinct locations their ``neighbors``, by the same two steps.
+def neighbors_in_stretch(
+    ids: np.ndarray, x: np.ndarray, y: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Step 1 for distinct locations: the index and squared distance of the ``k`` nearest others.
 
-    These are the ``dist_sq, near_id`` of the ``k`` nearest others, ties going to the smaller id.
+    They are listed outward, ties going to the smaller id. In a stretch with too few locations,
+    each lists itself at a distance that bounds every other.
     """
-    require_at_least(1, k=k)
-    point = ["point_id", "x", "y"]
-    list_locally = partial(_list_locally, k=k, chunk_size=POINTS_PER_CHUNK)
-    schema = f"{_SCORED}, neighbors array<struct<dist_sq: double, near_id: bigint>>"
-    local = curve.in_curve_order(places.select(*point)).mapInArrow(list_locally, schema)
-    scored, seen = _with_open_levels(local)
-    settled = scored.where("level IS NULL").select(*point, "neighbors")
-    if not seen["n_open"]:
-        return settled
-    others = _pairs_across_borders(scored).where("point_id != near_point_id")
-    nearest = top_rows(others, ["dist_sq", "near_point_id"], k, ["point_id"])
-    listed = F.expr("sort_array(collect_list(struct(dist_sq, near_point_id AS near_id)))")
-    return settled.union(nearest.groupBy(*point).agg(listed))
-
-
-def _with_open_levels(local: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Store the local scores. Those that may not be final get the ``level`` of their bound."""
-    return materialize_measured(
-        local.selectExpr("*", f"if(bound_sq >= clearance * clearance, {_LEVEL}, NULL) AS level"),
-        n_points="count(*)",
-        n_open="count(level)",
-    )
+    near = np.arange(len(x)).repeat(k).reshape(-1, k)
+    near_sq = np.full(near.shape, _PLANE_DIAMETER_SQ)
+    if len(x) > k:
+        for probe, other, dist_sq in _candidates(x, y, np.arange(len(x)), k):
+            rows, starts = np.unique(probe, return_index=True)
+            outward = np.lexsort((ids[other], np.where(other == probe, np.inf, dist_sq), probe))
+            taken = outward[starts[:, None] + np.arange(k)]
+            near[rows], near_sq[rows] = other[taken], dist_sq[taken]
+    return near, near_sq
+
+
+def neighbors_across_borders(places: DataFrame, k: int) -> DataFrame:
+    """Step 2 for distinct scored locations: ``x, y, neighbors`` of those that have a ``level``.
+
+    These are the ``dist_sq, near_x, near_y`` of the ``k`` nearest others, ties going to the
+    smaller id.
+    """
+    others = _pairs_across_borders(places).where("x != near_x OR y != near_y")
+    nearest = top_rows(others, ["dist_sq", "near_point_id"], k, ["x", "y"])
+    listed = F.expr("collect_list(struct(dist_sq, near_x, near_y)) AS neighbors")
+    return nearest.groupBy("x", "y").agg(listed)
+
+
+def with_open_levels(local: DataFrame) -> DataFrame:
+    """Give the local scores that may not be final the ``level`` of their bound."""
+    return local.selectExpr("*", f"if(bound_sq >= clearance * clearance, {_LEVEL}, NULL) AS level")
 
 
 def _pairs_across_borders(scored: DataFrame) -> DataFrame:
@@ -136,8 +142,7 @@ def _score_locally(
     """Score each stretch of the curve on its own. A location's first copy carries its weight."""
     for chunk in chunks(batches, chunk_size):
         x, y = chunk["x"].to_numpy(), chunk["y"].to_numpy()
-        is_first = np.concatenate([[True], (x[1:] != x[:-1]) | (y[1:] != y[:-1])])
-        of_row = np.cumsum(is_first) - 1
+        is_first, of_row = curve.first_copies(x, y)
         x, y, weight = x[is_first], y[is_first], np.bincount(of_row)
         yield chunk.assign(
             weight=weight[of_row] * is_first,
@@ -146,47 +151,34 @@ def _score_locally(
         )
 
 
-def _list_locally(
-    batches: Iterator[pa.RecordBatch], k: int, chunk_size: int
-) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, chunk_size):
-        ids, x, y = (column.to_numpy() for column in chunk.columns)
-        weight, boxes = np.ones(len(x), np.int64), _nested_boxes(x, y)
-        bound_sq, clearance = _squared_scores(x, y, weight, k), curve.clearance(x, y)
-        for start in range(0, len(x), _PROBES_PER_SLICE):
-            rows = slice(start, start + _PROBES_PER_SLICE)
-            probe, near, dist_sq = _descend(boxes, x[rows], y[rows], bound_sq[rows])
-            outward = np.lexsort((ids[near], dist_sq, near == probe + start, probe))
-            size = min(k, len(x) - 1)
-            taken = outward[np.arange(len(probe)) - probe.searchsorted(probe) < size]
-            entries = pa.StructArray.from_arrays(
-                [dist_sq[taken], ids[near[taken]]], ["dist_sq", "near_id"]
-            )
-            neighbors = pa.ListArray.from_arrays(size * np.arange(len(x[rows]) + 1), entries)
-            columns = [values[rows] for values in (ids, x, y, weight, bound_sq, clearance)]
-            names = [*chunk.column_names, "weight", "bound_sq", "clearance", "neighbors"]
-            yield pa.record_batch([*columns, neighbors], names)
-
-
 def _squared_scores(x: np.ndarray, y: np.ndarray, weight: np.ndarray, m: int) -> np.ndarray:
-    """Bound each score by the neighbors on the curve, then search nested boxes within that."""
+    """The squared distance within which each location has more than ``m`` points."""
     if weight.sum() <= m:
         return np.full(len(x), _PLANE_DIAMETER_SQ)
-    span, boxes, scores = m + 4, _nested_boxes(x, y), np.zeros(len(x))
+    scores = np.zeros(len(x))
+    for probe, near, dist_sq in _candidates(x, y, np.flatnonzero(weight <= m), m):
+        rows, starts = np.unique(probe, return_index=True)
+        outward = np.lexsort((dist_sq, probe))
+        reached = np.concatenate([[0], np.cumsum(weight[near[outward]])])
+        scores[rows] = dist_sq[outward[reached.searchsorted(reached[starts] + m + 1) - 1]]
+    return scores
+
+
+def _candidates(
+    x: np.ndarray, y: np.ndarray, probes: np.ndarray, m: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Bound each probe's ``m`` nearest by its neighbors on the curve, and search within that."""
+    span, boxes = m + 4, _nested_boxes(x, y)
     beside_x, beside_y = (
         sliding_window_view(np.pad(values, span, constant_values=np.inf), 2 * span + 1)
         for values in (x, y)
     )
-    needy = np.flatnonzero(weight <= m)
-    for rows in np.split(needy, range(_PROBES_PER_SLICE, len(needy), _PROBES_PER_SLICE)):
+    for start in range(0, len(probes), _PROBES_PER_SLICE):
+        rows = probes[start : start + _PROBES_PER_SLICE]
         dx, dy = beside_x[rows] - x[rows, None], beside_y[rows] - y[rows, None]
-        scores[rows] = np.sort(dx * dx + dy * dy, axis=1)[:, m]
-        probe, near, dist_sq = _descend(boxes, x[rows], y[rows], scores[rows])
-        outward = np.lexsort((dist_sq, probe))
-        reached = np.concatenate([[0], np.cumsum(weight[near[outward]])])
-        before = reached[probe.searchsorted(np.arange(len(rows)))]
-        scores[rows] = dist_sq[outward[reached.searchsorted(before + m + 1) - 1]]
-    return scores
+        bound_sq = np.sort(dx * dx + dy * dy, axis=1)[:, m]
+        probe, near, dist_sq = _descend(boxes, x[rows], y[rows], bound_sq)
+        yield rows[probe], near, dist_sq
 
 
 def _descend(

@@ -54,6 +54,12 @@ def _with_spread_bits(df: DataFrame, digits: dict[str, str]) -> DataFrame:
     return keyed
 
 
+def first_copies(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For a stretch of the curve, which rows begin a location, and the location of each row."""
+    is_first = np.concatenate([[True], (x[1:] != x[:-1]) | (y[1:] != y[:-1])])
+    return is_first, np.cumsum(is_first) - 1
+
+
 def clearance(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """For a stretch of the curve, how far each point at least is from all points outside it.
 

@@ -1,11 +1,13 @@
 """Density clusters, local outlier factors and silhouettes, against all pairs of points."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from pointstream.operators import density_clusters, kcenter, local_factors, scores, silhouette
+from pointstream.plans.checkpoints import shared_folder
 from pointstream.queries import clustering, outliers
 from pointstream.sources.tables import read_points
 from tests import brute_force
@@ -87,6 +89,30 @@ def test_factors_match_brute_force_across_borders(spark, monkeypatch, small_batc
     assert dict(rows(found)) == pytest.approx(factors(POINTS, 4), rel=1e-12)
 
 
+def test_factors_join_up_where_stretches_cut_through_copies_and_ties(
+    spark, monkeypatch, small_batches, either_size
+):
+    monkeypatch.setattr(scores, "POINTS_PER_CHUNK", 400)
+    rng = np.random.default_rng(0)
+    places = rng.uniform(-16, 16, (1_200, 2)).tolist() + [[3.3, 5.1]] * 900
+    places += [[i / 2, j / 2] for i in range(-8, 12) for j in range(-8, 12)] + places[:100]
+    points = [(key, x, y) for key, (x, y) in zip(rng.permutation(len(places)).tolist(), places)]
+    found = rows(local_factors.local_outlier_factors(points_frame(spark, points), 5))
+    assert len(found) == len(points)
+    assert dict(found) == pytest.approx(factors(sorted(points), 5), rel=1e-12)
+
+
+def test_factors_take_less_storage_than_the_neighbor_graph(spark):
+    def stored():
+        return {path for path in Path(shared_folder(spark)).rglob("*") if path.is_file()}
+
+    n, k, earlier = 50_000, 10, stored()
+    points = spark.range(n).selectExpr("id AS point_id", "rand(1) AS x", "rand(2) AS y")
+    found = local_factors.local_outlier_factors(points, k)
+    assert sum(path.stat().st_size for path in stored() - earlier) < 16 * k * n
+    assert found.where("factor > 0").count() == n
+
+
 @pytest.mark.parametrize("points", [[], [(1, 0.0, 0.0), (2, -0.0, 0.0)]])
 def test_too_few_locations(spark, points):
     frame = points_frame(spark, points)

@@ -4,6 +4,7 @@ A streaming plan cannot number its rows, so each batch is sorted into ranges and
 the end of the log. The log is its own state: a resumed job reads that end from its last partition.
 """
 
+import math
 import uuid
 from abc import abstractmethod
 from collections.abc import Callable
@@ -24,6 +25,8 @@ from pointstream.streaming.job import BatchJob, run_until
 
 REJECTED_LINES = "line_id bigint, batch_time timestamp_ntz, raw_line string, reason string"
 
+ROWS_PER_RANGE = 400_000
+
 _ARRIVAL = ("batch_time", "line_id")
 _STALE = "stale"
 
@@ -262,6 +265,13 @@ def _number_lines(
 
 
 def _in_ranges(batch: DataFrame, order: tuple[str, ...]) -> DataFrame:
-    """A batch that one task reads is a range already, and needs no shuffle."""
-    is_one_split = batch.rdd.getNumPartitions() == 1
-    return batch.coalesce(1) if is_one_split else batch.repartitionByRange(*order)
+    """A batch that one task reads is a range already. Any other is cut up by its number of rows.
+
+    Left to itself, Spark sizes ranges by their compressed bytes. Those say little about the memory
+    of a sort where rows repeat a value, as every line of a file does its path.
+    """
+    n_splits = batch.rdd.getNumPartitions()
+    if n_splits <= 1:
+        return batch.coalesce(1)
+    n_ranges = max(n_splits, math.ceil(batch.count() / ROWS_PER_RANGE))
+    return batch.repartitionByRange(n_ranges, *order)

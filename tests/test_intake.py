@@ -141,6 +141,34 @@ def test_files_beyond_the_wanted_items_are_never_numbered(spark, tmp_path, monke
     assert spark.read.parquet(f"{out}/log/items").count() == 1000
 
 
+@pytest.fixture
+def range_sizes(monkeypatch):
+    """The rows that each task of a landing sorts, when a range is meant to hold 500."""
+    sizes, number = [], intake.number_ranges
+
+    def measured(ranges, *arguments, **options):
+        sizes.extend(ranges.rdd.glom().map(len).collect())
+        return number(ranges, *arguments, **options)
+
+    monkeypatch.setattr(intake, "ROWS_PER_RANGE", 500)
+    monkeypatch.setattr(intake, "number_ranges", measured)
+    return sizes
+
+
+def test_a_large_batch_is_numbered_in_ranges_of_bounded_size(spark, tmp_path, range_sizes):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    lines = [str(i) if i % 7 else "noise" for i in range(12_000)]
+    for age, name in enumerate("zam"):
+        (inbox / name).write_text("\n".join(lines[4_000 * age : 4_000 * (age + 1)]))
+        os.utime(inbox / name, (1e9 + age, 1e9 + age))
+    job = intake.ItemLanding(spark, str(tmp_path / "out"))
+    job.catch_up(read_item_stream(spark, "text", path=str(inbox)))
+    items = [i for i in range(12_000) if i % 7]
+    assert rows(job.result()) == [(pos, i + 1, i) for pos, i in enumerate(items, start=1)]
+    assert sum(range_sizes) == len(lines) and max(range_sizes) < 1_000
+
+
 def test_the_first_items_end_inside_a_batch(spark, rehearsal):
     jobs = rehearsal.run(lambda out: chains.FirstItems(spark, out, 5), "item_lines", LINE_PIECES)
     with pytest.raises(EOFError, match="after 2 of 5"):

@@ -169,6 +169,17 @@ def test_a_large_batch_is_numbered_in_ranges_of_bounded_size(spark, tmp_path, ra
     assert sum(range_sizes) == len(lines) and max(range_sizes) < 1_000
 
 
+def test_equal_lines_of_one_long_file_spread_over_many_ranges(spark, tmp_path, range_sizes):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "long").write_text("7\n" * 10_000)
+    (inbox / "short").write_text("7\n")
+    job = intake.ItemLanding(spark, str(tmp_path / "out"))
+    job.catch_up(read_item_stream(spark, "text", path=str(inbox)))
+    assert rows(job.result()) == [(pos, pos, 7) for pos in range(1, 10_002)]
+    assert max(range_sizes) < 1_000
+
+
 def test_the_first_items_end_inside_a_batch(spark, rehearsal):
     jobs = rehearsal.run(lambda out: chains.FirstItems(spark, out, 5), "item_lines", LINE_PIECES)
     with pytest.raises(EOFError, match="after 2 of 5"):

@@ -27,7 +27,9 @@ from pointstream.plans.checkpoints import materialize_measured
 from pointstream.plans.joins import can_broadcast, union_all
 from pointstream.plans.ranking import top_rows
 
-POINTS_PER_CHUNK = 400_000
+# A task's memory is set by the stretch that it holds and by the boxes that it opens at once.
+POINTS_PER_CHUNK = 150_000
+_BOXES_PER_STEP = 20_000
 _PROBES_PER_SLICE = 1_000
 _FANOUT = 8
 _PLANE_DIAMETER_SQ = 8 * MAX_COORDINATE**2
@@ -177,27 +179,40 @@ def _candidates(
         rows = probes[start : start + _PROBES_PER_SLICE]
         dx, dy = beside_x[rows] - x[rows, None], beside_y[rows] - y[rows, None]
         bound_sq = np.sort(dx * dx + dy * dy, axis=1)[:, m]
-        probe, near, dist_sq = _descend(boxes, x[rows], y[rows], bound_sq)
-        yield rows[probe], near, dist_sq
+        for probe, near, dist_sq in _descend(boxes, x[rows], y[rows], bound_sq):
+            yield rows[probe], near, dist_sq
 
 
 def _descend(
     boxes: list[list[np.ndarray]], x: np.ndarray, y: np.ndarray, bound_sq: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each probe, in order, with each location inside its bound and their squared distance."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each probe, in order, with each location inside its bound and their squared distance.
+
+    A loose bound can take in the whole stretch, so probes that reach too many boxes go on in
+    halves. All pairs of one probe come together.
+    """
 
     def squared_gaps(values: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
         values = values[probe].repeat(_FANOUT)
         low, high = lows.take(node, axis=0).ravel(), highs.take(node, axis=0).ravel()
         return (np.minimum(np.maximum(values, low), high) - values) ** 2
 
-    probe, node = np.arange(len(x)), np.zeros(len(x), dtype=np.int64)
-    for min_x, max_x, min_y, max_y in boxes:
+    waiting = [(0, np.arange(len(x)), np.zeros(len(x), dtype=np.int64))]
+    while waiting:
+        depth, probe, node = waiting.pop()
+        if len(probe) > _BOXES_PER_STEP and probe[0] < probe[-1]:
+            cut = probe.searchsorted((probe[0] + probe[-1]) // 2, side="right")
+            waiting += [(depth, probe[cut:], node[cut:]), (depth, probe[:cut], node[:cut])]
+            continue
+        min_x, max_x, min_y, max_y = boxes[depth]
         gap_sq = squared_gaps(x, min_x, max_x) + squared_gaps(y, min_y, max_y)
         kept = np.flatnonzero(gap_sq <= bound_sq[probe].repeat(_FANOUT))
         parent = kept // _FANOUT
         probe, node = probe[parent], node[parent] * _FANOUT + kept % _FANOUT
-    return probe, node, gap_sq[kept]
+        if depth + 1 < len(boxes):
+            waiting.append((depth + 1, probe, node))
+        else:
+            yield probe, node, gap_sq[kept]
 
 
 def _nested_boxes(x: np.ndarray, y: np.ndarray) -> list[list[np.ndarray]]:

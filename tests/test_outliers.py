@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -125,6 +126,20 @@ def test_scores_match_brute_force(spark, either_size, small_batches, monkeypatch
     assert rows(scored, "point_id", "score") == sorted(zip((p[0] for p in POINTS), expected))
 
 
+def test_loose_bounds_do_not_raise_the_memory_of_scoring():
+    """Points in random order stand for those whose neighbors on the curve are all far away."""
+    x, y = np.random.default_rng(0).random((2, 3_000))
+    tracemalloc.start()
+    try:
+        found = scores._squared_scores(x, y, np.ones(len(x), np.int64), 5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    expected = np.sort((x - x[:, None]) ** 2 + (y - y[:, None]) ** 2, axis=1)[:, 5]
+    assert found.tolist() == expected.tolist()
+    assert peak < 20e6
+
+
 def test_scores_of_too_few_points_and_of_one_location(spark):
     copies = [(i, 2.0, 2.0) for i in range(3)]
     assert rows(scores.distance_scores(points_frame(spark, copies), 3), "score") == [(None,)] * 3

@@ -76,11 +76,13 @@ def _outlines(sets: DataFrame) -> DataFrame:
     named = held.groupBy("token").agg(
         F.count("*").alias("holders"), F.expr("bit_xor(xxhash64(node)) AS passage")
     )
-    weighted = (
-        lookup_join(held, named.where("holders > 1"), ["token"])
-        .groupBy("node", "holders", "passage")
-        .agg(F.count("*").alias("weight"))
+    # Whoever holds one token of a passage holds them all, so only its first token is looked up.
+    passages = (
+        named.where("holders > 1")
+        .groupBy("holders", "passage")
+        .agg(F.min("token").alias("token"), F.count("*").alias("weight"))
     )
+    weighted = lookup_join(held, passages, ["token"])
     slot, signed = f"pmod(passage, {_TALLIES})", "if(passage < 0, -weight, weight)"
     tallies = [F.expr(f"int(sum(if({slot} = {i}, {signed}, 0)))") for i in range(_TALLIES)]
     gathered = weighted.groupBy("node").agg(

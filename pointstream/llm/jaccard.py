@@ -273,13 +273,18 @@ class _SetJoin:
 
         A crowd has at most one, so their prefixes can be joined to all others in linear time.
         """
-        crowds = (
+        crowds, n_crowds = materialize_counted(
             self.prefixes.groupBy("token")
             .agg(F.count("*").alias("size"), F.expr("max_by(node, typicality) AS leader"))
             .where(F.col("size") > CROWD_SIZE)
         )
+        # Only a set that leads some crowd can lead its largest, so no other is looked up.
+        leading = crowds.selectExpr("leader AS node").distinct()
+        own = lookup_join(
+            self.prefixes.select("token", "node"), leading, ["node"], "left_semi", rows=n_crowds
+        )
         return (
-            lookup_join(self.prefixes.select("token", "node"), crowds, ["token"])
+            lookup_join(own, crowds, ["token"], rows=n_crowds)
             .groupBy("node")
             .agg(F.expr("max(size) = max(if(leader = node, size, 0)) AS leads"))
             .where("leads")

@@ -181,5 +181,36 @@ def test_longer_keys_lose_no_link(spark, monkeypatch, threshold, growth):
     assert rows(pairs) == [(*pair, similarity) for pair, similarity in expected.items()]
 
 
+def lookup_sizes(monkeypatch, module):
+    """A list that gets the number of rows made by each of the module's lookup joins."""
+    joined, lookup = [], module.lookup_join
+
+    def counted(*arguments, **options):
+        result = lookup(*arguments, **options)
+        joined.append(result.count())
+        return result
+
+    monkeypatch.setattr(module, "lookup_join", counted)
+    return joined
+
+
+def test_choosing_leaders_joins_no_row_of_their_followers(spark, monkeypatch, either_size):
+    joined = lookup_sizes(monkeypatch, jaccard)
+    prefixes = spark.range(400).selectExpr(
+        "id AS node", "double(id) AS typicality", "explode(array(7L, id % 2)) AS token"
+    )
+    join = jaccard._SetJoin(Fraction(3, 4), None, None, None, 400, prefixes)
+    assert rows(join._crowd_leaders()) == [(399,)]
+    assert max(joined) == 4
+
+
+def test_a_common_passage_is_looked_up_once_per_set(spark, monkeypatch):
+    joined = lookup_sizes(monkeypatch, crowds)
+    tokens = "concat(sequence(1L, 80L), array(100 + id % 2, 200 + id % 2, 1000 + id)) AS tokens"
+    outlines = crowds._outlines(spark.range(200).selectExpr("id AS node", tokens))
+    assert rows(outlines, "node", "total", "before") == [(i, 82, [0, 2, 82]) for i in range(200)]
+    assert joined == [2 * 200]
+
+
 def test_no_rows(spark):
     assert rows(jaccard.near_duplicate_groups(documents(spark, []))) == []

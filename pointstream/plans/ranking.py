@@ -45,7 +45,12 @@ def with_positions(df: DataFrame, order: Order, **options: Any) -> tuple[DataFra
 
 
 def number_ranges(
-    ranges: DataFrame, order: Order, after: int = 0, skip: str | None = None, **aggregates: str
+    ranges: DataFrame,
+    order: Order,
+    after: int = 0,
+    skip: str | None = None,
+    drop: Sequence[str] = (),
+    **aggregates: str,
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Number rows whose partitions are ascending ranges ``pos`` = ``after`` + 1, + 2, ...
 
@@ -55,8 +60,10 @@ def number_ranges(
 
     Rows for which the SQL ``skip`` holds take no position. The same ordering then also gives every
     row its ``ordinal`` from 1, for which none is skipped.
+
+    Columns to ``drop`` serve only the order, and take no memory or disk once it is established.
     """
-    ranges = ranges.sortWithinPartitions(*order)
+    ranges = ranges.sortWithinPartitions(*order).drop(*drop)
     if skip:
         ranges = ranges.withColumn("ordinal", F.monotonically_increasing_id())
         ranges = ranges.sortWithinPartitions(F.expr(skip), "ordinal")

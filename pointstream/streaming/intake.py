@@ -212,7 +212,7 @@ class ItemLanding(Landing):
     def _number_live(self, batch: DataFrame, end: LogEnd) -> tuple[DataFrame, LogEnd, int]:
         order = ("origin", "row_no")
         ranges = _in_ranges(batch.selectExpr("*", "monotonically_increasing_id() AS row_no"), order)
-        numbered, seen = _number_lines(parsing.inspect_item_lines(ranges), order, end)
+        numbered, seen = _number_lines(parsing.inspect_item_lines(ranges), order, end, drop=order)
         now = max(datetime.now(UTC).replace(tzinfo=None), end.batch_time or datetime.min)
         stamps = f"ordinal + {end.line_id} AS line_id", f"TIMESTAMP_NTZ '{now}' AS batch_time"
         end = LogEnd(end.length + seen["n_items"], now, end.line_id + seen["n_rows"])
@@ -251,13 +251,18 @@ class WholeBatchLanding(ItemLanding):
 
 
 def _number_lines(
-    inspected: DataFrame, order: tuple[str, ...], end: LogEnd, **aggregates: str
+    inspected: DataFrame,
+    order: tuple[str, ...],
+    end: LogEnd,
+    drop: tuple[str, ...] = (),
+    **aggregates: str,
 ) -> tuple[DataFrame, dict[str, Any]]:
     return number_ranges(
         inspected.withColumn("raw_line", F.expr("if(problem IS NULL, NULL, raw_line)")),
         order,
         after=end.length,
         skip="problem IS NOT NULL",
+        drop=drop,
         n_items="count_if(problem IS NULL)",
         n_bad=f"count_if(problem != '{_STALE}')",
         **aggregates,
@@ -265,13 +270,11 @@ def _number_lines(
 
 
 def _in_ranges(batch: DataFrame, order: tuple[str, ...]) -> DataFrame:
-    """A batch that one task reads is a range already. Any other is cut up by its number of rows.
+    """Cut a batch up by its number of rows. A small one of a single split needs no shuffle.
 
     Left to itself, Spark sizes ranges by their compressed bytes. Those say little about the memory
-    of a sort where rows repeat a value, as every line of a file does its path.
+    of a sort where rows repeat a value, as every line of a file does its path. Nor does the number
+    of splits: a gzip file is one split however long it is.
     """
-    n_splits = batch.rdd.getNumPartitions()
-    if n_splits <= 1:
-        return batch.coalesce(1)
-    n_ranges = max(n_splits, math.ceil(batch.count() / ROWS_PER_RANGE))
-    return batch.repartitionByRange(n_ranges, *order)
+    n_ranges = max(batch.rdd.getNumPartitions(), math.ceil(batch.count() / ROWS_PER_RANGE))
+    return batch.repartitionByRange(n_ranges, *order) if n_ranges > 1 else batch.coalesce(1)

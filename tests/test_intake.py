@@ -1,5 +1,6 @@
 """Landing a text stream, cutting it at n items, and the report that reads the landed log."""
 
+import gzip
 import os
 import time
 from collections import Counter
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pointstream.jobs import frequent_items_report as report_job
 from pointstream.jobs.frequent_items_report import FrequentItemsReport, frequent_items_report
 from pointstream.operators.sticky import StickyGoal
+from pointstream.plans import ranking
 from pointstream.sources.text_streams import read_item_stream
 from pointstream.streaming import chains, intake
 from pointstream.streaming.items import RunningCounts
@@ -180,6 +182,38 @@ def test_equal_lines_of_one_long_file_spread_over_many_ranges(spark, tmp_path, r
     assert max(range_sizes) < 1_000
 
 
+@pytest.mark.parametrize(("name", "encode"), [("lines", bytes), ("lines.gz", gzip.compress)])
+def test_a_large_batch_of_one_split_is_cut_into_ranges(spark, tmp_path, range_sizes, name, encode):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    lines = [str(-i) if i % 7 else "noise" for i in range(4_000)]
+    (inbox / name).write_bytes(encode("\n".join(lines).encode()))
+    job = intake.ItemLanding(spark, str(tmp_path / "out"))
+    job.catch_up(read_item_stream(spark, "text", path=str(inbox)))
+    items = [i for i in range(4_000) if i % 7]
+    assert rows(job.result()) == [(pos, i + 1, -i) for pos, i in enumerate(items, start=1)]
+    assert rows(job.rejected()) == [(i + 1, "noise", "not_integer") for i in range(0, 4_000, 7)]
+    assert sum(range_sizes) == len(lines) and max(range_sizes) < 1_000
+
+
+def test_sorted_lines_no_longer_carry_the_path_of_their_file(spark, tmp_path, monkeypatch):
+    stored, materialize = [], ranking.materialize_measured
+
+    def recorded(lines, **aggregates):
+        table, measured = materialize(lines, **aggregates)
+        stored.extend(table.collect())
+        return table, measured
+
+    monkeypatch.setattr(ranking, "materialize_measured", recorded)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "lines").write_text("9\nnoise\n4\n")
+    job = intake.ItemLanding(spark, str(tmp_path / "out"))
+    job.catch_up(read_item_stream(spark, "text", path=str(inbox)))
+    assert rows(job.result()) == [(1, 1, 9), (2, 3, 4)]
+    assert len(stored) == 3 and "inbox" not in str(stored)
+
+
 def test_the_first_items_end_inside_a_batch(spark, rehearsal):
     jobs = rehearsal.run(lambda out: chains.FirstItems(spark, out, 5), "item_lines", LINE_PIECES)
     with pytest.raises(EOFError, match="after 2 of 5"):

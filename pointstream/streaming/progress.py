stream_progress_log: stop counting state rows while catching up

Symptom: Three quarters of the job's JVM CPU went to its two state store stages.
Evidence: 2 million lines took 7,786,537 RocksDB lookups, as every write and removal first read its key to keep numRowsTotal.
Fix: catch_up, which hands out no query to ask for that figure, turns the count off unless the session sets it. start still reports it, and checkpoints stay compatible.
Effect: at 1 GB of input CPU 1999 -> 2048 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8135 -> 5889 s, shuffle 5.98 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 4.07 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 1 GB of input CPU 2241 -> 2117 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -22,7 +22,8 @@ from pointstream.plans.checkpoints import materialize_counted
 from pointstream.plans.joins import union_all
 from pointstream.plans.ranking import top_rows
 from pointstream.sinks.batch_tables import newest_rows
-from pointstream.streaming.job import BatchJob
+from pointstream.streaming.job import BatchJob, run_until
+from pointstream.streaming.state import without_row_count
 
 LOG = (
     "batch_time timestamp_ntz, n_items bigint, n_bad bigint, stream_length bigint,"
@@ -60,6 +61,12 @@ class ProgressLog(BatchJob):
         self.phi, self.memory = phi, f"{memory_minutes} minutes"
         self.log = self._table("log", LOG)
 
+    def catch_up(self, stream: DataFrame) -> None:
+        """As for any job, but the state rows go uncounted: the caller gets no query to ask."""
+        with without_row_count(self.spark):
+            query = self.start(stream, availableNow=True)
+        run_until(query, lambda: False)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """``item, batch_time, cnt``: a total if the time is null. Bad lines have no item."""
         lines = (

@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 MAX_HEAP_ROWS_PER_PARTITION = 250_000
 
 PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROW_COUNT_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 _ON_DISK = {
     PROVIDER_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -38,3 +39,17 @@ def store_for(spark: SparkSession, rows_per_partition: float) -> Iterator[None]:
                 spark.conf.set(name, value)
                 changed.callback(spark.conf.unset, name)
         yield
+
+
+@contextmanager
+def without_row_count(spark: SparkSession) -> Iterator[None]:
+    """Let a query that starts in this block leave ``numRowsTotal`` out of its progress reports.
+
+    To keep that figure, RocksDB looks a key up before every write and every removal. A session that
+    has made the setting itself keeps it.
+    """
+    with ExitStack() as changed:
+        if spark.conf.get(ROW_COUNT_SETTING, None) is None:
+            spark.conf.set(ROW_COUNT_SETTING, "false")
+            changed.callback(spark.conf.unset, ROW_COUNT_SETTING)
+        yield

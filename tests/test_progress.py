@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pointstream import cli
 from pointstream.jobs.progress_log import log_stream_progress
 from pointstream.streaming.progress import ProgressLog
+from pointstream.streaming.state import ROW_COUNT_SETTING, without_row_count
 from tests.streams import minute, plainly_read
 from tests.support import rows
 
@@ -71,6 +72,36 @@ def test_a_running_stream_extends_the_log_and_forgets_old_lines(spark, rehearsal
     assert sizes == [4, 100]
 
 
+def test_catching_up_looks_each_line_up_once(spark, rehearsal, monkeypatch):
+    texts = ["7", "+7", None, "", "x", "8"]
+    hours = [[(10 * h + i, minute(90 * h), text) for i, text in enumerate(texts)] for h in range(3)]
+    job, settings, queries = ProgressLog(spark, rehearsal.folder, phi=0.5), spark.conf.getAll, []
+
+    def recorded(stream, **trigger):
+        queries.append(ProgressLog.start(job, stream, **trigger))
+        return queries[-1]
+
+    monkeypatch.setattr(job, "start", recorded)
+    job.catch_up(rehearsal.backlog("item_lines", [hours[0] * 2, [], hours[1]]))
+    states = [state for batch in queries[0].recentProgress for state in batch.stateOperators]
+    of_ids = [state.customMetrics for state in states if state.operatorName == "dedupe"]
+    assert sum(metrics["rocksdbGetCount"] for metrics in of_ids) == 3 * len(texts)
+    assert spark.conf.getAll == settings
+
+    resumed = job.start(rehearsal.backlog("item_lines", [hours[2] + hours[1]]), availableNow=True)
+    resumed.awaitTermination()
+    assert rows(job.result()) == plain_log(sum(hours, []), 0.5)
+    assert [state.numRowsTotal for state in resumed.lastProgress.stateOperators] == [6, 6]
+
+
+def test_a_session_can_have_its_state_rows_counted(spark):
+    session = spark.newSession()
+    session.conf.set(ROW_COUNT_SETTING, "true")
+    with without_row_count(session):
+        assert session.conf.get(ROW_COUNT_SETTING) == "true"
+    assert session.conf.get(ROW_COUNT_SETTING) == "true"
+
+
 def test_a_new_line_of_a_closed_batch_fails_the_job(spark, rehearsal):
     pieces = [[(1, minute(1), "4")], [(2, minute(0), "4")]]
     with pytest.raises(StreamingQueryException, match="came out of order"):

density_clusters: work on squares instead of rereading every point

Symptom: Labelling 2 million points read 47.5 million rows and shuffled 591 MB.
Evidence: Four point-sized tables were stored and read again, and all core locations were shuffled twice to compare squares that were mostly connected already.
Fix: Names, components and sizes are worked out per square. Proven links are collapsed first, and points are compared only where two separate pieces come near.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1528 -> 1004 s, shuffle 7.01 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 8.09 -> 4.99 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 344 -> 256 MB; at 6 GB of input CPU 5988 -> 3715 s, shuffle 44.09 -> 22.17 GB, spill 0.00 -> 0.00 GB, read 49.48 -> 32.41 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 1471 -> 1063 s, shuffle 7.01 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 8.09 -> 4.99 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 344 -> 256 MB.

@@ -1,8 +1,10 @@
 """Clusters of any shape on the outlier job's D and M (DBSCAN; Ester et al., 1996).
 
 The core points of a small square are all neighbors, so squares are the nodes of the graph. Two
-squares are linked as soon as one pair of their points is. Between two full ones that pair is looked
-for by halving both into boxes and following only the boxes that are near enough.
+squares are linked as soon as one pair of their points is. One point of each square is enough to
+connect most of them into large pieces, and the other points matter only where two pieces come near.
+Between two full squares a link is looked for by halving both into boxes and following only the
+boxes that are near enough.
 """
 
 from pyspark.sql import DataFrame
@@ -24,6 +26,10 @@ from pointstream.plans.joins import lookup_join, salted_join, union_all
 # Two boxes with no more pairs of points than this are compared point by point.
 MAX_DIRECT_PAIRS = 1_024
 
+_SQUARE = ("square_x", "square_y")
+# A leftmost point stands for a box.
+_STAND_IN = ("min(x) AS x", "min_by(y, x) AS y")
+_BOX = ("count(x) AS size", *_STAND_IN, *BOUNDING_BOX)
 _GAP_SQ = squared_length(
     *(f"greatest(min_{v} - near_max_{v}, near_min_{v} - max_{v}, 0D)" for v in "xy")
 )
@@ -36,63 +42,85 @@ def density_clusters(points: DataFrame, d: float, m: int) -> DataFrame:
     cluster, named by its smallest core id. Any other point is on the 'border' of the cluster of its
     nearest core neighbor, ties going to the smaller id, or else 'noise' with a null cluster.
     """
-    ball = Ball.of(d)
-    flagged, seen = materialize_measured(
-        flag_outliers(points, d, m), n_points="count(*)", n_outliers="count_if(is_outlier)"
+    flagged, n_points = materialize_counted(flag_outliers(points, d, m))
+    cores = flagged.where("NOT is_outlier").selectExpr("point_id", "x", "y", *_square_of(d))
+    attached = _attached(flagged.where("is_outlier"), cores, d)
+    members = union_all([cores.selectExpr("*", "'core' AS role"), attached])
+
+    # Border points have no coordinates here, so they add to a square's members but not to its box.
+    totals = ("min(point_id) FILTER (WHERE role = 'core') AS node", "count(*) AS n_members", *_BOX)
+    by_square = members.where("role != 'noise'").groupBy(*_SQUARE)
+    squares, n_squares = materialize_counted(by_square.agg(*map(F.expr, totals)))
+    connected = materialize(_connected(squares, cores, d))
+    clusters = connected.groupBy("component").agg(
+        F.expr("min(node) AS cluster_id"), F.expr("sum(n_members) AS cluster_size")
     )
-    n_points, square = seen["n_points"], ["square_x", "square_y"]
-    cores = flagged.where("NOT is_outlier").selectExpr(
-        "point_id", "x", "y", *[f"{ball.clique(axis)} AS square_{axis}" for axis in "xy"]
-    )
-    names = cores.groupBy(*square).agg(F.min("point_id").alias("node"))
-    cores = materialize(lookup_join(cores, names, square, rows=n_points).drop(*square))
-    places = materialize(cores.groupBy("node", "x", "y").agg(F.min("point_id").alias("point_id")))
-
-    outliers = flagged.where("is_outlier")
-    nearest = near_pairs(outliers, places, ball, n_probes=seen["n_outliers"])
-    attached = (
-        union_all([outliers, nearest])
-        .groupBy("point_id")
-        .agg(
-            F.expr(
-                "min(struct(dist_sq, near_point_id, near_node)) FILTER (WHERE dist_sq >= 0) best"
-            )
-        )
-        .selectExpr("point_id", "best.near_node node", "if(best IS NULL, 'noise', 'border') role")
-    )
-    members = attached.union(cores.selectExpr("point_id", "node", "'core'"))
-    components = materialize(connected_components(_links(places, d)))
-    labelled = materialize(
-        lookup_join(members, components, ["node"], "left", rows=n_points).selectExpr(
-            "point_id", "role", "coalesce(component, node) AS component"
+    labels = lookup_join(connected, clusters, ["component"], rows=n_squares)
+    labelled = lookup_join(members.drop("x", "y"), labels, _SQUARE, "left", rows=n_points)
+    return labelled.select("point_id", "role", "cluster_id", "cluster_size")
+
+
+def _square_of(d: float, prefix: str = "") -> list[str]:
+    return [f"{Ball.of(d).clique(prefix + axis)} AS square_{axis}" for axis in "xy"]
+
+
+def _attached(outliers: DataFrame, cores: DataFrame, d: float) -> DataFrame:
+    """Each outlier's ``point_id, role``, and the square of its nearest core neighbor, if any."""
+    outliers, n_outliers = materialize_counted(outliers.select("point_id", "x", "y"))
+    nearest = near_pairs(outliers, cores.drop(*_SQUARE), d, n_probes=n_outliers)
+    best = "min(struct(dist_sq, near_point_id, near_x, near_y)) FILTER (WHERE dist_sq >= 0) AS best"
+    chosen = union_all([outliers, nearest]).groupBy("point_id").agg(F.expr(best))
+    role = "if(best IS NULL, 'noise', 'border') AS role"
+    return materialize(chosen.selectExpr("point_id", role, *_square_of(d, "best.near_")))
+
+
+def _connected(squares: DataFrame, cores: DataFrame, d: float) -> DataFrame:
+    """Each square with its ``node, n_members`` and the ``component`` that its links put it in."""
+    # Squares are named by their smallest id, so a repeated id can make several of them one node.
+    bounds = [f"{end}({end}_{axis}) AS {end}_{axis}" for axis in "xy" for end in ("min", "max")]
+    nodes = squares.groupBy("node").agg(*map(F.expr, ("sum(size) AS size", *_STAND_IN, *bounds)))
+    nodes = materialize(nodes)
+    # Each square lies within d of the point that stands for it.
+    pairs = _judged(near_pairs(nodes, nodes, 3 * d).where("node < near_node"), d)
+    sure = connected_components(_as_links(pairs.where("is_proven")))
+    pieces = materialize(
+        squares.join(sure.hint("merge"), "node", "left").selectExpr(
+            *_SQUARE, "node", "n_members", "coalesce(component, node) AS piece"
         )
     )
-    clusters = labelled.groupBy("component").agg(
-        F.expr("min(point_id) FILTER (WHERE role = 'core') AS cluster_id"),
-        F.expr("count(*) AS cluster_size"),
+
+    # From here on the pieces are the nodes, and their squares are boxes.
+    boxes = pieces.selectExpr(*_SQUARE, "node AS box", "piece AS node")
+    unsure = pairs.where("NOT is_proven").selectExpr("node box", "near_node near_box", "is_small")
+    # Only a few squares are near any one, so these joins have no hot key.
+    for side in ("", "near_"):
+        ends = boxes.selectExpr(f"box AS {side}box", f"node AS {side}node")
+        unsure = unsure.join(ends.hint("merge"), f"{side}box")
+    unsure, n_pairs, n_large = _counted(unsure.where("node != near_node"))
+    wanted = materialize(boxes.join(_ends(unsure), "box", "left_semi"))
+    inside = lookup_join(cores, wanted, _SQUARE, rows=2 * n_pairs)
+    members = materialize(inside.select("node", "box", "x", "y").distinct())
+    merged = connected_components(_links(unsure, n_pairs, n_large, members, d))
+
+    renames = merged.withColumnRenamed("node", "piece")
+    return lookup_join(pieces, renames, ["piece"], "left", rows=2 * n_pairs).selectExpr(
+        *_SQUARE, "node", "n_members", "coalesce(component, piece) AS component"
     )
-    return lookup_join(labelled, clusters, ["component"], "left").drop("component")
 
 
-def _links(places: DataFrame, d: float) -> DataFrame:
-    """``a, b, zone`` for the pairs of squares that have core points within ``d`` of each other."""
-    limit, members = Ball.of(d).squared, places.selectExpr("node", "node AS box", "x", "y")
-    zone = f"xxhash64({', '.join(f'floor({axis} / {double(256 * d)})' for axis in 'xy')}) AS zone"
-    boxes = _boxes(members)
-    # Each square lies within d of the point that stands for it.
-    pairs, links = near_pairs(boxes, boxes, 3 * d).where("node < near_node").drop("dist_sq"), []
+def _links(
+    unsure: DataFrame, n_pairs: int, n_large: int, members: DataFrame, d: float
+) -> DataFrame:
+    """``a, b, zone`` for the nodes whose ``unsure`` pairs of boxes have members within ``d``."""
+    links, boxes = [], _boxes(members)
     while True:
-        pairs = materialize(pairs.where(f"{_GAP_SQ} <= {limit}"))
-        proven = pairs.where(f"{DISTANCE_SQ} <= {limit}")
-        unsure = pairs.join(proven.select("node", "near_node"), ["node", "near_node"], "left_anti")
-        is_small = F.expr(f"double(size) * near_size <= {MAX_DIRECT_PAIRS}")
-        compared = _paired(unsure.where(is_small), members).where(f"{DISTANCE_SQ} <= {limit}")
-        links += [df.selectExpr("node AS a", "near_node AS b", zone) for df in (proven, compared)]
-        large, n_large = materialize_counted(unsure.where(~is_small).select("box", "near_box"))
+        compared = _paired(unsure.where("is_small"), members, n_pairs - n_large)
+        close = compared.where(f"{DISTANCE_SQ} <= {Ball.of(d).squared}")
+        links.append(_as_links(close.selectExpr("*", _zone(d))))
         if not n_large:
             return union_all(links).distinct()
-        wanted = large.selectExpr("explode(array(box, near_box)) AS box")
-        bounds = boxes.join(wanted, "box", "left_semi").drop("node", "x", "y")
+        large = unsure.where("NOT is_small")
+        bounds = boxes.join(_ends(large), "box", "left_semi").drop("node", "x", "y")
         halves = [f"int({v} > min_{v} AND {v} >= (min_{v} + max_{v}) / 2)" for v in "xy"]
         members = materialize_table(
             lookup_join(members, bounds, ["box"], rows=2 * n_large).selectExpr(
@@ -102,22 +130,52 @@ def _links(places: DataFrame, d: float) -> DataFrame:
         for end in ("box", "near_box"):
             quarters = F.array(*[F.xxhash64(end, F.lit(quarter)) for quarter in range(4)])
             large = large.withColumn(end, F.explode(quarters))
-        boxes = _boxes(members)
-        pairs = _paired(large, boxes)
+        boxes = materialize(_boxes(members))
+        pairs = _judged(_paired(large, boxes, 16 * n_large), d, "box", "near_box")
+        proven = pairs.where("is_proven")
+        links.append(_as_links(proven))
+        linked = proven.select("node", "near_node").distinct()
+        apart = lookup_join(pairs, linked, linked.columns, "left_anti", rows=n_large)
+        unsure, n_pairs, n_large = _counted(apart)
 
 
 def _boxes(members: DataFrame) -> DataFrame:
     """Each box with its ``size``, its bounds and one point ``x, y`` that stands for it."""
-    summary = ("count(*) AS size", "min(struct(x, y)) AS point", *BOUNDING_BOX)
-    boxes = members.groupBy("node", "box").agg(*map(F.expr, summary))
-    return materialize(boxes.selectExpr("* EXCEPT (point)", "point.*"))
+    return members.groupBy("node", "box").agg(*map(F.expr, _BOX))
+
+
+def _judged(pairs: DataFrame, d: float, *kept: str) -> DataFrame:
+    """The pairs of boxes that may be linked, and whether each ``is_proven`` and ``is_small``."""
+    limit = Ball.of(d).squared
+    is_proven = f"{DISTANCE_SQ} <= {limit} AS is_proven"
+    is_small = f"double(size) * near_size <= {MAX_DIRECT_PAIRS} AS is_small"
+    near = pairs.where(f"{_GAP_SQ} <= {limit}")
+    return materialize(near.selectExpr("node", "near_node", *kept, _zone(d), is_proven, is_small))
+
+
+def _counted(pairs: DataFrame) -> tuple[DataFrame, int, int]:
+    """Materialize pairs of boxes, and count all of them and the large ones."""
+    stored, seen = materialize_measured(pairs, n_pairs="count(*)", n_large="count_if(NOT is_small)")
+    return stored, seen["n_pairs"], seen["n_large"]
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array(box, near_box)) AS box")
+
+
+def _zone(d: float) -> str:
+    return f"xxhash64({', '.join(f'floor({axis} / {double(256 * d)})' for axis in 'xy')}) AS zone"
+
+
+def _as_links(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("node AS a", "near_node AS b", "zone")
 
 
-def _paired(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+def _paired(pairs: DataFrame, rows: DataFrame, n_pairs: int | None = None) -> DataFrame:
     """The ``rows`` of each pair's ``box``, beside those of its ``near_box``.
 
-    One box may hold most of the rows, even if no pair names it, so both joins are salted.
+    One box may hold most of the rows, even if no pair names it, so every shuffle is salted.
     """
     near = rows.selectExpr(*[f"{name} AS near_{name}" for name in rows.columns])
-    with_own = salted_join(rows, pairs.select("box", "near_box"), ["box"])
+    with_own = lookup_join(rows, pairs.select("box", "near_box"), ["box"], rows=n_pairs)
     return salted_join(near, with_own, ["near_box"])

@@ -74,6 +74,29 @@ def test_clusters_match_brute_force_when_boxes_have_to_be_halved(spark, monkeypa
     assert rows(found) == clusters(points, 1.0, 5)
 
 
+def test_points_are_compared_only_where_two_pieces_come_near(spark, monkeypatch):
+    compared, paired = set(), density_clusters._paired
+
+    def recorded(pairs, members, *size):
+        compared.update(x for (x,) in rows(members, "x"))
+        return paired(pairs, members, *size)
+
+    monkeypatch.setattr(density_clusters, "_paired", recorded)
+    # Two long rows of points, and a gap of exactly 1 between their ends at 20 and 21.
+    points = [(i, i / 8, 0.0) for i in range(330) if not 160 < i < 168]
+    found = rows(density_clusters.density_clusters(points_frame(spark, points), 1.0, 5))
+    assert found == [(key, "core", 0, len(points)) for key, *_ in points]
+    assert {20, 21} <= compared and all(19 < x < 22 for x in compared)
+
+
+def test_repeated_ids_keep_each_core_row_and_one_row_per_outlier(spark):
+    near = [(1, 0.0, 0.0), (2, -0.0, 0.0), (3, 0.5, 0.0), (0, 1.5, 0.0), (4, 9.0, 9.0)] * 2
+    far = [(key, 50.0, 50.0) for key in (1, 5, 6, 7, 8, 9)]
+    found = density_clusters.density_clusters(points_frame(spark, near + far), 1.0, 5)
+    cores = [(key, "core", 1, 13) for key in (1, 1, 1, 2, 2, 3, 3, 5, 6, 7, 8, 9)]
+    assert rows(found) == sorted([(0, "border", 1, 13), *cores, (4, "noise", None, None)])
+
+
 def test_a_full_box_is_spread_over_tasks(spark, as_if_huge, uncoalesced):
     members = spark.range(1000).selectExpr("greatest(id - 997, 0) AS box", "double(id) AS x")
     pairs = spark.createDataFrame([(1, 0), (1, 2)], "box bigint, near_box bigint")

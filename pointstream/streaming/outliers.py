@@ -19,7 +19,7 @@ from pointstream.operators import density, grid
 from pointstream.operators.outliers import exact_outliers
 from pointstream.operators.proximity import locations, near_pairs, uncrowded
 from pointstream.operators.tiled import point_tiling
-from pointstream.plans.checkpoints import materialize_counted
+from pointstream.plans.checkpoints import materialize, materialize_counted
 from pointstream.plans.joins import lookup_join, union_all
 from pointstream.plans.tiles import TILE, Tiling
 from pointstream.sinks.batch_tables import START, BatchTable, newest_rows
@@ -155,10 +155,12 @@ class RunningOutliers(OutlierJob):
         self.outliers = self._table("outliers", OUTLIERS)
         if not self.outliers.holds(START):
             named = base.selectExpr("'base' AS origin", "point_id AS id", "x", "y")
+            # Cutting into ranges reads its input twice, which must not repeat the neighbor search.
+            found = materialize(self._zones.with_zone(exact_outliers(named, d, m)))
             BatchTable.write_together(
                 START,
                 (self.places, _by_zone(self._zones.with_zone(locations(base)))),
-                (self.outliers, _by_zone(self._zones.with_zone(exact_outliers(named, d, m)))),
+                (self.outliers, _by_zone(found)),
             )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -92,6 +92,31 @@ def test_the_stored_outliers_are_right_after_every_batch(spark, rehearsal, eithe
     assert plainly_read(current, job.outliers.folder) == expected
 
 
+@pytest.mark.parametrize("base", [[], BASE + BASE[::3]], ids=["empty", "repeated"])
+def test_the_starting_outliers_are_searched_once(spark, rehearsal, monkeypatch, base):
+    n_found, exact_outliers = spark.sparkContext.accumulator(0), outliers.exact_outliers
+
+    def tallied(batches):
+        for batch in batches:
+            n_found.add(len(batch))
+            yield batch
+
+    def watched(*arguments):
+        found = exact_outliers(*arguments)
+        return found.mapInArrow(tallied, found.schema)
+
+    monkeypatch.setattr(outliers, "exact_outliers", watched)
+    job = outliers.RunningOutliers(points_frame(spark, base), rehearsal.folder, 1.0, 5)
+    expected = rows(exact_outliers(points_frame(spark, base), 1.0, 5))
+    assert rows(job.outliers.read(), "id", "x", "y", "n_neighbors") == expected
+    assert n_found.value == len(expected)
+
+    far = (1, None, 5e8, 5e8)
+    job.catch_up(rehearsal.deliver("point_arrivals", [far, far, (2, START, None, 0.0)]))
+    current = {("arrival", 1, 5e8, 5e8, 1), *(("base", *row) for row in expected)}
+    assert rows(job.result()) == sorted(current)
+
+
 def test_windowed_outliers_count_neighbors_exactly_a_day_apart(spark, rehearsal, either_size):
     job = rehearsal.finish(
         lambda out: outliers.WindowedOutliers(spark, out, 1.0, 5), "point_arrivals", ARRIVAL_PIECES
